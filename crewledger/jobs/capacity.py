@@ -8,7 +8,13 @@ from crewledger.operators.months import months_forward
 from crewledger.plans import calendars, capacity, opportunities
 from crewledger.plans.capacity import AlertThresholds
 from crewledger.rules import DEFAULT_AS_OF
-from crewledger.sources.tables import publish, read_calendars, read_or_empty, read_table, read_tables
+from crewledger.sources.tables import (
+    publish,
+    read_calendars,
+    read_or_empty,
+    read_table,
+    read_tables,
+)
 
 
 def capacity_board(

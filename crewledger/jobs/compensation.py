@@ -10,10 +10,9 @@ from crewledger.plans.salaries import EFFECTIVE, only_employees, salary_rows
 from crewledger.plans.staff import leaders
 from crewledger.rules import DEFAULT_AS_OF, DEFAULT_RUN_TIME, PAY_RULES, PayRules
 from crewledger.sources.exports import write_snapshot
+from crewledger.sources.schemas import HR_TABLES
 from crewledger.sources.tables import output_folder, publish, read_table, read_tables
 
-HR_TABLES = ("comp_history", "title_history", "org_assignments")
-
 
 def title_override(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: PayRules = PAY_RULES
@@ -61,7 +60,7 @@ def misalignment_report(
     run_time: datetime = DEFAULT_RUN_TIME,
     rules: PayRules = PAY_RULES,
 ) -> DataFrame:
-    """Export a dated CSV of the salary changes that have no title change near them, with reasons."""
+    """Export a dated CSV of the salary changes with no title change near them, and the reasons."""
     folder = output_folder(spark, output)
     report = misalignment.misalignment_report(*read_tables(spark, data_dir, *HR_TABLES), rules)
     # CSV cannot tell empty text from null, so the report is also kept as a table.

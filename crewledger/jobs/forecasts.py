@@ -55,7 +55,7 @@ def win_probability_model(
     sales = read_table(spark, data_dir, "opportunities")
     scored = win_probability.win_probabilities(sales, test_from)
     stored = publish(scored, output, "win_probability_model")
-    log.info("area under the ROC curve on test engagements: %s", win_probability.held_out_auc(stored))
+    log.info("ROC AUC on the test engagements: %s", win_probability.held_out_auc(stored))
     return stored
 
 

@@ -1,4 +1,4 @@
-"""Jobs on leave. Those about leaders keep everyone's leave, with a warning, if there are no users."""
+"""Jobs on leave. Without a user table, the leaders' summaries warn and cover everyone."""
 
 import logging
 from datetime import date, datetime

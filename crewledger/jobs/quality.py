@@ -88,7 +88,8 @@ def booking_validation(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Split bookings into ``bookings_staging`` and ``bookings_quarantine``, and count outcomes."""
-    checked = quality.check_bookings(*read_tables(spark, data_dir, "bookings", "staff_users"), as_of)
+    bookings, users = read_tables(spark, data_dir, "bookings", "staff_users")
+    checked = quality.check_bookings(bookings, users, as_of)
     passes = F.col("outcome") == quality.ACCEPTED
     tables = {
         "bookings_staging": checked.filter(passes).drop("outcome"),

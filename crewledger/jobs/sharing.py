@@ -15,6 +15,7 @@ from crewledger.plans.staff import enriched_leaders
 from crewledger.rules import DEFAULT_AS_OF, DEFAULT_RUN_TIME, PAY_RULES
 from crewledger.session import run_concurrently, small_table
 from crewledger.sources.exports import FORMATS, check_format, export_bundle, write_snapshot
+from crewledger.sources.schemas import HR_TABLES
 from crewledger.sources.tables import (
     output_folder,
     output_table,
@@ -27,7 +28,7 @@ from crewledger.sources.workspace import scratch_tables
 
 log = logging.getLogger(__name__)
 
-PERSONAL_TABLES = ("comp_history", "title_history", "org_assignments", "org_snapshot", "staff_users")
+PERSONAL_TABLES = (*HR_TABLES, "org_snapshot", "staff_users")
 
 # One division only, without locations, but with the employee number that links a person's rows.
 EXTRACT_POLICY = PrivacyPolicy(

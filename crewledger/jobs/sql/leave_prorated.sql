@@ -3,7 +3,8 @@ WITH spans AS (
     SELECT *, greatest(first_day, final_day) AS until FROM taken_leave WHERE first_day IS NOT NULL
 ), spread AS (
     SELECT *,
-        unnest(generate_series(date_trunc('month', first_day), until, INTERVAL 1 MONTH))::DATE AS month
+        unnest(generate_series(date_trunc('month', first_day), until, INTERVAL 1 MONTH))::DATE
+            AS month
     FROM spans
 )
 SELECT row_id, month, full_name,

@@ -7,7 +7,8 @@ SELECT full_name, month,
     any_value(last_name ORDER BY row_id) AS last_name,
     any_value(employee_number ORDER BY row_id) AS employee_number
 FROM (
-    SELECT *, row_id = min(row_id) OVER (PARTITION BY full_name, month, vacation_category) AS is_first
+    SELECT *,
+        row_id = min(row_id) OVER (PARTITION BY full_name, month, vacation_category) AS is_first
     FROM leave_months
 )
 WHERE full_name IS NOT NULL

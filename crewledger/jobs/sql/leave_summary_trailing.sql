@@ -4,7 +4,8 @@ WITH months AS (
         - to_months(back::INT))::DATE AS month
     FROM range(4) AS steps (back)
 ), spread AS (
-    SELECT *, row_id = min(row_id) OVER (PARTITION BY full_name, month, vacation_category) AS is_first
+    SELECT *,
+        row_id = min(row_id) OVER (PARTITION BY full_name, month, vacation_category) AS is_first
     FROM leaders_leave JOIN months ON first_day <= last_day(month) AND final_day >= month
 )
 SELECT full_name, month,

@@ -6,7 +6,9 @@ WITH month_ends AS (
     SELECT * FROM pay
     JOIN month_ends ON month_end BETWEEN d AND coalesce(salary_end_date, DATE '9999-12-31')
     WHERE employee_key IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY employee_key, month_end ORDER BY d DESC, row_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY employee_key, month_end ORDER BY d DESC, row_id DESC
+    ) = 1
 ), placed AS (
     SELECT month_end, salary,
         coalesce(nullif(upper(trim(org_unit, ' ')), ''), 'UNKNOWN') AS division,

@@ -14,7 +14,8 @@ WITH edges AS (
     ) = 1
 ), changes AS (
     SELECT * FROM winners
-    QUALIFY row_id IS DISTINCT FROM lag(row_id) OVER (PARTITION BY email_key, org_kind ORDER BY edge)
+    QUALIFY row_id
+        IS DISTINCT FROM lag(row_id) OVER (PARTITION BY email_key, org_kind ORDER BY edge)
 )
 SELECT email_key AS email, org_kind, edge AS valid_from,
     lead(edge) OVER (PARTITION BY email_key, org_kind ORDER BY edge) - 1 AS valid_to,

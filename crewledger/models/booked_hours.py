@@ -100,4 +100,5 @@ def _expected_hours(month: date, typical: Mapping[date, float]) -> float:
 
 
 def _weekdays(month: date) -> int:
-    return sum(day > 0 for week in calendar.monthcalendar(month.year, month.month) for day in week[:5])
+    weeks = calendar.monthcalendar(month.year, month.month)
+    return sum(day > 0 for week in weeks for day in week[:5])

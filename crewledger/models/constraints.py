@@ -110,12 +110,9 @@ def _sales_hours(
         .groupBy("role")
         .agg(total("booked_hours", "double"))
     )
-    per_dollar = {role: max(spent, 0.0) / revenue for role, spent in worked.collect() if revenue > 0}
+    per_dollar = ratio(from_mapping("role", dict(worked.collect()), "double"), F.lit(revenue))
     return (
         sales.open_sales_by_region(opportunities, window)
         .withColumn("role", F.explode(F.lit(list(LEADER_ROLES))))
-        .withColumn(
-            "sales_hours",
-            F.greatest("open_weighted_amount", F.lit(0)) * from_mapping("role", per_dollar, "double"),
-        )
+        .withColumn("sales_hours", F.greatest(F.col("open_weighted_amount") * per_dollar, F.lit(0)))
     )

@@ -18,11 +18,12 @@ def headcount_projection(comp: DataFrame, as_of: date, years: int = 5) -> DataFr
     Year 0 is the day before ``as_of``. A level that nobody held a year earlier keeps everyone.
     """
     today = F.lit(as_of - timedelta(days=1))
+    last_year = F.add_months(today, -12)
     moves = (
         salary_periods(comp, label("level").alias("level"))
         .dropna(subset=[EMPLOYEE])
         .groupBy(EMPLOYEE)
-        .agg(_level_on(F.add_months(today, -12)).alias("level"), _level_on(today).alias("next_level"))
+        .agg(_level_on(last_year).alias("level"), _level_on(today).alias("next_level"))
         .groupBy("level", "next_level")
         .count()
     )
@@ -38,7 +39,8 @@ def headcount_projection(comp: DataFrame, as_of: date, years: int = 5) -> DataFr
     destination = F.when(F.col("rate").isNull(), F.col("level")).otherwise(F.col("next_level"))
     movers = F.col("expected_headcount") * F.coalesce("rate", F.lit(1.0))
     for _ in range(years):
-        projection.append(arrivals(projection[-1].join(rates, "level", "left"), destination, movers))
+        flows = projection[-1].join(rates, "level", "left")
+        projection.append(arrivals(flows, destination, movers))
     return union_all(
         staff.select(F.lit(year).alias("years_ahead"), "*") for year, staff in enumerate(projection)
     )

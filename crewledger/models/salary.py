@@ -29,7 +29,7 @@ _FEATURES = ("level", "step", "job_title")
 
 
 def expected_salaries(comp: DataFrame, test_from: date) -> DataFrame:
-    """Fit on the yearly dollar salaries before ``test_from``, and score those and all later ones."""
+    """Fit on the yearly dollar salaries before ``test_from``; score those and all later ones."""
     rows = yearly_dollar_salaries(comp).select(
         "row_id",
         F.when(F.col(EFFECTIVE) < test_from, "train").otherwise("test").alias("split"),

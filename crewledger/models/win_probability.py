@@ -82,8 +82,8 @@ def _won() -> Column:
 
 def _with_track_records(rows: DataFrame, is_train: Column, win_rate: float) -> DataFrame:
     """Add by how much each party's smoothed win rate in training exceeds the overall one."""
-    own_fold = F.when(is_train, F.pmod(F.xxhash64("engagement_name"), F.lit(FOLDS))).otherwise(FOLDS)
-    rows = rows.withColumn("fold", own_fold.cast("int"))
+    own_fold = F.pmod(F.hash("engagement_name"), F.lit(FOLDS))
+    rows = rows.withColumn("fold", F.when(is_train, own_fold).otherwise(FOLDS))
     train = rows.filter(is_train)
 
     def record_without(held_out: int) -> Column:

@@ -32,9 +32,9 @@ def lookup(
     """
     theirs = {key: f"_their_{key}" for key in on}
     conditions = [F.xxhash64(*theirs) == F.xxhash64(*theirs.values())]
-    for key, other in theirs.items():
-        ours = F.col(key)
-        conditions.append(ours.eqNullSafe(F.col(other)) if key in null_safe else ours == F.col(other))
+    for key in on:
+        ours, other = F.col(key), F.col(theirs[key])
+        conditions.append(ours.eqNullSafe(other) if key in null_safe else ours == other)
     if where is not None:
         conditions.append(where)
     return left.join(right.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())

@@ -21,8 +21,8 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     task. Every column is reported, even if the table is empty.
     """
     names = rows.columns
-    cells = F.array(*(header(name).cast("string") for name in names))
-    counted = rows.select(F.posexplode(cells).alias("_column", "_value")).groupBy("_column", "_value")
+    cells = F.posexplode(F.array(*(header(name).cast("string") for name in names)))
+    counted = rows.select(cells.alias("_column", "_value")).groupBy("_column", "_value").count()
     every_column = rows.sparkSession.range(0, len(names), numPartitions=1).toDF("_column")
     value = F.col("_value")
     trimmed = F.trim(value)
@@ -31,7 +31,7 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         return or_zero(F.sum(F.when(condition, F.col("count"))))
 
     return (
-        union_all([counted.count(), every_column])
+        union_all([counted, every_column])
         .groupBy(F.lit(names)[F.col("_column")].alias("column_name"))
         .agg(
             or_zero(F.sum("count")).alias("row_count"),

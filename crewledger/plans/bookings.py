@@ -159,7 +159,8 @@ def client_labor_cost(bookings: DataFrame, users: DataFrame, comp: DataFrame) ->
         F.when(is_yearly_dollars(), salary).alias("salary"),
     )
     key = [EMPLOYEE, "valid_from"]
-    rates = merge_runs(top_per_group(changes.dropna(subset=key), key, ["row_id"]), [EMPLOYEE], salary)
+    daily = top_per_group(changes.dropna(subset=key), key, ["row_id"])
+    rates = merge_runs(daily, [EMPLOYEE], salary)
     grid = Grid.fit(worked, "booking_date")
     return (
         range_join(with_users(worked, numbers, "left"), rates, [EMPLOYEE], "booking_date", grid)

@@ -24,7 +24,8 @@ def calendars_normalized(by_region: Mapping[str, DataFrame]) -> DataFrame:
 def working_hours(by_region: Mapping[str, DataFrame]) -> DataFrame:
     """The stated ``available_hours`` of each ``region`` and ``month``."""
     hours = F.col("net_working_hours").alias("available_hours")
-    return stack({name: sheet.select("month", hours) for name, sheet in by_region.items()}, "region")
+    stated = {region: sheet.select("month", hours) for region, sheet in by_region.items()}
+    return stack(stated, "region")
 
 
 def with_working_hours(rows: DataFrame, hours: DataFrame) -> DataFrame:
@@ -41,7 +42,9 @@ def calendar_audit(
     """Recompute each month's hours from weekdays, holidays and closure, and flag what differs."""
     first, last = month_of("month"), F.last_day("month")
     last_open = F.least(last, F.date_sub("first_closure_day", 1))
-    days_off = F.filter("holidays", lambda day: day.between(first, last_open) & (F.weekday(day) < 5))
+    days_off = F.filter(
+        "holidays", lambda day: day.between(first, last_open) & (F.weekday(day) < 5)
+    )
     computed = (hours_per_day * (weekdays_between(first, last_open) - F.size(days_off))).cast("int")
     stated = F.col("net_working_hours")
     bounds_agree = (F.col("start_date") == first) & (F.col("end_date") == last)

@@ -227,7 +227,7 @@ def capacity_alerts(
     as_of: date,
     thresholds: AlertThresholds = AlertThresholds(),
 ) -> DataFrame:
-    """Over-allocated leaders, their upcoming leave and high-value open engagements, in one table."""
+    """One table of over-allocated leaders, their upcoming leave and high-value open sales."""
     window = months_forward(as_of)
     over_allocation = (
         with_capacity(booked_person_month(bookings, window), leaders(users), hours)

@@ -131,7 +131,9 @@ def leave_summary(leave: DataFrame, users: DataFrame | None, window: MonthWindow
     """The leaders' leave per name and month, with its categories in the order first recorded."""
     named = leave.filter(F.col("full_name").isNotNull())
     categories = ordered_distinct_list("vacation_category", list(LEAVE_CATEGORIES))
-    details = [first_seen(name).alias(name) for name in ("first_name", "last_name", "employee_number")]
+    details = [
+        first_seen(name).alias(name) for name in ("first_name", "last_name", "employee_number")
+    ]
     return (
         of_leaders(leave_by_month(named, window), users)
         .groupBy("full_name", "month")
@@ -255,8 +257,9 @@ def bookings_during_leave(bookings: DataFrame, users: DataFrame, leave: DataFram
     probes = lookup(days, _identities(users), ["user_id"], "inner").select(
         *days.columns, F.inline(_match_keys(F.col("full_name"), F.col("employee_number")))
     )
+    grid = Grid.fit(booked, "booking_date", slices=32)
     return (
-        range_join(probes, away, by, "booking_date", Grid.fit(booked, "booking_date", 32), how="inner")
+        range_join(probes, away, by, "booking_date", grid, how="inner")
         .groupBy(*days.columns)
         .agg(F.sum(F.col("sign") * F.col("covering")).alias("leave_rows"))
     )

@@ -106,7 +106,8 @@ def salary_cutoff_audit(
     """What the management cutoff does to each salary row of the people who have one."""
     cutoff, end = F.col("cutoff_date"), F.col("salary_end_date")
     survives = F.col(EFFECTIVE) < cutoff
-    outcome = F.when(survives & (end < cutoff), "kept").when(survives, "capped").otherwise("dropped")
+    untouched = survives & (end < cutoff)
+    outcome = F.when(untouched, "kept").when(survives, "capped").otherwise("dropped")
     affected = lookup(salary_rows(comp), management_cutoffs(assignments, rules), [EMAIL], "inner")
     return affected.select(
         "row_id",

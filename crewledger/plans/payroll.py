@@ -97,11 +97,11 @@ def monthly_headcount_payroll(
         f"{WINNER}.org_unit",
         "first",
         "last",
-        F.coalesce(after_previous, opening).alias("stretched_first"),
+        F.coalesce(after_previous, opening).alias("stretched"),
     )
 
-    overlaps = (F.col("paid_from") <= F.col("last")) & (F.col("paid_to") >= F.col("stretched_first"))
-    shared = F.sequence(F.greatest("paid_from", "stretched_first"), F.least("paid_to", "last"))
+    overlaps = (F.col("paid_from") <= F.col("last")) & (F.col("paid_to") >= F.col("stretched"))
+    shared = F.sequence(F.greatest("paid_from", "stretched"), F.least("paid_to", "last"))
     unit = F.when(F.col("month") >= F.col("first"), F.col("org_unit"))
     return (
         lookup(pay, divisions, [EMAIL], where=overlaps)

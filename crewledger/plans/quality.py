@@ -123,7 +123,7 @@ def unexpected_values(users: DataFrame, leave: DataFrame, assignments: DataFrame
 
 def org_match_coverage(bookings: DataFrame, users: DataFrame, snapshot: DataFrame) -> DataFrame:
     """How many leaders, and how many of their bookings, the snapshot gives no department."""
-    emails = leaders(users).select(F.col("id").alias("user_id"), clean_email("email").alias("email"))
+    emails = leaders(users).select("id", clean_email("email")).toDF("user_id", "email")
     matched = lookup(emails, current_org_units(snapshot), ["email"])
     no_email, no_row = is_blank("email"), F.col("row_id").isNull()
     no_department = F.col("org_department").isNull()
@@ -136,7 +136,9 @@ def org_match_coverage(bookings: DataFrame, users: DataFrame, snapshot: DataFram
     }
 
     def counts(dataset: str, weight: Column) -> Column:
-        sums = [total(F.when(holds, weight), "long").alias(name) for name, holds in conditions.items()]
+        sums = [
+            total(F.when(holds, weight), "long").alias(name) for name, holds in conditions.items()
+        ]
         return F.struct(F.lit(dataset).alias("dataset"), *sums)
 
     datasets = F.array(counts("users", F.lit(1)), counts("bookings", F.col("count")))

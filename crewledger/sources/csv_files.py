@@ -1,8 +1,10 @@
-"""Headed CSV in which quotes, commas, line breaks, padding and microseconds all survive."""
+"""Headed CSV in which quotes, commas, backslashes, line breaks and padding all survive."""
 
+import csv
+import io
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -21,6 +23,7 @@ WRITE_OPTIONS = {
 # Quoted line breaks make a file unsplittable, so a large export should come as many part files.
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
+_MOST_HEADER_LINES = 100
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
 _ROW_BITS = 33
 
@@ -33,43 +36,50 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     file order. A value that does not fit its type fails the read rather than turning into null.
 
     Raises:
-        MissingColumnsError: The file lacks a column that may not be null.
+        MissingColumnsError: The file lacks all columns, or one that may not be null.
     """
-    untyped = spark.read.options(**READ_OPTIONS).csv(path)
+    headers, record_end = _read_header(spark, path)
+    reader = spark.read.options(**READ_OPTIONS, lineSep=record_end)
     if schema is None:
-        return untyped
-
-    declared = {header_words(field.name): field for field in schema}
-    sources: dict[str, str] = {}
-    file_fields = []
-    for name in untyped.columns:
-        field = declared.pop(header_words(name), None)
-        file_fields.append(StructField(name, field.dataType if field else StringType()))
+        return reader.csv(path)
+
+    # Spreadsheets export blank and repeated headers, which can only be read by position.
+    by_position = len({name.lower() for name in headers if name}) < len(headers)
+    names = [f"_c{index}" for index in range(len(headers))] if by_position else headers
+    absent = {header_words(field.name): field for field in schema}
+    layout, found = StructType(), {}
+    for name, written in zip(names, headers):
+        field = absent.pop(header_words(written), None)
+        layout.add(StructField(name, field.dataType if field else StringType()))
         if field:
-            sources[field.name] = name
-    rows = spark.read.options(**READ_OPTIONS).schema(StructType(file_fields)).csv(path)
-
-    if declared.pop(header_words("row_id"), None):
-        rows = _number_rows(rows)
-        sources["row_id"] = "row_id"
-    absent = list(declared.values())
-    if required := [field.name for field in absent if not field.nullable]:
+            found[field.name] = header(name)
+
+    lacking = [field for field in absent.values() if field.name != "row_id"]
+    if required := [field.name for field in lacking if not (field.nullable and found)]:
         raise MissingColumnsError(required)
-    if absent:
-        log.warning("%s has no column %s", path, ", ".join(field.name for field in absent))
-    return rows.select(
-        *(
-            header(sources[field.name]).alias(field.name)
-            if field.name in sources
-            else F.lit(None).cast(field.dataType).alias(field.name)
-            for field in schema
-        )
-    )
-
-
-def _number_rows(rows: DataFrame) -> DataFrame:
-    """Number rows by part file name and position in the file, which one task reads in order."""
+    if lacking:
+        log.warning("%s has no column %s", path, ", ".join(field.name for field in lacking))
+    found |= {field.name: F.lit(None).cast(field.dataType) for field in lacking}
+
+    rows = reader.csv(path, layout, enforceSchema=by_position)
+    if "row_id" in schema.names and "row_id" not in found:
+        found["row_id"] = _position_in_files(rows)
+    return rows.select(*(found[name].alias(name) for name in schema.names))
+
+
+def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+    """The header cells, and the line ending after them, which one inside quotes may differ from."""
+    text = ""
+    for line in spark.read.text(path, lineSep="\n").head(_MOST_HEADER_LINES):
+        text += line.value + "\n"
+        if text.count('"') % 2 == 0:
+            break
+    cells = next(csv.reader(io.StringIO(text, newline="")), [])
+    return cells, "\r\n" if text.endswith("\r\n") else "\n"
+
+
+def _position_in_files(rows: DataFrame) -> Column:
+    """A number that rises with the part file's name and along the file, which one task reads."""
     names = sorted(path.rsplit("/", 1)[1] for path in rows.inputFiles())
     part = F.array_position(F.lit(names), F.col("_metadata.file_name")) - 1
-    position = F.monotonically_increasing_id() % 2**_ROW_BITS + 1
-    return rows.withColumn("row_id", F.shiftleft(part, _ROW_BITS) + position)
+    return F.shiftleft(part, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS + 1

@@ -14,7 +14,10 @@ from crewledger.sources.filesystem import child
 
 log = logging.getLogger(__name__)
 
-_MICROSECONDS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+_MICROSECONDS = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+}
 _WRITE_OPTIONS = {
     "csv": {**csv_files.WRITE_OPTIONS, **_MICROSECONDS},
     "json": {"ignoreNullFields": False, **_MICROSECONDS},
@@ -46,8 +49,9 @@ def export(rows: DataFrame, path: str, file_format: str = "csv") -> Export:
     check_format(file_format)
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
-    counted.write.options(**_WRITE_OPTIONS[file_format]).save(path, file_format)
-    reader = rows.sparkSession.read.options(**READ_OPTIONS[file_format])
+    dialect = _WRITE_OPTIONS[file_format]
+    counted.write.options(**dialect).save(path, file_format)
+    reader = rows.sparkSession.read.options(**(READ_OPTIONS[file_format] | dialect))
     done = Export(path, written.get["rows"], reader.load(path, file_format, rows.schema))
     log.info("wrote %d rows to %s", done.row_count, path)
     return done
@@ -61,7 +65,7 @@ def snapshot_name(name: str, run_time: datetime, file_format: str = "csv") -> st
 def write_snapshot(
     rows: DataFrame, folder: str, name: str, run_time: datetime, file_format: str = "csv"
 ) -> Export:
-    """Write ``<name>_YYYYMMDD_HHMMSS.<format>`` into a folder, which is created if it is missing."""
+    """Write ``<name>_YYYYMMDD_HHMMSS.<format>`` into a folder, creating that if it is missing."""
     return export(rows, child(folder, snapshot_name(name, run_time, file_format)), file_format)
 
 

@@ -10,7 +10,6 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from crewledger.functions.columns import header
 from crewledger.operators.unions import union_all
 from crewledger.sources.filesystem import child, create_text, list_names, read_text
 
@@ -104,4 +103,4 @@ class VersionedTable:
             self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
             for folder, paths in by_write.items()
         )
-        return stored if stored.columns == schema.names else stored.select(*map(header, schema.names))
+        return stored.to(schema.toNullable())

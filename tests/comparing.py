@@ -39,7 +39,7 @@ def assert_matches_sql(actual: DataFrame, data_dir: str, sql: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [str(kind).lower() for kind in expected.types]
-        schema = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind in zip(expected.columns, types)]
+        schema = list(zip(expected.columns, (_SPARK_TYPES.get(kind, kind) for kind in types)))
         assert actual.dtypes == schema, f"{actual.dtypes} instead of {schema}"
         assert_same_rows(actual.collect(), expected.fetchall())
 
@@ -52,6 +52,11 @@ def assert_same_rows(actual: list[tuple], expected: list[tuple]) -> None:
         assert same, f"{tuple(ours)} instead of {tuple(theirs)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The plan as text. After an action on ``rows`` it shows what adaptive execution did."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]
