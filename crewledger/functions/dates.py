@@ -46,6 +46,11 @@ def not_before(day: ColumnOrName, floor: date) -> Column:
     return F.when(column < floor, F.lit(floor)).otherwise(column)
 
 
+def day_after(end: Column) -> Column:
+    """The first day after a period; null if its end is null or 9999-12-31, which means never."""
+    return F.when(end < date.max, F.date_add(end, 1))
+
+
 def month_of(day: ColumnOrName) -> Column:
     """The first day of the month of a date or timestamp."""
     return F.trunc(as_column(day).cast("date"), "month")

@@ -1,0 +1,118 @@
+"""Finding the keys that are too large to handle in one piece, and paging their histories."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from crewledger.functions.dates import month_number
+from crewledger.operators.joins import lookup
+from crewledger.sources.workspace import materialize
+
+# The most rows of a key that are ever gathered into one array.
+PAGE_ROWS = 256
+
+
+def hot_keys(
+    rows: DataFrame, by: Sequence[str], more_than: int, *details: Column
+) -> DataFrame | None:
+    """The keys with more than so many rows, with some aggregates; ``None`` if there are none.
+
+    This counts the keys at once, so that a plan carries no steps for skew that does not exist. The
+    list is stored, which gives Spark its true size to decide a broadcast on.
+    """
+    counted = rows.groupBy(*by).agg(F.count("*").alias("_rows"), *details)
+    found = counted.filter(F.col("_rows") > more_than).drop("_rows")
+    return None if found.isEmpty() else materialize(found, "hot-keys")
+
+
+@dataclass(frozen=True)
+class Pages:
+    """Each key's history as short arrays, which a dated row can search without another shuffle.
+
+    Attributes:
+        name: The array column.
+        whole: One page for each ordinary key. A hot key has its range of months here instead.
+        monthly: The hot keys' pages, one per ``_month``; ``None`` if no key is hot.
+    """
+
+    name: str
+    by: Sequence[str]
+    whole: DataFrame
+    monthly: DataFrame | None
+
+    def attach(self, rows: DataFrame, at: str, facts: DataFrame | None = None) -> DataFrame:
+        """Add to each row the page for its key and its day ``at``, or null."""
+        return self.attach_monthly(self.attach_whole(rows, facts), at)
+
+    def attach_whole(self, rows: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+        """The first half of ``attach``. It needs no date, so it can be done on a small dimension.
+
+        Args:
+            facts: A table with one row per key whose columns are added by the same join.
+        """
+        known = self.whole if facts is None else self.whole.join(facts, list(self.by), "full")
+        return lookup(rows, known, self.by)
+
+    def attach_monthly(self, rows: DataFrame, at: str) -> DataFrame:
+        """The second half of ``attach``. Days outside a hot key's months use its nearest page."""
+        if self.monthly is None:
+            return rows
+        months = F.col(f"{self.name}_months")
+        month = F.least(F.greatest(month_number(at), months["first"]), months["last"])
+        pages = self.monthly.withColumnRenamed(self.name, "_page")
+        return (
+            lookup(rows.withColumn("_month", month), pages, [*self.by, "_month"])
+            .withColumn(self.name, F.coalesce(self.name, "_page"))
+            .drop("_month", "_page", months)
+        )
+
+    def explode_days(self, days: Column, name: str) -> DataFrame:
+        """Each key once for every one of the ``days`` in its pages, with the page for that day."""
+        day = F.explode(days).alias(name)
+        ordinary = self.whole.select(*self.by, self.name, day)
+        if self.monthly is None:
+            return ordinary
+        hot = self.monthly.select("*", day).filter(month_number(name) == F.col("_month"))
+        return ordinary.unionByName(hot.drop("_month"))
+
+
+def paginate(
+    history: DataFrame,
+    by: Sequence[str],
+    name: str,
+    entry: Column,
+    days: tuple[Column, Column],
+    condense: Callable[[DataFrame], DataFrame],
+) -> Pages:
+    """Gather a dated history with non-null keys into pages of bounded size.
+
+    An ordinary key gets one page with an ``entry`` for each of its rows. A key with more than
+    ``PAGE_ROWS`` rows is first condensed to the entries that can ever be an answer, at most a few
+    per calendar day, and gets a page per month with those that matter in that month.
+
+    Args:
+        days: The first and last day on which a row of the history changes anything.
+        condense: Turns the hot keys' rows into the keys, an ``entry``, and the ``valid_from`` and
+            ``valid_to`` between which that entry matters, where null is unbounded.
+    """
+    first_day, last_day = days
+    span = F.struct(
+        month_number(F.min(first_day)).alias("first"), month_number(F.max(last_day)).alias("last")
+    )
+    hot = hot_keys(history, by, PAGE_ROWS, span.alias(f"{name}_months"))
+    ordinary = history if hot is None else lookup(history, hot, by, "left_anti")
+    whole = ordinary.groupBy(*by).agg(F.collect_list(entry).alias(name))
+    if hot is None:
+        return Pages(name, by, whole, None)
+
+    first = F.coalesce(month_number("valid_from"), f"{name}_months.first")
+    last = F.coalesce(month_number("valid_to"), f"{name}_months.last")
+    monthly = (
+        lookup(condense(lookup(history, hot, by, "left_semi")), hot, by, "inner")
+        .withColumn("_month", F.explode(F.sequence(first, last)))
+        .groupBy(*by, "_month")
+        .agg(F.collect_list("entry").alias(name))
+    )
+    return Pages(name, by, whole.join(hot, list(by), "full"), materialize(monthly, "hot-pages"))

@@ -9,69 +9,52 @@ This is not an as-of join: when a short stay ends, an older open one takes over
 """
 
 from collections.abc import Mapping, Sequence
-from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import is_true
-from crewledger.operators.joins import lookup
+from crewledger.functions.columns import ColumnOrName, as_column, is_true
+from crewledger.functions.dates import day_after
+from crewledger.functions.numbers import or_zero
+from crewledger.operators.hot_keys import Pages, paginate
+from crewledger.operators.sweep import day_before_next, sweep_intervals
 
-WINNER = "winner"
+# The array of what covers a day, which ``winner`` and ``cover_count`` read.
+COVER = "cover"
 
-# Day numbers are shifted to be positive, and an open end lies beyond all of them.
-_DAY_OFFSET = 2**31
-_OPEN_END = 2**32
 
+def interval_pages(
+    intervals: DataFrame, by: Sequence[str], name: str = "_intervals", kinds: Sequence[str] = ()
+) -> Pages:
+    """The intervals in pages from which ``covering`` reads the cover of a day.
 
-def winners_at(
-    points: DataFrame,
-    intervals: DataFrame,
-    by: Sequence[str],
-    at: str,
-    subsets: Mapping[str, Column] | None = None,
-) -> DataFrame:
-    """Add the winning interval at each point. ``points`` must have one row per key and day.
-
-    Points are never paired with their key's intervals. As in a centred interval tree, each
-    interval is cut where the binary numbers of its first and last day first differ. With that bit
-    as its level, it covers the end of one aligned block of ``2**level`` days and the beginning of
-    the next. Inside a block every piece of that level reaches the same edge, so the winner is a
-    running maximum towards that edge. A point visits one block for each level that its key uses.
-
-    The pieces are reduced per key, level and day before they are shuffled, so the work for a key
-    is bounded by the calendar however many intervals it has.
+    An entry says that from ``first`` to ``last``, ``interval`` is the best of ``count`` intervals.
 
     Args:
-        subsets: Searches to run side by side, as a column name and the intervals it may match.
-            The default is one column, ``winner``.
+        kinds: Payload columns whose values each have a ``winner`` of their own.
     """
-    subsets = subsets or {WINNER: F.lit(True)}
-    merged = points.withColumn("_is_point", F.lit(True)).unionByName(
-        _pieces(intervals, by, at, subsets).withColumn("_is_point", F.lit(False)),
-        allowMissingColumns=True,
-    )
-    key_levels = F.collect_set("_level").over(Window.partitionBy(*by))
-    visits = merged.withColumn(
-        "_levels", F.when(F.col("_is_point"), key_levels).otherwise(F.array("_level"))
-    ).withColumn("_level", F.explode_outer("_levels"))
-
-    day = _day_number(at)
-    block = F.call_function("shiftright", day, F.col("_level"))
-    placed = visits.withColumns(
-        {"_block": block, "_towards_cut": F.when(block % 2 == 0, day).otherwise(-day)}
-    )
-    sweep = (
-        Window.partitionBy(*by, "_level", "_block")
-        .orderBy("_towards_cut", "_is_point")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return (
-        placed.withColumns({name: F.max(name).over(sweep) for name in subsets})
-        .filter("_is_point")
-        .groupBy(*points.columns)
-        .agg(*(F.max(name).alias(name) for name in subsets))
-    )
+    payload = [column for column in intervals.columns if column not in (*by, "start", "row_id")]
+    interval = F.struct("start", "row_id", *payload)
+
+    def entry(first: str, last: str, count: Column, best: Column) -> Column:
+        bounds = [F.col(first).alias("first"), F.col(last).alias("last")]
+        return F.struct(*bounds, count.cast("long").alias("count"), best.alias("interval"))
+
+    def condense(rows: DataFrame) -> DataFrame:
+        periods = sweep_intervals(rows.withColumn("best", interval), [*by, *kinds])
+        summary = entry("valid_from", "valid_to", F.col("count"), F.col("best"))
+        return periods.withColumn("entry", summary)
+
+    start, end = F.col("start"), F.col("end")
+    usable = intervals.dropna(subset=[*by, "start"]).filter(end.isNull() | (end >= start))
+    days = (start, F.coalesce(day_after(end), start))
+    return paginate(usable, by, name, entry("start", "end", F.lit(1), interval), days, condense)
+
+
+def covering(page: str, at: str) -> Column:
+    """The cover of the day ``at``: those entries of a page that include it."""
+    day = F.col(at)
+    return F.filter(page, lambda it: day.between(it["first"], F.coalesce(it["last"], day)))
 
 
 def interval_lookup(
@@ -79,56 +62,62 @@ def interval_lookup(
     intervals: DataFrame,
     by: Sequence[str],
     at: str,
-    subsets: Mapping[str, Column] | None = None,
+    *,
+    kinds: Sequence[str] = (),
+    facts: DataFrame | None = None,
 ) -> DataFrame:
-    """``winners_at`` for any rows: each distinct key and day is searched once and joined back."""
-    found = winners_at(left.select(*by, at).dropna().distinct(), intervals, by, at, subsets)
-    return lookup(left, found, [*by, at])
+    """Add the ``cover`` of each row's key on its day ``at``. Rows are never multiplied or dropped.
+
+    Args:
+        facts: A table with one row per key whose columns are added by the same join.
+    """
+    pages = interval_pages(intervals, by, kinds=kinds)
+    attached = pages.attach(left, at, facts)
+    return attached.withColumn(COVER, covering(pages.name, at)).drop(pages.name)
 
 
-def coverage_periods(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Cut each key's history wherever an interval starts or ends, and count what covers each part.
+def interval_periods(
+    intervals: DataFrame, by: Sequence[str], kinds: Sequence[str] = ()
+) -> DataFrame:
+    """Cut each key's history wherever an interval starts or ends.
 
     Returns:
-        The keys, ``valid_from``, ``valid_to`` (null if endless) and ``covering``, which is 0 in a
-        gap. The periods of a key never overlap, so there is at most one per calendar day.
+        The keys, ``valid_from``, ``valid_to`` (null if endless) and the ``cover`` of the period.
+        From a key's first start on, its periods follow each other without a break, gaps included.
     """
-    after_end = F.when(F.col("end") < date.max, F.date_add("end", 1))
-    edges = F.array(
-        F.struct(F.col("start").alias("valid_from"), F.lit(1).alias("_change")),
-        F.struct(after_end.alias("valid_from"), F.lit(-1).alias("_change")),
-    )
-    daily = (
-        _usable(intervals, by)
-        .select(*by, F.inline(edges))
-        .dropna(subset=["valid_from"])
-        .groupBy(*by, "valid_from")
-        .agg(F.sum("_change").alias("_change"))
-    )
-    in_order = Window.partitionBy(*by).orderBy("valid_from")
-    return daily.select(
-        *by,
-        "valid_from",
-        F.date_sub(F.lead("valid_from").over(in_order), 1).alias("valid_to"),
-        F.sum("_change").over(in_order).alias("covering"),
+    edges = F.array_union("page.first", F.transform("page.last", day_after))
+    return (
+        interval_pages(intervals, by, "page", kinds)
+        .explode_days(F.array_compact(edges), "valid_from")
+        .select(*by, "valid_from", covering("page", "valid_from").alias(COVER))
+        .withColumn("valid_to", day_before_next(by))
     )
 
 
-def winner_periods(
-    intervals: DataFrame, by: Sequence[str], subsets: Mapping[str, Column] | None = None
-) -> DataFrame:
-    """``coverage_periods`` with the winner of each period, which is null in a gap."""
-    return winners_at(coverage_periods(intervals, by), intervals, by, "valid_from", subsets)
+def winner(cover: ColumnOrName = COVER, **kind: str) -> Column:
+    """The winning interval of a cover, or null; with keywords, among those of that kind."""
+    candidates = as_column(cover)["interval"]
+    for field, value in kind.items():
+        candidates = _having(candidates, field, value)
+    return F.array_max(candidates)
+
+
+def cover_count(cover: ColumnOrName = COVER) -> Column:
+    """How many intervals make up a cover."""
+    counts = as_column(cover)["count"]
+    return or_zero(F.aggregate(counts, F.lit(0).cast("long"), lambda total, more: total + more))
 
 
 def flatten_intervals(
-    intervals: DataFrame, by: Sequence[str], subsets: Mapping[str, Column] | None = None
+    intervals: DataFrame,
+    by: Sequence[str],
+    winners: Mapping[str, Column],
+    kinds: Sequence[str] = (),
 ) -> DataFrame:
-    """One row per longest run of days with the same winners. Gaps are runs with null winners."""
-    names = list(subsets or [WINNER])
-    periods = winner_periods(intervals, by, subsets).select(*by, "valid_from", *names)
-    identity = F.array(*(F.col(name)["row_id"] for name in names))
-    return merge_runs(periods, by, identity)
+    """One row per longest run of days on which the named ``winners`` stay the same or stay null."""
+    periods = interval_periods(intervals, by, kinds).withColumns(dict(winners))
+    identity = F.array(*(F.col(name)["row_id"] for name in winners))
+    return merge_runs(periods.select(*by, "valid_from", *winners), by, identity)
 
 
 def merge_runs(changes: DataFrame, by: Sequence[str], identity: Column) -> DataFrame:
@@ -136,13 +125,11 @@ def merge_runs(changes: DataFrame, by: Sequence[str], identity: Column) -> DataF
 
     A change with the same ``identity`` as the one before it continues that period.
     """
-    in_order = Window.partitionBy(*by).orderBy("valid_from")
-    repeats = is_true(identity == F.lag(identity).over(in_order))
+    before = F.lag(identity).over(Window.partitionBy(*by).orderBy("valid_from"))
     return (
-        changes.withColumn("_repeats", repeats)
+        changes.withColumn("_repeats", is_true(identity == before))
         .filter(~F.col("_repeats"))
-        .withColumn("valid_to", F.date_sub(F.lead("valid_from").over(in_order), 1))
-        .drop("_repeats")
+        .select(*changes.columns, day_before_next(by).alias("valid_to"))
     )
 
 
@@ -160,29 +147,5 @@ def censor_at(rows: DataFrame, start: str, end: str, cutoff: str) -> DataFrame:
     return kept.withColumn(end, F.least(end, F.date_sub(cutoff, 1)))
 
 
-def _usable(intervals: DataFrame, by: Sequence[str]) -> DataFrame:
-    in_order = F.col("end").isNull() | (F.col("end") >= F.col("start"))
-    return intervals.dropna(subset=[*by, "start"]).filter(in_order)
-
-
-def _day_number(day: str) -> Column:
-    return F.unix_date(day).cast("long") + _DAY_OFFSET
-
-
-def _pieces(
-    intervals: DataFrame, by: Sequence[str], at: str, subsets: Mapping[str, Column]
-) -> DataFrame:
-    """The best interval of each key and level that starts or ends on the day ``at``."""
-    payload = [name for name in intervals.columns if name not in (*by, "start", "row_id")]
-    candidate = F.struct("start", "row_id", *payload)
-    differing_bits = _day_number("start").bitwiseXOR(
-        F.coalesce(_day_number("end"), F.lit(_OPEN_END))
-    )
-    return (
-        _usable(intervals, by)
-        .withColumn("_level", F.length(F.bin(differing_bits)) - 1)
-        .withColumn("_day", F.explode(F.array("start", "end")))
-        .dropna(subset=["_day"])
-        .groupBy(*by, "_level", F.col("_day").alias(at))
-        .agg(*(F.max(F.when(keep, candidate)).alias(name) for name, keep in subsets.items()))
-    )
+def _having(structs: Column, field: str, value: str) -> Column:
+    return F.filter(structs, lambda it: it[field] == value)

@@ -9,22 +9,15 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from crewledger.operators.hot_keys import hot_keys
+from crewledger.operators.joins import lookup
+
 # A hot key is cut into chunks of at most 2**CHUNK_BITS rows.
 CHUNK_BITS = 15
 
-# The bound on the broadcast list of hot keys. A key that misses the list holds less than one
-# part in this many of all rows, which is no more than an ordinary partition.
-MAX_HOT_KEYS = 50_000
-
 
 def max_before(
-    rows: DataFrame,
-    by: Sequence[str],
-    value: Column,
-    name: str,
-    *,
-    day: str | None = None,
-    chunk_bits: int = CHUNK_BITS,
+    rows: DataFrame, by: Sequence[str], value: Column, name: str, day: str | None = None
 ) -> DataFrame:
     """Add the column ``name``: the greatest ``value`` among the earlier rows of the same key.
 
@@ -33,46 +26,29 @@ def max_before(
     before it, so the result is the same whichever keys are cut.
     """
     days = [day] if day else []
-    cuts = [
-        *map(F.col, days),
-        F.shiftright("row_id", 2 * chunk_bits),
-        F.shiftright("row_id", chunk_bits),
-    ]
-    chunk = {f"_cut{depth}": F.when(F.col("_is_hot"), cut) for depth, cut in enumerate(cuts)}
-    chunked = rows.join(F.broadcast(_hot_keys(rows, by, 2**chunk_bits)), list(by), "left")
-    chunked = chunked.withColumns({**chunk, "_value": value})
+    order = [*days, "row_id"]
+    hot = hot_keys(rows, by, 2**CHUNK_BITS, F.lit(True).alias("_is_hot"))
+    if hot is None:
+        return rows.withColumn(name, F.max(value).over(_earlier(by, order)))
 
-    inside = F.max("_value").over(_earlier([*by, *chunk], [*days, "row_id"]))
+    ranges = [F.shiftright("row_id", 2 * CHUNK_BITS), F.shiftright("row_id", CHUNK_BITS)]
+    cuts = [*map(F.col, days), *ranges]
+    chunk = {f"_cut{depth}": F.when(F.col("_is_hot"), cut) for depth, cut in enumerate(cuts)}
+    chunked = lookup(rows, hot, by).withColumns({**chunk, "_value": value})
     carried = _max_of_earlier_chunks(chunked.filter("_is_hot"), by, list(chunk))
     return (
-        chunked.withColumn("_inside", inside)
+        chunked.withColumn("_inside", F.max("_value").over(_earlier([*by, *chunk], order)))
         .join(carried, [*by, *chunk], "left")
         .select(*rows.columns, F.greatest("_inside", "_carried").alias(name))
     )
 
 
 def previous_row(
-    rows: DataFrame,
-    by: Sequence[str],
-    columns: Sequence[str],
-    *,
-    day: str | None = None,
-    chunk_bits: int = CHUNK_BITS,
+    rows: DataFrame, by: Sequence[str], columns: Sequence[str], day: str | None = None
 ) -> DataFrame:
     """Add ``previous``: the order columns and ``columns`` of the key's preceding row, or null."""
     row = F.struct(*([day] if day else []), "row_id", *columns)
-    return max_before(rows, by, row, "previous", day=day, chunk_bits=chunk_bits)
-
-
-def _hot_keys(rows: DataFrame, by: Sequence[str], chunk_rows: int) -> DataFrame:
-    return (
-        rows.groupBy(*by)
-        .agg(F.count("*").alias("_rows"))
-        .filter(F.col("_rows") > chunk_rows)
-        .orderBy(F.desc("_rows"), *by)
-        .limit(MAX_HOT_KEYS)
-        .select(*by, F.lit(True).alias("_is_hot"))
-    )
+    return max_before(rows, by, row, "previous", day)
 
 
 def _earlier(partition: Sequence[str], order: Sequence[str]) -> WindowSpec:

@@ -5,6 +5,7 @@ reduce them per user before any join or window wherever the result allows. Every
 repeats and re-sent corrections included.
 """
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -12,11 +13,13 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import month_of
 from crewledger.functions.numbers import percent, ratio, total
-from crewledger.functions.text import UNKNOWN, email_key, employee_key, label, or_unknown
-from crewledger.operators.intervals import WINNER, merge_runs, winner_periods
-from crewledger.operators.joins import Grid, filter_keys, lookup, range_join
+from crewledger.functions.text import email_key, employee_key, label, or_unknown
+from crewledger.operators.asof import change_pages, prior_change
+from crewledger.operators.hot_keys import Pages
+from crewledger.operators.intervals import covering, interval_pages, winner
+from crewledger.operators.joins import filter_keys, lookup
 from crewledger.operators.months import MonthWindow
-from crewledger.operators.ranking import rank_and_total, top_per_group
+from crewledger.operators.ranking import rank_and_total
 from crewledger.plans.org import stays
 from crewledger.plans.salaries import EFFECTIVE, EMAIL, EMPLOYEE, is_yearly_dollars, salary_rows
 from crewledger.plans.staff import enriched_leaders, leaders
@@ -28,6 +31,22 @@ def with_users(rows: DataFrame, users: DataFrame, how: str = "inner") -> DataFra
     return lookup(rows, users.withColumnRenamed("id", "user_id"), ["user_id"], how)
 
 
+def with_histories(
+    bookings: DataFrame, users: DataFrame, histories: Sequence[Pages], how: str = "inner"
+) -> DataFrame:
+    """Give each booking the pages of its user's histories for its date.
+
+    The pages are joined to the users first, so the bookings are shuffled once, by user id, however
+    many histories there are and whichever of the users' columns they are keyed by.
+    """
+    for pages in histories:
+        users = pages.attach_whole(users)
+    rows = with_users(bookings, users, how)
+    for pages in histories:
+        rows = pages.attach_monthly(rows, "booking_date")
+    return rows
+
+
 def booked_person_month(bookings: DataFrame, window: MonthWindow | None = None) -> DataFrame:
     """Rows and booked, worked and planned hours per user and month. Works on a stream as well."""
     in_period = window.contains("booking_date") if window else F.col("booking_date").isNotNull()
@@ -125,17 +144,12 @@ def hours_by_department_as_of(
 ) -> DataFrame:
     """Hours per month and the department that each person was in on the booking date."""
     dated = bookings.filter(F.col("booking_date").isNotNull())
-    addressed = with_users(dated, users.select("id", email_key("email").alias(EMAIL)), "left")
-    departments = (
-        winner_periods(stays(assignments, "department"), [EMAIL])
-        .filter(F.col(WINNER).isNotNull())
-        .select(EMAIL, "valid_from", "valid_to", label(f"{WINNER}.org_unit").alias("department"))
-    )
-    grid = Grid.fit(dated, "booking_date")
+    emails = users.select("id", email_key("email").alias(EMAIL))
+    departments = interval_pages(stays(assignments, "department"), [EMAIL], "departments")
     return (
-        range_join(addressed, departments, [EMAIL], "booking_date", grid)
-        .fillna({"department": UNKNOWN})
-        .groupBy(month_of("booking_date").alias("month"), "department")
+        with_histories(dated, emails, [departments], "left")
+        .withColumn("unit", winner(covering("departments", "booking_date"))["org_unit"])
+        .groupBy(month_of("booking_date").alias("month"), label("unit").alias("department"))
         .agg(
             F.count("*").alias("booking_rows"),
             F.count_distinct("user_id").alias("users"),
@@ -152,18 +166,15 @@ def client_labor_cost(bookings: DataFrame, users: DataFrame, comp: DataFrame) ->
     hours, salary = F.col("incurred_hours"), F.col("salary")
     worked = bookings.filter(F.col("booking_date").isNotNull() & (hours > 0))
     numbers = users.select("id", employee_key("employee_number").alias(EMPLOYEE))
-    changes = salary_rows(comp).select(
+    rates = salary_rows(comp).select(
         EMPLOYEE,
-        F.col(EFFECTIVE).alias("valid_from"),
+        F.col(EFFECTIVE).alias("day"),
         "row_id",
         F.when(is_yearly_dollars(), salary).alias("salary"),
     )
-    key = [EMPLOYEE, "valid_from"]
-    daily = top_per_group(changes.dropna(subset=key), key, ["row_id"])
-    rates = merge_runs(daily, [EMPLOYEE], salary)
-    grid = Grid.fit(worked, "booking_date")
     return (
-        range_join(with_users(worked, numbers, "left"), rates, [EMPLOYEE], "booking_date", grid)
+        with_histories(worked, numbers, [change_pages(rates, [EMPLOYEE], "rates")], "left")
+        .withColumn("salary", prior_change("rates", "booking_date")["salary"])
         .groupBy("client", month_of("booking_date").alias("month"))
         .agg(
             total(F.when(salary.isNotNull(), hours)).alias("priced_hours"),

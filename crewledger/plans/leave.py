@@ -21,8 +21,8 @@ from crewledger.functions.dates import (
 from crewledger.functions.numbers import or_zero, total
 from crewledger.functions.text import categorize, non_blank, or_unknown
 from crewledger.operators.headers import coerce_dates
-from crewledger.operators.intervals import coverage_periods
-from crewledger.operators.joins import Grid, flag_known_key, lookup, range_join, semi_join_any
+from crewledger.operators.intervals import cover_count, covering, interval_pages
+from crewledger.operators.joins import flag_known_key, lookup, semi_join_any
 from crewledger.operators.months import (
     MonthWindow,
     days_in_month,
@@ -31,8 +31,10 @@ from crewledger.operators.months import (
 )
 from crewledger.operators.ranking import first_seen, first_sorted, ordered_distinct_list
 from crewledger.operators.unions import union_all
+from crewledger.plans.bookings import with_histories
 from crewledger.plans.staff import full_name, leaders
 from crewledger.rules import LEAVE_CATEGORIES, OTHER_LEAVE
+from crewledger.sources.workspace import materialize
 
 LEAVE_DATES = (ISO, US_SLASHED)
 _IDENTIFIERS = ["full_name", "employee_number"]
@@ -241,27 +243,23 @@ def bookings_during_leave(bookings: DataFrame, users: DataFrame, leave: DataFram
     """The days on which a leader has hours booked while some of their leave records cover the day.
 
     Records are counted by inclusion and exclusion: those with the leader's name, plus those with
-    their number, minus those with both. Each count is read off a timeline, so booked days are
-    never paired with leave records, however many people share a name.
+    their number, minus those with both. Leaders are thus never paired with records, however many
+    people share a name.
     """
-    by = ["name_key", "number_key"]
-    absences = taken_leave(leave).select(
-        F.inline(_match_keys(non_blank("full_name"), non_blank("employee_number"))),
-        F.col("start_date").alias("start"),
-        F.col("end_date").alias("end"),
-    )
-    away = coverage_periods(absences, by).filter(F.col("covering") > 0)
-
+    absences = materialize(_absences(leave), "absences")
+    ways = {"by_name": _IDENTIFIERS[:1], "by_number": _IDENTIFIERS[1:], "by_both": _IDENTIFIERS}
+    histories = [
+        interval_pages(absences.select(*by, "start", "end", "row_id"), by, way)
+        for way, by in ways.items()
+    ]
+    by_name, by_number, by_both = (cover_count(covering(way, "booking_date")) for way in ways)
     booked = bookings.filter((F.col("total_hours") > 0) & F.col("booking_date").isNotNull())
-    days = booked.groupBy("user_id", "booking_date").agg(total("total_hours").alias("booked_hours"))
-    probes = lookup(days, _identities(users), ["user_id"], "inner").select(
-        *days.columns, F.inline(_match_keys(F.col("full_name"), F.col("employee_number")))
-    )
-    grid = Grid.fit(booked, "booking_date", slices=32)
     return (
-        range_join(probes, away, by, "booking_date", grid, how="inner")
-        .groupBy(*days.columns)
-        .agg(F.sum(F.col("sign") * F.col("covering")).alias("leave_rows"))
+        with_histories(booked, _identities(users), histories)
+        .filter(by_name + by_number > 0)
+        .withColumn("leave_rows", by_name + by_number - by_both)
+        .groupBy("user_id", "booking_date")
+        .agg(total("total_hours").alias("booked_hours"), F.max("leave_rows").alias("leave_rows"))
     )
 
 
@@ -279,22 +277,17 @@ def records_per_start_month(leave: DataFrame) -> DataFrame:
 
 
 def _identities(users: DataFrame) -> DataFrame:
-    return leaders(users).select(
-        F.col("id").alias("user_id"),
-        non_blank(full_name()).alias("full_name"),
-        non_blank("employee_number").alias("employee_number"),
-    )
+    identifiers = [non_blank(full_name()), non_blank("employee_number")]
+    return leaders(users).select("id", *identifiers).toDF("id", *_IDENTIFIERS)
 
 
-def _match_keys(name: Column, number: Column) -> Column:
-    """The three ways to match, with their signs. An empty key part stands for any value."""
-    anything = F.lit("")
-    terms = [(name, anything, 1), (anything, number, 1), (name, number, -1)]
-    return F.array(
-        *(
-            F.struct(first.alias("name_key"), second.alias("number_key"), F.lit(sign).alias("sign"))
-            for first, second, sign in terms
-        )
+def _absences(leave: DataFrame) -> DataFrame:
+    """The ``taken_leave`` as an interval table with both identifiers."""
+    return taken_leave(leave).select(
+        *(non_blank(name).alias(name) for name in _IDENTIFIERS),
+        F.col("start_date").alias("start"),
+        F.col("end_date").alias("end"),
+        "row_id",
     )
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import categorize, email_key, fold
-from crewledger.operators.intervals import WINNER, flatten_intervals, interval_lookup, winners_at
+from crewledger.operators.intervals import COVER, flatten_intervals, interval_lookup, winner
 from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import max_before
 from crewledger.plans.salaries import EFFECTIVE, EMAIL, salary_rows
@@ -34,22 +34,26 @@ def stays(assignments: DataFrame, kind: str | None = None) -> DataFrame:
     return known.filter(F.col("org_kind") == kind).drop("org_kind") if kind else known
 
 
-def stay_column(kind: str) -> str:
-    """The name of the struct column that holds the winning assignment of a kind."""
-    return f"{kind}_stay"
-
+def with_stays(
+    rows: DataFrame, assignments: DataFrame, facts: DataFrame | None = None
+) -> DataFrame:
+    """Add the assignment of each kind in force on the effective date, as ``<kind>_stay``.
 
-def stays_by_day(days: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Add the winning assignment of each kind to distinct pairs of email and effective date."""
-    known = days.dropna(subset=[EMAIL])
-    return winners_at(known, stays(assignments), [EMAIL], EFFECTIVE, _each_kind())
+    Args:
+        facts: A table with one row per email whose columns are added by the same join.
+    """
+    covered = interval_lookup(
+        rows, stays(assignments), [EMAIL], EFFECTIVE, kinds=["org_kind"], facts=facts
+    )
+    winners = {f"{kind}_stay": winner(org_kind=kind) for kind in UNIT_COLUMNS}
+    return covered.withColumns(winners).drop(COVER)
 
 
 def unit_columns() -> dict[str, Column]:
-    """The unit, start and end of each winning assignment, by result column."""
+    """The unit, start and end of each of the ``with_stays`` assignments, by result column."""
     fields = {"": "org_unit", "_start_date": "start", "_end_date": "end"}
     return {
-        f"{name}{suffix}": F.col(stay_column(kind))[field]
+        f"{name}{suffix}": F.col(f"{kind}_stay.{field}")
         for kind, name in UNIT_COLUMNS.items()
         for suffix, field in fields.items()
     }
@@ -57,36 +61,27 @@ def unit_columns() -> dict[str, Column]:
 
 def org_units_as_of(comp: DataFrame, assignments: DataFrame) -> DataFrame:
     """The office, department and division in force on each salary row's effective date."""
-    found = interval_lookup(salary_rows(comp), stays(assignments), [EMAIL], EFFECTIVE, _each_kind())
     units = unit_columns()
-    return found.withColumns(units).select("row_id", EFFECTIVE, *units)
+    placed = with_stays(salary_rows(comp), assignments).withColumns(units)
+    return placed.select("row_id", EFFECTIVE, *units)
 
 
-def with_coverage_notes(rows: DataFrame, salaries: DataFrame, assignments: DataFrame) -> DataFrame:
-    """Add ``org_units_notes``: what is missing on the effective date, or '' if nothing is.
-
-    Args:
-        salaries: A cheap table that holds at least the emails and dates of ``rows``.
-    """
+def with_coverage_notes(rows: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Add ``org_units_notes``: what is missing on the effective date, or '' if nothing is."""
     emails = assignments.select(email_key("email").alias(EMAIL), F.lit(True).alias("is_known"))
     gaps = [
-        F.when(F.col(stay_column(kind)).isNull(), f"no {name} covering comp date")
+        F.when(F.isnull(f"{kind}_stay"), f"no {name} covering comp date")
         for kind, name in _NOTE_NAMES.items()
     ]
-    notes = F.concat_ws("; ", F.when(F.col("is_known").isNull(), "no org-units for email"), *gaps)
-    by_day = (
-        stays_by_day(salaries.select(EMAIL, EFFECTIVE).distinct(), assignments)
-        .join(emails.distinct(), EMAIL, "left")
-        .select(EMAIL, EFFECTIVE, notes.alias("org_units_notes"))
+    notes = F.concat_ws("; ", F.when(F.isnull("is_known"), "no org-units for email"), *gaps)
+    return with_stays(rows, assignments, emails.distinct()).withColumn(
+        "org_units_notes", F.when(F.isnull(EMAIL), "missing work email").otherwise(notes)
     )
-    noted = lookup(rows, by_day, [EMAIL, EFFECTIVE], null_safe=[EFFECTIVE])
-    return noted.fillna({"org_units_notes": "missing work email"})
 
 
 def org_coverage_notes(comp: DataFrame, assignments: DataFrame) -> DataFrame:
     """For every salary row, which org assignments are missing on its effective date."""
-    salaries = salary_rows(comp)
-    noted = with_coverage_notes(salaries, salaries, assignments)
+    noted = with_coverage_notes(salary_rows(comp), assignments)
     return noted.select("row_id", EFFECTIVE, "org_units_notes")
 
 
@@ -120,15 +115,14 @@ def salary_cutoff_audit(
 
 def org_unit_periods(assignments: DataFrame) -> DataFrame:
     """One history per person and kind of unit, with a single assignment on any day."""
-    runs = flatten_intervals(stays(assignments), [EMAIL, "org_kind"])
-    winner = F.col(WINNER)
-    return runs.filter(winner.isNotNull()).select(
+    runs = flatten_intervals(stays(assignments), [EMAIL, "org_kind"], {"stay": winner()})
+    return runs.dropna(subset=["stay"]).select(
         F.col(EMAIL).alias("email"),
         "org_kind",
         "valid_from",
         "valid_to",
-        winner["row_id"].alias("assignment_row_id"),
-        winner["org_unit"].alias("org_unit"),
+        F.col("stay.row_id").alias("assignment_row_id"),
+        "stay.org_unit",
     )
 
 
@@ -154,7 +148,3 @@ def assignment_gaps_overlaps(assignments: DataFrame) -> DataFrame:
         .filter(F.col("issue").isNotNull())
         .select("row_id", F.col(EMAIL).alias("email"), "org_kind", "issue", "gap_days")
     )
-
-
-def _each_kind() -> dict[str, Column]:
-    return {stay_column(kind): F.col("org_kind") == kind for kind in UNIT_COLUMNS}

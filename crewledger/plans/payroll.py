@@ -5,17 +5,17 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import is_true
 from crewledger.functions.dates import month_from_number, month_number
 from crewledger.functions.numbers import percent_above, total
 from crewledger.functions.text import label
-from crewledger.operators.intervals import WINNER, flatten_intervals, winner_periods
+from crewledger.operators.asof import asof_join
+from crewledger.operators.intervals import flatten_intervals, interval_periods, winner
 from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import previous_row
 from crewledger.operators.unions import stack
 from crewledger.plans.org import stays
 from crewledger.plans.salaries import EFFECTIVE, EMAIL, EMPLOYEE, salary_periods, salary_rows
-from crewledger.plans.titles import titles_by_day, usable_changes
+from crewledger.plans.titles import usable_changes
 from crewledger.rules import PAY_RULES, PayRules
 
 
@@ -25,18 +25,21 @@ def salary_changes(comp: DataFrame, titles: DataFrame, rules: PayRules = PAY_RUL
     A raise is given only between positive amounts of the same currency and pay type.
     """
     salaries = salary_rows(comp).dropna(subset=[EMPLOYEE, EFFECTIVE])
-    terms = ["salary", "salary_currency", "type"]
-    paired = previous_row(salaries, [EMPLOYEE], terms, day=EFFECTIVE)
-    by_day = titles_by_day(salaries, usable_changes(titles), rules.title_tolerance_days)
-
+    matched = asof_join(
+        previous_row(salaries, [EMPLOYEE], ["salary", "salary_currency", "type"], EFFECTIVE),
+        usable_changes(titles).drop("title"),
+        [EMPLOYEE],
+        EFFECTIVE,
+        direction="prefer_backward",
+        tolerance_days=rules.title_tolerance_days,
+    )
     previous = F.col("previous")
     comparable = (
         (F.col("salary") > 0)
         & (F.col("salary_currency") == previous["salary_currency"])
         & (F.col("type") == previous["type"])
     )
-    title_gap = F.abs(F.datediff("title_change_date_used", EFFECTIVE))
-    return lookup(paired, by_day, [EMPLOYEE, EFFECTIVE]).select(
+    return matched.select(
         "row_id",
         EMPLOYEE,
         EFFECTIVE,
@@ -44,7 +47,7 @@ def salary_changes(comp: DataFrame, titles: DataFrame, rules: PayRules = PAY_RUL
         previous["salary"].alias("previous_salary"),
         F.datediff(EFFECTIVE, previous[EFFECTIVE]).alias("days_since_previous"),
         F.when(comparable, percent_above("salary", previous["salary"])).alias("raise_pct"),
-        is_true(title_gap <= rules.title_tolerance_days).alias("with_title_change"),
+        F.col("match").isNotNull().alias("with_title_change"),
     )
 
 
@@ -57,9 +60,9 @@ def employee_timeline(comp: DataFrame, titles: DataFrame) -> DataFrame:
         },
         "fact",
     )
-    subsets = {name: F.col("fact") == name for name in ("pay", "post")}
+    winners = {name: winner(fact=name) for name in ("pay", "post")}
     return (
-        flatten_intervals(facts, [EMPLOYEE], subsets)
+        flatten_intervals(facts, [EMPLOYEE], winners, kinds=["fact"])
         .filter(F.col("pay").isNotNull())
         .select(
             EMPLOYEE,
@@ -83,18 +86,19 @@ def monthly_headcount_payroll(
     month. They become single months only after the last shuffle, on their way into the totals.
     """
     opening, closing = month_number(F.lit(since)), month_number(F.lit(as_of)) - 1
-    paid = winner_periods(salary_periods(comp, EMAIL, "salary", "salary_currency"), [EMPLOYEE])
-    pay = _month_ends_covered(paid.filter(F.col(WINNER).isNotNull()), opening, closing).select(
-        f"{WINNER}.*", F.col("first").alias("paid_from"), F.col("last").alias("paid_to")
+    salaries = salary_periods(comp, EMAIL, "salary", "salary_currency")
+    pay = (
+        _month_end_winners(salaries, EMPLOYEE, opening, closing)
+        .dropna(subset=["winner"])
+        .select("winner.*", F.col("first").alias("paid_from"), F.col("last").alias("paid_to"))
     )
 
     # An email's periods, gaps included, run on without a break. Stretching the first one back to
     # the opening month makes them meet every paid month.
-    placed = winner_periods(stays(assignments, "division"), [EMAIL])
     after_previous = F.lag("last").over(Window.partitionBy(EMAIL).orderBy("first")) + 1
-    divisions = _month_ends_covered(placed, opening, closing).select(
+    divisions = _month_end_winners(stays(assignments, "division"), EMAIL, opening, closing).select(
         EMAIL,
-        f"{WINNER}.org_unit",
+        "winner.org_unit",
         "first",
         "last",
         F.coalesce(after_previous, opening).alias("stretched"),
@@ -113,9 +117,14 @@ def monthly_headcount_payroll(
     )
 
 
-def _month_ends_covered(periods: DataFrame, opening: Column, closing: Column) -> DataFrame:
-    """Add the ``first`` and ``last`` month whose end a period covers; drop periods with none."""
-    last = month_number(F.date_add("valid_to", 1)) - 1
-    return periods.withColumns(
-        {"first": F.greatest(month_number("valid_from"), opening), "last": F.least(last, closing)}
-    ).filter(F.col("first") <= F.col("last"))
+def _month_end_winners(
+    intervals: DataFrame, key: str, opening: Column, closing: Column
+) -> DataFrame:
+    """Each key's ``winner`` at the ends of the months numbered ``first`` to ``last``."""
+    first = F.greatest(month_number("valid_from"), opening)
+    last = F.least(month_number(F.date_add("valid_to", 1)) - 1, closing)
+    return (
+        interval_periods(intervals, [key])
+        .select(key, winner().alias("winner"), first.alias("first"), last.alias("last"))
+        .filter(F.col("first") <= F.col("last"))
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.columns import from_mapping
 from crewledger.functions.text import employee_key, fold, is_blank
-from crewledger.operators.asof import asof_neighbors, neighbors_at, prefer_backward
+from crewledger.operators.asof import asof_match, asof_neighbors
 from crewledger.operators.intervals import merge_runs
 from crewledger.operators.joins import lookup
 from crewledger.operators.ranking import top_per_group
@@ -59,46 +59,33 @@ def usable_changes(titles: DataFrame) -> DataFrame:
     return title_log(titles).dropna()
 
 
-def titles_by_day(salaries: DataFrame, changes: DataFrame, tolerance_days: int) -> DataFrame:
-    """Choose a title change for each distinct employee and effective date, null dates included.
+def resolve_title(
+    salaries: DataFrame, changes: DataFrame, tolerance_days: int, facts: DataFrame | None = None
+) -> DataFrame:
+    """Replace ``job_title`` by the title in force, and say which change was used and why.
+
+    The latest change within the tolerance before the effective date comes first, then the earliest
+    within the tolerance after it, then the latest before it however old, then the row's own title.
 
-    The latest change within the tolerance before the date comes first, then the earliest within
-    the tolerance after it, then the latest change before it however old.
+    Args:
+        facts: A table with one row per employee whose columns are added by the same join.
     """
-    days = salaries.select(EMPLOYEE, EFFECTIVE).dropna(subset=[EMPLOYEE]).distinct()
-    near = prefer_backward(F.col("prior"), F.col("next"), EFFECTIVE, tolerance_days)
-    chosen = F.coalesce("near", "prior")
-    strategy = F.when(F.col("near").isNotNull(), f"window±{tolerance_days}d").when(
-        F.col("prior").isNotNull(), "fallback_before"
+    near = asof_match(EFFECTIVE, "prefer_backward", tolerance_days)
+    chosen = F.coalesce(near, "prior")
+    strategy = (
+        F.when(near.isNotNull(), f"window±{tolerance_days}d")
+        .when(F.col("prior").isNotNull(), "fallback_before")
+        .otherwise("no_match")
     )
-    return (
-        neighbors_at(days, changes, [EMPLOYEE], EFFECTIVE)
-        .withColumn("near", near)
-        .select(
-            EMPLOYEE,
-            EFFECTIVE,
-            chosen["title"].alias("matched_title"),
-            chosen["day"].alias("title_change_date_used"),
-            strategy.alias("title_match_strategy"),
-        )
-    )
-
-
-def with_titles(salaries: DataFrame, by_day: DataFrame) -> DataFrame:
-    """Give each salary row the result of ``titles_by_day``; without a match its own title stays."""
-    return lookup(salaries, by_day, [EMPLOYEE, EFFECTIVE], null_safe=[EFFECTIVE]).withColumns(
+    return asof_neighbors(salaries, changes, [EMPLOYEE], EFFECTIVE, facts).withColumns(
         {
-            "job_title": F.coalesce("matched_title", "job_title"),
-            "title_match_strategy": F.coalesce("title_match_strategy", F.lit("no_match")),
+            "job_title": F.coalesce(chosen["title"], "job_title"),
+            "title_change_date_used": chosen["day"],
+            "title_match_strategy": strategy,
         }
     )
 
 
-def resolve_title(salaries: DataFrame, changes: DataFrame, tolerance_days: int) -> DataFrame:
-    """Replace ``job_title`` by the title in force, and say which change was used and why."""
-    return with_titles(salaries, titles_by_day(salaries, changes, tolerance_days))
-
-
 def title_override(comp: DataFrame, titles: DataFrame, rules: PayRules = PAY_RULES) -> DataFrame:
     """The analysed division's salary rows, each with the title in force on its effective date."""
     salaries = scope_comp(comp, rules)
@@ -110,12 +97,10 @@ def title_match_ties(comp: DataFrame, titles: DataFrame, rules: PayRules = PAY_R
     """One row per salary row and distinct title logged on the day that its match chose."""
     changes = usable_changes(titles)
     match = [EMPLOYEE, "title_change_date_used"]
-    candidates = changes.select(EMPLOYEE, F.col("day").alias(match[1]), "title").distinct()
-    counts = candidates.groupBy(*match).agg(F.count("*").alias("tied_titles"))
-    salaries = salary_rows(comp)
-    by_day = titles_by_day(salaries, changes, rules.title_tolerance_days)
-    tied = lookup(lookup(by_day, counts, match, "inner"), candidates, match, "inner")
-    return lookup(salaries, tied, [EMPLOYEE, EFFECTIVE], "inner").select(
+    candidates = changes.select(EMPLOYEE, "day", "title").toDF(*match, "title").distinct()
+    counts = candidates.groupBy(*match).agg(F.count("title").alias("tied_titles"))
+    resolved = resolve_title(salary_rows(comp), changes, rules.title_tolerance_days)
+    return lookup(resolved, lookup(candidates, counts, match, "inner"), match, "inner").select(
         "row_id", "title", "title_change_date_used", "tied_titles"
     )
 

@@ -9,11 +9,20 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from crewledger.operators.asof import asof_join, asof_neighbors
-from crewledger.operators.intervals import coverage_periods, flatten_intervals, interval_lookup
+from crewledger.operators.intervals import (
+    cover_count,
+    flatten_intervals,
+    interval_lookup,
+    interval_periods,
+    winner,
+)
 from crewledger.operators.ordered import max_before, previous_row
 from tests.building import day, frame, rows_of
 
-KEYS = st.sampled_from(["hot", "hot", "hot", "a", "b", None])
+pytestmark = pytest.mark.usefixtures("tiny_pages")
+
+NAMES = ("a", "b", "c", "hot")
+KEYS = st.sampled_from([*["hot"] * 4, *NAMES, None])
 OFFSETS = st.sampled_from([*range(-40, 41), *[None] * 8])
 # Days before 1970 and centuries ahead cross the highest bits of a day number.
 FAR_OFFSETS = st.one_of(OFFSETS, st.integers(-60_000, 600_000))
@@ -40,7 +49,7 @@ def covering(intervals: list[tuple], key: str | None, at: int | None) -> list[in
     return [row_id for _, row_id in sorted(found, reverse=True)]
 
 
-def winner(intervals: list[tuple], key: str | None, at: int | None) -> int | None:
+def best(intervals: list[tuple], key: str | None, at: int | None) -> int | None:
     return next(iter(covering(intervals, key, at)), None)
 
 
@@ -81,8 +90,10 @@ def test_asof_directions_and_tolerances(spark, direction, tolerance, expected):
 def test_interval_lookup_takes_the_latest_start_that_covers(spark, points, intervals):
     table = dated(spark, intervals, "start", "end")
     found = interval_lookup(dated(spark, points, "at"), table, ["key"], "at")
-    assert sorted(map(tuple, found.select("row_id", "winner.row_id").collect())) == [
-        (row_id, winner(intervals, *point)) for row_id, point in enumerate(points)
+    answers = found.select("row_id", winner()["row_id"], cover_count())
+    assert sorted(map(tuple, answers.collect())) == [
+        (row_id, best(intervals, *point), len(covering(intervals, *point)))
+        for row_id, point in enumerate(points)
     ]
 
 
@@ -90,22 +101,23 @@ def test_interval_lookup_takes_the_latest_start_that_covers(spark, points, inter
 def test_flattened_runs_equal_a_day_by_day_walk(spark, intervals):
     walk = range(-50, 51)
     expected = []
-    for key in ("a", "b", "hot"):
-        for row_id, run in groupby(walk, partial(winner, intervals, key)):
+    for key in NAMES:
+        for row_id, run in groupby(walk, partial(best, intervals, key)):
             days = list(run)
             last = None if days[-1] == walk[-1] else days[-1]
             if row_id is not None:
                 expected.append((key, day(days[0]), day(last), row_id))
 
-    runs = flatten_intervals(dated(spark, intervals, "start", "end"), ["key"])
-    covered = runs.select("key", "valid_from", "valid_to", "winner.row_id").dropna(subset="row_id")
+    runs = flatten_intervals(dated(spark, intervals, "start", "end"), ["key"], {"best": winner()})
+    covered = runs.select("key", "valid_from", "valid_to", "best.row_id").dropna(subset="row_id")
     assert rows_of(covered) == expected
 
 
 @given(intervals=SHORT_INTERVALS)
 def test_coverage_counts_the_intervals_on_every_day(spark, intervals):
-    periods = coverage_periods(dated(spark, intervals, "start", "end"), ["key"]).collect()
-    for key in ("a", "b", "hot"):
+    cut = interval_periods(dated(spark, intervals, "start", "end"), ["key"])
+    periods = cut.select("key", "valid_from", "valid_to", cover_count()).collect()
+    for key in NAMES:
         for at in range(-45, 46):
             counts = [
                 count
@@ -116,14 +128,13 @@ def test_coverage_counts_the_intervals_on_every_day(spark, intervals):
             assert sum(counts) == len(covering(intervals, key, at))
 
 
-@pytest.mark.parametrize("chunk_bits", [2, 15])
-def test_cutting_hot_keys_does_not_change_an_ordered_scan(spark, chunk_bits):
+def test_cutting_hot_keys_does_not_change_an_ordered_scan(spark):
     rows = [
         (n - 60, "hot" if n % 3 else f"k{n % 60}", day(n * 7 % 5), n * 37 % 101) for n in range(180)
     ]
     table = frame(spark, rows, "row_id long, key string, day date, value int")
-    scanned = max_before(table, ["key"], F.col("value"), "best", day="day", chunk_bits=chunk_bits)
-    lagged = previous_row(table, ["key"], ["value"], chunk_bits=chunk_bits)
+    scanned = max_before(table, ["key"], F.col("value"), "best", day="day")
+    lagged = previous_row(table, ["key"], ["value"])
 
     def best_before(row_id, key, on):
         earlier = [value for n, owner, at, value in rows if owner == key and (at, n) < (on, row_id)]
