@@ -78,14 +78,26 @@ def steps_between(first: Column, last: Column) -> Column:
     return F.when(first <= last, F.sequence(first, last))
 
 
-def weekdays_between(first: Column, last: Column) -> Column:
-    """The number of Mondays to Fridays from ``first`` to ``last``; 0 if they are reversed."""
+def day_bits(month: ColumnOrName, first: Column, last: Column) -> Column:
+    """The days of a month from ``first`` to ``last``, as one bit per day. Null is unbounded.
+
+    Such sets of days can be united and intersected with bitwise operators and counted with
+    ``bit_count``, without ever making a row per day.
+    """
+    opening = month_of(month)
+
+    def days_before(day: Column) -> Column:
+        inside = F.greatest(F.least(day, F.add_months(opening, 1)), opening)
+        return F.call_function("shiftleft", F.lit(1).cast("long"), F.datediff(inside, opening)) - 1
+
+    skipped = days_before(F.coalesce(first, opening))
+    return days_before(F.date_add(last, 1)).bitwiseAND(F.bitwise_not(skipped))
 
-    def weekdays_before(day: Column) -> Column:
-        whole_weeks = F.floor((F.unix_date(day) - F.weekday(day)) / 7)
-        return 5 * whole_weeks + F.least(F.weekday(day), F.lit(5))
 
-    return F.greatest(weekdays_before(F.date_add(last, 1)) - weekdays_before(first), F.lit(0))
+def weekday_bits(month: ColumnOrName) -> Column:
+    """A mask that keeps the Mondays to Fridays of a month's ``day_bits``."""
+    six_weeks_from_monday = F.lit(int("0011111" * 6, 2))
+    return F.call_function("shiftright", six_weeks_from_monday, F.weekday(month_of(month)))
 
 
 def wall_clock(moment: datetime) -> Column:

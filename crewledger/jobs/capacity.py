@@ -61,6 +61,15 @@ def utilization_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.utilization_rolling(*_capacity_inputs(spark, data_dir))
 
 
+def utilization_net_of_leave(
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Give each leader's utilisation of the working hours that their leave leaves them."""
+    tables = read_tables(spark, data_dir, "bookings", "staff_users", "leave_records")
+    regional = calendars.calendars_normalized(read_calendars(spark, data_dir))
+    return capacity.utilization_net_of_leave(*tables, regional, months_forward(as_of))
+
+
 def over_allocation_streaks(
     spark: SparkSession, data_dir: str, *, min_months: int = 2
 ) -> DataFrame:

@@ -77,6 +77,14 @@ def unresolved_titles(
     return titles.unresolved_titles(comp, history, rules)
 
 
+def title_changes_without_raise(
+    spark: SparkSession, data_dir: str, *, rules: PayRules = PAY_RULES
+) -> DataFrame:
+    """List the new titles that came without a salary change, and the wait for the next one."""
+    comp, history = read_tables(spark, data_dir, "comp_history", "title_history")
+    return misalignment.title_changes_without_raise(comp, history, rules)
+
+
 def title_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the title change before and after every salary row, however far away."""
     return titles.title_neighbors(*read_tables(spark, data_dir, "comp_history", "title_history"))
@@ -95,6 +103,11 @@ def org_units_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return org.org_units_as_of(*read_tables(spark, data_dir, "comp_history", "org_assignments"))
 
 
+def org_unit_ties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the rival units of salary rows whose org assignments start on the same day."""
+    return org.org_unit_ties(*read_tables(spark, data_dir, "comp_history", "org_assignments"))
+
+
 def org_coverage_notes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Say which org assignments are missing on each salary row's effective date."""
     return org.org_coverage_notes(*read_tables(spark, data_dir, "comp_history", "org_assignments"))
@@ -163,6 +176,11 @@ def band_variance_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return bands.band_variance_summary(comp, sheet)
 
 
+def band_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the salary rows that the pay scale gives no band, several bands or no target."""
+    return bands.band_coverage_gaps(*read_tables(spark, data_dir, "comp_history", "salary_bands"))
+
+
 def salary_changes(spark: SparkSession, data_dir: str, *, rules: PayRules = PAY_RULES) -> DataFrame:
     """Give each salary row its previous salary, the raise, and whether a title came with it."""
     comp, history = read_tables(spark, data_dir, "comp_history", "title_history")

@@ -65,6 +65,12 @@ def org_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.org_match_coverage(*tables)
 
 
+def stale_org_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the users whose recorded department, division or office differs from the snapshot."""
+    users, snapshot = read_tables(spark, data_dir, "staff_users", "org_snapshot")
+    return quality.stale_org_attributes(users, snapshot)
+
+
 def booking_anomalies(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

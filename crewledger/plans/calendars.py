@@ -2,11 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import is_true
-from crewledger.functions.dates import US_DASHED, month_of, parse_date, weekdays_between
+from crewledger.functions.dates import US_DASHED, day_bits, month_of, parse_date, weekday_bits
 from crewledger.operators.headers import resolve_headers
 from crewledger.operators.unions import stack
 from crewledger.rules import HOURS_PER_DAY
@@ -36,17 +36,22 @@ def with_working_hours(rows: DataFrame, hours: DataFrame) -> DataFrame:
     return rows.join(F.broadcast(hours), ["region", "month"], "left")
 
 
+def working_day_bits() -> Column:
+    """On ``calendars_normalized``: the weekdays before any closure that are no holiday, as bits."""
+    before_closure = day_bits("month", month_of("month"), F.date_sub("first_closure_day", 1))
+    return F.aggregate(
+        "holidays",
+        before_closure.bitwiseAND(weekday_bits("month")),
+        lambda days, holiday: days.bitwiseAND(F.bitwise_not(day_bits("month", holiday, holiday))),
+    )
+
+
 def calendar_audit(
     by_region: Mapping[str, DataFrame], hours_per_day: int = HOURS_PER_DAY
 ) -> DataFrame:
     """Recompute each month's hours from weekdays, holidays and closure, and flag what differs."""
+    stated, computed = F.col("net_working_hours"), hours_per_day * F.bit_count(working_day_bits())
     first, last = month_of("month"), F.last_day("month")
-    last_open = F.least(last, F.date_sub("first_closure_day", 1))
-    days_off = F.filter(
-        "holidays", lambda day: day.between(first, last_open) & (F.weekday(day) < 5)
-    )
-    computed = (hours_per_day * (weekdays_between(first, last_open) - F.size(days_off))).cast("int")
-    stated = F.col("net_working_hours")
     bounds_agree = (F.col("start_date") == first) & (F.col("end_date") == last)
     return _stacked(by_region).select(
         "region",

@@ -1,7 +1,7 @@
 """Booked against available hours, and the tables of the capacity dashboard.
 
-``hours`` is always the result of ``calendars.working_hours``. Leave is shown beside utilisation
-and never subtracted from it.
+``hours`` is the result of ``calendars.working_hours``. Leave is shown beside utilisation; only
+``utilization_net_of_leave`` subtracts it.
 """
 
 from dataclasses import dataclass
@@ -10,17 +10,17 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import month_number
+from crewledger.functions.dates import day_bits, month_number
 from crewledger.functions.numbers import TOTAL, WEIGHTED_TOTAL, or_zero, percent, total
 from crewledger.operators.joins import filter_keys, lookup
 from crewledger.operators.months import MonthWindow, months_forward
 from crewledger.operators.unions import stack, union_all
 from crewledger.plans import opportunities as sales
 from crewledger.plans.bookings import booked_person_month
-from crewledger.plans.calendars import with_working_hours
-from crewledger.plans.leave import leave_person_month, taken_leave
+from crewledger.plans.calendars import with_working_hours, working_day_bits
+from crewledger.plans.leave import leave_by_month, leave_person_month, taken_leave
 from crewledger.plans.staff import leaders, people
-from crewledger.rules import PLANNING_MONTHS
+from crewledger.rules import HOURS_PER_DAY, PLANNING_MONTHS
 from crewledger.session import small_table
 
 
@@ -98,6 +98,40 @@ def utilization_rolling(
     )
 
 
+def utilization_net_of_leave(
+    bookings: DataFrame,
+    users: DataFrame,
+    leave: DataFrame,
+    calendars: DataFrame,
+    window: MonthWindow,
+) -> DataFrame:
+    """Each leader's utilisation of the hours that remain after their leave, per planning month.
+
+    A working day is lost if any leave record with the leader's name covers it, so overlapping
+    records, weekends and holidays take nothing further away.
+
+    Args:
+        calendars: The result of ``calendars_normalized``.
+    """
+    absent = F.bit_or(day_bits("month", F.col("start_date"), F.col("end_date")))
+    away = leave_by_month(leave, window).groupBy("full_name", "month").agg(absent.alias("away"))
+    hours = calendars.withColumn("open", working_day_bits())
+    lost_days = or_zero(F.bit_count(F.col("away").bitwiseAND(F.col("open"))))
+    remaining = F.col("net_working_hours") - HOURS_PER_DAY * lost_days
+    return (
+        lookup(leader_months(bookings, users, hours, window), away, ["full_name", "month"])
+        .withColumn("available_hours", F.when(remaining < 0, 0).otherwise(remaining))
+        .select(
+            "user_id",
+            "month",
+            lost_days.alias("working_days_away"),
+            "available_hours",
+            "booked_hours",
+            utilization_pct(),
+        )
+    )
+
+
 def over_allocation_streaks(
     bookings: DataFrame, users: DataFrame, hours: DataFrame, min_months: int = 2
 ) -> DataFrame:

@@ -1,6 +1,8 @@
 """Departments, divisions and offices over time, from assignments that may overlap or leave gaps."""
 
-from pyspark.sql import Column, DataFrame
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import categorize, email_key, fold
@@ -66,6 +68,34 @@ def org_units_as_of(comp: DataFrame, assignments: DataFrame) -> DataFrame:
     return placed.select("row_id", EFFECTIVE, *units)
 
 
+def org_unit_ties(comp: DataFrame, assignments: DataFrame) -> DataFrame:
+    """The salary rows whose unit only ``row_id`` decided, once for each unit in the tie.
+
+    Units tie when their assignments start on the same, latest day and all cover the effective date.
+    """
+    same_start = [EMAIL, "org_kind", "start"]
+    units = (
+        stays(assignments)
+        .groupBy(*same_start, "org_unit")
+        .agg(F.max(F.coalesce("end", F.lit(date.max))).alias("last_day"))
+    )
+    shared_starts = units.groupBy(*same_start).count().filter(F.col("count") > 1)
+    contested = lookup(units, shared_starts, same_start, "left_semi")
+    winners = F.explode(F.array(*(f"{kind}_stay" for kind in UNIT_COLUMNS))).alias("stay")
+    chosen = (
+        with_stays(salary_rows(comp), assignments)
+        .select("row_id", EMAIL, EFFECTIVE, winners)
+        .withColumns({"org_kind": F.col("stay.org_kind"), "start": F.col("stay.start")})
+    )
+    rivals = lookup(
+        chosen, contested, same_start, "inner", where=F.col("last_day") >= F.col(EFFECTIVE)
+    )
+    is_chosen = F.col("org_unit").eqNullSafe(F.col("stay.org_unit")).alias("is_chosen")
+    tied_units = F.count("*").over(Window.partitionBy("row_id", "org_kind")).alias("tied_units")
+    tied = rivals.select("row_id", "org_kind", "org_unit", is_chosen, tied_units)
+    return tied.filter(F.col("tied_units") > 1)
+
+
 def with_coverage_notes(rows: DataFrame, assignments: DataFrame) -> DataFrame:
     """Add ``org_units_notes``: what is missing on the effective date, or '' if nothing is."""
     emails = assignments.select(email_key("email").alias(EMAIL), F.lit(True).alias("is_known"))

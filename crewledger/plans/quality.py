@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import month_of
 from crewledger.functions.numbers import or_zero, total
-from crewledger.functions.text import categorize, clean_email, is_blank
+from crewledger.functions.text import categorize, clean_email, is_blank, label
 from crewledger.operators import profiling
 from crewledger.operators.joins import flag_known_key, lookup
 from crewledger.operators.ordered import previous_row
@@ -15,7 +15,7 @@ from crewledger.operators.unions import stack
 from crewledger.plans.bookings import booked_person_month
 from crewledger.plans.org import org_kind
 from crewledger.plans.salaries import EFFECTIVE, EMPLOYEE, salary_rows
-from crewledger.plans.staff import current_org_units, leaders
+from crewledger.plans.staff import ORG_COLUMNS, current_org_units, leaders
 from crewledger.rules import HOURS_PER_DAY, LEADER_ROLES, LEAVE_CATEGORIES
 
 ACCEPTED = "accepted"
@@ -149,6 +149,31 @@ def org_match_coverage(bookings: DataFrame, users: DataFrame, snapshot: DataFram
     )
 
 
+def stale_org_attributes(users: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """How many users the time-booking system has in another unit than the snapshot, per pair.
+
+    Only users whom the snapshot knows are compared, regardless of case and outer spaces.
+    """
+    comparisons = F.array(
+        *(
+            F.struct(
+                F.lit(stale).alias("field"),
+                label(stale).alias("recorded_value"),
+                label(current).alias("current_value"),
+            )
+            for stale, current in ORG_COLUMNS.items()
+        )
+    )
+    addressed = users.withColumn("email", clean_email("email"))
+    return (
+        lookup(addressed, current_org_units(snapshot), ["email"], "inner")
+        .select(F.inline(comparisons))
+        .filter(F.col("recorded_value") != F.col("current_value"))
+        .groupBy("field", "recorded_value", "current_value")
+        .agg(F.count("*").alias("users"))
+    )
+
+
 def org_snapshot_audit_trail(snapshot: DataFrame) -> DataFrame:
     """Every field that a snapshot row sets or changes, compared with the email's row before it."""
     rows = snapshot.withColumn("email", clean_email("work_email")).filter(F.col("email") != "")

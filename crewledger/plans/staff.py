@@ -24,10 +24,13 @@ SNAPSHOT_HEADERS = {
     "org_office_location": ("office location", "location", "office", "current office location"),
 }
 
-ORG_COLUMNS = ("org_department", "org_division", "org_office_location")
-
-# The time-booking system's own org attributes, which nobody keeps up to date.
-STALE_COLUMNS = ("location", "department", "division")
+# The time-booking system's own org attributes, which nobody keeps up to date, and what the
+# snapshot replaces them with.
+ORG_COLUMNS = {
+    "department": "org_department",
+    "division": "org_division",
+    "location": "org_office_location",
+}
 
 
 def leaders(users: DataFrame, roles: Sequence[str] = LEADER_ROLES) -> DataFrame:
@@ -84,7 +87,7 @@ def enriched_leaders(users: DataFrame, snapshot: DataFrame | None) -> DataFrame:
         log.warning("skipping the org units, as the snapshot has %s", error)
         return leaders(users)
     cleaned = leaders(users).withColumn("email", clean_email("email"))
-    return override_attributes(cleaned, units, ["email"], STALE_COLUMNS)
+    return override_attributes(cleaned, units, ["email"], stale=list(ORG_COLUMNS))
 
 
 def check_enrichment(rows: DataFrame) -> tuple[int, int]:

@@ -80,7 +80,7 @@ def refresh_enriched_bookings(
 ) -> DataFrame:
     """Append the leaders' bookings with role and org units. Spark's file sink adds each once."""
     spark = bookings.sparkSession
-    details = ["role", *ORG_COLUMNS]
+    details = ["role", *ORG_COLUMNS.values()]
     with scratch_tables(spark, "leaders") as store:
         current = store(enriched_leaders(users, snapshot).select("id", *details))
         rows = with_users(bookings, current).select(

@@ -1,7 +1,8 @@
 """Column expressions on awkward values."""
 
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from decimal import Decimal
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -65,14 +66,23 @@ def test_raising_a_date_to_a_floor_keeps_null(check):
     )
 
 
-def test_weekdays_are_counted_like_a_loop_would(spark):
-    spans = [(first, last) for first in range(-18430, -18420) for last in range(-18433, -18400)]
-    rows = frame(spark, [(day(first), day(last)) for first, last in spans], "a date, b date")
-    counted = rows.select(dates.weekdays_between(F.col("a"), F.col("b"))).collect()
-    assert [row[0] for row in counted] == [
-        sum(day(offset).weekday() < 5 for offset in range(first, last + 1)) for first, last in spans
+def test_weekday_bits_equal_a_walk_through_the_month(spark):
+    offsets = [-40, -1, 0, 1, 12, 27, 28, 29, 30, 31, 90]
+    months = [dates.add_months(date(1969, 6, 1), count) for count in range(36)]
+    cases = [
+        (month, month + timedelta(first), month + timedelta(last))
+        for month, first, last in product(months, offsets, offsets)
     ]
 
+    def walk(month, first, last):
+        days = (month + timedelta(offset) for offset in range(31))
+        inside = [day for day in days if first <= day <= last and day.month == month.month]
+        return sum(2 ** (day.day - 1) for day in inside if day.weekday() < 5)
+
+    bits = dates.day_bits("month", F.col("a"), F.col("b")).bitwiseAND(dates.weekday_bits("month"))
+    found = frame(spark, cases, "month date, a date, b date").select(bits).collect()
+    assert [row[0] for row in found] == [walk(*case) for case in cases]
+
 
 def test_a_run_time_ignores_the_session_time_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Dubai"})
