@@ -1,14 +1,18 @@
 """Bringing columns with hand-written headers to canonical names and types."""
 
+import logging
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from crewledger.functions.columns import header
 from crewledger.functions.dates import DateFormat, parse_date
 
+log = logging.getLogger(__name__)
+
 
 class MissingColumnsError(ValueError):
     """A table has none of the accepted headers for some required columns."""
@@ -52,12 +56,32 @@ def conform(rows: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
     return rows.select(*(header(source).alias(name) for name, source in found.items()))
 
 
-def conform_to_schema(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Select a schema's columns, found by the words of their headers, in its types."""
-    found = resolve_headers(rows.columns, {name: [name] for name in schema.names})
-    return rows.select(
-        *(header(found[field.name]).cast(field.dataType).alias(field.name) for field in schema)
-    )
+def conform_to_schema(
+    rows: DataFrame, schema: StructType, row_id: Callable[[], Column]
+) -> DataFrame:
+    """Select a schema's columns in its types, finding them by the words of their headers.
+
+    A nullable column that the table lacks reads as null, with a warning.
+
+    Args:
+        row_id: Gives the expression that numbers the rows, if the table has no ``row_id``.
+
+    Raises:
+        MissingColumnsError: The table lacks all columns, or one that may not be null.
+    """
+    present = {header_words(name): header(name) for name in reversed(rows.columns)}
+    wanted = {name: header_words(name) for name in schema.names}
+    found = {name: present[words] for name, words in wanted.items() if words in present}
+    if found and "row_id" in wanted.keys() - found.keys():
+        found["row_id"] = row_id()
+
+    lacking = [field for field in schema if field.name not in found]
+    if required := [field.name for field in lacking if not (field.nullable and found)]:
+        raise MissingColumnsError(required)
+    if lacking:
+        log.warning("no column %s; reading as null", ", ".join(field.name for field in lacking))
+    found |= {field.name: F.lit(None) for field in lacking}
+    return rows.select(*(found[field.name].cast(field.dataType) for field in schema)).toDF(*wanted)
 
 
 def as_date(rows: DataFrame, column: str, formats: Sequence[DateFormat]) -> Column:

@@ -19,7 +19,7 @@ def lookup(
     null_safe: Sequence[str] = (),
     where: Column | None = None,
 ) -> DataFrame:
-    """Join on same-named, same-typed keys in a way that adaptive execution can always split.
+    """Join on same-named keys in a way that adaptive execution can always split.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step
     relies on the join's partitioning. A side that was just grouped by the key breaks the first
@@ -31,7 +31,9 @@ def lookup(
         where: A further condition on the two sides' other columns.
     """
     theirs = {key: f"_their_{key}" for key in on}
-    conditions = [F.xxhash64(*theirs) == F.xxhash64(*theirs.values())]
+    # Equal values of different types, such as int and bigint, would hash differently.
+    retyped = [F.col(theirs[key]).try_cast(left.schema[key].dataType.simpleString()) for key in on]
+    conditions = [F.xxhash64(*on) == F.xxhash64(*retyped)]
     for key in on:
         ours, other = F.col(key), F.col(theirs[key])
         conditions.append(ours.eqNullSafe(other) if key in null_safe else ours == other)

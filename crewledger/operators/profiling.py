@@ -1,44 +1,57 @@
-"""Exact profiles of any table, each in a single scan."""
+"""Exact profiles of any table, each of which reads a column once."""
 
+from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import reduce
+from itertools import starmap
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StringType
+from pyspark.sql.types import DataType, NumericType, StringType
 
 from crewledger.functions.columns import header
 from crewledger.functions.numbers import TOTAL, or_zero, total
 from crewledger.operators.ranking import value_counts
 from crewledger.operators.unions import union_all
+from crewledger.session import small_table
 
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """Count each column's rows, nulls, blanks, padded values and distinct values.
 
-    Cells are reduced to distinct values before the shuffle, so a dominant value costs one row per
-    task. Every column is reported, even if the table is empty.
+    The columns of each type are read together, once, and reduced to distinct values before the
+    shuffle, so a dominant value costs one row per task. An empty table reports zeros.
     """
-    names = rows.columns
-    cells = F.posexplode(F.array(*(header(name).cast("string") for name in names)))
-    counted = rows.select(cells.alias("_column", "_value")).groupBy("_column", "_value").count()
-    every_column = rows.sparkSession.range(0, len(names), numPartitions=1).toDF("_column")
-    value = F.col("_value")
-    trimmed = F.trim(value)
+    by_type = defaultdict(list)
+    for field in rows.schema:
+        by_type[field.dataType].append(field.name)
+
+    def distinct_cells(data_type: DataType, names: list[str]) -> DataFrame:
+        cells = F.posexplode(F.array(*map(header, names))).alias("position", "cell")
+        text = F.col("cell") if isinstance(data_type, StringType) else F.lit(None).cast("string")
+        counted = rows.select(cells).groupBy("position", "cell").count()
+        return counted.select(
+            F.lit(names)[F.col("position")].alias("column_name"),
+            F.isnull("cell").alias("is_null"),
+            text.alias("text"),
+            "count",
+        )
 
     def rows_where(condition: Column) -> Column:
-        return or_zero(F.sum(F.when(condition, F.col("count"))))
+        return total(F.when(condition, F.col("count")), "long")
 
+    names = small_table(rows.sparkSession, [(name,) for name in rows.columns], "column_name string")
+    trimmed = F.trim("text")
     return (
-        union_all([counted, every_column])
-        .groupBy(F.lit(names)[F.col("_column")].alias("column_name"))
+        union_all([names, *starmap(distinct_cells, by_type.items())])
+        .groupBy("column_name")
         .agg(
-            or_zero(F.sum("count")).alias("row_count"),
-            rows_where(value.isNull()).alias("null_count"),
+            total("count", "long").alias("row_count"),
+            rows_where(F.col("is_null")).alias("null_count"),
             rows_where(trimmed == "").alias("blank_count"),
-            rows_where((trimmed != "") & (trimmed != value)).alias("padded_count"),
-            F.count(value).alias("distinct_count"),
+            rows_where((trimmed != "") & (trimmed != F.col("text"))).alias("padded_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
         )
     )
 

@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_BUCKET_BITS = 16
+_BUCKET_BITS = 10
 
 
 def sample_exact(
@@ -14,7 +14,7 @@ def sample_exact(
     """Draw ``min(n, max(at_least, floor(fraction * n)))`` of ``n`` rows with a unique ``key``.
 
     The sample is the rows with the lowest hashes of seed and key, so it does not depend on how the
-    rows are stored. There is no global sort: a histogram of 65,536 hash ranges, which bounds the
+    rows are stored. There is no global sort: a histogram of 1,024 hash ranges, which bounds the
     broadcast, says which ranges are taken whole, and only the range on the boundary is ranked.
     """
     if not 0 <= fraction <= 1 or at_least < 0:

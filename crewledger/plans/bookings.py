@@ -24,6 +24,7 @@ from crewledger.plans.org import stays
 from crewledger.plans.salaries import EFFECTIVE, EMAIL, EMPLOYEE, is_yearly_dollars, salary_rows
 from crewledger.plans.staff import enriched_leaders, leaders
 from crewledger.rules import PAID_HOURS_PER_YEAR
+from crewledger.sources.workspace import materialize
 
 
 def with_users(rows: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
@@ -65,8 +66,12 @@ def booked_person_month(bookings: DataFrame, window: MonthWindow | None = None)
 def enriched_bookings(
     bookings: DataFrame, users: DataFrame, snapshot: DataFrame | None
 ) -> DataFrame:
-    """The leaders' bookings with each person's details and current org units."""
-    return with_users(bookings, enriched_leaders(users, snapshot))
+    """The leaders' bookings with each person's details and org units. Works on a stream as well.
+
+    The leaders are stored first. Spark overestimates the size of a join, and without their true
+    size it would shuffle the bookings even when the leaders are few enough to broadcast.
+    """
+    return with_users(bookings, materialize(enriched_leaders(users, snapshot), "leaders"))
 
 
 def booked_leaders(bookings: DataFrame, users: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """Approximate answers from mergeable sketches, whose size does not grow with the data."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import month_of
@@ -11,6 +11,8 @@ from crewledger.rules import PLANNING_MONTHS
 
 _QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 _BOOKING_KEYS = ("user_id", "client", "project_code")
+# A large scan has too many tasks for a single one to merge all their sketches.
+_MERGING_TASKS = 128
 
 
 def approx_salary_percentiles(comp: DataFrame, accuracy: int = 1000) -> DataFrame:
@@ -57,13 +59,13 @@ def approx_staff_per_client(bookings: DataFrame, precision: int = 12) -> DataFra
 def approx_frequent_booking_keys(bookings: DataFrame, min_share: float = 0.01) -> DataFrame:
     """The users, clients and projects on at least ``min_share`` of the rows that name one.
 
-    One scan fills a frequent-items sketch per field, so no key is shuffled. A count is off by less
-    than a quarter of ``min_share`` of the rows, and nothing under half that share is reported.
+    One scan fills frequent-items sketches, so no key is shuffled. A count is off by less than a
+    quarter of ``min_share`` of the rows, and nothing under half that share is reported.
     """
-    reported, tracked = F.lit(int(2 / min_share) + 1), F.lit(int(20 / min_share))
+    tracked = F.lit(int(20 / min_share))
 
     def summary(field: str) -> Column:
-        top = F.call_function("approx_top_k", F.col(field), reported, tracked)
+        top = F.call_function("approx_top_k", F.col(field), tracked, tracked)
         return F.struct(
             F.lit(field).alias("field"),
             F.count(field).alias("rows"),
@@ -72,14 +74,19 @@ def approx_frequent_booking_keys(bookings: DataFrame, min_share: float = 0.01) -
 
     item, is_user = F.col("item"), F.col("field") == "user_id"
     return (
-        bookings.agg(F.array(*map(summary, _BOOKING_KEYS)).alias("fields"))
+        bookings.withColumn("merger", F.spark_partition_id() % _MERGING_TASKS)
+        .groupBy("merger")
+        .agg(F.array(*map(summary, _BOOKING_KEYS)).alias("fields"))
         .select(F.inline("fields"))
+        .withColumn("rows", F.sum("rows").over(Window.partitionBy("field")))
         .select("field", "rows", F.inline("top"))
-        .filter(item.isNotNull() & (F.col("count") >= 0.75 * min_share * F.col("rows")))
+        .groupBy("field", "rows", item)
+        .agg(F.sum("count").alias("estimated_rows"))
+        .filter(item.isNotNull() & (F.col("estimated_rows") >= 0.75 * min_share * F.col("rows")))
         .select(
             "field",
             F.when(is_user, item).cast("long").alias("user_id"),
             F.when(~is_user, item).alias("value"),
-            F.col("count").alias("estimated_rows"),
+            "estimated_rows",
         )
     )

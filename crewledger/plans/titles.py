@@ -198,7 +198,10 @@ def title_periods(titles: DataFrame) -> DataFrame:
 
 
 def title_transitions(titles: DataFrame) -> DataFrame:
-    """How often people moved from one title to another, and the median time in the first."""
+    """How often people moved from one title to another, and the median time in the first.
+
+    Moves are first counted per length, so a median sees one counter per number of days at most.
+    """
     in_order = Window.partitionBy(EMPLOYEE).orderBy("valid_from")
     moves = title_periods(titles.filter(~is_blank("title"))).select(
         EMPLOYEE,
@@ -207,9 +210,14 @@ def title_transitions(titles: DataFrame) -> DataFrame:
         (F.datediff("valid_to", "valid_from") + 1).alias("days"),
     )
     pair = ["from_title", "to_title"]
-    by_pair = moves.dropna(subset=["to_title"]).groupBy(*pair)
-    # The median keeps one counter per distinct number of days, which the calendar bounds. It is
-    # taken apart from the distinct count, which would make Spark keep such counters per employee.
-    lengths = by_pair.agg(F.count("*").alias("moves"), F.median("days").alias("median_days"))
-    people = by_pair.agg(F.count_distinct(EMPLOYEE).alias("employees"))
-    return lengths.join(people, pair).select(*pair, "moves", "employees", "median_days")
+    return (
+        moves.dropna(subset=["to_title"])
+        .groupingSets([[*pair, "days"], [*pair, EMPLOYEE]], *pair, "days", EMPLOYEE)
+        .agg(F.count("*").alias("moves"))
+        .groupBy(*pair)
+        .agg(
+            F.sum(F.when(F.col("days").isNotNull(), F.col("moves"))).alias("moves"),
+            F.count(EMPLOYEE).alias("employees"),
+            F.percentile("days", 0.5, F.col("moves")).alias("median_days"),
+        )
+    )

@@ -6,10 +6,9 @@ import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StringType, StructType
 
-from crewledger.functions.columns import header
-from crewledger.operators.headers import MissingColumnsError, header_words
+from crewledger.operators.headers import MissingColumnsError, conform_to_schema, header_words
 
 log = logging.getLogger(__name__)
 
@@ -31,40 +30,27 @@ _ROW_BITS = 33
 def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read a CSV file, or a folder of parts with equal headers. Without a schema, all is text.
 
-    With a schema, headers are matched to it by their words, in any order, and others are dropped.
-    A nullable column that the file lacks reads as null, and a missing ``row_id`` is numbered in
+    With a schema, the columns are those of ``conform_to_schema``, and a missing ``row_id`` follows
     file order. A value that does not fit its type fails the read rather than turning into null.
-
-    Raises:
-        MissingColumnsError: The file lacks all columns, or one that may not be null.
     """
     headers, record_end = _read_header(spark, path)
     reader = spark.read.options(**READ_OPTIONS, lineSep=record_end)
     if schema is None:
         return reader.csv(path)
-
-    # Spreadsheets export blank and repeated headers, which can only be read by position.
-    by_position = len({name.lower() for name in headers if name}) < len(headers)
-    names = [f"_c{index}" for index in range(len(headers))] if by_position else headers
-    absent = {header_words(field.name): field for field in schema}
-    layout, found = StructType(), {}
-    for name, written in zip(names, headers):
-        field = absent.pop(header_words(written), None)
-        layout.add(StructField(name, field.dataType if field else StringType()))
-        if field:
-            found[field.name] = header(name)
-
-    lacking = [field for field in absent.values() if field.name != "row_id"]
-    if required := [field.name for field in lacking if not (field.nullable and found)]:
-        raise MissingColumnsError(required)
-    if lacking:
-        log.warning("%s has no column %s", path, ", ".join(field.name for field in lacking))
-    found |= {field.name: F.lit(None).cast(field.dataType) for field in lacking}
-
-    rows = reader.csv(path, layout, enforceSchema=by_position)
-    if "row_id" in schema.names and "row_id" not in found:
-        found["row_id"] = _position_in_files(rows)
-    return rows.select(*(found[name].alias(name) for name in schema.names))
+    if not headers:
+        raise MissingColumnsError(schema.names)
+
+    # Spreadsheets export blank and repeated headers, and such files can only be read by position.
+    words = [header_words(name) for name in headers]
+    types = {header_words(field.name): field.dataType for field in schema}
+    layout = StructType()
+    for position, (name, key) in enumerate(zip(headers, words)):
+        if key and words.index(key) == position:
+            layout.add(name, types.get(key, StringType()))
+        else:
+            layout.add(f"_c{position}", StringType())
+    rows = reader.csv(path, layout, enforceSchema=layout.names != headers)
+    return conform_to_schema(rows, schema, lambda: _position_in_files(rows))
 
 
 def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:

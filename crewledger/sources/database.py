@@ -1,6 +1,5 @@
 """Reading tables from a relational database over JDBC, in parallel."""
 
-import math
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
@@ -62,22 +61,28 @@ def read_jdbc(
     spark: SparkSession,
     database: Database,
     table: str,
-    split_on: str = "row_id",
-    rows_per_task: int = 10_000,
-    max_connections: int = 32,
+    split_on: str | None = None,
+    connections: int = 8,
 ) -> DataFrame:
-    """Read a table, or a parenthesised query with an alias, in ranges of an integer column.
+    """Read a table, or a parenthesised query with an alias, in parallel ranges of one column.
 
     The database works out the column's bounds. The first and last range are open, so rows outside
     those bounds or with a null in the column are read too.
+
+    Args:
+        split_on: An integer or date column; by default the table's first one.
     """
+    reader = database.reader(spark).option("dbtable", table)
+    whole = reader.load()
+    splittable = (name for name, kind in whole.dtypes if kind in ("int", "bigint", "date"))
+    split_on = split_on or next(splittable, None)
+    if split_on is None:
+        return whole
     column = database.quote(split_on)
     bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
     lowest, highest = database.reader(spark).option("query", bounds).load().first()
-    reader = database.reader(spark).option("dbtable", table)
     if lowest is None:
-        return reader.load()
-    tasks = min(max_connections, math.ceil((highest - lowest + 1) / rows_per_task))
+        return whole
     return reader.options(
-        partitionColumn=split_on, lowerBound=lowest, upperBound=highest, numPartitions=tasks
+        partitionColumn=split_on, lowerBound=lowest, upperBound=highest, numPartitions=connections
     ).load()

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.operators.joins import filter_keys, lookup
 from crewledger.operators.ranking import top_per_group
 from crewledger.operators.unions import union_all
 from crewledger.session import small_table
@@ -43,18 +42,18 @@ class KeyedTable:
             rows = self.versions.read(version)
             return rows.select(*self.schema.names, DELETED, F.lit(version.number).alias("_version"))
 
-        def wanted(rows: DataFrame) -> DataFrame:
-            return rows if among is None else filter_keys(rows, among, among.columns)
-
-        live = self._live_versions()
+        live = [stored(version) for version in self._live_versions()]
         if not live:
             return small_table(self.versions.spark, [], self.schema)
-        *changes, full_copy = map(stored, live)
-        current = wanted(full_copy)
-        if changes:
-            changed = top_per_group(wanted(union_all(changes)), self.key, ["_version"])
-            untouched = lookup(current, changed.select(*self.key), self.key, "left_anti")
-            current = untouched.unionByName(changed)
+        *changes, current = live
+        if among is not None:
+            wanted = union_all(live).join(among.distinct(), among.columns, "left_semi")
+            current = top_per_group(wanted, self.key, ["_version"]) if changes else wanted
+        elif changes:
+            # Only the changes are grouped. The full copy just loses the keys that they name.
+            changed = union_all(changes)
+            untouched = current.join(changed, self.key, "left_anti")
+            current = untouched.unionByName(top_per_group(changed, self.key, ["_version"]))
         return current.filter(~F.col(DELETED)).select(*self.schema.names)
 
     def apply(self, changes: DataFrame, label: str, notes: Callable[[], dict] = dict) -> Version:
@@ -72,19 +71,20 @@ class KeyedTable:
             self._publish(self.read(), None, lambda: {"full_copy": True})
         return self._publish(changes, label, notes)
 
-    def upsert(self, rows: DataFrame, order: str, label: str) -> Version:
+    def upsert(
+        self, rows: DataFrame, order: str, label: str, remember: Sequence[str] = ()
+    ) -> Version:
         """Keep the row with the greatest ``order`` for each key, whether it is new or stored.
 
-        The version's notes count the keys ``inserted``, ``updated`` and ``unchanged``, and each of
-        its rows carries the row that it superseded as ``_replaced``.
+        The version's notes count the keys ``inserted``, ``updated`` and ``unchanged``.
+
+        Args:
+            remember: Columns of a superseded row to keep in its successor's ``_replaced``. No
+                other stored column is read.
         """
-        values = [name for name in self.schema.names if name not in self.key]
-        stored = self.read(among=rows.select(*self.key))
-        compared = lookup(
-            top_per_group(rows, self.key, [order]),
-            stored.select(*self.key, F.struct(*values).alias(REPLACED)),
-            self.key,
-        )
+        replaced = F.struct(order, *remember).alias(REPLACED)
+        stored = self.read(among=rows.select(*self.key)).select(*self.key, replaced)
+        compared = top_per_group(rows, self.key, [order]).join(stored, self.key, "left")
         is_new = F.col(REPLACED).isNull()
         is_newer = F.col(order) > F.col(REPLACED)[order]
         outcome = Observation()

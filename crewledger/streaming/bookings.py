@@ -7,15 +7,15 @@ from pyspark.sql.types import StructType
 from crewledger.functions.columns import is_true
 from crewledger.functions.dates import month_of
 from crewledger.functions.numbers import TOTAL, total
-from crewledger.plans.bookings import booked_person_month, with_users
+from crewledger.plans.bookings import booked_person_month, enriched_bookings
 from crewledger.plans.capacity import excess_hours, is_over_allocated, with_capacity
-from crewledger.plans.staff import ORG_COLUMNS, enriched_leaders, leaders
+from crewledger.plans.staff import ORG_COLUMNS, leaders
 from crewledger.sources.filesystem import child
 from crewledger.sources.keyed import DELETED, REPLACED, KeyedTable
-from crewledger.sources.workspace import scratch_tables
 from crewledger.streaming.runner import catch_up, for_each_arrival
 
 _PERSON_MONTH = ["user_id", "month"]
+_COUNTED = ["user_id", "booking_date", "total_hours"]
 _CORRECTED_HOURS = f"user_id bigint, month date, booking_count bigint, booked_hours {TOTAL}"
 _WARNINGS = (
     f"user_id bigint, month date, booked_hours {TOTAL}, available_hours int, excess_hours {TOTAL}"
@@ -37,12 +37,13 @@ def refresh_corrected_hours(bookings: DataFrame, target: str) -> DataFrame:
     it replaced, whose hours are taken back from wherever they were counted.
     """
     spark = bookings.sparkSession
-    versions = bookings.select("booking_id", "updated_at", "user_id", "booking_date", "total_hours")
+    versions = bookings.select("booking_id", "updated_at", *_COUNTED)
     latest = KeyedTable(spark, child(target, "latest_bookings"), ["booking_id"], versions.schema)
     totals = KeyedTable(spark, target, _PERSON_MONTH, StructType.fromDDL(_CORRECTED_HOURS))
 
     def store(batch: DataFrame, label: str) -> None:
-        entries = _ledger_entries(latest.versions.read(latest.upsert(batch, "updated_at", label)))
+        changes = latest.upsert(batch, "updated_at", label, remember=_COUNTED)
+        entries = _ledger_entries(latest.versions.read(changes))
         revised = (
             totals.read(among=entries.select(*_PERSON_MONTH))
             .unionByName(entries)
@@ -79,15 +80,10 @@ def refresh_enriched_bookings(
     bookings: DataFrame, users: DataFrame, snapshot: DataFrame, target: str
 ) -> DataFrame:
     """Append the leaders' bookings with role and org units. Spark's file sink adds each once."""
-    spark = bookings.sparkSession
-    details = ["role", *ORG_COLUMNS.values()]
-    with scratch_tables(spark, "leaders") as store:
-        current = store(enriched_leaders(users, snapshot).select("id", *details))
-        rows = with_users(bookings, current).select(
-            "booking_id", "user_id", "booking_date", "client", "total_hours", "updated_at", *details
-        )
-        catch_up(rows.writeStream.format("parquet").option("path", target), target)
-    return spark.read.schema(rows.schema).parquet(target)
+    kept = ["booking_id", "user_id", "booking_date", "client", "total_hours", "updated_at", "role"]
+    rows = enriched_bookings(bookings, users, snapshot).select(*kept, *ORG_COLUMNS.values())
+    catch_up(rows.writeStream.format("parquet").option("path", target), target)
+    return bookings.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def _ledger_entries(changes: DataFrame) -> DataFrame:
@@ -101,6 +97,5 @@ def _ledger_entries(changes: DataFrame) -> DataFrame:
             (version["total_hours"] * sign).alias("booked_hours"),
         )
 
-    new = F.struct("user_id", "booking_date", "total_hours")
-    entries = F.array(entry(new, 1), entry(F.col(REPLACED), -1))
+    entries = F.array(entry(F.struct(*_COUNTED), 1), entry(F.col(REPLACED), -1))
     return changes.select(F.inline(entries)).dropna(subset=_PERSON_MONTH)

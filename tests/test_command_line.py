@@ -63,12 +63,24 @@ def database(spark, messy_data) -> dict[str, str]:
     return {"DB_URL": url, **SIGN_IN}
 
 
-def test_a_table_is_read_whole_in_parallel_ranges(spark, messy_data, database):
-    rows = read_jdbc(spark, Database.from_environment(database), "comp_history", rows_per_task=100)
+@pytest.mark.parametrize("split_on", [None, "salary_start_date"])
+def test_a_table_is_read_whole_in_parallel_ranges(spark, messy_data, database, split_on):
+    rows = read_jdbc(spark, Database.from_environment(database), "comp_history", split_on, 5)
     assert rows.rdd.getNumPartitions() == 5
     assert rows_of(rows) == rows_of(read_table(spark, messy_data, "comp_history"))
 
 
+def test_a_database_table_may_have_its_own_name_and_headers(spark, messy_data, database, tmp_path):
+    comp = read_table(spark, messy_data, "comp_history").drop("row_id", "salary_notes")
+    spelled = comp.toDF(*(name.replace("_", " ").title() for name in comp.columns))
+    spelled.write.jdbc(database["DB_URL"], "pay", properties={"user": SIGN_IN["DB_USER"]})
+    output, tables = str(tmp_path), ["pay", *HR_TABLES[1:]]
+    assert database_export.export_from_database(output, RUN_TIME, database, spark, tables) == 0
+    report = read_csv(spark, str(tmp_path / "misalignment_report_20250701_000000.csv"))
+    expected = query(messy_data, expected_sql()["misalignment_report"])
+    assert report.select("row_id").distinct().count() == len(expected)
+
+
 def test_the_database_export_writes_the_whole_report(spark, messy_data, database, tmp_path, capsys):
     assert database_export.export_from_database(str(tmp_path), RUN_TIME, database, spark) == 0
     path = str(tmp_path / "misalignment_report_20250701_000000.csv")

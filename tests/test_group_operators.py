@@ -25,6 +25,12 @@ def test_lookup_matches_null_keys_only_when_asked(spark):
     assert rows_of(lookup(left, right, on, null_safe=["part"]), "found") == [(8,), (None,)]
 
 
+def test_lookup_matches_keys_of_different_widths(spark):
+    narrow = frame(spark, [(1,), (2,)], "key int")
+    wide = frame(spark, [(1, "x"), (2**32 + 2, "y")], "key long, found string")
+    assert rows_of(lookup(narrow, wide, ["key"])) == [(1, "x"), (2, None)]
+
+
 def test_a_row_that_matches_in_several_ways_is_kept_once(spark):
     schema = "name string, number string"
     rows = frame(spark, [("a", "1"), ("a", None), ("z", "1"), ("z", "9"), (None, None)], schema)
