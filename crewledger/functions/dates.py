@@ -11,14 +11,17 @@ from crewledger.functions.columns import ColumnOrName, as_column
 
 
 class DateFormat(NamedTuple):
-    """A way to write a date: the shape that the whole text must have, and its Spark pattern."""
+    """A way to write a date: the shape that the whole text must have, and its Spark pattern.
+
+    ISO dates need no pattern, and are read several times faster without one.
+    """
 
     shape: str
-    pattern: str
+    pattern: str | None = None
 
 
 _YEAR = r"(?!0000)\d{4}"
-ISO = DateFormat(rf"{_YEAR}-\d\d-\d\d", "yyyy-MM-dd")
+ISO = DateFormat(rf"{_YEAR}-\d\d-\d\d")
 US_SLASHED = DateFormat(rf"\d\d/\d\d/{_YEAR}", "MM/dd/yyyy")
 US_DASHED = DateFormat(rf"\d\d-\d\d-{_YEAR}", "MM-dd-yyyy")
 LONG_MONTH = DateFormat(rf"[A-Za-z]{{4,9}} \d\d?, {_YEAR}", "MMMM d, yyyy")

@@ -3,18 +3,46 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crewledger.operators.months import months_forward
+from crewledger.operators.unions import stack
 from crewledger.plans import calendars, capacity, opportunities
 from crewledger.plans.capacity import AlertThresholds
 from crewledger.rules import DEFAULT_AS_OF
 from crewledger.sources.tables import (
     publish,
+    publish_all,
     read_calendars,
     read_or_empty,
     read_table,
     read_tables,
 )
+from crewledger.sources.workspace import scratch_tables
+
+
+def dashboard_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    thresholds: AlertThresholds = AlertThresholds(),
+) -> DataFrame:
+    """Publish every table of the capacity dashboard in one run, and return their row counts.
+
+    The bookings are scanned once, so all tables also agree on which bookings they have seen.
+    """
+    window = months_forward(as_of)
+    every_booking, users, hours = _capacity_inputs(spark, data_dir)
+    leave = read_or_empty(spark, data_dir, "leave_records")
+    sales = read_or_empty(spark, data_dir, "opportunities")
+    with scratch_tables(spark, "planned-bookings") as store:
+        bookings = store(every_booking.filter(window.contains("booking_date")))
+        tables = capacity.dashboard_tables(bookings, users, leave, sales, hours, as_of, thresholds)
+        stored = publish_all(spark, tables, output)
+    counts = (rows.agg(F.count("*").alias("row_count")) for rows in stored)
+    return stack(dict(zip(tables, counts)), "table_name")
 
 
 def capacity_board(

@@ -17,12 +17,12 @@ from crewledger.plans.leave import prorated_by_month
 from crewledger.plans.staff import leaders
 from crewledger.rules import HOURS_PER_DAY, LEADER_ROLES, PAID_HOURS_PER_YEAR
 
-# How many past months tell how many hours a sale brings.
+# How many past months show what is usually sold, and how many hours a sale brings.
 CALIBRATION_MONTHS = 12
 # A team loaded beyond this percentage has no room for surprises.
 TIGHT_LOAD_PCT = 90
 
-_HOURS = ("available_hours", "leave_hours", "committed_hours", "forecast_hours", "sales_hours")
+_HOURS = ("available", "leave", "committed", "forecast", "extra_sales")
 
 
 def resource_constraints(
@@ -36,20 +36,21 @@ def resource_constraints(
     """Supply against demand for each sales region, role and month.
 
     Supply is the working hours of the active leaders less their leave. Demand is their forecast
-    hours, never less than what is already committed, plus the hours that open sales would bring at
-    their probabilities. Some of those sales replace work that the forecast assumes, so the result
-    errs towards warning. ``status`` is ``short``, ``tight`` or ``ok``.
+    hours, never less than what is already committed, plus the hours that likely sales would bring.
+    The forecast already assumes a usual month's sales, so only what is expected beyond those is
+    added. ``status`` is ``short``, ``short_with_sales`` if only those tip it, ``tight`` or ``ok``.
     """
     parts = [
         _leader_outlook(bookings, users, leave, hours, window),
-        _sales_hours(bookings, users, opportunities, window),
+        _extra_sales_hours(bookings, users, opportunities, window),
     ]
     supply = F.col("available_hours") - F.col("leave_hours")
-    demand = F.col("forecast_hours") + F.col("sales_hours")
+    demand = F.col("forecast_hours") + F.col("extra_sales_hours")
     shortfall = F.greatest(demand - supply, F.lit(0.0))
     per_person = F.coalesce(ratio("available_hours", "leaders"), F.lit(PAID_HOURS_PER_YEAR / 12))
     status = (
-        F.when(demand > supply, "short")
+        F.when(F.col("forecast_hours") > supply, "short")
+        .when(demand > supply, "short_with_sales")
         .when(demand * 100 > supply * TIGHT_LOAD_PCT, "tight")
         .otherwise("ok")
     )
@@ -58,7 +59,7 @@ def resource_constraints(
         .groupBy(F.col("sales_region").alias("region"), "role", "month")
         .agg(
             F.count("user_id").alias("leaders"),
-            *(total(name, "double").alias(name) for name in _HOURS),
+            *(total(f"{kind}_hours", "double").alias(f"{kind}_hours") for kind in _HOURS),
         )
         .withColumns(
             {
@@ -98,21 +99,26 @@ def _leader_outlook(
     )
 
 
-def _sales_hours(
+def _extra_sales_hours(
     bookings: DataFrame, users: DataFrame, opportunities: DataFrame, window: MonthWindow
 ) -> DataFrame:
-    """Open weighted sales as hours of each role, at the hours that a won dollar lately took."""
+    """Likely sales beyond a region's usual month, at the hours that a won dollar lately took."""
     past = months_before(window.first_day, CALIBRATION_MONTHS)
-    won = sales.scheduled_in(opportunities, past).filter(F.col("probability") == 100)
-    revenue = won.agg(total("schedule_amount", "double")).first()[0]
-    worked = (
-        with_users(booked_person_month(bookings, past), leaders(users))
-        .groupBy("role")
-        .agg(total("booked_hours", "double"))
-    )
-    per_dollar = ratio(from_mapping("role", dict(worked.collect()), "double"), F.lit(revenue))
+    placed = opportunities.withColumn("sales_region", sales.sales_region())
+    probability = F.col("probability")
+    won = sales.scheduled_in(placed, past).filter(probability == 100)
+    revenue = dict(won.groupBy("sales_region").agg(total("schedule_amount", "double")).collect())
+    usual = {region: amount / past.length for region, amount in revenue.items() if region}
+
+    worked = with_users(booked_person_month(bookings, past), leaders(users))
+    effort = dict(worked.groupBy("role").agg(total("booked_hours", "double")).collect())
+    per_dollar = ratio(from_mapping("role", effort, "double"), F.lit(sum(revenue.values())))
+    surplus = F.col("likely") - or_zero(from_mapping("sales_region", usual, "double"))
     return (
-        sales.open_sales_by_region(opportunities, window)
+        sales.scheduled_in(placed, window)
+        .filter(probability.between(0, 100) & F.col("sales_region").isNotNull())
+        .groupBy("sales_region", "month")
+        .agg(sales.weighted_total().alias("likely"))
         .withColumn("role", F.explode(F.lit(list(LEADER_ROLES))))
-        .withColumn("sales_hours", F.greatest(F.col("open_weighted_amount") * per_dollar, F.lit(0)))
+        .withColumn("extra_sales_hours", F.when(surplus > 0, surplus * per_dollar))
     )

@@ -1,6 +1,6 @@
-"""An expected salary for every salary row: the pay of its grade, moved by a yearly pay index.
+"""An expected salary for every salary row: the pay of its grade, moved by year, office and hours.
 
-Everything is a median of logarithms, so mistyped salaries carry no weight.
+The model is additive in log pay and every term is a median, so mistyped salaries carry no weight.
 """
 
 import math
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import from_mapping
+from crewledger.functions.numbers import or_zero
 from crewledger.functions.text import fold, non_blank
 from crewledger.operators.joins import lookup
 from crewledger.plans.salaries import EFFECTIVE, yearly_dollar_salaries
@@ -17,15 +18,18 @@ from crewledger.sources.workspace import materialize
 
 # Peer groups from the most to the least telling. A row takes the first with enough peers.
 PEER_GROUPS = (("level", "step"), ("level",), ("job_title",))
-MIN_PEERS = 3
-# The pay index is carried into unseen years at its growth over this many last years.
+# Attributes that raise or lower pay by about the same share in every grade, as the year does.
+CIRCUMSTANCES = ("employee_type", "office_location")
+# A median of fewer rows than this is not trusted.
+MIN_ROWS = 3
+# The years' premium is carried into unseen years at its growth over this many last years.
 TREND_YEARS = 4
 # What is expected when there is nothing at all to learn from.
 FALLBACK_SALARY = 100_000.0
 
 # Log salaries are counted in steps of 0.1%, so a median needs a few thousand counters at most.
 _STEPS = 1000
-_FEATURES = ("level", "step", "job_title")
+_FEATURES = ("level", "step", "job_title", *CIRCUMSTANCES)
 
 
 def expected_salaries(comp: DataFrame, test_from: date) -> DataFrame:
@@ -41,19 +45,20 @@ def expected_salaries(comp: DataFrame, test_from: date) -> DataFrame:
     pay = F.round(F.log("salary") * _STEPS).alias("pay")
     counts = materialize(train.groupBy("year", *_FEATURES, pay).count(), "salary-counts")
 
-    index = _pay_index(counts)
-    deflated = counts.withColumn("pay", F.round(F.col("pay") - index))
-    overall = deflated.agg(_median("pay")).first()[0]
-    estimates = []
-    for position, group in enumerate(PEER_GROUPS):
-        peers = deflated.groupBy(*group).agg(
-            F.when(F.sum("count") >= MIN_PEERS, _median("pay")).alias(f"peer_pay_{position}")
-        )
-        rows = lookup(rows, peers, group)
-        estimates.append(F.col(f"peer_pay_{position}"))
-    estimates.append(F.lit(math.log(FALLBACK_SALARY) * _STEPS if overall is None else overall))
-    expected = F.exp((F.coalesce(*estimates) + index) / _STEPS)
-    return rows.select("row_id", "split", "salary", expected.alias("expected_salary"))
+    premiums = materialize(_premiums(counts), "salary-premiums")
+    by_year = _year_premium(premiums)
+    base_pay = _with_premium(counts, premiums, by_year).withColumn(
+        "pay", F.round(F.col("pay") - F.col("premium"))
+    )
+    overall = base_pay.agg(F.percentile("pay", 0.5, F.col("count"))).first()[0]
+
+    scored = _with_premium(rows, premiums, by_year)
+    estimates = [f"peer_pay_{position}" for position in range(len(PEER_GROUPS))]
+    for name, group in zip(estimates, PEER_GROUPS):
+        scored = lookup(scored, base_pay.groupBy(*group).agg(_median("pay").alias(name)), group)
+    last_resort = F.lit(math.log(FALLBACK_SALARY) * _STEPS if overall is None else overall)
+    expected = F.exp((F.coalesce(*estimates, last_resort) + F.col("premium")) / _STEPS)
+    return scored.select("row_id", "split", "salary", expected.alias("expected_salary"))
 
 
 def held_out_error(scored: DataFrame) -> Row:
@@ -67,22 +72,34 @@ def held_out_error(scored: DataFrame) -> Row:
 
 
 def _median(value: Column | str) -> Column:
-    return F.percentile(value, 0.5, F.col("count"))
+    return F.when(F.sum("count") >= MIN_ROWS, F.percentile(value, 0.5, F.col("count")))
 
 
-def _pay_index(counts: DataFrame) -> Column:
-    """How far pay in the row's year lies above the long-run pay of the same grades."""
-    grade = PEER_GROUPS[0]
+def _premiums(counts: DataFrame) -> DataFrame:
+    """Per year, and per value of each circumstance: how far pay lies above that of its grade."""
+    grade, attributes = PEER_GROUPS[0], ["year", *CIRCUMSTANCES]
     usual = counts.groupBy(*grade).agg(_median("pay").alias("usual"))
-    by_year = (
-        lookup(counts, usual, grade, "inner")
-        .groupBy("year")
-        .agg(_median(F.col("pay") - F.col("usual")))
+    return (
+        lookup(counts, usual.dropna(), grade, "inner")
+        .groupingSets([[name] for name in attributes], *attributes)
+        .agg(_median(F.col("pay") - F.col("usual")).alias("share"))
     )
-    index = dict(sorted(by_year.collect()))
-    if not index:
+
+
+def _year_premium(premiums: DataFrame) -> Column:
+    by_year = dict(sorted(premiums.select("year", "share").dropna().collect()))
+    if not by_year:
         return F.lit(0.0)
-    first, last = list(index)[-TREND_YEARS:][0], max(index)
-    growth = (index[last] - index[first]) / max(last - first, 1)
-    years_on = F.least(F.greatest(F.col("year") - last, F.lit(0)), F.lit(TREND_YEARS))
-    return F.coalesce(from_mapping("year", index, "double"), index[last] + growth * years_on)
+    years = list(by_year)
+    since, last = years[-TREND_YEARS:][0], years[-1]
+    growth = (by_year[last] - by_year[since]) / max(last - since, 1)
+    years_on = F.least(F.col("year") - last, F.lit(TREND_YEARS))
+    projected = F.when(years_on > 0, by_year[last] + growth * years_on).otherwise(by_year[years[0]])
+    return F.coalesce(from_mapping("year", by_year, "double"), projected)
+
+
+def _with_premium(rows: DataFrame, premiums: DataFrame, by_year: Column) -> DataFrame:
+    shares = [f"{name}_share" for name in CIRCUMSTANCES]
+    for name, share in zip(CIRCUMSTANCES, shares):
+        rows = lookup(rows, premiums.select(name, F.col("share").alias(share)), [name])
+    return rows.withColumn("premium", sum(map(or_zero, shares), by_year))

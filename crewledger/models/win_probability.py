@@ -100,10 +100,14 @@ def _with_track_records(rows: DataFrame, is_train: Column, win_rate: float) -> D
 
 
 def _fit(train: DataFrame) -> Column:
-    """The fitted model as a plain expression, so that scoring stays in generated code."""
+    """The fitted model as a plain expression, so that scoring stays in generated code.
+
+    The weights keep six decimals, since their last digits depend on the order of the tasks.
+    """
     examples = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(
         train.withColumn("label", _won())
     )
     model = LogisticRegression(regParam=REGULARIZATION).fit(examples)
-    terms = (F.col(name) * float(weight) for name, weight in zip(_FEATURES, model.coefficients))
-    return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    bias, *weights = (round(float(value), 6) for value in (model.intercept, *model.coefficients))
+    terms = (F.col(name) * weight for name, weight in zip(_FEATURES, weights))
+    return 1 / (1 + F.exp(-sum(terms, F.lit(bias))))

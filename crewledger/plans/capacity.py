@@ -16,9 +16,14 @@ from crewledger.operators.joins import filter_keys, lookup
 from crewledger.operators.months import MonthWindow, months_forward
 from crewledger.operators.unions import stack, union_all
 from crewledger.plans import opportunities as sales
-from crewledger.plans.bookings import booked_person_month
+from crewledger.plans.bookings import booked_person_month, leader_client_drilldown
 from crewledger.plans.calendars import with_working_hours, working_day_bits
-from crewledger.plans.leave import leave_by_month, leave_person_month, taken_leave
+from crewledger.plans.leave import (
+    leave_by_month,
+    leave_calendar_daily,
+    leave_person_month,
+    taken_leave,
+)
 from crewledger.plans.staff import leaders, people
 from crewledger.rules import HOURS_PER_DAY, PLANNING_MONTHS
 from crewledger.session import small_table
@@ -290,3 +295,28 @@ def capacity_alerts(
     return stack(alerts, "alert_type").select(
         "alert_type", "user_id", "subject", "alert_date", F.col("amount").cast(WEIGHTED_TOTAL)
     )
+
+
+def dashboard_tables(
+    bookings: DataFrame,
+    users: DataFrame,
+    leave: DataFrame,
+    opportunities: DataFrame,
+    hours: DataFrame,
+    as_of: date,
+    thresholds: AlertThresholds = AlertThresholds(),
+) -> dict[str, DataFrame]:
+    """The table behind each view of the dashboard. All need only the planning months' bookings."""
+    window = months_forward(as_of)
+    sources = (bookings, users, leave, opportunities, hours)
+    return {
+        "capacity_board": capacity_board(*sources, window),
+        "capacity_alerts": capacity_alerts(*sources, as_of, thresholds),
+        "capacity_rollup": capacity_rollup(bookings, users, hours, window),
+        "regional_supply_and_demand": regional_supply_and_demand(
+            bookings, users, opportunities, hours, window
+        ),
+        "leader_client_drilldown": leader_client_drilldown(bookings, users, window),
+        "weighted_opportunities": sales.weighted_opportunities(opportunities, window),
+        "leave_calendar_daily": leave_calendar_daily(leave, window),
+    }

@@ -34,13 +34,17 @@ def weighted_total() -> Column:
     return total(weighted, WEIGHTED_TOTAL)
 
 
+def sales_region() -> Column:
+    """The one of ``SALES_REGIONS`` that a row names, in any case or padding; else null."""
+    return from_mapping(fold("region"), {name.upper(): name for name in SALES_REGIONS})
+
+
 def open_sales_by_region(opportunities: DataFrame, window: MonthWindow) -> DataFrame:
-    """The ``open_weighted_amount`` per month and known ``sales_region``, however it is spelled."""
-    region = from_mapping(fold("region"), {name.upper(): name for name in SALES_REGIONS})
+    """The ``open_weighted_amount`` per month and known ``sales_region``."""
     return (
         scheduled_in(opportunities, window)
-        .filter(is_open() & region.isNotNull())
-        .groupBy(region.alias("sales_region"), "month")
+        .filter(is_open() & sales_region().isNotNull())
+        .groupBy(sales_region().alias("sales_region"), "month")
         .agg(weighted_total().alias("open_weighted_amount"))
     )
 

@@ -25,6 +25,8 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # The default of 100 is too few to carry a long plan's code from one micro-batch to the next.
+    "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the Python call site of every expression dominates the time to build a long plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -6,6 +6,7 @@ which a table is ``<name>.parquet``, a table published under ``<name>``, or ``<n
 
 import logging
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -46,8 +47,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
-    """Several tables of one data location, in the order named."""
-    return [read_table(spark, data_dir, name) for name in names]
+    """Several tables of one data location in the order named, listed side by side."""
+    return run_concurrently(spark, partial(read_table, spark, data_dir), names)
 
 
 def read_calendars(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

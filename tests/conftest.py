@@ -32,8 +32,7 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
-        # On tiny tables the time goes into compiling code, not into running it.
-        "spark.sql.codegen.cache.maxEntries": "4000",
+        # On tiny tables the time goes into compiling code, so let all queries share it.
         "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("crewledger-tests", options)

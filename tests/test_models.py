@@ -121,11 +121,12 @@ def test_leave_commitments_and_likely_sales_each_make_a_team_short(spark, tmp_pa
         work_hours_us=[{"month": month, "net_working_hours": 180} for month in months],
         work_hours_uae=[],
     )
+    # A usual month sells $10,000 at $100 an hour; September is likely to sell $20,000.
     outlook = forecasts.resource_constraint_forecast(spark, data).filter("role = 'Tech'")
-    assert rows_of(outlook, "month", "leaders", "leave_hours", "sales_hours", "status") == [
+    assert rows_of(outlook, "month", "leaders", "leave_hours", "extra_sales_hours", "status") == [
         (july, 1, 0, 0, "ok"),
         (august, 1, 135, 0, "short"),
-        (september, 1, 0, 200, "short"),
+        (september, 1, 0, 100, "short_with_sales"),
         (october, 1, 0, 0, "short"),
     ]
     assert rows_of(outlook, "shortfall_hours")[-1] == (70,)
