@@ -16,6 +16,7 @@ from crewledger.functions.dates import utc_now
 from crewledger.jobs import all_jobs
 from crewledger.session import build_session
 from crewledger.sources.tables import MissingTableError, publish
+from crewledger.sources.workspace import temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -70,14 +71,16 @@ def main(arguments: Sequence[str] | None = None) -> int:
     name = options["job"]
     job = all_jobs()[name]
     keywords = _keywords(job, options)
-    try:
-        result = job(build_session(name), options["input"], **keywords)
-    except MissingTableError as error:
-        log.error("%s", error)
-        return 2
-    if options["output"] and "output" not in keywords:
-        result = publish(result, options["output"], name)
-    result.show(truncate=40)
+    spark = build_session(name)
+    with temporary_tables(spark):
+        try:
+            result = job(spark, options["input"], **keywords)
+        except MissingTableError as error:
+            log.error("%s", error)
+            return 2
+        if options["output"] and "output" not in keywords:
+            result = publish(result, options["output"], name)
+        result.show(truncate=200)
     return 0
 
 

@@ -18,7 +18,7 @@ from crewledger.sources.tables import (
     read_table,
     read_tables,
 )
-from crewledger.sources.workspace import scratch_tables
+from crewledger.sources.workspace import materialize, temporary_tables
 
 
 def dashboard_refresh(
@@ -37,8 +37,8 @@ def dashboard_refresh(
     every_booking, users, hours = _capacity_inputs(spark, data_dir)
     leave = read_or_empty(spark, data_dir, "leave_records")
     sales = read_or_empty(spark, data_dir, "opportunities")
-    with scratch_tables(spark, "planned-bookings") as store:
-        bookings = store(every_booking.filter(window.contains("booking_date")))
+    with temporary_tables(spark):
+        bookings = materialize(every_booking.filter(window.contains("booking_date")), "bookings")
         tables = capacity.dashboard_tables(bookings, users, leave, sales, hours, as_of, thresholds)
         stored = publish_all(spark, tables, output)
     counts = (rows.agg(F.count("*").alias("row_count")) for rows in stored)

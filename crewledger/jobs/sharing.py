@@ -24,7 +24,7 @@ from crewledger.sources.tables import (
     read_table,
     read_tables,
 )
-from crewledger.sources.workspace import scratch_tables
+from crewledger.sources.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
@@ -126,8 +126,8 @@ def export_in_formats(
     for file_format in formats:
         check_format(file_format)
     folder = output_folder(spark, output)
-    with scratch_tables(spark, "export") as store:
-        table = store(client_phase_month(read_table(spark, data_dir, "bookings")))
+    with temporary_tables(spark):
+        table = materialize(client_phase_month(read_table(spark, data_dir, "bookings")), "export")
 
         def write(file_format: str) -> DataFrame:
             return write_snapshot(table, folder, "client_phase_month", run_time, file_format).rows

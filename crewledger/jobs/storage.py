@@ -73,8 +73,8 @@ def source_files_load(
 def bookings_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge booking extracts into ``bookings_latest``, which has each booking's newest version.
 
-    Every Parquet file or folder in ``data_dir`` is an extract. They are merged in order of name,
-    and those that an earlier run finished are skipped.
+    Every Parquet file or folder in ``data_dir`` is a complete extract, unless its name starts with
+    ``_``. They are merged in order of name, and those that an earlier run finished are skipped.
     """
     schema = schema_of("bookings")
     target = child(output_folder(spark, output), "bookings_latest")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
-from crewledger.sources.workspace import materialize, scratch_tables
+from crewledger.sources.workspace import materialize, temporary_tables
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,13 +18,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     and finished components drop out at once. A hub is handled by a partial aggregate and is never
     gathered. Each pass is stored in the shared checkpoint folder, so it survives lost executors.
     """
-    with scratch_tables(links.sparkSession, "components") as store:
-        edges = store(_simple_edges(links, F.col("a"), F.col("b")))
+    with temporary_tables(links.sparkSession) as keep:
+        edges = materialize(_simple_edges(links, F.col("a"), F.col("b")), "edges")
         merges = []
         while True:
             merge = _lowest_neighbours(edges, seed=len(merges))
             merges.append(merge)
-            edges = store(_contract(edges, merge))
+            edges = materialize(_contract(edges, merge), "edges")
             if edges.isEmpty():
                 break
 
@@ -34,7 +34,7 @@ def connected_components(links: DataFrame) -> DataFrame:
             labels = lookup(merge, later, ["component"]).select(
                 "node", F.coalesce("_to", "component").alias("component")
             )
-        return materialize(labels, "components")
+        return keep(labels, "components")
 
 
 def _simple_edges(rows: DataFrame, a: Column, b: Column) -> DataFrame:

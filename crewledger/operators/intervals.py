@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import ColumnOrName, as_column, is_true
 from crewledger.functions.dates import day_after
 from crewledger.functions.numbers import or_zero
-from crewledger.operators.hot_keys import Pages, paginate
+from crewledger.operators.pages import Pages, paginate
 from crewledger.operators.sweep import day_before_next, sweep_intervals
 
 # The array of what covers a day, which ``winner`` and ``cover_count`` read.

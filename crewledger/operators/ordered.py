@@ -9,8 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crewledger.operators.hot_keys import hot_keys
 from crewledger.operators.joins import lookup
+from crewledger.operators.skew import hot_keys
 
 # A hot key is cut into chunks of at most 2**CHUNK_BITS rows.
 CHUNK_BITS = 15

@@ -1,4 +1,8 @@
-"""Finding the keys that are too large to handle in one piece, and paging their histories."""
+"""Dated histories as arrays of bounded length, the basis of the as-of and interval lookups.
+
+Joining rows to a history by key would pair each row with all of its key's entries, and a window
+over both would give a hot key to one task. A page does neither: each row meets one short array.
+"""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -8,25 +12,13 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import month_number
 from crewledger.operators.joins import lookup
+from crewledger.operators.skew import hot_keys
 from crewledger.sources.workspace import materialize
 
 # The most rows of a key that are ever gathered into one array.
 PAGE_ROWS = 256
 
 
-def hot_keys(
-    rows: DataFrame, by: Sequence[str], more_than: int, *details: Column
-) -> DataFrame | None:
-    """The keys with more than so many rows, with some aggregates; ``None`` if there are none.
-
-    This counts the keys at once, so that a plan carries no steps for skew that does not exist. The
-    list is stored, which gives Spark its true size to decide a broadcast on.
-    """
-    counted = rows.groupBy(*by).agg(F.count("*").alias("_rows"), *details)
-    found = counted.filter(F.col("_rows") > more_than).drop("_rows")
-    return None if found.isEmpty() else materialize(found, "hot-keys")
-
-
 @dataclass(frozen=True)
 class Pages:
     """Each key's history as short arrays, which a dated row can search without another shuffle.

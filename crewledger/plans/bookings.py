@@ -15,10 +15,10 @@ from crewledger.functions.dates import month_of
 from crewledger.functions.numbers import percent, ratio, total
 from crewledger.functions.text import email_key, employee_key, label, or_unknown
 from crewledger.operators.asof import change_pages, prior_change
-from crewledger.operators.hot_keys import Pages
 from crewledger.operators.intervals import covering, interval_pages, winner
 from crewledger.operators.joins import filter_keys, lookup
 from crewledger.operators.months import MonthWindow
+from crewledger.operators.pages import Pages
 from crewledger.operators.ranking import rank_and_total
 from crewledger.plans.org import stays
 from crewledger.plans.salaries import EFFECTIVE, EMAIL, EMPLOYEE, is_yearly_dollars, salary_rows

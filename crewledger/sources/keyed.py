@@ -1,4 +1,4 @@
-"""Upserts into a Parquet table, at a cost that follows the change rather than the table."""
+"""Upserts into a Parquet table that write only what changes."""
 
 from collections.abc import Callable, Sequence
 

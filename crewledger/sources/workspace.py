@@ -3,37 +3,54 @@
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.sources.filesystem import child, resolve
 
+_temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """An unused path that every executor can reach."""
-    return child(_shared_root(spark), f"{purpose}-{uuid4().hex}")
+    return _unused_path(_shared_root(spark), purpose)
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Store rows and read them back, which cuts their lineage and outlives any executor."""
-    return _store(rows, new_folder(rows.sparkSession, purpose))
+    return _store(_temporary_folder.get(), rows, purpose)
 
 
 @contextmanager
-def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Give a function like ``materialize`` whose tables are removed when the block ends."""
-    folder = new_folder(spark, purpose)
+def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str], DataFrame]]:
+    """Put whatever is materialized inside the block into a new folder, and remove that afterwards.
+
+    Yields:
+        A stand-in for ``materialize``, for a result that has to outlive the block.
+    """
+    keep = partial(_store, _temporary_folder.get())
+    folder = new_folder(spark, "temporary")
+    token = _temporary_folder.set(folder)
     try:
-        yield lambda rows: _store(rows, child(folder, uuid4().hex))
+        yield keep
     finally:
+        _temporary_folder.reset(token)
         system, own_folder = resolve(spark, folder)
         system.delete(own_folder, True)
 
 
-def _store(rows: DataFrame, path: str) -> DataFrame:
+def _store(parent: str | None, rows: DataFrame, purpose: str) -> DataFrame:
+    spark = rows.sparkSession
+    path = _unused_path(parent or _shared_root(spark), purpose)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def _unused_path(parent: str, purpose: str) -> str:
+    return child(parent, f"{purpose}-{uuid4().hex}")
 
 
 def _shared_root(spark: SparkSession) -> str:

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from crewledger.sources.exports import READ_OPTIONS, check_format
 from crewledger.sources.filesystem import child
 from crewledger.sources.schemas import schema_of
+from crewledger.sources.workspace import temporary_tables
 
 
 @dataclass(frozen=True)
@@ -55,7 +56,8 @@ def for_each_arrival(
         # Spark saves a batch's state only if all of it is computed, which ``store`` need not do.
         batch.persist().count()
         try:
-            store(batch, f"batch-{batch_id}")
+            with temporary_tables(batch.sparkSession):
+                store(batch, f"batch-{batch_id}")
         finally:
             batch.unpersist()
 

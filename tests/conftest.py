@@ -84,7 +84,7 @@ def configure(spark):
 @pytest.fixture
 def tiny_pages(monkeypatch):
     """Lower the size from which a key is hot, so that small tables take the paths for skew."""
-    monkeypatch.setattr("crewledger.operators.hot_keys.PAGE_ROWS", 12)
+    monkeypatch.setattr("crewledger.operators.pages.PAGE_ROWS", 12)
     monkeypatch.setattr("crewledger.operators.ordered.CHUNK_BITS", 3)
 
 

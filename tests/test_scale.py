@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from crewledger.jobs import bookings, capacity, compensation
 from crewledger.operators.asof import asof_neighbors, change_pages
-from crewledger.operators.hot_keys import PAGE_ROWS
 from crewledger.operators.intervals import cover_count, interval_lookup, interval_pages, winner
 from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import previous_row
+from crewledger.operators.pages import PAGE_ROWS
 from tests.building import day, frame, rows_of
 from tests.comparing import physical_plan
 

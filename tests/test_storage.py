@@ -152,12 +152,17 @@ def test_tables_can_come_from_the_catalog(spark):
         read_table(spark, "catalog:default", "absent")
 
 
-def test_scratch_tables_live_in_the_shared_folder_and_are_removed(spark):
-    with workspace.scratch_tables(spark, "trial") as store:
-        file = Path(store(spark.range(1).coalesce(1)).inputFiles()[0].removeprefix("file://"))
-        root = Path(workspace.new_folder(spark, "other").removeprefix("file:")).parent
-        assert file.exists() and root in file.parents
-    assert root.exists() and not file.parent.parent.exists()
+def test_temporary_tables_live_in_the_shared_folder_and_only_they_are_removed(spark):
+    def file_of(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file://"))
+
+    root = Path(workspace.new_folder(spark, "other").removeprefix("file:")).parent
+    earlier = file_of(workspace.materialize(spark.range(1), "earlier"))
+    with workspace.temporary_tables(spark) as keep:
+        step = workspace.materialize(spark.range(1), "step")
+        temporary, result = file_of(step), file_of(keep(step, "result"))
+        assert temporary.exists() and root in temporary.parents
+    assert earlier.exists() and result.exists() and not temporary.parent.exists()
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
