@@ -16,10 +16,12 @@ log = logging.getLogger(__name__)
 
 def enriched_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the leaders' bookings with current org units, and report those without a department."""
-    tables = read_tables(spark, data_dir, "bookings", "staff_users")
-    enriched = bookings.enriched_bookings(*tables, read_if_present(spark, data_dir, "org_snapshot"))
-    log.info("%d bookings, %d of them without a department", *staff.check_enrichment(enriched))
-    return enriched
+    rows, users = read_tables(spark, data_dir, "bookings", "staff_users")
+    leaders = staff.stored_leaders(users, read_if_present(spark, data_dir, "org_snapshot"))
+    per_leader = bookings.with_users(rows.groupBy("user_id").count(), leaders)
+    counts = staff.check_enrichment(per_leader, weight="count")
+    log.info("%d bookings, %d of them without a department", *counts)
+    return bookings.with_users(rows, leaders, salted=True)
 
 
 def booked_person_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +42,7 @@ def role_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def hours_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count and total every hours column of the leaders' bookings."""
     rows, users = read_tables(spark, data_dir, "bookings", "staff_users")
-    return profile_measures(bookings.with_users(rows, staff.leaders(users), "left_semi"), "hours")
+    return profile_measures(rows, "hours", among=staff.leaders(users).select("id").toDF("user_id"))
 
 
 def planning_accuracy(

@@ -1,6 +1,6 @@
 """Equality and range joins that keep working when one key is hot."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType
 
 from crewledger.functions.columns import header, is_true
+from crewledger.operators.skew import every_salt, one_salt, salts_for
 
 
 def lookup(
@@ -18,8 +19,9 @@ def lookup(
     *,
     null_safe: Sequence[str] = (),
     where: Column | None = None,
+    salts: Mapping[int, int] | None = None,
 ) -> DataFrame:
-    """Join on same-named keys in a way that adaptive execution can always split.
+    """An inner or left join on same-named keys, which adaptive execution can always split.
 
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step
     relies on the join's partitioning. A side that was just grouped by the key breaks the first
@@ -29,17 +31,24 @@ def lookup(
     Args:
         null_safe: The keys in ``on`` for which null matches null.
         where: A further condition on the two sides' other columns.
+        salts: The left side's ``salts_for``. Adaptive execution goes by bytes alone and overlooks
+            a hot key whose rows are narrow but costly; these keys are spread out in any case.
     """
     theirs = {key: f"_their_{key}" for key in on}
+    right = right.withColumnsRenamed(theirs)
     # Equal values of different types, such as int and bigint, would hash differently.
     retyped = [F.col(theirs[key]).try_cast(left.schema[key].dataType.simpleString()) for key in on]
-    conditions = [F.xxhash64(*on) == F.xxhash64(*retyped)]
-    for key in on:
-        ours, other = F.col(key), F.col(theirs[key])
+    our_hash, their_hash = F.xxhash64(*on), F.xxhash64(*retyped)
+    if salts:
+        left = left.withColumn("_salt", one_salt(our_hash, salts))
+        right = right.withColumn("_their_salt", every_salt(their_hash, salts))
+        theirs["_salt"] = "_their_salt"
+
+    conditions = [our_hash == their_hash, *([] if where is None else [where])]
+    for key, renamed in theirs.items():
+        ours, other = F.col(key), F.col(renamed)
         conditions.append(ours.eqNullSafe(other) if key in null_safe else ours == other)
-    if where is not None:
-        conditions.append(where)
-    return left.join(right.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
+    return left.join(right, conditions, how).drop("_salt", *theirs.values())
 
 
 def filter_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -47,10 +56,16 @@ def filter_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFram
     return lookup(rows, keys.select(*on).distinct(), on, "left_semi")
 
 
-def flag_known_key(rows: DataFrame, keys: DataFrame, on: Sequence[str], flag: str) -> DataFrame:
+def flag_known_key(
+    rows: DataFrame,
+    keys: DataFrame,
+    on: Sequence[str],
+    flag: str,
+    salts: Mapping[int, int] | None = None,
+) -> DataFrame:
     """Add the boolean column ``flag``: whether the row's key occurs in ``keys``."""
     known = keys.select(*on).distinct().withColumn(flag, F.lit(True))
-    return lookup(rows, known, on).withColumn(flag, is_true(F.col(flag)))
+    return lookup(rows, known, on, salts=salts).withColumn(flag, is_true(F.col(flag)))
 
 
 def semi_join_any(rows: DataFrame, keys: DataFrame, on_any: Sequence[str]) -> DataFrame:
@@ -59,9 +74,10 @@ def semi_join_any(rows: DataFrame, keys: DataFrame, on_any: Sequence[str]) -> Da
     An ``OR`` in the join condition would compare all pairs, so each column gets an equality join.
     """
     flags = {column: f"_known_{column}" for column in on_any}
+    flagged = rows
     for column, flag in flags.items():
-        rows = flag_known_key(rows, keys, [column], flag)
-    return rows.filter(F.array_contains(F.array(*flags.values()), True)).drop(*flags.values())
+        flagged = flag_known_key(flagged, keys, [column], flag, salts_for(rows, [column]))
+    return flagged.filter(F.array_contains(F.array(*flags.values()), True)).drop(*flags.values())
 
 
 def override_attributes(

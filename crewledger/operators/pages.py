@@ -10,13 +10,14 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import month_number
 from crewledger.operators.joins import lookup
-from crewledger.operators.skew import hot_keys
+from crewledger.operators.skew import hot_keys, salts_for
 from crewledger.sources.workspace import materialize
 
 # The most rows of a key that are ever gathered into one array.
 PAGE_ROWS = 256
+# The most days on one page of a key that has more rows than that.
+PAGE_DAYS = 32
 
 
 @dataclass(frozen=True)
@@ -25,18 +26,18 @@ class Pages:
 
     Attributes:
         name: The array column.
-        whole: One page for each ordinary key. A hot key has its range of months here instead.
-        monthly: The hot keys' pages, one per ``_month``; ``None`` if no key is hot.
+        whole: One page for each ordinary key. A hot key has the layout of its pages here instead.
+        numbered: The hot keys' pages, each with its ``_number``; ``None`` if no key is hot.
     """
 
     name: str
     by: Sequence[str]
     whole: DataFrame
-    monthly: DataFrame | None
+    numbered: DataFrame | None
 
     def attach(self, rows: DataFrame, at: str, facts: DataFrame | None = None) -> DataFrame:
         """Add to each row the page for its key and its day ``at``, or null."""
-        return self.attach_monthly(self.attach_whole(rows, facts), at)
+        return self.attach_numbered(self.attach_whole(rows, facts), at)
 
     def attach_whole(self, rows: DataFrame, facts: DataFrame | None = None) -> DataFrame:
         """The first half of ``attach``. It needs no date, so it can be done on a small dimension.
@@ -45,29 +46,29 @@ class Pages:
             facts: A table with one row per key whose columns are added by the same join.
         """
         known = self.whole if facts is None else self.whole.join(facts, list(self.by), "full")
-        return lookup(rows, known, self.by)
+        return lookup(rows, known, self.by, salts=salts_for(rows, self.by))
 
-    def attach_monthly(self, rows: DataFrame, at: str) -> DataFrame:
-        """The second half of ``attach``. Days outside a hot key's months use its nearest page."""
-        if self.monthly is None:
+    def attach_numbered(self, rows: DataFrame, at: str) -> DataFrame:
+        """The second half of ``attach``, which fetches the pages of hot keys."""
+        if self.numbered is None:
             return rows
-        months = F.col(f"{self.name}_months")
-        month = F.least(F.greatest(month_number(at), months["first"]), months["last"])
-        pages = self.monthly.withColumnRenamed(self.name, "_page")
+        pages = self.numbered.select(*self.by, "_number", F.col(self.name).alias("_page"))
+        asking = rows.withColumn("_number", _page_number(self.name, F.col(at)))
         return (
-            lookup(rows.withColumn("_month", month), pages, [*self.by, "_month"])
+            lookup(asking, pages, [*self.by, "_number"])
             .withColumn(self.name, F.coalesce(self.name, "_page"))
-            .drop("_month", "_page", months)
+            .drop("_number", "_page", _layout(self.name))
         )
 
     def explode_days(self, days: Column, name: str) -> DataFrame:
         """Each key once for every one of the ``days`` in its pages, with the page for that day."""
         day = F.explode(days).alias(name)
         ordinary = self.whole.select(*self.by, self.name, day)
-        if self.monthly is None:
+        if self.numbered is None:
             return ordinary
-        hot = self.monthly.select("*", day).filter(month_number(name) == F.col("_month"))
-        return ordinary.unionByName(hot.drop("_month"))
+        is_its_page = _page_number(self.name, F.col(name)) == F.col("_number")
+        hot = self.numbered.select("*", day).filter(is_its_page)
+        return ordinary.union(hot.select(*ordinary.columns))
 
 
 def paginate(
@@ -82,29 +83,40 @@ def paginate(
 
     An ordinary key gets one page with an ``entry`` for each of its rows. A key with more than
     ``PAGE_ROWS`` rows is first condensed to the entries that can ever be an answer, at most a few
-    per calendar day, and gets a page per month with those that matter in that month.
+    per calendar day. Its history is then cut into pages of one to ``PAGE_DAYS`` days, the shorter
+    the denser it is, each with the entries that matter on those days.
 
     Args:
         days: The first and last day on which a row of the history changes anything.
         condense: Turns the hot keys' rows into the keys, an ``entry``, and the ``valid_from`` and
             ``valid_to`` between which that entry matters, where null is unbounded.
     """
-    first_day, last_day = days
-    span = F.struct(
-        month_number(F.min(first_day)).alias("first"), month_number(F.max(last_day)).alias("last")
-    )
-    hot = hot_keys(history, by, PAGE_ROWS, span.alias(f"{name}_months"))
+    first, last = F.min(days[0]), F.max(days[1])
+    page_days = F.least(F.floor(F.datediff(last, first) / F.count("*")) + 1, F.lit(PAGE_DAYS))
+    layout = F.struct(first.alias("first"), last.alias("last"), page_days.alias("days"))
+    hot = hot_keys(history, by, PAGE_ROWS, layout.alias(_layout(name)))
     ordinary = history if hot is None else lookup(history, hot, by, "left_anti")
     whole = ordinary.groupBy(*by).agg(F.collect_list(entry).alias(name))
     if hot is None:
         return Pages(name, by, whole, None)
 
-    first = F.coalesce(month_number("valid_from"), f"{name}_months.first")
-    last = F.coalesce(month_number("valid_to"), f"{name}_months.last")
-    monthly = (
+    since, until = F.col("valid_from"), F.coalesce("valid_to", f"{_layout(name)}.last")
+    numbers = F.sequence(_page_number(name, since), _page_number(name, until))
+    numbered = (
         lookup(condense(lookup(history, hot, by, "left_semi")), hot, by, "inner")
-        .withColumn("_month", F.explode(F.sequence(first, last)))
-        .groupBy(*by, "_month")
+        .withColumn("_number", F.explode(numbers))
+        .groupBy(*by, _layout(name), "_number")
         .agg(F.collect_list("entry").alias(name))
     )
-    return Pages(name, by, whole.join(hot, list(by), "full"), materialize(monthly, "hot-pages"))
+    return Pages(name, by, whole.join(hot, list(by), "full"), materialize(numbered, "hot-pages"))
+
+
+def _layout(name: str) -> str:
+    return f"{name}_layout"
+
+
+def _page_number(name: str, day: Column) -> Column:
+    """A hot key's page for a day. Earlier and null days use its first page, later ones its last."""
+    layout = F.col(_layout(name))
+    inside = F.least(F.greatest(day, layout["first"]), layout["last"])
+    return F.floor(F.unix_date(inside) / F.coalesce(layout["days"], F.lit(1)))

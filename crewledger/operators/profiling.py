@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, NumericType, StringType
 
 from crewledger.functions.columns import header
-from crewledger.functions.numbers import TOTAL, or_zero, total
+from crewledger.functions.numbers import or_zero, total
+from crewledger.operators.joins import filter_keys
 from crewledger.operators.ranking import value_counts
 from crewledger.operators.unions import union_all
 from crewledger.session import small_table
@@ -56,24 +57,36 @@ def profile_columns(rows: DataFrame) -> DataFrame:
     )
 
 
-def profile_measures(rows: DataFrame, name_contains: str) -> DataFrame:
-    """The non-null count and, if numeric, the total of each column whose name has this text."""
-    measures = [
-        F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count(header(field.name)).alias("non_null_count"),
-            (
-                total(header(field.name))
-                if isinstance(field.dataType, NumericType)
-                else F.lit(None).cast(TOTAL)
-            ).alias("total"),
-        )
-        for field in rows.schema
-        if name_contains.lower() in field.name.lower()
-    ]
-    if not measures:
+def profile_measures(
+    rows: DataFrame, name_contains: str, among: DataFrame | None = None
+) -> DataFrame:
+    """The non-null count and, if numeric, the total of each column whose name has this text.
+
+    Args:
+        among: Keys to restrict the rows to. Rows are summed per key before they meet these.
+    """
+    fields = [field for field in rows.schema if name_contains.lower() in field.name.lower()]
+    if not fields:
         raise ValueError(f"no column name contains {name_contains!r}")
-    return rows.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
+
+    subtotals, measures = [], []
+    for position, field in enumerate(fields):
+        is_numeric = isinstance(field.dataType, NumericType)
+        cell, count, amount = header(field.name), f"count_{position}", f"sum_{position}"
+        subtotals.append(F.count(cell).alias(count))
+        subtotals.append(F.sum(cell if is_numeric else F.lit(0)).alias(amount))
+        measures.append(
+            F.struct(
+                F.lit(field.name).alias("column_name"),
+                total(count, "long").alias("non_null_count"),
+                F.when(F.lit(is_numeric), total(amount)).alias("total"),
+            )
+        )
+    key = [] if among is None else among.columns
+    summed = rows.groupBy(*key).agg(*subtotals)
+    if among is not None:
+        summed = filter_keys(summed, among, key)
+    return summed.agg(F.array(*measures).alias("measures")).select(F.inline("measures"))
 
 
 def table_summary(rows: DataFrame, key: Sequence[str], day: str) -> DataFrame:

@@ -1,12 +1,24 @@
-"""Finding the keys that are too large to handle in one piece."""
+"""Finding the keys that are too large to handle in one piece, and salting them."""
 
-from collections.abc import Sequence
+import math
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import from_mapping
+from crewledger.functions.numbers import or_zero
+from crewledger.sources.filesystem import file_size
 from crewledger.sources.workspace import materialize
 
+ROWS_PER_SALT = 50_000
+SMALL_INPUT_BYTES = 8 * 2**20
+
+# These bound the extra copies that salting makes of a lookup table's rows.
+_MOST_SALTED_KEYS = 32
+_MOST_SALTS = 4096
+
 
 def hot_keys(
     rows: DataFrame, by: Sequence[str], more_than: int, *details: Column
@@ -19,3 +31,32 @@ def hot_keys(
     counted = rows.groupBy(*by).agg(F.count("*").alias("_rows"), *details)
     found = counted.filter(F.col("_rows") > more_than).drop("_rows")
     return None if found.isEmpty() else materialize(found, "hot-keys")
+
+
+def salts_for(rows: DataFrame, by: Sequence[str]) -> dict[int, int]:
+    """Over how many salts a join should spread each of the hottest keys, by the key's hash.
+
+    Salting changes only which task gets a row, so keys left off the list are joined correctly too.
+    A stream cannot be counted in advance, and a small input is not worth counting.
+    """
+    if rows.isStreaming or _is_small(rows):
+        return {}
+    counted = rows.groupBy(F.xxhash64(*by)).count().filter(F.col("count") > ROWS_PER_SALT)
+    hottest = counted.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
+    return {key: min(math.ceil(count / ROWS_PER_SALT), _MOST_SALTS) for key, count in hottest}
+
+
+def one_salt(key_hash: Column, salts: Mapping[int, int]) -> Column:
+    """A row's salt. It follows the input partition, so it splits copies and survives a retry."""
+    return or_zero(F.spark_partition_id() % from_mapping(key_hash, salts))
+
+
+def every_salt(key_hash: Column, salts: Mapping[int, int]) -> Column:
+    """Repeat a row for each salt of its key."""
+    return F.explode(F.sequence(F.lit(0), or_zero(from_mapping(key_hash, salts) - 1)))
+
+
+def _is_small(rows: DataFrame) -> bool:
+    files = rows.inputFiles()
+    running_total = accumulate(file_size(rows.sparkSession, path) for path in files)
+    return bool(files) and all(size < SMALL_INPUT_BYTES for size in running_total)

@@ -20,16 +20,24 @@ from crewledger.operators.joins import filter_keys, lookup
 from crewledger.operators.months import MonthWindow
 from crewledger.operators.pages import Pages
 from crewledger.operators.ranking import rank_and_total
+from crewledger.operators.skew import salts_for
 from crewledger.plans.org import stays
 from crewledger.plans.salaries import EFFECTIVE, EMAIL, EMPLOYEE, is_yearly_dollars, salary_rows
-from crewledger.plans.staff import enriched_leaders, leaders
+from crewledger.plans.staff import leaders, stored_leaders
 from crewledger.rules import PAID_HOURS_PER_YEAR
 from crewledger.sources.workspace import materialize
 
 
-def with_users(rows: DataFrame, users: DataFrame, how: str = "inner") -> DataFrame:
-    """Join rows that have a ``user_id`` to the users' columns."""
-    return lookup(rows, users.withColumnRenamed("id", "user_id"), ["user_id"], how)
+def with_users(
+    rows: DataFrame, users: DataFrame, how: str = "inner", *, salted: bool = False
+) -> DataFrame:
+    """Join rows that have a ``user_id`` to the users' columns.
+
+    Args:
+        salted: Spread out the hottest users. Rows already reduced per user do not need this.
+    """
+    salts = salts_for(rows, ["user_id"]) if salted else None
+    return lookup(rows, users.withColumnRenamed("id", "user_id"), ["user_id"], how, salts=salts)
 
 
 def with_histories(
@@ -42,9 +50,9 @@ def with_histories(
     """
     for pages in histories:
         users = pages.attach_whole(users)
-    rows = with_users(bookings, users, how)
+    rows = with_users(bookings, users, how, salted=True)
     for pages in histories:
-        rows = pages.attach_monthly(rows, "booking_date")
+        rows = pages.attach_numbered(rows, "booking_date")
     return rows
 
 
@@ -66,12 +74,8 @@ def booked_person_month(bookings: DataFrame, window: MonthWindow | None = None)
 def enriched_bookings(
     bookings: DataFrame, users: DataFrame, snapshot: DataFrame | None
 ) -> DataFrame:
-    """The leaders' bookings with each person's details and org units. Works on a stream as well.
-
-    The leaders are stored first. Spark overestimates the size of a join, and without their true
-    size it would shuffle the bookings even when the leaders are few enough to broadcast.
-    """
-    return with_users(bookings, materialize(enriched_leaders(users, snapshot), "leaders"))
+    """The leaders' bookings with each person's details and org units. Works on a stream as well."""
+    return with_users(bookings, stored_leaders(users, snapshot), salted=True)
 
 
 def booked_leaders(bookings: DataFrame, users: DataFrame) -> DataFrame:
@@ -115,7 +119,7 @@ def leader_client_drilldown(
     """Each leader's positive hours in the window by month and client, with shares and ranks."""
     booked = bookings.filter(window.contains("booking_date") & (F.col("total_hours") > 0))
     per_client = (
-        with_users(booked, leaders(users), "left_semi")
+        with_users(booked, leaders(users), "left_semi", salted=True)
         .groupBy(
             "user_id", month_of("booking_date").alias("month"), or_unknown("client").alias("client")
         )
@@ -124,7 +128,8 @@ def leader_client_drilldown(
             F.count_distinct("project_code").alias("projects"),
         )
     )
-    return rank_and_total(per_client, ["user_id", "month"], "booked_hours").select(
+    stored = materialize(per_client, "client-hours")
+    return rank_and_total(stored, ["user_id", "month"], "booked_hours").select(
         *per_client.columns,
         percent("booked_hours", "group_total").alias("share_pct"),
         F.col("rank").alias("client_rank"),

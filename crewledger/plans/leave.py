@@ -81,7 +81,7 @@ def trailing_window(leave: DataFrame, users: DataFrame | None, as_of: date) -> M
 
 def leave_detail(leave: DataFrame, users: DataFrame | None) -> DataFrame:
     """The leave that leaders took or scheduled, with real dates and a category."""
-    return taken_leave(of_leaders(leave, users)).select(
+    return of_leaders(taken_leave(leave), users).select(
         "row_id",
         "full_name",
         "first_name",

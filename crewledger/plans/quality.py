@@ -9,14 +9,15 @@ from crewledger.functions.dates import month_of
 from crewledger.functions.numbers import or_zero, total
 from crewledger.functions.text import categorize, clean_email, is_blank, label
 from crewledger.operators import profiling
-from crewledger.operators.joins import flag_known_key, lookup
+from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import previous_row
 from crewledger.operators.unions import stack
-from crewledger.plans.bookings import booked_person_month
+from crewledger.plans.bookings import booked_person_month, with_users
 from crewledger.plans.org import org_kind
 from crewledger.plans.salaries import EFFECTIVE, EMPLOYEE, salary_rows
 from crewledger.plans.staff import ORG_COLUMNS, current_org_units, leaders
 from crewledger.rules import HOURS_PER_DAY, LEADER_ROLES, LEAVE_CATEGORIES
+from crewledger.sources.workspace import materialize
 
 ACCEPTED = "accepted"
 
@@ -47,23 +48,29 @@ def check_salaries(comp: DataFrame) -> DataFrame:
         "superseded": F.col("row_id") < F.col("last_row_id"),
     }
     failed = profiling.failed_rules(rules).alias("failed_rules")
-    return lookup(salaries, corrections, same_day).select(*comp.columns, failed)
+    corrected_days = materialize(corrections, "corrected-days")
+    return lookup(salaries, corrected_days, same_day).select(*comp.columns, failed)
 
 
 def check_bookings(bookings: DataFrame, users: DataFrame, as_of: date) -> DataFrame:
-    """Add ``outcome`` to every booking row: the first rule that it fails, or ``accepted``."""
+    """Add ``outcome`` to every booking row: the first rule that it fails, or ``accepted``.
+
+    Whole bookings meet only the stored list of unknown ids, which is normally short enough to
+    broadcast however many users there are.
+    """
     day, booked = F.col("booking_date"), F.col("total_hours")
     rules = {
         "missing_user": F.col("user_id").isNull(),
-        "unknown_user": ~F.col("is_known"),
+        "unknown_user": F.col("is_unknown"),
         "missing_date": day.isNull(),
         "far_future": day > F.add_months(F.lit(as_of), BOOKING_HORIZON_MONTHS),
         "missing_hours": booked.isNull(),
         "negative_hours": F.least("incurred_hours", "scheduled_hours", booked) < 0,
         "excessive_hours": booked > MAX_BOOKING_HOURS,
     }
-    accounts = users.select(F.col("id").alias("user_id"))
-    return flag_known_key(bookings, accounts, ["user_id"], "is_known").select(
+    unknown = with_users(bookings.select("user_id").distinct(), users, "left_anti")
+    listed = materialize(unknown.withColumn("is_unknown", F.lit(True)), "unknown-users")
+    return lookup(bookings, listed, ["user_id"]).select(
         *bookings.columns, profiling.first_failed_rule(rules, ACCEPTED).alias("outcome")
     )
 

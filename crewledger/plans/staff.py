@@ -6,11 +6,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crewledger.functions.numbers import total
 from crewledger.functions.text import categorize, clean_email
 from crewledger.operators.headers import MissingColumnsError, conform, resolve_headers
 from crewledger.operators.joins import override_attributes
 from crewledger.operators.ranking import top_per_group
 from crewledger.rules import CALENDAR_OFFICES, HOME_REGION, LEADER_ROLES, SALES_OFFICES
+from crewledger.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -90,17 +92,33 @@ def enriched_leaders(users: DataFrame, snapshot: DataFrame | None) -> DataFrame:
     return override_attributes(cleaned, units, ["email"], stale=list(ORG_COLUMNS))
 
 
-def check_enrichment(rows: DataFrame) -> tuple[int, int]:
+def stored_leaders(users: DataFrame, snapshot: DataFrame | None) -> DataFrame:
+    """The ``enriched_leaders`` as a stored table, for joining to large facts.
+
+    Spark overestimates the size of a join. Without the leaders' true size it would shuffle the
+    facts even when the leaders are few enough to broadcast.
+    """
+    return materialize(enriched_leaders(users, snapshot), "leaders")
+
+
+def check_enrichment(rows: DataFrame, weight: str | None = None) -> tuple[int, int]:
     """Count the rows of an enriched table, and those of them without ``org_department``.
 
+    Args:
+        weight: A column that says how many rows each row stands for.
+
     Raises:
         ValueError: Some row has a role that is not a leadership role.
     """
+
+    def rows_where(condition: Column) -> Column:
+        return total(F.when(condition, F.col(weight) if weight else 1), "long")
+
     has_units = "org_department" in rows.columns
     count, unplaced, strangers = rows.agg(
-        F.count("*"),
-        F.count_if(F.col("org_department").isNull() if has_units else F.lit(True)),
-        F.count_if(~F.col("role").isin(list(LEADER_ROLES))),
+        rows_where(F.lit(True)),
+        rows_where(F.isnull("org_department") if has_units else F.lit(True)),
+        rows_where(~F.col("role").isin(list(LEADER_ROLES))),
     ).first()
     if strangers:
         raise ValueError(f"{strangers} rows have a role outside {', '.join(LEADER_ROLES)}")

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system a path belongs to."""
 
+from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -17,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The length in bytes of one of a DataFrame's ``inputFiles``."""
+    system, location = resolve(spark, unquote(uri))
+    return system.getFileStatus(location).getLen()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones. A missing folder is empty."""
     system, location = resolve(spark, folder)

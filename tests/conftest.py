@@ -82,10 +82,12 @@ def configure(spark):
 
 
 @pytest.fixture
-def tiny_pages(monkeypatch):
+def low_skew_limits(monkeypatch):
     """Lower the size from which a key is hot, so that small tables take the paths for skew."""
     monkeypatch.setattr("crewledger.operators.pages.PAGE_ROWS", 12)
     monkeypatch.setattr("crewledger.operators.ordered.CHUNK_BITS", 3)
+    monkeypatch.setattr("crewledger.operators.skew.ROWS_PER_SALT", 10)
+    monkeypatch.setattr("crewledger.operators.skew.SMALL_INPUT_BYTES", 0)
 
 
 @pytest.fixture

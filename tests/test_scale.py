@@ -2,6 +2,7 @@
 
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from crewledger.jobs import bookings, capacity, compensation
@@ -10,6 +11,7 @@ from crewledger.operators.intervals import cover_count, interval_lookup, interva
 from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import previous_row
 from crewledger.operators.pages import PAGE_ROWS
+from crewledger.operators.skew import salts_for
 from tests.building import day, frame, rows_of
 from tests.comparing import physical_plan
 
@@ -36,10 +38,17 @@ def longest_page(rows, name: str) -> int:
     return rows.agg(F.max(F.size(name))).first()[0]
 
 
+def bookings_scan(rows, configure) -> tuple[str, list[str]]:
+    """The plan's only scan of the bookings, and the columns that it reads."""
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
+    (scan,) = [line for line in physical_plan(rows).splitlines() if "bookings.parquet" in line]
+    return scan, re.findall(r"(\w+):", scan.split("ReadSchema: ")[1])
+
+
 def test_a_hot_change_log_is_searched_in_short_pages(spark):
     pages = change_pages(skewed(spark), ["key"])
     assert longest_page(pages.whole, pages.name) <= PAGE_ROWS
-    assert longest_page(pages.monthly, pages.name) <= 33
+    assert longest_page(pages.numbered, pages.name) == 3
 
     points = frame(spark, [(0, day(-900)), (0, day(500)), (0, day(5000))], "key long, at date")
     found = asof_neighbors(points, skewed(spark), ["key"], "at")
@@ -54,7 +63,7 @@ def test_overlapping_intervals_of_a_hot_key_are_searched_in_short_pages(spark):
     intervals = skewed(spark).withColumn("end", F.date_add("day", 599))
     intervals = intervals.withColumnRenamed("day", "start")
     pages = interval_pages(intervals, ["key"])
-    assert longest_page(pages.monthly, pages.name) <= 31
+    assert longest_page(pages.numbered, pages.name) == 1
 
     points = frame(spark, [(0, day(800)), (0, day(5000))], "key long, at date")
     found = interval_lookup(points, intervals, ["key"], "at")
@@ -93,22 +102,38 @@ def test_adaptive_execution_splits_a_lookup_that_it_could_not_split_as_a_join(sp
     assert not is_split(rows.join(totals, "key", "left"))
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, configure, monkeypatch, how):
+    monkeypatch.setattr("crewledger.operators.skew.ROWS_PER_SALT", 1000)
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "32"})
+    configure(NO_BROADCAST)
+    rows = skewed(spark).withColumn("key", F.when(F.col("row_id") % 3 != 1, F.col("key")))
+    table = spark.range(5000).select(F.col("id").cast("int").alias("key"), "id")
+
+    def rows_per_task(joined) -> tuple[list[int], int]:
+        tasks = joined.withColumn("task", F.spark_partition_id()).groupBy("task")
+        _, sizes, digests = zip(*tasks.agg(F.count("*"), F.sum(F.hash(*joined.columns))).collect())
+        return list(sizes), sum(digests)
+
+    plain_sizes, plain_digest = rows_per_task(lookup(rows, table, ["key"], how))
+    sizes, digest = rows_per_task(lookup(rows, table, ["key"], how, salts=salts_for(rows, ["key"])))
+    assert (sum(sizes), digest) == (sum(plain_sizes), plain_digest)
+    assert max(sizes) < max(plain_sizes) / 2
+
+
 def test_the_planning_window_and_the_needed_columns_reach_the_scan(spark, small_data, configure):
-    configure({"spark.sql.maxMetadataStringLength": "1000"})
-    plan = physical_plan(capacity.capacity_rollup(spark, small_data))
-    (scan,) = [line for line in plan.splitlines() if "bookings.parquet" in line]
+    scan, columns = bookings_scan(capacity.capacity_rollup(spark, small_data), configure)
     assert "GreaterThanOrEqual(booking_date,2025-07-01)" in scan
-    assert re.findall(r"(\w+):", scan.split("ReadSchema: ")[1]) == [
-        "user_id",
-        "booking_date",
-        "total_hours",
-    ]
+    assert columns == ["user_id", "booking_date", "total_hours"]
 
 
-def test_bookings_are_scanned_once_for_a_point_in_time_lookup(spark, small_data, configure):
-    configure({**NO_BROADCAST, "spark.sql.maxMetadataStringLength": "1000"})
-    for job in (bookings.hours_by_department_as_of, bookings.client_labor_cost):
-        assert physical_plan(job(spark, small_data)).count("bookings.parquet") == 1
+def test_a_salted_lookup_scans_the_bookings_once_and_narrowly(
+    spark, messy_data, configure, low_skew_limits
+):
+    configure(NO_BROADCAST)
+    scan, columns = bookings_scan(bookings.client_labor_cost(spark, messy_data), configure)
+    assert "GreaterThan(incurred_hours,0.00)" in scan
+    assert columns == ["user_id", "client", "booking_date", "incurred_hours"]
 
 
 def test_salary_rows_are_not_shuffled_to_find_their_band(spark, large_data):

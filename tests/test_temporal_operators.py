@@ -19,7 +19,7 @@ from crewledger.operators.intervals import (
 from crewledger.operators.ordered import max_before, previous_row
 from tests.building import day, frame, rows_of
 
-pytestmark = pytest.mark.usefixtures("tiny_pages")
+pytestmark = pytest.mark.usefixtures("low_skew_limits")
 
 NAMES = ("a", "b", "c", "hot")
 KEYS = st.sampled_from([*["hot"] * 4, *NAMES, None])
