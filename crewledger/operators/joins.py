@@ -68,15 +68,21 @@ def flag_known_key(
     return lookup(rows, known, on, salts=salts).withColumn(flag, is_true(F.col(flag)))
 
 
-def semi_join_any(rows: DataFrame, keys: DataFrame, on_any: Sequence[str]) -> DataFrame:
+def semi_join_any(
+    rows: DataFrame, keys: DataFrame, on_any: Sequence[str], *, salted: bool = False
+) -> DataFrame:
     """Keep a row, once, if any of the columns ``on_any`` has a value that ``keys`` has there too.
 
     An ``OR`` in the join condition would compare all pairs, so each column gets an equality join.
+
+    Args:
+        salted: Count the rows' values first, and spread out the hottest.
     """
     flags = {column: f"_known_{column}" for column in on_any}
     flagged = rows
     for column, flag in flags.items():
-        flagged = flag_known_key(flagged, keys, [column], flag, salts_for(rows, [column]))
+        salts = salts_for(rows, [column]) if salted else None
+        flagged = flag_known_key(flagged, keys, [column], flag, salts)
     return flagged.filter(F.array_contains(F.array(*flags.values()), True)).drop(*flags.values())
 
 

@@ -55,9 +55,11 @@ def taken_leave(leave: DataFrame) -> DataFrame:
     return typed_leave(leave.filter((F.col("used") > 0) | (F.col("scheduled") > 0)))
 
 
-def of_leaders(leave: DataFrame, users: DataFrame | None) -> DataFrame:
+def of_leaders(leave: DataFrame, users: DataFrame | None, *, salted: bool = False) -> DataFrame:
     """The records that belong to some leader, each once. Without a user table, all of them."""
-    return leave if users is None else semi_join_any(leave, _identities(users), _IDENTIFIERS)
+    if users is None:
+        return leave
+    return semi_join_any(leave, _identities(users), _IDENTIFIERS, salted=salted)
 
 
 def leave_by_month(leave: DataFrame, window: MonthWindow) -> DataFrame:
@@ -81,7 +83,7 @@ def trailing_window(leave: DataFrame, users: DataFrame | None, as_of: date) -> M
 
 def leave_detail(leave: DataFrame, users: DataFrame | None) -> DataFrame:
     """The leave that leaders took or scheduled, with real dates and a category."""
-    return of_leaders(taken_leave(leave), users).select(
+    return of_leaders(taken_leave(leave), users, salted=True).select(
         "row_id",
         "full_name",
         "first_name",
