@@ -32,7 +32,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
-        # On tiny tables the time goes into compiling code, so let all queries share it.
+        # On tiny tables the time goes into compiling code and clearing memory pages.
+        "spark.buffer.pageSize": "2m",
         "spark.sql.artifact.isolation.enabled": "false",
     }
     session = build_session("crewledger-tests", options)
