@@ -21,7 +21,10 @@ def booked_hours_forecast(
     output: str | None = None,
     cutoff: date = date(2025, 3, 1),
 ) -> DataFrame:
-    """Forecast each leader's hours for four months from the cutoff's, beside what was booked."""
+    """Forecast each leader's hours for four months, beside what was actually booked.
+
+    The forecast begins with the month of ``cutoff`` and learns only from the months before it.
+    """
     tables = read_tables(spark, data_dir, "bookings", "staff_users")
     compared = booked_hours.backtest(*tables, months_forward(cutoff))
     stored = publish(compared, output, "booked_hours_forecast")

@@ -4,14 +4,11 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crewledger.functions.dates import add_months, month_of
 from crewledger.functions.numbers import total
-from crewledger.operators.headers import MissingColumnsError
 from crewledger.operators.profiling import content_size
 from crewledger.operators.unions import stack
 from crewledger.rules import DEFAULT_AS_OF
@@ -20,7 +17,7 @@ from crewledger.sources.csv_files import read_csv
 from crewledger.sources.filesystem import child, exists, list_names
 from crewledger.sources.keyed import KeyedTable
 from crewledger.sources.schemas import schema_of
-from crewledger.sources.tables import output_folder, output_table, publish, read_table
+from crewledger.sources.tables import READ_ERRORS, output_folder, output_table, publish, read_table
 
 log = logging.getLogger(__name__)
 
@@ -62,7 +59,7 @@ def source_files_load(
             return (name, "missing", 0, 0, 0)
         try:
             stored = publish(read_csv(spark, path, schemas[name]), folder, name)
-        except (MissingColumnsError, PySparkException, Py4JJavaError) as error:
+        except READ_ERRORS as error:
             log.error("could not load %s: %s", path, error)
             return (name, "failed", 0, 0, 0)
         return (name, "loaded", *content_size(stored).first())

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
-from crewledger.operators.skew import hot_keys
+from crewledger.operators.skew import broadcast_if_small, hot_keys
 
 # A hot key is cut into chunks of at most 2**CHUNK_BITS rows.
 CHUNK_BITS = 15
@@ -34,7 +34,7 @@ def max_before(
     ranges = [F.shiftright("row_id", 2 * CHUNK_BITS), F.shiftright("row_id", CHUNK_BITS)]
     cuts = [*map(F.col, days), *ranges]
     chunk = {f"_cut{depth}": F.when(F.col("_is_hot"), cut) for depth, cut in enumerate(cuts)}
-    chunked = lookup(rows, hot, by).withColumns({**chunk, "_value": value})
+    chunked = lookup(rows, broadcast_if_small(hot), by).withColumns({**chunk, "_value": value})
     carried = _max_of_earlier_chunks(chunked.filter("_is_hot"), by, list(chunk))
     return (
         chunked.withColumn("_inside", F.max("_value").over(_earlier([*by, *chunk], order)))

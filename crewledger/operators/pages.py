@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.operators.joins import lookup
-from crewledger.operators.skew import hot_keys, salts_for
+from crewledger.operators.skew import broadcast_if_small, hot_keys, salts_for
 from crewledger.sources.workspace import materialize
 
 # The most rows of a key that are ever gathered into one array.
@@ -55,7 +55,7 @@ class Pages:
         pages = self.numbered.select(*self.by, "_number", F.col(self.name).alias("_page"))
         asking = rows.withColumn("_number", _page_number(self.name, F.col(at)))
         return (
-            lookup(asking, pages, [*self.by, "_number"])
+            lookup(asking, broadcast_if_small(pages), [*self.by, "_number"])
             .withColumn(self.name, F.coalesce(self.name, "_page"))
             .drop("_number", "_page", _layout(self.name))
         )
@@ -95,15 +95,16 @@ def paginate(
     page_days = F.least(F.floor(F.datediff(last, first) / F.count("*")) + 1, F.lit(PAGE_DAYS))
     layout = F.struct(first.alias("first"), last.alias("last"), page_days.alias("days"))
     hot = hot_keys(history, by, PAGE_ROWS, layout.alias(_layout(name)))
-    ordinary = history if hot is None else lookup(history, hot, by, "left_anti")
-    whole = ordinary.groupBy(*by).agg(F.collect_list(entry).alias(name))
+    page = F.collect_list(entry).alias(name)
     if hot is None:
-        return Pages(name, by, whole, None)
+        return Pages(name, by, history.groupBy(*by).agg(page), None)
 
+    listed = broadcast_if_small(hot)
+    whole = lookup(history, listed, by, "left_anti").groupBy(*by).agg(page)
     since, until = F.col("valid_from"), F.coalesce("valid_to", f"{_layout(name)}.last")
     numbers = F.sequence(_page_number(name, since), _page_number(name, until))
     numbered = (
-        lookup(condense(lookup(history, hot, by, "left_semi")), hot, by, "inner")
+        lookup(condense(lookup(history, listed, by, "left_semi")), listed, by, "inner")
         .withColumn("_number", F.explode(numbers))
         .groupBy(*by, _layout(name), "_number")
         .agg(F.collect_list("entry").alias(name))

@@ -14,6 +14,7 @@ from crewledger.sources.workspace import materialize
 
 ROWS_PER_SALT = 50_000
 SMALL_INPUT_BYTES = 8 * 2**20
+_BROADCAST_FILE_BYTES = 2 * 2**20
 
 # These bound the extra copies that salting makes of a lookup table's rows.
 _MOST_SALTED_KEYS = 32
@@ -26,20 +27,29 @@ def hot_keys(
     """The keys with more than so many rows, with some aggregates; ``None`` if there are none.
 
     This counts the keys at once, so that a plan carries no steps for skew that does not exist. The
-    list is stored, which gives Spark its true size to decide a broadcast on.
+    list is stored, so its true size is known when it comes to broadcasting it.
     """
     counted = rows.groupBy(*by).agg(F.count("*").alias("_rows"), *details)
     found = counted.filter(F.col("_rows") > more_than).drop("_rows")
     return None if found.isEmpty() else materialize(found, "hot-keys")
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark a lookup table for broadcast if the files that it comes from are small.
+
+    This is for joins that a shuffle would skew by their nature, such as with a list of hot keys.
+    A larger table is left to Spark, which shuffles it if it has to.
+    """
+    return F.broadcast(rows) if _reads_less_than(rows, _BROADCAST_FILE_BYTES) else rows
+
+
 def salts_for(rows: DataFrame, by: Sequence[str]) -> dict[int, int]:
     """Over how many salts a join should spread each of the hottest keys, by the key's hash.
 
     Salting changes only which task gets a row, so keys left off the list are joined correctly too.
     A stream cannot be counted in advance, and a small input is not worth counting.
     """
-    if rows.isStreaming or _is_small(rows):
+    if rows.isStreaming or _reads_less_than(rows, SMALL_INPUT_BYTES):
         return {}
     counted = rows.groupBy(F.xxhash64(*by)).count().filter(F.col("count") > ROWS_PER_SALT)
     hottest = counted.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
@@ -56,7 +66,7 @@ def every_salt(key_hash: Column, salts: Mapping[int, int]) -> Column:
     return F.explode(F.sequence(F.lit(0), or_zero(from_mapping(key_hash, salts) - 1)))
 
 
-def _is_small(rows: DataFrame) -> bool:
+def _reads_less_than(rows: DataFrame, limit_bytes: int) -> bool:
     files = rows.inputFiles()
     running_total = accumulate(file_size(rows.sparkSession, path) for path in files)
-    return bool(files) and all(size < SMALL_INPUT_BYTES for size in running_total)
+    return bool(files) and all(size < limit_bytes for size in running_total)

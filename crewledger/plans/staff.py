@@ -81,14 +81,16 @@ def enriched_leaders(users: DataFrame, snapshot: DataFrame | None) -> DataFrame:
     A leader whom the snapshot lacks gets nulls rather than the stale values. If the snapshot is
     absent or unusable, the leaders are returned as they are.
     """
+    chosen = leaders(users)
     if snapshot is None:
-        return leaders(users)
+        return chosen
     try:
+        email = resolve_headers(users.columns, {"email": SNAPSHOT_HEADERS["email"]})["email"]
         units = current_org_units(snapshot).drop("row_id")
     except MissingColumnsError as error:
-        log.warning("skipping the org units, as the snapshot has %s", error)
-        return leaders(users)
-    cleaned = leaders(users).withColumn("email", clean_email("email"))
+        log.warning("skipping the org units because of %s", error)
+        return chosen
+    cleaned = chosen.withColumnRenamed(email, "email").withColumn("email", clean_email("email"))
     return override_attributes(cleaned, units, ["email"], stale=list(ORG_COLUMNS))
 
 

@@ -8,8 +8,11 @@ import logging
 from collections.abc import Mapping
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.operators.headers import MissingColumnsError
 from crewledger.session import run_concurrently, small_table
 from crewledger.sources.csv_files import read_csv
 from crewledger.sources.filesystem import child, exists
@@ -20,6 +23,9 @@ from crewledger.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
 
+# What a source raises when it is there but broken.
+READ_ERRORS = (MissingColumnsError, PySparkException, Py4JJavaError)
+
 _CATALOG = "catalog:"
 
 
@@ -57,18 +63,21 @@ def read_calendars(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 
 def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
-    """The named table, or ``None`` and a warning if it is missing."""
+    """The named table, or ``None`` and a warning if it is missing. A broken one still fails."""
     try:
         return read_table(spark, data_dir, name)
     except MissingTableError as error:
-        log.warning("%s; carrying on without it", error)
+        log.warning("carrying on without %s: %s", name, error)
         return None
 
 
 def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named source table, or an empty one and a warning if it is missing."""
-    rows = read_if_present(spark, data_dir, name)
-    return small_table(spark, [], schema_of(name)) if rows is None else rows
+    """The named source table, or an empty one and a warning if it is missing or will not open."""
+    try:
+        return read_table(spark, data_dir, name)
+    except (MissingTableError, *READ_ERRORS) as error:
+        log.warning("carrying on without %s: %s", name, error)
+        return small_table(spark, [], schema_of(name))
 
 
 def output_folder(spark: SparkSession, output: str | None) -> str:

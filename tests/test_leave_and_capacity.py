@@ -171,6 +171,8 @@ def booked(tmp_path) -> str:
 def test_the_board_needs_neither_leave_nor_sales_and_a_refresh_replaces_it(
     spark, booked, tmp_path, reports
 ):
+    # A deliberately corrupted file, made up for this test.
+    (tmp_path / "in" / "opportunities.parquet").write_text("half an upload")
     output = str(tmp_path / "out")
     board = capacity_jobs.capacity_board(spark, booked, output=output)
     assert rows_of(board, "booked_hours", "utilization_pct", "leave_days_used") == [
@@ -179,7 +181,7 @@ def test_the_board_needs_neither_leave_nor_sales_and_a_refresh_replaces_it(
         (0, None, 0),
         (0, None, 0),
     ]
-    assert "no table leave_records" in reports.text and "no table opportunities" in reports.text
+    assert "no table leave_records" in reports.text and "without opportunities" in reports.text
 
     capacity_jobs.capacity_board(spark, booked, output=output, as_of=date(2025, 12, 24))
     months = rows_of(read_table(spark, output, "capacity_board"), "month")

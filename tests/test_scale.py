@@ -136,6 +136,11 @@ def test_a_salted_lookup_scans_the_bookings_once_and_narrowly(
     assert columns == ["user_id", "client", "booking_date", "incurred_hours"]
 
 
-def test_salary_rows_are_not_shuffled_to_find_their_band(spark, large_data):
-    plan = physical_plan(compensation.band_by_title_list(spark, large_data))
-    assert plan.count("BroadcastHashJoin") == 2 and "SortMergeJoin" not in plan
+def test_the_pay_scale_is_broadcast_only_while_small(spark, small_data, configure, monkeypatch):
+    configure(NO_BROADCAST)
+    broadcast = compensation.band_by_title_list(spark, small_data)
+    monkeypatch.setattr("crewledger.operators.skew._BROADCAST_FILE_BYTES", 100)
+    shuffled = compensation.band_by_title_list(spark, small_data)
+    assert "SortMergeJoin" not in physical_plan(broadcast)
+    assert "Broadcast" not in physical_plan(shuffled)
+    assert rows_of(shuffled) == rows_of(broadcast)
