@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame
 from crewledger.functions.dates import utc_now
 from crewledger.jobs import all_jobs
 from crewledger.session import build_session
+from crewledger.sources.exports import FORMATS, write_snapshot
+from crewledger.sources.filesystem import child
 from crewledger.sources.tables import MissingTableError, publish
 from crewledger.sources.workspace import temporary_tables
 
@@ -52,6 +54,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument(
             "--output", required="output" in parameters, help="the folder to store results in"
         )
+        command.add_argument("--export", choices=FORMATS, help="also export the result, dated")
         for key, parameter in parameters.items():
             if dataclasses.is_dataclass(parameter.default):
                 for field in dataclasses.fields(parameter.default):
@@ -64,7 +67,10 @@ def build_parser() -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one job and show its first rows. The status is 2 for bad options or a missing input."""
-    options = vars(build_parser().parse_args(arguments))
+    parser = build_parser()
+    options = vars(parser.parse_args(arguments))
+    if options["export"] and not options["output"]:
+        parser.error("--export needs --output")
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("crewledger").setLevel(logging.INFO)
 
@@ -80,6 +86,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
             return 2
         if options["output"] and "output" not in keywords:
             result = publish(result, options["output"], name)
+        if options["export"] and not options.get("dry_run"):
+            folder, run_time = child(options["output"], "exports"), options.get("run_time")
+            write_snapshot(result, folder, name, run_time or utc_now(), options["export"])
         result.show(truncate=200)
     return 0
 

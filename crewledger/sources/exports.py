@@ -7,7 +7,9 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from crewledger.functions.columns import header
 from crewledger.session import run_concurrently, small_table
 from crewledger.sources import csv_files
 from crewledger.sources.filesystem import child
@@ -45,8 +47,14 @@ def check_format(file_format: str) -> None:
 
 
 def export(rows: DataFrame, path: str, file_format: str = "csv") -> Export:
-    """Write rows to a new folder of part files, counting them on the way."""
+    """Write rows to a new folder of part files, counting them on the way.
+
+    CSV has no lists, so there a list is written as JSON text.
+    """
     check_format(file_format)
+    lists = [field.name for field in rows.schema if isinstance(field.dataType, ArrayType)]
+    if lists and file_format == "csv":
+        rows = rows.withColumns({name: F.to_json(header(name)) for name in lists})
     written = Observation()
     counted = rows.observe(written, F.count("*").alias("rows"))
     dialect = _WRITE_OPTIONS[file_format]

@@ -20,10 +20,21 @@ RUN_TIME = datetime(2025, 7, 1)
 SIGN_IN = {"DB_USER": "tester", "DB_PASSWORD": "not-a-secret"}
 
 
-def test_every_job_is_a_command():
+def test_every_job_is_a_documented_command():
     parser = cli.build_parser()
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     for name in all_jobs():
         assert parser.parse_args([name, "--input", "in", "--output", "out"]).job == name
+        assert f"`{name}`" in listing
+
+
+def test_any_result_can_be_exported(spark, messy_data, tmp_path):
+    arguments = ["--input", messy_data, "--output", str(tmp_path), "--export", "csv"]
+    assert cli.main(["salary_bands_typed", *arguments]) == 0
+    (exported,) = (tmp_path / "exports").glob("salary_bands_typed_*.csv")
+    titles = rows_of(read_csv(spark, str(exported)), "titles")
+    assert len(titles) == len(query(messy_data, "SELECT * FROM salary_bands"))
+    assert ('["ANALYST","LEAD"]',) in titles
 
 
 def test_a_report_is_published_when_an_output_is_named(spark, messy_data, tmp_path):
