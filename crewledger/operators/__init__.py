@@ -1,6 +1,6 @@
 """DataFrame operators that know nothing about people or pay.
 
-They are written for tables in which one key may hold a third of all rows. A window only ever sees
-a group whose size is bounded, usually by reducing a key to one row per calendar day first, and
-every join has the shape that lets adaptive execution split a hot partition.
+They are written for tables in which one key may hold a third of all rows. A window or an array
+only ever holds a group of bounded size, usually by reducing a hot key to one row per calendar day
+first, and joins on unreduced rows can be salted and split by adaptive execution.
 """

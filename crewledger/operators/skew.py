@@ -2,18 +2,19 @@
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import from_mapping
 from crewledger.functions.numbers import or_zero
-from crewledger.sources.filesystem import file_size
+from crewledger.sources.filesystem import reads_less_than
 from crewledger.sources.workspace import materialize
 
 ROWS_PER_SALT = 50_000
 SMALL_INPUT_BYTES = 8 * 2**20
+
+# Well below Spark's own threshold, since lookup tables compress unusually well.
 _BROADCAST_FILE_BYTES = 2 * 2**20
 
 # These bound the extra copies that salting makes of a lookup table's rows.
@@ -40,7 +41,7 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     This is for joins that a shuffle would skew by their nature, such as with a list of hot keys.
     A larger table is left to Spark, which shuffles it if it has to.
     """
-    return F.broadcast(rows) if _reads_less_than(rows, _BROADCAST_FILE_BYTES) else rows
+    return F.broadcast(rows) if reads_less_than(rows, _BROADCAST_FILE_BYTES) else rows
 
 
 def salts_for(rows: DataFrame, by: Sequence[str]) -> dict[int, int]:
@@ -49,7 +50,7 @@ def salts_for(rows: DataFrame, by: Sequence[str]) -> dict[int, int]:
     Salting changes only which task gets a row, so keys left off the list are joined correctly too.
     A stream cannot be counted in advance, and a small input is not worth counting.
     """
-    if rows.isStreaming or _reads_less_than(rows, SMALL_INPUT_BYTES):
+    if rows.isStreaming or reads_less_than(rows, SMALL_INPUT_BYTES):
         return {}
     counted = rows.groupBy(F.xxhash64(*by)).count().filter(F.col("count") > ROWS_PER_SALT)
     hottest = counted.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
@@ -64,9 +65,3 @@ def one_salt(key_hash: Column, salts: Mapping[int, int]) -> Column:
 def every_salt(key_hash: Column, salts: Mapping[int, int]) -> Column:
     """Repeat a row for each salt of its key."""
     return F.explode(F.sequence(F.lit(0), or_zero(from_mapping(key_hash, salts) - 1)))
-
-
-def _reads_less_than(rows: DataFrame, limit_bytes: int) -> bool:
-    files = rows.inputFiles()
-    running_total = accumulate(file_size(rows.sparkSession, path) for path in files)
-    return bool(files) and all(size < limit_bytes for size in running_total)

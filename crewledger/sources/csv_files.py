@@ -2,7 +2,6 @@
 
 import csv
 import io
-import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,8 +9,6 @@ from pyspark.sql.types import StringType, StructType
 
 from crewledger.operators.headers import MissingColumnsError, conform_to_schema, header_words
 
-log = logging.getLogger(__name__)
-
 _DIALECT = {"header": True, "escape": '"'}
 WRITE_OPTIONS = {
     **_DIALECT,

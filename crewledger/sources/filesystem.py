@@ -4,7 +4,7 @@ from urllib.parse import unquote
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -18,10 +18,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def file_size(spark: SparkSession, uri: str) -> int:
-    """The length in bytes of one of a DataFrame's ``inputFiles``."""
-    system, location = resolve(spark, unquote(uri))
-    return system.getFileStatus(location).getLen()
+def reads_less_than(rows: DataFrame, limit_bytes: int) -> bool:
+    """Whether the rows come from files, and those are together smaller than the limit.
+
+    The file list stays in the JVM and is left at the limit, so a huge table costs one look-up.
+    """
+    size = 0
+    for uri in rows._jdf.inputFiles():
+        system, location = resolve(rows.sparkSession, unquote(uri))
+        size += system.getFileStatus(location).getLen()
+        if size >= limit_bytes:
+            return False
+    return size > 0
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -1,5 +1,6 @@
 """Leave and capacity rules on cases worked out by hand, and runs with an input missing."""
 
+from collections import Counter
 from datetime import date, datetime
 
 import pytest
@@ -7,6 +8,7 @@ import pytest
 from crewledger.jobs import bookings as booking_jobs
 from crewledger.jobs import capacity as capacity_jobs
 from crewledger.jobs import leave as leave_jobs
+from crewledger.jobs import people as people_jobs
 from crewledger.operators.months import months_forward
 from crewledger.plans import leave, staff
 from crewledger.plans.capacity import AlertThresholds
@@ -152,6 +154,15 @@ def test_roster_numbers_are_padded_but_never_cut(table):
     assert numbers == [("EMP-000042",), ("EMP-12345678",)]
 
 
+def test_the_leader_sample_is_three_in_ten_of_every_role(spark, large_data):
+    leaders = rows_of(staff.leaders(read_table(spark, large_data, "staff_users")), "id", "role")
+    drawn = rows_of(people_jobs.leader_sample(spark, large_data), "id", "role")
+    assert len(set(drawn) & set(leaders)) == len(drawn) == len(leaders) * 3 // 10
+    by_role = Counter(role for _, role in drawn)
+    for role, size in Counter(role for _, role in leaders).items():
+        assert abs(by_role[role] - 0.3 * size) < 3 * size**0.5
+
+
 @pytest.fixture
 def booked(tmp_path) -> str:
     return write_tables(

@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from crewledger.functions.dates import add_months
 from crewledger.jobs import forecasts
 from crewledger.models import booked_hours, salary, win_probability
+from crewledger.models.constraints import resource_constraints
 from crewledger.operators.months import months_forward
-from crewledger.sources.tables import read_table, read_tables
+from crewledger.plans.calendars import working_hours
+from crewledger.plans.capacity import leader_months
+from crewledger.sources.tables import read_calendars, read_table, read_tables
 from tests.building import rows_of, write_tables
 from tests.comparing import assert_same_rows
 
@@ -130,3 +133,16 @@ def test_leave_commitments_and_likely_sales_each_make_a_team_short(spark, tmp_pa
         (october, 1, 0, 0, "short"),
     ]
     assert rows_of(outlook, "shortfall_hours")[-1] == (70,)
+
+
+def test_forecast_demand_is_close_to_what_teams_went_on_to_book(spark, large_data):
+    names = ("bookings", "staff_users", "leave_records", "opportunities")
+    bookings, users, leave, sales = read_tables(spark, large_data, *names)
+    hours, window = working_hours(read_calendars(spark, large_data)), months_forward(CUTOFF)
+    known = bookings.filter(F.col("booking_date") < CUTOFF)
+    outlook = resource_constraints(known, users, leave, sales, hours, window).collect()
+
+    teams = leader_months(bookings, users, hours, window).groupBy("sales_region", "role", "month")
+    booked = {row[:3]: float(row[3]) for row in teams.sum("booked_hours").collect()}
+    errors = [abs(team.forecast_hours / booked[team[:3]] - 1) for team in outlook]
+    assert len(errors) == len(booked) and median(errors) < 0.15
