@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from crewledger.jobs import bookings, capacity, compensation
+from crewledger.jobs import all_jobs, bookings, capacity, compensation
 from crewledger.operators.asof import asof_neighbors, change_pages
 from crewledger.operators.intervals import cover_count, interval_lookup, interval_pages, winner
 from crewledger.operators.joins import lookup
@@ -121,6 +121,15 @@ def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, configure,
     assert max(sizes) < max(plain_sizes) / 2
 
 
+@pytest.mark.parametrize("name", ["hours_by_department_as_of", "person_identity_clusters"])
+def test_a_result_survives_the_loss_of_all_shuffle_output(spark, messy_data, low_skew_limits, name):
+    result = all_jobs()[name](spark, messy_data)
+    before = rows_of(result)
+    environment = getattr(spark._jvm, "org.apache.spark.SparkEnv").get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert rows_of(result) == before
+
+
 def test_the_planning_window_and_the_needed_columns_reach_the_scan(spark, small_data, configure):
     scan, columns = bookings_scan(capacity.capacity_rollup(spark, small_data), configure)
     assert "GreaterThanOrEqual(booking_date,2025-07-01)" in scan
