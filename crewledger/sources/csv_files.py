@@ -3,11 +3,13 @@
 import csv
 import io
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from crewledger.functions.numbers import or_zero
 from crewledger.operators.headers import MissingColumnsError, conform_to_schema, header_words
+from crewledger.sources.filesystem import is_file, reads_less_than
 
 _DIALECT = {"header": True, "escape": '"'}
 WRITE_OPTIONS = {
@@ -16,9 +18,12 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
 }
-# Quoted line breaks make a file unsplittable, so a large export should come as many part files.
 READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
 
+# Spark gives a file that may hold quoted line breaks to a single task. From this size on, a source
+# that comes as one file is worth a shuffle to read it in parallel.
+LARGE_FILE_BYTES = 512 * 2**20
+
 _MOST_HEADER_LINES = 100
 # ``monotonically_increasing_id`` counts a task's rows in this many low bits.
 _ROW_BITS = 33
@@ -30,7 +35,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
     With a schema, the columns are those of ``conform_to_schema``, and a missing ``row_id`` follows
     file order. A value that does not fit its type fails the read rather than turning into null.
     """
-    headers, record_end = _read_header(spark, path)
+    lines = spark.read.text(path, lineSep="\n")
+    headers, record_end = _read_header(lines)
     reader = spark.read.options(**READ_OPTIONS, lineSep=record_end)
     if schema is None:
         return reader.csv(path)
@@ -46,14 +52,18 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
             layout.add(name, types.get(key, StringType()))
         else:
             layout.add(f"_c{position}", StringType())
+
+    if is_file(spark, path) and not reads_less_than(lines, LARGE_FILE_BYTES):
+        rows = _read_in_blocks(lines, layout, record_end)
+        return conform_to_schema(rows, schema, lambda: F.col("_position"))
     rows = reader.csv(path, layout, enforceSchema=layout.names != headers)
     return conform_to_schema(rows, schema, lambda: _position_in_files(rows))
 
 
-def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
+def _read_header(lines: DataFrame) -> tuple[list[str], str]:
     """The header cells, and the line ending after them, which one inside quotes may differ from."""
     text = ""
-    for line in spark.read.text(path, lineSep="\n").head(_MOST_HEADER_LINES):
+    for line in lines.head(_MOST_HEADER_LINES):
         text += line.value + "\n"
         if text.count('"') % 2 == 0:
             break
@@ -61,8 +71,65 @@ def _read_header(spark: SparkSession, path: str) -> tuple[list[str], str]:
     return cells, "\r\n" if text.endswith("\r\n") else "\n"
 
 
+def _read_in_blocks(lines: DataFrame, layout: StructType, record_end: str) -> DataFrame:
+    """The rows of one large file, with their position as ``_position``."""
+    text = F.regexp_replace("text", r"\r\z", "") if record_end == "\r\n" else F.col("text")
+    cells = F.from_csv(text, F.lit(layout.toDDL()), {"escape": '"', "mode": "FAILFAST"})
+    return (
+        _numbered_records(lines)
+        .filter((F.col("number") > 0) & (text != ""))
+        .select(cells.alias("cells"), F.col("number").alias("_position"))
+        .select("cells.*", "_position")
+    )
+
+
 def _position_in_files(rows: DataFrame) -> Column:
     """A number that rises with the part file's name and along the file, which one task reads."""
     names = sorted(path.rsplit("/", 1)[1] for path in rows.inputFiles())
     part = F.array_position(F.lit(names), F.col("_metadata.file_name")) - 1
     return F.shiftleft(part, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS + 1
+
+
+def _numbered_records(lines: DataFrame) -> DataFrame:
+    """Each record's ``text`` and ``number``, from the lines of one file that is read in blocks.
+
+    A line ends a record if the file has had an even number of quotes so far. Every block counts
+    its records for both ways in which it might begin, and a running sum over the blocks tells which
+    count applies. Only the lines of records with a line break are then grouped.
+    """
+    in_block = Window.partitionBy("block").orderBy("line")
+    unquoted, is_even = F.replace("value", F.lit('"')), F.col("quotes_so_far") % 2 == 0
+    scanned = (
+        lines.select(
+            F.col("value").alias("text"),
+            F.col("_metadata.file_block_start").alias("block"),
+            F.monotonically_increasing_id().alias("line"),
+            (F.octet_length("value") - F.octet_length(unquoted)).alias("quotes"),
+        )
+        .withColumn("quotes_so_far", F.sum("quotes").over(in_block))
+        .withColumn("evens", F.count_if(is_even).over(in_block))
+        .withColumn("odds", F.count_if(~is_even).over(in_block))
+    )
+
+    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    everything = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    quotes = F.sum("quotes_so_far")
+    begins_quoted = F.when(
+        quotes.over(everything) % 2 == 1, F.raise_error("the CSV file has an unmatched quote")
+    ).otherwise(or_zero(quotes.over(earlier)) % 2 == 1)
+    ends_so_far = F.when(F.col("begins_quoted"), F.col("odds")).otherwise(F.col("evens"))
+    blocks = (
+        scanned.groupBy("block")
+        .agg(*(F.max(name).alias(name) for name in ("quotes_so_far", "evens", "odds")))
+        .withColumn("begins_quoted", begins_quoted)
+        .select("block", "begins_quoted", or_zero(F.sum(ends_so_far).over(earlier)).alias("before"))
+    )
+
+    ends_record = is_even != F.col("begins_quoted")
+    numbered = scanned.join(blocks, "block").withColumn(
+        "number", F.col("before") + ends_so_far - ends_record.cast("int")
+    )
+    is_whole = ends_record & (F.col("quotes") % 2 == 0)
+    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
+    rejoined = numbered.filter(~is_whole).groupBy("number").agg(F.array_join(pieces, "\n"))
+    return numbered.filter(is_whole).select("number", "text").union(rejoined)

@@ -1,5 +1,7 @@
 """Stored tables: loading, versions, upserts and archives, including stopped and repeated runs."""
 
+import csv
+import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -145,6 +147,34 @@ def test_rows_without_ids_are_numbered_in_the_order_of_their_part_files(spark, t
     assert snapshot.select("row_id").distinct().count() == 10
 
 
+@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
+def test_one_large_file_is_read_in_blocks(spark, tmp_path, configure, monkeypatch, record_end):
+    # Deliberately hostile text, made up for this test. One cell is longer than several blocks.
+    chance = random.Random(0)
+    pieces = ["a", "é", " ", '"', "\\", ",", "\n", "\r", "\r\n", "plain words"]
+    cells = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) or None for _ in range(4000)]
+    cells[1001] = 'long "\n' * 1000
+    rows = list(zip(cells[::2], cells[1::2]))
+    with (tmp_path / "org_snapshot.csv").open("w", newline="", encoding="utf-8") as file:
+        csv.writer(file, lineterminator=record_end).writerows([("Work\nEmail", "Dept."), *rows])
+
+    monkeypatch.setattr("crewledger.sources.csv_files.LARGE_FILE_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": "2000"})
+    snapshot = read_table(spark, str(tmp_path), "org_snapshot")
+    assert "FileScan text" in physical_plan(snapshot)
+    assert rows_of(snapshot, "row_id", "work_email", "dept") == [
+        (number, *row) for number, row in enumerate(rows, start=1)
+    ]
+
+
+def test_a_large_file_with_an_unmatched_quote_fails_to_load(spark, tmp_path, monkeypatch, reports):
+    # A deliberately corrupted export, made up for this test.
+    (tmp_path / "org_snapshot.csv").write_text('dept\n"Studio\nFinance\n')
+    monkeypatch.setattr("crewledger.sources.csv_files.LARGE_FILE_BYTES", 1)
+    report = storage.source_files_load(spark, str(tmp_path), sources=["org_snapshot"])
+    assert report.first().status == "failed" and "unmatched quote" in reports.text
+
+
 def test_tables_can_come_from_the_catalog(spark):
     spark.range(4).write.saveAsTable("catalogued")
     assert read_table(spark, "catalog:default", "catalogued").count() == 4
