@@ -90,7 +90,7 @@ def override_attributes(
     rows: DataFrame, authority: DataFrame, on: Sequence[str], stale: Sequence[str]
 ) -> DataFrame:
     """Replace the ``stale`` columns by those of ``authority``. Unmatched rows get nulls."""
-    return lookup(rows.drop(*stale), authority, on)
+    return lookup(rows.drop(*stale), authority, on, salts=salts_for(rows, on))
 
 
 @dataclass(frozen=True)

@@ -30,6 +30,7 @@ from crewledger.operators.months import (
     months_trailing,
 )
 from crewledger.operators.ranking import first_seen, first_sorted, ordered_distinct_list
+from crewledger.operators.skew import salts_for
 from crewledger.operators.unions import union_all
 from crewledger.plans.bookings import with_histories
 from crewledger.plans.staff import full_name, leaders
@@ -205,10 +206,11 @@ def leave_calendar_daily(leave: DataFrame, window: MonthWindow) -> DataFrame:
 def leave_match_audit(leave: DataFrame, users: DataFrame) -> DataFrame:
     """How many leaders each record matches by name and by number, and whether the two agree."""
     identities = _identities(users)
-    audit = flag_known_key(leave, identities, _IDENTIFIERS, "same_leader")
+    hot_pairs = salts_for(leave, _IDENTIFIERS)
+    audit = flag_known_key(leave, identities, _IDENTIFIERS, "same_leader", hot_pairs)
     for column in _IDENTIFIERS:
         counts = identities.groupBy(column).agg(F.count("*").alias(f"by_{column}"))
-        audit = lookup(audit, counts, [column])
+        audit = lookup(audit, counts, [column], salts=salts_for(leave, [column]))
     by_name, by_number = or_zero("by_full_name"), or_zero("by_employee_number")
     kind = (
         F.when(F.col("same_leader"), "both")

@@ -9,6 +9,7 @@ from crewledger.functions.text import categorize, email_key, fold
 from crewledger.operators.intervals import COVER, flatten_intervals, interval_lookup, winner
 from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import max_before
+from crewledger.operators.skew import salts_for
 from crewledger.plans.salaries import EFFECTIVE, EMAIL, salary_rows
 from crewledger.rules import ORG_KINDS, PAY_RULES, PayRules
 
@@ -133,7 +134,8 @@ def salary_cutoff_audit(
     survives = F.col(EFFECTIVE) < cutoff
     untouched = survives & (end < cutoff)
     outcome = F.when(untouched, "kept").when(survives, "capped").otherwise("dropped")
-    affected = lookup(salary_rows(comp), management_cutoffs(assignments, rules), [EMAIL], "inner")
+    salaries, cutoffs = salary_rows(comp), management_cutoffs(assignments, rules)
+    affected = lookup(salaries, cutoffs, [EMAIL], "inner", salts=salts_for(salaries, [EMAIL]))
     return affected.select(
         "row_id",
         EFFECTIVE,

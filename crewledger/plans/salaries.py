@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.text import email_key, employee_key, reads_as
-from crewledger.operators.joins import filter_keys
+from crewledger.operators.joins import lookup
+from crewledger.operators.skew import salts_for
 from crewledger.rules import PAY_RULES, PayRules
 
 EFFECTIVE = "comp_effective_date"
@@ -63,6 +64,6 @@ def only_employees(rows: DataFrame, numbers: DataFrame | Sequence[str] | None) -
     if numbers is None:
         return rows
     if isinstance(numbers, DataFrame):
-        keys = numbers.select(employee_key("employee_number").alias(EMPLOYEE))
-        return filter_keys(rows, keys, [EMPLOYEE])
+        keys = numbers.select(employee_key("employee_number").alias(EMPLOYEE)).distinct()
+        return lookup(rows, keys, [EMPLOYEE], "left_semi", salts=salts_for(rows, [EMPLOYEE]))
     return rows.filter(F.col(EMPLOYEE).isin([number.rstrip(" ").upper() for number in numbers]))

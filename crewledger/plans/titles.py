@@ -15,6 +15,7 @@ from crewledger.operators.asof import asof_match, asof_neighbors
 from crewledger.operators.intervals import merge_runs
 from crewledger.operators.joins import lookup
 from crewledger.operators.ranking import top_per_group
+from crewledger.operators.skew import salts_for
 from crewledger.plans.salaries import EFFECTIVE, EMPLOYEE, salary_rows, scope_comp
 from crewledger.rules import PAY_RULES, TITLE_ABBREVIATIONS, PayRules
 
@@ -143,9 +144,10 @@ def unresolved_titles(comp: DataFrame, titles: DataFrame, rules: PayRules = PAY_
             F.min(F.when(F.col("title").isNotNull(), F.col("day"))).alias("first_title_date"),
         )
     )
+    salaries = scope_comp(comp, rules, or_active=True)
     wait = F.datediff("first_title_date", EFFECTIVE)
     return (
-        lookup(scope_comp(comp, rules, or_active=True), history, [EMPLOYEE])
+        lookup(salaries, history, [EMPLOYEE], salts=salts_for(salaries, [EMPLOYEE]))
         .filter(wait.isNull() | (wait > rules.title_tolerance_days))
         .select(
             "row_id",
