@@ -1,0 +1,40 @@
+"""Running totals over a whole table, without ever putting it into one task."""
+
+from collections.abc import Iterable, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from crewledger.functions.columns import ColumnOrName
+from crewledger.sources.workspace import materialize
+
+
+def total_before(
+    rows: DataFrame, order: Sequence[ColumnOrName], value: Column, name: str
+) -> DataFrame:
+    """Add the column ``name``: the sum of an integer ``value`` over all earlier rows.
+
+    The rows are cut into even ranges of ``order``, so a hot leading key spans many tasks. Each
+    range is summed alone and then raised by the total of the ranges before it; only those totals,
+    one per task, are collected. Rows that tie in ``order`` follow each other in any order. Finding
+    the ranges reads ``rows`` twice, so store them first if they are costly.
+    """
+    ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged, "ranges")
+    starts = range_starts(ranged, "_range", value)
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    before = long_array(starts)[F.col("_range")] + F.sum(value).over(so_far) - value
+    return ranged.repartitionById(len(starts), "_range").withColumn(name, before).drop("_range")
+
+
+def range_starts(rows: DataFrame, task: str, value: Column) -> list[int]:
+    """By the number in the column ``task``: the sum of ``value`` over all lower numbers."""
+    totals = dict(rows.groupBy(task).agg(F.sum(value)).collect())
+    earlier = (totals.get(number, 0) for number in range(max(totals, default=0)))
+    return list(accumulate(earlier, initial=0))
+
+
+def long_array(values: Iterable[int]) -> Column:
+    """A constant array of at least one number, sent to the JVM in a single call."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast("array<long>")
