@@ -1,24 +1,21 @@
 """Bringing columns with hand-written headers to canonical names and types."""
 
-import logging
 import re
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql.types import StringType
 
 from crewledger.functions.columns import header
 from crewledger.functions.dates import DateFormat, parse_date
 
-log = logging.getLogger(__name__)
-
 
 class MissingColumnsError(ValueError):
     """A table has none of the accepted headers for some required columns."""
 
-    def __init__(self, missing: Sequence[str]):
-        super().__init__(f"missing columns: {', '.join(missing)}")
+    def __init__(self, missing: Sequence[str], table: str = "the table"):
+        super().__init__(f"{table} is missing columns: {', '.join(missing)}")
         self.missing = list(missing)
 
 
@@ -30,14 +27,8 @@ def header_words(name: str) -> str:
     return " ".join(re.findall(r"[^\W_]+", name.replace("\\n", " ").lower()))
 
 
-def resolve_headers(
-    headers: Iterable[str], aliases: Mapping[str, Sequence[str]]
-) -> dict[str, str]:
-    """Map each canonical name to the header of its first alias that is present.
-
-    Raises:
-        MissingColumnsError: No alias of some name is present.
-    """
+def find_headers(headers: Iterable[str], aliases: Mapping[str, Sequence[str]]) -> dict[str, str]:
+    """Map each canonical name to the header of its first alias that is present, if any is."""
     present: dict[str, str] = {}
     for name in headers:
         present.setdefault(header_words(name), name)
@@ -45,9 +36,21 @@ def resolve_headers(
         name: [present[words] for words in map(header_words, choices) if words in present]
         for name, choices in aliases.items()
     }
-    if missing := [name for name, matches in found.items() if not matches]:
+    return {name: matches[0] for name, matches in found.items() if matches}
+
+
+def resolve_headers(
+    headers: Iterable[str], aliases: Mapping[str, Sequence[str]]
+) -> dict[str, str]:
+    """``find_headers`` for names that must all be there.
+
+    Raises:
+        MissingColumnsError: No alias of some name is present.
+    """
+    found = find_headers(headers, aliases)
+    if missing := [name for name in aliases if name not in found]:
         raise MissingColumnsError(missing)
-    return {name: matches[0] for name, matches in found.items()}
+    return found
 
 
 def conform(rows: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
@@ -56,34 +59,6 @@ def conform(rows: DataFrame, aliases: Mapping[str, Sequence[str]]) -> DataFrame:
     return rows.select(*(header(source).alias(name) for name, source in found.items()))
 
 
-def conform_to_schema(
-    rows: DataFrame, schema: StructType, row_id: Callable[[], Column]
-) -> DataFrame:
-    """Select a schema's columns in its types, finding them by the words of their headers.
-
-    A nullable column that the table lacks reads as null, with a warning.
-
-    Args:
-        row_id: Gives the expression that numbers the rows, if the table has no ``row_id``.
-
-    Raises:
-        MissingColumnsError: The table lacks all columns, or one that may not be null.
-    """
-    present = {header_words(name): header(name) for name in reversed(rows.columns)}
-    wanted = {name: header_words(name) for name in schema.names}
-    found = {name: present[words] for name, words in wanted.items() if words in present}
-    if found and "row_id" in wanted.keys() - found.keys():
-        found["row_id"] = row_id()
-
-    lacking = [field for field in schema if field.name not in found]
-    if required := [field.name for field in lacking if not (field.nullable and found)]:
-        raise MissingColumnsError(required)
-    if lacking:
-        log.warning("no column %s; reading as null", ", ".join(field.name for field in lacking))
-    found |= {field.name: F.lit(None) for field in lacking}
-    return rows.select(*(found[field.name].cast(field.dataType) for field in schema)).toDF(*wanted)
-
-
 def as_date(rows: DataFrame, column: str, formats: Sequence[DateFormat]) -> Column:
     """A column as dates, whether it holds dates, timestamps or text in one of ``formats``."""
     if isinstance(rows.schema[column].dataType, StringType):

@@ -12,18 +12,18 @@ from crewledger.operators.headers import MissingColumnsError, conform, resolve_h
 from crewledger.operators.joins import override_attributes
 from crewledger.operators.ranking import top_per_group
 from crewledger.rules import CALENDAR_OFFICES, HOME_REGION, LEADER_ROLES, SALES_OFFICES
+from crewledger.sources.schemas import HEADER_ALIASES
 from crewledger.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-# The headers that exports use for a column, in order of preference.
-ROLE_HEADERS = ("role", "job title", "position")
-SNAPSHOT_HEADERS = {
-    "email": ("email", "work email", "employee email", "e-mail"),
+_USER_HEADERS, _SNAPSHOT = HEADER_ALIASES["staff_users"], HEADER_ALIASES["org_snapshot"]
+_SNAPSHOT_HEADERS = {
+    "email": _SNAPSHOT["work_email"],
     "row_id": ("row id",),
-    "org_department": ("department", "dept"),
-    "org_division": ("division", "div"),
-    "org_office_location": ("office location", "location", "office", "current office location"),
+    "org_department": _SNAPSHOT["dept"],
+    "org_division": _SNAPSHOT["division"],
+    "org_office_location": _SNAPSHOT["office"],
 }
 
 # The time-booking system's own org attributes, which nobody keeps up to date, and what the
@@ -38,7 +38,7 @@ ORG_COLUMNS = {
 def leaders(users: DataFrame, roles: Sequence[str] = LEADER_ROLES) -> DataFrame:
     """The users with exactly one of the roles. Without a role column, all users and a warning."""
     try:
-        role = resolve_headers(users.columns, {"role": ROLE_HEADERS})["role"]
+        role = resolve_headers(users.columns, {"role": _USER_HEADERS["role"]})["role"]
     except MissingColumnsError:
         log.warning("the users have no role column; keeping all of them")
         return users.withColumn("role", F.lit(None).cast("string"))
@@ -71,7 +71,7 @@ def current_org_units(snapshot: DataFrame) -> DataFrame:
     Raises:
         MissingColumnsError: The snapshot lacks a column under all of its known headers.
     """
-    rows = conform(snapshot, SNAPSHOT_HEADERS).withColumn("email", clean_email("email"))
+    rows = conform(snapshot, _SNAPSHOT_HEADERS).withColumn("email", clean_email("email"))
     return top_per_group(rows.filter(F.col("email") != ""), ["email"], ["row_id"])
 
 
@@ -85,10 +85,10 @@ def enriched_leaders(users: DataFrame, snapshot: DataFrame | None) -> DataFrame:
     if snapshot is None:
         return chosen
     try:
-        email = resolve_headers(users.columns, {"email": SNAPSHOT_HEADERS["email"]})["email"]
+        email = resolve_headers(users.columns, {"email": _USER_HEADERS["email"]})["email"]
         units = current_org_units(snapshot).drop("row_id")
     except MissingColumnsError as error:
-        log.warning("skipping the org units because of %s", error)
+        log.warning("skipping the org units because %s", error)
         return chosen
     cleaned = chosen.withColumnRenamed(email, "email").withColumn("email", clean_email("email"))
     return override_attributes(cleaned, units, ["email"], stale=list(ORG_COLUMNS))

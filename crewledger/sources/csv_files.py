@@ -1,15 +1,12 @@
-"""Headed CSV in which quotes, commas, backslashes, line breaks and padding all survive."""
+"""Headed CSV in which quotes, commas, backslashes, line breaks and padding all survive.
 
-import csv
-import io
+Spark's own reader parses every file, whatever its size. A quote in the middle of an unquoted cell
+is text. A quote at the edge of a cell must have its partner, or the read fails.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructType
-
-from crewledger.functions.numbers import or_zero
-from crewledger.operators.headers import MissingColumnsError, conform_to_schema, header_words
-from crewledger.sources.filesystem import is_file, reads_less_than
+from pyspark.sql.types import StringType, StructField, StructType
 
 _DIALECT = {"header": True, "escape": '"'}
 WRITE_OPTIONS = {
@@ -18,118 +15,58 @@ WRITE_OPTIONS = {
     "ignoreTrailingWhiteSpace": False,
     "lineSep": "\n",
 }
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "mode": "FAILFAST", "enforceSchema": False}
-
-# Spark gives a file that may hold quoted line breaks to a single task. From this size on, a source
-# that comes as one file is worth a shuffle to read it in parallel.
-LARGE_FILE_BYTES = 512 * 2**20
-
-_MOST_HEADER_LINES = 100
-# ``monotonically_increasing_id`` counts a task's rows in this many low bits.
-_ROW_BITS = 33
-
-
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of parts with equal headers. Without a schema, all is text.
-
-    With a schema, the columns are those of ``conform_to_schema``, and a missing ``row_id`` follows
-    file order. A value that does not fit its type fails the read rather than turning into null.
-    """
-    lines = spark.read.text(path, lineSep="\n")
-    headers, record_end = _read_header(lines)
-    reader = spark.read.options(**READ_OPTIONS, lineSep=record_end)
-    if schema is None:
-        return reader.csv(path)
-    if not headers:
-        raise MissingColumnsError(schema.names)
-
-    # Spreadsheets export blank and repeated headers, and such files can only be read by position.
-    words = [header_words(name) for name in headers]
-    types = {header_words(field.name): field.dataType for field in schema}
-    layout = StructType()
-    for position, (name, key) in enumerate(zip(headers, words)):
-        if key and words.index(key) == position:
-            layout.add(name, types.get(key, StringType()))
-        else:
-            layout.add(f"_c{position}", StringType())
-
-    if is_file(spark, path) and not reads_less_than(lines, LARGE_FILE_BYTES):
-        rows = _read_in_blocks(lines, layout, record_end)
-        return conform_to_schema(rows, schema, lambda: F.col("_position"))
-    rows = reader.csv(path, layout, enforceSchema=layout.names != headers)
-    return conform_to_schema(rows, schema, lambda: _position_in_files(rows))
-
-
-def _read_header(lines: DataFrame) -> tuple[list[str], str]:
-    """The header cells, and the line ending after them, which one inside quotes may differ from."""
-    text = ""
-    for line in lines.head(_MOST_HEADER_LINES):
-        text += line.value + "\n"
-        if text.count('"') % 2 == 0:
-            break
-    cells = next(csv.reader(io.StringIO(text, newline="")), [])
-    return cells, "\r\n" if text.endswith("\r\n") else "\n"
+READ_OPTIONS = {
+    **_DIALECT,
+    "multiLine": True,
+    "mode": "FAILFAST",
+    "enforceSchema": False,
+    "unescapedQuoteHandling": "RAISE_ERROR",
+}
 
+_INNER_QUOTES = r'"(?<=[^,"]")"*+(?=[^,\r])'
 
-def _read_in_blocks(lines: DataFrame, layout: StructType, record_end: str) -> DataFrame:
-    """The rows of one large file, with their position as ``_position``."""
-    text = F.regexp_replace("text", r"\r\z", "") if record_end == "\r\n" else F.col("text")
-    cells = F.from_csv(text, F.lit(layout.toDDL()), {"escape": '"', "mode": "FAILFAST"})
-    return (
-        _numbered_records(lines)
-        .filter((F.col("number") > 0) & (text != ""))
-        .select(cells.alias("cells"), F.col("number").alias("_position"))
-        .select("cells.*", "_position")
-    )
 
+class BrokenCsvError(ValueError):
+    """A CSV file has no header, or a quote that is never closed."""
 
-def _position_in_files(rows: DataFrame) -> Column:
-    """A number that rises with the part file's name and along the file, which one task reads."""
-    names = sorted(path.rsplit("/", 1)[1] for path in rows.inputFiles())
-    part = F.array_position(F.lit(names), F.col("_metadata.file_name")) - 1
-    return F.shiftleft(part, _ROW_BITS) + F.monotonically_increasing_id() % 2**_ROW_BITS + 1
 
+def read_csv(spark: SparkSession, path: str, *, quoted_line_breaks: bool = True) -> DataFrame:
+    """Read a CSV file, or a folder of parts with equal headers, as text. Empty cells are null.
 
-def _numbered_records(lines: DataFrame) -> DataFrame:
-    """Each record's ``text`` and ``number``, from the lines of one file that is read in blocks.
+    Args:
+        quoted_line_breaks: Whether a cell may hold a line break. If so, each file is read by one
+            task. Declare that it may not, and Spark splits a large file among many.
 
-    A line ends a record if the file has had an even number of quotes so far. Every block counts
-    its records for both ways in which it might begin, and a running sum over the blocks tells which
-    count applies. Only the lines of records with a line break are then grouped.
+    Raises:
+        BrokenCsvError: There is no header, or an open quote would swallow later rows.
     """
-    in_block = Window.partitionBy("block").orderBy("line")
-    unquoted, is_even = F.replace("value", F.lit('"')), F.col("quotes_so_far") % 2 == 0
-    scanned = (
-        lines.select(
-            F.col("value").alias("text"),
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("line"),
-            (F.octet_length("value") - F.octet_length(unquoted)).alias("quotes"),
-        )
-        .withColumn("quotes_so_far", F.sum("quotes").over(in_block))
-        .withColumn("evens", F.count_if(is_even).over(in_block))
-        .withColumn("odds", F.count_if(~is_even).over(in_block))
-    )
-
-    earlier = Window.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    everything = earlier.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    quotes = F.sum("quotes_so_far")
-    begins_quoted = F.when(
-        quotes.over(everything) % 2 == 1, F.raise_error("the CSV file has an unmatched quote")
-    ).otherwise(or_zero(quotes.over(earlier)) % 2 == 1)
-    ends_so_far = F.when(F.col("begins_quoted"), F.col("odds")).otherwise(F.col("evens"))
-    blocks = (
-        scanned.groupBy("block")
-        .agg(*(F.max(name).alias(name) for name in ("quotes_so_far", "evens", "odds")))
-        .withColumn("begins_quoted", begins_quoted)
-        .select("block", "begins_quoted", or_zero(F.sum(ends_so_far).over(earlier)).alias("before"))
-    )
+    lines = spark.read.text(path, lineSep="\n")
+    _check_quotes(lines, quoted_line_breaks)
+    options = READ_OPTIONS | {"multiLine": quoted_line_breaks, "lineSep": "\n"}
+    first = spark.read.options(**options).csv(path, header=False).head()
+    if not first:
+        raise BrokenCsvError(f"{path} has no header")
+
+    # The line ending after the header is that of all records; one inside quotes may differ.
+    headers = [cell or "" for cell in first]
+    if lines.head("".join(headers).count("\n") + 1)[-1].value.endswith("\r"):
+        options["lineSep"] = "\r\n"
+        headers[-1] = headers[-1].removesuffix("\r")
 
-    ends_record = is_even != F.col("begins_quoted")
-    numbered = scanned.join(blocks, "block").withColumn(
-        "number", F.col("before") + ends_so_far - ends_record.cast("int")
-    )
-    is_whole = ends_record & (F.col("quotes") % 2 == 0)
-    pieces = F.sort_array(F.collect_list(F.struct("block", "line", "text")))["text"]
-    rejoined = numbered.filter(~is_whole).groupBy("number").agg(F.array_join(pieces, "\n"))
-    return numbered.filter(is_whole).select("number", "text").union(rejoined)
+    # Spreadsheets export blank and repeated headers, and such files can only be read by position.
+    folded = [name.lower() for name in headers]
+    names = [
+        name if name and folded.index(name.lower()) == position else f"_c{position}"
+        for position, name in enumerate(headers)
+    ]
+    layout = StructType([StructField(name, StringType()) for name in names])
+    return spark.read.options(**options).csv(path, layout, enforceSchema=names != headers)
+
+
+def _check_quotes(lines: DataFrame, quoted_line_breaks: bool) -> None:
+    """Spark ends an unclosed cell at the end of its file without complaint, so count the quotes."""
+    at_edges = F.regexp_count(F.regexp_replace("value", _INNER_QUOTES, ""), F.lit('"'))
+    unbalanced = lines.filter(F.col("value").contains('"') & (at_edges % 2 == 1))
+    files = unbalanced.groupBy(F.col("_metadata.file_path")).count()
+    if broken := (files.filter(F.col("count") % 2 == 1) if quoted_line_breaks else files).head():
+        raise BrokenCsvError(f"{broken.file_path} has an unmatched quote")

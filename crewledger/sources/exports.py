@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from crewledger.functions.columns import header
 from crewledger.session import run_concurrently, small_table
 from crewledger.sources import csv_files
-from crewledger.sources.filesystem import child
+from crewledger.sources.filesystem import child, exists
 
 log = logging.getLogger(__name__)
 
@@ -70,6 +70,12 @@ def snapshot_name(name: str, run_time: datetime, file_format: str = "csv") -> st
     return f"{name}_{run_time:%Y%m%d_%H%M%S}.{file_format}"
 
 
+def check_unused(spark: SparkSession, folder: str, name: str, run_time: datetime) -> None:
+    """Raise ``FileExistsError`` if a dated CSV is already there. Jobs ask before they write."""
+    if exists(spark, path := child(folder, snapshot_name(name, run_time))):
+        raise FileExistsError(f"{path} already exists; choose another run time")
+
+
 def write_snapshot(
     rows: DataFrame, folder: str, name: str, run_time: datetime, file_format: str = "csv"
 ) -> Export:

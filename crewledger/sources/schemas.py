@@ -60,6 +60,7 @@ SCHEMAS = {
         probability decimal(5,2), schedule_month date, schedule_amount decimal(14,2),
         engagement_start date, engagement_end date
     """,
+    "account_status": "user_id bigint NOT NULL, account_type string, termination_date date",
     "work_hours_us": """
         month date NOT NULL, start_date date, end_date date, holiday_1 date, holiday_2 date,
         holiday_3 date, holiday_4 date, net_working_hours int, column_9 int,
@@ -77,6 +78,20 @@ SCHEMAS = {
     """,
 }
 
+_EMAIL_HEADERS = ("email", "work email", "employee email", "e-mail")
+
+# The headers that exports use for some columns, in order of preference. A job skips the step that
+# needs one of these when it is absent, so they are never filled with nulls as other columns are.
+HEADER_ALIASES = {
+    "staff_users": {"role": ("role", "job title", "position"), "email": _EMAIL_HEADERS},
+    "org_snapshot": {
+        "work_email": _EMAIL_HEADERS,
+        "dept": ("department", "dept"),
+        "division": ("division", "div"),
+        "office": ("office location", "location", "office", "current office location"),
+    },
+}
+
 
 def schema_of(table: str) -> StructType:
     """The declared schema of a source table."""

@@ -1,11 +1,13 @@
 """Finding tables by name, and publishing results where the next job can find them.
 
 A data location is either ``catalog:<schema>`` for tables in the session's catalog, or a folder in
-which a table is ``<name>.parquet``, a table published under ``<name>``, or ``<name>.csv``.
+which a table is ``<name>.parquet``, a table published under ``<name>``, ``<name>.csv``, or a plain
+folder ``<name>`` of Parquet files.
 """
 
 import logging
-from collections.abc import Mapping
+import os
+from collections.abc import Collection, Mapping
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -14,19 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.operators.headers import MissingColumnsError
 from crewledger.session import run_concurrently, small_table
-from crewledger.sources.csv_files import read_csv
-from crewledger.sources.filesystem import child, exists
+from crewledger.sources.conforming import conform_source
+from crewledger.sources.csv_files import BrokenCsvError, read_csv
+from crewledger.sources.database import Database, read_jdbc
+from crewledger.sources.filesystem import child, exists, is_file, list_names
 from crewledger.sources.keyed import read_published
 from crewledger.sources.schemas import CALENDAR_TABLES, SCHEMAS, schema_of
 from crewledger.sources.versions import VersionedTable
-from crewledger.sources.workspace import new_folder
+from crewledger.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
 # What a source raises when it is there but broken.
-READ_ERRORS = (MissingColumnsError, PySparkException, Py4JJavaError)
+READ_ERRORS = (BrokenCsvError, MissingColumnsError, PySparkException, Py4JJavaError)
 
 _CATALOG = "catalog:"
+_DATABASE = "database:"
+_SUFFIXES = (".parquet", ".csv")
 
 
 class MissingTableError(FileNotFoundError):
@@ -34,22 +40,93 @@ class MissingTableError(FileNotFoundError):
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named table of a data location.
+    """The named table of a data location. A source table is brought to its declared shape.
 
     Raises:
         MissingTableError: It is not there in any form.
     """
+    rows = read_as_stored(spark, data_dir, name)
+    return conform_source(rows, name) if name in SCHEMAS else rows
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_table``, but with all of the table's own headers and types."""
     if str(data_dir).startswith(_CATALOG):
-        qualified = f"{data_dir.removeprefix(_CATALOG)}.{name}".lstrip(".")
+        qualified = name if "." in name else f"{data_dir.removeprefix(_CATALOG)}.{name}".lstrip(".")
         if spark.catalog.tableExists(qualified):
             return spark.table(qualified)
-    elif exists(spark, path := child(data_dir, f"{name}.parquet")):
+    else:
+        for spelling in (f"{name}.parquet", name, f"{name}.csv"):
+            if (rows := _read_files(spark, child(data_dir, spelling))) is not None:
+                return rows
+    raise MissingTableError(f"no table {name} in {data_dir}")
+
+
+def read_bound(
+    spark: SparkSession,
+    data_dir: str,
+    source: str,
+    binding: str,
+    required: Collection[str] = (),
+    environment: Mapping[str, str] = os.environ,
+) -> DataFrame:
+    """A source table in its declared shape, from wherever its owner keeps it.
+
+    Args:
+        binding: A table name in the data location, ``catalog:<table>`` or ``database:<table>``
+            with or without a schema, or a path. A database table is copied out once, so that all
+            later steps see one state of it.
+        environment: The settings for ``Database.from_environment``.
+
+    Raises:
+        MissingTableError: Nothing can be read there.
+        MissingColumnsError: A ``required`` column is absent.
+    """
+    if binding.startswith(_DATABASE):
+        database = Database.from_environment(environment)
+        try:
+            remote = read_jdbc(spark, database, binding.removeprefix(_DATABASE))
+        except READ_ERRORS as error:
+            raise MissingTableError(f"no table for {source} at {binding}: {error}") from error
+        return materialize(conform_source(remote, source, required), source)
+    if binding.startswith(_CATALOG):
+        data_dir, binding = _CATALOG, binding.removeprefix(_CATALOG)
+    elif "/" in binding:
+        data_dir, _, binding = binding.rstrip("/").rpartition("/")
+    return conform_source(read_as_stored(spark, data_dir, binding), source, required)
+
+
+def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
+    """The sorted names of all tables of a data location. Loose files of other kinds are not tables.
+
+    Raises:
+        MissingTableError: The location does not exist.
+    """
+    if str(data_dir).startswith(_CATALOG):
+        schema = data_dir.removeprefix(_CATALOG) or spark.catalog.currentDatabase()
+        if spark.catalog.databaseExists(schema):
+            listed = spark.catalog.listTables(schema)
+            return sorted(table.name for table in listed if not table.isTemporary)
+    elif exists(spark, data_dir):
+        entries = list_names(spark, data_dir)
+        typed = {name for name in entries if name.endswith(_SUFFIXES)}
+        folders = {name for name in entries if not is_file(spark, child(data_dir, name))}
+        return sorted({name.rpartition(".")[0] for name in typed} | (folders - typed))
+    raise MissingTableError(f"there is no data location {data_dir}")
+
+
+def _read_files(spark: SparkSession, path: str) -> DataFrame | None:
+    if not exists(spark, path):
+        return None
+    if path.endswith(".csv"):
+        return read_csv(spark, path)
+    if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    elif (published := read_published(spark, child(data_dir, name))) is not None:
+    if (published := read_published(spark, path)) is not None:
         return published
-    elif exists(spark, path := child(data_dir, f"{name}.csv")):
-        return read_csv(spark, path, schema_of(name) if name in SCHEMAS else None)
-    raise MissingTableError(f"no table {name} in {data_dir}")
+    # The folder of a table whose first write never finished holds neither files nor partitions.
+    has_data = any(name.endswith(".parquet") or "=" in name for name in list_names(spark, path))
+    return spark.read.parquet(path) if has_data else None
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -101,6 +178,14 @@ def publish(rows: DataFrame, output: str | None, name: str) -> DataFrame:
 def publish_all(
     spark: SparkSession, tables: Mapping[str, DataFrame], output: str | None
 ) -> list[DataFrame]:
-    """``publish`` several tables side by side into one folder."""
+    """``publish`` several tables side by side into one folder.
+
+    None becomes current until all are written, so a run that fails leaves the previous set.
+    """
     folder = output_folder(spark, output)
-    return run_concurrently(spark, lambda name: publish(tables[name], folder, name), tables)
+    targets = {name: output_table(spark, folder, name) for name in tables}
+    staged = run_concurrently(spark, lambda name: targets[name].stage(tables[name]), tables)
+    for table, version in zip(targets.values(), staged):
+        table.commit(version)
+        log.info("published version %d of %s", version.number, table.path)
+    return [table.read(version) for table, version in zip(targets.values(), staged)]

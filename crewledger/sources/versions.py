@@ -62,7 +62,11 @@ class VersionedTable:
             raise FileNotFoundError(f"nothing has been published to {self.path}")
         return self._load(version.parts, StructType.fromJson(version.schema))
 
-    def publish(
+    def publish(self, rows: DataFrame, **options) -> Version:
+        """``stage`` rows with these options, and ``commit`` them."""
+        return self.commit(self.stage(rows, **options))
+
+    def stage(
         self,
         rows: DataFrame,
         *,
@@ -71,7 +75,7 @@ class VersionedTable:
         label: str | None = None,
         inspect: Callable[[DataFrame], dict] | None = None,
     ) -> Version:
-        """Write rows as the next version. Rows that carry over are shared, not copied.
+        """Write the rows of the next version. Rows that carry over are shared, not copied.
 
         Args:
             mode: Whether the rows replace the table, add to it, or replace only the partitions
@@ -90,8 +94,11 @@ class VersionedTable:
         kept = previous.parts if previous and mode != "replace" else []
         if mode == "replace_partitions":
             kept = [part for part in kept if part.partition("/")[2] not in partitions]
-        version = Version(number, kept + written, label, notes, rows.schema.jsonValue())
-        record = child(self._records, f"{number:08d}.json")
+        return Version(number, kept + written, label, notes, rows.schema.jsonValue())
+
+    def commit(self, version: Version) -> Version:
+        """Make a staged version the current one."""
+        record = child(self._records, f"{version.number:08d}.json")
         create_text(self.spark, record, json.dumps(asdict(version)))
         return version
 

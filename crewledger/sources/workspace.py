@@ -4,7 +4,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import partial
+from functools import partial, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,6 +42,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame, str],
         system.delete(own_folder, True)
 
 
+def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run a job inside ``temporary_tables``. It must return only what it has published."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *arguments, **options) -> DataFrame:
+        with temporary_tables(spark):
+            return job(spark, *arguments, **options)
+
+    return run
+
+
 def _store(parent: str | None, rows: DataFrame, purpose: str) -> DataFrame:
     spark = rows.sparkSession
     path = _unused_path(parent or _shared_root(spark), purpose)
