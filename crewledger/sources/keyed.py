@@ -1,25 +1,51 @@
-"""Upserts into a Parquet table that write only what changes."""
+"""Upserts into a Parquet table that read and write only the key ranges that a batch touches."""
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
+from copy import copy
+from dataclasses import replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crewledger.operators.ranking import top_per_group
-from crewledger.operators.unions import union_all
 from crewledger.session import small_table
+from crewledger.sources.filesystem import child
 from crewledger.sources.versions import Version, VersionedTable
 
 DELETED = "_deleted"
 REPLACED = "_replaced"
 
+# Key ranges are dealt to this many folders at most, which bounds the files of a write.
+_SHELVES = 4096
+_SHELF = "key_shelf"
+_WRITE = "_write"
+
+
+def id_ranges(column: str) -> Column:
+    """Ranges of 65,536 consecutive ids. New and lately corrected rows fall into the last few."""
+    return F.shiftright(F.col(column).cast("long"), 16)
+
+
+def code_ranges(column: str) -> Column:
+    """Ranges of the codes that differ only in their last four characters."""
+    return F.left(column, F.length(column) - 4)
+
+
+def initials(column: str) -> Column:
+    """Ranges of the texts that begin with the same character."""
+    return F.left(column, F.lit(1))
+
 
 class KeyedTable:
-    """One current row per non-null key, stored as a full copy followed by sets of changed rows.
+    """One current row per non-null key. Each key range has a full copy, followed by changes.
+
+    A write stores only its changes. A range that has had ``compact_after`` of them gets a new full
+    copy, which bounds the work of a read; all other ranges stay as they are.
 
-    A write stores only its changes. After ``compact_after`` of them a new full copy is made, which
-    bounds the work of a read.
+    Args:
+        key_range: The range of a row, computed from the first key column alone.
     """
 
     def __init__(
@@ -28,88 +54,131 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         schema: StructType,
+        key_range: Column,
         compact_after: int = 12,
     ):
         self.versions = VersionedTable(spark, path)
         self.key = list(key)
         self.schema = schema
         self.compact_after = compact_after
+        self._shelf = F.pmod(F.hash(key_range), F.lit(_SHELVES))
 
     def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that share its key columns' values."""
-
-        def stored(version: Version) -> DataFrame:
-            rows = self.versions.read(version)
-            return rows.select(*self.schema.names, DELETED, F.lit(version.number).alias("_version"))
-
-        live = [stored(version) for version in self._live_versions()]
-        if not live:
-            return small_table(self.versions.spark, [], self.schema)
-        *changes, current = live
-        if among is not None:
-            wanted = union_all(live).join(among.distinct(), among.columns, "left_semi")
-            current = top_per_group(wanted, self.key, ["_version"]) if changes else wanted
-        elif changes:
-            # Only the changes are grouped. The full copy just loses the keys that they name.
-            changed = union_all(changes)
-            untouched = current.join(changed, self.key, "left_anti")
-            current = untouched.unionByName(top_per_group(changed, self.key, ["_version"]))
-        return current.filter(~F.col(DELETED)).select(*self.schema.names)
-
-    def apply(self, changes: DataFrame, label: str, notes: Callable[[], dict] = dict) -> Version:
+        """The current rows; with ``among``, only those that share its leading key columns' values.
+
+        Only the ranges of those keys are opened, and within their sorted files Parquet skips what
+        lies outside the lowest and highest key.
+        """
+        shelves = self._shelves()
+        if among is None or not shelves:
+            return self._current(shelves.values())
+        lead = F.col(self.key[0])
+        touched, low, high = among.agg(F.collect_set(self._shelf), F.min(lead), F.max(lead)).first()
+        nearby = self._scan([part for shelf in touched for part in shelves.get(shelf, [])])
+        wanted = nearby.filter(lead.between(low, high)).join(
+            among.distinct(), among.columns, "left_semi"
+        )
+        return self._visible(top_per_group(wanted, self.key, [_WRITE]))
+
+    def apply(self, changes: DataFrame, label: str) -> Version:
         """Store one row per changed key; a true ``_deleted`` column removes the key instead.
 
         Nothing happens if the last write had the same label, so an interrupted step can be rerun.
-
-        Args:
-            notes: Called after the write, for figures to keep with the version.
         """
-        live = self._live_versions()
-        if live and live[0].label == label:
-            return live[0]
-        if len(live) > self.compact_after:
-            self._publish(self.read(), None, lambda: {"full_copy": True})
-        return self._publish(changes, label, notes)
+        return self._repeated(label) or self._append(self._shelved(changes), label, dict)
 
     def upsert(
         self, rows: DataFrame, order: str, label: str, remember: Sequence[str] = ()
     ) -> Version:
-        """Keep the row with the greatest ``order`` for each key, whether it is new or stored.
+        """``apply`` each key's row with the greatest ``order``, unless a stored one is as great.
 
         The version's notes count the keys ``inserted``, ``updated`` and ``unchanged``.
 
         Args:
-            remember: Columns of a superseded row to keep in its successor's ``_replaced``. No
-                other stored column is read.
+            remember: Columns of a superseded row to keep in its successor's ``_replaced``.
         """
+        if done := self._repeated(label):
+            return done
         replaced = F.struct(order, *remember).alias(REPLACED)
-        stored = self.read(among=rows.select(*self.key)).select(*self.key, replaced)
-        compared = top_per_group(rows, self.key, [order]).join(stored, self.key, "left")
+        stored = self._narrowed([order, *remember]).read(among=rows.select(*self.key))
+        newest = top_per_group(rows, self.key, [order])
+        compared = newest.join(stored.select(*self.key, replaced), self.key, "left")
         is_new = F.col(REPLACED).isNull()
         is_newer = F.col(order) > F.col(REPLACED)[order]
         outcome = Observation()
-        counted = compared.observe(
+        counted = self._shelved(compared).observe(
             outcome,
             F.count_if(is_new).alias("inserted"),
             F.count_if(is_newer).alias("updated"),
             F.count_if(~is_newer).alias("unchanged"),
         )
-        return self.apply(counted.filter(is_new | is_newer), label, lambda: outcome.get)
+        return self._append(counted.filter(is_new | is_newer), label, lambda: outcome.get)
+
+    def changes(self, version: Version) -> DataFrame:
+        """The rows that one ``apply`` or ``upsert`` wrote."""
+        folder = version.parts[-1].partition("/")[0]
+        own = [part for part in version.parts if part.startswith(folder)]
+        return self.versions.read(replace(version, parts=own))
+
+    def _repeated(self, label: str) -> Version | None:
+        latest = self.versions.latest()
+        return latest if latest and latest.label == label else None
 
-    def _publish(self, rows: DataFrame, label: str | None, notes: Callable[[], dict]) -> Version:
+    def _narrowed(self, columns: Sequence[str]) -> "KeyedTable":
+        narrow = copy(self)
+        narrow.schema = StructType([self.schema[name] for name in (*self.key, *columns)])
+        return narrow
+
+    def _shelved(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(_SHELF, self._shelf).hint("rebalance", _SHELF)
+
+    def _append(self, rows: DataFrame, label: str, notes: Callable[[], dict]) -> Version:
+        if crowded := [own for own in self._shelves().values() if len(own) > self.compact_after]:
+            self._write(self._shelved(self._current(crowded)), "replace_partitions", None, dict)
+        return self._write(rows, "append", label, notes)
+
+    def _write(
+        self, rows: DataFrame, mode: str, label: str | None, notes: Callable[[], dict]
+    ) -> Version:
+        latest = self.versions.latest()
+        marks = {_WRITE: F.lit(latest.number + 1 if latest else 1)}
         if DELETED not in rows.columns:
-            rows = rows.withColumn(DELETED, F.lit(False))
+            marks[DELETED] = F.lit(False)
         layout = {"key": self.key, "columns": self.schema.names}
-        return self.versions.publish(rows, label=label, inspect=lambda _: {**layout, **notes()})
+        return self.versions.publish(
+            rows.withColumns(marks).sortWithinPartitions(_SHELF, *self.key),
+            mode=mode,
+            partition_by=_SHELF,
+            label=label,
+            inspect=lambda _: layout | notes(),
+        )
 
-    def _live_versions(self) -> list[Version]:
-        """The versions back to the last full copy, newest first. The very first one is full."""
-        live = []
-        for version in self.versions.newest_first():
-            live.append(version)
-            if version.notes.get("full_copy"):
-                break
-        return live
+    def _shelves(self) -> dict[int, list[str]]:
+        """The live folders of each shelf, oldest first."""
+        latest, shelves = self.versions.latest(), defaultdict(list)
+        for part in latest.parts if latest else []:
+            if shelf := part.partition("=")[2]:
+                shelves[int(shelf)].append(part)
+        return shelves
+
+    def _current(self, shelves: Collection[list[str]]) -> DataFrame:
+        rows = self._scan([parts[0] for parts in shelves])
+        if later := [part for parts in shelves for part in parts[1:]]:
+            # Only the changes are grouped. The full copies just lose the keys that they name.
+            changed = self._scan(later)
+            untouched = rows.join(changed, self.key, "left_anti")
+            rows = untouched.unionByName(top_per_group(changed, self.key, [_WRITE]))
+        return self._visible(rows)
+
+    def _scan(self, parts: Sequence[str]) -> DataFrame:
+        spark = self.versions.spark
+        stored = StructType(list(self.schema)).add(DELETED, "boolean").add(_WRITE, "integer")
+        if not parts:
+            return small_table(spark, [], stored)
+        return spark.read.schema(stored).parquet(*(child(self.versions.path, own) for own in parts))
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.filter(~F.col(DELETED)).select(*self.schema.names)
 
 
 def read_published(spark: SparkSession, path: str) -> DataFrame | None:
@@ -120,5 +189,6 @@ def read_published(spark: SparkSession, path: str) -> DataFrame | None:
         return None
     if "key" not in latest.notes:
         return table.read(latest)
-    schema = table.read(latest).select(*latest.notes["columns"]).schema
-    return KeyedTable(spark, path, latest.notes["key"], schema).read()
+    stored, key = StructType.fromJson(latest.schema), latest.notes["key"]
+    schema = StructType([stored[name] for name in latest.notes["columns"]])
+    return KeyedTable(spark, path, key, schema, F.col(key[0])).read()

@@ -11,7 +11,7 @@ from crewledger.plans.bookings import booked_person_month, enriched_bookings
 from crewledger.plans.capacity import excess_hours, is_over_allocated, with_capacity
 from crewledger.plans.staff import ORG_COLUMNS, leaders
 from crewledger.sources.filesystem import child
-from crewledger.sources.keyed import DELETED, REPLACED, KeyedTable
+from crewledger.sources.keyed import DELETED, REPLACED, KeyedTable, id_ranges
 from crewledger.streaming.runner import catch_up, for_each_arrival
 
 _PERSON_MONTH = ["user_id", "month"]
@@ -25,7 +25,7 @@ _WARNINGS = (
 def refresh_booked_hours(bookings: DataFrame, target: str) -> DataFrame:
     """Keep the rows and hours of each user and month. Only the totals that change are written."""
     totals = booked_person_month(bookings).select(*_PERSON_MONTH, "booking_rows", "booked_hours")
-    table = KeyedTable(bookings.sparkSession, target, _PERSON_MONTH, totals.schema)
+    table = _by_person_month(bookings, target, totals.schema)
     for_each_arrival(totals, target, table.apply)
     return table.read()
 
@@ -36,14 +36,19 @@ def refresh_corrected_hours(bookings: DataFrame, target: str) -> DataFrame:
     The latest versions are stored beside the totals. Every change to them records the version that
     it replaced, whose hours are taken back from wherever they were counted.
     """
-    spark = bookings.sparkSession
     versions = bookings.select("booking_id", "updated_at", *_COUNTED)
-    latest = KeyedTable(spark, child(target, "latest_bookings"), ["booking_id"], versions.schema)
-    totals = KeyedTable(spark, target, _PERSON_MONTH, StructType.fromDDL(_CORRECTED_HOURS))
+    latest = KeyedTable(
+        bookings.sparkSession,
+        child(target, "latest_bookings"),
+        ["booking_id"],
+        versions.schema,
+        id_ranges("booking_id"),
+    )
+    totals = _by_person_month(bookings, target, StructType.fromDDL(_CORRECTED_HOURS))
 
     def store(batch: DataFrame, label: str) -> None:
-        changes = latest.upsert(batch, "updated_at", label, remember=_COUNTED)
-        entries = _ledger_entries(latest.versions.read(changes))
+        version = latest.upsert(batch, "updated_at", label, remember=_COUNTED)
+        entries = _ledger_entries(latest.changes(version))
         revised = (
             totals.read(among=entries.select(*_PERSON_MONTH))
             .unionByName(entries)
@@ -63,7 +68,7 @@ def refresh_over_allocation(
     bookings: DataFrame, users: DataFrame, hours: DataFrame, target: str
 ) -> DataFrame:
     """Keep a warning for each over-allocated leader and month, until corrections clear it."""
-    table = KeyedTable(bookings.sparkSession, target, _PERSON_MONTH, StructType.fromDDL(_WARNINGS))
+    table = _by_person_month(bookings, target, StructType.fromDDL(_WARNINGS))
 
     def store(changed: DataFrame, label: str) -> None:
         judged = with_capacity(changed, leaders(users), hours).withColumns(
@@ -86,6 +91,10 @@ def refresh_enriched_bookings(
     return bookings.sparkSession.read.schema(rows.schema).parquet(target)
 
 
+def _by_person_month(bookings: DataFrame, target: str, schema: StructType) -> KeyedTable:
+    return KeyedTable(bookings.sparkSession, target, _PERSON_MONTH, schema, id_ranges("user_id"))
+
+
 def _ledger_entries(changes: DataFrame) -> DataFrame:
     """A credit for each new version of a booking and a debit for the version that it replaced."""
 

@@ -1,23 +1,28 @@
 """Tables that follow streams from the HR system: leave, org snapshots and title changes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
-from crewledger.operators.joins import filter_keys
 from crewledger.operators.months import MonthWindow
 from crewledger.plans.leave import leave_person_month
-from crewledger.plans.salaries import EMPLOYEE, scope_comp
+from crewledger.plans.salaries import EFFECTIVE, EMPLOYEE, scope_comp
 from crewledger.plans.staff import current_org_units
 from crewledger.plans.titles import resolve_title, usable_changes
 from crewledger.rules import PAY_RULES, PayRules
+from crewledger.session import small_table
 from crewledger.sources.filesystem import child
-from crewledger.sources.keyed import KeyedTable
+from crewledger.sources.keyed import KeyedTable, code_ranges, id_ranges, initials
+from crewledger.sources.workspace import materialize, temporary_tables
 from crewledger.streaming.runner import for_each_arrival
 
+_TITLES = "row_id long, job_title string, title_change_date_used date, title_match_strategy string"
+
 
 def refresh_leave_totals(leave: DataFrame, window: MonthWindow, target: str) -> DataFrame:
     """Keep the leave records and days of each name and month. A target serves one window."""
     totals = leave_person_month(leave, window)
-    table = KeyedTable(leave.sparkSession, target, ["full_name", "month"], totals.schema)
+    key = ["full_name", "month"]
+    table = KeyedTable(leave.sparkSession, target, key, totals.schema, initials("full_name"))
     for_each_arrival(totals, target, table.apply)
     return table.read()
 
@@ -25,7 +30,7 @@ def refresh_leave_totals(leave: DataFrame, window: MonthWindow, target: str) ->
 def refresh_org_units(snapshot: DataFrame, target: str) -> DataFrame:
     """Keep each email's org units from its highest ``row_id``, in whatever order rows arrive."""
     units = current_org_units(snapshot)
-    table = KeyedTable(snapshot.sparkSession, target, ["email"], units.schema)
+    table = KeyedTable(snapshot.sparkSession, target, ["email"], units.schema, initials("email"))
     for_each_arrival(units, target, table.apply)
     return table.read()
 
@@ -35,28 +40,36 @@ def refresh_titles(
 ) -> DataFrame:
     """Keep the resolved title of each salary row in scope as title changes arrive.
 
-    A backdated change can revise any of an employee's rows, so the change log is stored beside the
-    result and the rows of the employees in each arrival are resolved again. Others stay untouched.
+    A backdated change can revise any of an employee's rows. The change log and the four needed
+    columns of the salary rows are therefore stored beside the result, by employee, and an arrival
+    reads and resolves only its own employees again. ``comp`` is read on a target's first run only.
     """
     spark = comp.sparkSession
-    salaries = scope_comp(comp, rules)
+    scoped = scope_comp(comp, rules).select(EMPLOYEE, "row_id", EFFECTIVE, "job_title")
     changes = usable_changes(titles)
-    log = KeyedTable(spark, child(target, "title_changes"), [EMPLOYEE, "day"], changes.schema)
+
+    def by_employee(name: str, detail: str, rows: DataFrame) -> KeyedTable:
+        key = [EMPLOYEE, detail]
+        return KeyedTable(spark, child(target, name), key, rows.schema, code_ranges(EMPLOYEE))
 
     def resolved(rows: DataFrame, known: DataFrame) -> DataFrame:
         return resolve_title(rows, known, rules.title_tolerance_days).select(
             "row_id", "job_title", "title_change_date_used", "title_match_strategy"
         )
 
-    before_any_change = resolved(salaries, log.read().limit(0))
-    table = KeyedTable(spark, target, ["row_id"], before_any_change.schema)
+    salaries = by_employee("salary_rows", "row_id", scoped)
+    log = by_employee("title_changes", "day", changes)
+    nothing = small_table(spark, [], changes.schema)
+    table = KeyedTable(spark, target, ["row_id"], StructType.fromDDL(_TITLES), id_ranges("row_id"))
     if table.versions.latest() is None:
-        table.apply(before_any_change, "start")
+        salaries.apply(scoped.dropna(subset=[EMPLOYEE]), "start")
+        with temporary_tables(spark):
+            table.apply(resolved(scoped, nothing), "start")
 
     def store(batch: DataFrame, label: str) -> None:
-        affected = log.versions.read(log.upsert(batch, "row_id", label)).select(EMPLOYEE)
-        their_rows = filter_keys(salaries, affected, [EMPLOYEE])
-        table.apply(resolved(their_rows, log.read(among=affected)), label)
+        affected = log.changes(log.upsert(batch, "row_id", label)).select(EMPLOYEE)
+        theirs = (materialize(own.read(among=affected), "affected") for own in (salaries, log))
+        table.apply(resolved(*theirs), label)
 
     for_each_arrival(changes, target, store)
     return table.read()

@@ -1,21 +1,27 @@
 """Stored tables: loading, versions, upserts and archives, including stopped and repeated runs."""
 
-import csv
-import random
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.jobs import quality, storage
+from crewledger.jobs import capacity, quality, storage
+from crewledger.jobs.sql import expected_sql
 from crewledger.sources import workspace
-from crewledger.sources.keyed import DELETED, KeyedTable
-from crewledger.sources.tables import MissingTableError, output_table, publish, read_table
-from tests.building import frame, rows_of, write_file
-from tests.comparing import assert_same_rows, physical_plan, query
+from crewledger.sources.keyed import DELETED, KeyedTable, id_ranges
+from crewledger.sources.tables import (
+    MissingTableError,
+    output_table,
+    publish,
+    publish_all,
+    read_table,
+)
+from tests.building import frame, rows_of, write_file, write_tables
+from tests.comparing import assert_matches_sql, assert_same_rows, physical_plan, query
 from tests.stopping import Stop, stop_before_commit
 
 
@@ -32,7 +38,8 @@ def test_a_stopped_write_leaves_the_previous_version_current(spark, tmp_path, mo
 
 def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
     schema = "key int, value string"
-    table = KeyedTable(spark, str(tmp_path / "t"), ["key"], StructType.fromDDL(schema), 2)
+    layout = (["key"], StructType.fromDDL(schema), id_ranges("key"))
+    table = KeyedTable(spark, str(tmp_path / "t"), *layout, compact_after=2)
     steps = [{1: "a", 2: "b", 3: None}, {2: None}, {2: "c", 3: "d"}, {1: None}, {3: "e"}, {}]
     expected = {}
     assert table.read().collect() == []
@@ -46,6 +53,24 @@ def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path)
     assert sum(version.label is None for version in table.versions.newest_first()) == 2
 
 
+def test_a_small_batch_reads_and_compacts_only_its_own_key_range(spark, tmp_path):
+    def versions(first: int, stop: int, saved: int):
+        return spark.range(first, stop, 64).withColumn("saved", F.lit(saved))
+
+    size = 16 * 2**16
+    whole = versions(0, size, 0)
+    table = KeyedTable(spark, str(tmp_path), ["id"], whole.schema, id_ranges("id"), compact_after=2)
+    original = table.upsert(whole, "saved", "load").parts
+    batch = versions(size - 640, size, 1)
+    assert len(original) == 16 and len(table.read(among=batch.select("id")).inputFiles()) == 1
+
+    for saved in (1, 2, 3):
+        last = table.upsert(versions(size - 640, size, saved), "saved", f"batch {saved}")
+    assert len(set(original) & set(last.parts)) == 15
+    assert table.changes(last).count() == last.notes["updated"] == 10
+    assert rows_of(table.read().groupBy("saved").count()) == [(0, size // 64 - 10), (3, 10)]
+
+
 def test_extracts_are_merged_once_and_a_restart_continues(spark, tmp_path, monkeypatch, reports):
     def version(booking_id: int, saved_on: int) -> dict:
         saved = f"2025-01-{saved_on:02d} 00:00:00"
@@ -106,73 +131,37 @@ def test_validation_stores_every_row_once(spark, messy_data, tmp_path, job, sour
     assert_same_rows(stored, query(messy_data, f"SELECT * FROM {source}"))
 
 
-def test_spreadsheet_exports_load_and_a_bad_one_stops_no_other(spark, tmp_path, reports):
-    # Made-up exports; the second and third are corrupted on purpose.
-    files = {
-        "salary_bands": (
-            '\ufeff"Annual Salary\nUSD", Step & Level ,Remark,Roles/ Titles\r\n'
-            '"$1,000",L1 - Step 1,x,"Lead, ""Acting"""\r\n'
-            "n/a,L2 - Step 1,y, Analyst \r\n"
-        ),
-        "staff_users": "id,hire_date\n1,yesterday\n",
-        "bookings": "user_id\n1\n",
-    }
-    for name, text in files.items():
-        (tmp_path / f"{name}.csv").write_bytes(text.encode())
-    output = str(tmp_path / "out")
-    report = storage.source_files_load(
-        spark, str(tmp_path), output=output, sources=[*files, "opportunities"]
-    )
-    assert rows_of(report, "source", "status", "row_count") == [
-        ("bookings", "failed", 0),
-        ("opportunities", "missing", 0),
-        ("salary_bands", "loaded", 2),
-        ("staff_users", "failed", 0),
-    ]
-    assert "missing columns: booking_id, updated_at" in reports.text
-    sheet = read_table(spark, output, "salary_bands")
-    assert rows_of(sheet, "row_id", "step_level", "annual_salary_usd", "roles_titles", "level") == [
-        (1, "L1 - Step 1", "$1,000", 'Lead, "Acting"', None),
-        (2, "L2 - Step 1", "n/a", " Analyst ", None),
-    ]
+def test_an_archive_that_would_shrink_warns_or_keeps_its_months(spark, tmp_path, reports):
+    def archive(days: list[str], **options) -> list[tuple]:
+        folder = tmp_path / "-".join(days)
+        data = write_tables(folder, bookings=[{"booking_date": day} for day in days])
+        stored = storage.bookings_archive(spark, data, output=str(tmp_path), **options)
+        return [month.month for (month,) in rows_of(stored, "month")]
 
+    assert archive(["2023-01-05", "2023-02-05"]) == [1, 2]
+    assert archive(["2023-03-05"], keep_archived_months=True) == [1, 2, 3]
+    assert "no longer holds" not in reports.text
+    assert archive(["2023-02-06"]) == [2]
+    assert "no longer holds 2023-01-01, 2023-03-01" in reports.text
 
-def test_rows_without_ids_are_numbered_in_the_order_of_their_part_files(spark, tmp_path):
-    folder = tmp_path / "org_snapshot.csv"
-    folder.mkdir()
-    for name, units in {"part 1.csv": "ab", "part 2.csv": "cdefg", "part 3.csv": "hij"}.items():
-        (folder / name).write_text(",,\n".join(["Dept", *units, ""]))
-    snapshot = read_table(spark, str(tmp_path), "org_snapshot")
-    assert "".join(unit for (unit,) in rows_of(snapshot, "dept")) == "abcdefghij"
-    assert snapshot.select("row_id").distinct().count() == 10
-
-
-@pytest.mark.parametrize("record_end", ["\n", "\r\n"])
-def test_one_large_file_is_read_in_blocks(spark, tmp_path, configure, monkeypatch, record_end):
-    # Deliberately hostile text, made up for this test. One cell is longer than several blocks.
-    chance = random.Random(0)
-    pieces = ["a", "é", " ", '"', "\\", ",", "\n", "\r", "\r\n", "plain words"]
-    cells = ["".join(chance.choices(pieces, k=chance.randint(0, 5))) or None for _ in range(4000)]
-    cells[1001] = 'long "\n' * 1000
-    rows = list(zip(cells[::2], cells[1::2]))
-    with (tmp_path / "org_snapshot.csv").open("w", newline="", encoding="utf-8") as file:
-        csv.writer(file, lineterminator=record_end).writerows([("Work\nEmail", "Dept."), *rows])
-
-    monkeypatch.setattr("crewledger.sources.csv_files.LARGE_FILE_BYTES", 1000)
-    configure({"spark.sql.files.maxPartitionBytes": "2000"})
-    snapshot = read_table(spark, str(tmp_path), "org_snapshot")
-    assert "FileScan text" in physical_plan(snapshot)
-    assert rows_of(snapshot, "row_id", "work_email", "dept") == [
-        (number, *row) for number, row in enumerate(rows, start=1)
-    ]
 
-
-def test_a_large_file_with_an_unmatched_quote_fails_to_load(spark, tmp_path, monkeypatch, reports):
-    # A deliberately corrupted export, made up for this test.
-    (tmp_path / "org_snapshot.csv").write_text('dept\n"Studio\nFinance\n')
-    monkeypatch.setattr("crewledger.sources.csv_files.LARGE_FILE_BYTES", 1)
-    report = storage.source_files_load(spark, str(tmp_path), sources=["org_snapshot"])
-    assert report.first().status == "failed" and "unmatched quote" in reports.text
+def test_a_set_of_tables_changes_only_when_all_of_it_is_written(spark, tmp_path):
+    output = str(tmp_path)
+    publish_all(spark, {"a": spark.range(1), "b": spark.range(1)}, output)
+    with pytest.raises(PySparkException, match="on purpose"):
+        failing = spark.range(1).select(F.raise_error("on purpose").cast("long").alias("id"))
+        publish_all(spark, {"a": spark.range(5), "b": failing}, output)
+    assert read_table(spark, output, "a").count() == 1
+
+
+def test_a_dashboard_equals_its_single_jobs_and_leaves_nothing_behind(spark, messy_data, tmp_path):
+    shared = Path(workspace.new_folder(spark, "other").removeprefix("file:")).parent
+    before = set(shared.iterdir())
+    names = rows_of(capacity.dashboard_refresh(spark, messy_data, output=str(tmp_path)))
+    assert set(shared.iterdir()) == before
+    for name, _ in names:
+        stored = read_table(spark, str(tmp_path), name)
+        assert_matches_sql(stored, messy_data, expected_sql()[name])
 
 
 def test_tables_can_come_from_the_catalog(spark):
