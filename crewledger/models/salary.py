@@ -4,6 +4,7 @@ The model is additive in log pay and every term is a median, so mistyped salarie
 """
 
 import math
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Row
@@ -13,6 +14,7 @@ from crewledger.functions.columns import from_mapping
 from crewledger.functions.numbers import or_zero
 from crewledger.functions.text import fold, non_blank
 from crewledger.operators.joins import lookup
+from crewledger.operators.skew import salts_for
 from crewledger.plans.salaries import EFFECTIVE, yearly_dollar_salaries
 from crewledger.sources.workspace import materialize
 
@@ -47,15 +49,17 @@ def expected_salaries(comp: DataFrame, test_from: date) -> DataFrame:
 
     premiums = materialize(_premiums(counts), "salary-premiums")
     by_year = _year_premium(premiums)
-    base_pay = _with_premium(counts, premiums, by_year).withColumn(
+    salts = {name: _common_values(counts, [name]) for name in CIRCUMSTANCES}
+    base_pay = _with_premium(counts, premiums, by_year, salts).withColumn(
         "pay", F.round(F.col("pay") - F.col("premium"))
     )
     overall = base_pay.agg(F.percentile("pay", 0.5, F.col("count"))).first()[0]
 
-    scored = _with_premium(rows, premiums, by_year)
+    scored = _with_premium(rows, premiums, by_year, salts)
     estimates = [f"peer_pay_{position}" for position in range(len(PEER_GROUPS))]
     for name, group in zip(estimates, PEER_GROUPS):
-        scored = lookup(scored, base_pay.groupBy(*group).agg(_median("pay").alias(name)), group)
+        peers = base_pay.groupBy(*group).agg(_median("pay").alias(name))
+        scored = lookup(scored, peers, group, salts=_common_values(counts, group))
     last_resort = F.lit(math.log(FALLBACK_SALARY) * _STEPS if overall is None else overall)
     expected = F.exp((F.coalesce(*estimates, last_resort) + F.col("premium")) / _STEPS)
     return scored.select("row_id", "split", "salary", expected.alias("expected_salary"))
@@ -71,6 +75,11 @@ def held_out_error(scored: DataFrame) -> Row:
     )
 
 
+def _common_values(counts: DataFrame, by: Sequence[str]) -> dict[int, int]:
+    """Salts for attributes that take only a few values, each of which is thus a hot key."""
+    return salts_for(counts, by, F.col("count"))
+
+
 def _median(value: Column | str) -> Column:
     return F.when(F.sum("count") >= MIN_ROWS, F.percentile(value, 0.5, F.col("count")))
 
@@ -80,7 +89,7 @@ def _premiums(counts: DataFrame) -> DataFrame:
     grade, attributes = PEER_GROUPS[0], ["year", *CIRCUMSTANCES]
     usual = counts.groupBy(*grade).agg(_median("pay").alias("usual"))
     return (
-        lookup(counts, usual.dropna(), grade, "inner")
+        lookup(counts, usual.dropna(), grade, "inner", salts=salts_for(counts, grade))
         .groupingSets([[name] for name in attributes], *attributes)
         .agg(_median(F.col("pay") - F.col("usual")).alias("share"))
     )
@@ -98,8 +107,11 @@ def _year_premium(premiums: DataFrame) -> Column:
     return F.coalesce(from_mapping("year", by_year, "double"), projected)
 
 
-def _with_premium(rows: DataFrame, premiums: DataFrame, by_year: Column) -> DataFrame:
+def _with_premium(
+    rows: DataFrame, premiums: DataFrame, by_year: Column, salts: Mapping[str, Mapping[int, int]]
+) -> DataFrame:
     shares = [f"{name}_share" for name in CIRCUMSTANCES]
     for name, share in zip(CIRCUMSTANCES, shares):
-        rows = lookup(rows, premiums.select(name, F.col("share").alias(share)), [name])
+        known = premiums.select(name, F.col("share").alias(share))
+        rows = lookup(rows, known, [name], salts=salts[name])
     return rows.withColumn("premium", sum(map(or_zero, shares), by_year))

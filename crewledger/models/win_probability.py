@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.numbers import or_zero, total
 from crewledger.functions.text import fold, non_blank
 from crewledger.operators.joins import lookup
+from crewledger.operators.skew import salts_for
 from crewledger.sources.workspace import materialize
 
 # A track record starts from this many imagined engagements with the average outcome.
@@ -83,7 +84,7 @@ def _won() -> Column:
 def _with_track_records(rows: DataFrame, is_train: Column, win_rate: float) -> DataFrame:
     """Add by how much each party's smoothed win rate in training exceeds the overall one."""
     own_fold = F.pmod(F.hash("engagement_name"), F.lit(FOLDS))
-    rows = rows.withColumn("fold", F.when(is_train, own_fold).otherwise(FOLDS))
+    rows = unjoined = rows.withColumn("fold", F.when(is_train, own_fold).otherwise(FOLDS))
     train = rows.filter(is_train)
 
     def record_without(held_out: int) -> Column:
@@ -95,7 +96,8 @@ def _with_track_records(rows: DataFrame, is_train: Column, win_rate: float) -> D
     for party in _PARTIES:
         name = f"{party}_record"
         records = train.groupBy(party).agg(by_fold.alias(name))
-        rows = lookup(rows, records, [party]).withColumn(name, or_zero(F.get(name, "fold")))
+        rows = lookup(rows, records, [party], salts=salts_for(unjoined, [party]))
+        rows = rows.withColumn(name, or_zero(F.get(name, "fold")))
     return rows
 
 

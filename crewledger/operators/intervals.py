@@ -65,14 +65,16 @@ def interval_lookup(
     *,
     kinds: Sequence[str] = (),
     facts: DataFrame | None = None,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Add the ``cover`` of each row's key on its day ``at``. Rows are never multiplied or dropped.
 
     Args:
         facts: A table with one row per key whose columns are added by the same join.
+        base: The rows before any costly step, on which to count the hot keys instead.
     """
     pages = interval_pages(intervals, by, kinds=kinds)
-    attached = pages.attach(left, at, facts)
+    attached = pages.attach(left, at, facts, base)
     return attached.withColumn(COVER, covering(pages.name, at)).drop(pages.name)
 
 

@@ -40,7 +40,7 @@ def lookup(
     retyped = [F.col(theirs[key]).try_cast(left.schema[key].dataType.simpleString()) for key in on]
     our_hash, their_hash = F.xxhash64(*on), F.xxhash64(*retyped)
     if salts:
-        left = left.withColumn("_salt", one_salt(our_hash, salts))
+        left = left.withColumn("_salt", one_salt(left, our_hash, salts))
         right = right.withColumn("_their_salt", every_salt(their_hash, salts))
         theirs["_salt"] = "_their_salt"
 
@@ -51,6 +51,23 @@ def lookup(
     return left.join(right, conditions, how).drop("_salt", *theirs.values())
 
 
+def fan_out(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join of two stored tables in which a key may have many rows on both sides.
+
+    Such a key makes a huge output from a small input, which adaptive execution would put into one
+    task. Here keys are salted by the rows that they will give. ``left`` needs a ``row_id``.
+    """
+    ours, theirs = (side.groupBy(*on).count() for side in (left, right))
+    sizes = ours.join(theirs.withColumnRenamed("count", "_partners"), list(on))
+    salts = salts_for(sizes, on, F.col("count").cast("double") * F.col("_partners"))
+    if not salts:
+        return lookup(left, right, on, "inner")
+    tasks = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salted = left.withColumn("_salt", one_salt(left, F.xxhash64(*on), salts))
+    copies = right.withColumn("_salt", every_salt(F.xxhash64(*on), salts))
+    return salted.repartition(tasks, *on, "_salt").join(copies, [*on, "_salt"]).drop("_salt")
+
+
 def filter_keys(rows: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Keep the rows whose key occurs in ``keys``, which may be of any length and repeat itself."""
     return lookup(rows, keys.select(*on).distinct(), on, "left_semi")
@@ -68,20 +85,16 @@ def flag_known_key(
     return lookup(rows, known, on, salts=salts).withColumn(flag, is_true(F.col(flag)))
 
 
-def semi_join_any(
-    rows: DataFrame, keys: DataFrame, on_any: Sequence[str], *, salted: bool = False
-) -> DataFrame:
+def semi_join_any(rows: DataFrame, keys: DataFrame, on_any: Sequence[str]) -> DataFrame:
     """Keep a row, once, if any of the columns ``on_any`` has a value that ``keys`` has there too.
 
     An ``OR`` in the join condition would compare all pairs, so each column gets an equality join.
-
-    Args:
-        salted: Count the rows' values first, and spread out the hottest.
+    The columns must be of one type, as their hot values are counted together, in one pass.
     """
+    salts = salts_for(rows.select(F.explode(F.array(*on_any)).alias("value")), ["value"])
     flags = {column: f"_known_{column}" for column in on_any}
     flagged = rows
     for column, flag in flags.items():
-        salts = salts_for(rows, [column]) if salted else None
         flagged = flag_known_key(flagged, keys, [column], flag, salts)
     return flagged.filter(F.array_contains(F.array(*flags.values()), True)).drop(*flags.values())
 

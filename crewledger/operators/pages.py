@@ -35,18 +35,28 @@ class Pages:
     whole: DataFrame
     numbered: DataFrame | None
 
-    def attach(self, rows: DataFrame, at: str, facts: DataFrame | None = None) -> DataFrame:
+    def attach(
+        self,
+        rows: DataFrame,
+        at: str,
+        facts: DataFrame | None = None,
+        base: DataFrame | None = None,
+    ) -> DataFrame:
         """Add to each row the page for its key and its day ``at``, or null."""
-        return self.attach_numbered(self.attach_whole(rows, facts), at)
+        return self.attach_numbered(self.attach_whole(rows, facts, base), at)
 
-    def attach_whole(self, rows: DataFrame, facts: DataFrame | None = None) -> DataFrame:
+    def attach_whole(
+        self, rows: DataFrame, facts: DataFrame | None = None, base: DataFrame | None = None
+    ) -> DataFrame:
         """The first half of ``attach``. It needs no date, so it can be done on a small dimension.
 
         Args:
             facts: A table with one row per key whose columns are added by the same join.
+            base: The rows before any costly step, on which to count the hot keys instead.
         """
         known = self.whole if facts is None else self.whole.join(facts, list(self.by), "full")
-        return lookup(rows, known, self.by, salts=salts_for(rows, self.by))
+        salts = salts_for(rows if base is None else base, self.by)
+        return lookup(rows, known, self.by, salts=salts)
 
     def attach_numbered(self, rows: DataFrame, at: str) -> DataFrame:
         """The second half of ``attach``, which fetches the pages of hot keys."""

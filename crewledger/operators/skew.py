@@ -3,7 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import from_mapping
@@ -12,7 +12,6 @@ from crewledger.sources.filesystem import reads_less_than
 from crewledger.sources.workspace import materialize
 
 ROWS_PER_SALT = 50_000
-SMALL_INPUT_BYTES = 8 * 2**20
 
 # Well below Spark's own threshold, since lookup tables compress unusually well.
 _BROADCAST_FILE_BYTES = 2 * 2**20
@@ -32,7 +31,9 @@ def hot_keys(
     """
     counted = rows.groupBy(*by).agg(F.count("*").alias("_rows"), *details)
     found = counted.filter(F.col("_rows") > more_than).drop("_rows")
-    return None if found.isEmpty() else materialize(found, "hot-keys")
+    written = Observation()
+    stored = materialize(found.observe(written, F.count("*").alias("keys")), "hot-keys")
+    return stored if written.get["keys"] else None
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
@@ -44,22 +45,28 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if reads_less_than(rows, _BROADCAST_FILE_BYTES) else rows
 
 
-def salts_for(rows: DataFrame, by: Sequence[str]) -> dict[int, int]:
+def salts_for(rows: DataFrame, by: Sequence[str], weight: Column | None = None) -> dict[int, int]:
     """Over how many salts a join should spread each of the hottest keys, by the key's hash.
 
-    Salting changes only which task gets a row, so keys left off the list are joined correctly too.
-    A stream cannot be counted in advance, and a small input is not worth counting.
+    Salting changes only which task gets a row, so keys left off the list are joined correctly too,
+    and the keys may be counted on any cheaper table that has about the same ones. A stream cannot
+    be counted in advance.
+
+    Args:
+        weight: How many rows each row stands for, if they are already counted.
     """
-    if rows.isStreaming or reads_less_than(rows, SMALL_INPUT_BYTES):
+    if rows.isStreaming:
         return {}
-    counted = rows.groupBy(F.xxhash64(*by)).count().filter(F.col("count") > ROWS_PER_SALT)
-    hottest = counted.orderBy(F.desc("count")).take(_MOST_SALTED_KEYS)
+    size = F.sum(F.lit(1) if weight is None else weight).alias("size")
+    counted = rows.groupBy(F.xxhash64(*by)).agg(size).filter(F.col("size") > ROWS_PER_SALT)
+    hottest = counted.orderBy(F.desc("size")).take(_MOST_SALTED_KEYS)
     return {key: min(math.ceil(count / ROWS_PER_SALT), _MOST_SALTS) for key, count in hottest}
 
 
-def one_salt(key_hash: Column, salts: Mapping[int, int]) -> Column:
-    """A row's salt. It follows the input partition, so it splits copies and survives a retry."""
-    return or_zero(F.spark_partition_id() % from_mapping(key_hash, salts))
+def one_salt(rows: DataFrame, key_hash: Column, salts: Mapping[int, int]) -> Column:
+    """A row's salt, which a retry repeats: by its ``row_id``, or else by its input partition."""
+    spread = F.hash("row_id") if "row_id" in rows.columns else F.spark_partition_id()
+    return or_zero(F.pmod(spread, from_mapping(key_hash, salts)))
 
 
 def every_salt(key_hash: Column, salts: Mapping[int, int]) -> Column:

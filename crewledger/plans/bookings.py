@@ -5,7 +5,7 @@ reduce them per user before any join or window wherever the result allows. Every
 repeats and re-sent corrections included.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -29,17 +29,21 @@ from crewledger.sources.workspace import materialize
 
 
 def with_users(
-    rows: DataFrame, users: DataFrame, how: str = "inner", *, salted: bool = False
+    rows: DataFrame, users: DataFrame, how: str = "inner", salts: Mapping[int, int] | None = None
 ) -> DataFrame:
     """Join rows that have a ``user_id`` to the users' columns.
 
     Args:
-        salted: Spread out the hottest users. Rows already reduced per user do not need this.
+        salts: The ``hot_users``. Rows already reduced per user do not need them.
     """
-    salts = salts_for(rows, ["user_id"]) if salted else None
     return lookup(rows, users.withColumnRenamed("id", "user_id"), ["user_id"], how, salts=salts)
 
 
+def hot_users(rows: DataFrame) -> dict[int, int]:
+    """The salts that spread out the users with the most rows."""
+    return salts_for(rows, ["user_id"])
+
+
 def with_histories(
     bookings: DataFrame, users: DataFrame, histories: Sequence[Pages], how: str = "inner"
 ) -> DataFrame:
@@ -50,7 +54,7 @@ def with_histories(
     """
     for pages in histories:
         users = pages.attach_whole(users)
-    rows = with_users(bookings, users, how, salted=True)
+    rows = with_users(bookings, users, how, salts=hot_users(bookings))
     for pages in histories:
         rows = pages.attach_numbered(rows, "booking_date")
     return rows
@@ -75,7 +79,7 @@ def enriched_bookings(
     bookings: DataFrame, users: DataFrame, snapshot: DataFrame | None
 ) -> DataFrame:
     """The leaders' bookings with each person's details and org units. Works on a stream as well."""
-    return with_users(bookings, stored_leaders(users, snapshot), salted=True)
+    return with_users(bookings, stored_leaders(users, snapshot), salts=hot_users(bookings))
 
 
 def booked_leaders(bookings: DataFrame, users: DataFrame) -> DataFrame:
@@ -119,7 +123,7 @@ def leader_client_drilldown(
     """Each leader's positive hours in the window by month and client, with shares and ranks."""
     booked = bookings.filter(window.contains("booking_date") & (F.col("total_hours") > 0))
     per_client = (
-        with_users(booked, leaders(users), "left_semi", salted=True)
+        with_users(booked, leaders(users), "left_semi", salts=hot_users(booked))
         .groupBy(
             "user_id", month_of("booking_date").alias("month"), or_unknown("client").alias("client")
         )

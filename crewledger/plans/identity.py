@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.functions.text import employee_key, non_blank
 from crewledger.operators.components import connected_components
 from crewledger.operators.joins import lookup
+from crewledger.operators.skew import salts_for
 
 # Numbers that many people share, and that therefore identify nobody.
 PLACEHOLDER_NUMBERS = ("EMP-000000",)
@@ -27,7 +28,8 @@ def person_identity_clusters(
         _identifier_pairs(users, "email", placeholders)
     )
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).dropna().distinct()
-    members = lookup(nodes, connected_components(pairs), ["node"]).select(
+    linked = connected_components(pairs)
+    members = lookup(nodes, linked, ["node"]).select(
         F.col("node").alias("identifier"), F.coalesce("component", "node").alias("component")
     )
     identifier = F.col("identifier")
@@ -36,7 +38,8 @@ def person_identity_clusters(
         F.count_if(identifier.startswith(_NUMBER)).alias("cluster_numbers"),
         F.count_if(identifier.startswith(_EMAIL)).alias("cluster_emails"),
     )
-    return lookup(members, clusters, ["component"], "inner").drop("component")
+    giants = salts_for(linked, ["component"])
+    return lookup(members, clusters, ["component"], "inner", salts=giants).drop("component")
 
 
 def _identifier_pairs(rows: DataFrame, email: str, placeholders: Sequence[str]) -> DataFrame:

@@ -10,6 +10,7 @@ from crewledger.operators.intervals import COVER, flatten_intervals, interval_lo
 from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import max_before
 from crewledger.operators.skew import salts_for
+from crewledger.operators.unions import union_all
 from crewledger.plans.salaries import EFFECTIVE, EMAIL, salary_rows
 from crewledger.rules import ORG_KINDS, PAY_RULES, PayRules
 
@@ -38,15 +39,19 @@ def stays(assignments: DataFrame, kind: str | None = None) -> DataFrame:
 
 
 def with_stays(
-    rows: DataFrame, assignments: DataFrame, facts: DataFrame | None = None
+    rows: DataFrame,
+    assignments: DataFrame,
+    facts: DataFrame | None = None,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Add the assignment of each kind in force on the effective date, as ``<kind>_stay``.
 
     Args:
         facts: A table with one row per email whose columns are added by the same join.
+        base: The rows before any costly step, on which to count the hot keys instead.
     """
     covered = interval_lookup(
-        rows, stays(assignments), [EMAIL], EFFECTIVE, kinds=["org_kind"], facts=facts
+        rows, stays(assignments), [EMAIL], EFFECTIVE, kinds=["org_kind"], facts=facts, base=base
     )
     winners = {f"{kind}_stay": winner(org_kind=kind) for kind in UNIT_COLUMNS}
     return covered.withColumns(winners).drop(COVER)
@@ -70,34 +75,45 @@ def org_units_as_of(comp: DataFrame, assignments: DataFrame) -> DataFrame:
 
 
 def org_unit_ties(comp: DataFrame, assignments: DataFrame) -> DataFrame:
-    """The salary rows whose unit only ``row_id`` decided, once for each unit in the tie.
+    """Each unit that ties with another, and for how many ``salary_rows`` only row order decided.
 
     Units tie when their assignments start on the same, latest day and all cover the effective date.
+    Salary rows and units meet as counts per day, so they are never paired with each other.
     """
     same_start = [EMAIL, "org_kind", "start"]
     units = (
         stays(assignments)
         .groupBy(*same_start, "org_unit")
-        .agg(F.max(F.coalesce("end", F.lit(date.max))).alias("last_day"))
+        .agg(F.max(F.coalesce("end", F.lit(date.max))).alias("day"))
     )
-    shared_starts = units.groupBy(*same_start).count().filter(F.col("count") > 1)
-    contested = lookup(units, shared_starts, same_start, "left_semi")
-    winners = F.explode(F.array(*(f"{kind}_stay" for kind in UNIT_COLUMNS))).alias("stay")
-    chosen = (
+    winners = F.explode(F.array_compact(F.array(*(f"{kind}_stay" for kind in UNIT_COLUMNS))))
+    salaries = (
         with_stays(salary_rows(comp), assignments)
-        .select("row_id", EMAIL, EFFECTIVE, winners)
-        .withColumns({"org_kind": F.col("stay.org_kind"), "start": F.col("stay.start")})
+        .select(EMAIL, F.col(EFFECTIVE).alias("day"), winners.alias("stay"))
+        .select(EMAIL, "stay.org_kind", "stay.start", "day", F.lit(1).alias("salaries"))
     )
-    rivals = lookup(
-        chosen, contested, same_start, "inner", where=F.col("last_day") >= F.col(EFFECTIVE)
+    by_day = Window.partitionBy(*same_start)
+    is_contested = F.sum("endings").over(by_day.orderBy(F.desc("day"))) > 1
+    affected = (
+        union_all([salaries, units.withColumn("endings", F.lit(1))])
+        .groupBy(*same_start, "day")
+        .agg(F.sum("salaries").alias("salaries"), F.sum("endings").alias("endings"))
+        .withColumn("tied", F.when(is_contested, F.col("salaries")))
+        .select(*same_start, "day", F.sum("tied").over(by_day.orderBy("day")).alias("salary_rows"))
+        .filter(F.col("salary_rows") > 0)
+    )
+    return lookup(units, affected, [*same_start, "day"], "inner").select(
+        F.col(EMAIL).alias("email"),
+        "org_kind",
+        F.col("start").alias("assignment_start_date"),
+        "org_unit",
+        "salary_rows",
     )
-    is_chosen = F.col("org_unit").eqNullSafe(F.col("stay.org_unit")).alias("is_chosen")
-    tied_units = F.count("*").over(Window.partitionBy("row_id", "org_kind")).alias("tied_units")
-    tied = rivals.select("row_id", "org_kind", "org_unit", is_chosen, tied_units)
-    return tied.filter(F.col("tied_units") > 1)
 
 
-def with_coverage_notes(rows: DataFrame, assignments: DataFrame) -> DataFrame:
+def with_coverage_notes(
+    rows: DataFrame, assignments: DataFrame, base: DataFrame | None = None
+) -> DataFrame:
     """Add ``org_units_notes``: what is missing on the effective date, or '' if nothing is."""
     emails = assignments.select(email_key("email").alias(EMAIL), F.lit(True).alias("is_known"))
     gaps = [
@@ -105,7 +121,7 @@ def with_coverage_notes(rows: DataFrame, assignments: DataFrame) -> DataFrame:
         for kind, name in _NOTE_NAMES.items()
     ]
     notes = F.concat_ws("; ", F.when(F.isnull("is_known"), "no org-units for email"), *gaps)
-    return with_stays(rows, assignments, emails.distinct()).withColumn(
+    return with_stays(rows, assignments, emails.distinct(), base).withColumn(
         "org_units_notes", F.when(F.isnull(EMAIL), "missing work email").otherwise(notes)
     )
 

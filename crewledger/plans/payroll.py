@@ -12,6 +12,7 @@ from crewledger.operators.asof import asof_join
 from crewledger.operators.intervals import flatten_intervals, interval_periods, winner
 from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import previous_row
+from crewledger.operators.skew import salts_for
 from crewledger.operators.unions import stack
 from crewledger.plans.org import stays
 from crewledger.plans.salaries import EFFECTIVE, EMAIL, EMPLOYEE, salary_periods, salary_rows
@@ -108,7 +109,7 @@ def monthly_headcount_payroll(
     shared = F.sequence(F.greatest("paid_from", "stretched"), F.least("paid_to", "last"))
     unit = F.when(F.col("month") >= F.col("first"), F.col("org_unit"))
     return (
-        lookup(pay, divisions, [EMAIL], where=overlaps)
+        lookup(pay, divisions, [EMAIL], where=overlaps, salts=salts_for(salaries, [EMAIL]))
         .withColumn("month", F.explode(shared))
         .groupBy("month", label(unit).alias("division"), label("salary_currency").alias("currency"))
         .agg(F.count("*").alias("headcount"), total("salary").alias("total_salary"))

@@ -11,6 +11,7 @@ from crewledger.functions.text import categorize, clean_email, is_blank, label
 from crewledger.operators import profiling
 from crewledger.operators.joins import lookup
 from crewledger.operators.ordered import previous_row
+from crewledger.operators.skew import salts_for
 from crewledger.operators.unions import stack
 from crewledger.plans.bookings import booked_person_month, with_users
 from crewledger.plans.org import org_kind
@@ -70,7 +71,7 @@ def check_bookings(bookings: DataFrame, users: DataFrame, as_of: date) -> DataFr
     }
     unknown = with_users(bookings.select("user_id").distinct(), users, "left_anti")
     listed = materialize(unknown.withColumn("is_unknown", F.lit(True)), "unknown-users")
-    return lookup(bookings, listed, ["user_id"]).select(
+    return lookup(bookings, listed, ["user_id"], salts=salts_for(bookings, ["user_id"])).select(
         *bookings.columns, profiling.first_failed_rule(rules, ACCEPTED).alias("outcome")
     )
 

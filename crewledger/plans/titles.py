@@ -13,11 +13,12 @@ from crewledger.functions.columns import from_mapping
 from crewledger.functions.text import employee_key, fold, is_blank
 from crewledger.operators.asof import asof_match, asof_neighbors
 from crewledger.operators.intervals import merge_runs
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import fan_out, lookup
 from crewledger.operators.ranking import top_per_group
 from crewledger.operators.skew import salts_for
 from crewledger.plans.salaries import EFFECTIVE, EMPLOYEE, salary_rows, scope_comp
 from crewledger.rules import PAY_RULES, TITLE_ABBREVIATIONS, PayRules
+from crewledger.sources.workspace import materialize
 
 OVERRIDE_COLUMNS = (
     "row_id",
@@ -61,7 +62,11 @@ def usable_changes(titles: DataFrame) -> DataFrame:
 
 
 def resolve_title(
-    salaries: DataFrame, changes: DataFrame, tolerance_days: int, facts: DataFrame | None = None
+    salaries: DataFrame,
+    changes: DataFrame,
+    tolerance_days: int,
+    facts: DataFrame | None = None,
+    base: DataFrame | None = None,
 ) -> DataFrame:
     """Replace ``job_title`` by the title in force, and say which change was used and why.
 
@@ -70,6 +75,7 @@ def resolve_title(
 
     Args:
         facts: A table with one row per employee whose columns are added by the same join.
+        base: The rows before any costly step, on which to count the hot keys instead.
     """
     near = asof_match(EFFECTIVE, "prefer_backward", tolerance_days)
     chosen = F.coalesce(near, "prior")
@@ -78,7 +84,7 @@ def resolve_title(
         .when(F.col("prior").isNotNull(), "fallback_before")
         .otherwise("no_match")
     )
-    return asof_neighbors(salaries, changes, [EMPLOYEE], EFFECTIVE, facts).withColumns(
+    return asof_neighbors(salaries, changes, [EMPLOYEE], EFFECTIVE, facts, base).withColumns(
         {
             "job_title": F.coalesce(chosen["title"], "job_title"),
             "title_change_date_used": chosen["day"],
@@ -101,7 +107,9 @@ def title_match_ties(comp: DataFrame, titles: DataFrame, rules: PayRules = PAY_R
     candidates = changes.select(EMPLOYEE, "day", "title").toDF(*match, "title").distinct()
     counts = candidates.groupBy(*match).agg(F.count("title").alias("tied_titles"))
     resolved = resolve_title(salary_rows(comp), changes, rules.title_tolerance_days)
-    return lookup(resolved, lookup(candidates, counts, match, "inner"), match, "inner").select(
+    matched = materialize(resolved.select("row_id", *match).dropna(), "matched-days")
+    counted = lookup(candidates, counts, match, "inner", salts=salts_for(candidates, match))
+    return fan_out(matched, materialize(counted, "tied-titles"), match).select(
         "row_id", "title", "title_change_date_used", "tied_titles"
     )
 

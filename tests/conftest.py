@@ -88,7 +88,6 @@ def low_skew_limits(monkeypatch):
     monkeypatch.setattr("crewledger.operators.pages.PAGE_ROWS", 12)
     monkeypatch.setattr("crewledger.operators.ordered.CHUNK_BITS", 3)
     monkeypatch.setattr("crewledger.operators.skew.ROWS_PER_SALT", 10)
-    monkeypatch.setattr("crewledger.operators.skew.SMALL_INPUT_BYTES", 0)
 
 
 @pytest.fixture

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crewledger.jobs import all_jobs, bookings, capacity, compensation
 from crewledger.operators.asof import asof_neighbors, change_pages
 from crewledger.operators.intervals import cover_count, interval_lookup, interval_pages, winner
-from crewledger.operators.joins import lookup
+from crewledger.operators.joins import fan_out, lookup
 from crewledger.operators.ordered import previous_row
 from crewledger.operators.pages import PAGE_ROWS
 from crewledger.operators.skew import salts_for
@@ -121,6 +121,16 @@ def test_salting_spreads_hot_and_null_keys_and_changes_no_row(spark, configure,
     assert max(sizes) < max(plain_sizes) / 2
 
 
+def test_a_multiplying_join_spreads_a_hot_key_that_starts_in_one_partition(spark, configure):
+    configure({**NO_BROADCAST, "spark.sql.shuffle.partitions": "32"})
+    key = F.when(F.col("id") % 2 == 0, 0).otherwise(F.col("id")).alias("key")
+    left = spark.range(4000, numPartitions=1).select(F.col("id").alias("row_id"), key)
+    right = spark.range(2000, numPartitions=1).select("id", key)
+    tasks = fan_out(left, right, ["key"]).groupBy(F.spark_partition_id()).count().collect()
+    assert sum(size for _, size in tasks) == 2000 * 1000 + 1000
+    assert max(size for _, size in tasks) < 2000 * 1000 / 5
+
+
 @pytest.mark.parametrize("name", ["hours_by_department_as_of", "person_identity_clusters"])
 def test_a_result_survives_the_loss_of_all_shuffle_output(spark, messy_data, low_skew_limits, name):
     result = all_jobs()[name](spark, messy_data)
