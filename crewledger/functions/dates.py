@@ -103,6 +103,16 @@ def weekday_bits(month: ColumnOrName) -> Column:
     return F.call_function("shiftright", six_weeks_from_monday, F.weekday(month_of(month)))
 
 
+def weekdays_between(first: Column, last: Column) -> Column:
+    """The number of Mondays to Fridays from ``first`` to ``last``, both included."""
+
+    def before(day: Column) -> Column:
+        since_monday = F.unix_date(day) + 3
+        return 5 * F.floor(since_monday / 7) + F.least(F.pmod(since_monday, F.lit(7)), F.lit(5))
+
+    return before(F.date_add(last, 1)) - before(first)
+
+
 def wall_clock(moment: datetime) -> Column:
     """A timestamp literal that no session time zone can shift."""
     return F.lit(moment.isoformat()).cast("timestamp_ntz")

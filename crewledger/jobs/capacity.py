@@ -18,9 +18,10 @@ from crewledger.sources.tables import (
     read_table,
     read_tables,
 )
-from crewledger.sources.workspace import materialize, temporary_tables
+from crewledger.sources.workspace import cleans_up
 
 
+@cleans_up
 def dashboard_refresh(
     spark: SparkSession,
     data_dir: str,
@@ -31,20 +32,19 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Publish every table of the capacity dashboard in one run, and return their row counts.
 
-    The bookings are scanned once, so all tables also agree on which bookings they have seen.
+    The bookings are scanned once, so all tables agree on which bookings they have seen, and no
+    table becomes current until all are written.
     """
-    window = months_forward(as_of)
-    every_booking, users, hours = _capacity_inputs(spark, data_dir)
+    bookings, users, hours = _capacity_inputs(spark, data_dir)
     leave = read_or_empty(spark, data_dir, "leave_records")
     sales = read_or_empty(spark, data_dir, "opportunities")
-    with temporary_tables(spark):
-        bookings = materialize(every_booking.filter(window.contains("booking_date")), "bookings")
-        tables = capacity.dashboard_tables(bookings, users, leave, sales, hours, as_of, thresholds)
-        stored = publish_all(spark, tables, output)
+    tables = capacity.dashboard_tables(bookings, users, leave, sales, hours, as_of, thresholds)
+    stored = publish_all(spark, tables, output)
     counts = (rows.agg(F.count("*").alias("row_count")) for rows in stored)
     return stack(dict(zip(tables, counts)), "table_name")
 
 
+@cleans_up
 def capacity_board(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -52,18 +52,19 @@ def capacity_board(
 
     The board is still built, with a warning, if leave or opportunities are unavailable.
     """
-    bookings, users, hours = _capacity_inputs(spark, data_dir)
+    window = months_forward(as_of)
+    months = capacity.leader_months(*_capacity_inputs(spark, data_dir), window)
     leave = read_or_empty(spark, data_dir, "leave_records")
     sales = read_or_empty(spark, data_dir, "opportunities")
-    board = capacity.capacity_board(bookings, users, leave, sales, hours, months_forward(as_of))
-    return publish(board, output, "capacity_board")
+    return publish(capacity.capacity_board(months, leave, sales, window), output, "capacity_board")
 
 
 def capacity_rollup(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Roll the leaders' capacity up to team, region and firm for each planning month."""
-    return capacity.capacity_rollup(*_capacity_inputs(spark, data_dir), months_forward(as_of))
+    months = capacity.leader_months(*_capacity_inputs(spark, data_dir), months_forward(as_of))
+    return capacity.capacity_rollup(months)
 
 
 def capacity_alerts(
@@ -76,7 +77,8 @@ def capacity_alerts(
     """Collect over-allocation, upcoming leave and high-value opportunities in one alert table."""
     bookings, users, hours = _capacity_inputs(spark, data_dir)
     leave, sales = read_tables(spark, data_dir, "leave_records", "opportunities")
-    return capacity.capacity_alerts(bookings, users, leave, sales, hours, as_of, thresholds)
+    months = capacity.leader_months(bookings, users, hours, months_forward(as_of))
+    return capacity.capacity_alerts(months, users, leave, sales, as_of, thresholds)
 
 
 def utilization_person_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,8 @@ def utilization_net_of_leave(
     """Give each leader's utilisation of the working hours that their leave leaves them."""
     tables = read_tables(spark, data_dir, "bookings", "staff_users", "leave_records")
     regional = calendars.calendars_normalized(read_calendars(spark, data_dir))
-    return capacity.utilization_net_of_leave(*tables, regional, months_forward(as_of))
+    months = capacity.leader_months_with_leave(*tables, regional, months_forward(as_of))
+    return capacity.utilization_net_of_leave(months)
 
 
 def over_allocation_streaks(
@@ -109,9 +112,10 @@ def regional_supply_and_demand(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Set the leaders' free and overbooked hours beside open weighted sales, per region."""
-    bookings, users, hours = _capacity_inputs(spark, data_dir)
+    window = months_forward(as_of)
+    months = capacity.leader_months(*_capacity_inputs(spark, data_dir), window)
     sales = read_table(spark, data_dir, "opportunities")
-    return capacity.regional_supply_and_demand(bookings, users, sales, hours, months_forward(as_of))
+    return capacity.regional_supply_and_demand(months, sales, window)
 
 
 def weighted_opportunities(

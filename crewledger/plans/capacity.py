@@ -1,7 +1,7 @@
 """Booked against available hours, and the tables of the capacity dashboard.
 
-``hours`` is the result of ``calendars.working_hours``. Leave is shown beside utilisation; only
-``utilization_net_of_leave`` subtracts it.
+``hours`` is the result of ``calendars.working_hours``, and ``months`` that of ``leader_months``.
+Leave is shown beside utilisation; only ``utilization_net_of_leave`` subtracts it.
 """
 
 from dataclasses import dataclass
@@ -10,23 +10,26 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import day_bits, month_number
+from crewledger.functions.dates import month_number, month_of
 from crewledger.functions.numbers import TOTAL, WEIGHTED_TOTAL, or_zero, percent, total
 from crewledger.operators.joins import filter_keys, lookup
 from crewledger.operators.months import MonthWindow, months_forward
 from crewledger.operators.unions import stack, union_all
 from crewledger.plans import opportunities as sales
 from crewledger.plans.bookings import booked_person_month, leader_client_drilldown
-from crewledger.plans.calendars import with_working_hours, working_day_bits
+from crewledger.plans.calendars import with_working_hours
 from crewledger.plans.leave import (
-    leave_by_month,
     leave_calendar_daily,
     leave_person_month,
     taken_leave,
+    with_leave_hours,
 )
 from crewledger.plans.staff import leaders, people
-from crewledger.rules import HOURS_PER_DAY, PLANNING_MONTHS
+from crewledger.rules import PLANNING_MONTHS
 from crewledger.session import small_table
+from crewledger.sources.workspace import materialize
+
+_DASHBOARD_COLUMNS = ("user_id", "booking_date", "client", "project_code", "total_hours")
 
 
 @dataclass(frozen=True)
@@ -70,7 +73,11 @@ def leader_months(
     bookings: DataFrame, users: DataFrame, hours: DataFrame, window: MonthWindow
 ) -> DataFrame:
     """Every leader in every month of the window, booked or not, with their hours."""
-    booked = booked_person_month(bookings, window).select("user_id", "month", "booked_hours")
+    booked = (
+        bookings.filter(window.contains("booking_date"))
+        .groupBy("user_id", month_of("booking_date").alias("month"))
+        .agg(total("total_hours").alias("booked_hours"))
+    )
     months = lookup(window.repeat(people(leaders(users))), booked, ["user_id", "month"])
     return with_working_hours(months.withColumn("booked_hours", or_zero("booked_hours")), hours)
 
@@ -103,37 +110,25 @@ def utilization_rolling(
     )
 
 
-def utilization_net_of_leave(
+def leader_months_with_leave(
     bookings: DataFrame,
     users: DataFrame,
     leave: DataFrame,
     calendars: DataFrame,
     window: MonthWindow,
 ) -> DataFrame:
-    """Each leader's utilisation of the hours that remain after their leave, per planning month.
-
-    A working day is lost if any leave record with the leader's name covers it, so overlapping
-    records, weekends and holidays take nothing further away.
-
-    Args:
-        calendars: The result of ``calendars_normalized``.
-    """
-    absent = F.bit_or(day_bits("month", F.col("start_date"), F.col("end_date")))
-    away = leave_by_month(leave, window).groupBy("full_name", "month").agg(absent.alias("away"))
-    hours = calendars.withColumn("open", working_day_bits())
-    lost_days = or_zero(F.bit_count(F.col("away").bitwiseAND(F.col("open"))))
-    remaining = F.col("net_working_hours") - HOURS_PER_DAY * lost_days
-    return (
-        lookup(leader_months(bookings, users, hours, window), away, ["full_name", "month"])
-        .withColumn("available_hours", F.when(remaining < 0, 0).otherwise(remaining))
-        .select(
-            "user_id",
-            "month",
-            lost_days.alias("working_days_away"),
-            "available_hours",
-            "booked_hours",
-            utilization_pct(),
-        )
+    """``leader_months`` and the ``leave_hours`` of each, by the ``calendars_normalized``."""
+    hours = calendars.select("region", "month", F.col("net_working_hours").alias("available_hours"))
+    months = leader_months(bookings, users, hours, window)
+    return with_leave_hours(months, leave, users, calendars, window)
+
+
+def utilization_net_of_leave(months: DataFrame) -> DataFrame:
+    """On ``leader_months_with_leave``: the utilisation of the hours that remain after leave."""
+    remaining = F.col("available_hours") - F.col("leave_hours")
+    net = F.when(remaining < 0, 0).otherwise(remaining).cast(TOTAL)
+    return months.withColumn("available_hours", net).select(
+        "user_id", "month", "leave_hours", "available_hours", "booked_hours", utilization_pct()
     )
 
 
@@ -161,12 +156,7 @@ def over_allocation_streaks(
 
 
 def capacity_board(
-    bookings: DataFrame,
-    users: DataFrame,
-    leave: DataFrame,
-    opportunities: DataFrame,
-    hours: DataFrame,
-    window: MonthWindow,
+    months: DataFrame, leave: DataFrame, opportunities: DataFrame, window: MonthWindow
 ) -> DataFrame:
     """Every leader and month with hours, utilisation, leave and weighted opportunities.
 
@@ -179,7 +169,7 @@ def capacity_board(
         .agg(sales.weighted_total().alias("weighted_amount"))
     )
     by_name = leave_person_month(leave, window).join(weighted, person_month, "full")
-    return lookup(leader_months(bookings, users, hours, window), by_name, person_month).select(
+    return lookup(months, by_name, person_month).select(
         "user_id",
         "month",
         "full_name",
@@ -194,9 +184,7 @@ def capacity_board(
     )
 
 
-def capacity_rollup(
-    bookings: DataFrame, users: DataFrame, hours: DataFrame, window: MonthWindow
-) -> DataFrame:
+def capacity_rollup(months: DataFrame) -> DataFrame:
     """Capacity per month for each team, each region and the firm, as a ratio of sums."""
     scope = (
         F.when(F.grouping("region") == 1, "all")
@@ -204,14 +192,10 @@ def capacity_rollup(
         .otherwise("team")
     )
     team = ["month", "region", "role"]
-    teams = (
-        leader_months(bookings, users, hours, window)
-        .groupBy(*team)
-        .agg(
-            F.count("*").alias("leaders"),
-            total("booked_hours").alias("booked_hours"),
-            total("available_hours", "long").alias("available_hours"),
-        )
+    teams = months.groupBy(*team).agg(
+        F.count("*").alias("leaders"),
+        total("booked_hours").alias("booked_hours"),
+        total("available_hours", "long").alias("available_hours"),
     )
     return (
         teams.groupingSets([team, team[:2], team[:1]], *team)
@@ -226,25 +210,17 @@ def capacity_rollup(
 
 
 def regional_supply_and_demand(
-    bookings: DataFrame,
-    users: DataFrame,
-    opportunities: DataFrame,
-    hours: DataFrame,
-    window: MonthWindow,
+    months: DataFrame, opportunities: DataFrame, window: MonthWindow
 ) -> DataFrame:
     """Per sales region and month: free and overbooked hours, which never cancel, and open sales."""
-    supply = (
-        leader_months(bookings, users, hours, window)
-        .groupBy("sales_region", "month")
-        .agg(
-            F.count("*").alias("leaders"),
-            total(F.greatest(-excess_hours(), F.lit(0))).alias("free_hours"),
-            total(F.greatest(excess_hours(), F.lit(0))).alias("overbooked_hours"),
-        )
+    supply = months.groupBy("sales_region", "month").agg(
+        F.count("*").alias("leaders"),
+        total(F.greatest(-excess_hours(), F.lit(0))).alias("free_hours"),
+        total(F.greatest(excess_hours(), F.lit(0))).alias("overbooked_hours"),
     )
     demand = sales.open_sales_by_region(opportunities, window)
     names = [(name,) for name in sales.SALES_REGIONS]
-    every_cell = window.repeat(small_table(users.sparkSession, names, "sales_region string"))
+    every_cell = window.repeat(small_table(months.sparkSession, names, "sales_region string"))
     return (
         union_all([every_cell, supply, demand])
         .groupBy(F.col("sales_region").alias("region"), "month")
@@ -258,28 +234,24 @@ def regional_supply_and_demand(
 
 
 def capacity_alerts(
-    bookings: DataFrame,
+    months: DataFrame,
     users: DataFrame,
     leave: DataFrame,
     opportunities: DataFrame,
-    hours: DataFrame,
     as_of: date,
     thresholds: AlertThresholds = AlertThresholds(),
 ) -> DataFrame:
     """One table of over-allocated leaders, their upcoming leave and high-value open sales."""
     window = months_forward(as_of)
-    over_allocation = (
-        with_capacity(booked_person_month(bookings, window), leaders(users), hours)
-        .filter(is_over_allocated(thresholds.utilization_pct))
-        .select("user_id", F.col("month").alias("alert_date"), excess_hours().alias("amount"))
+    over_allocation = months.filter(is_over_allocated(thresholds.utilization_pct)).select(
+        "user_id", F.col("month").alias("alert_date"), excess_hours().alias("amount")
     )
     notice_ends = as_of + timedelta(days=thresholds.leave_notice_days)
     starting = taken_leave(leave).filter(F.col("start_date").between(as_of, notice_ends))
-    upcoming_leave = (
-        filter_keys(starting, people(leaders(users)), ["full_name"])
-        .groupBy(F.col("full_name").alias("subject"), F.col("start_date").alias("alert_date"))
-        .agg(total(or_zero("used") + or_zero("scheduled")).alias("amount"))
+    daily = starting.groupBy("full_name", F.col("start_date").alias("alert_date")).agg(
+        total(or_zero("used") + or_zero("scheduled")).alias("amount")
     )
+    upcoming_leave = filter_keys(daily, people(leaders(users)), ["full_name"])
     high_value = (
         sales.scheduled_in(opportunities, window)
         .filter(sales.is_open() & F.col("engagement_name").isNotNull())
@@ -289,7 +261,7 @@ def capacity_alerts(
     )
     alerts = {
         "over_allocation": over_allocation,
-        "upcoming_leave": upcoming_leave,
+        "upcoming_leave": upcoming_leave.withColumnRenamed("full_name", "subject"),
         "high_value_opportunity": high_value,
     }
     return stack(alerts, "alert_type").select(
@@ -306,17 +278,20 @@ def dashboard_tables(
     as_of: date,
     thresholds: AlertThresholds = AlertThresholds(),
 ) -> dict[str, DataFrame]:
-    """The table behind each view of the dashboard. All need only the planning months' bookings."""
+    """The table behind each view of the dashboard.
+
+    The planning months' bookings are scanned once and totalled once; both results are stored.
+    """
     window = months_forward(as_of)
-    sources = (bookings, users, leave, opportunities, hours)
+    planned = bookings.filter(window.contains("booking_date")).select(*_DASHBOARD_COLUMNS)
+    planned = materialize(planned, "bookings")
+    months = materialize(leader_months(planned, users, hours, window), "leader-months")
     return {
-        "capacity_board": capacity_board(*sources, window),
-        "capacity_alerts": capacity_alerts(*sources, as_of, thresholds),
-        "capacity_rollup": capacity_rollup(bookings, users, hours, window),
-        "regional_supply_and_demand": regional_supply_and_demand(
-            bookings, users, opportunities, hours, window
-        ),
-        "leader_client_drilldown": leader_client_drilldown(bookings, users, window),
+        "capacity_board": capacity_board(months, leave, opportunities, window),
+        "capacity_alerts": capacity_alerts(months, users, leave, opportunities, as_of, thresholds),
+        "capacity_rollup": capacity_rollup(months),
+        "regional_supply_and_demand": regional_supply_and_demand(months, opportunities, window),
+        "leader_client_drilldown": leader_client_drilldown(planned, users, window),
         "weighted_opportunities": sales.weighted_opportunities(opportunities, window),
         "leave_calendar_daily": leave_calendar_daily(leave, window),
     }

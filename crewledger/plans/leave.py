@@ -13,13 +13,15 @@ from pyspark.sql import functions as F
 from crewledger.functions.dates import (
     ISO,
     US_SLASHED,
+    day_bits,
     month_of,
     not_before,
     steps_between,
     wall_clock,
+    weekdays_between,
 )
-from crewledger.functions.numbers import or_zero, total
-from crewledger.functions.text import categorize, non_blank, or_unknown
+from crewledger.functions.numbers import TOTAL, or_zero, total
+from crewledger.functions.text import categorize, mentions, non_blank, or_unknown
 from crewledger.operators.headers import coerce_dates
 from crewledger.operators.intervals import cover_count, covering, interval_pages
 from crewledger.operators.joins import flag_known_key, lookup, semi_join_any
@@ -33,12 +35,14 @@ from crewledger.operators.ranking import first_seen, first_sorted, ordered_disti
 from crewledger.operators.skew import salts_for
 from crewledger.operators.unions import union_all
 from crewledger.plans.bookings import with_histories
-from crewledger.plans.staff import full_name, leaders
-from crewledger.rules import LEAVE_CATEGORIES, OTHER_LEAVE
+from crewledger.plans.calendars import working_day_bits
+from crewledger.plans.staff import full_name, leaders, people
+from crewledger.rules import HOURS_PER_DAY, LEAVE_CATEGORIES, OTHER_LEAVE, WORKING_LEAVE
 from crewledger.sources.workspace import materialize
 
 LEAVE_DATES = (ISO, US_SLASHED)
 _IDENTIFIERS = ["full_name", "employee_number"]
+_WAYS = {"by_name": _IDENTIFIERS[:1], "by_number": _IDENTIFIERS[1:], "by_both": _IDENTIFIERS}
 
 
 def typed_leave(leave: DataFrame) -> DataFrame:
@@ -56,11 +60,11 @@ def taken_leave(leave: DataFrame) -> DataFrame:
     return typed_leave(leave.filter((F.col("used") > 0) | (F.col("scheduled") > 0)))
 
 
-def of_leaders(leave: DataFrame, users: DataFrame | None, *, salted: bool = False) -> DataFrame:
+def of_leaders(leave: DataFrame, users: DataFrame | None) -> DataFrame:
     """The records that belong to some leader, each once. Without a user table, all of them."""
     if users is None:
         return leave
-    return semi_join_any(leave, _identities(users), _IDENTIFIERS, salted=salted)
+    return semi_join_any(leave, _identities(users), _IDENTIFIERS)
 
 
 def leave_by_month(leave: DataFrame, window: MonthWindow) -> DataFrame:
@@ -84,7 +88,7 @@ def trailing_window(leave: DataFrame, users: DataFrame | None, as_of: date) -> M
 
 def leave_detail(leave: DataFrame, users: DataFrame | None) -> DataFrame:
     """The leave that leaders took or scheduled, with real dates and a category."""
-    return of_leaders(taken_leave(leave), users, salted=True).select(
+    return of_leaders(taken_leave(leave), users).select(
         "row_id",
         "full_name",
         "first_name",
@@ -228,17 +232,9 @@ def leave_match_audit(leave: DataFrame, users: DataFrame) -> DataFrame:
 
 
 def leave_name_preview(leave: DataFrame, users: DataFrame, count: int = 10) -> DataFrame:
-    """The first names that match a leader, with their record counts and the number of names.
-
-    This is a look at the raw export, so identifiers compare as written, blank ones included.
-    """
-    as_written = leaders(users).withColumn("full_name", full_name())
-    spellings = leave.dropna(subset=["full_name"]).groupBy(*_IDENTIFIERS).count()
-    names = (
-        semi_join_any(spellings, as_written, _IDENTIFIERS)
-        .groupBy("full_name")
-        .agg(F.sum("count").alias("records"))
-    )
+    """The first names that match a leader, with their record counts and the number of names."""
+    matched = of_leaders(leave.dropna(subset=["full_name"]), users)
+    names = matched.groupBy("full_name").agg(F.count("*").alias("records"))
     matched_names = names.agg(F.count("records")).scalar()
     return first_sorted(names, ["full_name"], count).withColumn("matched_names", matched_names)
 
@@ -251,12 +247,11 @@ def bookings_during_leave(bookings: DataFrame, users: DataFrame, leave: DataFram
     people share a name.
     """
     absences = materialize(_absences(leave), "absences")
-    ways = {"by_name": _IDENTIFIERS[:1], "by_number": _IDENTIFIERS[1:], "by_both": _IDENTIFIERS}
     histories = [
         interval_pages(absences.select(*by, "start", "end", "row_id"), by, way)
-        for way, by in ways.items()
+        for way, by in _WAYS.items()
     ]
-    by_name, by_number, by_both = (cover_count(covering(way, "booking_date")) for way in ways)
+    by_name, by_number, by_both = (cover_count(covering(way, "booking_date")) for way in _WAYS)
     booked = bookings.filter((F.col("total_hours") > 0) & F.col("booking_date").isNotNull())
     return (
         with_histories(booked, _identities(users), histories)
@@ -267,6 +262,56 @@ def bookings_during_leave(bookings: DataFrame, users: DataFrame, leave: DataFram
     )
 
 
+def with_leave_hours(
+    months: DataFrame, leave: DataFrame, users: DataFrame, calendars: DataFrame, window: MonthWindow
+) -> DataFrame:
+    """Add ``leave_hours`` to person-months: the working time that the person's leave takes.
+
+    A record's own amount is shared among its months by weekdays. In a month it takes that share,
+    but no more than the working days that it covers there; all of a person's records together take
+    no more than the days that any of them covers. Records are totalled by name, by number and by
+    both, so one that matches either way counts once and people are never paired with records.
+
+    Args:
+        months: Rows with ``full_name``, ``employee_number``, ``region`` and ``month``.
+        users: The users that they were made from, on which to count common names and numbers.
+        calendars: The result of ``calendars_normalized``.
+    """
+    start, end = F.col("start_date"), F.col("end_date")
+    amount = F.greatest("used", F.lit(0)) + F.greatest("scheduled", F.lit(0))
+    hours_per_unit = F.when(mentions("units", "hour"), 1).otherwise(HOURS_PER_DAY)
+    hundredths = (amount * 100).cast("decimal(20,0)") * hours_per_unit
+    in_month = hundredths * weekdays_between(*days_in_month("start_date", "end_date"))
+    share = F.call_function("div", in_month, F.greatest(weekdays_between(start, end), F.lit(1)))
+    covered = day_bits("month", start, end).bitwiseAND(F.col("open"))
+
+    def worth(days: Column) -> Column:
+        return F.bit_count(days) * (100 * HOURS_PER_DAY)
+
+    absences = leave.filter(F.isnull("type") | ~F.col("type").isin(list(WORKING_LEAVE)))
+    open_days = calendars.select("region", "month", working_day_bits().alias("open"))
+    identifiers = [non_blank(name).alias(name) for name in _IDENTIFIERS]
+    records = (
+        leave_by_month(absences, window)
+        .filter(start <= end)
+        .join(F.broadcast(open_days), "month")
+        .groupBy(*identifiers, "region", "month")
+        .agg(F.sum(F.least(share, worth(covered))).alias("taken"), F.bit_or(covered).alias("days"))
+    )
+    records, everyone = materialize(records, "leave-hours"), window.repeat(people(users))
+    columns = months.columns
+    for way, by in _WAYS.items():
+        on = [*by, "region", "month"]
+        totals = records.groupBy(*on).agg(F.sum("taken"), F.bit_or("days"))
+        totals = totals.toDF(*on, way, f"days_{way}")
+        months = lookup(months, totals, on, salts=salts_for(everyone, on))
+
+    taken = or_zero("by_name") + or_zero("by_number") - or_zero("by_both")
+    days = or_zero("days_by_name").bitwiseOR(or_zero("days_by_number"))
+    hours = F.least(taken, worth(days)).cast(TOTAL) / 100
+    return months.select(*columns, hours.cast(TOTAL).alias("leave_hours"))
+
+
 def stamp_batch(
     additions: DataFrame, stored: DataFrame, batch_id: int, run_time: datetime
 ) -> DataFrame:

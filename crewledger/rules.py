@@ -38,6 +38,9 @@ LEAVE_CATEGORIES = {
     OTHER_LEAVE: ("Jury Duty", "UAE Study Leave"),
 }
 
+# Leave types during which people go on working, and that therefore cost no working time.
+WORKING_LEAVE = ("Work From Anywhere",)
+
 # Abbreviated job titles and their canonical form.
 TITLE_ABBREVIATIONS = {
     "Sr. Designer": "Senior Designer",
