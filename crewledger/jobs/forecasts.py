@@ -1,19 +1,31 @@
 """Jobs that fit a model, apply it, and report how it does on data that it has not seen."""
 
 import logging
-from datetime import date
+from collections.abc import Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.models import booked_hours, constraints, headcount, salary, win_probability
+from crewledger.models.retention import retention_curves
 from crewledger.operators.months import months_forward
-from crewledger.plans.calendars import working_hours
-from crewledger.rules import DEFAULT_AS_OF
-from crewledger.sources.tables import publish, read_calendars, read_table, read_tables
+from crewledger.plans.calendars import calendars_normalized
+from crewledger.plans.salary_history import cohort_history
+from crewledger.rules import DEFAULT_AS_OF, PAY_RULES, PayRules
+from crewledger.sources.schemas import HR_TABLES
+from crewledger.sources.tables import (
+    publish,
+    read_calendars,
+    read_or_empty,
+    read_table,
+    read_tables,
+)
+from crewledger.sources.workspace import cleans_up
 
 log = logging.getLogger(__name__)
 
 
+@cleans_up
 def booked_hours_forecast(
     spark: SparkSession,
     data_dir: str,
@@ -23,16 +35,17 @@ def booked_hours_forecast(
 ) -> DataFrame:
     """Forecast each leader's hours for four months, beside what was actually booked.
 
-    The forecast begins with the month of ``cutoff`` and learns only from the months before it.
+    The forecast begins with the month of ``cutoff`` and learns only from the bookings before it.
     """
     tables = read_tables(spark, data_dir, "bookings", "staff_users")
-    compared = booked_hours.backtest(*tables, months_forward(cutoff))
+    compared = booked_hours.backtest(*tables, cutoff)
     stored = publish(compared, output, "booked_hours_forecast")
     errors = booked_hours.backtest_errors(stored)
     log.info("median absolute error in hours: forecast %s, baseline %s", *errors)
     return stored
 
 
+@cleans_up
 def salary_model(
     spark: SparkSession,
     data_dir: str,
@@ -47,6 +60,7 @@ def salary_model(
     return stored
 
 
+@cleans_up
 def win_probability_model(
     spark: SparkSession,
     data_dir: str,
@@ -69,11 +83,31 @@ def headcount_projection(
     return headcount.headcount_projection(read_table(spark, data_dir, "comp_history"), as_of, years)
 
 
+def consultant_retention(
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF, rules: PayRules = PAY_RULES
+) -> DataFrame:
+    """Estimate how long the cohort's people stay, by the department in which they started."""
+    history = cohort_history(*read_tables(spark, data_dir, *HR_TABLES), rules=rules)
+    return retention_curves(history, rules.history_start, as_of - timedelta(days=1))
+
+
 def resource_constraint_forecast(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    placeholders: Sequence[int] = (),
 ) -> DataFrame:
-    """Predict which roles and regions will run short of people in the planning months."""
+    """Predict which roles and regions will run short of people in the planning months.
+
+    Args:
+        placeholders: The ids of accounts that hold unassigned work, beside those that the optional
+            table ``account_status`` marks.
+    """
     names = ("bookings", "staff_users", "leave_records", "opportunities")
-    hours = working_hours(read_calendars(spark, data_dir))
-    tables = read_tables(spark, data_dir, *names)
-    return constraints.resource_constraints(*tables, hours, months_forward(as_of))
+    bookings, users, leave, sales = read_tables(spark, data_dir, *names)
+    status = read_or_empty(spark, data_dir, "account_status")
+    accounts = constraints.with_account_status(users, status, list(map(int, placeholders)))
+    calendars = calendars_normalized(read_calendars(spark, data_dir))
+    window = months_forward(as_of)
+    return constraints.resource_constraints(bookings, accounts, leave, sales, calendars, window)

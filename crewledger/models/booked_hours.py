@@ -1,23 +1,23 @@
 """Forecasting each leader's booked hours as their own level times the firm's season."""
 
-import calendar
 from collections.abc import Mapping
 from datetime import date
-from statistics import median
+from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import from_mapping
-from crewledger.functions.dates import month_number
-from crewledger.functions.numbers import or_zero, total
+from crewledger.functions.dates import add_months, month_number
+from crewledger.functions.numbers import or_zero, ratio, total
 from crewledger.operators.joins import lookup
-from crewledger.operators.months import MonthWindow, months_before
+from crewledger.operators.months import months_forward
 from crewledger.plans.bookings import booked_person_month, with_users
 from crewledger.plans.staff import leaders
+from crewledger.rules import PLANNING_MONTHS
 from crewledger.sources.workspace import materialize
 
-HISTORY_MONTHS = 24
 # Only leaders with a booking in this many last months are forecast.
 ACTIVE_MONTHS = 4
 # Each month counts this much as the one after it.
@@ -28,44 +28,63 @@ OUTLIER_LIMIT = 0.4
 SEASON_PRIOR = 0.5
 
 
-def forecast_hours(bookings: DataFrame, users: DataFrame, window: MonthWindow) -> DataFrame:
-    """``forecast_hours`` per active leader and month, learnt only from bookings before the window.
+class _Month(NamedTuple):
+    """What is known of a past month: its median leader's hours, and how much that rests on."""
 
-    ``baseline_hours`` is the last month before the window. A leader with no booking in that month
-    has most likely left and is forecast none.
+    typical_hours: float
+    leaders: int
+    weekdays_seen: int
+
+
+def forecast_hours(bookings: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
+    """``forecast_hours`` per active leader and planning month, from all bookings before ``cutoff``.
+
+    ``baseline_hours`` is the last whole month. A leader with no booking since that month began has
+    most likely left and is forecast none.
     """
-    past = booked_person_month(bookings, months_before(window.first_day, HISTORY_MONTHS))
-    history = materialize(
-        with_users(past, leaders(users), "left_semi").select("user_id", "month", "booked_hours"),
-        "booking-history",
-    )
-    typical = _typical_hours(history)
-    expected = {month: _expected_hours(month, typical) for month in window.months}
+    return forecast_from_history(booking_history(bookings, users, cutoff), cutoff)
+
+
+def booking_history(bookings: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
+    """The stored ``booked_hours`` of each leader and month, from the bookings before ``cutoff``."""
+    past = booked_person_month(bookings.filter(F.col("booking_date") < cutoff))
+    of_leaders = with_users(past, leaders(users), "left_semi")
+    return materialize(of_leaders.select("user_id", "month", "booked_hours"), "booking-history")
+
+
+def forecast_from_history(
+    history: DataFrame, cutoff: date, months: int = PLANNING_MONTHS
+) -> DataFrame:
+    """``forecast_hours`` from a ``booking_history``. A part month counts in proportion."""
+    window, past = months_forward(cutoff, months), _past_months(history, cutoff)
+    typical = {month: own.typical_hours for month, own in past.items()}
+    seen = {month: own.weekdays_seen / _weekdays(month) for month, own in past.items()}
+    expected = {month: _expected_hours(month, past) for month in window.months}
 
     age = month_number(F.lit(window.first_day)) - month_number("month")
     load = F.greatest(F.col("booked_hours") / from_mapping("month", typical, "double"), F.lit(0.0))
     usual = F.col("usual")
     tamed = F.least(F.greatest(load, usual * (1 - OUTLIER_LIMIT)), usual * (1 + OUTLIER_LIMIT))
-    weight = F.pow(F.lit(RECENCY_DECAY), age)
+    weight = F.pow(F.lit(RECENCY_DECAY), age) * from_mapping("month", seen, "double")
     levels = (
         history.withColumn("usual", F.median(load).over(Window.partitionBy("user_id")))
         .groupBy("user_id")
         .agg(
             F.min(age).alias("months_idle"),
-            F.round(F.sum(weight * tamed) / F.sum(weight), 9).alias("level"),
+            F.round(ratio(F.sum(weight * tamed), F.sum(weight)), 9).alias("level"),
             total(F.when(age == 1, F.col("booked_hours"))).alias("baseline_hours"),
         )
         .filter(F.col("months_idle") <= ACTIVE_MONTHS)
     )
-    level = F.when(F.col("months_idle") == 1, F.col("level")).otherwise(0.0)
+    level = F.when(F.col("months_idle") <= 1, F.col("level")).otherwise(0.0)
     forecast = (level * from_mapping("month", expected, "double")).alias("forecast_hours")
     return window.repeat(levels).select("user_id", "month", "baseline_hours", forecast)
 
 
-def backtest(bookings: DataFrame, users: DataFrame, window: MonthWindow) -> DataFrame:
-    """``forecast_hours`` beside the ``actual_hours`` that were booked in the window."""
-    actual = booked_person_month(bookings, window)
-    return lookup(forecast_hours(bookings, users, window), actual, ["user_id", "month"]).select(
+def backtest(bookings: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
+    """``forecast_hours`` beside the ``actual_hours`` that were booked in its months."""
+    actual = booked_person_month(bookings, months_forward(cutoff))
+    return lookup(forecast_hours(bookings, users, cutoff), actual, ["user_id", "month"]).select(
         "user_id",
         "month",
         or_zero("booked_hours").alias("actual_hours"),
@@ -83,22 +102,31 @@ def backtest_errors(compared: DataFrame) -> Row:
     return compared.agg(*errors).first()
 
 
-def _typical_hours(history: DataFrame) -> dict[date, float]:
-    """The median leader's hours in each month, from one counter per whole number of hours."""
-    medians = history.groupBy("month").agg(F.median(F.floor("booked_hours").cast("long")))
-    return {month: max(hours, 1.0) for month, hours in sorted(medians.collect())}
+def _past_months(history: DataFrame, cutoff: date) -> dict[date, _Month]:
+    """One entry per calendar month. A median takes one counter per whole number of hours."""
+    whole_hours = F.floor("booked_hours").cast("long")
+    summaries = history.groupBy("month").agg(F.median(whole_hours), F.count("*"))
+    return {
+        month: _Month(max(hours, 1.0), count, max(_weekdays(month, cutoff), 1))
+        for month, hours, count in sorted(summaries.collect())
+    }
 
 
-def _expected_hours(month: date, typical: Mapping[date, float]) -> float:
-    """A month's weekdays times the hours per weekday seen at that time of year."""
-    if not typical:
+def _expected_hours(month: date, past: Mapping[date, _Month]) -> float:
+    """A month's weekdays times the hours per weekday seen at that time of year.
+
+    A past month counts by its leaders, so a few dates that are a decade off cannot bend the season.
+    """
+    if not past:
         return 0.0
-    daily = {past: hours / _weekdays(past) for past, hours in typical.items()}
-    same_season = [hours for past, hours in daily.items() if past.month == month.month]
-    blended = sum(same_season) + SEASON_PRIOR * median(daily.values())
-    return _weekdays(month) * blended / (len(same_season) + SEASON_PRIOR)
+    daily = np.array([own.typical_hours / own.weekdays_seen for own in past.values()])
+    seen = np.array([own.weekdays_seen / _weekdays(day) for day, own in past.items()])
+    weights = seen * [own.leaders for own in past.values()]
+    usual = np.quantile(daily, 0.5, weights=weights, method="inverted_cdf")
+    in_season = weights / weights.max() * [day.month == month.month for day in past]
+    blended = (in_season @ daily + SEASON_PRIOR * usual) / (in_season.sum() + SEASON_PRIOR)
+    return float(_weekdays(month) * blended)
 
 
-def _weekdays(month: date) -> int:
-    weeks = calendar.monthcalendar(month.year, month.month)
-    return sum(day > 0 for week in weeks for day in week[:5])
+def _weekdays(month: date, before: date = date.max) -> int:
+    return int(np.busday_count(month, min(add_months(month, 1), before)))

@@ -1,124 +1,111 @@
 """Which roles and regions will run short of people."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import from_mapping
+from crewledger.functions.columns import is_true
 from crewledger.functions.numbers import or_zero, percent, ratio, total
-from crewledger.functions.text import mentions
-from crewledger.models.booked_hours import forecast_hours
+from crewledger.functions.text import fold
+from crewledger.models.booked_hours import booking_history, forecast_from_history
+from crewledger.models.sales_demand import sales_uplift
 from crewledger.operators.joins import lookup
-from crewledger.operators.months import MonthWindow, months_before
-from crewledger.operators.unions import union_all
-from crewledger.plans import opportunities as sales
-from crewledger.plans.bookings import booked_person_month, with_users
-from crewledger.plans.capacity import leader_months
-from crewledger.plans.leave import prorated_by_month
-from crewledger.plans.staff import leaders
-from crewledger.rules import HOURS_PER_DAY, LEADER_ROLES, PAID_HOURS_PER_YEAR
+from crewledger.operators.months import MonthWindow
+from crewledger.plans.capacity import leader_months_with_leave
+from crewledger.plans.staff import leaders, people
+from crewledger.rules import PAID_HOURS_PER_YEAR
 
-# How many past months show what is usually sold, and how many hours a sale brings.
-CALIBRATION_MONTHS = 12
 # A team loaded beyond this percentage has no room for surprises.
 TIGHT_LOAD_PCT = 90
+UNASSIGNED = "Unassigned"
+
 
-_HOURS = ("available", "leave", "committed", "forecast", "extra_sales")
+def with_account_status(
+    users: DataFrame, status: DataFrame, placeholders: Sequence[int] = ()
+) -> DataFrame:
+    """Add ``termination_date`` and ``is_placeholder``, which also holds for the listed ids."""
+    known = lookup(users, status.withColumnRenamed("user_id", "id"), ["id"])
+    is_listed = F.col("id").isin(list(placeholders))
+    is_placeholder = is_true(fold("account_type") == "PLACEHOLDER") | is_listed
+    return known.withColumn("is_placeholder", is_placeholder)
 
 
 def resource_constraints(
     bookings: DataFrame,
-    users: DataFrame,
+    accounts: DataFrame,
     leave: DataFrame,
     opportunities: DataFrame,
-    hours: DataFrame,
+    calendars: DataFrame,
     window: MonthWindow,
 ) -> DataFrame:
     """Supply against demand for each sales region, role and month.
 
     Supply is the working hours of the active leaders less their leave. Demand is their forecast
-    hours, never less than what is already committed, plus the hours that likely sales would bring.
-    The forecast already assumes a usual month's sales, so only what is expected beyond those is
-    added. ``status`` is ``short``, ``short_with_sales`` if only those tip it, ``tight`` or ``ok``.
+    hours, never less than what is already committed, raised by the ``sales_uplift`` of the region.
+    ``status`` is ``short``, ``short_with_sales`` if only those tip it, ``tight`` or ``ok``.
+
+    A placeholder account is nobody's colleague. Its hours are shown apart, under the role and
+    status ``Unassigned``, with the people that it would take to staff them.
+
+    Args:
+        accounts: The users ``with_account_status``.
+        calendars: The result of ``calendars_normalized``.
     """
-    parts = [
-        _leader_outlook(bookings, users, leave, hours, window),
-        _extra_sales_hours(bookings, users, opportunities, window),
-    ]
+    history = booking_history(bookings, accounts, window.first_day)
+    staff = people(leaders(accounts)).filter(~F.col("is_placeholder"))
+    uplift = sales_uplift(lookup(history, staff, ["user_id"], "inner"), opportunities, window)
+    forecast = forecast_from_history(history, window.first_day, window.length)
+    months = leader_months_with_leave(bookings, accounts, leave, calendars, window)
+    teams = _team_outlook(lookup(months, forecast, ["user_id", "month"]))
+
     supply = F.col("available_hours") - F.col("leave_hours")
     demand = F.col("forecast_hours") + F.col("extra_sales_hours")
     shortfall = F.greatest(demand - supply, F.lit(0.0))
     per_person = F.coalesce(ratio("available_hours", "leaders"), F.lit(PAID_HOURS_PER_YEAR / 12))
     status = (
-        F.when(F.col("forecast_hours") > supply, "short")
+        F.when(F.col("role") == UNASSIGNED, UNASSIGNED.lower())
+        .when(F.col("forecast_hours") > supply, "short")
         .when(demand > supply, "short_with_sales")
         .when(demand * 100 > supply * TIGHT_LOAD_PCT, "tight")
         .otherwise("ok")
     )
     return (
-        union_all(parts)
-        .groupBy(F.col("sales_region").alias("region"), "role", "month")
-        .agg(
-            F.count("user_id").alias("leaders"),
-            *(total(f"{kind}_hours", "double").alias(f"{kind}_hours") for kind in _HOURS),
-        )
-        .withColumns(
-            {
-                "load_pct": percent(demand, supply),
-                "shortfall_hours": shortfall,
-                "people_short": ratio(shortfall, per_person),
-                "status": status,
-            }
+        teams.join(F.broadcast(uplift), ["sales_region", "month"], "left")
+        .withColumn("extra_sales_hours", F.col("forecast_hours") * or_zero("uplift"))
+        .select(
+            F.col("sales_region").alias("region"),
+            *teams.columns[1:],
+            "extra_sales_hours",
+            percent(demand, supply).alias("load_pct"),
+            shortfall.alias("shortfall_hours"),
+            ratio(shortfall, per_person).alias("people_short"),
+            status.alias("status"),
         )
     )
 
 
-def _leader_outlook(
-    bookings: DataFrame, users: DataFrame, leave: DataFrame, hours: DataFrame, window: MonthWindow
-) -> DataFrame:
-    """Each month of the leaders with recent or coming bookings; the other accounts are dormant."""
-    hours_per_unit = F.when(mentions("units", "hour"), 1).otherwise(HOURS_PER_DAY)
-    away = F.greatest("days_used", F.lit(0.0)) + F.greatest("days_scheduled", F.lit(0.0))
-    absences = (
-        prorated_by_month(leave, window)
-        .groupBy("full_name", "month")
-        .agg(F.sum(away * hours_per_unit).alias("away"))
-    )
-    forecast = forecast_hours(bookings, users, window)
-    months = lookup(leader_months(bookings, users, hours, window), forecast, ["user_id", "month"])
-    active = months.filter(F.col("forecast_hours").isNotNull() | (F.col("booked_hours") > 0))
-    available = F.coalesce("available_hours", F.lit(PAID_HOURS_PER_YEAR / 12))
-    return lookup(active, absences, ["full_name", "month"]).select(
-        "user_id",
-        "sales_region",
-        "role",
-        "month",
-        available.alias("available_hours"),
-        F.least(or_zero("away"), available).alias("leave_hours"),
-        F.col("booked_hours").alias("committed_hours"),
-        F.greatest("forecast_hours", F.col("booked_hours").cast("double")).alias("forecast_hours"),
-    )
-
-
-def _extra_sales_hours(
-    bookings: DataFrame, users: DataFrame, opportunities: DataFrame, window: MonthWindow
-) -> DataFrame:
-    """Likely sales beyond a region's usual month, at the hours that a won dollar lately took."""
-    past = months_before(window.first_day, CALIBRATION_MONTHS)
-    placed = opportunities.withColumn("sales_region", sales.sales_region())
-    probability = F.col("probability")
-    won = sales.scheduled_in(placed, past).filter(probability == 100)
-    revenue = dict(won.groupBy("sales_region").agg(total("schedule_amount", "double")).collect())
-    usual = {region: amount / past.length for region, amount in revenue.items() if region}
+def _team_outlook(months: DataFrame) -> DataFrame:
+    """Total the accounts with recent or coming bookings; the others are dormant.
 
-    worked = with_users(booked_person_month(bookings, past), leaders(users))
-    effort = dict(worked.groupBy("role").agg(total("booked_hours", "double")).collect())
-    per_dollar = ratio(from_mapping("role", effort, "double"), F.lit(sum(revenue.values())))
-    surplus = F.col("likely") - or_zero(from_mapping("sales_region", usual, "double"))
+    Someone who has left supplies nothing, but the hours still booked on them remain to be worked.
+    """
+    has_left = is_true(F.col("termination_date") < F.col("month"))
+    supplies = ~has_left & ~F.col("is_placeholder")
+    available = F.coalesce("available_hours", F.lit(PAID_HOURS_PER_YEAR / 12))
+    expected = F.when(~has_left, F.col("forecast_hours"))
+    hours = {
+        "available": F.when(supplies, available),
+        "leave": F.when(supplies, F.least("leave_hours", available)),
+        "committed": F.col("booked_hours"),
+        "forecast": F.greatest(expected, F.col("booked_hours").cast("double")),
+    }
+    role = F.when(F.col("is_placeholder"), UNASSIGNED).otherwise(F.col("role")).alias("role")
     return (
-        sales.scheduled_in(placed, window)
-        .filter(probability.between(0, 100) & F.col("sales_region").isNotNull())
-        .groupBy("sales_region", "month")
-        .agg(sales.weighted_total().alias("likely"))
-        .withColumn("role", F.explode(F.lit(list(LEADER_ROLES))))
-        .withColumn("extra_sales_hours", F.when(surplus > 0, surplus * per_dollar))
+        months.filter(expected.isNotNull() | (F.col("booked_hours") > 0))
+        .groupBy("sales_region", role, "month")
+        .agg(
+            F.count_if(supplies).alias("leaders"),
+            *(total(own, "double").alias(f"{kind}_hours") for kind, own in hours.items()),
+        )
     )

@@ -46,11 +46,6 @@ def months_forward(as_of: date, length: int = PLANNING_MONTHS) -> MonthWindow:
     return MonthWindow(add_months(as_of, 0), length)
 
 
-def months_before(as_of: date, length: int) -> MonthWindow:
-    """The last whole months before the month of ``as_of``."""
-    return months_forward(add_months(as_of, -length), length)
-
-
 def months_trailing(
     rows: DataFrame, day: str, as_of: date, length: int = PLANNING_MONTHS
 ) -> MonthWindow:

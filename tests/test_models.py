@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from crewledger.functions.dates import add_months
 from crewledger.jobs import forecasts
 from crewledger.models import booked_hours, salary, win_probability
-from crewledger.models.constraints import resource_constraints
+from crewledger.models.constraints import resource_constraints, with_account_status
 from crewledger.operators.months import months_forward
-from crewledger.plans.calendars import working_hours
+from crewledger.plans.calendars import calendars_normalized, working_hours
 from crewledger.plans.capacity import leader_months
 from crewledger.sources.tables import read_calendars, read_table, read_tables
 from tests.building import rows_of, write_tables
@@ -34,12 +34,29 @@ def test_the_hours_forecast_covers_recent_leaders_and_ignores_later_bookings(spa
     bookings, users = read_tables(spark, messy_data, "bookings", "staff_users")
     window = months_forward(CUTOFF)
     earlier = bookings.filter(F.col("booking_date") < CUTOFF)
-    forecast = rows_of(booked_hours.forecast_hours(bookings, users, window))
-    assert forecast == rows_of(booked_hours.forecast_hours(earlier, users, window))
+    forecast = rows_of(booked_hours.forecast_hours(bookings, users, CUTOFF))
+    assert forecast == rows_of(booked_hours.forecast_hours(earlier, users, CUTOFF))
     assert {month for _, month, *_ in forecast} == set(window.months)
     assert all(0 <= hours < math.inf for *_, hours in forecast)
 
 
+def test_old_seasons_and_part_months_count_but_a_stray_date_hardly_does(table):
+    users = table("staff_users", *[{"role": "Tech"}] * 50)
+
+    def march(*extra: tuple) -> float:
+        usual = [(n, add_months(CUTOFF, -age), 100) for n in range(1, 51) for age in (1, 2, 3)]
+        columns = ("user_id", "booking_date", "total_hours")
+        bookings = table("bookings", *(dict(zip(columns, row)) for row in [*usual, *extra]))
+        forecast = booked_hours.forecast_hours(bookings, users, date(2025, 3, 20))
+        return rows_of(forecast, "forecast_hours")[0][0]
+
+    plain = march()
+    assert march(*((user, date(2021, 3, 9), 200) for user in range(1, 51))) > 1.3 * plain
+    assert march((2, date(2015, 3, 9), 1)) == pytest.approx(plain, rel=0.05)
+    begun = [(user, date(2025, 3, 19), 60) for user in range(1, 51)]
+    assert march(*begun, (1, date(2025, 3, 19), 20)) > march(*begun, (1, date(2025, 3, 20), 20))
+
+
 def test_the_salary_model_beats_the_overall_median(spark, large_data):
     rows = forecasts.salary_model(spark, large_data).collect()
     overall = float(median(row.salary for row in rows if row.split == "train"))
@@ -106,43 +123,59 @@ def test_outcomes_and_splits_of_odd_engagements(table):
 
 
 def test_leave_commitments_and_likely_sales_each_make_a_team_short(spark, tmp_path):
-    months = [add_months(date(2024, 7, 1), offset) for offset in range(16)]
-    july, august, september, october = months[12:]
-    booked = {**dict.fromkeys(months[:12], 100), october: 250}
+    months = months_forward(date(2025, 5, 1), 6).months
+    may, june, july, august, september, october = months
+    away = {"start_date": august, "departure_date": "2025-08-21", "scheduled": 15}
+    booked = [(1, may, 100), (1, june, 200), (1, october, 250), (2, july, 520), (3, july, 7)]
+    deals = [(100, may, 100), (100, june, 200), (0, june, 900), (90, september, 1200)]
     data = write_tables(
         tmp_path,
-        staff_users=[{"role": "Tech", "first_name": "Ann", "last_name": "Lee"}, {"role": "Tech"}],
+        staff_users=[{"role": "Tech", "employee_number": f"E-{n}"} for n in (1, 2, 3, 4)],
+        account_status=[{"user_id": 3, "termination_date": "2025-06-30"}],
         bookings=[
-            {"user_id": 1, "booking_date": month, "total_hours": hours}
-            for month, hours in booked.items()
+            {"user_id": user, "booking_date": month, "total_hours": hours}
+            for user, month, hours in booked
         ],
-        leave_records=[{"full_name": "Ann Lee", "start_date": august, "scheduled": 15}],
+        leave_records=[{"employee_number": "E-1", **away}],
         opportunities=[
             {"region": "US", "probability": chance, "schedule_month": month, "schedule_amount": usd}
-            for chance, month, usd in [(100, months[0], 120_000), (50, september, 40_000)]
+            for chance, month, usd in deals
         ],
         work_hours_us=[{"month": month, "net_working_hours": 180} for month in months],
         work_hours_uae=[],
     )
-    # A usual month sells $10,000 at $100 an hour; September is likely to sell $20,000.
-    outlook = forecasts.resource_constraint_forecast(spark, data).filter("role = 'Tech'")
+    outlook = forecasts.resource_constraint_forecast(spark, data, placeholders=[2])
+    # Hours doubled with sales. A quarter of decided amounts was won, so September should sell 300
+    # against a usual (0.9 * 100 + 200) / 1.9, whatever the stated probability.
+    extra = pytest.approx(100 * (300 * 1.9 / 290 - 1))
     assert rows_of(outlook, "month", "leaders", "leave_hours", "extra_sales_hours", "status") == [
         (july, 1, 0, 0, "ok"),
         (august, 1, 135, 0, "short"),
-        (september, 1, 0, 100, "short_with_sales"),
+        (september, 1, 0, extra, "short_with_sales"),
         (october, 1, 0, 0, "short"),
+        (july, 0, 0, 0, "unassigned"),
     ]
-    assert rows_of(outlook, "shortfall_hours")[-1] == (70,)
+    assert rows_of(outlook, "committed_hours")[0] == (7,)
+    assert rows_of(outlook, "shortfall_hours", "people_short")[-2:] == [(70, 70 / 180), (520, 3)]
 
 
-def test_forecast_demand_is_close_to_what_teams_went_on_to_book(spark, large_data):
-    names = ("bookings", "staff_users", "leave_records", "opportunities")
-    bookings, users, leave, sales = read_tables(spark, large_data, *names)
-    hours, window = working_hours(read_calendars(spark, large_data)), months_forward(CUTOFF)
+def test_total_demand_beats_repeating_each_teams_last_month(spark, large_data):
+    names = ("bookings", "staff_users", "account_status", "leave_records", "opportunities")
+    bookings, users, status, leave, sales = read_tables(spark, large_data, *names)
+    accounts, sheets = with_account_status(users, status), read_calendars(spark, large_data)
     known = bookings.filter(F.col("booking_date") < CUTOFF)
-    outlook = resource_constraints(known, users, leave, sales, hours, window).collect()
-
-    teams = leader_months(bookings, users, hours, window).groupBy("sales_region", "role", "month")
-    booked = {row[:3]: float(row[3]) for row in teams.sum("booked_hours").collect()}
-    errors = [abs(team.forecast_hours / booked[team[:3]] - 1) for team in outlook]
-    assert len(errors) == len(booked) and median(errors) < 0.15
+    # At the cutoff nobody knew how the deals that had yet to start would end.
+    undecided = (F.col("engagement_start") >= CUTOFF) & F.col("probability").isin(0, 100)
+    sales = sales.withColumn("probability", F.when(undecided, 50).otherwise(F.col("probability")))
+    calendars, window = calendars_normalized(sheets), months_forward(CUTOFF)
+    outlook = resource_constraints(known, accounts, leave, sales, calendars, window)
+    outlook = outlook.filter("status != 'unassigned'").collect()
+
+    february = add_months(CUTOFF, -1)
+    staff, span = accounts.filter("NOT is_placeholder"), months_forward(february, 5)
+    months = leader_months(bookings, staff, working_hours(sheets), span)
+    teams = months.groupBy("sales_region", "role", "month").sum("booked_hours")
+    booked = {row[:3]: float(row[3]) for row in teams.collect()}
+    errors = [abs((t.forecast_hours + t.extra_sales_hours) / booked[t[:3]] - 1) for t in outlook]
+    naive = [abs(booked[t.region, t.role, february] / booked[t[:3]] - 1) for t in outlook]
+    assert len(errors) == 72 and median(errors) < min(median(naive), 0.15)
