@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame
 
 from crewledger.functions.dates import utc_now
 from crewledger.jobs import all_jobs
+from crewledger.operators.headers import MissingColumnsError
 from crewledger.session import build_session
+from crewledger.sources.database import SettingsError
 from crewledger.sources.exports import FORMATS, write_snapshot
 from crewledger.sources.filesystem import child
 from crewledger.sources.tables import MissingTableError, publish
@@ -39,6 +41,9 @@ _READERS: dict[type, tuple[Callable[[str], Any], str]] = {
     float: (float, "X"),
 }
 
+# Options that must differ from run to run, so that a default would be a trap.
+_REQUIRED = {"batch_id"}
+
 
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one command per job. Here the reporting day and run time default to now."""
@@ -81,7 +86,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     with temporary_tables(spark):
         try:
             result = job(spark, options["input"], **keywords)
-        except MissingTableError as error:
+        except (MissingTableError, MissingColumnsError, SettingsError, FileExistsError) as error:
             log.error("%s", error)
             return 2
         if options["output"] and "output" not in keywords:
@@ -105,6 +110,9 @@ def _add_option(command: argparse.ArgumentParser, name: str, annotation: Any, de
         command.add_argument(flag, action="store_true")
         return
     reader, shape = _READERS[get_origin(kind) or kind]
+    if name in _REQUIRED:
+        command.add_argument(flag, type=reader, required=True, metavar=shape)
+        return
     command.add_argument(flag, type=reader, default=default, metavar=shape, help="(%(default)s)")
 
 

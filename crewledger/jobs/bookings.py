@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.operators.months import months_forward
 from crewledger.operators.profiling import profile_measures
-from crewledger.plans import bookings, estimates, staff
+from crewledger.operators.skew import salts_for
+from crewledger.plans import bookings, estimates, restatements, staff
 from crewledger.rules import DEFAULT_AS_OF
 from crewledger.sources.tables import read_if_present, read_table, read_tables
+from crewledger.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
@@ -18,10 +20,18 @@ def enriched_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the leaders' bookings with current org units, and report those without a department."""
     rows, users = read_tables(spark, data_dir, "bookings", "staff_users")
     leaders = staff.stored_leaders(users, read_if_present(spark, data_dir, "org_snapshot"))
-    per_leader = bookings.with_users(rows.groupBy("user_id").count(), leaders)
-    counts = staff.check_enrichment(per_leader, weight="count")
+    per_user = materialize(rows.groupBy("user_id").count(), "bookings-per-user")
+    counts = staff.check_enrichment(bookings.with_users(per_user, leaders), weight="count")
     log.info("%d bookings, %d of them without a department", *counts)
-    return bookings.with_users(rows, leaders, salted=True)
+    salts = salts_for(per_user, ["user_id"], per_user["count"])
+    return bookings.with_users(rows, leaders, salts=salts)
+
+
+def booking_restatements(
+    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Show how each person's hours of a closed month changed by late entries and corrections."""
+    return restatements.booking_restatements(read_table(spark, data_dir, "bookings"), as_of)
 
 
 def booked_person_month(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,19 +1,89 @@
 """Jobs on the salary history and the pay scale."""
 
-from collections.abc import Sequence
+import os
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.operators.unions import stack
 from crewledger.plans import bands, estimates, misalignment, org, payroll, salary_history, titles
 from crewledger.plans.salaries import EFFECTIVE, only_employees, salary_rows
 from crewledger.plans.staff import leaders
 from crewledger.rules import DEFAULT_AS_OF, DEFAULT_RUN_TIME, PAY_RULES, PayRules
-from crewledger.sources.exports import write_snapshot
-from crewledger.sources.schemas import HR_TABLES
-from crewledger.sources.tables import output_folder, publish, read_table, read_tables
-
-
+from crewledger.session import run_concurrently
+from crewledger.sources.exports import check_unused, write_snapshot
+from crewledger.sources.schemas import HR_TABLES, schema_of
+from crewledger.sources.tables import (
+    output_folder,
+    publish,
+    publish_all,
+    read_bound,
+    read_table,
+    read_tables,
+)
+from crewledger.sources.workspace import cleans_up
+
+_REFRESH_INPUTS = (*HR_TABLES, "salary_bands")
+# No result of a refresh depends on these, so an input may lack them.
+_UNUSED_COLUMNS = {"comp_group", "step_level"}
+_OVERVIEW_COLUMNS = (
+    "row_id",
+    "employee_number",
+    EFFECTIVE,
+    "job_title",
+    "title_change_date_used",
+    "department",
+    "division",
+    "salary",
+    "salary_end_date",
+    bands.TARGET,
+    "reason",
+    "org_units_notes",
+)
+
+
+@cleans_up
+def compensation_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    environment: Mapping[str, str] = os.environ,
+    *,
+    output: str | None = None,
+    inputs: Mapping[str, str] | None = None,
+    rules: PayRules = PAY_RULES,
+) -> DataFrame:
+    """Publish title override, salary history and misalignment report from your own tables.
+
+    Every input is found and checked before anything is written, and no result becomes current
+    until all three are. The main columns of the published rows are returned.
+
+    Args:
+        environment: The connection settings, if an input is in a database.
+        inputs: Where comp_history, title_history, org_assignments or salary_bands is kept, if not
+            under that name in the data location: another name there, catalog:<table>,
+            database:<table> or a path. Headers may differ in case, spacing and punctuation.
+    """
+    bindings = {name: name for name in _REFRESH_INPUTS} | dict(inputs or {})
+    if unknown := sorted(bindings.keys() - set(_REFRESH_INPUTS)):
+        raise ValueError(f"there is no input called {', '.join(unknown)}")
+
+    def read(name: str) -> DataFrame:
+        required = set(schema_of(name).names) - _UNUSED_COLUMNS
+        return read_bound(spark, data_dir, name, bindings[name], required, environment)
+
+    comp, log, assignments, sheet = run_concurrently(spark, read, _REFRESH_INPUTS)
+    history = salary_history.cohort_history(comp, log, assignments, rules=rules)
+    results = {
+        "title_override": titles.title_override(comp, log, rules),
+        "salary_history_by_title_list": salary_history.banded_by_title_list(history, sheet),
+        "misalignment_report": misalignment.misalignment_report(comp, log, assignments, rules),
+    }
+    stored = dict(zip(results, publish_all(spark, results, output)))
+    return stack(stored, "output").select("output", *_OVERVIEW_COLUMNS)
+
+
+@cleans_up
 def title_override(
     spark: SparkSession, data_dir: str, *, output: str | None = None, rules: PayRules = PAY_RULES
 ) -> DataFrame:
@@ -22,6 +92,7 @@ def title_override(
     return publish(titles.title_override(comp, history, rules), output, "title_override")
 
 
+@cleans_up
 def salary_history_by_title_list(
     spark: SparkSession,
     data_dir: str,
@@ -37,6 +108,7 @@ def salary_history_by_title_list(
     return publish(banded, output, "salary_history_by_title_list")
 
 
+@cleans_up
 def salary_history_by_whole_title(
     spark: SparkSession,
     data_dir: str,
@@ -52,6 +124,7 @@ def salary_history_by_whole_title(
     return publish(banded, output, "salary_history_by_whole_title")
 
 
+@cleans_up
 def misalignment_report(
     spark: SparkSession,
     data_dir: str,
@@ -62,6 +135,7 @@ def misalignment_report(
 ) -> DataFrame:
     """Export a dated CSV of the salary changes with no title change near them, and the reasons."""
     folder = output_folder(spark, output)
+    check_unused(spark, folder, "misalignment_report", run_time)
     report = misalignment.misalignment_report(*read_tables(spark, data_dir, *HR_TABLES), rules)
     # CSV cannot tell empty text from null, so the report is also kept as a table.
     stored = publish(report, folder, "misalignment_report")
@@ -104,7 +178,7 @@ def org_units_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def org_unit_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the rival units of salary rows whose org assignments start on the same day."""
+    """List the org units that tie on one start day, with the salary rows that each tie affects."""
     return org.org_unit_ties(*read_tables(spark, data_dir, "comp_history", "org_assignments"))
 
 

@@ -6,16 +6,25 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.operators.months import months_forward
+from crewledger.operators.profiling import content_checksum
 from crewledger.plans import leave
 from crewledger.rules import DEFAULT_AS_OF, DEFAULT_RUN_TIME
-from crewledger.sources.tables import output_table, read_if_present, read_table, read_tables
+from crewledger.sources.tables import (
+    output_table,
+    publish,
+    read_if_present,
+    read_table,
+    read_tables,
+)
+from crewledger.sources.workspace import cleans_up
 
 log = logging.getLogger(__name__)
 
 
-def leave_detail(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the leave that leaders took or scheduled, and report its rows and dates by category."""
-    detail = leave.leave_detail(*_leave_and_users(spark, data_dir))
+@cleans_up
+def leave_detail(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Publish the leave that leaders took or scheduled, and report on it by category."""
+    detail = publish(leave.leave_detail(*_leave_and_users(spark, data_dir)), output, "leave_detail")
     summary = leave.leave_by_category(detail).drop("days_used", "days_scheduled")
     for category in summary.collect():
         log.info("%s: %d records, starting from %s to %s", *category)
@@ -86,6 +95,7 @@ def bookings_during_leave(spark: SparkSession, data_dir: str) -> DataFrame:
     return leave.bookings_during_leave(*tables)
 
 
+@cleans_up
 def leave_append_versioned(
     spark: SparkSession,
     data_dir: str,
@@ -97,20 +107,25 @@ def leave_append_versioned(
     """Append a batch of leave to the stored leave table as a new version, once per batch id.
 
     The first run stores ``leave_records`` as the original version. Earlier versions stay readable.
+
+    Raises:
+        ValueError: Other rows were already appended under this batch id.
     """
     table = output_table(spark, output, "leave_records")
+    additions = read_table(spark, data_dir, "leave_additions")
     if table.latest() is None:
         table.publish(read_table(spark, data_dir, "leave_records"), label="original")
 
-    label = f"batch-{batch_id}"
-    if table.find(label):
+    label, contents = f"batch-{batch_id}", {"checksum": content_checksum(additions)}
+    if earlier := table.find(label):
+        if earlier.notes != contents:
+            raise ValueError(f"batch {batch_id} of {table.path} holds other rows; use a new id")
         log.warning("batch %d is already in %s; nothing was added", batch_id, table.path)
         return table.read()
 
     stored = table.read()
-    additions = read_table(spark, data_dir, "leave_additions")
     batch = leave.stamp_batch(additions, stored, batch_id, run_time)
-    table.publish(batch, mode="append", label=label)
+    table.publish(batch, mode="append", label=label, inspect=lambda _: contents)
 
     by_month = dict(leave.records_per_start_month(additions).collect())
     original, added = stored.count(), sum(by_month.values())

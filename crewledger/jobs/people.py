@@ -9,6 +9,7 @@ from crewledger.operators.sampling import sample_exact
 from crewledger.plans import identity, org, staff, titles
 from crewledger.rules import TITLE_ABBREVIATIONS
 from crewledger.sources.tables import publish, read_if_present, read_table, read_tables
+from crewledger.sources.workspace import cleans_up
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +26,7 @@ def title_normalization(
     return titles.title_normalization(read_table(spark, data_dir, "title_history"), dictionary)
 
 
+@cleans_up
 def title_periods(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Publish the title log as a history of periods without gaps or overlaps."""
     periods = titles.title_periods(read_table(spark, data_dir, "title_history"))
@@ -52,12 +54,14 @@ def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return identity.person_identity_clusters(comp, users)
 
 
-def enriched_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the leaders with their current org units, and report how many have no department."""
+@cleans_up
+def enriched_leaders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """Publish the leaders with their current org units, and report how many have no department."""
     users = read_table(spark, data_dir, "staff_users")
     enriched = staff.enriched_leaders(users, read_if_present(spark, data_dir, "org_snapshot"))
-    log.info("%d leaders, %d of them without a department", *staff.check_enrichment(enriched))
-    return enriched
+    stored = publish(enriched, output, "enriched_leaders")
+    log.info("%d leaders, %d of them without a department", *staff.check_enrichment(stored))
+    return stored
 
 
 def leader_roster(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,14 @@ from crewledger.operators.ranking import top_values
 from crewledger.operators.unions import stack
 from crewledger.plans import quality
 from crewledger.rules import DEFAULT_AS_OF
-from crewledger.sources.tables import publish, publish_all, read_table, read_tables
+from crewledger.sources.tables import (
+    publish,
+    publish_all,
+    read_as_stored,
+    read_table,
+    read_tables,
+)
+from crewledger.sources.workspace import cleans_up
 
 PROFILED_TABLES = ("bookings", "staff_users", "leave_records", "opportunities", "comp_history")
 
@@ -30,7 +37,7 @@ def column_quality_report(
     spark: SparkSession, data_dir: str, *, tables: Sequence[str] = PROFILED_TABLES
 ) -> DataFrame:
     """Count the nulls, blanks, padded values and distinct values of every column."""
-    profiles = map(profile_columns, read_tables(spark, data_dir, *tables))
+    profiles = (profile_columns(read_as_stored(spark, data_dir, name)) for name in tables)
     return stack(dict(zip(tables, profiles)), "table_name")
 
 
@@ -78,6 +85,7 @@ def booking_anomalies(
     return quality.booking_anomalies(read_table(spark, data_dir, "bookings"), as_of)
 
 
+@cleans_up
 def comp_validation(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Split salary rows into ``comp_accepted`` and ``comp_quarantine``, and list each failure."""
     checked = quality.check_salaries(read_table(spark, data_dir, "comp_history"))
@@ -90,6 +98,7 @@ def comp_validation(spark: SparkSession, data_dir: str, *, output: str | None =
     return quarantine.select("row_id", F.explode("failed_rules").alias("rule"))
 
 
+@cleans_up
 def booking_validation(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
@@ -106,6 +115,7 @@ def booking_validation(
     return quality.outcomes_by_load_month(stored)
 
 
+@cleans_up
 def org_snapshot_audit_trail(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:

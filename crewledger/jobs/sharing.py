@@ -1,8 +1,9 @@
 """Jobs that hand data to others: sanitised tables, review bundles and dashboard files."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,21 +11,29 @@ from crewledger.operators.months import months_forward
 from crewledger.operators.unions import stack
 from crewledger.plans.bookings import client_phase_month, enriched_bookings
 from crewledger.plans.leave import leave_detail, leave_summary
-from crewledger.plans.privacy import PrivacyPolicy, removal_report, sanitize
+from crewledger.plans.privacy import PrivacyPolicy, column_report, removal_report, sanitize
 from crewledger.plans.staff import enriched_leaders
 from crewledger.rules import DEFAULT_AS_OF, DEFAULT_RUN_TIME, PAY_RULES
 from crewledger.session import run_concurrently, small_table
-from crewledger.sources.exports import FORMATS, check_format, export_bundle, write_snapshot
+from crewledger.sources.exports import (
+    FORMATS,
+    check_format,
+    check_unused,
+    export_bundle,
+    write_snapshot,
+)
 from crewledger.sources.schemas import HR_TABLES
 from crewledger.sources.tables import (
+    MissingTableError,
+    list_tables,
     output_folder,
     output_table,
     publish_all,
+    read_as_stored,
     read_if_present,
     read_table,
-    read_tables,
 )
-from crewledger.sources.workspace import materialize, temporary_tables
+from crewledger.sources.workspace import cleans_up, materialize
 
 log = logging.getLogger(__name__)
 
@@ -59,16 +68,39 @@ def sanitize_tables(
 
     Every input is read before anything is written. A dry run returns the report and writes nothing.
     """
-    inputs = dict(zip(tables, read_tables(spark, data_dir, *tables)))
-    counted = stack({name: removal_report(rows, policy) for name, rows in inputs.items()}, "sheet")
-    report = small_table(spark, counted.collect(), counted.schema)
+    inputs = _read_as_they_are(spark, data_dir, tables)
+    report = _removal_report(spark, inputs, policy)
     if not dry_run:
-        folder = output_folder(spark, output)
-        publish_all(spark, {name: sanitize(rows, policy) for name, rows in inputs.items()}, folder)
-        write_snapshot(report, folder, "sanitize_report", run_time)
+        _write_sanitized(inputs, report, policy, output_folder(spark, output), run_time)
     return report
 
 
+def sanitize_all_tables(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    policy: PrivacyPolicy = PrivacyPolicy(),
+    run_time: datetime = DEFAULT_RUN_TIME,
+) -> DataFrame:
+    """Sanitise every table of a location under its own headers, and list each column's fate.
+
+    Raises:
+        MissingTableError: The location does not exist or holds no table.
+    """
+    inputs = _read_as_they_are(spark, data_dir, list_tables(spark, data_dir))
+    if not inputs:
+        raise MissingTableError(f"there are no tables in {data_dir}")
+    report = _removal_report(spark, inputs, policy)
+    written = _write_sanitized(inputs, report, policy, output_folder(spark, output), run_time)
+    columns = {name: column_report(rows.columns, written[name]) for name, rows in inputs.items()}
+    return (
+        stack(columns, "sheet")
+        .join(F.broadcast(report), "sheet")
+        .select("sheet", "column_name", "removed", "original_rows", "kept_rows", "written_values")
+    )
+
+
 def sanitized_comp_extract(
     spark: SparkSession,
     data_dir: str,
@@ -85,6 +117,7 @@ def sanitized_comp_extract(
     return output_table(spark, folder, "comp_history").read()
 
 
+@cleans_up
 def review_bundle_export(
     spark: SparkSession,
     data_dir: str,
@@ -114,6 +147,7 @@ def review_bundle_export(
     return export_bundle(spark, tables, REVIEW_TABLES, output_folder(spark, output), run_time)
 
 
+@cleans_up
 def export_in_formats(
     spark: SparkSession,
     data_dir: str,
@@ -126,11 +160,41 @@ def export_in_formats(
     for file_format in formats:
         check_format(file_format)
     folder = output_folder(spark, output)
-    with temporary_tables(spark):
-        table = materialize(client_phase_month(read_table(spark, data_dir, "bookings")), "export")
+    table = materialize(client_phase_month(read_table(spark, data_dir, "bookings")), "export")
 
-        def write(file_format: str) -> DataFrame:
-            return write_snapshot(table, folder, "client_phase_month", run_time, file_format).rows
+    def write(file_format: str) -> DataFrame:
+        return write_snapshot(table, folder, "client_phase_month", run_time, file_format).rows
 
-        copies = run_concurrently(spark, write, formats)
+    copies = run_concurrently(spark, write, formats)
     return stack(dict(zip(formats, copies)), "file_format")
+
+
+def _read_as_they_are(
+    spark: SparkSession, data_dir: str, tables: Sequence[str]
+) -> dict[str, DataFrame]:
+    stored = run_concurrently(spark, partial(read_as_stored, spark, data_dir), tables)
+    return dict(zip(tables, stored))
+
+
+def _removal_report(
+    spark: SparkSession, inputs: Mapping[str, DataFrame], policy: PrivacyPolicy
+) -> DataFrame:
+    counted = stack({name: removal_report(rows, policy) for name, rows in inputs.items()}, "sheet")
+    return small_table(spark, counted.collect(), counted.schema)
+
+
+def _write_sanitized(
+    inputs: Mapping[str, DataFrame],
+    report: DataFrame,
+    policy: PrivacyPolicy,
+    folder: str,
+    run_time: datetime,
+) -> dict[str, DataFrame]:
+    """Publish the tables and export their report. One with no column left has nothing to store."""
+    spark = report.sparkSession
+    check_unused(spark, folder, "sanitize_report", run_time)
+    clean = {name: sanitize(rows, policy) for name, rows in inputs.items()}
+    storable = {name: rows for name, rows in clean.items() if rows.columns}
+    stored = publish_all(spark, storable, folder)
+    write_snapshot(report, folder, "sanitize_report", run_time)
+    return clean | dict(zip(storable, stored))

@@ -9,15 +9,26 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import add_months, month_of
 from crewledger.functions.numbers import total
+from crewledger.operators.inference import describe_columns, with_inferred_types
 from crewledger.operators.profiling import content_size
 from crewledger.operators.unions import stack
 from crewledger.rules import DEFAULT_AS_OF
 from crewledger.session import run_concurrently, small_table
+from crewledger.sources.conforming import conform_source
 from crewledger.sources.csv_files import read_csv
 from crewledger.sources.filesystem import child, exists, list_names
-from crewledger.sources.keyed import KeyedTable
-from crewledger.sources.schemas import schema_of
-from crewledger.sources.tables import READ_ERRORS, output_folder, output_table, publish, read_table
+from crewledger.sources.keyed import KeyedTable, id_ranges
+from crewledger.sources.schemas import SCHEMAS, schema_of
+from crewledger.sources.tables import (
+    READ_ERRORS,
+    MissingTableError,
+    output_folder,
+    output_table,
+    publish,
+    read_table,
+)
+from crewledger.sources.versions import VersionedTable
+from crewledger.sources.workspace import cleans_up
 
 log = logging.getLogger(__name__)
 
@@ -37,20 +48,26 @@ _LOAD_REPORT = (
 )
 
 
+@cleans_up
 def source_files_load(
     spark: SparkSession,
     data_dir: str,
     *,
     output: str | None = None,
     sources: Sequence[str] = EXPORTED_SOURCES,
+    single_line: Sequence[str] = (),
 ) -> DataFrame:
     """Load each source's ``<name>.csv`` export into a typed table, and report on every source.
 
     A source is ``loaded``, ``missing`` or ``failed``. The last two leave its previous table in
     place and do not stop the others. The output folder is a data location for the other jobs.
+
+    Args:
+        single_line: The sources whose cells hold no line breaks. Their files can be split.
     """
+    if unknown := [name for name in sources if name not in SCHEMAS]:
+        raise ValueError(f"no schema is declared for {', '.join(unknown)}")
     folder = output_folder(spark, output)
-    schemas = {name: schema_of(name) for name in sources}
 
     def load(name: str) -> tuple:
         path = child(data_dir, f"{name}.csv")
@@ -58,7 +75,8 @@ def source_files_load(
             log.warning("there is no export of %s at %s", name, path)
             return (name, "missing", 0, 0, 0)
         try:
-            stored = publish(read_csv(spark, path, schemas[name]), folder, name)
+            cells = read_csv(spark, path, quoted_line_breaks=name not in single_line)
+            stored = publish(conform_source(cells, name), folder, name)
         except READ_ERRORS as error:
             log.error("could not load %s: %s", path, error)
             return (name, "failed", 0, 0, 0)
@@ -67,6 +85,43 @@ def source_files_load(
     return small_table(spark, run_concurrently(spark, load, sources), _LOAD_REPORT)
 
 
+def source_data_dictionary(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    single_line: Sequence[str] = (),
+) -> DataFrame:
+    """Load every CSV export of a folder with the types found in its cells, and describe them.
+
+    A source that will not load is logged and left out, and does not stop the others.
+
+    Args:
+        single_line: The sources whose cells hold no line breaks. Their files can be split.
+
+    Raises:
+        MissingTableError: No export could be loaded.
+    """
+    folder = output_folder(spark, output)
+    files = [name for name in list_names(spark, data_dir) if name.endswith(".csv")]
+    sources = [name.removesuffix(".csv") for name in files]
+
+    def load(name: str) -> DataFrame | None:
+        path = child(data_dir, f"{name}.csv")
+        try:
+            cells = read_csv(spark, path, quoted_line_breaks=name not in single_line)
+            return describe_columns(publish(with_inferred_types(cells), folder, name))
+        except READ_ERRORS as error:
+            log.error("could not load %s: %s", path, error)
+            return None
+
+    outcomes = zip(sources, run_concurrently(spark, load, sources))
+    loaded = {name: columns for name, columns in outcomes if columns is not None}
+    if not loaded:
+        raise MissingTableError(f"no CSV export in {data_dir} could be loaded")
+    return stack(loaded, "source")
+
+
 def bookings_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Merge booking extracts into ``bookings_latest``, which has each booking's newest version.
 
@@ -75,7 +130,7 @@ def bookings_upsert(spark: SparkSession, data_dir: str, *, output: str | None =
     """
     schema = schema_of("bookings")
     target = child(output_folder(spark, output), "bookings_latest")
-    table = KeyedTable(spark, target, ["booking_id"], schema)
+    table = KeyedTable(spark, target, ["booking_id"], schema, id_ranges("booking_id"))
     finished = {version.label for version in table.versions.newest_first()}
     for name in list_names(spark, data_dir):
         if name in finished:
@@ -87,6 +142,7 @@ def bookings_upsert(spark: SparkSession, data_dir: str, *, output: str | None =
     return table.read()
 
 
+@cleans_up
 def bookings_archive(
     spark: SparkSession,
     data_dir: str,
@@ -94,20 +150,30 @@ def bookings_archive(
     output: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     retention_months: int = 12,
+    keep_archived_months: bool = False,
 ) -> DataFrame:
     """Store bookings by month in ``bookings_archive`` or ``bookings_current``, and measure both.
 
     A store changes only once its written rows have been counted against the input's.
+
+    Args:
+        keep_archived_months: Keep the archive's months that this export no longer has. By default
+            the two stores together equal the export, and a warning names the months that go.
     """
     folder = output_folder(spark, output)
     bookings = read_table(spark, data_dir, "bookings").withColumn("month", month_of("booking_date"))
     day, horizon = F.col("booking_date"), add_months(as_of, -retention_months)
     # The archive goes first, so that a stop between the two never leaves a month in neither.
     conditions = {"archive": day < horizon, "current": day.isNull() | (day >= horizon)}
-    stores = {
-        store: _store_by_month(bookings.filter(belongs), folder, f"bookings_{store}")
-        for store, belongs in conditions.items()
-    }
+    expected = bookings.agg(*map(F.count_if, conditions.values())).first()
+    stores = {}
+    for (store, belongs), rows in zip(conditions.items(), expected):
+        table = output_table(spark, folder, f"bookings_{store}")
+        mode = "replace_partitions" if store == "archive" and keep_archived_months else "replace"
+        before = _months_of(table)
+        stores[store] = _store_by_month(table, bookings.filter(belongs), rows, mode)
+        if store == "archive" and (gone := sorted(before - _months_of(table))):
+            log.warning("the archive no longer holds %s; its last version does", ", ".join(gone))
     return (
         stack(stores, "store")
         .groupBy("store", "month")
@@ -119,14 +185,17 @@ def bookings_archive(
     )
 
 
-def _store_by_month(rows: DataFrame, folder: str, name: str) -> DataFrame:
+def _store_by_month(table: VersionedTable, rows: DataFrame, expected: int, mode: str) -> DataFrame:
     def verify(stored: DataFrame) -> dict:
-        written, expected = stored.count(), rows.count()
-        if written != expected:
-            raise RuntimeError(f"{name} holds {written} rows instead of {expected}")
+        if (written := stored.count()) != expected:
+            raise RuntimeError(f"{table.path} got {written} rows instead of {expected}")
         return {"rows": written}
 
-    table = output_table(rows.sparkSession, folder, name)
     # Rebalancing gathers a month into few files, yet splits a month that is too large for a task.
     by_month = rows.hint("rebalance", "month")
-    return table.read(table.publish(by_month, partition_by="month", inspect=verify))
+    return table.read(table.publish(by_month, mode=mode, partition_by="month", inspect=verify))
+
+
+def _months_of(table: VersionedTable) -> set[str]:
+    version = table.latest()
+    return {part.partition("/month=")[2] for part in version.parts} - {""} if version else set()

@@ -126,6 +126,12 @@ def content_size(rows: DataFrame) -> DataFrame:
     )
 
 
+def content_checksum(rows: DataFrame) -> str:
+    """A checksum of a table's rows, in which their order does not count but repeats do."""
+    row_hash = F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(20,0)")
+    return str(rows.agg(F.sum(row_hash)).first()[0])
+
+
 def unexpected_values(rows: DataFrame, column: str, is_expected: Column) -> DataFrame:
     """The non-null values of a column that fail ``is_expected``, with their row counts."""
     return value_counts(rows.filter(~is_expected), column)

@@ -1,6 +1,7 @@
 """Making HR tables fit to share, by dropping personal-data columns and out-of-scope rows.
 
-Only headers are judged. Values are neither inspected nor changed.
+Only headers are judged. Values are not inspected, and none changes but a start date that is
+held as text, which becomes a date.
 """
 
 from collections.abc import Iterable, Sequence
@@ -11,8 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import header, is_true
-from crewledger.functions.dates import ISO, LONG_MONTH, SHORT_MONTH, US_SLASHED
-from crewledger.operators.headers import as_date, header_words
+from crewledger.functions.dates import ISO, US_SLASHED
+from crewledger.operators.headers import as_date, coerce_dates, header_words
 
 # A column is personal if its header contains one of these. Matching parts of words errs on the
 # side of removing too much; a keep keyword protects a column that is caught by mistake.
@@ -63,7 +64,7 @@ SENSITIVE_KEYWORDS = (
     "zip",
 )
 
-_START_DATE_FORMATS = (ISO, US_SLASHED, LONG_MONTH, SHORT_MONTH)
+_START_DATE_FORMATS = (ISO, US_SLASHED)
 
 
 @dataclass(frozen=True)
@@ -114,7 +115,9 @@ def sanitize(rows: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     """The rows and columns of a table that the policy allows. Removed columns are never read."""
     removed = policy.removed_columns(rows.columns)
     kept = [header(name) for name in rows.columns if name not in removed]
-    return rows.filter(policy.keeps_row(rows)).select(*kept)
+    starts = [name for name in rows.columns if header_words(name) == "start date"]
+    dated = coerce_dates(rows.filter(policy.keeps_row(rows)), starts, _START_DATE_FORMATS)
+    return dated.select(*kept)
 
 
 def removal_report(rows: DataFrame, policy: PrivacyPolicy) -> DataFrame:
@@ -126,6 +129,22 @@ def removal_report(rows: DataFrame, policy: PrivacyPolicy) -> DataFrame:
     )
 
 
+def column_report(headers: Sequence[str], written: DataFrame) -> DataFrame:
+    """Per input header: whether it was ``removed``, or else its non-null ``written_values``."""
+
+    def entry(name: str) -> Column:
+        is_kept = name in written.columns
+        values = F.count(header(name)) if is_kept else F.lit(None).cast("long")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.lit(not is_kept).alias("removed"),
+            values.alias("written_values"),
+        )
+
+    entries = F.array(*map(entry, headers)).alias("entries")
+    return written.agg(F.count("*"), entries).select(F.inline("entries"))
+
+
 def _contains_any(name: str, keywords: Iterable[str]) -> bool:
     def plain(text: str) -> str:
         return text.replace("_", " ").strip().lower()

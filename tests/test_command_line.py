@@ -6,14 +6,16 @@ from pathlib import Path
 import pytest
 
 from crewledger import cli
-from crewledger.jobs import all_jobs, database_export
+from crewledger.jobs import all_jobs, compensation, database_export
 from crewledger.jobs.sql import expected_sql
+from crewledger.operators.headers import MissingColumnsError
 from crewledger.sources.csv_files import read_csv
 from crewledger.sources.database import Database, read_jdbc
+from crewledger.sources.exports import export
 from crewledger.sources.schemas import HR_TABLES
-from crewledger.sources.tables import read_table
+from crewledger.sources.tables import MissingTableError, read_as_stored, read_table
 from tests.building import rows_of
-from tests.comparing import query
+from tests.comparing import assert_matches_sql, query
 
 RUN_TIME = datetime(2025, 7, 1)
 
@@ -25,10 +27,17 @@ def test_every_job_is_a_documented_command():
     parser = cli.build_parser()
     listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     for name in all_jobs():
-        assert parser.parse_args([name, "--input", "in", "--output", "out"]).job == name
+        batch = ["--batch-id", "7"] * (name == "leave_append_versioned")
+        assert parser.parse_args([name, "--input", "in", "--output", "out", *batch]).job == name
         assert f"`{name}`" in listing
 
 
+def test_a_leave_batch_needs_its_own_id(capsys):
+    with pytest.raises(SystemExit, match="2"):
+        cli.main(["leave_append_versioned", "--input", "in", "--output", "out"])
+    assert "--batch-id" in capsys.readouterr().err
+
+
 def test_any_result_can_be_exported(spark, messy_data, tmp_path):
     arguments = ["--input", messy_data, "--output", str(tmp_path), "--export", "csv"]
     assert cli.main(["salary_bands_typed", *arguments]) == 0
@@ -49,7 +58,7 @@ def test_the_fields_of_a_policy_are_options(spark, messy_data, tmp_path):
     arguments = ["--input", messy_data, "--output", str(tmp_path), "--tables", "org_snapshot"]
     policy = ["--extra-keywords", "dept, office", "--keep-keywords", "email"]
     assert cli.main(["sanitize_tables", *arguments, *policy, "--include-divisions", "mlt"]) == 0
-    stored = read_table(spark, str(tmp_path), "org_snapshot")
+    stored = read_as_stored(spark, str(tmp_path), "org_snapshot")
     assert stored.columns == ["row_id", "work_email", "division"]
     assert set(rows_of(stored, "division")) == {("MLT",)}
 
@@ -93,6 +102,34 @@ def test_a_database_table_may_have_its_own_name_and_headers(spark, messy_data, d
     assert report.select("row_id").distinct().count() == len(expected)
 
 
+def test_a_refresh_takes_each_input_from_wherever_it_is_kept(spark, messy_data, database, tmp_path):
+    def spelled(name: str):
+        rows = read_table(spark, messy_data, name)
+        return rows.toDF(*(column.replace("_", " ").upper() for column in rows.columns))
+
+    spelled("title_history").write.saveAsTable("title_log")
+    export(spelled("org_assignments"), str(tmp_path / "units.parquet"), "parquet")
+    inputs = {
+        "comp_history": "database:comp_history",
+        "title_history": "catalog:title_log",
+        "org_assignments": str(tmp_path / "units.parquet"),
+    }
+    output = str(tmp_path / "out")
+
+    def refresh(**changed):
+        options = {"output": output, "inputs": inputs | changed}
+        return compensation.compensation_refresh(spark, messy_data, database, **options)
+
+    with pytest.raises(MissingTableError, match="database:absent"):
+        refresh(salary_bands="database:absent")
+    with pytest.raises(MissingColumnsError, match="org_assignments is missing columns: email"):
+        refresh(org_assignments="catalog:default.title_log")
+    assert not (tmp_path / "out").exists()
+
+    for (name,) in rows_of(refresh().select("output").distinct()):
+        assert_matches_sql(read_table(spark, output, name), messy_data, expected_sql()[name])
+
+
 def test_the_database_export_writes_the_whole_report(spark, messy_data, database, tmp_path, capsys):
     assert database_export.export_from_database(str(tmp_path), RUN_TIME, database, spark) == 0
     path = str(tmp_path / "misalignment_report_20250701_000000.csv")

@@ -11,7 +11,7 @@ from crewledger.jobs import compensation, sharing
 from crewledger.jobs.sql import expected_sql
 from crewledger.plans.privacy import PrivacyPolicy, sanitize
 from crewledger.sources.exports import FORMATS, export
-from crewledger.sources.tables import MissingTableError, read_table
+from crewledger.sources.tables import MissingTableError, read_as_stored
 from tests.building import frame, rows_of, write_tables
 from tests.comparing import query
 
@@ -47,13 +47,45 @@ def test_row_rules_work_on_spreadsheet_headers(spark, policy, kept):
     rows = [
         (1, "mlt", "2020-01-01"),
         (2, "MLT ", "01/01/2017"),
-        (3, None, "Jan 5, 2020"),
+        (3, None, "01/05/2020"),
         (4, "Studio", "2017-01-01"),
         (5, "Studio", "2016-12-31"),
         (6, "Studio", "soon"),
+        (7, "Studio", "Jan 5, 2020"),
     ]
     sheet = frame(spark, rows, "`No.` int, Division string, `Start Date` string")
-    assert rows_of(sanitize(sheet, policy)) == [rows[number - 1] for number in kept]
+    days = ["2020-01-01", "2017-01-01", "2020-01-05", "2017-01-01", "2016-12-31"]
+    dated = [(*row[:2], date.fromisoformat(day)) for row, day in zip(rows, days)]
+    assert rows_of(sanitize(sheet, policy)) == [dated[number - 1] for number in kept]
+
+
+def test_every_table_of_a_location_is_sanitised_without_being_named(spark, tmp_path):
+    # Made-up tables, of which one is empty and one holds nothing but personal data.
+    inbox, output = tmp_path / "in", str(tmp_path / "out")
+    frame(spark, [], "`Home Phone` string, Pay int").write.parquet(str(inbox / "empty"))
+    frame(spark, [("x",)], "Email string").write.parquet(str(inbox / "contacts.parquet"))
+    (inbox / "extra.csv").write_text("Name,Division,Pay\nAnn,MLT,1\nBo,Studio,\n")
+    (inbox / "notes.txt").write_text("not a table")
+    assert rows_of(sharing.sanitize_all_tables(spark, str(inbox), output=output)) == [
+        ("contacts", "Email", True, 1, 1, None),
+        ("empty", "Home Phone", True, 0, 0, None),
+        ("empty", "Pay", False, 0, 0, 0),
+        ("extra", "Division", False, 2, 1, 1),
+        ("extra", "Name", True, 2, 1, None),
+        ("extra", "Pay", False, 2, 1, 0),
+    ]
+    assert read_as_stored(spark, output, "empty").columns == ["Pay"]
+    with pytest.raises(MissingTableError):
+        sharing.sanitize_all_tables(spark, str(tmp_path / "absent"), output=output)
+
+
+@pytest.mark.parametrize("job", [sharing.sanitize_tables, compensation.misalignment_report])
+def test_a_rerun_under_the_same_time_stops_before_it_publishes(spark, messy_data, tmp_path, job):
+    job(spark, messy_data, output=str(tmp_path))
+    files = set(tmp_path.rglob("*"))
+    with pytest.raises(FileExistsError):
+        job(spark, messy_data, output=str(tmp_path))
+    assert set(tmp_path.rglob("*")) == files
 
 
 def test_a_dry_run_reports_the_same_and_writes_nothing(spark, messy_data, tmp_path):
@@ -64,7 +96,7 @@ def test_a_dry_run_reports_the_same_and_writes_nothing(spark, messy_data, tmp_pa
     assert rows_of(report) == rows_of(dry)
     assert len(csv_records(tmp_path / "sanitize_report_20250701_000000.csv")) == 5
     for sheet, removed, _, kept_rows in report.collect():
-        stored = read_table(spark, str(tmp_path), sheet)
+        stored = read_as_stored(spark, str(tmp_path), sheet)
         assert stored.count() == kept_rows
         assert not set(stored.columns) & set(removed.split("; "))
 
