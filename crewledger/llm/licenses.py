@@ -21,7 +21,9 @@ from crewledger.sources.workspace import materialize, temporary_tables
 MIN_SIMILARITY = 0.55
 UNRECOGNISED = "NOASSERTION"
 
-_LEGAL_WORDS = "licen[cs]|copyright|rights reserved|permission|redistribution|public domain|cc[ -]by"
+_LEGAL_WORDS = (
+    "licen[cs]|copyright|rights reserved|permission|redistribution|public domain|cc[ -]by"
+)
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import ColumnOrName, as_column
 from crewledger.llm.documents import document_key, one_row_per_key, texts, words_of
 from crewledger.llm.expressions import bind
-from crewledger.llm.ordering import total_before
 from crewledger.operators.joins import lookup
+from crewledger.operators.running import total_before
 from crewledger.operators.skew import broadcast_if_small, salts_for
 from crewledger.sources.workspace import materialize
 
@@ -49,7 +49,7 @@ def measure_documents(
 
 
 def weights_in_turn(measured: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """A ``weight`` for each ``source``: those of ``cycle`` in turn, by code point with null last."""
+    """A ``weight`` for each ``source``: those of ``cycle`` in turn, by code point, null last."""
     sources = measured.select("source").distinct()
     numbered = total_before(sources, [F.asc_nulls_last("source")], F.lit(1), "number")
     weight = F.lit([float(value) for value in cycle])[F.col("number") % len(cycle)]
@@ -103,7 +103,8 @@ def mix(measured: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     draw = -F.log((lot + 0.5) / 2.0**52) / F.col("quality")
     order = ["source", "draw", "doc_id", "checksum", "size"]
     queue = total_before(measured.withColumn("draw", draw), order, F.col("size"), "before")
-    budgets = materialize(total_before(targets, ["source"], F.col("source_size"), "base"), "budgets")
+    budgets = total_before(targets, ["source"], F.col("source_size"), "base")
+    budgets = materialize(budgets, "budgets")
 
     epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     middle = F.col("before") - F.col("base") + F.col("size") / 2

@@ -1,8 +1,8 @@
 """A quality classifier: logistic regression on hashed word n-grams, learned by FTRL.
 
 The features are a text's words and word pairs, and the same n-grams over the words' shapes (such as
-``Aa,`` or ``A!``). Shapes let what was learned from one junk page carry over to others that share no
-word with it.
+``Aa,`` or ``A!``). Shapes let what was learned from one junk page carry over to others that share
+no word with it.
 """
 
 import math
@@ -139,8 +139,7 @@ def train_quality_model(
         return pa.table({"feature": used, "weight": weights[used]})
 
     with temporary_tables(spark):
-        drawn = usable.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(max_examples)
-        drawn = materialize(drawn, "examples")
+        drawn = _draw(materialize(usable, "labels"), max_examples)
         learners = max(math.ceil(drawn.count() / EXAMPLES_PER_LEARNER), 1)
         learned = (
             docs.select("doc_id", whole_text().cast("binary").alias("text"))
@@ -158,5 +157,13 @@ def train_quality_model(
     return QualityModel(spark.sparkContext.broadcast(weights))
 
 
+def _draw(labels: DataFrame, size: int) -> DataFrame:
+    """The labels with the lowest ``lot``. Thinning them first keeps the final sort small."""
+    one_in = labels.count() // (4 * size + 100) + 1
+    thinned = labels.filter(F.pmod(F.hash("doc_id"), F.lit(one_in)) == 0)
+    drawn = thinned.withColumn("lot", F.xxhash64("doc_id")).orderBy("lot").limit(size)
+    return materialize(drawn, "examples")
+
+
 def _sigmoid(margin: float) -> float:
     return 0.5 + 0.5 * math.tanh(margin / 2)

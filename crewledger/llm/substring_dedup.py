@@ -37,6 +37,7 @@ _SHORTEST_LEVEL = 6
 _SPARE_BITS = 3
 
 _LISTS = f"chunk long, bucket long, {LIST_COLUMNS}"
+_SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
 _SPANS = "array<struct<start: long, stop: long>>"
 _RESULT = f"doc_id long, n_words long, n_removed long, spans {_SPANS}, text string"
 
@@ -185,7 +186,7 @@ def _cut(docs: pa.Table, answers: pa.Table, level: _Level) -> pa.Table:
             "doc_id": docs["doc_id"],
             "n_words": np.diff(chunk.offsets),
             "n_removed": np.diff(offsets_of(is_covered)[chunk.offsets]),
-            "spans": pa.array(spans, pa.list_(pa.struct({"start": pa.int64(), "stop": pa.int64()}))),
+            "spans": pa.array(spans, pa.list_(_SPAN)),
             "text": pa.array(kept_texts, pa.binary()).view(pa.string()),
         }
     )

@@ -31,8 +31,8 @@ from crewledger.llm.arrays import binary_array, offsets_of, slices_by_bytes
 from crewledger.llm.documents import texts
 from crewledger.llm.encoding import BATCH_BYTES, ID_TYPE, Vocabulary, encoder_for
 from crewledger.llm.grammar import Grammar, compress
-from crewledger.llm.ordering import long_array, range_starts
 from crewledger.llm.workers import ship_package
+from crewledger.operators.running import long_array, range_starts
 
 SHARD_TOKENS = 2**19
 

@@ -58,7 +58,8 @@ def test_spans_are_reported_and_the_texts_are_shuffled_once(spark):
     shared = prose(1, 40)
     cleaned = remove_repeats(corpus(spark, [(1, f"a b {shared} c {shared}"), (2, "a b c")]))
     rows = sorted(cleaned.collect())
-    assert [(row.spans, row.text) for row in rows] == [([(2, 42), (43, 83)], "a b c"), ([], "a b c")]
+    assert [row.spans for row in rows] == [[(2, 42), (43, 83)], []]
+    assert [row.text for row in rows] == ["a b c"] * 2
     assert physical_plan(cleaned).count("ReusedExchange") == 3
 
 
