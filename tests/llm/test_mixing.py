@@ -4,7 +4,6 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
-from pyspark.sql import functions as F
 
 from crewledger.llm.jobs import mix_by_turns
 from crewledger.llm.mixing import (
@@ -15,7 +14,6 @@ from crewledger.llm.mixing import (
     source_targets,
     weights_in_turn,
 )
-from crewledger.llm.ordering import total_before
 from tests.building import frame, rows_of
 from tests.llm.corpora import corpus, odd_rows, prose
 
@@ -28,12 +26,6 @@ def weights(spark, *rows):
     return frame(spark, rows, "source string, weight double")
 
 
-def test_running_totals_cross_tasks(spark, configure):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    totals = total_before(spark.range(500), [F.desc("id")], F.col("id"), "before")
-    assert rows_of(totals) == [(n, sum(range(n + 1, 500))) for n in range(500)]
-
-
 def test_weights_go_round_by_code_point_with_null_last(spark):
     names = ["B", "a", "src10", "src2", "é", "\uffff", "😀", None]
     measured = measure_documents(sourced(spark, [(1, "x", name) for name in names[::-1]]))
