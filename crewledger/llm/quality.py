@@ -2,7 +2,8 @@
 
 The features are a text's words and word pairs, and the same n-grams over the words' shapes (such as
 ``Aa,`` or ``A!``). Shapes let what was learned from one junk page carry over to others that share
-no word with it.
+no word with it. There is no intercept, so a text is rejected only on evidence: one in which nothing
+is familiar scores 0.5.
 """
 
 import math
@@ -27,7 +28,7 @@ MAX_EXAMPLES = 20_000
 EXAMPLES_PER_LEARNER = 2_500
 
 _FEATURE_BITS = 20
-_BIAS = 2**_FEATURE_BITS
+_FEATURES = 2**_FEATURE_BITS
 
 _SHAPE_CLASSES = {
     b"a": string.ascii_lowercase.encode() + bytes(range(0x80, 0x100)),
@@ -43,7 +44,7 @@ SparseVector = tuple[np.ndarray, np.ndarray]
 
 
 def features(text: bytes) -> SparseVector:
-    """The indices and values of a whole text's features, with the constant one last.
+    """The indices and values of a whole text's features.
 
     A value is the square root of the n-gram's share of all n-grams, so the vector has length 1
     however long the text is.
@@ -58,7 +59,7 @@ def features(text: bytes) -> SparseVector:
     slots = np.sort((np.concatenate(grams) >> np.uint64(64 - _FEATURE_BITS)).astype(np.int32))
     starts = run_starts(slots)
     values = np.sqrt(np.diff(starts, append=len(slots)) / max(len(slots), 1))
-    return np.append(slots[starts], np.int32(_BIAS)), np.append(values, 1).astype(np.float32)
+    return slots[starts], values.astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ class Ftrl:
 
     def fit(self, examples: Sequence[SparseVector], labels: Sequence[int]) -> np.ndarray:
         """The weight of every feature after some passes over the examples, in the order given."""
-        z, n = np.zeros(_BIAS + 1), np.zeros(_BIAS + 1)
+        z, n = np.zeros(_FEATURES), np.zeros(_FEATURES)
         for _ in range(self.epochs):
             for (indices, values), label in zip(examples, labels):
                 own_z, own_n = z[indices], n[indices]
@@ -96,7 +97,7 @@ class QualityModel:
     weights: Broadcast
 
     def score(self, text: ColumnOrName = "text") -> Column:
-        """How likely a text is good, from 0 to 1. A null or empty one scores the model's bias."""
+        """How likely a text is good, from 0 to 1. A null or empty one scores 0.5."""
         shipped = self.weights
 
         @F.arrow_udf("double")
@@ -135,7 +136,7 @@ def train_quality_model(
     def learn(examples: pa.Table) -> pa.Table:
         rows = sorted(set(zip(*examples.select(["lot", "text", "label"]).to_pydict().values())))
         weights = method.fit([features(text) for _, text, _ in rows], [row[-1] for row in rows])
-        used = np.append(np.flatnonzero(weights[:_BIAS]), _BIAS)
+        used = np.flatnonzero(weights)
         return pa.table({"feature": used, "weight": weights[used]})
 
     with temporary_tables(spark):
@@ -152,7 +153,7 @@ def train_quality_model(
             .agg(F.sum(F.col("weight").cast("decimal(18,9)")).cast("double").alias("weight"))
             .toArrow()
         )
-    weights = np.zeros(_BIAS + 1, np.float32)
+    weights = np.zeros(_FEATURES, np.float32)
     weights[learned["feature"].to_numpy()] = learned["weight"].to_numpy() / learners
     return QualityModel(spark.sparkContext.broadcast(weights))
 

@@ -72,7 +72,7 @@ def test_odd_rows_and_odd_labels_give_scores_from_zero_to_one(spark):
     model = train_quality_model(docs, labels_for(spark, marks))
     scores = docs.select("doc_id", model.score()).collect()
     assert len(scores) == len(rows) and all(0 <= score <= 1 for _, score in scores)
-    assert dict(scores)[1000] == dict(scores)[1001] and dict(scores)[1] < 0.5 < dict(scores)[2]
+    assert dict(scores)[1] < dict(scores)[1000] == dict(scores)[1001] == 0.5 < dict(scores)[2]
 
 
 @pytest.mark.parametrize("rows", [[], [(1, "a text"), (2, None)]])
