@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import run_starts
-from crewledger.llm.vantage_tree import View, build_tree, forest_views, near_pairs
+from crewledger.llm.vantage_tree import View, build_tree, forest_views
 from crewledger.llm.workers import ship_package
 
 SHARD_POINTS = 500_000
@@ -133,20 +133,15 @@ class _Shard:
     def __init__(self, points: np.ndarray, views: Sequence[View], max_distance: int):
         self._points = points
         self._parent = np.arange(len(points))
-        tree = build_tree(points, views, _LEAF_POINTS)
-        self._search = partial(near_pairs, tree, points, max_distance=max_distance)
-        for first in range(0, len(points), _QUERIES_PER_SEARCH):
-            for query, resident in self._search(points[first : first + _QUERIES_PER_SEARCH]):
-                self._unite(query + first, resident)
+        self._tree = build_tree(points, views, _LEAF_POINTS)
+        self._max_distance = max_distance
+        for some in np.array_split(np.arange(len(points)), len(points) // _QUERIES_PER_SEARCH + 1):
+            self._search(points[some], hosts=some)
 
     def receive(self, visitors: np.ndarray) -> pa.RecordBatch:
         """Link each visitor to one near resident, and merge the groups of all that it is near."""
-        host = np.full(len(visitors), -1)
-        for visitor, resident in self._search(visitors):
-            is_first = host[visitor] < 0
-            host[visitor[is_first]] = resident[is_first]
-            self._unite(host[visitor], resident)
-        return _links(visitors[host >= 0], self._points[self._roots(host[host >= 0])])
+        hosts = self._search(visitors, hosts=np.full(len(visitors), -1))
+        return _links(visitors[hosts >= 0], self._points[self._roots(hosts[hosts >= 0])])
 
     def links_of_residents(self) -> pa.RecordBatch:
         """Link each resident to the representative of its group."""
@@ -154,6 +149,20 @@ class _Shard:
         is_linked = roots != np.arange(len(roots))
         return _links(self._points[is_linked], self._points[roots[is_linked]])
 
+    def _search(self, queries: np.ndarray, hosts: np.ndarray) -> np.ndarray:
+        """Merge the residents near each query with its host. One with the host -1 is given one."""
+        for _, leaf, which in self._tree.route(queries, np.arange(len(queries)), overlap=True):
+            groups = self._roots(leaf.members)
+            if (groups == groups[0]).all():
+                # Inside a large group of near copies, nearly all queries are already part of it.
+                own = hosts[which]
+                which = which[(own < 0) | (self._roots(own) != groups[0])]
+            query, resident = leaf.near_pairs(self._points, queries, which, self._max_distance)
+            is_first = hosts[query] < 0
+            hosts[query[is_first]] = resident[is_first]
+            self._unite(hosts[query], resident)
+        return hosts
+
     def _unite(self, a: np.ndarray, b: np.ndarray) -> None:
         while (apart := self._parent[a] != self._parent[b]).any():
             a, b = self._roots(a[apart]), self._roots(b[apart])

@@ -57,6 +57,14 @@ class Leaf:
         """This leaf's number, the leaf, and the queries that arrived."""
         yield first, self, which
 
+    def near_pairs(
+        self, points: np.ndarray, queries: np.ndarray, which: np.ndarray, max_distance: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The indices of the queries and of this leaf's points that are near on all bits."""
+        differing = np.bitwise_count(points[self.members, None] ^ queries[which])
+        member, query = np.divmod(np.flatnonzero(differing <= max_distance), len(which))
+        return which[query], self.members[member]
+
 
 @dataclass(frozen=True)
 class Node:
@@ -114,13 +122,3 @@ def _choose_split(points: np.ndarray, views: Sequence[View]) -> tuple[View, np.u
         if 10 * most >= len(points):
             break
     return best
-
-
-def near_pairs(
-    tree: Node | Leaf, points: np.ndarray, queries: np.ndarray, max_distance: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Leaf by leaf, the indices of queries and of the tree's points that are near on all bits."""
-    for _, leaf, which in tree.route(queries, np.arange(len(queries)), overlap=True):
-        differing = np.bitwise_count(points[leaf.members, None] ^ queries[which])
-        member, query = np.divmod(np.flatnonzero(differing <= max_distance), len(which))
-        yield which[query], leaf.members[member]

@@ -10,7 +10,7 @@ import xxhash
 
 from crewledger.llm.hamming_join import link_fingerprints
 from crewledger.llm.simhash import drop_near_duplicates, near_duplicates, simhash
-from crewledger.llm.vantage_tree import build_tree, forest_views, near_pairs
+from crewledger.llm.vantage_tree import build_tree, forest_views
 from tests.building import frame, rows_of
 from tests.llm.corpora import ODD_TEXTS, corpus, odd_rows, prose
 
@@ -59,7 +59,8 @@ def test_the_forest_finds_exactly_the_near_pairs(max_distance):
     found = set()
     for views in forest_views(max_distance):
         tree = build_tree(points, views, 8)
-        for queries, members in near_pairs(tree, points, points, max_distance):
+        for _, leaf, which in tree.route(points, np.arange(len(points)), overlap=True):
+            queries, members = leaf.near_pairs(points, points, which, max_distance)
             found.update(zip(queries.tolist(), members.tolist()))
     assert found == all_near_pairs(points, max_distance)
 
