@@ -15,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import ColumnOrName, as_column
-from crewledger.llm.documents import words_of
+from crewledger.llm.documents import WORD, whole_text
 from crewledger.llm.expressions import bind, indices
 
 # A k-mer travels as one non-negative number: a hash above its place in the text. A string holds
@@ -33,11 +33,13 @@ class OrderMinHash:
         kmer_words: The words in a k-mer.
         tuple_size: The k-mers selected under each order. More make order matter more.
         tuples: The number of random orders.
+        word: The pattern of a word. ``\\S`` gives k-mers of characters, for unspaced scripts.
     """
 
     kmer_words: int = 2
     tuple_size: int = 2
     tuples: int = 64
+    word: str = WORD
 
     def __post_init__(self):
         if min(self.kmer_words, self.tuple_size, self.tuples) < 1:
@@ -49,7 +51,8 @@ class OrderMinHash:
         A text with fewer words than a k-mer is one shorter k-mer, so null, empty and blank texts
         share a fingerprint. With fewer k-mers than ``tuple_size`` a tuple repeats them.
         """
-        ring = bind(bind(words_of(text), self._sorted_kmers), _ring_of_occurrences)
+        words = F.regexp_extract_all(whole_text(text), F.lit(self.word), 0)
+        ring = bind(bind(words, self._sorted_kmers), _ring_of_occurrences)
         return bind(ring, self._hash_tuples)
 
     def likeness(self, first: ColumnOrName, second: ColumnOrName) -> Column:

@@ -69,6 +69,13 @@ def test_order_and_repetition_matter_where_the_set_of_words_is_the_same(spark):
     assert backwards == 0 and 0.3 < mixed < 0.7 and tripled < 0.3
 
 
+def test_character_kmers_see_small_edits_in_text_without_spaces(spark):
+    text = "".join(map(chr, range(0x4E00, 0x4F00)))
+    edited = [f"{text[:100]}x{text[100:]}"]
+    assert likeness_to(spark, text, edited) == [0]
+    assert likeness_to(spark, text, edited, OrderMinHash(4, word=r"\S"))[0] > 0.8
+
+
 def test_a_very_long_repetitive_text_needs_no_python_and_no_shuffle(spark):
     text = F.concat(F.repeat(F.lit("over and over "), 100_000), F.col("id").cast("string"))
     prints = spark.range(1).select(OrderMinHash().fingerprint(text))
