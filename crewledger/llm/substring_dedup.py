@@ -29,6 +29,11 @@ from crewledger.llm.workers import ship_package
 WINDOW_WORDS = 35
 CHUNK_BYTES = 4 * 2**20
 
+# A bucket gets as many names as a chunk has. With very many chunks that would leave only a few
+# names in each list between the two, so buckets then grow, up to a bound.
+_PLAIN_BUCKETS = 2048
+_MOST_CHUNKS_PER_BUCKET = 8
+
 # Nearly all shorter windows repeat somewhere, so a level of them would rule nothing out.
 _SHORTEST_LEVEL = 6
 
@@ -71,13 +76,14 @@ def remove_repeats(
     total_bytes = rows.agg(F.sum(F.length("text") + 16)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     chunks = max(math.ceil(total_bytes / chunk_bytes), 2 * cores)
+    buckets = max(min(chunks, _PLAIN_BUCKETS), math.ceil(chunks / _MOST_CHUNKS_PER_BUCKET))
     levels = _levels(window_words, min(total_bytes.bit_length() + _SPARE_BITS, 64))
 
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
     by_chunk = chunked.groupBy("chunk")
-    answers = _repeated(_all_windows(by_chunk, levels[0], chunks))
+    answers = _repeated(_all_windows(by_chunk, levels[0], buckets))
     for shorter, longer in pairwise(levels):
-        answers = _repeated(_extended_windows(by_chunk, answers, shorter, longer, chunks))
+        answers = _repeated(_extended_windows(by_chunk, answers, shorter, longer, buckets))
 
     def cut(docs: pa.Table, own_answers: pa.Table) -> pa.Table:
         return _cut(docs, own_answers, levels[-1])
