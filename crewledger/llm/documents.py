@@ -50,13 +50,17 @@ def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     return distinct.join(kept.select("key"), "key", "left_semi").select("row.*")
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of all the columns that Spark can hash, for settling ties repeatably."""
+    hashable = [name for name, kind in rows.dtypes if "map<" not in kind and "variant" not in kind]
+    return F.xxhash64(*map(header, hashable))
+
+
 def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
     """Per ``key``, the struct ``row`` with all columns of one of its rows, partitioned by key.
 
     A hash of the columns chooses among the rows of a key, so that reruns agree.
     """
-    hashable = [name for name, kind in docs.dtypes if "map<" not in kind and "variant" not in kind]
-    lot = F.xxhash64(*map(header, hashable)).alias("lot")
-    keyed = docs.select(key.alias("key"), lot, F.struct("*").alias("row"))
+    keyed = docs.select(key.alias("key"), row_hash(docs).alias("lot"), F.struct("*").alias("row"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy("lot"))
     return keyed.withColumn("rank", rank).filter(F.col("rank") == 1).select("key", "row")

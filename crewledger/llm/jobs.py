@@ -82,10 +82,10 @@ def mix_by_turns(docs: DataFrame) -> DataFrame:
     return mixing.mix(measured, mixing.source_targets(measured, weights))
 
 
-def place_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """``pack`` the pieces of documents, each with ``ids_crc32`` in place of its ids."""
+def word_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """``cut_pieces`` with the ``WORD_TOKENIZER``, each with the checksum ``ids_crc32``."""
     pieces = packing.cut_pieces(docs, tokenizer_path(WORD_TOKENIZER, tokenizer_dir))
-    return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,7 +137,8 @@ def packed_pieces(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Place every document, or the pieces of a long one, in as few sequences as possible."""
-    return place_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    pieces = word_pieces(read_table(spark, data_dir, "documents"), tokenizer_dir)
+    return packing.pack(pieces.drop("ids"))
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

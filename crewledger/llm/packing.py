@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crewledger.llm.arrays import binary_array, offsets_of, ranges, slices_by_bytes
 from crewledger.llm.bin_plan import Run, plan_sequences
-from crewledger.llm.documents import texts
+from crewledger.llm.documents import row_hash, texts
 from crewledger.llm.encoding import BATCH_BYTES, Vocabulary, encoder_for
 from crewledger.operators.running import total_before
 from crewledger.sources.workspace import materialize
@@ -40,30 +40,32 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     All pieces form one packing problem, so nothing is lost to sharding. Spark reduces them to a
     count per length, from which ``plan_sequences`` fixes the dominating sets and best-fits the
     rest. Then it numbers the pieces by length, and each run of the plan claims a range of numbers.
-    Only the counts and the plan leave the executors, and ``capacity`` bounds both. Pieces of equal
-    length go by a hash of their columns, so reruns agree. Repeated rows are each placed.
+    Only the counts and the plan leave the executors, and ``capacity`` bounds both; the other
+    columns, such as the ids, are shuffled once. Pieces of equal length go by a hash of their
+    columns, so reruns agree. Repeated rows are each placed.
 
     Raises:
         ValueError: A ``length`` is null, below 1 or above ``capacity``.
     """
     pieces = pieces.drop("sequence_id", "offset")
-    stored = materialize(pieces.select("length", F.struct("*").alias("row")), "pieces")
+    ties = [row_hash(pieces).alias("lot"), F.monotonically_increasing_id().alias("serial")]
+    stored = materialize(pieces.select("length", *ties, F.struct("*").alias("row")), "pieces")
     fits = F.col("length").between(1, capacity)
     histogram = dict(stored.groupBy(F.when(fits, F.col("length"))).count().collect())
     if None in histogram:
         raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}")
 
     runs = pieces.sparkSession.createDataFrame(_claims(plan_sequences(histogram, capacity)))
-    shuffled = stored.withColumn("lot", F.xxhash64("row"))
-    numbered = total_before(shuffled, ["length", "lot"], F.lit(1), "number")
+    numbered = total_before(stored.drop("row"), ["length", "lot", "serial"], F.lit(1), "number")
     nth = F.col("number") - F.col("first_number")
     sequence_id = F.col("first_sequence") + F.call_function("div", nth, F.col("each"))
     offset = F.col("offset") + nth % F.col("each") * F.col("length")
-    return (
+    places = (
         numbered.join(F.broadcast(runs), "length")
         .filter((nth >= 0) & (nth < F.col("sequences") * F.col("each")))
-        .select("row.*", sequence_id.alias("sequence_id"), offset.alias("offset"))
+        .select("serial", sequence_id.alias("sequence_id"), offset.alias("offset"))
     )
+    return stored.join(places, "serial").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
