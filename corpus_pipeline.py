@@ -8,7 +8,7 @@ others.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.llm import exact_dedup, jobs, mixing, simhash
+from crewledger.llm import exact_dedup, jobs, mixing, packing, simhash
 from crewledger.sources.tables import read_table
 from crewledger.sources.workspace import materialize, temporary_tables
 
@@ -34,8 +34,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row, copies included, in a training sequence."""
-    return jobs.place_pieces(docs)
+    """Place every piece of every row, copies included, in a sequence, together with its ids."""
+    return packing.pack(jobs.word_pieces(docs))
 
 
 STAGES = [
