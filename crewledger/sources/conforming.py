@@ -6,6 +6,7 @@ from collections.abc import Collection
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType, StructField
 
 from crewledger.functions.columns import header
 from crewledger.operators.headers import MissingColumnsError, find_headers
@@ -40,7 +41,7 @@ def conform_source(rows: DataFrame, table: str, required: Collection[str] = ())
 
     cells = {name: header(own) for name, own in found.items()} | dict.fromkeys(filled, F.lit(None))
     kept = [field for field in schema if field.name in cells]
-    typed = [cells[field.name].cast(field.dataType).alias(field.name) for field in kept]
+    typed = [_as_declared(cells[field.name], field) for field in kept]
     if "row_id" in found or "row_id" not in schema.names:
         return rows.select(*typed)
 
@@ -51,6 +52,13 @@ def conform_source(rows: DataFrame, table: str, required: Collection[str] = ())
         return keep(numbered.select(row_id, *(field.name for field in kept)), table)
 
 
+def _as_declared(cell: Column, field: StructField) -> Column:
+    """The cell in its declared type. An amount may have commas between its thousands."""
+    if isinstance(field.dataType, DecimalType):
+        cell = F.replace(cell.cast("string"), F.lit(","))
+    return cell.cast(field.dataType).alias(field.name)
+
+
 def _place_in_export(rows: DataFrame) -> Column:
     """Something that rises along each file, and from file to file by name."""
     try:

@@ -18,12 +18,6 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def is_file(spark: SparkSession, path: str) -> bool:
-    """Whether a path is a single file, as opposed to a folder or a pattern."""
-    system, location = resolve(spark, path)
-    return system.exists(location) and system.getFileStatus(location).isFile()
-
-
 def reads_less_than(rows: DataFrame, limit_bytes: int) -> bool:
     """Whether the rows come from files, and those are together smaller than the limit.
 

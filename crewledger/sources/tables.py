@@ -19,7 +19,7 @@ from crewledger.session import run_concurrently, small_table
 from crewledger.sources.conforming import conform_source
 from crewledger.sources.csv_files import BrokenCsvError, read_csv
 from crewledger.sources.database import Database, read_jdbc
-from crewledger.sources.filesystem import child, exists, is_file, list_names
+from crewledger.sources.filesystem import child, exists, list_names
 from crewledger.sources.keyed import read_published
 from crewledger.sources.schemas import CALENDAR_TABLES, SCHEMAS, schema_of
 from crewledger.sources.versions import VersionedTable
@@ -97,7 +97,7 @@ def read_bound(
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
-    """The sorted names of all tables of a data location. Loose files of other kinds are not tables.
+    """The sorted names of all tables of a data location. Other files and folders are passed over.
 
     Raises:
         MissingTableError: The location does not exist.
@@ -110,7 +110,7 @@ def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
     elif exists(spark, data_dir):
         entries = list_names(spark, data_dir)
         typed = {name for name in entries if name.endswith(_SUFFIXES)}
-        folders = {name for name in entries if not is_file(spark, child(data_dir, name))}
+        folders = {name for name in entries if _is_table_folder(spark, child(data_dir, name))}
         return sorted({name.rpartition(".")[0] for name in typed} | (folders - typed))
     raise MissingTableError(f"there is no data location {data_dir}")
 
@@ -122,11 +122,17 @@ def _read_files(spark: SparkSession, path: str) -> DataFrame | None:
         return read_csv(spark, path)
     if path.endswith(".parquet"):
         return spark.read.parquet(path)
-    if (published := read_published(spark, path)) is not None:
-        return published
-    # The folder of a table whose first write never finished holds neither files nor partitions.
-    has_data = any(name.endswith(".parquet") or "=" in name for name in list_names(spark, path))
-    return spark.read.parquet(path) if has_data else None
+    if not _is_table_folder(spark, path):
+        return None
+    published = read_published(spark, path)
+    return spark.read.parquet(path) if published is None else published
+
+
+def _is_table_folder(spark: SparkSession, path: str) -> bool:
+    """Whether a folder has a published version, or else Parquet files or partitions of its own."""
+    if VersionedTable(spark, path).latest():
+        return True
+    return any(name.endswith(".parquet") or "=" in name for name in list_names(spark, path))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
