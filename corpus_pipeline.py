@@ -6,10 +6,14 @@ empty input gives an empty output, and rows with a null or repeated ``doc_id`` a
 others.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.llm import exact_dedup, jobs, mixing, packing, simhash
-from crewledger.sources.tables import read_table
+from crewledger.session import build_session
+from crewledger.sources.tables import publish, read_table
 from crewledger.sources.workspace import materialize, temporary_tables
 
 
@@ -55,3 +59,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for name, stage in filters:
             docs = materialize(stage(spark, docs, sf_dir), name)
         return keep(last_stage(spark, docs, sf_dir), last_name)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and publish its sequences as the table ``training_sequences``."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--input", required=True, help="the location of documents and labels")
+    parser.add_argument("--output", required=True, help="the folder to publish into")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus-pipeline")
+    with temporary_tables(spark):
+        sequences = packing.assemble_sequences(run(spark, options.input))
+        publish(sequences, options.output, "training_sequences")
+
+
+if __name__ == "__main__":
+    main()
