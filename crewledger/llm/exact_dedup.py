@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crewledger.llm.documents import document_key, keep_documents, texts
 from crewledger.llm.expressions import bind
 from crewledger.operators.joins import lookup
-from crewledger.operators.skew import broadcast_if_small, salts_for
+from crewledger.operators.skew import salts_for
 from crewledger.sources.workspace import materialize, temporary_tables
 
 BLOCK_BYTES = 4096
@@ -24,6 +24,10 @@ BLOCK_BYTES = 4096
 SCOUT_ONE_IN = 256
 _SIGHTINGS = 4
 
+# More common values than this are joined by a shuffle, whose hot keys adaptive execution splits.
+_BROADCAST_BYTES = 64 * 2**20
+_ENTRY_BYTES = 100
+
 _IDENTITY = ["level", "name"]
 
 
@@ -33,10 +37,10 @@ def text_identities(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFram
     The texts are shuffled once. Every later level moves only integers, half as many as the last.
     """
     with temporary_tables(docs.sparkSession) as keep:
-        levels = [_name(_blocks(docs, block_bytes))]
+        levels = [_name(_blocks(docs, block_bytes), block_bytes)]
         longest = levels[0].agg(F.max("width")).first()[0] or 1
         for _ in range((longest - 1).bit_length()):
-            levels.append(_name(_pairs(levels[-1])))
+            levels.append(_name(_pairs(levels[-1]), value_bytes=16))
 
         finished = [
             named.filter(F.col("width") == 1).withColumn("level", F.lit(level))
@@ -101,7 +105,7 @@ def _pairs(named: DataFrame) -> DataFrame:
     )
 
 
-def _name(rows: DataFrame) -> DataFrame:
+def _name(rows: DataFrame, value_bytes: int) -> DataFrame:
     """Replace ``value`` by an integer ``name`` that only equal values share, and store the rows.
 
     A very common value would put all its rows into one sorting task. Those values are sorted once
@@ -111,9 +115,11 @@ def _name(rows: DataFrame) -> DataFrame:
     common = scouted.groupBy("value").count().filter(F.col("count") >= _SIGHTINGS)
     common = _number_by_sorting(common, F.xxhash64("value"))
     common = materialize(common.select("value", (2 * F.col("number") + 1).alias("odd")), "common")
+    if common.count() * (value_bytes + _ENTRY_BYTES) <= _BROADCAST_BYTES:
+        common = F.broadcast(common)
 
     is_common = F.col("odd").isNotNull()
-    marked = rows.join(broadcast_if_small(common), "value", "left")
+    marked = rows.join(common, "value", "left")
     unnamed = marked.withColumn("value", F.when(~is_common, F.col("value")))
     route = F.when(is_common, F.xxhash64("key", "place")).otherwise(F.xxhash64("value"))
     name = F.coalesce("odd", 2 * F.col("number")).alias("name")
