@@ -120,8 +120,8 @@ def train_quality_model(
 
     The examples are dealt to learners of a bounded size, which run side by side, and their weights
     are averaged (Zinkevich and others, 2010). Other labels, null ids and labels without a document
-    are ignored; an id that is labelled both ways counts as 0, and repeated rows count once. With no
-    example at all, every text scores 0.5.
+    are ignored. An id that is labelled both ways counts as 0, and one with several rows gives a
+    single example, its greatest text. With no example at all, every text scores 0.5.
 
     Args:
         max_examples: The bound on the labelled documents that are learned from. They are chosen by
@@ -134,8 +134,9 @@ def train_quality_model(
     usable = known.join(docs.select("doc_id"), "doc_id", "left_semi")
 
     def learn(examples: pa.Table) -> pa.Table:
-        rows = sorted(set(zip(*examples.select(["lot", "text", "label"]).to_pydict().values())))
-        weights = method.fit([features(text) for _, text, _ in rows], [row[-1] for row in rows])
+        shuffled = examples.sort_by("lot")
+        vectors = [features(text.as_py()) for text in shuffled["text"]]
+        weights = method.fit(vectors, shuffled["label"].to_pylist())
         used = np.flatnonzero(weights)
         return pa.table({"feature": used, "weight": weights[used]})
 
@@ -145,6 +146,8 @@ def train_quality_model(
         learned = (
             docs.select("doc_id", whole_text().cast("binary").alias("text"))
             .join(F.broadcast(drawn), "doc_id")
+            .groupBy("lot", "label")
+            .agg(F.max("text").alias("text"))
             .withColumn("learner", F.pmod("lot", F.lit(learners)).cast("int"))
             .repartitionById(learners, "learner")
             .groupBy("learner")

@@ -83,6 +83,9 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == survivors[-1]
 
 
-def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
-    packed = corpus_pipeline.run(spark, write_location(spark, tmp_path, [], []))
-    assert packed.collect() == [] and {"doc_id", "sequence_id", "offset"} < set(packed.columns)
+def test_the_pipeline_publishes_no_sequences_for_empty_tables(spark, tmp_path):
+    folder = write_location(spark, tmp_path, [], [])
+    corpus_pipeline.main(["--input", folder, "--output", folder])
+    sequences = read_table(spark, folder, "training_sequences")
+    assert sequences.columns == ["sequence_id", "doc_ids", "offsets", "ids"]
+    assert sequences.collect() == []
