@@ -25,7 +25,8 @@ _LEGAL_WORDS = (
     "licen[cs]|copyright|rights reserved|permission|redistribution|public domain|cc[ -]by"
 )
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
-_PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}\n]*\n"
+# A line break ends a statement if it ends a sentence or an empty line follows. Others only wrap it.
+_STATEMENT_END = r"\n(?:[^\p{L}\p{N}\n]*\n|(?<=[.!?]\r?\n))"
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
 
 
@@ -36,11 +37,13 @@ def scan_licenses(
 ) -> DataFrame:
     """Give each of some files, which have a ``doc_id``, a ``path`` and a ``text``, its licence.
 
-    A notice is any line or paragraph with legal wording, wherever it stands, and the whole of a
-    licence file (``LICENSE``, ``COPYING`` and the like). A file's most similar notice decides, and
-    ties go to the licence that sorts first. A grant beats "all rights reserved", which often
-    accompanies one. A licence file that matches nothing is ``UNRECOGNISED`` and hands that down,
-    so that a permissive licence further up cannot reach past it.
+    A file's header is all its statements with legal wording, wherever they stand and over however
+    many lines they are wrapped. Its notices are that header, each such statement and line alone,
+    and the whole text if it is a licence file (``LICENSE``, ``COPYING`` and the like).
+
+    The most similar notice decides, and ties go to the licence that sorts first. A grant beats
+    "all rights reserved", which often accompanies one. A licence file that matches nothing is
+    ``UNRECOGNISED`` and hands that down, so a permissive licence further up cannot reach past it.
 
     A null text has no notice. A null path has no directory, so it inherits nothing; a path without
     a slash lies in the top directory. Repeated rows each get their result.
@@ -54,7 +57,7 @@ def scan_licenses(
         listed = materialize(_list_notices(files), "files")
         noticed = listed.filter(F.size("notices") > 0)
         wordings = noticed.groupBy("notices").agg(F.count("*").alias("files"))
-        verdicts = _best_matches(materialize(wordings, "wordings"), templates, min_similarity)
+        verdicts = _best_matches(wordings, templates, min_similarity)
 
         digested = listed.withColumn("wording", _digest("notices")).drop("notices")
         has_notice = F.col("wording").isNotNull()
@@ -70,21 +73,20 @@ def _list_notices(files: DataFrame) -> DataFrame:
     def is_legal(text: Column) -> Column:
         return text.rlike(f"(?i){_LEGAL_WORDS}")
 
-    text = F.col("text")
+    def notices_in(statements: Column) -> Column:
+        header = F.array_join(statements, "\n")
+        return F.concat(statements, F.filter(F.split(header, "\n"), is_legal), F.array(header))
+
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    passages = F.filter(F.concat(F.split(text, _PARAGRAPH_BREAK), F.split(text, "\n")), is_legal)
-    notices = (
-        F.when(is_license_file, F.array_append(passages, text))
-        .when(is_legal(text), passages)
-        .otherwise(F.array())
-    )
+    legal = bind(F.filter(F.split("text", _STATEMENT_END), is_legal), notices_in)
+    notices = F.array_append(legal, F.when(is_license_file, F.col("text")).otherwise(""))
     folders = F.split(F.regexp_replace("path", "(^|/)[^/]*$", ""), "/")
     return texts(files, F.col("path").cast("string")).select(
         "doc_id",
         "path",
         F.filter(folders, lambda name: ~name.isin("", ".")).alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.array_distinct(notices).alias("notices"),
+        F.array_except(notices, F.lit([""])).alias("notices"),
     )
 
 
@@ -96,29 +98,40 @@ def _best_matches(
     wordings: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
 ) -> DataFrame:
     """Per ``wording`` (a set of notices that some ``files`` share), its best ``match``."""
-    notices = wordings.withColumn("wording", _digest("notices")).select(
-        "wording", "files", F.posexplode("notices").alias("notice", "text")
+    digested = wordings.withColumn("wording", _digest("notices"))
+    notices = digested.select("wording", "files", F.explode("notices").alias("text"))
+    notices = materialize(notices.withColumn("notice", F.monotonically_increasing_id()), "notices")
+    templated = _template_table(wordings.sparkSession, templates)
+    passages = (notices.agg(F.sum("files")).first()[0] or 0) + templated.count()
+
+    # With each notice in one task, its terms are counted and later summed without a shuffle.
+    tasks = int(wordings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = _term_counts(notices.repartition(tasks, "notice"), "notice", "files")
+    found, known = materialize(found, "terms"), _term_counts(templated, "license", "template")
+    holders = found.select("term", "files").union(known.select("term", F.lit(1)))
+    smoothed = (1 + F.log((1 + passages) / (1 + F.sum("files")))).alias("idf")
+    idf = materialize(holders.groupBy("term").agg(smoothed, F.count("*").alias("rows")), "idf")
+
+    weight = (1 + F.log("count")) * F.col("idf")
+    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template")))
+    patterns = idf.join(F.broadcast(known), "term").select(
+        "term", "idf", "license", "template", (weight / length).alias("unit_weight")
     )
-    found = materialize(_term_counts(notices, "wording", "notice", "files"), "terms")
-    known = _term_counts(_template_table(wordings.sparkSession, templates), "license", "template")
-    idf = _inverse_frequencies(found, known)
-
-    weight = ((1 + F.log("count")) * F.col("idf")).alias("weight")
-    patterns = _unit_vectors(idf.join(F.broadcast(known), "term").withColumn("weight", weight))
-    weighted = lookup(found, idf, ["term"], "inner", salts=salts_for(found, ["term"]))
-    weighted = weighted.select("wording", "notice", "term", weight)
-
-    notice = ["wording", "notice"]
-    norms = weighted.groupBy(*notice).agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
     products = (
-        weighted.join(F.broadcast(patterns), "term")
-        .groupBy(*notice, "license", "template")
-        .agg(F.sum(F.col("weight") * F.col("unit_weight")).alias("product"))
+        found.join(F.broadcast(patterns), "term")
+        .groupBy("notice", "license", "template")
+        .agg(F.sum(weight * F.col("unit_weight")).alias("product"))
+    )
+    norms = (
+        lookup(found, idf, ["term"], "inner", salts=salts_for(idf, ["term"], F.col("rows")))
+        .groupBy("notice")
+        .agg(F.sqrt(F.sum(weight**2)).alias("norm"))
     )
     similarity = F.round(F.col("product") / F.col("norm"), 6)
     return (
-        products.join(norms, notice)
+        products.join(norms, "notice")
         .filter(similarity >= min_similarity)
+        .join(notices.select("notice", "wording"), "notice")
         .groupBy("wording")
         .agg(F.min(_match(F.col("license"), similarity)).alias("match"))
     )
@@ -156,22 +169,6 @@ def _term_counts(passages: DataFrame, *by: str) -> DataFrame:
     return passages.select(*by, F.explode(terms).alias("term")).groupBy(*by, "term").count()
 
 
-def _inverse_frequencies(found: DataFrame, known: DataFrame) -> DataFrame:
-    """Per ``term``, its smoothed ``idf`` over the notices of all files and the templates."""
-    holders = found.select(F.xxhash64("wording", "notice").alias("holder"), "term", "files").union(
-        known.select(F.xxhash64("license", "template"), "term", F.lit(1))
-    )
-    total = holders.select("holder", "files").distinct().agg(F.sum("files")).first()[0] or 0
-    idf = 1 + F.log((1 + total) / (1 + F.sum("files")))
-    return materialize(holders.groupBy("term").agg(idf.alias("idf")), "idf")
-
-
-def _unit_vectors(patterns: DataFrame) -> DataFrame:
-    length = F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("license", "template")))
-    unit_weight = (F.col("weight") / length).alias("unit_weight")
-    return patterns.select("term", "license", "template", unit_weight)
-
-
 def _inherit(files: DataFrame) -> DataFrame:
     """Join each distinct directory's ancestors to the licence files, and take the deepest."""
     unknown = _match(F.lit(UNRECOGNISED), F.lit(None).cast("double"))

@@ -29,6 +29,7 @@ NOTICES = {
     "All rights reserved.": ALL_RIGHTS_RESERVED,
     f"All rights reserved.\nThis file is {APACHE}": "Apache-2.0",
     "\n# " + re.sub("(.{50}) ", "\\1\n# ", TEMPLATES["AGPL-3.0"][-1]) + "\n": "AGPL-3.0",
+    TEMPLATES["BSD-3-Clause"][-1].replace(". ", ".\r\n * "): "BSD-3-Clause",
     "My driving licence expired, so I asked for permission to walk.": None,
     "Er kam mit dem Zug.": None,
 }
