@@ -24,7 +24,7 @@ UNRECOGNISED = "NOASSERTION"
 _LEGAL_WORDS = (
     "licen[cs]|copyright|rights reserved|permission|redistribution|public domain|cc[ -]by"
 )
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser))?$"
+_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 # A line break ends a statement if it ends a sentence or an empty line follows. Others only wrap it.
 _STATEMENT_END = r"\n(?:[^\p{L}\p{N}\n]*\n|(?<=[.!?]\r?\n))"
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
@@ -41,7 +41,8 @@ def scan_licenses(
     many lines they are wrapped. Its notices are that header, each such statement and line alone,
     and the whole text if it is a licence file (``LICENSE``, ``COPYING`` and the like).
 
-    The most similar notice decides, and ties go to the licence that sorts first. A grant beats
+    The most similar notice decides, and ties go to the licence that sorts first. Words that over a
+    third of all licences use, such as "licensed under", make no match by themselves. A grant beats
     "all rights reserved", which often accompanies one. A licence file that matches nothing is
     ``UNRECOGNISED`` and hands that down, so a permissive licence further up cannot reach past it.
 
@@ -57,12 +58,12 @@ def scan_licenses(
         listed = materialize(_list_notices(files), "files")
         noticed = listed.filter(F.size("notices") > 0)
         wordings = noticed.groupBy("notices").agg(F.count("*").alias("files"))
-        verdicts = _best_matches(wordings, templates, min_similarity)
+        matches = _best_matches(wordings, templates, min_similarity)
 
         digested = listed.withColumn("wording", _digest("notices")).drop("notices")
         has_notice = F.col("wording").isNotNull()
         salts = salts_for(digested.filter(has_notice), ["wording"])
-        judged = lookup(digested.filter(has_notice), verdicts, ["wording"], salts=salts)
+        judged = lookup(digested.filter(has_notice), matches, ["wording"], salts=salts)
         judged = judged.unionByName(digested.filter(~has_notice), allowMissingColumns=True)
         return keep(_inherit(materialize(judged.drop("wording"), "own-licenses")), "licenses")
 
@@ -101,26 +102,39 @@ def _best_matches(
     digested = wordings.withColumn("wording", _digest("notices"))
     notices = digested.select("wording", "files", F.explode("notices").alias("text"))
     notices = materialize(notices.withColumn("notice", F.monotonically_increasing_id()), "notices")
-    templated = _template_table(wordings.sparkSession, templates)
-    passages = (notices.agg(F.sum("files")).first()[0] or 0) + templated.count()
+    cosines = _cosines(notices, _template_table(wordings.sparkSession, templates))
+    is_telling = F.col("fewest_licenses") <= max(len(templates) // 3, 1)
+    return (
+        cosines.filter(is_telling & (F.col("similarity") >= min_similarity))
+        .join(notices.select("notice", "wording"), "notice")
+        .groupBy("wording")
+        .agg(F.min(_match(F.col("license"), F.col("similarity"))).alias("match"))
+    )
 
-    # With each notice in one task, its terms are counted and later summed without a shuffle.
-    tasks = int(wordings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+def _cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
+    """The ``similarity`` of each ``notice`` to the templates with which it shares a term.
+
+    ``fewest_licenses`` says how many licences use the most particular of the shared terms.
+    """
+    # With each notice in one task, its terms are counted without a shuffle.
+    tasks = int(notices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = _term_counts(notices.repartition(tasks, "notice"), "notice", "files")
-    found, known = materialize(found, "terms"), _term_counts(templated, "license", "template")
-    holders = found.select("term", "files").union(known.select("term", F.lit(1)))
-    smoothed = (1 + F.log((1 + passages) / (1 + F.sum("files")))).alias("idf")
-    idf = materialize(holders.groupBy("term").agg(smoothed, F.count("*").alias("rows")), "idf")
+    found, known = materialize(found, "terms"), _term_counts(templates, "license", "template")
+    passages = (notices.agg(F.sum("files")).first()[0] or 0) + templates.count()
+    idf = _inverse_frequencies(found, known, passages)
 
     weight = (1 + F.log("count")) * F.col("idf")
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template")))
+    licenses = F.size(F.collect_set("license").over(Window.partitionBy("term"))).alias("licenses")
     patterns = idf.join(F.broadcast(known), "term").select(
-        "term", "idf", "license", "template", (weight / length).alias("unit_weight")
+        "term", "idf", "license", "template", licenses, (weight / length).alias("unit_weight")
     )
+    product = F.sum(weight * F.col("unit_weight")).alias("product")
     products = (
         found.join(F.broadcast(patterns), "term")
         .groupBy("notice", "license", "template")
-        .agg(F.sum(weight * F.col("unit_weight")).alias("product"))
+        .agg(product, F.min("licenses").alias("fewest_licenses"))
     )
     norms = (
         lookup(found, idf, ["term"], "inner", salts=salts_for(idf, ["term"], F.col("rows")))
@@ -128,13 +142,14 @@ def _best_matches(
         .agg(F.sqrt(F.sum(weight**2)).alias("norm"))
     )
     similarity = F.round(F.col("product") / F.col("norm"), 6)
-    return (
-        products.join(norms, "notice")
-        .filter(similarity >= min_similarity)
-        .join(notices.select("notice", "wording"), "notice")
-        .groupBy("wording")
-        .agg(F.min(_match(F.col("license"), similarity)).alias("match"))
-    )
+    return products.join(norms, "notice").withColumn("similarity", similarity)
+
+
+def _inverse_frequencies(found: DataFrame, known: DataFrame, passages: int) -> DataFrame:
+    """Per ``term``, its smoothed ``idf`` over the notices of all files and the templates."""
+    holders = found.select("term", "files").union(known.select("term", F.lit(1)))
+    idf = (1 + F.log((1 + passages) / (1 + F.sum("files")))).alias("idf")
+    return materialize(holders.groupBy("term").agg(idf, F.count("*").alias("rows")), "idf")
 
 
 def _match(license_name: Column, similarity: Column) -> Column:

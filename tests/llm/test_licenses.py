@@ -31,6 +31,8 @@ NOTICES = {
     "\n# " + re.sub("(.{50}) ", "\\1\n# ", TEMPLATES["AGPL-3.0"][-1]) + "\n": "AGPL-3.0",
     TEMPLATES["BSD-3-Clause"][-1].replace(". ", ".\r\n * "): "BSD-3-Clause",
     "My driving licence expired, so I asked for permission to walk.": None,
+    "This file is licensed under the\nterms that we agreed on over lunch.": None,
+    "License": None,
     "Er kam mit dem Zug.": None,
 }
 
@@ -75,7 +77,7 @@ def test_files_inherit_from_the_nearest_licence_file_above(spark, low_skew_limit
         "app/a/b/c/deep.py": (None, "MIT", "inherited", "app/LICENSE"),
         "/app/./a//odd.py": ("", "MIT", "inherited", "app/LICENSE"),
         "app/a/own.py": (APACHE, "Apache-2.0", "notice", "app/a/own.py"),
-        "app/a/license.py": ("code", "MIT", "inherited", "app/LICENSE"),
+        "app/a/license_check.py": ("code", "MIT", "inherited", "app/LICENSE"),
         "app/lib/Copying.txt": (APACHE, "Apache-2.0", "license_file", "app/lib/Copying.txt"),
         "app/lib/LICENSE": (APACHE, "Apache-2.0", "license_file", "app/lib/LICENSE"),
         "app/lib/x/y.py": ("code", "Apache-2.0", "inherited", "app/lib/Copying.txt"),
