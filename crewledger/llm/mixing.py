@@ -95,6 +95,9 @@ def mix(measured: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
     the id and the text, so reruns agree. Null is a source like any other, repeated rows each take
     part, and a source that holds most rows is sorted by many tasks.
 
+    Args:
+        targets: The ``source_targets`` of the same documents.
+
     Returns:
         The columns of ``measured``, with ``source_size``, ``target``, ``copies`` and ``taken``
         (the size times the copies).

@@ -199,4 +199,5 @@ def _cut(docs: pa.Table, answers: pa.Table, level: _Level) -> pa.Table:
 
 
 def _is_in(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``np.isin`` by a hash table, which is much faster here than its sorting."""
     return pc.is_in(pa.array(names), value_set=pa.array(wanted)).to_numpy(zero_copy_only=False)
