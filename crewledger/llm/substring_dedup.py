@@ -61,8 +61,9 @@ def remove_repeats(
     """Remove every word that lies in a window whose words also start anywhere else.
 
     All occurrences go, the first too, whether they repeat in other rows or in the same one. A text
-    shorter than the window is never touched, and a null text has no words. Repeated rows repeat
-    each other's windows. Windows that survive to the last level are compared by a 64-bit hash.
+    shorter than the window is never touched, and a null text has no words. Rows that agree in
+    both id and text share a chunk and repeat each other's windows. Windows that survive to the last
+    level are compared by a 64-bit hash.
 
     Returns:
         Per row: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` (the first word of
