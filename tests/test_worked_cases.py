@@ -52,6 +52,22 @@ def test_a_target_comes_from_the_first_tier_that_has_one(spark, tmp_path):
     ]
 
 
+def test_gaps_in_the_pay_scale_are_counted_by_kind(spark, tmp_path):
+    days = [("2020-01-31",), ("2020-02-01",), ("2020-03-01",), ("2020-03-02",)]
+    data = write_tables(
+        tmp_path,
+        comp_history=records("start_date", *days, level="L1", step="1"),
+        salary_bands=records(
+            "annual_salary_usd salary_start_effective_date salary_end_effective_date",
+            ("$100", "Feb 1, 2020", "Mar 1, 2020"),
+            ("$0", "Mar 1, 2020", None),
+            level="l1",
+            step=" 1",
+        ),
+    )
+    assert rows_of(compensation.band_coverage_gaps(spark, data)) == [(2020, "L1", "1", 4, 1, 1, 2)]
+
+
 def test_a_month_end_counts_the_row_and_division_in_force_on_that_very_day(spark, tmp_path):
     data = write_tables(
         tmp_path,
