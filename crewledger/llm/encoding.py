@@ -22,7 +22,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
-from tokenizers import Tokenizer
+from tokenizers import Encoding, Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from crewledger.llm.arrays import binary_array, bytes_and_offsets, hashes_of, offsets_of, ranges
 from crewledger.llm.workers import ship_package
@@ -30,7 +31,7 @@ from crewledger.llm.workers import ship_package
 BATCH_BYTES = 4 * 2**20
 ID_TYPE = np.dtype("<u4")
 
-# An encoder starts afresh once the words that it remembers take this much room.
+# An encoder forgets half of the words that it remembers once they take this much room.
 REMEMBERED_BYTES = 24 * 2**20
 _SLOTS = 2**23
 
@@ -107,7 +108,12 @@ class Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._cuts_texts = self._cuts_change_nothing()
-        self._forget()
+        self._token_bytes = _bytes_per_token(tokenizer) if self._cuts_texts else None
+        # Entry 0 is the empty word, to which all unused slots point.
+        self._slots = np.zeros(_SLOTS, np.int32)
+        self._words = pa.array([b""])
+        self._offsets = np.zeros(2, np.int64)
+        self._ids = np.zeros(0, ID_TYPE)
 
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of ids of each text. The ids themselves are never laid out."""
@@ -137,9 +143,9 @@ class Encoder:
             words = binary_array(data[done : cuts[-1]], bounds).dictionary_encode()
             entries, which = self._entries(words.dictionary), words.indices.to_numpy()
             starts = self._offsets[entries]
-            lengths = (self._offsets[entries + 1] - starts)[which]
+            lengths = (self._offsets[entries + 1] - starts).take(which)
             words_before = np.searchsorted(bounds[:-1], offsets - done)
-            yield starts[which], lengths, np.diff(offsets_of(lengths)[words_before])
+            yield starts.take(which), lengths, np.diff(offsets_of(lengths)[words_before])
             done = cuts[-1]
 
     def _cuts(self, data: np.ndarray, offsets: np.ndarray, low: int, high: int) -> np.ndarray:
@@ -157,24 +163,24 @@ class Encoder:
         costs one more encoding and nothing else.
         """
         if self._words.nbytes > REMEMBERED_BYTES:
-            self._forget()
+            self._forget_later_half()
         slots = (hashes_of(words.to_numpy(zero_copy_only=False)) % _SLOTS).view(np.int64)
         entries = self._slots[slots]
         new = pc.indices_nonzero(pc.not_equal(self._words.take(entries), words)).to_numpy()
         if len(new):
-            entries[new] = self._slots[slots[new]] = len(self._words) + np.arange(len(new))
             ids, offsets = self._tokenize(words.take(new))
+            entries[new] = self._slots[slots[new]] = len(self._words) + np.arange(len(new))
             self._words = pa.concat_arrays([self._words, words.take(new)])
             self._offsets = np.concatenate([self._offsets, len(self._ids) + offsets[1:]])
             self._ids = np.concatenate([self._ids, ids])
         return entries
 
-    def _forget(self) -> None:
-        """Remember only the empty word, to which all slots point."""
-        self._slots = np.zeros(_SLOTS, np.int32)
-        self._words = pa.array([b""])
-        self._offsets = np.zeros(2, np.int64)
-        self._ids = np.zeros(0, ID_TYPE)
+    def _forget_later_half(self) -> None:
+        """Common words are met first, so the earlier half is the one that is worth keeping."""
+        kept = max(len(self._words) // 2, 1)
+        self._slots[self._slots >= kept] = 0
+        self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
+        self._ids = self._ids[: self._offsets[-1]]
 
     def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of some words and their offsets. Words share a line only at safe boundaries."""
@@ -184,12 +190,16 @@ class Encoder:
         breaks = np.flatnonzero(~joins)
         lines = binary_array(data, offsets[breaks]).cast(pa.string()).to_pylist()
 
+        if self._token_bytes is not None:
+            ids = np.concatenate([np.array(line.ids, ID_TYPE) for line in self._encoded(lines)])
+            starts = offsets_of(self._token_bytes.take(ids))
+            if starts[-1] == len(data):
+                return ids, np.searchsorted(starts, offsets)
+
         ids, places = [], []
-        for first in range(0, len(lines), _LINES_PER_CALL):
-            some = lines[first : first + _LINES_PER_CALL]
-            for line in self._tokenizer.encode_batch(some, add_special_tokens=False):
-                ids.append(np.array(line.ids, ID_TYPE))
-                places.append(np.fromiter(map(itemgetter(0), line.offsets), np.int64))
+        for line in self._encoded(lines, with_offsets=True):
+            ids.append(np.array(line.ids, ID_TYPE))
+            places.append(np.fromiter(map(itemgetter(0), line.offsets), np.int64))
 
         letters = offsets_of(pc.utf8_length(words.cast(pa.string())).to_numpy())
         per_line = list(map(len, ids))
@@ -198,11 +208,30 @@ class Encoder:
         starts = np.minimum(starts, np.repeat(letters[breaks[1:]] - 1, per_line))
         return np.concatenate(ids), np.searchsorted(starts, letters)
 
+    def _encoded(self, lines: list[str], with_offsets: bool = False) -> Iterator[Encoding]:
+        encode = self._tokenizer.encode_batch if with_offsets else self._tokenizer.encode_batch_fast
+        for first in range(0, len(lines), _LINES_PER_CALL):
+            yield from encode(lines[first : first + _LINES_PER_CALL], add_special_tokens=False)
+
     def _cuts_change_nothing(self) -> bool:
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         text = " x ".join([*special, _TRIAL_TEXT])
         data = np.frombuffer(text.encode(), np.uint8)
         bounds = np.concatenate([[0], np.flatnonzero(safe_boundaries(data)), [len(data)]])
         words = binary_array(data, bounds).cast(pa.string()).to_pylist()
-        whole, *parts = self._tokenizer.encode_batch([text, *words], add_special_tokens=False)
+        whole, *parts = self._encoded([text, *words])
         return whole.ids == [token for part in parts for token in part.ids]
+
+
+def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
+    """By id, the bytes of text that a token stands for; ``None`` if that is not fixed.
+
+    It is for a plain byte-level tokenizer, which then need not track offsets, a third of its work.
+    """
+    is_plain = tokenizer.normalizer is None and isinstance(tokenizer.pre_tokenizer, ByteLevel)
+    if not is_plain:
+        return None
+    vocabulary = tokenizer.get_vocab()
+    sizes = np.zeros(max(vocabulary.values()) + 1, np.int32)
+    sizes[list(vocabulary.values())] = list(map(len, vocabulary))
+    return sizes

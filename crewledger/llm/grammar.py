@@ -27,7 +27,7 @@ class Grammar:
     def expand(self, start: int = 0, stop: int | None = None) -> np.ndarray:
         """The ids from ``start`` up to ``stop``. Rules that lie outside are never opened."""
         size = np.concatenate([np.ones(self.alphabet, np.int64), self.lengths])
-        offsets = offsets_of(size[self.sequence])
+        offsets = offsets_of(size.take(self.sequence))
         stop = offsets[-1] if stop is None else min(stop, offsets[-1])
         is_partial = start > 0 or stop < offsets[-1]
         ids = np.empty(max(stop - start, 0), np.uint32)
@@ -38,12 +38,12 @@ class Grammar:
                 needed = (places < len(ids)) & (places + size[symbols] > 0)
                 symbols, places = symbols[needed], places[needed]
             # A rule marks its first place only until the id that belongs there overwrites it.
-            ids.put(places, symbols, mode="clip")
+            ids[places.clip(0) if is_partial else places] = symbols
             inner = np.flatnonzero(symbols >= self.alphabet)
             rules, places = symbols[inner] - self.alphabet, places[inner]
-            left = self.left[rules]
-            symbols = np.concatenate([left, self.right[rules]])
-            places = np.concatenate([places, places + size[left]])
+            left = self.left.take(rules)
+            symbols = np.concatenate([left, self.right.take(rules)])
+            places = np.concatenate([places, places + size.take(left)])
         return ids
 
 
@@ -59,7 +59,7 @@ def compress(ids: np.ndarray) -> Grammar:
     size = np.ones(alphabet, np.uint32)
     lefts, rights = [size[:0]], [size[:0]]
 
-    symbols, places = sequence.copy(), np.arange(len(ids), dtype=np.uint32)
+    symbols, places = sequence.copy(), np.arange(len(ids))
     is_open = np.ones(len(ids), bool)
     is_open[-1:] = False
     while is_open.any():
@@ -67,13 +67,13 @@ def compress(ids: np.ndarray) -> Grammar:
         is_open = rank > 0
         chosen = _outranking_neighbours(rank)
         has_rule = np.bincount(rank[chosen], minlength=len(pairs) + 1) >= 2
-        chosen = chosen[has_rule[rank[chosen]]]
+        chosen = chosen[has_rule.take(rank[chosen])]
 
-        left, right = np.divmod(pairs[has_rule[1:]].astype(np.int64), next_symbol)
+        left, right = np.divmod(pairs[has_rule[1:]], next_symbol)
         lefts.append(left.astype(np.uint32))
         rights.append(right.astype(np.uint32))
         size = np.concatenate([size, size[left] + size[right]])
-        new_symbols = (next_symbol - 1 + np.cumsum(has_rule, dtype=np.uint32))[rank[chosen]]
+        new_symbols = (next_symbol - 1 + np.cumsum(has_rule, dtype=np.uint32)).take(rank[chosen])
         next_symbol += len(left)
 
         symbols[chosen] = sequence[places[chosen]] = new_symbols
@@ -96,30 +96,38 @@ def _rank_frequent_pairs(
 
     A pair is the number ``left * base + right``. Ranks count from 1; other places have 0.
     """
-    at = np.flatnonzero(is_open)
-    pairs, at = _sorted_with_places(symbols[at] * np.uint64(base) + symbols[1:][at], at)
+    pairs = symbols.astype(np.int64)
+    pairs *= base
+    pairs[:-1] += symbols[1:]
+    pairs[~is_open] = -1
+    places = _sort_in_place(pairs)
     starts = run_starts(pairs)
-    counts = np.diff(starts, append=len(pairs))
+    pairs, counts = pairs[starts], np.diff(starts, append=len(pairs))
 
-    frequent = np.flatnonzero(counts >= FREQUENT)
+    frequent = np.flatnonzero((counts >= FREQUENT) & (pairs >= 0))
     # Ties are scattered, so that a long repeat shrinks all along its length in every pass.
-    frequent = frequent[np.lexsort([pairs[starts[frequent]] * SCATTER, counts[frequent]])]
-    rank_of_pair = np.zeros(len(starts), np.int32)
+    frequent = frequent[np.lexsort([pairs[frequent].view(np.uint64) * SCATTER, counts[frequent]])]
+    rank_of_pair = np.zeros(len(pairs), np.int32)
     rank_of_pair[frequent] = np.arange(1, len(frequent) + 1)
-    rank = np.zeros(len(symbols), np.int32)
-    rank[at] = np.repeat(rank_of_pair, counts)
-    return pairs[starts[frequent]], rank
-
-
-def _sorted_with_places(pairs: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    bits = int(at[-1]).bit_length()
-    if int(pairs.max()).bit_length() + bits > 64:
-        order = np.argsort(pairs)
-        return pairs[order], at[order]
+    rank = np.empty(len(symbols), np.int32)
+    rank[places] = np.repeat(rank_of_pair, counts)
+    return pairs[frequent], rank
+
+
+def _sort_in_place(pairs: np.ndarray) -> np.ndarray:
+    """Sort the numbers, and return the place from which each came."""
+    bits = len(pairs).bit_length()
+    if int(pairs.max()).bit_length() + bits > 63:
+        places = np.argsort(pairs)
+        pairs[:] = pairs[places]
+        return places
     # Sorting both in one number is several times faster than sorting indirectly.
-    packed = pairs << np.uint64(bits) | at.view(np.uint64)
-    packed.sort()
-    return packed >> np.uint64(bits), (packed & np.uint64(2**bits - 1)).view(np.int64)
+    pairs <<= bits
+    pairs |= np.arange(len(pairs), dtype=np.uint32)
+    pairs.sort()
+    places = pairs & (2**bits - 1)
+    pairs >>= bits
+    return places
 
 
 def _outranking_neighbours(rank: np.ndarray) -> np.ndarray:
