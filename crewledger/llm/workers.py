@@ -10,7 +10,7 @@ from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 import crewledger
-from crewledger.sources.filesystem import child, resolve
+from crewledger.sources.filesystem import resolve
 from crewledger.sources.workspace import new_folder
 
 _supplied: WeakSet[SparkContext] = WeakSet()
@@ -26,7 +26,7 @@ def ship_package(spark: SparkSession) -> None:
     with _lock:
         if spark.sparkContext in _supplied or not root.is_dir():
             return
-        system, path = resolve(spark, child(new_folder(spark, "code"), f"{root.name}-source.zip"))
+        system, path = resolve(spark, f"{new_folder(spark, root.name)}.zip")
         stream = system.create(path, False)
         try:
             stream.write(_zipped(root))
