@@ -9,6 +9,10 @@ The documents are shuffled once, into chunks of a bounded size, and every level
 shuffle. A chunk sends the names (hashes) of its candidates to buckets, each bucket answers with
 those that it got more than once, and the chunk extends the survivors. A chunk sends no name more
 than twice, so a passage that occurs in a third of all documents is no hot key.
+
+Only the last level removes words, and among trillions of windows some would share a 64-bit name by
+chance. There a second hash chooses the bucket, so a name need only be unique within its bucket and
+its chunk, whose sizes do not grow with the corpus.
 """
 
 import math
@@ -40,6 +44,7 @@ _SHORTEST_LEVEL = 6
 # Before the last level a false match only costs work, so names are cut to the bits that it takes
 # to number all bytes of the corpus, and these few more.
 _SPARE_BITS = 3
+_NAME_BITS = 64
 
 _LISTS = f"chunk long, bucket long, {LIST_COLUMNS}"
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
@@ -53,6 +58,7 @@ class _Level:
 
     words: int
     bits: int
+    is_last: bool = False
 
 
 def remove_repeats(
@@ -62,8 +68,8 @@ def remove_repeats(
 
     All occurrences go, the first too, whether they repeat in other rows or in the same one. A text
     shorter than the window is never touched, and a null text has no words. Rows that agree in
-    both id and text share a chunk and repeat each other's windows. Windows that survive to the last
-    level are compared by a 64-bit hash.
+    both id and text share a chunk and repeat each other's windows. Windows are compared by hashes:
+    with the default chunks, fewer than one in 10**12 is mistaken for a repeat, at any corpus size.
 
     Returns:
         Per row: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` (the first word of
@@ -78,7 +84,7 @@ def remove_repeats(
     cores = docs.sparkSession.sparkContext.defaultParallelism
     chunks = max(math.ceil(total_bytes / chunk_bytes), 2 * cores)
     buckets = max(min(chunks, _PLAIN_BUCKETS), math.ceil(chunks / _MOST_CHUNKS_PER_BUCKET))
-    levels = _levels(window_words, min(total_bytes.bit_length() + _SPARE_BITS, 64))
+    levels = _levels(window_words, min(total_bytes.bit_length() + _SPARE_BITS, _NAME_BITS))
 
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
     by_chunk = chunked.groupBy("chunk")
@@ -93,7 +99,7 @@ def remove_repeats(
 
 
 def _levels(window_words: int, short_bits: int) -> list[_Level]:
-    levels = [_Level(window_words, 64)]
+    levels = [_Level(window_words, _NAME_BITS, is_last=True)]
     while (half := math.ceil(levels[0].words / 2)) >= _SHORTEST_LEVEL:
         levels.insert(0, _Level(half, short_bits))
     return levels
@@ -102,7 +108,7 @@ def _levels(window_words: int, short_bits: int) -> list[_Level]:
 def _all_windows(by_chunk: GroupedData, level: _Level, buckets: int) -> DataFrame:
     def ask(docs: pa.Table) -> pa.Table:
         chunk = _Chunk(docs)
-        return _ask(docs, chunk.names(level)[chunk.has_room(level.words)], level, buckets)
+        return _ask(chunk, chunk.has_room(level.words), level, buckets)
 
     return by_chunk.applyInArrow(ask, _LISTS)
 
@@ -117,7 +123,7 @@ def _extended_windows(
         repeats = chunk.is_repeated(shorter, own_answers)
         second_half_repeats = np.roll(repeats, shorter.words - longer.words)
         survives = repeats & second_half_repeats & chunk.has_room(longer.words)
-        return _ask(docs, chunk.names(longer)[survives], longer, buckets)
+        return _ask(chunk, survives, longer, buckets)
 
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(ask, _LISTS)
 
@@ -131,6 +137,7 @@ class _Chunk:
 
     def __init__(self, docs: pa.Table):
         hashes = [hashes_of(text.as_py().split()) for text in docs["text"]]
+        self.number = docs["chunk"][0].as_py()
         self.offsets = offsets_of(np.array([len(words) for words in hashes]))
         self._hashes = {1: np.concatenate(hashes)}
 
@@ -143,6 +150,11 @@ class _Chunk:
         """For each word, the name of the window that starts there, if it has room."""
         return self._window_hashes(level.words) >> np.uint64(64 - level.bits)
 
+    def second_hashes(self, words: int, starts: np.ndarray) -> np.ndarray:
+        """For the windows that begin at ``starts``, a hash that is unrelated to their name."""
+        halves = self._window_hashes(math.ceil(words / 2))
+        return hash_pairs(~halves[starts + words // 2], halves[starts])
+
     def is_repeated(self, level: _Level, answers: pa.Table) -> np.ndarray:
         """For each word, whether the buckets found the window that starts there repeated."""
         return self.has_room(level.words) & _is_in(self.names(level), from_lists(answers)[0])
@@ -154,14 +166,27 @@ class _Chunk:
         return self._hashes[words]
 
 
-def _ask(docs: pa.Table, names: np.ndarray, level: _Level, buckets: int) -> pa.Table:
+def _ask(chunk: _Chunk, is_candidate: np.ndarray, level: _Level, buckets: int) -> pa.Table:
     """One list of a chunk's names per bucket. Two copies of a name prove that it repeats."""
-    names = np.sort(names)
-    names = np.delete(names, np.flatnonzero(names[2:] == names[:-2]))
-    bucket = (names // np.uint64((2**level.bits - 1) // buckets + 1)).view(np.int64)
+    names = chunk.names(level)[is_candidate]
+    if level.is_last:
+        routes = chunk.second_hashes(level.words, np.flatnonzero(is_candidate))
+        bucket = _bucket_of(routes, 64, buckets)
+        order = np.lexsort((names, bucket))
+        names, bucket = names[order], bucket[order]
+    else:
+        names = np.sort(names)
+        bucket = _bucket_of(names, level.bits, buckets)
+
+    spare = np.flatnonzero((names[2:] == names[:-2]) & (bucket[2:] == bucket[:-2]))
+    names, bucket = np.delete(names, spare), np.delete(bucket, spare)
     starts = run_starts(bucket)
-    chunk = np.full(len(starts), docs["chunk"][0].as_py())
-    return pa.table({"chunk": chunk, "bucket": bucket[starts], **to_lists(names, starts)})
+    asker = np.full(len(starts), chunk.number)
+    return pa.table({"chunk": asker, "bucket": bucket[starts], **to_lists(names, starts)})
+
+
+def _bucket_of(hashes: np.ndarray, bits: int, buckets: int) -> np.ndarray:
+    return (hashes // np.uint64((2**bits - 1) // buckets + 1)).view(np.int64)
 
 
 def _answer(lists: pa.Table) -> pa.Table:

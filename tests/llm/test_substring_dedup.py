@@ -54,6 +54,15 @@ def test_odd_rows_and_a_passage_in_most_documents(spark, monkeypatch, spare_bits
     assert found(remove_repeats(corpus(spark, rows))) == by_counting_windows(rows, 35)
 
 
+def test_windows_that_only_share_a_name_are_told_apart_by_their_buckets(spark, monkeypatch):
+    # With names this short, about five pairs of these distinct windows share one.
+    monkeypatch.setattr(substring_dedup, "_NAME_BITS", 10)
+    rows = [(n, f"first{n} second{n} third{n}") for n in range(100)]
+    rows += [(100, "said it twice"), (101, "said it twice")]
+    cleaned = remove_repeats(corpus(spark, rows), 3, chunk_bytes=2)
+    assert found(cleaned) == by_counting_windows(rows, 3)
+
+
 def test_spans_are_reported_and_the_texts_are_shuffled_once(spark):
     shared = prose(1, 40)
     cleaned = remove_repeats(corpus(spark, [(1, f"a b {shared} c {shared}"), (2, "a b c")]))
