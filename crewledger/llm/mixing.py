@@ -1,6 +1,6 @@
 """Mixing the sources of a corpus to target weights, by whole epochs and a weighted sample."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,10 +11,12 @@ from crewledger.llm.expressions import bind
 from crewledger.operators.joins import lookup
 from crewledger.operators.running import total_before
 from crewledger.operators.skew import broadcast_if_small, salts_for
+from crewledger.operators.unions import union_all
 from crewledger.sources.workspace import materialize
 
 MAX_EPOCHS = 3.0
 LEAST_QUALITY = 1e-6
+TOLERANCE = 0.01
 
 
 def measure_documents(
@@ -85,7 +87,9 @@ def source_targets(
     return sources.select("source", "source_size", F.least(limit, weight * rate).alias("target"))
 
 
-def mix(measured: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
+def mix(
+    measured: DataFrame, targets: DataFrame, seed: int = 0, tolerance: float = TOLERANCE
+) -> DataFrame:
     """Decide how often each document is taken, so that every source comes near its target.
 
     A source is first taken whole as often as its target allows. The rest is a weighted sample
@@ -97,31 +101,26 @@ def mix(measured: DataFrame, targets: DataFrame, seed: int = 0) -> DataFrame:
 
     Args:
         targets: The ``source_targets`` of the same documents.
+        tolerance: The share of its target that a source may miss. If a long document at the end
+            of the sample leaves a wider gap, shorter ones next to it in the order close the gap,
+            for as long as any fits.
 
     Returns:
         The columns of ``measured``, with ``source_size``, ``target``, ``copies`` and ``taken``
         (the size times the copies).
     """
     lot = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "checksum"), 12)
-    draw = -F.log((lot + 0.5) / 2.0**52) / F.col("quality")
-    order = ["source", "draw", "doc_id", "checksum", "size"]
-    queue = total_before(measured.withColumn("draw", draw), order, F.col("size"), "before")
-    budgets = total_before(targets, ["source"], F.col("source_size"), "base")
-    budgets = materialize(budgets, "budgets")
-
-    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
-    middle = F.col("before") - F.col("base") + F.col("size") / 2
-    is_sampled = middle < F.col("target") - epochs * F.col("source_size")
-    copies = epochs + is_sampled.cast("long")
+    drawn = measured.withColumn("draw", -F.log((lot + 0.5) / 2.0**52) / F.col("quality"))
+    rest = F.col("target") - _epochs() * F.col("source_size")
+    budgets = targets.withColumns({"queued": F.col("source_size"), "budget": rest})
     salts = salts_for(measured, ["source"])
-    return lookup(
-        queue, broadcast_if_small(budgets), ["source"], null_safe=["source"], salts=salts
-    ).select(
+    sample = _mark_prefixes(drawn, "draw", budgets, salts).withColumnRenamed("in_prefix", "sampled")
+    return _close_gaps(sample, tolerance, salts).select(
         *measured.columns,
         "source_size",
         "target",
-        copies.alias("copies"),
-        (copies * F.col("size")).alias("taken"),
+        _copies().alias("copies"),
+        (_copies() * F.col("size")).alias("taken"),
     )
 
 
@@ -138,3 +137,58 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )
+
+
+def _epochs() -> Column:
+    return F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
+
+
+def _copies() -> Column:
+    return _epochs() + F.col("sampled").cast("long")
+
+
+def _mark_prefixes(
+    rows: DataFrame, key: str, budgets: DataFrame, salts: Mapping[int, int]
+) -> DataFrame:
+    """Add ``in_prefix``: whether a row's middle, in the order of ``key``, is within its budget.
+
+    One running total covers all sources, so ``budgets`` gives each its ``budget`` and the size of
+    its ``queued`` rows, which says where the next source begins.
+    """
+    order = ["source", key, "doc_id", "checksum", "size"]
+    queue = total_before(rows, order, F.col("size"), "before")
+    budgets = materialize(total_before(budgets, ["source"], F.col("queued"), "base"), "budgets")
+    middle = F.col("before") - F.col("base") + F.col("size") / 2
+    marked = _with_source(queue, budgets, salts).withColumn("in_prefix", middle < F.col("budget"))
+    return marked.drop("before", "base", "queued", "budget")
+
+
+def _close_gaps(sample: DataFrame, tolerance: float, salts: Mapping[int, int]) -> DataFrame:
+    """Let a short source take its next documents that fit its gap, and a long one return its last.
+
+    Each pass at least halves a gap or uses up what fits, and reads only the sources still off.
+    """
+    gap = F.max("target") - F.sum(_copies() * F.col("size"))
+    wide_gap = F.when(F.abs(gap) > tolerance * F.max("target"), gap).alias("gap")
+    helps = (F.col("sampled") == (F.col("gap") < 0)) & F.col("size").between(1, F.abs("gap"))
+    settled = []
+    while True:
+        sample = materialize(sample, "sample")
+        gaps = materialize(sample.groupBy("source").agg(wide_gap).dropna(subset="gap"), "gaps")
+        rows = _with_source(sample, gaps, salts)
+        movable = rows.filter(helps).withColumn("turn", F.col("draw") * F.signum("gap"))
+        if gaps.isEmpty() or movable.isEmpty():
+            return union_all([*settled, sample])
+
+        budgets = movable.groupBy("source").agg(
+            F.sum("size").alias("queued"), F.abs(F.max("gap")).alias("budget")
+        )
+        moved = _mark_prefixes(movable, "turn", budgets, salts)
+        moved = moved.withColumn("sampled", F.col("sampled") != F.col("in_prefix"))
+        is_off = F.col("gap").isNotNull()
+        settled.append(rows.filter(~is_off).drop("gap"))
+        sample = rows.filter(is_off & ~helps).drop("gap").unionByName(moved.select(sample.columns))
+
+
+def _with_source(rows: DataFrame, sources: DataFrame, salts: Mapping[int, int]) -> DataFrame:
+    return lookup(rows, broadcast_if_small(sources), ["source"], null_safe=["source"], salts=salts)

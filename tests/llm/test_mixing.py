@@ -75,6 +75,32 @@ def test_a_small_sample_takes_documents_in_proportion_to_their_quality(spark):
     assert sum(key % 2 for key in taken[0]) == pytest.approx(400, abs=30)
 
 
+@pytest.mark.parametrize(("target", "giants"), [(700, 0), (1300, 1)])
+def test_short_documents_close_the_gap_that_a_giant_leaves(spark, low_skew_limits, target, giants):
+    # The qualities put the giant between two halves of short documents.
+    rows = [(n, "x", None, 10, 1e12 if n < 50 else 1e-6) for n in range(100)]
+    rows += [(100, "x", None, 1000, 1e3), *((n, "x", "even", 10, 1.0) for n in range(200, 400))]
+    docs = sourced(spark, rows, ", n_tokens long, score double")
+    measured = measure_documents(docs, size="n_tokens", quality="score")
+    targets = source_targets(measured, weights(spark, (None, 1), ("even", 1)), target / 2000)
+
+    def taken(**options) -> dict[int, int]:
+        mixed = mix(measured, targets, **options).collect()
+        assert len(mixed) == len(rows)
+        return {row.doc_id: row.taken for row in mixed if row.taken}
+
+    plain, closed = taken(tolerance=1.0), taken()
+    assert abs(sum(plain.values()) - 2 * target) == 200
+    assert sum(closed.values()) == 2 * target and closed.get(100, 0) == 1000 * giants
+    assert plain.keys() ^ closed.keys() <= set(range(50) if giants else range(50, 100))
+
+
+def test_a_gap_that_no_document_fits_stays_open(spark):
+    measured = measure_documents(sourced(spark, [(n, "w " * 100, "a") for n in range(2)]))
+    targets = source_targets(measured, weights(spark, ("a", 1)), share=0.4)
+    assert sorted(rows_of(mix(measured, targets), "target", "taken")) == [(80, 0), (80, 100)]
+
+
 def test_unusable_sizes_and_qualities_get_the_least_values(spark):
     rows = [(1, "x", "a", None, None), (2, "x", "a", -4, math.nan), (3, "x", "a", 7, -1.0)]
     docs = sourced(spark, rows, ", n_tokens long, score double")
