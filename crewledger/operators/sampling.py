@@ -5,6 +5,9 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.operators.running import total_before
+from crewledger.sources.workspace import materialize
+
 _BUCKET_BITS = 10
 
 
@@ -15,7 +18,8 @@ def sample_exact(
 
     The sample is the rows with the lowest hashes of seed and key, so it does not depend on how the
     rows are stored. There is no global sort: a histogram of 1,024 hash ranges, which bounds the
-    broadcast, says which ranges are taken whole, and only the range on the boundary is ranked.
+    broadcast, says which ranges are taken whole. Only the range on the boundary is ranked, by as
+    many tasks as its size calls for.
     """
     if not 0 <= fraction <= 1 or at_least < 0:
         raise ValueError("fraction must lie between 0 and 1 and at_least must not be negative")
@@ -32,12 +36,11 @@ def sample_exact(
         .withColumn("_quota", F.greatest(share.cast("long"), F.lit(at_least)) - taken_before)
         .filter(F.col("_quota") > 0)
     )
-    candidates = drawn.join(F.broadcast(quotas), "_range")
+    candidates = drawn.join(F.broadcast(materialize(quotas, "quotas")), "_range")
     is_boundary = F.col("_quota") < F.col("_n")
-    place = F.row_number().over(Window.partitionBy("_range").orderBy("_draw", key))
-    boundary = candidates.filter(is_boundary).withColumn("_place", place)
+    boundary = total_before(candidates.filter(is_boundary), ["_draw", key], F.lit(1), "_place")
     return (
         candidates.filter(~is_boundary)
         .select(*rows.columns)
-        .unionByName(boundary.filter(F.col("_place") <= F.col("_quota")).select(*rows.columns))
+        .unionByName(boundary.filter(F.col("_place") < F.col("_quota")).select(*rows.columns))
     )
