@@ -22,7 +22,7 @@ from crewledger.sources.database import Database, read_jdbc
 from crewledger.sources.filesystem import child, exists, list_names
 from crewledger.sources.keyed import read_published
 from crewledger.sources.schemas import CALENDAR_TABLES, SCHEMAS, schema_of
-from crewledger.sources.versions import VersionedTable
+from crewledger.sources.versions import VersionedTable, commit_together
 from crewledger.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
@@ -186,12 +186,12 @@ def publish_all(
 ) -> list[DataFrame]:
     """``publish`` several tables side by side into one folder.
 
-    None becomes current until all are written, so a run that fails leaves the previous set.
+    They become current together, so a run that stops at any point leaves the previous set.
     """
     folder = output_folder(spark, output)
     targets = {name: output_table(spark, folder, name) for name in tables}
     staged = run_concurrently(spark, lambda name: targets[name].stage(tables[name]), tables)
+    commit_together(spark, folder, dict(zip(tables, staged)))
     for table, version in zip(targets.values(), staged):
-        table.commit(version)
         log.info("published version %d of %s", version.number, table.path)
     return [table.read(version) for table, version in zip(targets.values(), staged)]

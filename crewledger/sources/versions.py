@@ -2,8 +2,8 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass, replace
 from typing import Literal
 from uuid import uuid4
 
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crewledger.operators.unions import union_all
-from crewledger.sources.filesystem import child, create_text, list_names, read_text
+from crewledger.sources.filesystem import child, create_text, exists, list_names, read_text, resolve
 
 
 @dataclass(frozen=True)
@@ -21,6 +21,7 @@ class Version:
     Attributes:
         parts: The subfolders that hold the rows, some of which earlier versions may share.
         label: What caused the write, so that a rerun can recognise it.
+        hold: A file beside the table's folder. While it is there, the version does not count.
     """
 
     number: int
@@ -28,6 +29,7 @@ class Version:
     label: str | None
     notes: dict
     schema: dict
+    hold: str | None = None
 
 
 class VersionedTable:
@@ -45,7 +47,9 @@ class VersionedTable:
     def newest_first(self) -> Iterator[Version]:
         """The finished versions, read one by one as they are needed."""
         for name in reversed(list_names(self.spark, self._records)):
-            yield Version(**json.loads(read_text(self.spark, child(self._records, name))))
+            version = Version(**json.loads(read_text(self.spark, child(self._records, name))))
+            if not (version.hold and exists(self.spark, child(self.path, "..", version.hold))):
+                yield version
 
     def latest(self) -> Version | None:
         """The current version, if there is one."""
@@ -84,7 +88,8 @@ class VersionedTable:
                 keep with the version, or raises to leave the table as it was.
         """
         previous = self.latest()
-        number = previous.number + 1 if previous else 1
+        recorded = list_names(self.spark, self._records)
+        number = int(recorded[-1].removesuffix(".json")) + 1 if recorded else 1
         folder = f"v{number:08d}-{uuid4().hex[:8]}"
         rows.write.parquet(child(self.path, folder), partitionBy=partition_by)
         partitions = list_names(self.spark, child(self.path, folder)) if partition_by else []
@@ -111,3 +116,17 @@ class VersionedTable:
             for folder, paths in by_write.items()
         )
         return stored.to(schema.toNullable())
+
+
+def commit_together(spark: SparkSession, folder: str, staged: Mapping[str, Version]) -> None:
+    """Make staged versions of a folder's tables, given by name, current at one and the same moment.
+
+    They are recorded under a common ``hold``, so a run that stops before lifting it changes none.
+    """
+    hold = f"_hold-{uuid4().hex}"
+    create_text(spark, child(folder, hold), json.dumps(list(staged)))
+    for name, version in staged.items():
+        VersionedTable(spark, child(folder, name)).commit(replace(version, hold=hold))
+    system, own_file = resolve(spark, child(folder, hold))
+    if not system.delete(own_file, False):
+        raise OSError(f"could not lift {child(folder, hold)}, so no table has changed")

@@ -154,6 +154,25 @@ def test_a_set_of_tables_changes_only_when_all_of_it_is_written(spark, tmp_path)
     assert read_table(spark, output, "a").count() == 1
 
 
+def test_a_stop_between_the_commits_of_a_set_changes_none_of_it(spark, tmp_path, monkeypatch):
+    output = str(tmp_path)
+
+    def refresh(size: int) -> None:
+        publish_all(spark, dict.fromkeys("ab", spark.range(size)), output)
+
+    def sizes() -> list[int]:
+        return [read_table(spark, output, name).count() for name in "ab"]
+
+    refresh(1)
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        stop_before_commit(patch, "b/_versions/00000002.json")
+        refresh(2)
+    assert sizes() == [1, 1]
+    refresh(3)
+    assert sizes() == [3, 3]
+    assert [own.number for own in output_table(spark, output, "a").newest_first()] == [3, 1]
+
+
 def test_a_dashboard_equals_its_single_jobs_and_leaves_nothing_behind(spark, messy_data, tmp_path):
     shared = Path(workspace.new_folder(spark, "other").removeprefix("file:")).parent
     before = set(shared.iterdir())
