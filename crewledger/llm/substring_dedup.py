@@ -25,9 +25,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import hash_pairs, hashes_of, offsets_of, run_starts
+from crewledger.llm.arrays import hash_pairs, offsets_of, run_starts
 from crewledger.llm.documents import whole_text
 from crewledger.llm.name_lists import LIST_COLUMNS, from_lists, to_lists
+from crewledger.llm.words import hash_words
 from crewledger.llm.workers import ship_package
 
 WINDOW_WORDS = 35
@@ -136,10 +137,9 @@ class _Chunk:
     """The words of some documents as one array of hashes. A window is known by its first word."""
 
     def __init__(self, docs: pa.Table):
-        hashes = [hashes_of(text.as_py().split()) for text in docs["text"]]
         self.number = docs["chunk"][0].as_py()
-        self.offsets = offsets_of(np.array([len(words) for words in hashes]))
-        self._hashes = {1: np.concatenate(hashes)}
+        hashes, self.offsets = hash_words(docs["text"])
+        self._hashes = {1: hashes}
 
     def has_room(self, words: int) -> np.ndarray:
         """For each word, whether a window that starts there ends within its document."""
@@ -208,8 +208,7 @@ def _cut(docs: pa.Table, answers: pa.Table, level: _Level) -> pa.Table:
     spans, kept_texts = [], []
     for text, covered in zip(docs["text"], np.split(is_covered, chunk.offsets[1:-1])):
         words = text.as_py().split()
-        edges = np.flatnonzero(np.diff(covered, prepend=False, append=False)).tolist()
-        spans.append(list(zip(edges[::2], edges[1::2])))
+        spans.append(_true_spans(covered) if covered.any() else [])
         for start, stop in reversed(spans[-1]):
             del words[start:stop]
         kept_texts.append(b" ".join(words))
@@ -224,6 +223,11 @@ def _cut(docs: pa.Table, answers: pa.Table, level: _Level) -> pa.Table:
     )
 
 
+def _true_spans(flags: np.ndarray) -> list[tuple[int, int]]:
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False)).tolist()
+    return list(zip(edges[::2], edges[1::2]))
+
+
 def _is_in(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
     """``np.isin`` by a hash table, which is much faster here than its sorting."""
     return pc.is_in(pa.array(names), value_set=pa.array(wanted)).to_numpy(zero_copy_only=False)
