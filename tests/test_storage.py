@@ -173,11 +173,13 @@ def test_a_stop_between_the_commits_of_a_set_changes_none_of_it(spark, tmp_path,
     assert [own.number for own in output_table(spark, output, "a").newest_first()] == [3, 1]
 
 
-def test_a_dashboard_equals_its_single_jobs_and_leaves_nothing_behind(spark, messy_data, tmp_path):
-    shared = Path(workspace.new_folder(spark, "other").removeprefix("file:")).parent
-    before = set(shared.iterdir())
+def test_a_dashboard_equals_its_single_jobs_and_leaves_nothing_behind(
+    spark, messy_data, tmp_path, monkeypatch
+):
+    shared = tmp_path / "shared"
+    monkeypatch.setattr(workspace, "_shared_root", lambda _: str(shared))
     names = rows_of(capacity.dashboard_refresh(spark, messy_data, output=str(tmp_path)))
-    assert set(shared.iterdir()) == before
+    assert list(shared.iterdir()) == []
     for name, _ in names:
         stored = read_table(spark, str(tmp_path), name)
         assert_matches_sql(stored, messy_data, expected_sql()[name])
