@@ -27,8 +27,18 @@ _LEGAL_WORDS = (
 _LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 # A line break ends a statement if it ends a sentence or an empty line follows. Others only wrap it.
 _STATEMENT_END = r"\n(?:[^\p{L}\p{N}\n]*\n|(?<=[.!?]\r?\n))"
+# Punctuation does not part the name of a licence from its version.
+_NO_VERSION = r"(?!(?:\p{L}+\s+)?version\b|v?\.?\s*\p{N})"
+_SENTENCE_END = rf"(?i)[.!?][\"')]*\s++{_NO_VERSION}"
+# "Under" parts what is licensed, which may have any name, from its licence.
+_CLAUSE_END = rf"{_SENTENCE_END}|(?:[,;]|\s[-–—|])\s++{_NO_VERSION}|\s(?=under\s)"
+_PART_ENDS = (r"\n", _SENTENCE_END, _CLAUSE_END, rf"{_CLAUSE_END}|\n")
 _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
 
+# Beside the templates, the notices of all files count as this many passages at most. Otherwise the
+# weight of a rare word, such as a holder's name, would grow with the number of files.
+_CORPUS_PASSAGES = 5
+
 
 def scan_licenses(
     files: DataFrame,
@@ -38,8 +48,9 @@ def scan_licenses(
     """Give each of some files, which have a ``doc_id``, a ``path`` and a ``text``, its licence.
 
     A file's header is all its statements with legal wording, wherever they stand and over however
-    many lines they are wrapped. Its notices are that header, each such statement and line alone,
-    and the whole text if it is a licence file (``LICENSE``, ``COPYING`` and the like).
+    many lines they are wrapped. Its notices are that header, each such statement, line, sentence
+    and clause alone, and the whole text if it is a licence file (``LICENSE``, ``COPYING`` and the
+    like). A term's weight depends on the share of the notices that use it, not on their number.
 
     The most similar notice decides, and ties go to the licence that sorts first. Words that over a
     third of all licences use, such as "licensed under", make no match by themselves. A grant beats
@@ -75,8 +86,8 @@ def _list_notices(files: DataFrame) -> DataFrame:
         return text.rlike(f"(?i){_LEGAL_WORDS}")
 
     def notices_in(statements: Column) -> Column:
-        header = F.array_join(statements, "\n")
-        return F.concat(statements, F.filter(F.split(header, "\n"), is_legal), F.array(header))
+        parts = F.filter(F.flatten(F.transform(statements, _parts)), is_legal)
+        return F.array_append(parts, F.array_join(statements, "\n"))
 
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
     legal = bind(F.filter(F.split("text", _STATEMENT_END), is_legal), notices_in)
@@ -91,6 +102,12 @@ def _list_notices(files: DataFrame) -> DataFrame:
     )
 
 
+def _parts(statement: Column) -> Column:
+    """A statement, its lines, its sentences, its clauses and the clauses of its lines."""
+    parts = (F.split(statement, end) for end in _PART_ENDS)
+    return F.array_distinct(F.concat(F.array(statement), *parts))
+
+
 def _digest(notices: str) -> Column:
     return F.when(F.size(notices) > 0, F.unhex(F.sha2(F.to_json(notices), 256)))
 
@@ -121,8 +138,8 @@ def _cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
     tasks = int(notices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     found = _term_counts(notices.repartition(tasks, "notice"), "notice", "files")
     found, known = materialize(found, "terms"), _term_counts(templates, "license", "template")
-    passages = (notices.agg(F.sum("files")).first()[0] or 0) + templates.count()
-    idf = _inverse_frequencies(found, known, passages)
+    n_notices = notices.agg(F.sum("files")).first()[0] or 0
+    idf = _inverse_frequencies(found, known, n_notices, templates.count())
 
     weight = (1 + F.log("count")) * F.col("idf")
     length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template")))
@@ -145,11 +162,19 @@ def _cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
     return products.join(norms, "notice").withColumn("similarity", similarity)
 
 
-def _inverse_frequencies(found: DataFrame, known: DataFrame, passages: int) -> DataFrame:
-    """Per ``term``, its smoothed ``idf`` over the notices of all files and the templates."""
-    holders = found.select("term", "files").union(known.select("term", F.lit(1)))
-    idf = (1 + F.log((1 + passages) / (1 + F.sum("files")))).alias("idf")
-    return materialize(holders.groupBy("term").agg(idf, F.count("*").alias("rows")), "idf")
+def _inverse_frequencies(
+    found: DataFrame, known: DataFrame, n_notices: int, n_templates: int
+) -> DataFrame:
+    """Per ``term``, its smoothed ``idf`` over the notices of all files and the templates.
+
+    The notices are scaled down to ``_CORPUS_PASSAGES``, which bounds every weight.
+    """
+    uses = found.select("term", "files", F.lit(0).alias("templates"))
+    uses = uses.union(known.select("term", F.lit(0), F.lit(1)))
+    scale = _CORPUS_PASSAGES / max(n_notices, _CORPUS_PASSAGES)
+    holders = F.sum("files") * scale + F.sum("templates")
+    idf = (1 + F.log((1 + n_notices * scale + n_templates) / (1 + holders))).alias("idf")
+    return materialize(uses.groupBy("term").agg(idf, F.count("*").alias("rows")), "idf")
 
 
 def _match(license_name: Column, similarity: Column) -> Column:

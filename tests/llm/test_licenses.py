@@ -9,6 +9,7 @@ from collections import Counter
 from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from crewledger.llm.licenses import UNRECOGNISED, scan_licenses
@@ -71,6 +72,32 @@ def test_similarity_is_the_cosine_of_tf_idf_vectors(spark):
     assert [row[0] for row in rows_of(scanned, "similarity")] == pytest.approx(cosines, abs=1e-6)
 
 
+@pytest.mark.parametrize("common", [APACHE, "Released under the MIT License."])
+def test_rare_wordings_score_alike_among_few_and_many_common_notices(spark, common):
+    rare = {
+        "This project is licensed under the MIT License.": "MIT",
+        f"Copyright 2020 Acme Inc. {APACHE}": "Apache-2.0",
+        "Frobnicator is a tiny parser distributed under the MIT license - see the wiki.": "MIT",
+        "Copyright 2020 Acme Widgets Ltd, all rights reserved": ALL_RIGHTS_RESERVED,
+        "Quux is licensed under the GNU General Public License\nversion 3.": "GPL-3.0",
+        "Licensed under the GNU General Public License, either version 3 or later.": "GPL-3.0",
+        "Licensed under the Acme Commercial License, Version 2.0.": None,
+        "My driving licence expired, so I asked for permission to walk.": None,
+    }
+    own = files(spark, [(-n, text, f"f{n}") for n, text in enumerate(reversed(rare), start=1)])
+
+    def among(count):
+        others = spark.range(count).select(F.col("id").alias("doc_id"), F.lit(common), F.lit("f"))
+        scanned = scan_licenses(own.select("doc_id", "text", "path").union(others))
+        return sorted(scanned.filter("doc_id < 0").collect())
+
+    few, many = among(1_000), among(100_000)
+    assert [row.license for row in many] == [row.license for row in few] == list(rare.values())
+    assert [row.similarity for row in many] == pytest.approx(
+        [row.similarity for row in few], abs=0.005
+    )
+
+
 def test_files_inherit_from_the_nearest_licence_file_above(spark, low_skew_limits):
     tree = {
         "app/LICENSE": (MIT_FILE, "MIT", "license_file", "app/LICENSE"),
