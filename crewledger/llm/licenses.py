@@ -5,6 +5,9 @@ terms that they share. A file without a notice of its own inherits from the near
 it that holds a licence file.
 """
 
+import math
+import re
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -39,6 +42,8 @@ _TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
 # weight of a rare word, such as a holder's name, would grow with the number of files.
 _CORPUS_PASSAGES = 5
 
+_DIGITS = 6
+
 
 def scan_licenses(
     files: DataFrame,
@@ -52,6 +57,10 @@ def scan_licenses(
     and clause alone, and the whole text if it is a licence file (``LICENSE``, ``COPYING`` and the
     like). A term's weight depends on the share of the notices that use it, not on their number.
 
+    Text without legal wording is a notice too, unless it cannot reach ``min_similarity`` or has
+    only a stray word or pair of words from the templates, such as "mit" or "Version 2.0". The lines
+    with legal or template wording are also scored together, without the text that adjoins them.
+
     The most similar notice decides, and ties go to the licence that sorts first. Words that over a
     third of all licences use, such as "licensed under", make no match by themselves. A grant beats
     "all rights reserved", which often accompanies one. A licence file that matches nothing is
@@ -66,7 +75,8 @@ def scan_licenses(
         which the licence was found.
     """
     with temporary_tables(files.sparkSession) as keep:
-        listed = materialize(_list_notices(files), "files")
+        screen = _Screen(files.sparkSession, templates, min_similarity)
+        listed = materialize(_list_notices(files, screen), "files")
         noticed = listed.filter(F.size("notices") > 0)
         wordings = noticed.groupBy("notices").agg(F.count("*").alias("files"))
         matches = _best_matches(wordings, templates, min_similarity)
@@ -79,19 +89,91 @@ def scan_licenses(
         return keep(_inherit(materialize(judged.drop("wording"), "own-licenses")), "licenses")
 
 
-def _list_notices(files: DataFrame) -> DataFrame:
+class _Screen:
+    """Tells within a row, from the templates alone, which texts are worth scoring."""
+
+    def __init__(
+        self, spark: SparkSession, templates: Mapping[str, Sequence[str]], min_similarity: float
+    ):
+        known = _term_counts(_template_table(spark, templates), "license", "template")
+        vectors = defaultdict(dict)
+        for name, number, term, count in known.collect():
+            vectors[name, number][term] = 1 + math.log(count)
+        holders = Counter(term for own in vectors.values() for term in own)
+
+        def idf(passages: int) -> float:
+            return 1 + math.log((1 + _CORPUS_PASSAGES + len(vectors)) / (1 + passages))
+
+        # The most that a term adds to the product with any template's unit vector, in any corpus.
+        gains = {term: 0.0 for term, _ in holders.most_common()}
+        for own in vectors.values():
+            length = math.hypot(*(own[t] * idf(holders[t] + _CORPUS_PASSAGES) for t in own))
+            for term, frequency in own.items():
+                gains[term] = max(gains[term], frequency * idf(holders[term]) ** 2 / length)
+        by_term = F.map_from_arrays(F.lit(list(gains)), F.lit(list(gains.values())))
+        self._gains = by_term.cast("map<string, double>")
+        self._vocabulary = list(gains)
+        self._least_unknown_weight = idf(_CORPUS_PASSAGES)
+        self._least_cosine = min_similarity - 10**-_DIGITS
+
+        self._identifiers = list(templates)
+        names = {re.split(r"[\W\d_]", name.lower())[0] for name in templates}
+        self._marks = [term for term in holders if " " in term or term in names]
+        # A template of one or two words has up to three terms, and the longest is all of it.
+        self._whole = [max(own, key=len) for own in vectors.values() if len(own) <= 3]
+
+    def is_identifier(self, text: Column) -> Column:
+        """Whether a text is just the name of a licence, exactly as the templates spell it."""
+        return F.btrim(text, F.lit(" \t\r\n#*/.")).isin(self._identifiers)
+
+    def quotes(self, text: Column) -> Column:
+        """Whether a text has two of the templates' word pairs and names, or a whole template."""
+        return bind(_terms(text), self._quotes)
+
+    def could_match(self, text: Column) -> Column:
+        """Whether a text ``quotes`` and an upper bound of its cosines reaches the minimum."""
+        return bind(_terms(text), lambda terms: self._quotes(terms) & self._is_in_reach(terms))
+
+    def _quotes(self, terms: Column) -> Column:
+        marks = F.array_distinct(F.filter(terms, lambda term: term.isin(self._marks)))
+        return (F.size(marks) > 1) | F.exists(terms, lambda term: term.isin(self._whole))
+
+    def _is_in_reach(self, terms: Column) -> Column:
+        def given(known: Column) -> Column:
+            def add(product: Column, term: Column) -> Column:
+                count = F.size(known) - F.size(F.array_remove(known, term))
+                return product + (1 + F.log(count)) * self._gains[term]
+
+            unknown = F.size(F.array_except(terms, known))
+            least_norm = F.sqrt(unknown) * self._least_unknown_weight
+            most_product = F.aggregate(F.array_distinct(known), F.lit(0.0), add)
+            return most_product >= least_norm * self._least_cosine
+
+        return bind(F.filter(terms, lambda term: term.isin(self._vocabulary)), given)
+
+
+def _list_notices(files: DataFrame, screen: _Screen) -> DataFrame:
     """The only pass over the texts: per file, its ``directory`` and its distinct ``notices``."""
 
     def is_legal(text: Column) -> Column:
         return text.rlike(f"(?i){_LEGAL_WORDS}")
 
+    def may_hold_notice(text: Column) -> Column:
+        return screen.quotes(text) | screen.is_identifier(text) | is_legal(text)
+
     def notices_in(statements: Column) -> Column:
-        parts = F.filter(F.flatten(F.transform(statements, _parts)), is_legal)
-        return F.array_append(parts, F.array_join(statements, "\n"))
+        parts = F.flatten(F.transform(statements, _parts))
+        lines = F.filter(F.split(F.array_join(statements, "\n"), "\n"), may_hold_notice)
+        return F.concat(
+            F.filter(parts, lambda part: is_legal(part) | screen.could_match(part)),
+            F.filter(statements, screen.is_identifier),
+            F.array(F.array_join(F.filter(statements, is_legal), "\n")),
+            F.filter(F.array(F.array_join(lines, "\n")), screen.could_match),
+        )
 
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    legal = bind(F.filter(F.split("text", _STATEMENT_END), is_legal), notices_in)
-    notices = F.array_append(legal, F.when(is_license_file, F.col("text")).otherwise(""))
+    found = bind(F.filter(F.split("text", _STATEMENT_END), may_hold_notice), notices_in)
+    notices = F.array_append(found, F.when(is_license_file, F.col("text")).otherwise(""))
     folders = F.split(F.regexp_replace("path", "(^|/)[^/]*$", ""), "/")
     return texts(files, F.col("path").cast("string")).select(
         "doc_id",
@@ -158,7 +240,7 @@ def _cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
         .groupBy("notice")
         .agg(F.sqrt(F.sum(weight**2)).alias("norm"))
     )
-    similarity = F.round(F.col("product") / F.col("norm"), 6)
+    similarity = F.round(F.col("product") / F.col("norm"), _DIGITS)
     return products.join(norms, "notice").withColumn("similarity", similarity)
 
 
@@ -198,15 +280,20 @@ def _template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]])
 
 
 def _term_counts(passages: DataFrame, *by: str) -> DataFrame:
-    """The ``count`` of each ``term`` in a ``text``: its words, numbers and pairs of them."""
+    """The ``count`` of each ``term`` in a ``text``."""
+    terms = F.explode(_terms(F.col("text"))).alias("term")
+    return passages.select(*by, terms).groupBy(*by, "term").count()
+
+
+def _terms(text: Column) -> Column:
+    """The words and numbers of a text, and the pairs of them."""
 
     def with_pairs(words: Column) -> Column:
         pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
         return F.concat(words, F.array_compact(pairs))
 
-    spelled = F.replace(F.lower("text"), F.lit("licence"), F.lit("license"))
-    terms = bind(F.regexp_extract_all(spelled, F.lit(_TERM), 0), with_pairs)
-    return passages.select(*by, F.explode(terms).alias("term")).groupBy(*by, "term").count()
+    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return bind(F.regexp_extract_all(spelled, F.lit(_TERM), 0), with_pairs)
 
 
 def _inherit(files: DataFrame) -> DataFrame:

@@ -98,6 +98,34 @@ def test_rare_wordings_score_alike_among_few_and_many_common_notices(spark, comm
     )
 
 
+def test_notices_need_no_legal_wording_but_a_stray_word_or_pair_is_none(spark):
+    headers = {
+        "Released under the GNU GPL v3.": "GPL-3.0",
+        "Creative Commons Attribution-NonCommercial 4.0 International": "CC-BY-NC-4.0",
+        "CC0 1.0 Universal": "CC0-1.0",
+        "# Frobnicator is available under the GNU\n# LGPL v2.1, see the wiki.": "LGPL-2.1",
+        "Apache 2.0": "Apache-2.0",
+        "\nMIT\n": "MIT",
+        "Er kam, mit, ohne Zug. Mit.": None,
+        "Jo Example, MIT, Cambridge": None,
+        "Version 2.0": None,
+        "January 2004": None,
+    }
+    rows = [
+        (n, f"{prose(n, 50)}\n{header}\n{prose(-n, 20)}", f"f{n}")
+        for n, header in enumerate(headers)
+    ]
+    assert rows_of(scan_licenses(files(spark, rows)), "license") == [(n,) for n in headers.values()]
+
+
+def test_the_given_templates_decide_what_is_scored(spark):
+    terms = "\n\n".join(f"Wer {thing} nimmt, gibt {thing} weiter." for thing in "ABCDEFGH")
+    templates = {"A": ["Frei für alle Zwecke"], "B": ["Vertraulich"], "C": [terms]}
+    rows = [(n, f"Hallo.\n{own[0]}", f"f{n}") for n, own in enumerate(templates.values())]
+    scanned = scan_licenses(files(spark, rows), templates, min_similarity=1)
+    assert rows_of(scanned, "license") == [(name,) for name in templates]
+
+
 def test_files_inherit_from_the_nearest_licence_file_above(spark, low_skew_limits):
     tree = {
         "app/LICENSE": (MIT_FILE, "MIT", "license_file", "app/LICENSE"),
