@@ -6,14 +6,17 @@ stream is cut only between texts and at ``safe_boundaries``. No token spans such
 parts give exactly the ids of the whole.
 
 That also makes the words between boundaries independent of each other. Most of them recur, so an
-encoder remembers their ids and sends only new words to the tokenizer.
+encoder remembers their ids and sends only new words to the tokenizer. A very long word, such as a
+text in a script without spaces, goes to it in ``windows``.
 """
 
 import hashlib
 import os
+from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 from operator import itemgetter
 from pathlib import Path
 
@@ -23,9 +26,18 @@ import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Encoding, Tokenizer
+from tokenizers.models import BPE
 from tokenizers.pre_tokenizers import ByteLevel
 
-from crewledger.llm.arrays import binary_array, bytes_and_offsets, hashes_of, offsets_of, ranges
+from crewledger.llm.arrays import (
+    binary_array,
+    bytes_and_offsets,
+    hashes_of,
+    offsets_of,
+    ranges,
+    run_starts,
+)
+from crewledger.llm.windows import WINDOW_CHARS, encode_in_windows
 from crewledger.llm.workers import ship_package
 
 BATCH_BYTES = 4 * 2**20
@@ -37,6 +49,7 @@ _SLOTS = 2**23
 
 # The tokenizer has a high cost per input, so new words go to it in lines, a few lines at a time.
 _WORDS_PER_LINE = 100
+_BYTES_PER_LINE = 2**14
 _LINES_PER_CALL = 16
 
 # The white space beyond ASCII, as UTF-8. A word that ends in one of these has not really ended.
@@ -58,7 +71,7 @@ class Vocabulary:
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "Vocabulary":
-        """Read a ``tokenizers`` JSON file, which only the launching machine needs to have."""
+        """Read a tokenizer's file, which only the launching machine needs to have."""
         ship_package(spark)
         content = Path(path).read_bytes()
         return cls(hashlib.sha256(content).hexdigest(), spark.sparkContext.broadcast(content))
@@ -67,8 +80,6 @@ class Vocabulary:
 @lru_cache(maxsize=1)
 def encoder_for(vocabulary: Vocabulary) -> "Encoder":
     """The encoder of this Python worker, which its successive tasks share."""
-    # Spark already runs one task per core.
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     return Encoder(Tokenizer.from_buffer(vocabulary.definition.value))
 
 
@@ -95,20 +106,10 @@ def safe_boundaries(data: np.ndarray) -> np.ndarray:
     return is_safe
 
 
-class Encoder:
-    """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for Arrow texts.
-
-    Nothing is truncated or padded, and special strings in a text are matched as the tokenizer does
-    by default. A tokenizer whose tokens do span boundaries shows that on a trial text, and is then
-    given whole texts.
-    """
+class WordEncoder(ABC):
+    """Encodes Arrow texts word by word, given where a tokenizer's texts may be cut."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._cuts_texts = self._cuts_change_nothing()
-        self._token_bytes = _bytes_per_token(tokenizer) if self._cuts_texts else None
+    def __init__(self):
         # Entry 0 is the empty word, to which all unused slots point.
         self._slots = np.zeros(_SLOTS, np.int32)
         self._words = pa.array([b""])
@@ -122,14 +123,27 @@ class Encoder:
             counts += gained
         return counts
 
-    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, each followed by ``end_id``, and how many each has."""
+    def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all texts end to end, and how many each has."""
         counts = np.zeros(len(texts), np.int64)
         parts = [np.zeros(0, ID_TYPE)]
         for starts, lengths, gained in self._steps(texts):
             counts += gained
             parts.append(self._ids[ranges(starts, lengths)])
-        return np.insert(np.concatenate(parts), np.cumsum(counts), end_id), counts + 1
+        return np.concatenate(parts), counts
+
+    def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """``ids``, with ``end_id`` after each text."""
+        ids, counts = self.ids(texts)
+        return np.insert(ids, np.cumsum(counts), end_id), counts + 1
+
+    @abstractmethod
+    def _boundaries(self, data: np.ndarray) -> np.ndarray:
+        """For each place from 0 to ``len(data)``: whether no token can span it."""
+
+    @abstractmethod
+    def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of some words end to end, and their offsets."""
 
     def _steps(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Per ``BATCH_BYTES``: each word's range of remembered ids, and what each text gains."""
@@ -151,8 +165,7 @@ class Encoder:
     def _cuts(self, data: np.ndarray, offsets: np.ndarray, low: int, high: int) -> np.ndarray:
         """The text ends and safe boundaries after ``low`` and up to ``high``."""
         context = max(low - 2, 0)
-        is_cut = safe_boundaries(data[context : high + 1])[low + 1 - context : high + 1 - context]
-        is_cut &= self._cuts_texts
+        is_cut = self._boundaries(data[context : high + 1])[low + 1 - context : high + 1 - context]
         is_cut[offsets[(offsets > low) & (offsets <= high)] - low - 1] = True
         return np.flatnonzero(is_cut) + low + 1
 
@@ -162,7 +175,7 @@ class Encoder:
         A slot names the last word that hashed to it. Words are compared in full, so a collision
         costs one more encoding and nothing else.
         """
-        if self._words.nbytes > REMEMBERED_BYTES:
+        while self._words.nbytes > REMEMBERED_BYTES:
             self._forget_later_half()
         slots = (hashes_of(words.to_numpy(zero_copy_only=False)) % _SLOTS).view(np.int64)
         entries = self._slots[slots]
@@ -182,11 +195,49 @@ class Encoder:
         self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
         self._ids = self._ids[: self._offsets[-1]]
 
+
+class Encoder(WordEncoder):
+    """Gives the ids of ``tokenizer.encode(text, add_special_tokens=False)`` for Arrow texts.
+
+    Nothing is truncated or padded, and special strings in a text are matched as the tokenizer is
+    set to. A tokenizer whose tokens do span ``safe_boundaries`` shows that on a trial text, and is
+    then given whole texts.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        super().__init__()
+        # Spark already runs one task per core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        self._tokenizer = tokenizer
+        self._cuts_texts = self._cuts_change_nothing()
+        self._cuts_words = self._cuts_texts and isinstance(tokenizer.model, BPE)
+        self._token_bytes = _bytes_per_token(tokenizer) if self._cuts_texts else None
+
+    def _boundaries(self, data: np.ndarray) -> np.ndarray:
+        return safe_boundaries(data) & self._cuts_texts
+
     def _tokenize(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of some words and their offsets. Words share a line only at safe boundaries."""
+        is_long = (pc.binary_length(words).to_numpy() > WINDOW_CHARS) & self._cuts_words
+        cuts = np.flatnonzero(is_long[:-1] | is_long[1:]) + 1
+        ids, lengths = [], []
+        for first, stop in pairwise([0, *cuts, len(words)]):
+            if is_long[first]:
+                own = encode_in_windows(words[first].as_py().decode(), self._encoded_alone)
+                offsets = [0, len(own)]
+            else:
+                own, offsets = self._tokenize_in_lines(words[first:stop])
+            ids.append(own)
+            lengths.append(np.diff(offsets))
+        return np.concatenate(ids), offsets_of(np.concatenate(lengths))
+
+    def _tokenize_in_lines(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """``_tokenize`` for short words, which share a line where they meet at a safe boundary."""
         data, offsets = bytes_and_offsets(words)
-        joins = safe_boundaries(data)[offsets] & self._cuts_texts
+        joins = self._boundaries(data)[offsets]
         joins[::_WORDS_PER_LINE] = False
+        joins[run_starts(offsets // _BYTES_PER_LINE)] = False
         breaks = np.flatnonzero(~joins)
         lines = binary_array(data, offsets[breaks]).cast(pa.string()).to_pylist()
 
@@ -213,6 +264,9 @@ class Encoder:
         for first in range(0, len(lines), _LINES_PER_CALL):
             yield from encode(lines[first : first + _LINES_PER_CALL], add_special_tokens=False)
 
+    def _encoded_alone(self, text: str) -> list[int]:
+        return next(self._encoded([text])).ids
+
     def _cuts_change_nothing(self) -> bool:
         special = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
         text = " x ".join([*special, _TRIAL_TEXT])

@@ -1,5 +1,8 @@
 """Batching, cutting and remembering never change what the tokenizer gives for a whole text."""
 
+import base64
+import json
+import random
 from collections import Counter
 
 import pyarrow as pa
@@ -8,7 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
-from crewledger.llm import encoding
+from crewledger.llm import encoding, windows
 from crewledger.llm.encoding import Encoder
 from crewledger.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from crewledger.llm.token_counts import count_tokens
@@ -55,6 +58,49 @@ def test_a_tokenizer_that_cutting_would_change_gets_whole_texts():
     assert_same_ids(Encoder(tokenizer), tokenizer, [text or "" for text in ODD_TEXTS])
 
 
+def unspaced_texts(size: int) -> list[str]:
+    """Made-up Chinese, base64, minified JSON and runs, of about ``size`` characters each."""
+    draw = random.Random(1)
+    han = [*map(chr, range(0x4E00, 0x4E14)), "。"]
+    records = [{"id": draw.random(), "tags": ["a", "it's"]} for _ in range(size // 40)]
+    return [
+        "".join(draw.choices(han, k=size)),
+        base64.b64encode(draw.randbytes(size)).decode(),
+        json.dumps(records, separators=(",", ":")),
+        "".join(draw.choices("etaoin", k=size)),
+        "".join(draw.choices([part for part in TRICKY_PARTS if part.strip(" \n\t.,")], k=size)),
+        *(f"x{mark * size}y" for mark in "a=7 \n"),
+    ]
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_the_tokenizer_never_gets_more_than_a_window_of_an_unspaced_text(monkeypatch, name):
+    tokenizer, given_sizes = Tokenizer.from_file(tokenizer_file(name)), []
+    encoder = Encoder(tokenizer)
+    encoded = encoder._encoded
+
+    def measured(lines, **options):
+        given_sizes.append(sum(map(len, lines)))
+        return encoded(lines, **options)
+
+    monkeypatch.setattr(encoder, "_encoded", measured)
+    assert_same_ids(encoder, tokenizer, ["short words", *unspaced_texts(150_000), "and more"])
+    assert max(given_sizes) == windows.WINDOW_CHARS + windows.OVERLAP_CHARS
+
+
+@pytest.mark.parametrize("name", TOKENIZERS)
+def test_many_joints_and_ones_that_fail_change_nothing(monkeypatch, name):
+    monkeypatch.setattr(windows, "WINDOW_CHARS", 301)
+    monkeypatch.setattr(windows, "OVERLAP_CHARS", 270)
+    tokenizer = Tokenizer.from_file(tokenizer_file(name))
+
+    def encode(text: str) -> list[int]:
+        return tokenizer.encode(text, add_special_tokens=False).ids
+
+    for text in [*unspaced_texts(10_000), "e" + "\u0316" * 2000 + "\u0301" + "abc" * 900]:
+        assert windows.encode_in_windows(text, encode).tolist() == encode(text)
+
+
 @pytest.mark.parametrize("name", TOKENIZERS)
 def test_every_row_is_counted_as_the_tokenizer_counts_it(spark, name):
     rows = [*odd_rows(), (1, prose(1, 60_000)), (2, "y" * 20_000)]
