@@ -4,6 +4,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest
 
 # An odd number with well-mixed bits: 2**64 divided by the golden ratio.
@@ -48,6 +49,11 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_new)
 
 
+def is_in(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """``np.isin`` by a hash table, which is much faster for hashes than its sorting."""
+    return pc.is_in(pa.array(values), value_set=pa.array(wanted)).to_numpy(zero_copy_only=False)
+
+
 def bytes_and_offsets(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of strings or binaries without nulls, end to end, and their offsets from 0."""
     values = values.cast(pa.large_binary())

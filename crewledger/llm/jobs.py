@@ -9,8 +9,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.llm import exact_dedup, mixing, packing, quality, simhash, substring_dedup
+from crewledger.llm import (
+    alignment,
+    bpe,
+    exact_dedup,
+    mixing,
+    packing,
+    periodic_runs,
+    quality,
+    simhash,
+    substring_dedup,
+)
 from crewledger.llm.documents import document_key, texts
+from crewledger.llm.encoding import ID_TYPE
 from crewledger.llm.token_counts import count_tokens
 from crewledger.llm.token_store import TokenStore
 from crewledger.sources.filesystem import child
@@ -18,6 +29,7 @@ from crewledger.sources.tables import output_folder, read_table
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+PIECE_TOKENIZER = "piece_bpe_32k.model"
 SOURCE_WEIGHTS = (5, 2, 1)
 FOLDS = 5
 
@@ -153,3 +165,49 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     cleaned = substring_dedup.remove_repeats(read_table(spark, data_dir, "documents"))
     digest = F.sha2("text", 256).alias("kept_sha256")
     return cleaned.select("doc_id", "n_words", "n_removed", digest)
+
+
+def run_report(docs: DataFrame) -> DataFrame:
+    """Count each document's periodic runs and show the one that repeats most, if there is any."""
+
+    def line(run: Column) -> Column:
+        return F.format_string("%d,%d,%d\n", run["start"], run["length"], run["period"])
+
+    found = periodic_runs.find_runs(docs).withColumn("best", periodic_runs.most_repeated())
+    return found.select(
+        "doc_id",
+        F.size("runs").cast("long").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length div best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("text", 256).alias("collapsed_sha256"),
+    )
+
+
+def token_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode each document and decode it again, and give the digests of the ids and the text."""
+    path = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
+    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), path)
+    return bpe.decode_documents(encoded, path).select(
+        "doc_id",
+        (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def tokenizer_alignment(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Say for each document how its ``BYTE_TOKENIZER`` and ``PIECE_TOKENIZER`` tokens line up."""
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    paths = (tokenizer_path(name, tokenizer_dir) for name in (BYTE_TOKENIZER, PIECE_TOKENIZER))
+    tokenizers = alignment.TokenizerPair.load(spark, *paths)
+    docs = read_table(spark, data_dir, "documents")
+    scored = alignment.score_alignments(docs, tokenizers, keep_of_groups=digest)
+    return scored.withColumnRenamed("groups", "groups_sha256")
