@@ -1,13 +1,26 @@
 """Headed CSV in which quotes, commas, backslashes, line breaks and padding all survive.
 
-Spark's own reader parses every file, whatever its size. A quote in the middle of an unquoted cell
-is text. A quote at the edge of a cell must have its partner, or the read fails.
+Spark's own reader parses every file, whatever its size. A quote opens a quoted cell only as the
+cell's first character; anywhere else, as in ``Room 5"``, it is text. Records may end in LF or CRLF,
+also within one file.
+
+Left to itself that reader can lose records without a word, so every file is checked before use.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+from collections.abc import Sequence
+from functools import reduce
+from operator import and_, or_
+
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from crewledger.functions.columns import is_true
+
+log = logging.getLogger(__name__)
+
 _DIALECT = {"header": True, "escape": '"'}
 WRITE_OPTIONS = {
     **_DIALECT,
@@ -23,50 +36,163 @@ READ_OPTIONS = {
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
 
-_INNER_QUOTES = r'"(?<=[^,"]")"*+(?=[^,\r])'
+_CORRUPT = "corrupt"
+_CHECKED_OPTIONS = READ_OPTIONS | {
+    "mode": "PERMISSIVE",
+    "columnNameOfCorruptRecord": _CORRUPT,
+    "columnPruning": False,
+    "enforceSchema": True,
+    "lineSep": "\n",
+}
+
+# In a narrower table an ordinary cell, such as an address, can have the commas of whole records.
+_TELLING_COLUMNS = 5
 
 
 class BrokenCsvError(ValueError):
-    """A CSV file has no header, or a quote that is never closed."""
+    """A CSV file cannot be read without losing or changing records."""
 
 
-def read_csv(spark: SparkSession, path: str, *, quoted_line_breaks: bool = True) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, *, quoted_line_breaks: bool = True, nested_csv: bool = False
+) -> DataFrame:
     """Read a CSV file, or a folder of parts with equal headers, as text. Empty cells are null.
 
     Args:
         quoted_line_breaks: Whether a cell may hold a line break. If so, each file is read by one
             task. Declare that it may not, and Spark splits a large file among many.
+        nested_csv: Whether a cell may hold lines that look exactly like the file's own records.
+            Otherwise that is taken for an open quote which a later stray quote happened to close.
 
     Raises:
-        BrokenCsvError: There is no header, or an open quote would swallow later rows.
+        BrokenCsvError: The header is missing or differs between parts, a quote is not closed, or a
+            record has too few or too many cells. The message names the file.
     """
     lines = spark.read.text(path, lineSep="\n")
-    _check_quotes(lines, quoted_line_breaks)
-    options = READ_OPTIONS | {"multiLine": quoted_line_breaks, "lineSep": "\n"}
-    first = spark.read.options(**options).csv(path, header=False).head()
-    if not first:
-        raise BrokenCsvError(f"{path} has no header")
+    quoted_returns = _check_lines(lines, quoted_line_breaks)
+    options = _CHECKED_OPTIONS | {"multiLine": quoted_line_breaks}
+    try:
+        headers = _headers(spark, path, options)
+        # A last cell's own CR cannot be told from that of a CRLF, so here the header decides.
+        if quoted_returns and lines.head("".join(headers).count("\n") + 1)[-1][0].endswith("\r"):
+            options["lineSep"] = "\r\n"
+        places = [f"cell{place}" for place in range(len(headers))]
+        layout = StructType([StructField(name, StringType()) for name in (*places, _CORRUPT)])
 
-    # The line ending after the header is that of all records; one inside quotes may differ.
-    headers = [cell or "" for cell in first]
-    if lines.head("".join(headers).count("\n") + 1)[-1].value.endswith("\r"):
-        options["lineSep"] = "\r\n"
-        headers[-1] = headers[-1].removesuffix("\r")
+        def records(skip_header: bool) -> DataFrame:
+            parsed = spark.read.options(**options).csv(path, layout, header=skip_header)
+            return parsed if quoted_returns else _without_line_ends(parsed, places)
+
+        _check_records(records(skip_header=False), headers, quoted_returns, nested_csv)
+    except Py4JJavaError as error:
+        if "Unescaped quote" not in str(error):
+            raise
+        culprit = error.java_exception.getMessage()
+        raise BrokenCsvError(f"{path} has a quote that no cell's end closes: {culprit}") from error
 
-    # Spreadsheets export blank and repeated headers, and such files can only be read by position.
+    # Spreadsheets export blank and repeated headers, and such columns are known by their position.
     folded = [name.lower() for name in headers]
     names = [
         name if name and folded.index(name.lower()) == position else f"_c{position}"
         for position, name in enumerate(headers)
     ]
-    layout = StructType([StructField(name, StringType()) for name in names])
-    return spark.read.options(**options).csv(path, layout, enforceSchema=names != headers)
+    return records(skip_header=True).drop(_CORRUPT).toDF(*names)
+
+
+def _headers(spark: SparkSession, path: str, options: dict) -> list[str]:
+    first = spark.read.options(**options).csv(path, header=False).head()
+    if not first:
+        raise BrokenCsvError(f"{path} has no header")
+    headers = [cell or "" for cell in first]
+    headers[-1] = headers[-1].removesuffix("\r")
+    if any("\r" in name.replace("\r\n", "") for name in headers):
+        raise BrokenCsvError(f"{path} ends its lines in CR alone; LF or CRLF is needed")
+    return headers
+
+
+def _without_line_ends(records: DataFrame, places: Sequence[str]) -> DataFrame:
+    """Take off what CRLF leaves of a line that was cut at LF: a last CR, or a whole blank line."""
+    first, *others = map(F.col, places)
+    is_alone = F.coalesce(*others).isNull() & F.col(_CORRUPT).isNotNull() if others else F.lit(True)
+    last = F.col(places[-1])
+    shortened = F.nullif(F.left(last, F.length(last) - 1), F.lit(""))
+    filled = records.filter(~(first.eqNullSafe("\r") & is_alone))
+    return filled.withColumn(places[-1], F.when(last.endswith("\r"), shortened).otherwise(last))
+
+
+def _check_lines(lines: DataFrame, quoted_line_breaks: bool) -> int:
+    """Refuse a cell that is still open where its file ends, or its line if it may not go on.
+
+    Doubled quotes change nothing. A single quote inside a cell leaves none open, whether it closes
+    one or is text. Only the quotes after the last of those count, and they open and close in turn.
+
+    Returns:
+        The number of lines that end in a quoted CR.
+    """
+    single = F.replace("value", F.lit('""'))
+    turns = F.regexp_count(F.regexp_replace(single, r'(?s)\A.*[^,]"', ""), F.lit('"'))
+    place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+    quoted = lines.filter(F.col("value").contains('"')).select(
+        "_metadata.file_path",
+        place.alias("place"),
+        single.rlike('[^,]"').alias("settles"),
+        (turns % 2 == 1).alias("turns"),
+        F.col("value").rlike(r'\r"\r?\z').alias("ends_in_return"),
+    )
+    files = quoted.groupBy("file_path").agg(
+        F.max(F.when(F.col("settles") & quoted_line_breaks, F.col("place"))).alias("settled"),
+        F.max(F.when(F.col("turns"), F.col("place"))).alias("last_turn"),
+        F.count_if("ends_in_return").alias("returns"),
+    )
+
+    def is_unsettled(turn: str) -> Column:
+        return F.col(turn).isNotNull() & ~is_true(F.col(turn) < F.col("settled"))
+
+    doubtful, returns = files.agg(F.count_if(is_unsettled("last_turn")), F.sum("returns")).first()
+    if doubtful:
+        late = quoted.filter("turns").join(files, "file_path").filter(is_unsettled("place"))
+        is_open = (F.col("count") % 2 == 1) | (not quoted_line_breaks)
+        if broken := late.groupBy("file_path").count().filter(is_open).head():
+            raise BrokenCsvError(f"{broken.file_path} has a quote that is never closed")
+    return returns or 0
+
+
+def _check_records(
+    records: DataFrame, headers: Sequence[str], quoted_returns: int, nested_csv: bool
+) -> None:
+    cells = [F.col(name) for name in records.columns if name != _CORRUPT]
+    named = (F.lower(F.concat_ws("", cell)) == F.lower(F.lit(own)) for cell, own in zip(cells, headers))
+    swallows = reduce(or_, (_holds_records(cells, place) for place in range(len(cells))))
+    files = records.groupBy("_metadata.file_path").agg(
+        (F.count_if(reduce(and_, named)) == 0).alias("lacks_header"),
+        F.count(_CORRUPT).alias("misshapen"),
+        (F.count_if(cells[-1].endswith("\r")) > quoted_returns).alias("mixes_line_ends"),
+        F.count_if(swallows & (len(cells) > 1 and not nested_csv)).alias("swallowing"),
+    )
+    faults = [F.col(name).cast("boolean") for name in files.columns[1:]]
+    worst = files.filter(reduce(or_, faults)).orderBy(*map(F.desc, faults)).head()
+    if worst is None:
+        return
+    if worst.lacks_header:
+        problem = f"does not have the header {', '.join(headers)}"
+    elif worst.misshapen:
+        problem = f"has {worst.misshapen} record(s) that do not have {len(cells)} cells"
+    elif worst.mixes_line_ends:
+        problem = "has line ends that cannot be told from the text of its last column"
+    else:
+        problem = f"has {worst.swallowing} cell(s) whose quote seems to run on over other records"
+        if len(cells) < _TELLING_COLUMNS:
+            log.warning("%s %s", worst.file_path, problem)
+            return
+    raise BrokenCsvError(f"{worst.file_path} {problem}")
+
+
+def _holds_records(cells: Sequence[Column], place: int) -> Column:
+    """Whether each line that a cell spans would be a whole record, were its quotes mere text."""
 
+    def line(commas: int) -> str:
+        return rf"[^,\n]*+(?:,[^,\n]*+){{{commas}}}"
 
-def _check_quotes(lines: DataFrame, quoted_line_breaks: bool) -> None:
-    """Spark ends an unclosed cell at the end of its file without complaint, so count the quotes."""
-    at_edges = F.regexp_count(F.regexp_replace("value", _INNER_QUOTES, ""), F.lit('"'))
-    unbalanced = lines.filter(F.col("value").contains('"') & (at_edges % 2 == 1))
-    files = unbalanced.groupBy(F.col("_metadata.file_path")).count()
-    if broken := (files.filter(F.col("count") % 2 == 1) if quoted_line_breaks else files).head():
-        raise BrokenCsvError(f"{broken.file_path} has an unmatched quote")
+    last = len(cells) - 1
+    shape = rf"\A{line(last - place)}\n(?:{line(last)}\n)*+{line(place)}\z"
+    return cells[place].contains("\n") & cells[place].rlike(shape)
