@@ -1,9 +1,21 @@
 """Reading tables from a relational database over JDBC, in parallel."""
 
-from collections.abc import Mapping
+import math
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegralType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
+
+from crewledger.session import run_concurrently
 
 _DEFAULT_PORT = "3306"
 _CONNECT_TIMEOUT_MS = 15_000
@@ -45,11 +57,28 @@ class Database:
         )
         return cls(url, environment["DB_USER"], environment["DB_PASSWORD"])
 
+    @property
+    def is_mysql(self) -> bool:
+        """Whether the database speaks MySQL's dialect rather than standard SQL."""
+        return self.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
+
     def quote(self, column: str) -> str:
         """A column name as this database's SQL spells it."""
-        mark = "`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"'
+        mark = "`" if self.is_mysql else '"'
         return f"{mark}{column.replace(mark, mark * 2)}{mark}"
 
+    def text_literal(self, text: str) -> str:
+        """Any text as SQL. MySQL gets it in hex, as its backslash escapes depend on a setting."""
+        if self.is_mysql:
+            return f"_utf8mb4 X'{text.encode().hex()}'"
+        return "'" + text.replace("'", "''") + "'"
+
+    def row_after(self, skipped: int) -> str:
+        """The clause that keeps one row of an ordered query."""
+        if self.is_mysql:
+            return f"LIMIT 1 OFFSET {skipped}"
+        return f"OFFSET {skipped} ROWS FETCH FIRST 1 ROW ONLY"
+
     def reader(self, spark: SparkSession) -> DataFrameReader:
         """A JDBC reader that is signed in and streams its rows."""
         return spark.read.format("jdbc").options(
@@ -64,25 +93,81 @@ def read_jdbc(
     split_on: str | None = None,
     connections: int = 8,
 ) -> DataFrame:
-    """Read a table, or a parenthesised query with an alias, in parallel ranges of one column.
+    """Read a table, or a parenthesised query with an alias, in about so many even parts.
 
-    The database works out the column's bounds. The first and last range are open, so rows outside
-    those bounds or with a null in the column are read too.
+    The parts lie between quantiles that the database finds in its own sort order, so neither an
+    outlier such as 9999-12-31 nor a collation can unbalance them. Nulls, or a value that would fill
+    several parts, are split further by the next column. Each part excludes all before it, so every
+    row is in exactly one even if the table changed while the quantiles were taken.
 
     Args:
-        split_on: An integer or date column; by default the table's first one.
+        split_on: A number, date, timestamp or short text column, at best an indexed one. By default
+            it is the table's first; with none of those, one connection reads it all.
     """
-    reader = database.reader(spark).option("dbtable", table)
-    whole = reader.load()
-    splittable = (name for name, kind in whole.dtypes if kind in ("int", "bigint", "date"))
-    split_on = split_on or next(splittable, None)
-    if split_on is None:
+    whole = database.reader(spark).jdbc(database.url, table)
+    columns = [field for field in whole.schema if _is_ordered(field) and field.name != split_on]
+    if split_on:
+        columns.insert(0, whole.schema[split_on])
+    if not columns:
         return whole
-    column = database.quote(split_on)
-    bounds = f"SELECT MIN({column}) AS lowest, MAX({column}) AS highest FROM {table}"
-    lowest, highest = database.reader(spark).option("query", bounds).load().first()
-    if lowest is None:
-        return whole
-    return reader.options(
-        partitionColumn=split_on, lowerBound=lowest, upperBound=highest, numPartitions=connections
-    ).load()
+    splitter = _Splitter(spark, database, table)
+    (rows,) = splitter.counts(["*"], "1 = 1")
+    predicates = splitter.parts("1 = 1", columns, max(math.ceil(rows / connections), 1))
+    return database.reader(spark).jdbc(database.url, table, predicates=predicates)
+
+
+@dataclass(frozen=True)
+class _Splitter:
+    """Asks a database for the conditions that cut one of its tables into parts."""
+
+    spark: SparkSession
+    database: Database
+    table: str
+
+    def parts(self, where: str, columns: Sequence[StructField], part_rows: int) -> list[str]:
+        """Conditions that share out the rows that meet ``where``, about ``part_rows`` to each."""
+        if not columns:
+            return [where]
+        field, *others = columns
+        column = self.database.quote(field.name)
+        rows, filled = self.counts(["*", column], where)
+        if rows <= part_rows:
+            return [where]
+
+        parts, rest, nulls = [], f"{where} AND {column} IS NOT NULL", f"{where} AND {column} IS NULL"
+        few_nulls = rows - filled < part_rows
+        ranks = range(part_rows - (rows - filled) * few_nulls, filled, part_rows)
+        for bound, times in Counter(self._literals_at(field, rest, ranks)).items():
+            parts.append(f"{rest} AND {column} < {bound}")
+            if times > 1:
+                parts += self.parts(f"{rest} AND {column} = {bound}", others, part_rows)
+            rest += f" AND {column} {'>' if times > 1 else '>='} {bound}"
+        parts.append(rest)
+        if few_nulls:
+            return [f"({parts[0]}) OR ({nulls})", *parts[1:]]
+        return parts + self.parts(nulls, others, part_rows)
+
+    def counts(self, counted: Sequence[str], where: str) -> list[int]:
+        """The ``COUNT`` of each expression among the rows that meet ``where``."""
+        listed = ", ".join(f"COUNT({own}) AS n{place}" for place, own in enumerate(counted))
+        return list(map(int, self._query(f"SELECT {listed} FROM {self.table} WHERE {where}")[0]))
+
+    def _literals_at(self, field: StructField, where: str, ranks: Sequence[int]) -> list[str]:
+        column = self.database.quote(field.name)
+        ordered = f"SELECT {column} AS cut FROM {self.table} WHERE {where} ORDER BY {column}"
+        statements = [f"{ordered} {self.database.row_after(rank)}" for rank in ranks]
+        answers = run_concurrently(self.spark, self._query, statements)
+        values = [value for rows in answers for (value,) in rows]
+        is_number = isinstance(field.dataType, (IntegralType, DecimalType))
+        return values if is_number else list(map(self.database.text_literal, values))
+
+    def _query(self, statement: str) -> list[tuple[str, ...]]:
+        rows = self.database.reader(self.spark).option("query", statement).load()
+        return rows.select(*(rows[name].cast("string") for name in rows.columns)).collect()
+
+
+def _is_ordered(field: StructField) -> bool:
+    """Whether the database can sort by a column. It cannot by large text objects."""
+    exact = (IntegralType, DecimalType, DateType, TimestampType, TimestampNTZType)
+    is_short_text = "CHAR" in field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", "").upper()
+    return isinstance(field.dataType, exact) or is_short_text
