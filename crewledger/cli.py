@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 
 from crewledger.functions.dates import utc_now
 from crewledger.jobs import all_jobs
-from crewledger.operators.headers import MissingColumnsError
+from crewledger.rules import RulesError
 from crewledger.session import build_session
 from crewledger.sources.database import SettingsError
 from crewledger.sources.exports import FORMATS, write_snapshot
 from crewledger.sources.filesystem import child
-from crewledger.sources.tables import MissingTableError, publish
+from crewledger.sources.tables import CONTENT_ERRORS, MissingTableError, publish
 from crewledger.sources.workspace import temporary_tables
 
 log = logging.getLogger(__name__)
@@ -42,7 +42,9 @@ _READERS: dict[type, tuple[Callable[[str], Any], str]] = {
 }
 
 # Options that must differ from run to run, so that a default would be a trap.
-_REQUIRED = {"batch_id"}
+_REQUIRED = {"batch_id", "left_before"}
+
+_REFUSALS = (*CONTENT_ERRORS, MissingTableError, RulesError, SettingsError, FileExistsError)
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -71,7 +73,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and show its first rows. The status is 2 for bad options or a missing input."""
+    """Run one job and show its first rows. The status is 2 for bad options or unusable input."""
     parser = build_parser()
     options = vars(parser.parse_args(arguments))
     if options["export"] and not options["output"]:
@@ -81,12 +83,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
     name = options["job"]
     job = all_jobs()[name]
-    keywords = _keywords(job, options)
     spark = build_session(name)
     with temporary_tables(spark):
         try:
+            keywords = _keywords(job, options)
             result = job(spark, options["input"], **keywords)
-        except (MissingTableError, MissingColumnsError, SettingsError, FileExistsError) as error:
+        except _REFUSALS as error:
             log.error("%s", error)
             return 2
         if options["output"] and "output" not in keywords:

@@ -1,6 +1,7 @@
 """Reading dates from text, and month arithmetic."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Callable, Sequence
 from datetime import date, datetime, timezone
 from typing import NamedTuple
 
@@ -8,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import ColumnOrName, as_column
+from crewledger.rules import RulesError
 
 
 class DateFormat(NamedTuple):
@@ -27,8 +29,38 @@ US_DASHED = DateFormat(rf"\d\d-\d\d-{_YEAR}", "MM-dd-yyyy")
 LONG_MONTH = DateFormat(rf"[A-Za-z]{{4,9}} \d\d?, {_YEAR}", "MMMM d, yyyy")
 SHORT_MONTH = DateFormat(rf"[A-Za-z]{{3}} \d\d?, {_YEAR}", "MMM d, yyyy")
 
+_WALL_CLOCK = rf"{ISO.shape}[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
+_ZONE = r"(Z|[+-]\d\d:\d\d)"
 
-def parse_date(text: ColumnOrName, formats: Sequence[DateFormat]) -> Column:
+# The text that each supported field of a Spark date pattern stands for.
+_FIELD_SHAPES = {
+    "yyyy": _YEAR,
+    "MMMM": "[A-Za-z]{3,9}",
+    "MMM": "[A-Za-z]{3}",
+    "a": "[AaPp][Mm]",
+    **dict.fromkeys(["yy", "MM", "dd", "HH", "hh", "mm", "ss"], r"\d\d"),
+    **dict.fromkeys(["M", "d", "H", "h"], r"\d\d?"),
+    **{"S" * digits: rf"\d{{1,{digits}}}" for digits in range(1, 10)},
+}
+
+
+def date_format(pattern: str) -> DateFormat:
+    """The format of a Spark pattern such as ``M/d/yyyy`` or ``yyyy-MM-dd HH:mm:ss``.
+
+    Raises:
+        RulesError: The pattern has an unknown field, or lacks the year, month or day.
+    """
+    parts = [match[0] for match in re.finditer(r"'[^']+'|([A-Za-z])\1*|.", pattern)]
+    fields = {part for part in parts if part.isascii() and part.isalpha()}
+    if not fields <= _FIELD_SHAPES.keys() or not {field[0] for field in fields} >= set("yMd"):
+        raise RulesError(f"{pattern!r} is not a date pattern with a year, a month and a day")
+    shape = "".join(_FIELD_SHAPES.get(part) or re.escape(part.strip("'")) for part in parts)
+    return ISO if pattern == "yyyy-MM-dd" else DateFormat(shape, pattern)
+
+
+def parse_date(
+    text: ColumnOrName, formats: Sequence[DateFormat], parser: Callable = F.try_to_date
+) -> Column:
     """Read text in one of ``formats``. Other text and impossible days give null.
 
     The shape picks the parser, so no row pays for a failed attempt and a stray number such as
@@ -36,13 +68,22 @@ def parse_date(text: ColumnOrName, formats: Sequence[DateFormat]) -> Column:
     """
     column = as_column(text)
     return F.coalesce(
-        *(
-            F.when(column.rlike(rf"\A{shape}\z"), F.try_to_date(column, pattern))
-            for shape, pattern in formats
-        )
+        *(F.when(column.rlike(rf"\A{shape}\z"), parser(column, own)) for shape, own in formats)
     )
 
 
+def parse_timestamp(text: Column, formats: Sequence[DateFormat] = ()) -> Column:
+    """Read an ISO date with a time, or text in one of ``formats``. A stated zone gives UTC."""
+
+    def without_zone(column: Column, pattern: str | None) -> Column:
+        written = F.try_to_timestamp(column, F.lit(pattern)) if pattern else column
+        return written.try_cast("timestamp_ntz")
+
+    zoned = F.when(text.rlike(rf"\A{_WALL_CLOCK}{_ZONE}\z"), text).try_cast("timestamp_ltz")
+    in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(zoned), wall_clock(datetime(1970, 1, 1)))
+    return F.coalesce(parse_date(text, [DateFormat(_WALL_CLOCK), *formats], without_zone), in_utc)
+
+
 def not_before(day: ColumnOrName, floor: date) -> Column:
     """The day raised to ``floor``. Unlike ``greatest``, this leaves null as null."""
     column = as_column(day)
@@ -118,6 +159,11 @@ def wall_clock(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def day_start(day: date) -> Column:
+    """The ``wall_clock`` at which a day begins."""
+    return wall_clock(datetime(day.year, day.month, day.day))
+
+
 def utc_now() -> datetime:
     """The current time in UTC without a zone, as the source systems write it."""
     return datetime.now(timezone.utc).replace(tzinfo=None, microsecond=0)

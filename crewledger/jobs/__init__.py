@@ -13,10 +13,12 @@ from crewledger.jobs import (
     bookings,
     capacity,
     compensation,
+    erasure,
     forecasts,
     leave,
     people,
     quality,
+    sales,
     sharing,
     storage,
     streams,
@@ -28,9 +30,11 @@ _MODULES = (
     leave,
     bookings,
     capacity,
+    sales,
     forecasts,
     quality,
     sharing,
+    erasure,
     storage,
     streams,
 )

@@ -9,19 +9,23 @@ from crewledger.operators.months import months_forward
 from crewledger.operators.profiling import profile_measures
 from crewledger.operators.skew import salts_for
 from crewledger.plans import bookings, estimates, restatements, staff
-from crewledger.rules import DEFAULT_AS_OF
+from crewledger.rules import DEFAULT_AS_OF, STAFF_RULES, StaffRules
+from crewledger.sources.schemas import BOOKING_VERSION
+from crewledger.sources.staffing import read_sources
 from crewledger.sources.tables import read_if_present, read_table, read_tables
 from crewledger.sources.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
-def enriched_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
+def enriched_bookings(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """List the leaders' bookings with current org units, and report those without a department."""
-    rows, users = read_tables(spark, data_dir, "bookings", "staff_users")
-    leaders = staff.stored_leaders(users, read_if_present(spark, data_dir, "org_snapshot"))
+    rows, users = _bookings_and_users(spark, data_dir, rules)
+    leaders = staff.stored_leaders(users, read_if_present(spark, data_dir, "org_snapshot"), rules)
     per_user = materialize(rows.groupBy("user_id").count(), "bookings-per-user")
-    counts = staff.check_enrichment(bookings.with_users(per_user, leaders), weight="count")
+    counts = staff.check_enrichment(bookings.with_users(per_user, leaders), "count", rules)
     log.info("%d bookings, %d of them without a department", *counts)
     salts = salts_for(per_user, ["user_id"], per_user["count"])
     return bookings.with_users(rows, leaders, salts=salts)
@@ -31,7 +35,8 @@ def booking_restatements(
     spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Show how each person's hours of a closed month changed by late entries and corrections."""
-    return restatements.booking_restatements(read_table(spark, data_dir, "bookings"), as_of)
+    versions = read_table(spark, data_dir, "bookings", required=BOOKING_VERSION)
+    return restatements.booking_restatements(versions, as_of)
 
 
 def booked_person_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,36 +44,51 @@ def booked_person_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return bookings.booked_person_month(read_table(spark, data_dir, "bookings"))
 
 
-def booked_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
+def booked_leaders(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """List the leaders who appear in the bookings."""
-    return bookings.booked_leaders(*read_tables(spark, data_dir, "bookings", "staff_users"))
+    return bookings.booked_leaders(*_bookings_and_users(spark, data_dir, rules), rules)
 
 
-def role_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def role_activity(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Count users, booking records and records per user for each leadership role."""
-    return bookings.role_activity(*read_tables(spark, data_dir, "bookings", "staff_users"))
+    return bookings.role_activity(*_bookings_and_users(spark, data_dir, rules), rules)
 
 
-def hours_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def hours_profile(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Count and total every hours column of the leaders' bookings."""
-    rows, users = read_tables(spark, data_dir, "bookings", "staff_users")
-    return profile_measures(rows, "hours", among=staff.leaders(users).select("id").toDF("user_id"))
+    rows, users = _bookings_and_users(spark, data_dir, rules)
+    leaders = staff.leaders(users, rules.roles).select("id").toDF("user_id")
+    return profile_measures(rows, "hours", among=leaders)
 
 
 def planning_accuracy(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Measure how far planned hours were from hours worked, per role and past month."""
-    tables = read_tables(spark, data_dir, "bookings", "staff_users")
-    return bookings.planning_accuracy(*tables, as_of)
+    tables = _bookings_and_users(spark, data_dir, rules)
+    return bookings.planning_accuracy(*tables, as_of, rules)
 
 
 def leader_client_drilldown(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Break each leader's planning months down by client, with shares and ranks."""
-    tables = read_tables(spark, data_dir, "bookings", "staff_users")
-    return bookings.leader_client_drilldown(*tables, months_forward(as_of))
+    tables = _bookings_and_users(spark, data_dir, rules)
+    return bookings.leader_client_drilldown(*tables, months_forward(as_of), rules)
 
 
 def hours_by_department_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,3 +114,7 @@ def approx_frequent_booking_keys(
     """Find the users, clients and projects that dominate the bookings, with estimated counts."""
     rows = read_table(spark, data_dir, "bookings")
     return estimates.approx_frequent_booking_keys(rows, min_share)
+
+
+def _bookings_and_users(spark: SparkSession, data_dir: str, rules: StaffRules) -> list[DataFrame]:
+    return read_sources(spark, data_dir, rules, "bookings", "staff_users")

@@ -1,5 +1,7 @@
 """Jobs behind the capacity dashboard."""
 
+import logging
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,18 +10,32 @@ from pyspark.sql import functions as F
 from crewledger.operators.months import months_forward
 from crewledger.operators.unions import stack
 from crewledger.plans import calendars, capacity, opportunities
-from crewledger.plans.capacity import AlertThresholds
-from crewledger.rules import DEFAULT_AS_OF
+from crewledger.plans.capacity import BOARD_COLUMNS, AlertThresholds
+from crewledger.rules import DEFAULT_AS_OF, STAFF_RULES, StaffRules
+from crewledger.session import run_concurrently, small_table
+from crewledger.sources.schemas import calendar_layout, schema_of
+from crewledger.sources.staffing import (
+    HOURS_COLUMNS,
+    date_formats,
+    read_calendars,
+    read_export,
+    read_sources,
+    with_leave_dates,
+)
 from crewledger.sources.tables import (
+    MissingTableError,
     publish,
     publish_all,
-    read_calendars,
     read_or_empty,
     read_table,
-    read_tables,
 )
 from crewledger.sources.workspace import cleans_up
 
+log = logging.getLogger(__name__)
+
+# The board is worth publishing without these.
+_OPTIONAL = ("leave_records", "opportunities")
+
 
 @cleans_up
 def dashboard_refresh(
@@ -29,16 +45,17 @@ def dashboard_refresh(
     output: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     thresholds: AlertThresholds = AlertThresholds(),
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Publish every table of the capacity dashboard in one run, and return their row counts.
 
     The bookings are scanned once, so all tables agree on which bookings they have seen, and no
     table becomes current until all are written.
     """
-    bookings, users, hours = _capacity_inputs(spark, data_dir)
-    leave = read_or_empty(spark, data_dir, "leave_records")
-    sales = read_or_empty(spark, data_dir, "opportunities")
-    tables = capacity.dashboard_tables(bookings, users, leave, sales, hours, as_of, thresholds)
+    bookings, users, hours = _capacity_inputs(spark, data_dir, rules)
+    leave, sales = _leave_and_sales(spark, data_dir, rules, only={})
+    inputs = (bookings, users, leave, sales, hours)
+    tables = capacity.dashboard_tables(*inputs, as_of, thresholds, rules)
     stored = publish_all(spark, tables, output)
     counts = (rows.agg(F.count("*").alias("row_count")) for rows in stored)
     return stack(dict(zip(tables, counts)), "table_name")
@@ -46,25 +63,71 @@ def dashboard_refresh(
 
 @cleans_up
 def capacity_board(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Publish every leader's hours, utilisation, leave and weighted sales for four months.
 
-    The board is still built, with a warning, if leave or opportunities are unavailable.
+    The board is still built, with a warning, if leave or opportunities are unavailable. An export
+    of either that is there but would lose records or values stops the run.
+    """
+    months = _leader_months(spark, data_dir, as_of, rules)
+    leave, sales = _leave_and_sales(spark, data_dir, rules, only=BOARD_COLUMNS)
+    board = capacity.capacity_board(months, leave, sales, months_forward(as_of))
+    return publish(board, output, "capacity_board")
+
+
+@cleans_up
+def capacity_from_exports(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    inputs: Mapping[str, str] | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
+) -> DataFrame:
+    """Publish the capacity board straight from exports, as the source systems write them.
+
+    Only the columns that the board uses are needed, and each export is parsed once into a stored
+    table. Its records and unreadable dates are reported. A missing column, a broken file or a
+    number that would change stops the run before anything is published.
+
+    Args:
+        inputs: Where a source is, if not under its own name in ``data_dir``.
     """
+    wanted = [(own, (inputs or {}).get(own, own), used) for own, used in BOARD_COLUMNS.items()]
+    sheets = [(calendar_layout(own), own, HOURS_COLUMNS) for own in rules.calendars.values()]
+
+    def read(export: tuple) -> DataFrame:
+        try:
+            return read_export(spark, data_dir, *export, rules)
+        except MissingTableError as error:
+            if (source := export[0]) not in _OPTIONAL:
+                raise
+            log.warning("carrying on without %s: %s", source, error)
+            return small_table(spark, [], schema_of(source))
+
+    bookings, users, leave, sales, *regional = run_concurrently(spark, read, wanted + sheets)
+    hours = calendars.working_hours(dict(zip(rules.calendars, regional)))
     window = months_forward(as_of)
-    months = capacity.leader_months(*_capacity_inputs(spark, data_dir), window)
-    leave = read_or_empty(spark, data_dir, "leave_records")
-    sales = read_or_empty(spark, data_dir, "opportunities")
+    months = capacity.leader_months(bookings, users, hours, window, rules)
     return publish(capacity.capacity_board(months, leave, sales, window), output, "capacity_board")
 
 
 def capacity_rollup(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Roll the leaders' capacity up to team, region and firm for each planning month."""
-    months = capacity.leader_months(*_capacity_inputs(spark, data_dir), months_forward(as_of))
-    return capacity.capacity_rollup(months)
+    return capacity.capacity_rollup(_leader_months(spark, data_dir, as_of, rules))
 
 
 def capacity_alerts(
@@ -73,49 +136,62 @@ def capacity_alerts(
     *,
     as_of: date = DEFAULT_AS_OF,
     thresholds: AlertThresholds = AlertThresholds(),
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Collect over-allocation, upcoming leave and high-value opportunities in one alert table."""
-    bookings, users, hours = _capacity_inputs(spark, data_dir)
-    leave, sales = read_tables(spark, data_dir, "leave_records", "opportunities")
-    months = capacity.leader_months(bookings, users, hours, months_forward(as_of))
-    return capacity.capacity_alerts(months, users, leave, sales, as_of, thresholds)
+    bookings, users, hours = _capacity_inputs(spark, data_dir, rules)
+    leave, sales = read_sources(spark, data_dir, rules, "leave_records", "opportunities")
+    months = capacity.leader_months(bookings, users, hours, months_forward(as_of), rules)
+    return capacity.capacity_alerts(months, users, leave, sales, as_of, thresholds, rules)
 
 
-def utilization_person_month(spark: SparkSession, data_dir: str) -> DataFrame:
+def utilization_person_month(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Express each user's booked hours as a percentage of their region's working hours."""
-    return capacity.utilization_person_month(*_capacity_inputs(spark, data_dir))
+    return capacity.utilization_person_month(*_capacity_inputs(spark, data_dir, rules), rules)
 
 
-def utilization_rolling(spark: SparkSession, data_dir: str) -> DataFrame:
+def utilization_rolling(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Give each leader's utilisation over the four months that begin with each booked month."""
-    return capacity.utilization_rolling(*_capacity_inputs(spark, data_dir))
+    return capacity.utilization_rolling(*_capacity_inputs(spark, data_dir, rules), rules=rules)
 
 
 def utilization_net_of_leave(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Give each leader's utilisation of the working hours that their leave leaves them."""
-    tables = read_tables(spark, data_dir, "bookings", "staff_users", "leave_records")
-    regional = calendars.calendars_normalized(read_calendars(spark, data_dir))
-    months = capacity.leader_months_with_leave(*tables, regional, months_forward(as_of))
+    tables = read_sources(spark, data_dir, rules, "bookings", "staff_users", "leave_records")
+    regional = calendars.calendars_normalized(read_calendars(spark, data_dir, rules))
+    months = capacity.leader_months_with_leave(*tables, regional, months_forward(as_of), rules)
     return capacity.utilization_net_of_leave(months)
 
 
 def over_allocation_streaks(
-    spark: SparkSession, data_dir: str, *, min_months: int = 2
+    spark: SparkSession, data_dir: str, *, min_months: int = 2, rules: StaffRules = STAFF_RULES
 ) -> DataFrame:
     """Find the people who were booked beyond their working hours for months in a row."""
-    return capacity.over_allocation_streaks(*_capacity_inputs(spark, data_dir), min_months)
+    inputs = _capacity_inputs(spark, data_dir, rules)
+    return capacity.over_allocation_streaks(*inputs, min_months, rules)
 
 
 def regional_supply_and_demand(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Set the leaders' free and overbooked hours beside open weighted sales, per region."""
-    window = months_forward(as_of)
-    months = capacity.leader_months(*_capacity_inputs(spark, data_dir), window)
-    sales = read_table(spark, data_dir, "opportunities")
-    return capacity.regional_supply_and_demand(months, sales, window)
+    months = _leader_months(spark, data_dir, as_of, rules)
+    (sales,) = read_sources(spark, data_dir, rules, "opportunities")
+    return capacity.regional_supply_and_demand(months, sales, months_forward(as_of))
 
 
 def weighted_opportunities(
@@ -126,16 +202,38 @@ def weighted_opportunities(
     return opportunities.weighted_opportunities(sales, months_forward(as_of))
 
 
-def calendars_normalized(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendars_normalized(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Stack the regional working calendars into one typed table."""
-    return calendars.calendars_normalized(read_calendars(spark, data_dir))
+    return calendars.calendars_normalized(read_calendars(spark, data_dir, rules))
 
 
-def calendar_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def calendar_audit(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Recompute each month's working hours and flag where the calendars disagree."""
-    return calendars.calendar_audit(read_calendars(spark, data_dir))
+    return calendars.calendar_audit(read_calendars(spark, data_dir, rules), rules)
+
+
+def _capacity_inputs(
+    spark: SparkSession, data_dir: str, rules: StaffRules
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    bookings, users = read_sources(spark, data_dir, rules, "bookings", "staff_users")
+    sheets = read_calendars(spark, data_dir, rules, only=HOURS_COLUMNS)
+    return bookings, users, calendars.working_hours(sheets)
+
+
+def _leader_months(spark: SparkSession, data_dir: str, as_of: date, rules: StaffRules) -> DataFrame:
+    inputs = _capacity_inputs(spark, data_dir, rules)
+    return capacity.leader_months(*inputs, months_forward(as_of), rules)
 
 
-def _capacity_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    bookings, users = read_tables(spark, data_dir, "bookings", "staff_users")
-    return bookings, users, calendars.working_hours(read_calendars(spark, data_dir))
+def _leave_and_sales(
+    spark: SparkSession, data_dir: str, rules: StaffRules, only: Mapping[str, tuple]
+) -> tuple[DataFrame, DataFrame]:
+    leave, sales = (
+        read_or_empty(spark, data_dir, name, only=only.get(name), formats=date_formats(rules))
+        for name in _OPTIONAL
+    )
+    return with_leave_dates(leave, rules), sales

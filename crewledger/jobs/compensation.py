@@ -177,6 +177,11 @@ def org_units_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     return org.org_units_as_of(*read_tables(spark, data_dir, "comp_history", "org_assignments"))
 
 
+def org_unit_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each salary row all org units that could be in force, instead of one by row order."""
+    return org.org_unit_candidates(*read_tables(spark, data_dir, "comp_history", "org_assignments"))
+
+
 def org_unit_ties(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the org units that tie on one start day, with the salary rows that each tie affects."""
     return org.org_unit_ties(*read_tables(spark, data_dir, "comp_history", "org_assignments"))

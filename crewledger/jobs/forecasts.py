@@ -6,20 +6,22 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.functions.dates import add_months
 from crewledger.models import booked_hours, constraints, headcount, salary, win_probability
 from crewledger.models.retention import retention_curves
-from crewledger.operators.months import months_forward
-from crewledger.plans.calendars import calendars_normalized
+from crewledger.plans.calendars import working_hours
 from crewledger.plans.salary_history import cohort_history
-from crewledger.rules import DEFAULT_AS_OF, PAY_RULES, PayRules
-from crewledger.sources.schemas import HR_TABLES
-from crewledger.sources.tables import (
-    publish,
-    read_calendars,
-    read_or_empty,
-    read_table,
-    read_tables,
+from crewledger.rules import (
+    DEFAULT_AS_OF,
+    PAY_RULES,
+    PLANNING_MONTHS,
+    REGIONAL_RULES,
+    PayRules,
+    StaffRules,
 )
+from crewledger.sources.schemas import HR_TABLES
+from crewledger.sources.staffing import HOURS_COLUMNS, date_formats, read_calendars, read_sources
+from crewledger.sources.tables import publish, read_or_empty, read_table, read_tables
 from crewledger.sources.workspace import cleans_up
 
 log = logging.getLogger(__name__)
@@ -91,23 +93,43 @@ def consultant_retention(
     return retention_curves(history, rules.history_start, as_of - timedelta(days=1))
 
 
+@cleans_up
 def resource_constraint_forecast(
     spark: SparkSession,
     data_dir: str,
     *,
+    output: str | None = None,
     as_of: date = DEFAULT_AS_OF,
+    as_of_dates: Sequence[date | str] = (),
+    tight_pct: float = constraints.TIGHT_LOAD_PCT,
     placeholders: Sequence[int] = (),
+    rules: StaffRules = REGIONAL_RULES,
 ) -> DataFrame:
-    """Predict which roles and regions will run short of people in the planning months.
+    """Predict which roles and regions will run short of people, and score earlier warnings.
 
     Args:
+        as_of: The reporting day. Months that ended before it are compared with what was booked.
+        as_of_dates: The days to forecast from; by default that one and the first days of the two
+            planning windows before it.
         placeholders: The ids of accounts that hold unassigned work, beside those that the optional
             table ``account_status`` marks.
     """
-    names = ("bookings", "staff_users", "leave_records", "opportunities")
-    bookings, users, leave, sales = read_tables(spark, data_dir, *names)
-    status = read_or_empty(spark, data_dir, "account_status")
-    accounts = constraints.with_account_status(users, status, list(map(int, placeholders)))
-    calendars = calendars_normalized(read_calendars(spark, data_dir))
-    window = months_forward(as_of)
-    return constraints.resource_constraints(bookings, accounts, leave, sales, calendars, window)
+    shape = {"formats": date_formats(rules)}
+    names = ("staff_users", "leave_records", "opportunities")
+    users, leave, sales = read_sources(spark, data_dir, rules, *names)
+    status = read_or_empty(spark, data_dir, "account_status", **shape)
+    tables = constraints.PlanningTables(
+        bookings=read_table(spark, data_dir, "bookings", required=["updated_at"], **shape),
+        accounts=constraints.with_account_status(users, status, list(map(int, placeholders))),
+        leave=leave,
+        opportunities=sales,
+        history=read_or_empty(spark, data_dir, "opportunity_history", **shape),
+        hours=working_hours(read_calendars(spark, data_dir, rules, only=HOURS_COLUMNS)),
+    )
+    usual = [add_months(as_of, -2 * PLANNING_MONTHS), add_months(as_of, -PLANNING_MONTHS), as_of]
+    dates = [date.fromisoformat(str(day)) for day in as_of_dates or usual]
+    outlook = constraints.resource_constraints(tables, dates, as_of, rules, tight_pct)
+    stored = publish(outlook, output, "resource_constraint_forecast")
+    for score in sorted(constraints.backtest(stored).drop("absent").collect()):
+        log.info("as of %s: %s%% error; %d warnings right, %d false and %d missed", *score)
+    return stored

@@ -8,91 +8,131 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.operators.months import months_forward
 from crewledger.operators.profiling import content_checksum
 from crewledger.plans import leave
-from crewledger.rules import DEFAULT_AS_OF, DEFAULT_RUN_TIME
-from crewledger.sources.tables import (
-    output_table,
-    publish,
-    read_if_present,
-    read_table,
-    read_tables,
-)
+from crewledger.rules import DEFAULT_AS_OF, DEFAULT_RUN_TIME, STAFF_RULES, StaffRules
+from crewledger.sources.staffing import date_formats, read_sources
+from crewledger.sources.tables import output_table, publish, read_if_present, read_table
 from crewledger.sources.workspace import cleans_up
 
 log = logging.getLogger(__name__)
 
 
 @cleans_up
-def leave_detail(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def leave_detail(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    rules: StaffRules = STAFF_RULES,
+) -> DataFrame:
     """Publish the leave that leaders took or scheduled, and report on it by category."""
-    detail = publish(leave.leave_detail(*_leave_and_users(spark, data_dir)), output, "leave_detail")
+    records, users = _leave_and_users(spark, data_dir, rules)
+    detail = publish(leave.leave_detail(records, users, rules), output, "leave_detail")
     summary = leave.leave_by_category(detail).drop("days_used", "days_scheduled")
     for category in summary.collect():
         log.info("%s: %d records, starting from %s to %s", *category)
     return detail
 
 
-def leave_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def leave_by_category(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Total the leaders' leave records and days per category, with the first and last start."""
-    return leave.leave_by_category(leave.leave_detail(*_leave_and_users(spark, data_dir)))
+    records, users = _leave_and_users(spark, data_dir, rules)
+    return leave.leave_by_category(leave.leave_detail(records, users, rules))
 
 
 def leave_summary_forward(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Summarise the leaders' leave per person for the current month and the next three."""
-    return leave.leave_summary(*_leave_and_users(spark, data_dir), months_forward(as_of))
+    records, users = _leave_and_users(spark, data_dir, rules)
+    return leave.leave_summary(records, users, months_forward(as_of), rules)
 
 
 def leave_summary_trailing(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Summarise the leaders' leave per person for the last four months that the data reaches."""
-    records, users = _leave_and_users(spark, data_dir)
-    window = leave.trailing_window(records, users, as_of)
+    records, users = _leave_and_users(spark, data_dir, rules)
+    salts = leave.hot_identifiers(records)
+    window = leave.trailing_window(records, users, as_of, rules, salts)
     log.info("summarising leave from %s", window)
-    return leave.leave_summary(records, users, window)
+    return leave.leave_summary(records, users, window, rules, salts)
 
 
-def leave_months(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def leave_months(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
+) -> DataFrame:
     """Repeat each leader's leave record for the planning months that it touches."""
-    return leave.leave_months(*_leave_and_users(spark, data_dir), months_forward(as_of))
+    records, users = _leave_and_users(spark, data_dir, rules)
+    return leave.leave_months(records, users, months_forward(as_of), rules)
 
 
 def leave_monthly_totals(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Total the leaders' leave days and count the people away in each planning month."""
-    return leave.leave_monthly_totals(*_leave_and_users(spark, data_dir), months_forward(as_of))
+    records, users = _leave_and_users(spark, data_dir, rules)
+    return leave.leave_monthly_totals(records, users, months_forward(as_of), rules)
 
 
-def leave_prorated(spark: SparkSession, data_dir: str) -> DataFrame:
+def leave_prorated(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Split everyone's leave across months by calendar days."""
-    return leave.leave_prorated(read_table(spark, data_dir, "leave_records"))
+    return leave.leave_prorated(*read_sources(spark, data_dir, rules, "leave_records"))
 
 
 def leave_calendar_daily(
-    spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Count the people away on each day of the planning months, by office and category."""
-    records = read_table(spark, data_dir, "leave_records")
+    (records,) = read_sources(spark, data_dir, rules, "leave_records")
     return leave.leave_calendar_daily(records, months_forward(as_of))
 
 
-def leave_match_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def leave_match_audit(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Show how each leave record matches the leaders, exposing namesakes and contradictions."""
-    return leave.leave_match_audit(*read_tables(spark, data_dir, "leave_records", "staff_users"))
+    records, users = read_sources(spark, data_dir, rules, "leave_records", "staff_users")
+    return leave.leave_match_audit(records, users, rules)
 
 
-def leave_name_preview(spark: SparkSession, data_dir: str, *, names: int = 10) -> DataFrame:
+def leave_name_preview(
+    spark: SparkSession, data_dir: str, *, names: int = 10, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Preview the first names in the leave export that match a leader."""
-    records, users = read_tables(spark, data_dir, "leave_records", "staff_users")
-    return leave.leave_name_preview(records, users, names)
+    records, users = read_sources(spark, data_dir, rules, "leave_records", "staff_users")
+    return leave.leave_name_preview(records, users, names, rules)
 
 
-def bookings_during_leave(spark: SparkSession, data_dir: str) -> DataFrame:
+def bookings_during_leave(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Find the days on which a leader has hours booked while on leave."""
-    tables = read_tables(spark, data_dir, "bookings", "staff_users", "leave_records")
-    return leave.bookings_during_leave(*tables)
+    tables = read_sources(spark, data_dir, rules, "bookings", "staff_users", "leave_records")
+    return leave.bookings_during_leave(*tables, rules)
 
 
 @cleans_up
@@ -135,6 +175,8 @@ def leave_append_versioned(
     return table.read()
 
 
-def _leave_and_users(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame | None]:
-    records = read_table(spark, data_dir, "leave_records")
-    return records, read_if_present(spark, data_dir, "staff_users")
+def _leave_and_users(
+    spark: SparkSession, data_dir: str, rules: StaffRules
+) -> tuple[DataFrame, DataFrame | None]:
+    (records,) = read_sources(spark, data_dir, rules, "leave_records")
+    return records, read_if_present(spark, data_dir, "staff_users", formats=date_formats(rules))

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.operators.sampling import sample_exact
 from crewledger.plans import identity, org, staff, titles
-from crewledger.rules import TITLE_ABBREVIATIONS
+from crewledger.rules import STAFF_RULES, TITLE_ABBREVIATIONS, StaffRules
+from crewledger.sources.staffing import read_sources
 from crewledger.sources.tables import publish, read_if_present, read_table, read_tables
 from crewledger.sources.workspace import cleans_up
 
@@ -55,24 +56,39 @@ def person_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @cleans_up
-def enriched_leaders(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def enriched_leaders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    rules: StaffRules = STAFF_RULES,
+) -> DataFrame:
     """Publish the leaders with their current org units, and report how many have no department."""
-    users = read_table(spark, data_dir, "staff_users")
-    enriched = staff.enriched_leaders(users, read_if_present(spark, data_dir, "org_snapshot"))
-    stored = publish(enriched, output, "enriched_leaders")
-    log.info("%d leaders, %d of them without a department", *staff.check_enrichment(stored))
+    (users,) = read_sources(spark, data_dir, rules, "staff_users")
+    snapshot = read_if_present(spark, data_dir, "org_snapshot")
+    stored = publish(staff.enriched_leaders(users, snapshot, rules), output, "enriched_leaders")
+    counts = staff.check_enrichment(stored, rules=rules)
+    log.info("%d leaders, %d of them without a department", *counts)
     return stored
 
 
-def leader_roster(spark: SparkSession, data_dir: str) -> DataFrame:
+def leader_roster(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """List the leaders in the leave system's layout, with defaults for missing details."""
-    return staff.leader_roster(read_table(spark, data_dir, "staff_users"))
+    return staff.leader_roster(*read_sources(spark, data_dir, rules, "staff_users"), rules)
 
 
 def leader_sample(
-    spark: SparkSession, data_dir: str, *, fraction: float = 0.3, at_least: int = 20, seed: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    fraction: float = 0.3,
+    at_least: int = 20,
+    seed: int = 0,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Draw a repeatable random sample with an exact share of the leaders."""
-    leaders = staff.leaders(read_table(spark, data_dir, "staff_users"))
+    leaders = staff.leaders(*read_sources(spark, data_dir, rules, "staff_users"), rules.roles)
     names = leaders.select("id", "first_name", "last_name", "role")
     return sample_exact(names, "id", fraction, at_least, seed)

@@ -10,7 +10,9 @@ from crewledger.operators.profiling import profile_columns, table_summary
 from crewledger.operators.ranking import top_values
 from crewledger.operators.unions import stack
 from crewledger.plans import quality
-from crewledger.rules import DEFAULT_AS_OF
+from crewledger.rules import DEFAULT_AS_OF, STAFF_RULES, StaffRules
+from crewledger.sources.schemas import BOOKING_VERSION
+from crewledger.sources.staffing import read_sources
 from crewledger.sources.tables import (
     publish,
     publish_all,
@@ -60,16 +62,20 @@ def top_roles_and_leave_types(
     return stack(commonest, "field")
 
 
-def unexpected_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def unexpected_values(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Find the roles, leave types and org types that the jobs would silently drop or default."""
-    tables = read_tables(spark, data_dir, "staff_users", "leave_records", "org_assignments")
-    return quality.unexpected_values(*tables)
+    tables = read_sources(spark, data_dir, rules, "staff_users", "leave_records", "org_assignments")
+    return quality.unexpected_values(*tables, rules)
 
 
-def org_match_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+def org_match_coverage(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Count the leaders and bookings that the org snapshot leaves without a department, and why."""
-    tables = read_tables(spark, data_dir, "bookings", "staff_users", "org_snapshot")
-    return quality.org_match_coverage(*tables)
+    tables = read_sources(spark, data_dir, rules, "bookings", "staff_users", "org_snapshot")
+    return quality.org_match_coverage(*tables, rules)
 
 
 def stale_org_attributes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -103,7 +109,8 @@ def booking_validation(
     spark: SparkSession, data_dir: str, *, output: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
     """Split bookings into ``bookings_staging`` and ``bookings_quarantine``, and count outcomes."""
-    bookings, users = read_tables(spark, data_dir, "bookings", "staff_users")
+    bookings = read_table(spark, data_dir, "bookings", required=BOOKING_VERSION)
+    users = read_table(spark, data_dir, "staff_users")
     checked = quality.check_bookings(bookings, users, as_of)
     passes = F.col("outcome") == quality.ACCEPTED
     tables = {

@@ -14,7 +14,7 @@ from crewledger.plans.bookings import client_phase_month, enriched_bookings
 from crewledger.plans.leave import leave_detail, leave_summary
 from crewledger.plans.privacy import PrivacyPolicy, column_report, removal_report, sanitize
 from crewledger.plans.staff import enriched_leaders
-from crewledger.rules import DEFAULT_AS_OF, DEFAULT_RUN_TIME, PAY_RULES
+from crewledger.rules import DEFAULT_AS_OF, DEFAULT_RUN_TIME, PAY_RULES, STAFF_RULES, StaffRules
 from crewledger.session import run_concurrently, small_table
 from crewledger.sources.exports import (
     FORMATS,
@@ -24,6 +24,7 @@ from crewledger.sources.exports import (
     write_snapshot,
 )
 from crewledger.sources.schemas import HR_TABLES
+from crewledger.sources.staffing import date_formats, with_leave_dates
 from crewledger.sources.tables import (
     MissingTableError,
     list_tables,
@@ -126,23 +127,25 @@ def review_bundle_export(
     output: str | None = None,
     as_of: date = DEFAULT_AS_OF,
     run_time: datetime = DEFAULT_RUN_TIME,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Export the review tables as CSV under one timestamp, and return their manifest.
 
     A table whose input is missing is skipped with a warning.
     """
     bookings, users, snapshot, leave = (
-        read_if_present(spark, data_dir, name)
+        read_if_present(spark, data_dir, name, formats=date_formats(rules))
         for name in ("bookings", "staff_users", "org_snapshot", "leave_records")
     )
     tables = {}
     if users is not None:
-        tables["enriched_leaders"] = enriched_leaders(users, snapshot)
+        tables["enriched_leaders"] = enriched_leaders(users, snapshot, rules)
         if bookings is not None:
-            tables["enriched_bookings"] = enriched_bookings(bookings, users, snapshot)
+            tables["enriched_bookings"] = enriched_bookings(bookings, users, snapshot, rules)
     if leave is not None:
-        tables["leave_detail"] = leave_detail(leave, users)
-        tables["leave_summary_forward"] = leave_summary(leave, users, months_forward(as_of))
+        leave = with_leave_dates(leave, rules)
+        tables["leave_detail"] = leave_detail(leave, users, rules)
+        tables["leave_summary_forward"] = leave_summary(leave, users, months_forward(as_of), rules)
     for name in sorted(REVIEW_TABLES.keys() - tables.keys()):
         log.warning("skipping %s, whose input is unavailable", name)
     return export_bundle(spark, tables, REVIEW_TABLES, output_folder(spark, output), run_time)

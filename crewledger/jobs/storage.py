@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.functions.dates import add_months, month_of
+from crewledger.functions.dates import add_months, date_format, month_of
 from crewledger.functions.numbers import total
 from crewledger.operators.inference import describe_columns, with_inferred_types
 from crewledger.operators.profiling import content_size
@@ -17,8 +17,8 @@ from crewledger.session import run_concurrently, small_table
 from crewledger.sources.conforming import conform_source
 from crewledger.sources.csv_files import read_csv
 from crewledger.sources.filesystem import child, exists, list_names
-from crewledger.sources.keyed import KeyedTable, id_ranges
-from crewledger.sources.schemas import SCHEMAS, schema_of
+from crewledger.sources.keyed import KeyedTable
+from crewledger.sources.schemas import BOOKING_VERSION, SCHEMAS, schema_of
 from crewledger.sources.tables import (
     READ_ERRORS,
     MissingTableError,
@@ -56,18 +56,24 @@ def source_files_load(
     output: str | None = None,
     sources: Sequence[str] = EXPORTED_SOURCES,
     single_line: Sequence[str] = (),
+    date_formats: Sequence[str] = (),
+    unversioned_bookings: bool = False,
 ) -> DataFrame:
     """Load each source's ``<name>.csv`` export into a typed table, and report on every source.
 
     A source is ``loaded``, ``missing`` or ``failed``. The last two leave its previous table in
-    place and do not stop the others. The output folder is a data location for the other jobs.
+    place and do not stop the others. It fails if a record would be lost or a value changed, and the
+    error names the file or the columns. The output folder is a data location for the other jobs.
 
     Args:
         single_line: The sources whose cells hold no line breaks. Their files can be split.
+        date_formats: Spark patterns for the dates that are not written in ISO form.
+        unversioned_bookings: Load bookings although they lack ``booking_id`` or ``updated_at``.
     """
     if unknown := [name for name in sources if name not in SCHEMAS]:
         raise ValueError(f"no schema is declared for {', '.join(unknown)}")
-    folder = output_folder(spark, output)
+    folder, formats = output_folder(spark, output), list(map(date_format, date_formats))
+    required = () if unversioned_bookings else BOOKING_VERSION
 
     def load(name: str) -> tuple:
         path = child(data_dir, f"{name}.csv")
@@ -76,7 +82,7 @@ def source_files_load(
             return (name, "missing", 0, 0, 0)
         try:
             cells = read_csv(spark, path, quoted_line_breaks=name not in single_line)
-            stored = publish(conform_source(cells, name), folder, name)
+            stored = publish(conform_source(cells, name, required, formats=formats), folder, name)
         except READ_ERRORS as error:
             log.error("could not load %s: %s", path, error)
             return (name, "failed", 0, 0, 0)
@@ -130,7 +136,7 @@ def bookings_upsert(spark: SparkSession, data_dir: str, *, output: str | None =
     """
     schema = schema_of("bookings")
     target = child(output_folder(spark, output), "bookings_latest")
-    table = KeyedTable(spark, target, ["booking_id"], schema, id_ranges("booking_id"))
+    table = KeyedTable(spark, target, ["booking_id"], schema)
     finished = {version.label for version in table.versions.newest_first()}
     for name in list_names(spark, data_dir):
         if name in finished:

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.operators.months import months_forward
 from crewledger.plans.calendars import working_hours
-from crewledger.rules import DEFAULT_AS_OF, PAY_RULES, PayRules
+from crewledger.rules import DEFAULT_AS_OF, PAY_RULES, STAFF_RULES, PayRules, StaffRules
 from crewledger.sources.filesystem import child
-from crewledger.sources.tables import read_calendars, read_table, read_tables
+from crewledger.sources.staffing import read_calendars
+from crewledger.sources.tables import read_table, read_tables
 from crewledger.streaming import bookings, people
 from crewledger.streaming.runner import Arrivals
 
@@ -34,23 +35,34 @@ def stream_corrected_hours(
 
 
 def stream_over_allocation(
-    spark: SparkSession, data_dir: str, *, output: str, arrivals: Arrivals = Arrivals()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str,
+    arrivals: Arrivals = Arrivals(),
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Raise and clear over-allocation warnings for leaders as bookings arrive."""
     rows = arrivals.read(spark, data_dir, "bookings")
     users = read_table(spark, data_dir, "staff_users")
-    hours = working_hours(read_calendars(spark, data_dir))
-    return bookings.refresh_over_allocation(rows, users, hours, child(output, "over_allocation"))
+    hours = working_hours(read_calendars(spark, data_dir, rules))
+    target = child(output, "over_allocation")
+    return bookings.refresh_over_allocation(rows, users, hours, target, rules)
 
 
 def stream_enriched_bookings(
-    spark: SparkSession, data_dir: str, *, output: str, arrivals: Arrivals = Arrivals()
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str,
+    arrivals: Arrivals = Arrivals(),
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Append the leaders' arriving bookings to a table, with role and current org units."""
     rows = arrivals.read(spark, data_dir, "bookings")
     users, snapshot = read_tables(spark, data_dir, "staff_users", "org_snapshot")
     target = child(output, "enriched_bookings.parquet")
-    return bookings.refresh_enriched_bookings(rows, users, snapshot, target)
+    return bookings.refresh_enriched_bookings(rows, users, snapshot, target, rules)
 
 
 def stream_org_snapshot(

@@ -36,6 +36,13 @@ class _Month(NamedTuple):
     weekdays_seen: int
 
 
+class PastMonth(NamedTuple):
+    """A past month's hours per person and weekday, and the weight of that observation."""
+
+    daily_hours: float
+    weight: float
+
+
 def forecast_hours(bookings: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
     """``forecast_hours`` per active leader and planning month, from all bookings before ``cutoff``.
 
@@ -102,6 +109,16 @@ def backtest_errors(compared: DataFrame) -> Row:
     return compared.agg(*errors).first()
 
 
+def daily_hours(month: date, past: Mapping[date, PastMonth]) -> float:
+    """The hours per weekday seen at a month's time of year, drawn towards those of all months."""
+    if not past:
+        return 0.0
+    daily, weights = np.array(list(past.values())).T
+    usual = np.quantile(daily, 0.5, weights=weights, method="inverted_cdf")
+    in_season = weights / weights.max() * [day.month == month.month for day in past]
+    return float((in_season @ daily + SEASON_PRIOR * usual) / (in_season.sum() + SEASON_PRIOR))
+
+
 def _past_months(history: DataFrame, cutoff: date) -> dict[date, _Month]:
     """One entry per calendar month. A median takes one counter per whole number of hours."""
     whole_hours = F.floor("booked_hours").cast("long")
@@ -113,19 +130,15 @@ def _past_months(history: DataFrame, cutoff: date) -> dict[date, _Month]:
 
 
 def _expected_hours(month: date, past: Mapping[date, _Month]) -> float:
-    """A month's weekdays times the hours per weekday seen at that time of year.
+    """A month's weekdays times its ``daily_hours``.
 
     A past month counts by its leaders, so a few dates that are a decade off cannot bend the season.
     """
-    if not past:
-        return 0.0
-    daily = np.array([own.typical_hours / own.weekdays_seen for own in past.values()])
-    seen = np.array([own.weekdays_seen / _weekdays(day) for day, own in past.items()])
-    weights = seen * [own.leaders for own in past.values()]
-    usual = np.quantile(daily, 0.5, weights=weights, method="inverted_cdf")
-    in_season = weights / weights.max() * [day.month == month.month for day in past]
-    blended = (in_season @ daily + SEASON_PRIOR * usual) / (in_season.sum() + SEASON_PRIOR)
-    return float(_weekdays(month) * blended)
+    observed = {
+        day: PastMonth(hours / seen, leaders_seen * seen / _weekdays(day))
+        for day, (hours, leaders_seen, seen) in past.items()
+    }
+    return _weekdays(month) * daily_hours(month, observed)
 
 
 def _weekdays(month: date, before: date = date.max) -> int:

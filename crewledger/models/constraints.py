@@ -1,26 +1,61 @@
-"""Which roles and regions will run short of people."""
+"""Which roles and regions will run short of people, and how right such warnings have been.
 
-from collections.abc import Sequence
+A team's hours are forecast person by person: the weekdays on which someone is on staff, times the
+firm's hours per weekday at that time of year, times how busy they have been against the firm.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
+
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import is_true
+from crewledger.functions.columns import from_mapping, is_true
+from crewledger.functions.dates import day_start, month_number, month_of, weekdays_between
 from crewledger.functions.numbers import or_zero, percent, ratio, total
 from crewledger.functions.text import fold
-from crewledger.models.booked_hours import booking_history, forecast_from_history
-from crewledger.models.sales_demand import sales_uplift
+from crewledger.models.booked_hours import RECENCY_DECAY, PastMonth, daily_hours
+from crewledger.models.sales_demand import likely_sales, sales_outlook
 from crewledger.operators.joins import lookup
-from crewledger.operators.months import MonthWindow
-from crewledger.plans.capacity import leader_months_with_leave
+from crewledger.operators.months import MonthWindow, days_in_month, months_forward
+from crewledger.operators.skew import salts_for
+from crewledger.operators.unions import union_all
+from crewledger.plans.calendars import day_hours, with_working_hours
+from crewledger.plans.leave import prorated_by_month
 from crewledger.plans.staff import leaders, people
-from crewledger.rules import PAID_HOURS_PER_YEAR
+from crewledger.rules import StaffRules
+from crewledger.session import run_concurrently
+from crewledger.sources.workspace import materialize
 
 # A team loaded beyond this percentage has no room for surprises.
-TIGHT_LOAD_PCT = 90
+TIGHT_LOAD_PCT = 80.0
+# A newcomer is taken to be as busy as the firm, with the weight of this many hours of history.
+NEWCOMER_HOURS = 40
+# The firm's growth is trusted for about this many years.
+TREND_FADE_YEARS = 5
 UNASSIGNED = "Unassigned"
 
 
+@dataclass(frozen=True)
+class PlanningTables:
+    """What a forecast is made from.
+
+    Attributes:
+        accounts: The users ``with_account_status``.
+        history: The statements of the opportunities' probabilities.
+        hours: The result of ``calendars.working_hours``.
+    """
+
+    bookings: DataFrame
+    accounts: DataFrame
+    leave: DataFrame
+    opportunities: DataFrame
+    history: DataFrame
+    hours: DataFrame
+
+
 def with_account_status(
     users: DataFrame, status: DataFrame, placeholders: Sequence[int] = ()
 ) -> DataFrame:
@@ -32,80 +67,175 @@ def with_account_status(
 
 
 def resource_constraints(
-    bookings: DataFrame,
-    accounts: DataFrame,
-    leave: DataFrame,
-    opportunities: DataFrame,
-    calendars: DataFrame,
-    window: MonthWindow,
+    tables: PlanningTables,
+    as_of_dates: Sequence[date],
+    today: date,
+    rules: StaffRules,
+    tight_pct: float = TIGHT_LOAD_PCT,
 ) -> DataFrame:
-    """Supply against demand for each sales region, role and month.
-
-    Supply is the working hours of the active leaders less their leave. Demand is their forecast
-    hours, never less than what is already committed, raised by the ``sales_uplift`` of the region.
-    ``status`` is ``short``, ``short_with_sales`` if only those tip it, ``tight`` or ``ok``.
-
-    A placeholder account is nobody's colleague. Its hours are shown apart, under the role and
-    status ``Unassigned``, with the people that it would take to staff them.
+    """Supply against forecast hours per role, region and planning month, as seen on each date.
 
-    Args:
-        accounts: The users ``with_account_status``.
-        calendars: The result of ``calendars_normalized``.
+    A forecast sees only the bookings saved, the leave loaded and the probabilities stated before
+    its date. It is never less than what was already booked, and ``sales_hours`` is the part of the
+    rest that hangs on open deals. Supply is the working hours of the people on staff less their
+    leave. ``status`` is ``short``, ``tight`` or ``ok``; the months that had ended by ``today`` also
+    get their actual hours and status. Placeholder accounts make up the region ``Unassigned``.
     """
-    history = booking_history(bookings, accounts, window.first_day)
-    staff = people(leaders(accounts)).filter(~F.col("is_placeholder"))
-    uplift = sales_uplift(lookup(history, staff, ["user_id"], "inner"), opportunities, window)
-    forecast = forecast_from_history(history, window.first_day, window.length)
-    months = leader_months_with_leave(bookings, accounts, leave, calendars, window)
-    teams = _team_outlook(lookup(months, forecast, ["user_id", "month"]))
-
-    supply = F.col("available_hours") - F.col("leave_hours")
-    demand = F.col("forecast_hours") + F.col("extra_sales_hours")
-    shortfall = F.greatest(demand - supply, F.lit(0.0))
-    per_person = F.coalesce(ratio("available_hours", "leaders"), F.lit(PAID_HOURS_PER_YEAR / 12))
-    status = (
-        F.when(F.col("role") == UNASSIGNED, UNASSIGNED.lower())
-        .when(F.col("forecast_hours") > supply, "short")
-        .when(demand > supply, "short_with_sales")
-        .when(demand * 100 > supply * TIGHT_LOAD_PCT, "tight")
-        .otherwise("ok")
+    dates = sorted(set(as_of_dates))
+    saved = (F.sum(F.when(F.col("updated_at") < day_start(day), F.col("total_hours"))) for day in dates)
+    monthly = (
+        tables.bookings.dropna(subset=["user_id", "booking_date"])
+        .groupBy("user_id", month_of("booking_date").alias("month"))
+        .agg(F.sum("total_hours").alias("actual"), F.array(*saved).alias("known"))
     )
-    return (
-        teams.join(F.broadcast(uplift), ["sales_region", "month"], "left")
-        .withColumn("extra_sales_hours", F.col("forecast_hours") * or_zero("uplift"))
-        .select(
-            F.col("sales_region").alias("region"),
-            *teams.columns[1:],
-            "extra_sales_hours",
-            percent(demand, supply).alias("load_pct"),
-            shortfall.alias("shortfall_hours"),
-            ratio(shortfall, per_person).alias("people_short"),
-            status.alias("status"),
-        )
+    monthly = materialize(monthly, "monthly-hours")
+    accounts = materialize(people(leaders(tables.accounts, rules.roles), rules), "accounts")
+
+    def outlook(as_of: date) -> DataFrame:
+        seen = monthly.withColumn("known", F.col("known")[dates.index(as_of)])
+        return _team_outlook(tables, accounts, seen, as_of, rules).withColumn("as_of", F.lit(as_of))
+
+    def status(hours: Column) -> Column:
+        supply = F.col("supply_hours")
+        is_tight = hours * 100 > supply * tight_pct
+        return F.when(hours > supply, "short").when(is_tight, "tight").when(~is_tight, "ok")
+
+    actual = F.when(F.last_day("month") < today, F.col("actual"))
+    return union_all(run_concurrently(monthly.sparkSession, outlook, dates)).select(
+        *("as_of", "month", "role", "region", "people"),
+        *("supply_hours", "forecast_hours", "sales_hours"),
+        status(F.col("forecast_hours")).alias("status"),
+        actual.alias("actual_hours"),
+        status(actual).alias("actual_status"),
     )
 
 
-def _team_outlook(months: DataFrame) -> DataFrame:
-    """Total the accounts with recent or coming bookings; the others are dormant.
+def backtest(outlook: DataFrame) -> DataFrame:
+    """Per ``as_of``, over the ended months of teams with people: the error and the warnings.
 
-    Someone who has left supplies nothing, but the hours still booked on them remain to be worked.
+    ``error_pct`` is the absolute errors as a percentage of the actual hours. A warning is any
+    status but ``ok``; it was ``right`` or ``false``, or else ``missed`` or rightly ``absent``.
     """
-    has_left = is_true(F.col("termination_date") < F.col("month"))
-    supplies = ~has_left & ~F.col("is_placeholder")
-    available = F.coalesce("available_hours", F.lit(PAID_HOURS_PER_YEAR / 12))
-    expected = F.when(~has_left, F.col("forecast_hours"))
-    hours = {
-        "available": F.when(supplies, available),
-        "leave": F.when(supplies, F.least("leave_hours", available)),
-        "committed": F.col("booked_hours"),
-        "forecast": F.greatest(expected, F.col("booked_hours").cast("double")),
-    }
-    role = F.when(F.col("is_placeholder"), UNASSIGNED).otherwise(F.col("role")).alias("role")
+    warned, needed = F.col("status") != "ok", F.col("actual_status") != "ok"
+    error = F.abs(F.col("forecast_hours") - F.col("actual_hours"))
     return (
-        months.filter(expected.isNotNull() | (F.col("booked_hours") > 0))
-        .groupBy("sales_region", role, "month")
+        outlook.filter(F.col("actual_hours").isNotNull() & (F.col("people") > 0))
+        .groupBy("as_of")
         .agg(
-            F.count_if(supplies).alias("leaders"),
-            *(total(own, "double").alias(f"{kind}_hours") for kind, own in hours.items()),
+            percent(F.sum(error), F.sum("actual_hours")).alias("error_pct"),
+            F.count_if(warned & needed).alias("right"),
+            F.count_if(warned & ~needed).alias("false"),
+            F.count_if(~warned & needed).alias("missed"),
+            F.count_if(~warned & ~needed).alias("absent"),
         )
     )
+
+
+def _team_outlook(
+    tables: PlanningTables, accounts: DataFrame, monthly: DataFrame, as_of: date, rules: StaffRules
+) -> DataFrame:
+    window = months_forward(as_of)
+    past = _past_months(accounts, monthly, window)
+    firm = _firm_months(past)
+    planned = lookup(accounts, _levels(past, firm, window), ["user_id"])
+    planned = lookup(window.repeat(planned), monthly, ["user_id", "month"])
+    planned = with_working_hours(_with_leave_days(planned, accounts, tables, as_of), tables.hours)
+
+    rates = {month: _daily_rate(month, firm) for month in window.months}
+    level = F.coalesce("level", (~F.col("is_placeholder")).cast("double"))
+    committed = F.greatest(F.col("known").cast("double"), F.lit(0.0))
+    usual = F.greatest(level * _staff_weekdays() * from_mapping("month", rates), committed)
+    supply = or_zero("available_hours") - day_hours(rules) * or_zero("leave_days")
+    region = F.when(F.col("is_placeholder"), UNASSIGNED).otherwise(F.col("region"))
+    teams = planned.groupBy("month", "role", region.alias("team_region")).agg(
+        F.count_if(_is_on_staff()).alias("people"),
+        total(F.when(_is_on_staff(), supply), "double").alias("supply_hours"),
+        F.sum(usual).alias("usual"),
+        F.sum(committed).alias("committed"),
+        total("actual").alias("actual"),
+    )
+
+    sales = likely_sales(tables.opportunities, tables.history, as_of, rules)
+    outlook = sales_outlook(_loads(past, "region", "month"), sales, window)
+    unbooked = F.greatest(F.col("forecast_hours") - F.col("committed"), F.lit(0.0))
+    return (
+        teams.withColumnRenamed("team_region", "region")
+        .join(F.broadcast(outlook), ["region", "month"], "left")
+        .withColumn("forecast_hours", F.col("usual") * (1 + or_zero("uplift")))
+        .withColumn("sales_hours", unbooked * or_zero("open_share"))
+    )
+
+
+def _with_leave_days(
+    planned: DataFrame, accounts: DataFrame, tables: PlanningTables, as_of: date
+) -> DataFrame:
+    window, on = months_forward(as_of), ["full_name", "month"]
+    loaded = tables.leave.filter(F.col("batch_last_run") < day_start(as_of))
+    days = F.sum(or_zero("days_used") + or_zero("days_scheduled")).alias("leave_days")
+    away = prorated_by_month(loaded, window).groupBy(*on).agg(days)
+    return lookup(planned, away, on, salts=salts_for(window.repeat(accounts), on))
+
+
+def _is_on_staff() -> Column:
+    first_day = F.col("month")
+    is_absent = (F.col("hire_date") > first_day) | (F.col("termination_date") < first_day)
+    return ~F.col("is_placeholder") & ~is_true(is_absent)
+
+
+def _staff_weekdays() -> Column:
+    """The weekdays of a row's month between the person's hire and their last day."""
+    return F.greatest(weekdays_between(*days_in_month("hire_date", "termination_date")), F.lit(0))
+
+
+def _past_months(accounts: DataFrame, monthly: DataFrame, window: MonthWindow) -> DataFrame:
+    """Every account in every earlier month in which anybody is known to have booked hours."""
+    earlier = monthly.filter(F.col("known").isNotNull() & (F.col("month") < window.first_day))
+    months = F.lit(earlier.agg(F.collect_set("month")).first()[0]).cast("array<date>")
+    every = lookup(accounts.withColumn("month", F.explode(months)), earlier, ["user_id", "month"])
+    kept = ("user_id", "month", "region", "is_placeholder", "known")
+    return materialize(every.select(*kept, _staff_weekdays().alias("weekdays")), "past-months")
+
+
+def _loads(past: DataFrame, *by: str) -> DataFrame:
+    """The ``load`` in hours per person and weekday, and the ``leaders`` with bookings behind it."""
+    load = F.greatest(ratio(F.sum("known"), F.sum("weekdays")), F.lit(0.0)).alias("load")
+    staff = past.filter(~F.col("is_placeholder"))
+    return staff.groupBy(*by).agg(load, F.count("known").alias("leaders"))
+
+
+def _firm_months(past: DataFrame) -> dict[date, PastMonth]:
+    loads = _loads(past, "month").filter(F.col("load") > 0).collect()
+    return {month: PastMonth(load, float(count)) for month, load, count in sorted(loads)}
+
+
+def _levels(past: DataFrame, firm: Mapping[date, PastMonth], window: MonthWindow) -> DataFrame:
+    """Each account's ``level``: its hours against the firm's average on the same weekdays."""
+    age = month_number(F.lit(window.first_day)) - month_number("month")
+    weight = F.pow(F.lit(RECENCY_DECAY), age)
+    rates = {month: own.daily_hours for month, own in firm.items()}
+    average = F.col("weekdays") * from_mapping("month", rates, "double")
+    prior = F.when(F.col("is_placeholder"), 0).otherwise(NEWCOMER_HOURS)
+    level = ratio(*(total(weight * hours, "double") + prior for hours in (F.col("known"), average)))
+    levels = past.groupBy("user_id", "is_placeholder").agg(F.round(level, 9).alias("level"))
+    return levels.drop("is_placeholder")
+
+
+def _daily_rate(month: date, firm: Mapping[date, PastMonth]) -> float:
+    """``daily_hours``, with each past month first grown by the firm's median change per year."""
+    by_year = {(day.year, day.month): own for day, own in firm.items()}
+    pairs = [(by_year.get((day.year - 1, day.month)), own) for day, own in firm.items()]
+    changes = [
+        (later.daily_hours / earlier.daily_hours, min(earlier.weight, later.weight))
+        for earlier, later in pairs
+        if earlier
+    ]
+    # No growth has the say of one full month, so that a few stray dates cannot set the trend.
+    factors, weights = zip((1.0, max((own.weight for own in firm.values()), default=1.0)), *changes)
+    growth = np.quantile(factors, 0.5, weights=weights, method="inverted_cdf")
+
+    def grown(day: date, own: PastMonth) -> PastMonth:
+        # The trend fades with distance, so a date that is centuries off stays finite.
+        years = TREND_FADE_YEARS * np.tanh((month - day).days / 365.25 / TREND_FADE_YEARS)
+        return own._replace(daily_hours=own.daily_hours * growth**years)
+
+    return daily_hours(month, {day: grown(day, own) for day, own in firm.items()})

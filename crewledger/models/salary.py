@@ -7,6 +7,7 @@ import math
 from collections.abc import Mapping, Sequence
 from datetime import date
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
@@ -24,8 +25,10 @@ PEER_GROUPS = (("level", "step"), ("level",), ("job_title",))
 CIRCUMSTANCES = ("employee_type", "office_location")
 # A median of fewer rows than this is not trusted.
 MIN_ROWS = 3
-# The years' premium is carried into unseen years at its growth over this many last years.
-TREND_YEARS = 4
+# In the trend of the years' premium, each year counts this much as the one after it.
+TREND_RECENCY = 0.7
+# Each unseen year grows by this share of the growth of the year before it.
+TREND_DAMPING = 0.85
 # What is expected when there is nothing at all to learn from.
 FALLBACK_SALARY = 100_000.0
 
@@ -75,6 +78,16 @@ def held_out_error(scored: DataFrame) -> Row:
     )
 
 
+def yearly_growth(by_year: Mapping[int, float]) -> float:
+    """The least-squares slope of a value over all of its years, of which later ones count more."""
+    years, values = np.array(list(by_year.items())).T
+    weights = TREND_RECENCY ** (years.max() - years)
+    apart = years - np.average(years, weights=weights)
+    spread = weights @ apart**2
+    rise = weights @ (apart * (values - np.average(values, weights=weights)))
+    return float(rise / spread) if spread else 0.0
+
+
 def _common_values(counts: DataFrame, by: Sequence[str]) -> dict[int, int]:
     """Salts for attributes that take only a few values, each of which is thus a hot key."""
     return salts_for(counts, by, F.col("count"))
@@ -99,11 +112,11 @@ def _year_premium(premiums: DataFrame) -> Column:
     by_year = dict(sorted(premiums.select("year", "share").dropna().collect()))
     if not by_year:
         return F.lit(0.0)
-    years = list(by_year)
-    since, last = years[-TREND_YEARS:][0], years[-1]
-    growth = (by_year[last] - by_year[since]) / max(last - since, 1)
-    years_on = F.least(F.col("year") - last, F.lit(TREND_YEARS))
-    projected = F.when(years_on > 0, by_year[last] + growth * years_on).otherwise(by_year[years[0]])
+    first, last = min(by_year), max(by_year)
+    years_on = F.col("year") - last
+    damped = (1 - F.pow(F.lit(TREND_DAMPING), years_on)) / (1 - TREND_DAMPING)
+    ahead = by_year[last] + yearly_growth(by_year) * damped
+    projected = F.when(years_on > 0, ahead).otherwise(by_year[first])
     return F.coalesce(from_mapping("year", by_year, "double"), projected)
 
 

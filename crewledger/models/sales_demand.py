@@ -1,84 +1,99 @@
-"""How much more work than usual the sales pipeline is likely to bring.
+"""How much of the coming work depends on sales that are still open.
 
-Both steps from a deal to an hour are learned from the past. Stated probabilities are scaled until
-the open pipeline yields the share that decided deals did, and sales count only as far as the
-leaders' hours have followed them before.
+Both steps from a deal to an hour are learned from what was known at the time. A stated probability
+counts for as much as engagements rated so have really been won, and sales raise a forecast only as
+far as the leaders' hours have followed them before.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import from_mapping
 from crewledger.functions.dates import month_number, month_of
 from crewledger.functions.numbers import or_zero, ratio, total
+from crewledger.functions.text import fold
 from crewledger.models.booked_hours import RECENCY_DECAY
+from crewledger.operators.joins import lookup
 from crewledger.operators.months import MonthWindow
 from crewledger.operators.unions import union_all
-from crewledger.plans.opportunities import is_open, sales_region
+from crewledger.plans.opportunities import is_open
+from crewledger.plans.sales_history import ratings, stated_probabilities, statements
+from crewledger.rules import StaffRules
+
+# A stated probability is believed as much as this many decided engagements.
+STATED_WEIGHT = 20
+
+
+def likely_sales(
+    opportunities: DataFrame, history: DataFrame, as_of: date, rules: StaffRules
+) -> DataFrame:
+    """Per known ``region`` and ``month``: the amounts ``won``, and ``likely`` from open deals.
+
+    Only what was stated before ``as_of`` is used, never the opportunities' own probability.
+    """
+    wins, losses = (F.count_if(F.col("final") == outcome) for outcome in (100, 0))
+    believed = STATED_WEIGHT * F.col("probability").cast("double") / 100
+    chance = (wins + believed) / (wins + losses + STATED_WEIGHT)
+    rated = ratings(statements(history, as_of)).filter(is_open())
+    # There are fewer than 10,000 open probabilities with two decimals.
+    chances = F.broadcast(rated.groupBy("probability").agg(chance.alias("chance")))
+
+    region = from_mapping(fold("region"), {name.upper(): name for name in rules.calendars})
+    scheduled = (
+        opportunities.filter(F.col("schedule_amount") > 0)
+        .groupBy("engagement_name", region.alias("region"), month_of("schedule_month").alias("month"))
+        .agg(F.sum("schedule_amount").alias("amount"))
+    )
+    return (
+        lookup(scheduled.dropna(), stated_probabilities(history, as_of), ["engagement_name"], "inner")
+        .join(chances, "probability", "left")
+        .groupBy("region", "month")
+        .agg(
+            total(F.when(F.col("probability") == 100, F.col("amount")), "double").alias("won"),
+            total(F.col("amount") * F.col("chance"), "double").alias("likely"),
+        )
+    )
 
 
-def sales_uplift(worked: DataFrame, opportunities: DataFrame, window: MonthWindow) -> DataFrame:
-    """Per ``sales_region`` and ``month`` of the window, the share ``uplift`` to add to its hours.
+def sales_outlook(worked: DataFrame, sales: DataFrame, window: MonthWindow) -> DataFrame:
+    """Per ``region`` and ``month`` of the window: its ``uplift`` and its ``open_share``.
 
-    A forecast of hours already assumes a usual month's sales, so only what is likely beyond those
-    adds anything. All history counts, each month by its leaders and its age. The windows here see
-    one row per region and month.
+    A forecast of hours already assumes a usual month's sales, so the uplift is the share of hours
+    that sales beyond those add. The open share is the part of the month's expected sales that has
+    yet to be won. The windows here see one row per region and month.
 
     Args:
-        worked: The ``booked_hours`` of each leader and past month, with their ``sales_region``.
+        worked: The ``load`` and the ``leaders`` with bookings, per region and past month.
+        sales: The ``likely_sales``.
     """
-    firm, region = Window.partitionBy(F.lit(0)), Window.partitionBy("sales_region")
-    is_past, is_planned = F.col("month") < window.first_day, window.contains("month")
+    firm, region = Window.partitionBy(F.lit(0)), Window.partitionBy("region")
     age = month_number(F.lit(window.first_day)) - month_number("month")
-    weight = F.when(is_past, F.col("leaders") * F.pow(F.lit(RECENCY_DECAY), age))
-
-    def firm_share(part: Column, whole: Column, among: Column) -> Column:
-        return ratio(F.sum(F.when(among, part)).over(firm), F.sum(F.when(among, whole)).over(firm))
+    weight = F.when(age > 0, F.col("leaders") * F.pow(F.lit(RECENCY_DECAY), age))
 
     def above_usual(amount: Column, past: Column) -> Column:
         usual = ratio(F.sum(weight * past).over(region), F.sum(weight).over(region))
         return F.round(ratio(amount, usual) - 1, 9)
 
-    won, load = F.col("won"), ratio("hours", "leaders")
-    win_rate = firm_share(won, won + F.col("lost"), is_past)
-    stated_rate = firm_share(F.col("open_weighted"), F.col("open"), is_planned)
-    likely = won + F.col("open_weighted") * F.coalesce(ratio(win_rate, stated_rate), F.lit(1.0))
-    swings = _monthly_totals(worked, opportunities).withColumns(
+    won, load, expected = F.col("won"), F.col("load"), F.col("won") + F.col("likely")
+    totals = (total(name, "double").alias(name) for name in ("leaders", "load", "won", "likely"))
+    monthly = union_all([worked, sales]).groupBy("region", "month").agg(*totals)
+    swings = monthly.withColumns(
         {
             "sales_swing": above_usual(won, won),
             "load_swing": above_usual(load, load),
-            "likely_swing": above_usual(likely, won),
+            "expected_swing": above_usual(expected, won),
         }
     )
 
     # The weighted least-squares slope of load on sales, kept between none and proportional.
-    sales = F.col("sales_swing")
-    slope = firm_share(weight * sales * F.col("load_swing"), weight * sales * sales, is_past)
-    response = F.least(F.greatest(or_zero(slope), F.lit(0.0)), F.lit(1.0))
-    uplift = response * F.greatest("likely_swing", F.lit(0.0))
-    return swings.select("sales_region", "month", uplift.alias("uplift")).filter(is_planned)
-
-
-def _monthly_totals(worked: DataFrame, opportunities: DataFrame) -> DataFrame:
-    amount, probability = F.col("schedule_amount"), F.col("probability")
-    deals = opportunities.select(
-        sales_region().alias("sales_region"),
-        month_of("schedule_month").alias("month"),
-        amount,
-        probability,
-    )
-    amounts = {
-        "won": F.when(probability == 100, amount),
-        "lost": F.when(probability == 0, amount),
-        "open": F.when(is_open(), amount),
-        "open_weighted": F.when(is_open(), amount * probability / 100),
-        "hours": F.col("booked_hours"),
-    }
-    return (
-        union_all([deals, worked.select("sales_region", "month", "booked_hours")])
-        .dropna(subset=["sales_region", "month"])
-        .groupBy("sales_region", "month")
-        .agg(
-            F.count("booked_hours").alias("leaders"),
-            *(total(own, "double").alias(name) for name, own in amounts.items()),
-        )
-    )
+    swing = F.col("sales_swing")
+    moments = (F.sum(weight * swing * other).over(firm) for other in (F.col("load_swing"), swing))
+    response = F.least(F.greatest(or_zero(ratio(*moments)), F.lit(0.0)), F.lit(1.0))
+    return swings.select(
+        "region",
+        "month",
+        (response * F.greatest("expected_swing", F.lit(0.0))).alias("uplift"),
+        ratio("likely", expected).alias("open_share"),
+    ).filter(window.contains("month"))

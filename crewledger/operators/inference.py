@@ -1,17 +1,19 @@
 """Finding the type of each text column from all of its cells."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, NumericType, StringType, StructField
 
 from crewledger.functions.columns import header
-from crewledger.functions.dates import ISO, parse_date
+from crewledger.functions.dates import ISO, parse_date, parse_timestamp
+
+log = logging.getLogger(__name__)
 
 _INTEGER = r"[+-]?\d+"
 _DECIMAL = r"[+-]?(\d+\.?\d*|\.\d+)"
 _NUMBER = rf"{_DECIMAL}([eE][+-]?\d+)?"
-_WALL_CLOCK = rf"{ISO.shape}[T ]\d\d:\d\d(:\d\d(\.\d+)?)?"
-_ZONE = r"(Z|[+-]\d\d:\d\d)"
 _DECIMAL_DIGITS = 38
 
 
@@ -19,11 +21,16 @@ def with_inferred_types(cells: DataFrame) -> DataFrame:
     """Give each text column the first type that fits all of its non-null cells, in one pass.
 
     The order is 64-bit integer, exact decimal, floating point, ISO date and ISO timestamp, where a
-    stated zone is converted to UTC. Anything else stays text, and so does a padded number.
+    stated zone is converted to UTC. Anything else stays text, and so does a padded number. So do
+    numbers with more digits than any type keeps, with a warning.
     """
     evidence = cells.agg(*(_evidence(header(name)) for name in cells.columns)).first()
-    typed = (_typed(header(name), found) for name, found in zip(cells.columns, evidence))
-    return cells.select(*typed).toDF(*cells.columns)
+    readings = (_typed(header(name), found) for name, found in zip(cells.columns, evidence))
+    typed = cells.select(*readings).toDF(*cells.columns)
+    for (name, kind), found in zip(typed.dtypes, evidence):
+        if kind == "string" and found.numbers == found.filled > 0:
+            log.warning("%s stays text, since no numeric type would keep all of its digits", name)
+    return typed
 
 
 def describe_columns(rows: DataFrame) -> DataFrame:
@@ -38,21 +45,31 @@ def _readings(cell: Column) -> dict[str, Column]:
     def shaped(pattern: str) -> Column:
         return F.when(cell.rlike(rf"\A{pattern}\z"), cell)
 
-    instant = F.unix_micros(shaped(_WALL_CLOCK + _ZONE).try_cast("timestamp_ltz"))
-    in_utc = F.timestamp_add("MICROSECOND", instant, F.lit("1970-01-01").cast("timestamp_ntz"))
+    double = shaped(_NUMBER).try_cast("double")
     return {
         "integer": shaped(_INTEGER).try_cast("long"),
         "decimal": shaped(_DECIMAL),
-        "double": shaped(_NUMBER).try_cast("double"),
+        "double": F.when(double.isNotNull() & _keeps_digits(cell, double), double),
         "date": parse_date(cell, [ISO]),
-        "timestamp": F.coalesce(shaped(_WALL_CLOCK).try_cast("timestamp_ntz"), in_utc),
+        "timestamp": parse_timestamp(cell),
     }
 
 
+def _keeps_digits(text: Column, double: Column) -> Column:
+    """Whether the double gives the text's significant digits when it is rounded to as many."""
+
+    def digits(number: Column) -> Column:
+        return F.btrim(F.regexp_replace(number, r"[eE].*|\D", ""), F.lit("0"))
+
+    layout = F.format_string("%%.%de", F.greatest(F.length(digits(text)) - 1, F.lit(0)))
+    return digits(F.printf(layout, double)) == digits(text)
+
+
 def _evidence(cell: Column) -> Column:
     before_point = F.length(F.substring_index(cell, ".", 1))
     return F.struct(
         F.count(cell).alias("filled"),
+        F.count_if(cell.rlike(rf"\A{_NUMBER}\z")).alias("numbers"),
         F.max(before_point).alias("whole_digits"),
         F.greatest(F.max(F.length(cell) - before_point - 1), F.lit(0)).alias("scale"),
         *(F.count(reading).alias(kind) for kind, reading in _readings(cell).items()),

@@ -9,6 +9,7 @@ This is not an as-of join: when a short stay ends, an older open one takes over
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,8 +17,11 @@ from pyspark.sql import functions as F
 from crewledger.functions.columns import ColumnOrName, as_column, is_true
 from crewledger.functions.dates import day_after
 from crewledger.functions.numbers import or_zero
+from crewledger.operators.joins import fan_out, lookup
 from crewledger.operators.pages import Pages, paginate
+from crewledger.operators.skew import salts_for
 from crewledger.operators.sweep import day_before_next, sweep_intervals
+from crewledger.sources.workspace import materialize
 
 # The array of what covers a day, which ``winner`` and ``cover_count`` read.
 COVER = "cover"
@@ -33,22 +37,17 @@ def interval_pages(
     Args:
         kinds: Payload columns whose values each have a ``winner`` of their own.
     """
-    payload = [column for column in intervals.columns if column not in (*by, "start", "row_id")]
-    interval = F.struct("start", "row_id", *payload)
-
-    def entry(first: str, last: str, count: Column, best: Column) -> Column:
-        bounds = [F.col(first).alias("first"), F.col(last).alias("last")]
-        return F.struct(*bounds, count.cast("long").alias("count"), best.alias("interval"))
+    interval = _interval(intervals, by)
 
     def condense(rows: DataFrame) -> DataFrame:
         periods = sweep_intervals(rows.withColumn("best", interval), [*by, *kinds])
-        summary = entry("valid_from", "valid_to", F.col("count"), F.col("best"))
+        summary = _entry("valid_from", "valid_to", F.col("count"), F.col("best"))
         return periods.withColumn("entry", summary)
 
     start, end = F.col("start"), F.col("end")
     usable = intervals.dropna(subset=[*by, "start"]).filter(end.isNull() | (end >= start))
     days = (start, F.coalesce(day_after(end), start))
-    return paginate(usable, by, name, entry("start", "end", F.lit(1), interval), days, condense)
+    return paginate(usable, by, name, _entry("start", "end", F.lit(1), interval), days, condense)
 
 
 def covering(page: str, at: str) -> Column:
@@ -66,16 +65,22 @@ def interval_lookup(
     kinds: Sequence[str] = (),
     facts: DataFrame | None = None,
     base: DataFrame | None = None,
+    ties: str = "one",
 ) -> DataFrame:
-    """Add the ``cover`` of each row's key on its day ``at``. Rows are never multiplied or dropped.
+    """Add the ``cover`` of each row's key on its day ``at``. No row is ever dropped.
 
     Args:
         facts: A table with one row per key whose columns are added by the same join.
         base: The rows before any costly step, on which to count the hot keys instead.
+        ties: With ``"all"``, a row is repeated for every covering interval that has the latest
+            start of its kind, and its cover holds just that interval.
     """
+    if ties not in ("one", "all"):
+        raise ValueError(f"ties must be 'one' or 'all', not {ties!r}")
     pages = interval_pages(intervals, by, kinds=kinds)
     attached = pages.attach(left, at, facts, base)
-    return attached.withColumn(COVER, covering(pages.name, at)).drop(pages.name)
+    covered = attached.withColumn(COVER, covering(pages.name, at)).drop(pages.name)
+    return covered if ties == "one" else _repeat_for_ties(covered, intervals, by, at, kinds)
 
 
 def interval_periods(
@@ -149,5 +154,53 @@ def censor_at(rows: DataFrame, start: str, end: str, cutoff: str) -> DataFrame:
     return kept.withColumn(end, F.least(end, F.date_sub(cutoff, 1)))
 
 
+def _repeat_for_ties(
+    covered: DataFrame, intervals: DataFrame, by: Sequence[str], at: str, kinds: Sequence[str]
+) -> DataFrame:
+    """Fetch the intervals that tie with each winner, which a hot key's condensed pages lack.
+
+    They are those with the winner's start that have not ended yet. One start has at most a calendar
+    of distinct ends, so a row picks its ends from a short list and then meets only its own results.
+    """
+
+    def start_of(interval: Column) -> Column:
+        return F.struct(*(interval[name].alias(name) for name in (*kinds, "start")))
+
+    def is_beaten(interval: Column) -> Column:
+        def beats(other: Column) -> Column:
+            moved = other.withField("start", interval["start"])
+            return (other["start"] > interval["start"]) & (start_of(moved) == start_of(interval))
+
+        return F.exists(candidates, beats)
+
+    interval, candidates = _interval(intervals, by), F.col(COVER)["interval"]
+    tied = intervals.dropna(subset=[*by, "start"]).select(
+        *by,
+        start_of(interval).alias("_start"),
+        F.coalesce("end", F.lit(date.max)).alias("_end"),
+        F.array(_entry("start", "end", F.lit(1), interval)).alias(COVER),
+    )
+    covered, tied = materialize(covered, "covered"), materialize(tied, "tied")
+    ends = tied.groupBy(*by, "_start").agg(F.collect_set("_end").alias("_ends"))
+
+    starts = F.array_distinct(F.transform(F.filter(candidates, lambda it: ~is_beaten(it)), start_of))
+    asking = covered.withColumn("_start", F.explode(starts)).drop(COVER)
+    asking = lookup(asking, ends, [*by, "_start"], "inner", salts=salts_for(asking, [*by, "_start"]))
+    open_ends = F.explode(F.filter("_ends", lambda end: end >= F.col(at)))
+    asking = materialize(asking.withColumn("_end", open_ends).drop("_ends"), "asking")
+    repeated = fan_out(asking, tied, [*by, "_start", "_end"]).drop("_start", "_end")
+    return covered.filter(F.get(COVER, 0).isNull()).unionByName(repeated)
+
+
+def _interval(intervals: DataFrame, by: Sequence[str]) -> Column:
+    payload = [column for column in intervals.columns if column not in (*by, "start", "row_id")]
+    return F.struct("start", "row_id", *payload)
+
+
+def _entry(first: str, last: str, count: Column, best: Column) -> Column:
+    bounds = [F.col(first).alias("first"), F.col(last).alias("last")]
+    return F.struct(*bounds, count.cast("long").alias("count"), best.alias("interval"))
+
+
 def _having(structs: Column, field: str, value: str) -> Column:
     return F.filter(structs, lambda it: it[field] == value)

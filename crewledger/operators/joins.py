@@ -85,13 +85,22 @@ def flag_known_key(
     return lookup(rows, known, on, salts=salts).withColumn(flag, is_true(F.col(flag)))
 
 
-def semi_join_any(rows: DataFrame, keys: DataFrame, on_any: Sequence[str]) -> DataFrame:
+def salts_for_any(rows: DataFrame, on_any: Sequence[str]) -> dict[int, int]:
+    """``salts_for`` the hot values of several columns of one type, counted together in one pass."""
+    return salts_for(rows.select(F.explode(F.array(*on_any)).alias("value")), ["value"])
+
+
+def semi_join_any(
+    rows: DataFrame, keys: DataFrame, on_any: Sequence[str], salts: Mapping[int, int] | None = None
+) -> DataFrame:
     """Keep a row, once, if any of the columns ``on_any`` has a value that ``keys`` has there too.
 
     An ``OR`` in the join condition would compare all pairs, so each column gets an equality join.
-    The columns must be of one type, as their hot values are counted together, in one pass.
+
+    Args:
+        salts: The ``salts_for_any``, if they are known or cheaper to count on an earlier table.
     """
-    salts = salts_for(rows.select(F.explode(F.array(*on_any)).alias("value")), ["value"])
+    salts = salts_for_any(rows, on_any) if salts is None else salts
     flags = {column: f"_known_{column}" for column in on_any}
     flagged = rows
     for column, flag in flags.items():

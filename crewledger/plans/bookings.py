@@ -24,7 +24,7 @@ from crewledger.operators.skew import salts_for
 from crewledger.plans.org import stays
 from crewledger.plans.salaries import EFFECTIVE, EMAIL, EMPLOYEE, is_yearly_dollars, salary_rows
 from crewledger.plans.staff import leaders, stored_leaders
-from crewledger.rules import PAID_HOURS_PER_YEAR
+from crewledger.rules import PAID_HOURS_PER_YEAR, STAFF_RULES, StaffRules
 from crewledger.sources.workspace import materialize
 
 
@@ -76,36 +76,45 @@ def booked_person_month(bookings: DataFrame, window: MonthWindow | None = None)
 
 
 def enriched_bookings(
-    bookings: DataFrame, users: DataFrame, snapshot: DataFrame | None
+    bookings: DataFrame,
+    users: DataFrame,
+    snapshot: DataFrame | None,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """The leaders' bookings with each person's details and org units. Works on a stream as well."""
-    return with_users(bookings, stored_leaders(users, snapshot), salts=hot_users(bookings))
+    return with_users(bookings, stored_leaders(users, snapshot, rules), salts=hot_users(bookings))
 
 
-def booked_leaders(bookings: DataFrame, users: DataFrame) -> DataFrame:
+def booked_leaders(
+    bookings: DataFrame, users: DataFrame, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """The leaders who have any booking at all."""
-    booked = filter_keys(leaders(users), bookings.select(F.col("user_id").alias("id")), ["id"])
-    return booked.select(
+    booked = bookings.select(F.col("user_id").alias("id"))
+    return filter_keys(leaders(users, rules.roles), booked, ["id"]).select(
         "id", "first_name", "last_name", "role", "discipline", "location", "email", "hire_date"
     )
 
 
-def role_activity(bookings: DataFrame, users: DataFrame) -> DataFrame:
+def role_activity(
+    bookings: DataFrame, users: DataFrame, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Per leadership role: the users with bookings, their records, and records per user."""
     return (
-        with_users(bookings.groupBy("user_id").count(), leaders(users))
+        with_users(bookings.groupBy("user_id").count(), leaders(users, rules.roles))
         .groupBy("role")
         .agg(F.count("*").alias("users"), F.sum("count").alias("records"))
         .withColumn("records_per_user", ratio("records", "users"))
     )
 
 
-def planning_accuracy(bookings: DataFrame, users: DataFrame, as_of: date) -> DataFrame:
+def planning_accuracy(
+    bookings: DataFrame, users: DataFrame, as_of: date, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Planned against worked hours per role and past month. Errors cancel only within a person."""
     monthly = booked_person_month(bookings.filter(F.col("booking_date") < as_of))
     planned, worked = F.col("scheduled_hours"), F.col("incurred_hours")
     return (
-        with_users(monthly, leaders(users))
+        with_users(monthly, leaders(users, rules.roles))
         .groupBy("role", "month")
         .agg(
             F.count("*").alias("users"),
@@ -118,12 +127,12 @@ def planning_accuracy(bookings: DataFrame, users: DataFrame, as_of: date) -> Dat
 
 
 def leader_client_drilldown(
-    bookings: DataFrame, users: DataFrame, window: MonthWindow
+    bookings: DataFrame, users: DataFrame, window: MonthWindow, rules: StaffRules = STAFF_RULES
 ) -> DataFrame:
     """Each leader's positive hours in the window by month and client, with shares and ranks."""
     booked = bookings.filter(window.contains("booking_date") & (F.col("total_hours") > 0))
     per_client = (
-        with_users(booked, leaders(users), "left_semi", salts=hot_users(booked))
+        with_users(booked, leaders(users, rules.roles), "left_semi", salts=hot_users(booked))
         .groupBy(
             "user_id", month_of("booking_date").alias("month"), or_unknown("client").alias("client")
         )

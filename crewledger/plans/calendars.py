@@ -5,11 +5,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crewledger.functions.columns import is_true
+from crewledger.functions.columns import from_mapping, is_true
 from crewledger.functions.dates import US_DASHED, day_bits, month_of, parse_date, weekday_bits
 from crewledger.operators.headers import resolve_headers
 from crewledger.operators.unions import stack
-from crewledger.rules import HOURS_PER_DAY
+from crewledger.rules import HOURS_PER_DAY, STAFF_RULES, StaffRules
 
 # The sheets are kept by hand, and some values have slipped into unnamed columns.
 _WORKING_DAYS_HEADERS = ("working_days", "column_9")
@@ -46,10 +46,16 @@ def working_day_bits() -> Column:
     )
 
 
+def day_hours(rules: StaffRules) -> Column:
+    """The length of a working day in a row's ``region``."""
+    return F.coalesce(from_mapping("region", rules.day_hours, "int"), F.lit(HOURS_PER_DAY))
+
+
 def calendar_audit(
-    by_region: Mapping[str, DataFrame], hours_per_day: int = HOURS_PER_DAY
+    by_region: Mapping[str, DataFrame], rules: StaffRules = STAFF_RULES
 ) -> DataFrame:
     """Recompute each month's hours from weekdays, holidays and closure, and flag what differs."""
+    hours_per_day = day_hours(rules)
     stated, computed = F.col("net_working_hours"), hours_per_day * F.bit_count(working_day_bits())
     first, last = month_of("month"), F.last_day("month")
     bounds_agree = (F.col("start_date") == first) & (F.col("end_date") == last)

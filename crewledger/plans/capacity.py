@@ -25,10 +25,18 @@ from crewledger.plans.leave import (
     with_leave_hours,
 )
 from crewledger.plans.staff import leaders, people
-from crewledger.rules import PLANNING_MONTHS
+from crewledger.rules import PLANNING_MONTHS, STAFF_RULES, StaffRules
 from crewledger.session import small_table
 from crewledger.sources.workspace import materialize
 
+# All that ``leader_months`` and ``capacity_board`` read.
+BOARD_COLUMNS = {
+    "bookings": ("user_id", "booking_date", "total_hours"),
+    "staff_users": ("id", "first_name", "last_name", "role", "location"),
+    "leave_records": ("full_name", "start_date", "departure_date", "used", "scheduled"),
+    "opportunities": ("primary_partner", "probability", "schedule_month", "schedule_amount"),
+}
+
 _DASHBOARD_COLUMNS = ("user_id", "booking_date", "client", "project_code", "total_hours")
 
 
@@ -63,14 +71,20 @@ def excess_hours() -> Column:
     return (F.col("booked_hours") - F.col("available_hours")).cast(TOTAL)
 
 
-def with_capacity(monthly: DataFrame, users: DataFrame, hours: DataFrame) -> DataFrame:
+def with_capacity(
+    monthly: DataFrame, users: DataFrame, hours: DataFrame, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Keep the person-months of these users, and add their region and available hours."""
-    regions = people(users).select("user_id", "region")
+    regions = people(users, rules).select("user_id", "region")
     return with_working_hours(lookup(monthly, regions, ["user_id"], "inner"), hours)
 
 
 def leader_months(
-    bookings: DataFrame, users: DataFrame, hours: DataFrame, window: MonthWindow
+    bookings: DataFrame,
+    users: DataFrame,
+    hours: DataFrame,
+    window: MonthWindow,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Every leader in every month of the window, booked or not, with their hours."""
     booked = (
@@ -78,19 +92,26 @@ def leader_months(
         .groupBy("user_id", month_of("booking_date").alias("month"))
         .agg(total("total_hours").alias("booked_hours"))
     )
-    months = lookup(window.repeat(people(leaders(users))), booked, ["user_id", "month"])
+    planned = people(leaders(users, rules.roles), rules)
+    months = lookup(window.repeat(planned), booked, ["user_id", "month"])
     return with_working_hours(months.withColumn("booked_hours", or_zero("booked_hours")), hours)
 
 
-def utilization_person_month(bookings: DataFrame, users: DataFrame, hours: DataFrame) -> DataFrame:
+def utilization_person_month(
+    bookings: DataFrame, users: DataFrame, hours: DataFrame, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """The utilisation of every user in every month in which they have a booking."""
-    return with_capacity(booked_person_month(bookings), users, hours).select(
+    return with_capacity(booked_person_month(bookings), users, hours, rules).select(
         "user_id", "month", "region", "booked_hours", "available_hours", utilization_pct()
     )
 
 
 def utilization_rolling(
-    bookings: DataFrame, users: DataFrame, hours: DataFrame, months: int = PLANNING_MONTHS
+    bookings: DataFrame,
+    users: DataFrame,
+    hours: DataFrame,
+    months: int = PLANNING_MONTHS,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Each leader's utilisation over the ``months`` that begin with each of their booked months.
 
@@ -105,7 +126,7 @@ def utilization_rolling(
     rolling_booked = booked_person_month(bookings).withColumn(
         "booked_hours", F.sum("booked_hours").over(ahead.partitionBy("user_id")).cast(TOTAL)
     )
-    return with_capacity(rolling_booked, leaders(users), rolling_hours).select(
+    return with_capacity(rolling_booked, leaders(users, rules.roles), rolling_hours, rules).select(
         "user_id", "month", "booked_hours", "available_hours", utilization_pct()
     )
 
@@ -116,11 +137,12 @@ def leader_months_with_leave(
     leave: DataFrame,
     calendars: DataFrame,
     window: MonthWindow,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """``leader_months`` and the ``leave_hours`` of each, by the ``calendars_normalized``."""
     hours = calendars.select("region", "month", F.col("net_working_hours").alias("available_hours"))
-    months = leader_months(bookings, users, hours, window)
-    return with_leave_hours(months, leave, users, calendars, window)
+    months = leader_months(bookings, users, hours, window, rules)
+    return with_leave_hours(months, leave, users, calendars, window, rules)
 
 
 def utilization_net_of_leave(months: DataFrame) -> DataFrame:
@@ -133,14 +155,18 @@ def utilization_net_of_leave(months: DataFrame) -> DataFrame:
 
 
 def over_allocation_streaks(
-    bookings: DataFrame, users: DataFrame, hours: DataFrame, min_months: int = 2
+    bookings: DataFrame,
+    users: DataFrame,
+    hours: DataFrame,
+    min_months: int = 2,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Each user's unbroken runs of over-allocated months that last ``min_months`` or longer."""
     # Along consecutive months the month number and the row number rise together.
     in_order = Window.partitionBy("user_id").orderBy("month")
     streak = month_number("month") - F.row_number().over(in_order)
     return (
-        with_capacity(booked_person_month(bookings), users, hours)
+        with_capacity(booked_person_month(bookings), users, hours, rules)
         .filter(is_over_allocated())
         .withColumn("streak", streak)
         .groupBy("user_id", "streak")
@@ -240,6 +266,7 @@ def capacity_alerts(
     opportunities: DataFrame,
     as_of: date,
     thresholds: AlertThresholds = AlertThresholds(),
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """One table of over-allocated leaders, their upcoming leave and high-value open sales."""
     window = months_forward(as_of)
@@ -251,7 +278,7 @@ def capacity_alerts(
     daily = starting.groupBy("full_name", F.col("start_date").alias("alert_date")).agg(
         total(or_zero("used") + or_zero("scheduled")).alias("amount")
     )
-    upcoming_leave = filter_keys(daily, people(leaders(users)), ["full_name"])
+    upcoming_leave = filter_keys(daily, people(leaders(users, rules.roles)), ["full_name"])
     high_value = (
         sales.scheduled_in(opportunities, window)
         .filter(sales.is_open() & F.col("engagement_name").isNotNull())
@@ -277,6 +304,7 @@ def dashboard_tables(
     hours: DataFrame,
     as_of: date,
     thresholds: AlertThresholds = AlertThresholds(),
+    rules: StaffRules = STAFF_RULES,
 ) -> dict[str, DataFrame]:
     """The table behind each view of the dashboard.
 
@@ -285,13 +313,14 @@ def dashboard_tables(
     window = months_forward(as_of)
     planned = bookings.filter(window.contains("booking_date")).select(*_DASHBOARD_COLUMNS)
     planned = materialize(planned, "bookings")
-    months = materialize(leader_months(planned, users, hours, window), "leader-months")
+    months = materialize(leader_months(planned, users, hours, window, rules), "leader-months")
+    alerts = capacity_alerts(months, users, leave, opportunities, as_of, thresholds, rules)
     return {
         "capacity_board": capacity_board(months, leave, opportunities, window),
-        "capacity_alerts": capacity_alerts(months, users, leave, opportunities, as_of, thresholds),
+        "capacity_alerts": alerts,
         "capacity_rollup": capacity_rollup(months),
         "regional_supply_and_demand": regional_supply_and_demand(months, opportunities, window),
-        "leader_client_drilldown": leader_client_drilldown(planned, users, window),
+        "leader_client_drilldown": leader_client_drilldown(planned, users, window, rules),
         "weighted_opportunities": sales.weighted_opportunities(opportunities, window),
         "leave_calendar_daily": leave_calendar_daily(leave, window),
     }

@@ -5,6 +5,7 @@ or their employee number. Unless a function says otherwise, a record counts in f
 that it touches.
 """
 
+from collections.abc import Mapping
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,7 @@ from crewledger.functions.numbers import TOTAL, or_zero, total
 from crewledger.functions.text import categorize, mentions, non_blank, or_unknown
 from crewledger.operators.headers import coerce_dates
 from crewledger.operators.intervals import cover_count, covering, interval_pages
-from crewledger.operators.joins import flag_known_key, lookup, semi_join_any
+from crewledger.operators.joins import flag_known_key, lookup, salts_for_any, semi_join_any
 from crewledger.operators.months import (
     MonthWindow,
     days_in_month,
@@ -35,9 +36,9 @@ from crewledger.operators.ranking import first_seen, first_sorted, ordered_disti
 from crewledger.operators.skew import salts_for
 from crewledger.operators.unions import union_all
 from crewledger.plans.bookings import with_histories
-from crewledger.plans.calendars import working_day_bits
+from crewledger.plans.calendars import day_hours, working_day_bits
 from crewledger.plans.staff import full_name, leaders, people
-from crewledger.rules import HOURS_PER_DAY, LEAVE_CATEGORIES, OTHER_LEAVE, WORKING_LEAVE
+from crewledger.rules import LEAVE_CATEGORIES, OTHER_LEAVE, STAFF_RULES, WORKING_LEAVE, StaffRules
 from crewledger.sources.workspace import materialize
 
 LEAVE_DATES = (ISO, US_SLASHED)
@@ -46,13 +47,11 @@ _WAYS = {"by_name": _IDENTIFIERS[:1], "by_number": _IDENTIFIERS[1:], "by_both":
 
 
 def typed_leave(leave: DataFrame) -> DataFrame:
-    """Read the dates, and add the category and ``end_date``; no departure means a single day."""
-    return coerce_dates(leave, ["start_date", "departure_date"], LEAVE_DATES).withColumns(
-        {
-            "end_date": F.coalesce("departure_date", "start_date"),
-            "vacation_category": categorize("type", LEAVE_CATEGORIES, OTHER_LEAVE),
-        }
-    )
+    """Read the dates, and add ``end_date`` and any type's category. No departure means one day."""
+    added = {"end_date": F.coalesce("departure_date", "start_date")}
+    if "type" in leave.columns:
+        added["vacation_category"] = categorize("type", LEAVE_CATEGORIES, OTHER_LEAVE)
+    return coerce_dates(leave, ["start_date", "departure_date"], LEAVE_DATES).withColumns(added)
 
 
 def taken_leave(leave: DataFrame) -> DataFrame:
@@ -60,11 +59,21 @@ def taken_leave(leave: DataFrame) -> DataFrame:
     return typed_leave(leave.filter((F.col("used") > 0) | (F.col("scheduled") > 0)))
 
 
-def of_leaders(leave: DataFrame, users: DataFrame | None) -> DataFrame:
+def hot_identifiers(leave: DataFrame) -> dict[int, int]:
+    """The salts for ``of_leaders``. On the raw records, counting them reads just two columns."""
+    return salts_for_any(leave, _IDENTIFIERS)
+
+
+def of_leaders(
+    leave: DataFrame,
+    users: DataFrame | None,
+    rules: StaffRules = STAFF_RULES,
+    salts: Mapping[int, int] | None = None,
+) -> DataFrame:
     """The records that belong to some leader, each once. Without a user table, all of them."""
     if users is None:
         return leave
-    return semi_join_any(leave, _identities(users), _IDENTIFIERS)
+    return semi_join_any(leave, _identities(users, rules), _IDENTIFIERS, salts)
 
 
 def leave_by_month(leave: DataFrame, window: MonthWindow) -> DataFrame:
@@ -81,14 +90,22 @@ def leave_person_month(leave: DataFrame, window: MonthWindow) -> DataFrame:
     )
 
 
-def trailing_window(leave: DataFrame, users: DataFrame | None, as_of: date) -> MonthWindow:
+def trailing_window(
+    leave: DataFrame,
+    users: DataFrame | None,
+    as_of: date,
+    rules: StaffRules = STAFF_RULES,
+    salts: Mapping[int, int] | None = None,
+) -> MonthWindow:
     """The last months that the leaders' leave reaches, for an export that is out of date."""
-    return months_trailing(of_leaders(taken_leave(leave), users), "start_date", as_of)
+    return months_trailing(of_leaders(taken_leave(leave), users, rules, salts), "start_date", as_of)
 
 
-def leave_detail(leave: DataFrame, users: DataFrame | None) -> DataFrame:
+def leave_detail(
+    leave: DataFrame, users: DataFrame | None, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """The leave that leaders took or scheduled, with real dates and a category."""
-    return of_leaders(taken_leave(leave), users).select(
+    return of_leaders(taken_leave(leave), users, rules, hot_identifiers(leave)).select(
         "row_id",
         "full_name",
         "first_name",
@@ -116,9 +133,11 @@ def leave_by_category(detail: DataFrame) -> DataFrame:
     )
 
 
-def leave_months(leave: DataFrame, users: DataFrame | None, window: MonthWindow) -> DataFrame:
+def leave_months(
+    leave: DataFrame, users: DataFrame | None, window: MonthWindow, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """Each leader's leave record once per month of the window that it touches."""
-    return of_leaders(leave_by_month(leave, window), users).select(
+    return of_leaders(leave_by_month(leave, window), users, rules, hot_identifiers(leave)).select(
         "row_id",
         "month",
         "full_name",
@@ -136,22 +155,29 @@ def leave_months(leave: DataFrame, users: DataFrame | None, window: MonthWindow)
     )
 
 
-def leave_summary(leave: DataFrame, users: DataFrame | None, window: MonthWindow) -> DataFrame:
+def leave_summary(
+    leave: DataFrame,
+    users: DataFrame | None,
+    window: MonthWindow,
+    rules: StaffRules = STAFF_RULES,
+    salts: Mapping[int, int] | None = None,
+) -> DataFrame:
     """The leaders' leave per name and month, with its categories in the order first recorded."""
     named = leave.filter(F.col("full_name").isNotNull())
     categories = ordered_distinct_list("vacation_category", list(LEAVE_CATEGORIES))
     details = [
         first_seen(name).alias(name) for name in ("first_name", "last_name", "employee_number")
     ]
+    salts = hot_identifiers(leave) if salts is None else salts
     return (
-        of_leaders(leave_by_month(named, window), users)
+        of_leaders(leave_by_month(named, window), users, rules, salts)
         .groupBy("full_name", "month")
         .agg(*_day_totals(), categories.alias("vacation_category"), *details)
     )
 
 
 def leave_monthly_totals(
-    leave: DataFrame, users: DataFrame | None, window: MonthWindow
+    leave: DataFrame, users: DataFrame | None, window: MonthWindow, rules: StaffRules = STAFF_RULES
 ) -> DataFrame:
     """The leaders' leave days, to one decimal, and the number of people away in each month."""
 
@@ -159,7 +185,7 @@ def leave_monthly_totals(
         return F.bround(total(days), 1).cast("decimal(22,1)").alias(f"total_{days}")
 
     return (
-        leave_months(leave, users, window)
+        leave_months(leave, users, window, rules)
         .groupBy("month")
         .agg(
             to_one_decimal("days_used"),
@@ -207,9 +233,11 @@ def leave_calendar_daily(leave: DataFrame, window: MonthWindow) -> DataFrame:
     )
 
 
-def leave_match_audit(leave: DataFrame, users: DataFrame) -> DataFrame:
+def leave_match_audit(
+    leave: DataFrame, users: DataFrame, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """How many leaders each record matches by name and by number, and whether the two agree."""
-    identities = _identities(users)
+    identities = _identities(users, rules)
     hot_pairs = salts_for(leave, _IDENTIFIERS)
     audit = flag_known_key(leave, identities, _IDENTIFIERS, "same_leader", hot_pairs)
     for column in _IDENTIFIERS:
@@ -231,15 +259,19 @@ def leave_match_audit(leave: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def leave_name_preview(leave: DataFrame, users: DataFrame, count: int = 10) -> DataFrame:
+def leave_name_preview(
+    leave: DataFrame, users: DataFrame, count: int = 10, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """The first names that match a leader, with their record counts and the number of names."""
-    matched = of_leaders(leave.dropna(subset=["full_name"]), users)
+    matched = of_leaders(leave.dropna(subset=["full_name"]), users, rules)
     names = matched.groupBy("full_name").agg(F.count("*").alias("records"))
     matched_names = names.agg(F.count("records")).scalar()
     return first_sorted(names, ["full_name"], count).withColumn("matched_names", matched_names)
 
 
-def bookings_during_leave(bookings: DataFrame, users: DataFrame, leave: DataFrame) -> DataFrame:
+def bookings_during_leave(
+    bookings: DataFrame, users: DataFrame, leave: DataFrame, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """The days on which a leader has hours booked while some of their leave records cover the day.
 
     Records are counted by inclusion and exclusion: those with the leader's name, plus those with
@@ -254,7 +286,7 @@ def bookings_during_leave(bookings: DataFrame, users: DataFrame, leave: DataFram
     by_name, by_number, by_both = (cover_count(covering(way, "booking_date")) for way in _WAYS)
     booked = bookings.filter((F.col("total_hours") > 0) & F.col("booking_date").isNotNull())
     return (
-        with_histories(booked, _identities(users), histories)
+        with_histories(booked, _identities(users, rules), histories)
         .filter(by_name + by_number > 0)
         .withColumn("leave_rows", by_name + by_number - by_both)
         .groupBy("user_id", "booking_date")
@@ -263,7 +295,12 @@ def bookings_during_leave(bookings: DataFrame, users: DataFrame, leave: DataFram
 
 
 def with_leave_hours(
-    months: DataFrame, leave: DataFrame, users: DataFrame, calendars: DataFrame, window: MonthWindow
+    months: DataFrame,
+    leave: DataFrame,
+    users: DataFrame,
+    calendars: DataFrame,
+    window: MonthWindow,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Add ``leave_hours`` to person-months: the working time that the person's leave takes.
 
@@ -279,14 +316,14 @@ def with_leave_hours(
     """
     start, end = F.col("start_date"), F.col("end_date")
     amount = F.greatest("used", F.lit(0)) + F.greatest("scheduled", F.lit(0))
-    hours_per_unit = F.when(mentions("units", "hour"), 1).otherwise(HOURS_PER_DAY)
+    hours_per_unit = F.when(mentions("units", "hour"), 1).otherwise(day_hours(rules))
     hundredths = (amount * 100).cast("decimal(20,0)") * hours_per_unit
     in_month = hundredths * weekdays_between(*days_in_month("start_date", "end_date"))
     share = F.call_function("div", in_month, F.greatest(weekdays_between(start, end), F.lit(1)))
     covered = day_bits("month", start, end).bitwiseAND(F.col("open"))
 
     def worth(days: Column) -> Column:
-        return F.bit_count(days) * (100 * HOURS_PER_DAY)
+        return F.bit_count(days) * (100 * day_hours(rules))
 
     absences = leave.filter(F.isnull("type") | ~F.col("type").isin(list(WORKING_LEAVE)))
     open_days = calendars.select("region", "month", working_day_bits().alias("open"))
@@ -298,7 +335,7 @@ def with_leave_hours(
         .groupBy(*identifiers, "region", "month")
         .agg(F.sum(F.least(share, worth(covered))).alias("taken"), F.bit_or(covered).alias("days"))
     )
-    records, everyone = materialize(records, "leave-hours"), window.repeat(people(users))
+    records, everyone = materialize(records, "leave-hours"), window.repeat(people(users, rules))
     columns = months.columns
     for way, by in _WAYS.items():
         on = [*by, "region", "month"]
@@ -325,9 +362,9 @@ def records_per_start_month(leave: DataFrame) -> DataFrame:
     return typed_leave(leave).groupBy(month_of("start_date").alias("month")).count()
 
 
-def _identities(users: DataFrame) -> DataFrame:
+def _identities(users: DataFrame, rules: StaffRules) -> DataFrame:
     identifiers = [non_blank(full_name()), non_blank("employee_number")]
-    return leaders(users).select("id", *identifiers).toDF("id", *_IDENTIFIERS)
+    return leaders(users, rules.roles).select("id", *identifiers).toDF("id", *_IDENTIFIERS)
 
 
 def _absences(leave: DataFrame) -> DataFrame:

@@ -23,9 +23,9 @@ def scheduled_in(opportunities: DataFrame, window: MonthWindow) -> DataFrame:
     return inside.withColumn("month", month_of("schedule_month"))
 
 
-def is_open() -> Column:
+def is_open(probability: str = "probability") -> Column:
     """True while an opportunity is neither won nor lost."""
-    return (F.col("probability") > 0) & (F.col("probability") < 100)
+    return (F.col(probability) > 0) & (F.col(probability) < 100)
 
 
 def weighted_total() -> Column:

@@ -74,6 +74,24 @@ def org_units_as_of(comp: DataFrame, assignments: DataFrame) -> DataFrame:
     return placed.select("row_id", EFFECTIVE, *units)
 
 
+def org_unit_candidates(comp: DataFrame, assignments: DataFrame) -> DataFrame:
+    """Each salary row with every unit that could be the one in force, once, or else with nulls.
+
+    Those are the units of each kind whose assignments cover the effective date and start last.
+    """
+    units = (
+        stays(assignments)
+        .groupBy(EMAIL, "org_kind", "start", "org_unit")
+        .agg(F.max(F.coalesce("end", F.lit(date.max))).alias("end"), F.max("row_id").alias("row_id"))
+    )
+    rows = salary_rows(comp).select("row_id", EMAIL, EFFECTIVE)
+    tied = interval_lookup(rows, units, [EMAIL], EFFECTIVE, kinds=["org_kind"], ties="all")
+    since = F.col("stay.start").alias("assignment_start_date")
+    return tied.withColumn("stay", winner()).select(
+        "row_id", EFFECTIVE, "stay.org_kind", "stay.org_unit", since
+    )
+
+
 def org_unit_ties(comp: DataFrame, assignments: DataFrame) -> DataFrame:
     """Each unit that ties with another, and for how many ``salary_rows`` only row order decided.
 

@@ -17,7 +17,7 @@ from crewledger.plans.bookings import booked_person_month, with_users
 from crewledger.plans.org import org_kind
 from crewledger.plans.salaries import EFFECTIVE, EMPLOYEE, salary_rows
 from crewledger.plans.staff import ORG_COLUMNS, current_org_units, leaders
-from crewledger.rules import HOURS_PER_DAY, LEADER_ROLES, LEAVE_CATEGORIES
+from crewledger.rules import HOURS_PER_DAY, LEAVE_CATEGORIES, STAFF_RULES, StaffRules
 from crewledger.sources.workspace import materialize
 
 ACCEPTED = "accepted"
@@ -118,10 +118,12 @@ def booking_anomalies(
     )
 
 
-def unexpected_values(users: DataFrame, leave: DataFrame, assignments: DataFrame) -> DataFrame:
+def unexpected_values(
+    users: DataFrame, leave: DataFrame, assignments: DataFrame, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """The roles, leave types and org types that the rules do not list, with their row counts."""
     checks = {
-        "role": (users, "role", F.col("role").isin(list(LEADER_ROLES))),
+        "role": (users, "role", F.col("role").isin(list(rules.roles))),
         "leave_type": (leave, "type", categorize("type", LEAVE_CATEGORIES).isNotNull()),
         "org_type": (assignments, "org_type", org_kind().isNotNull()),
     }
@@ -129,9 +131,11 @@ def unexpected_values(users: DataFrame, leave: DataFrame, assignments: DataFrame
     return stack(found, "field")
 
 
-def org_match_coverage(bookings: DataFrame, users: DataFrame, snapshot: DataFrame) -> DataFrame:
+def org_match_coverage(
+    bookings: DataFrame, users: DataFrame, snapshot: DataFrame, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """How many leaders, and how many of their bookings, the snapshot gives no department."""
-    emails = leaders(users).select("id", clean_email("email")).toDF("user_id", "email")
+    emails = leaders(users, rules.roles).select("id", clean_email("email")).toDF("user_id", "email")
     matched = lookup(emails, current_org_units(snapshot), ["email"])
     no_email, no_row = is_blank("email"), F.col("row_id").isNull()
     no_department = F.col("org_department").isNull()

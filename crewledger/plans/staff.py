@@ -11,7 +11,7 @@ from crewledger.functions.text import categorize, clean_email
 from crewledger.operators.headers import MissingColumnsError, conform, resolve_headers
 from crewledger.operators.joins import override_attributes
 from crewledger.operators.ranking import top_per_group
-from crewledger.rules import CALENDAR_OFFICES, HOME_REGION, LEADER_ROLES, SALES_OFFICES
+from crewledger.rules import HOME_REGION, LEADER_ROLES, SALES_OFFICES, STAFF_RULES, StaffRules
 from crewledger.sources.schemas import HEADER_ALIASES
 from crewledger.sources.workspace import materialize
 
@@ -50,7 +50,7 @@ def full_name() -> Column:
     return F.concat("first_name", F.lit(" "), "last_name")
 
 
-def people(users: DataFrame) -> DataFrame:
+def people(users: DataFrame, rules: StaffRules = STAFF_RULES) -> DataFrame:
     """Add what capacity plans join on: ``user_id``, ``full_name`` and the two regions.
 
     ``region`` names the working calendar. ``sales_region`` also tells Europe apart.
@@ -59,7 +59,7 @@ def people(users: DataFrame) -> DataFrame:
         {
             "user_id": F.col("id"),
             "full_name": full_name(),
-            "region": categorize("location", CALENDAR_OFFICES, HOME_REGION),
+            "region": categorize("location", rules.offices, rules.home_region),
             "sales_region": categorize("location", SALES_OFFICES, HOME_REGION),
         }
     )
@@ -75,13 +75,15 @@ def current_org_units(snapshot: DataFrame) -> DataFrame:
     return top_per_group(rows.filter(F.col("email") != ""), ["email"], ["row_id"])
 
 
-def enriched_leaders(users: DataFrame, snapshot: DataFrame | None) -> DataFrame:
+def enriched_leaders(
+    users: DataFrame, snapshot: DataFrame | None, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """The leaders, with their stale org attributes replaced by the snapshot's.
 
     A leader whom the snapshot lacks gets nulls rather than the stale values. If the snapshot is
     absent or unusable, the leaders are returned as they are.
     """
-    chosen = leaders(users)
+    chosen = leaders(users, rules.roles)
     if snapshot is None:
         return chosen
     try:
@@ -94,16 +96,20 @@ def enriched_leaders(users: DataFrame, snapshot: DataFrame | None) -> DataFrame:
     return override_attributes(cleaned, units, ["email"], stale=list(ORG_COLUMNS))
 
 
-def stored_leaders(users: DataFrame, snapshot: DataFrame | None) -> DataFrame:
+def stored_leaders(
+    users: DataFrame, snapshot: DataFrame | None, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
     """The ``enriched_leaders`` as a stored table, for joining to large facts.
 
     Spark overestimates the size of a join. Without the leaders' true size it would shuffle the
     facts even when the leaders are few enough to broadcast.
     """
-    return materialize(enriched_leaders(users, snapshot), "leaders")
+    return materialize(enriched_leaders(users, snapshot, rules), "leaders")
 
 
-def check_enrichment(rows: DataFrame, weight: str | None = None) -> tuple[int, int]:
+def check_enrichment(
+    rows: DataFrame, weight: str | None = None, rules: StaffRules = STAFF_RULES
+) -> tuple[int, int]:
     """Count the rows of an enriched table, and those of them without ``org_department``.
 
     Args:
@@ -120,18 +126,18 @@ def check_enrichment(rows: DataFrame, weight: str | None = None) -> tuple[int, i
     count, unplaced, strangers = rows.agg(
         rows_where(F.lit(True)),
         rows_where(F.isnull("org_department") if has_units else F.lit(True)),
-        rows_where(~F.col("role").isin(list(LEADER_ROLES))),
+        rows_where(~F.col("role").isin(list(rules.roles))),
     ).first()
     if strangers:
-        raise ValueError(f"{strangers} rows have a role outside {', '.join(LEADER_ROLES)}")
+        raise ValueError(f"{strangers} rows have a role outside {', '.join(rules.roles)}")
     return count, unplaced
 
 
-def leader_roster(users: DataFrame) -> DataFrame:
+def leader_roster(users: DataFrame, rules: StaffRules = STAFF_RULES) -> DataFrame:
     """The leaders in the leave system's layout, with defaults in place of nulls."""
     digits = F.col("id").cast("string")
     padded = F.lpad(digits, F.greatest(F.length(digits), F.lit(6)), "0")
-    return leaders(users).select(
+    return leaders(users, rules.roles).select(
         "id",
         full_name().alias("full_name"),
         "first_name",

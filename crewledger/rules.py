@@ -1,6 +1,7 @@
 """The firm's business rules: who is in scope, which words mean what, and where history starts."""
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from datetime import date, datetime
 
 # No job reads the clock, so every run can be repeated. These are the reporting day and the run
@@ -21,6 +22,10 @@ HOME_REGION = "US"
 CALENDAR_OFFICES = {"UAE": ("Dubai", "Abu Dhabi")}
 SALES_OFFICES = {"UAE": ("Dubai", "Abu Dhabi"), "Europe": ("London", "Zürich")}
 
+CALENDAR_TABLES = {"US": "work_hours_us", "UAE": "work_hours_uae"}
+# The regions whose working day is not ``HOURS_PER_DAY`` long.
+DAY_HOURS = {"Europe": 8}
+
 # How the HR system spells each kind of org unit.
 ORG_KINDS = {
     "department": ("Department", "Departments"),
@@ -28,6 +33,9 @@ ORG_KINDS = {
     "office": ("Office Location", "Office Locations", "Location", "Locations", "Office"),
 }
 
+# The employee number that all contractors share, and that therefore identifies nobody.
+SHARED_EMPLOYEE_NUMBER = "EMP-000000"
+
 # Leave types by reporting category.
 OTHER_LEAVE = "Other"
 LEAVE_CATEGORIES = {
@@ -81,3 +89,46 @@ class PayRules:
 
 
 PAY_RULES = PayRules()
+
+
+class RulesError(ValueError):
+    """Some rules contradict each other or cannot be applied."""
+
+
+@dataclass(frozen=True)
+class StaffRules:
+    """Whose capacity is planned, by which calendars, and how the firm's exports write dates.
+
+    Attributes:
+        roles: The exact roles that make a user a leader.
+        offices: By region, the exact locations whose people work by its calendar.
+        home_region: The region of every other location.
+        calendars: By region, the table name or path of its working calendar.
+        day_hours: By region, the length of a working day, if it is not ``HOURS_PER_DAY``.
+        date_formats: Spark date patterns such as ``M/d/yyyy``. The first that fits is taken.
+    """
+
+    roles: Sequence[str] = LEADER_ROLES
+    offices: Mapping[str, Sequence[str]] = field(default_factory=CALENDAR_OFFICES.copy)
+    home_region: str = HOME_REGION
+    calendars: Mapping[str, str] = field(default_factory=CALENDAR_TABLES.copy)
+    day_hours: Mapping[str, int] = field(default_factory=DAY_HOURS.copy)
+    date_formats: Sequence[str] = ("yyyy-MM-dd", "MM/dd/yyyy")
+
+    def __post_init__(self):
+        lists = (self.roles, self.date_formats, *self.offices.values())
+        if any(isinstance(own, str) or not own for own in lists):
+            raise RulesError("roles, date formats and each region's offices must be non-empty lists")
+        if lacking := sorted({self.home_region, *self.offices} - set(self.calendars)):
+            raise RulesError(f"no calendar is named for {', '.join(lacking)}")
+        placed = [office for own in self.offices.values() for office in set(own)]
+        if twice := sorted({office for office in placed if placed.count(office) > 1}):
+            raise RulesError(f"more than one region has {', '.join(twice)}")
+
+
+STAFF_RULES = StaffRules()
+
+# For planning by sales region, in which Europe has a calendar of its own.
+REGIONAL_RULES = StaffRules(
+    offices=SALES_OFFICES, calendars=CALENDAR_TABLES | {"Europe": "work_hours_europe"}
+)

@@ -1,62 +1,153 @@
 """Bringing a source table to its declared shape, in the same way whatever it was read from."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation, Row
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType, StructField
+from pyspark.sql.types import DataType, DateType, StringType
 
+from crewledger.functions.casts import exact_cast, is_filled
 from crewledger.functions.columns import header
+from crewledger.functions.dates import DateFormat
 from crewledger.operators.headers import MissingColumnsError, find_headers
 from crewledger.operators.running import total_before
-from crewledger.sources.schemas import HEADER_ALIASES, schema_of
+from crewledger.sources.schemas import BOOKING_VERSION, HEADER_ALIASES, TEXT_DATES, schema_of
 from crewledger.sources.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
 
-def conform_source(rows: DataFrame, table: str, required: Collection[str] = ()) -> DataFrame:
+class UnreadableCellsError(ValueError):
+    """Some cells cannot take their column's type without losing or changing their value.
+
+    Attributes:
+        counts: The number of such cells, by column.
+    """
+
+    def __init__(self, table: str, counts: Mapping[str, int], types: Mapping[str, DataType]):
+        each = (f"{count} in {name} ({types[name].simpleString()})" for name, count in counts.items())
+        super().__init__(f"{table} has cells that cannot be read without loss: {', '.join(each)}")
+        self.counts = dict(counts)
+
+
+def conform_source(
+    rows: DataFrame,
+    table: str,
+    required: Collection[str] = (),
+    *,
+    only: Collection[str] | None = None,
+    formats: Sequence[DateFormat] = (),
+) -> DataFrame:
     """Select a source's declared columns in their types, found by aliases or by their words.
 
-    A value that does not fit its type fails the job rather than turning into null. A missing
-    ``row_id`` follows the order of the rows, a missing column with aliases stays absent, and any
-    other reads as null, with a warning.
+    No value is rounded or turned into null on the way; the columns that change type are scanned
+    once to make sure. A missing ``row_id`` follows the order of the rows, a missing column with
+    aliases stays absent, and any other reads as null, with a warning.
+
+    Args:
+        only: The columns that the caller uses. The others are neither returned nor checked.
+        formats: How dates may be written, besides in ISO form.
 
     Raises:
-        MissingColumnsError: All columns are missing, or one that is ``required`` or never null.
+        MissingColumnsError: All columns are missing, or one that is ``required`` or a key.
+        UnreadableCellsError: Some cells do not fit their type exactly.
     """
-    schema, aliases = schema_of(table), HEADER_ALIASES.get(table, {})
-    if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
+    aliases = HEADER_ALIASES.get(table, {})
+    fields = [field for field in schema_of(table) if only is None or field.name in only]
+    types = {field.name: field.dataType for field in fields}
+    if [(field.name, field.dataType) for field in rows.schema] == list(types.items()):
         return rows
 
-    found = find_headers(rows.columns, {name: aliases.get(name, [name]) for name in schema.names})
-    lacking = [name for name in schema.names if name not in (*found, "row_id")]
-    essential = [name for name in lacking if name in required or not schema[name].nullable]
+    found = _find_columns(rows, table, types)
+    lacking = [name for name in types if name not in (*found, "row_id")]
+    keys = {field.name for field in fields if not field.nullable} - set(BOOKING_VERSION)
+    essential = [name for name in lacking if name in required or name in keys]
     if essential or not found:
         raise MissingColumnsError(essential or lacking, table)
     if filled := [name for name in lacking if name not in aliases]:
         log.warning("%s has no column %s; reading as null", table, ", ".join(filled))
 
-    cells = {name: header(own) for name, own in found.items()} | dict.fromkeys(filled, F.lit(None))
-    kept = [field for field in schema if field.name in cells]
-    typed = [_as_declared(cells[field.name], field) for field in kept]
-    if "row_id" in found or "row_id" not in schema.names:
+    cells, misfits = _casts(rows, found, types, formats)
+    if misfits:
+        _refuse_any(table, rows.agg(*misfits).first().asDict(), types)
+    cells |= {name: F.lit(None).cast(types[name]) for name in filled}
+    kept = [name for name in types if name in cells]
+    typed = [cells[name].alias(name) for name in kept]
+    if "row_id" in found or "row_id" not in types:
         return rows.select(*typed)
 
     with temporary_tables(rows.sparkSession) as keep:
         placed = materialize(rows.select(_place_in_export(rows).alias("_place"), *typed), table)
         numbered = total_before(placed, ["_place"], F.lit(1), "_earlier")
-        row_id = (F.col("_earlier") + 1).alias("row_id")
-        return keep(numbered.select(row_id, *(field.name for field in kept)), table)
+        return keep(numbered.select((F.col("_earlier") + 1).alias("row_id"), *kept), table)
+
+
+def stage_export(
+    rows: DataFrame,
+    table: str,
+    columns: Sequence[str],
+    formats: Sequence[DateFormat],
+    name: str | None = None,
+) -> tuple[DataFrame, Row]:
+    """Store just some columns of an export, typed, and count its flaws in the same single pass.
+
+    A date that is in none of the ``formats`` becomes null, also in the columns that are declared as
+    text because people type them. A number must fit exactly.
+
+    Args:
+        name: What to call the export in errors; by default the table.
+
+    Returns:
+        The stored rows, and a row of their number of ``records`` and the ``unreadable_dates`` of
+        each date column.
+
+    Raises:
+        MissingColumnsError: One of the columns is missing.
+        UnreadableCellsError: Some numbers do not fit their type exactly.
+    """
+    schema, text_dates = schema_of(table), TEXT_DATES.get(table, ())
+    types = {own: DateType() if own in text_dates else schema[own].dataType for own in columns}
+    found = _find_columns(rows, table, columns)
+    if lacking := [own for own in columns if own not in found]:
+        raise MissingColumnsError(lacking, name or table)
+
+    (cells, misfits), seen = _casts(rows, found, types, formats), Observation()
+    watched = rows.observe(seen, F.count("*").alias("_records"), *misfits)
+    stored = materialize(watched.select(*(cells[own].alias(own) for own in columns)), table)
+    counts = dict(seen.get)
+    records = counts.pop("_records")
+    dates = {own: counts.pop(own, 0) for own in columns if isinstance(types[own], DateType)}
+    _refuse_any(name or table, counts, types)
+    return stored, Row(records=records, unreadable_dates=dates)
+
+
+def _find_columns(rows: DataFrame, table: str, names: Collection[str]) -> dict[str, str]:
+    aliases = HEADER_ALIASES.get(table, {})
+    return find_headers(rows.columns, {name: aliases.get(name, [name]) for name in names})
+
+
+def _casts(
+    rows: DataFrame,
+    found: Mapping[str, str],
+    types: Mapping[str, DataType],
+    formats: Sequence[DateFormat],
+) -> tuple[dict[str, Column], list[Column]]:
+    """Each column in its type, and for each that could lose cells an aggregate that counts them."""
+    cells, misfits = {}, []
+    for name, own in found.items():
+        source, target = rows.schema[own].dataType, types[name]
+        cells[name] = exact_cast(header(own), source, target, formats)
+        if source != target and not isinstance(target, StringType):
+            is_lost = is_filled(header(own), source) & cells[name].isNull()
+            misfits.append(F.count_if(is_lost).alias(name))
+    return cells, misfits
 
 
-def _as_declared(cell: Column, field: StructField) -> Column:
-    """The cell in its declared type. An amount may have commas between its thousands."""
-    if isinstance(field.dataType, DecimalType):
-        cell = F.replace(cell.cast("string"), F.lit(","))
-    return cell.cast(field.dataType).alias(field.name)
+def _refuse_any(table: str, counts: Mapping[str, int], types: Mapping[str, DataType]) -> None:
+    if misfits := {name: count for name, count in counts.items() if count}:
+        raise UnreadableCellsError(table, misfits, types)
 
 
 def _place_in_export(rows: DataFrame) -> Column:

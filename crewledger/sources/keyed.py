@@ -1,51 +1,30 @@
-"""Upserts into a Parquet table that read and write only the key ranges that a batch touches."""
+"""Upserts into a Parquet table that replace only the key ranges that a batch touches."""
 
-from collections import defaultdict
 from collections.abc import Callable, Collection, Sequence
-from copy import copy
 from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crewledger.operators.ranges import quantile_bounds, range_number
 from crewledger.operators.ranking import top_per_group
-from crewledger.session import small_table
-from crewledger.sources.filesystem import child
 from crewledger.sources.versions import Version, VersionedTable
+from crewledger.sources.workspace import materialize, temporary_tables
 
-DELETED = "_deleted"
-REPLACED = "_replaced"
+RANGE_ROWS = 2**16
 
-# Key ranges are dealt to this many folders at most, which bounds the files of a write.
-_SHELVES = 4096
-_SHELF = "key_shelf"
-_WRITE = "_write"
-
-
-def id_ranges(column: str) -> Column:
-    """Ranges of 65,536 consecutive ids. New and lately corrected rows fall into the last few."""
-    return F.shiftright(F.col(column).cast("long"), 16)
-
-
-def code_ranges(column: str) -> Column:
-    """Ranges of the codes that differ only in their last four characters."""
-    return F.left(column, F.length(column) - 4)
-
-
-def initials(column: str) -> Column:
-    """Ranges of the texts that begin with the same character."""
-    return F.left(column, F.lit(1))
+# Beyond billions of rows, ranges grow instead of multiplying, so that their list stays small.
+_MOST_RANGES = 2**16
+_RANGE = "key_range"
 
 
 class KeyedTable:
-    """One current row per non-null key. Each key range has a full copy, followed by changes.
-
-    A write stores only its changes. A range that has had ``compact_after`` of them gets a new full
-    copy, which bounds the work of a read; all other ranges stay as they are.
+    """One row per non-null key, as plain Parquet partitioned by ranges of the first key column.
 
-    Args:
-        key_range: The range of a row, computed from the first key column alone.
+    A batch is merged with the partitions that its keys fall in, and the result replaces them. One
+    that has reached twice ``range_rows`` is cut at the quantiles of its keys, so what a small batch
+    costs does not grow with the table. The first key column must be an integer or text.
     """
 
     def __init__(
@@ -54,141 +33,138 @@ class KeyedTable:
         path: str,
         key: Sequence[str],
         schema: StructType,
-        key_range: Column,
-        compact_after: int = 12,
+        range_rows: int | None = None,
     ):
         self.versions = VersionedTable(spark, path)
         self.key = list(key)
         self.schema = schema
-        self.compact_after = compact_after
-        self._shelf = F.pmod(F.hash(key_range), F.lit(_SHELVES))
+        self.range_rows = range_rows or RANGE_ROWS
 
-    def read(self, among: DataFrame | None = None) -> DataFrame:
-        """The current rows; with ``among``, only those that share its leading key columns' values.
+    def read(self, among: DataFrame | None = None, version: Version | None = None) -> DataFrame:
+        """The rows of a version, by default the current one.
 
-        Only the ranges of those keys are opened, and within their sorted files Parquet skips what
-        lies outside the lowest and highest key.
+        Args:
+            among: Values of the leading key columns. Only their rows are returned, and only their
+                partitions are opened.
         """
-        shelves = self._shelves()
-        if among is None or not shelves:
-            return self._current(shelves.values())
-        lead = F.col(self.key[0])
-        touched, low, high = among.agg(F.collect_set(self._shelf), F.min(lead), F.max(lead)).first()
-        nearby = self._scan([part for shelf in touched for part in shelves.get(shelf, [])])
-        wanted = nearby.filter(lead.between(low, high)).join(
-            among.distinct(), among.columns, "left_semi"
+        version = version or self.before(None)
+        if among is None:
+            return self.versions.read(version)
+        return self._near(among, version).join(among.distinct(), among.columns, "left_semi")
+
+    def before(self, version: Version | None) -> Version:
+        """The version that came before this one, or before the next; at first an empty one."""
+        earlier = (
+            own for own in self.versions.newest_first() if not version or own.number < version.number
         )
-        return self._visible(top_per_group(wanted, self.key, [_WRITE]))
+        empty = Version(0, [], None, {"bounds": [], "rows": []}, self.schema.jsonValue())
+        return next(earlier, empty)
 
-    def apply(self, changes: DataFrame, label: str) -> Version:
-        """Store one row per changed key; a true ``_deleted`` column removes the key instead.
+    def apply(self, rows: DataFrame, label: str, keep: Column | None = None) -> Version:
+        """Store one row per changed key; a row for which ``keep`` is not true removes its key.
 
         Nothing happens if the last write had the same label, so an interrupted step can be rerun.
         """
-        return self._repeated(label) or self._append(self._shelved(changes), label, dict)
+        current = self.before(None)
+        return current if current.label == label else self._merge(current, rows, label, keep, dict)
 
-    def upsert(
-        self, rows: DataFrame, order: str, label: str, remember: Sequence[str] = ()
-    ) -> Version:
+    def upsert(self, rows: DataFrame, order: str, label: str) -> Version:
         """``apply`` each key's row with the greatest ``order``, unless a stored one is as great.
 
         The version's notes count the keys ``inserted``, ``updated`` and ``unchanged``.
-
-        Args:
-            remember: Columns of a superseded row to keep in its successor's ``_replaced``.
         """
-        if done := self._repeated(label):
-            return done
-        replaced = F.struct(order, *remember).alias(REPLACED)
-        stored = self._narrowed([order, *remember]).read(among=rows.select(*self.key))
-        newest = top_per_group(rows, self.key, [order])
-        compared = newest.join(stored.select(*self.key, replaced), self.key, "left")
-        is_new = F.col(REPLACED).isNull()
-        is_newer = F.col(order) > F.col(REPLACED)[order]
+        current = self.before(None)
+        if current.label == label:
+            return current
+        stored = self._near(rows, current).select(*self.key, F.col(order).alias("_stored"))
+        is_new, is_newer = F.isnull("_stored"), F.col(order) > F.col("_stored")
         outcome = Observation()
-        counted = self._shelved(compared).observe(
+        compared = top_per_group(rows, self.key, [order]).join(stored, self.key, "left")
+        counted = compared.observe(
             outcome,
             F.count_if(is_new).alias("inserted"),
             F.count_if(is_newer).alias("updated"),
             F.count_if(~is_newer).alias("unchanged"),
         )
-        return self._append(counted.filter(is_new | is_newer), label, lambda: outcome.get)
-
-    def changes(self, version: Version) -> DataFrame:
-        """The rows that one ``apply`` or ``upsert`` wrote."""
-        folder = version.parts[-1].partition("/")[0]
-        own = [part for part in version.parts if part.startswith(folder)]
-        return self.versions.read(replace(version, parts=own))
-
-    def _repeated(self, label: str) -> Version | None:
-        latest = self.versions.latest()
-        return latest if latest and latest.label == label else None
-
-    def _narrowed(self, columns: Sequence[str]) -> "KeyedTable":
-        narrow = copy(self)
-        narrow.schema = StructType([self.schema[name] for name in (*self.key, *columns)])
-        return narrow
-
-    def _shelved(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_SHELF, self._shelf).hint("rebalance", _SHELF)
+        changed = counted.filter(is_new | is_newer)
+        return self._merge(current, changed, label, None, lambda: outcome.get)
 
-    def _append(self, rows: DataFrame, label: str, notes: Callable[[], dict]) -> Version:
-        if crowded := [own for own in self._shelves().values() if len(own) > self.compact_after]:
-            self._write(self._shelved(self._current(crowded)), "replace_partitions", None, dict)
-        return self._write(rows, "append", label, notes)
-
-    def _write(
-        self, rows: DataFrame, mode: str, label: str | None, notes: Callable[[], dict]
+    def _merge(
+        self,
+        current: Version,
+        rows: DataFrame,
+        label: str,
+        keep: Column | None,
+        notes: Callable[[], dict],
     ) -> Version:
-        latest = self.versions.latest()
-        marks = {_WRITE: F.lit(latest.number + 1 if latest else 1)}
-        if DELETED not in rows.columns:
-            marks[DELETED] = F.lit(False)
-        layout = {"key": self.key, "columns": self.schema.names}
-        return self.versions.publish(
-            rows.withColumns(marks).sortWithinPartitions(_SHELF, *self.key),
-            mode=mode,
-            partition_by=_SHELF,
-            label=label,
-            inspect=lambda _: layout | notes(),
+        seen, old_range = Observation(), self._range(current.notes["bounds"])
+        watched = rows.withColumn(_RANGE, old_range).observe(
+            seen, F.collect_set(_RANGE).alias("touched"), F.count("*").alias("rows")
         )
-
-    def _shelves(self) -> dict[int, list[str]]:
-        """The live folders of each shelf, oldest first."""
-        latest, shelves = self.versions.latest(), defaultdict(list)
-        for part in latest.parts if latest else []:
-            if shelf := part.partition("=")[2]:
-                shelves[int(shelf)].append(part)
-        return shelves
-
-    def _current(self, shelves: Collection[list[str]]) -> DataFrame:
-        rows = self._scan([parts[0] for parts in shelves])
-        if later := [part for parts in shelves for part in parts[1:]]:
-            # Only the changes are grouped. The full copies just lose the keys that they name.
-            changed = self._scan(later)
-            untouched = rows.join(changed, self.key, "left_anti")
-            rows = untouched.unionByName(top_per_group(changed, self.key, [_WRITE]))
-        return self._visible(rows)
-
-    def _scan(self, parts: Sequence[str]) -> DataFrame:
-        spark = self.versions.spark
-        stored = StructType(list(self.schema)).add(DELETED, "boolean").add(_WRITE, "integer")
-        if not parts:
-            return small_table(spark, [], stored)
-        return spark.read.schema(stored).parquet(*(child(self.versions.path, own) for own in parts))
-
-    def _visible(self, rows: DataFrame) -> DataFrame:
-        return rows.filter(~F.col(DELETED)).select(*self.schema.names)
-
-
-def read_published(spark: SparkSession, path: str) -> DataFrame | None:
-    """The current rows of a versioned or keyed table, or ``None`` if nothing is there."""
-    table = VersionedTable(spark, path)
-    latest = table.latest()
-    if latest is None:
-        return None
-    if "key" not in latest.notes:
-        return table.read(latest)
-    stored, key = StructType.fromJson(latest.schema), latest.notes["key"]
-    schema = StructType([stored[name] for name in latest.notes["columns"]])
-    return KeyedTable(spark, path, key, schema, F.col(key[0])).read()
+        with temporary_tables(self.versions.spark):
+            batch = materialize(watched, "batch")
+            touched = set(seen.get["touched"])
+            others = self._read_ranges(current, touched).join(batch, self.key, "left_anti")
+            added = (batch if keep is None else batch.filter(keep)).select(*self.schema.names)
+            merged = others.unionByName(added).to(self.schema.toNullable())
+
+            bounds = self._refined(current, merged, touched, seen.get["rows"])
+            ranged = merged.withColumn(_RANGE, self._range(bounds)).hint("rebalance", _RANGE)
+            staged = self.versions.stage(
+                ranged.sortWithinPartitions(_RANGE, *self.key),
+                partition_by=_RANGE,
+                label=label,
+                inspect=lambda written: dict(written.groupBy(_RANGE).count().collect()),
+            )
+        parts, layout = _partitions(current, touched, staged, bounds)
+        whole = replace(staged, parts=parts, notes=layout | notes(), schema=current.schema)
+        return self.versions.commit(whole)
+
+    def _refined(
+        self, current: Version, merged: DataFrame, touched: Collection[int], added: int
+    ) -> list:
+        """The bounds between the ranges, with more inside those that have grown too large."""
+        bounds, sizes = current.notes["bounds"], current.notes["rows"] or [0]
+        range_rows = max(self.range_rows, (sum(sizes) + added) // _MOST_RANGES)
+        if all(sizes[number] + added < 2 * range_rows for number in touched):
+            return bounds
+        lead, lot = F.col(self.key[0]), F.xxhash64(*self.key)
+        cuts = quantile_bounds(merged, lead, self._range(bounds), lot, range_rows)
+        return sorted({*bounds, *cuts})
+
+    def _range(self, bounds: Sequence) -> Column:
+        return range_number(F.col(self.key[0]), bounds, self.schema[self.key[0]].dataType)
+
+    def _near(self, keys: DataFrame, version: Version) -> DataFrame:
+        if not version.notes["bounds"]:
+            return self.versions.read(version)
+        touched = keys.agg(F.collect_set(self._range(version.notes["bounds"]))).first()[0]
+        return self._read_ranges(version, set(touched))
+
+    def _read_ranges(self, version: Version, numbers: Collection[int]) -> DataFrame:
+        parts = [part for number, part in enumerate(version.parts) if number in numbers]
+        return self.versions.read(replace(version, parts=parts))
+
+
+def _partitions(
+    current: Version, touched: Collection[int], staged: Version, bounds: Sequence
+) -> tuple[list[str], dict]:
+    """The untouched and the new partitions in key order, with their ``bounds`` and ``rows``.
+
+    A range that has lost all its rows is left to its neighbour.
+    """
+    numbers = {bound: number for number, bound in enumerate([None, *bounds])}
+    earlier = zip([None, *current.notes["bounds"]], current.parts, current.notes["rows"])
+    live = {
+        numbers[bound]: (part, rows)
+        for number, (bound, part, rows) in enumerate(earlier)
+        if number not in touched
+    }
+    written = {part.rpartition("=")[2]: part for part in staged.parts}
+    live |= {number: (written[str(number)], rows) for number, rows in staged.notes.items()}
+    order = sorted(live)
+    layout = {
+        "bounds": [bounds[number - 1] for number in order[1:]],
+        "rows": [live[number][1] for number in order],
+    }
+    return [live[number][0] for number in order], layout

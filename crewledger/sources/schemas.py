@@ -7,7 +7,12 @@ periods include both ends. Any column not marked ``NOT NULL`` may be null, blank
 from pyspark.sql.types import StructType
 
 HR_TABLES = ("comp_history", "title_history", "org_assignments")
-CALENDAR_TABLES = {"US": "work_hours_us", "UAE": "work_hours_uae"}
+
+# What tells a booking's versions apart. An export without them still serves all jobs that sum hours.
+BOOKING_VERSION = ("booking_id", "updated_at")
+
+# Dates that people type, and that are therefore stored as text and read leniently.
+TEXT_DATES = dict.fromkeys(["leave_records", "leave_additions"], ("start_date", "departure_date"))
 
 _LEAVE_COLUMNS = """
     full_name string, first_name string, last_name string, employee_number string,
@@ -60,6 +65,10 @@ SCHEMAS = {
         probability decimal(5,2), schedule_month date, schedule_amount decimal(14,2),
         engagement_start date, engagement_end date
     """,
+    "opportunity_history": """
+        row_id bigint NOT NULL, engagement_name string, changed_at timestamp_ntz,
+        probability decimal(5,2)
+    """,
     "account_status": "user_id bigint NOT NULL, account_type string, termination_date date",
     "work_hours_us": """
         month date NOT NULL, start_date date, end_date date, holiday_1 date, holiday_2 date,
@@ -73,8 +82,8 @@ SCHEMAS = {
     """,
     "work_hours_europe": """
         month date NOT NULL, start_date date, end_date date, holiday_1 date, holiday_2 date,
-        holiday_3 date, holiday_4 date, net_working_hours int, working_days int,
-        first_closure_day string, billable_days int, total_closures int
+        holiday_3 date, holiday_4 date, net_working_hours int, column_9 int,
+        first_closure_day string, billable_days int, total_closures int, column_13 string
     """,
 }
 
@@ -96,3 +105,8 @@ HEADER_ALIASES = {
 def schema_of(table: str) -> StructType:
     """The declared schema of a source table."""
     return StructType.fromDDL(SCHEMAS[table])
+
+
+def calendar_layout(name: str) -> str:
+    """The declared table whose shape a calendar has: its own, or else the widest one."""
+    return name if name in SCHEMAS else "work_hours_uae"

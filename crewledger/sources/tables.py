@@ -16,19 +16,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.operators.headers import MissingColumnsError
 from crewledger.session import run_concurrently, small_table
-from crewledger.sources.conforming import conform_source
+from crewledger.sources.conforming import UnreadableCellsError, conform_source
 from crewledger.sources.csv_files import BrokenCsvError, read_csv
 from crewledger.sources.database import Database, read_jdbc
 from crewledger.sources.filesystem import child, exists, list_names
-from crewledger.sources.keyed import read_published
-from crewledger.sources.schemas import CALENDAR_TABLES, SCHEMAS, schema_of
+from crewledger.sources.schemas import SCHEMAS, schema_of
 from crewledger.sources.versions import VersionedTable, commit_together
 from crewledger.sources.workspace import materialize, new_folder
 
 log = logging.getLogger(__name__)
 
-# What a source raises when it is there but broken.
-READ_ERRORS = (BrokenCsvError, MissingColumnsError, PySparkException, Py4JJavaError)
+# What a source raises when it opens but cannot be read as it is, and when it is broken in any way.
+CONTENT_ERRORS = (BrokenCsvError, MissingColumnsError, UnreadableCellsError)
+_OPENING_ERRORS = (PySparkException, Py4JJavaError)
+READ_ERRORS = (*CONTENT_ERRORS, *_OPENING_ERRORS)
 
 _CATALOG = "catalog:"
 _DATABASE = "database:"
@@ -39,14 +40,17 @@ class MissingTableError(FileNotFoundError):
     """A data location has no table of that name."""
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, data_dir: str, name: str, **shape) -> DataFrame:
     """The named table of a data location. A source table is brought to its declared shape.
 
+    Args:
+        shape: Options of ``conform_source``.
+
     Raises:
         MissingTableError: It is not there in any form.
     """
     rows = read_as_stored(spark, data_dir, name)
-    return conform_source(rows, name) if name in SCHEMAS else rows
+    return conform_source(rows, name, **shape) if name in SCHEMAS else rows
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -69,6 +73,7 @@ def read_bound(
     binding: str,
     required: Collection[str] = (),
     environment: Mapping[str, str] = os.environ,
+    **shape,
 ) -> DataFrame:
     """A source table in its declared shape, from wherever its owner keeps it.
 
@@ -82,18 +87,27 @@ def read_bound(
         MissingTableError: Nothing can be read there.
         MissingColumnsError: A ``required`` column is absent.
     """
+    rows = open_bound(spark, data_dir, binding, environment)
+    if binding.startswith(_DATABASE):
+        rows = materialize(rows, source)
+    return conform_source(rows, source, required, **shape)
+
+
+def open_bound(
+    spark: SparkSession, data_dir: str, binding: str, environment: Mapping[str, str] = os.environ
+) -> DataFrame:
+    """``read_bound``, but with all of the table's own headers and types."""
     if binding.startswith(_DATABASE):
         database = Database.from_environment(environment)
         try:
-            remote = read_jdbc(spark, database, binding.removeprefix(_DATABASE))
-        except READ_ERRORS as error:
-            raise MissingTableError(f"no table for {source} at {binding}: {error}") from error
-        return materialize(conform_source(remote, source, required), source)
+            return read_jdbc(spark, database, binding.removeprefix(_DATABASE))
+        except _OPENING_ERRORS as error:
+            raise MissingTableError(f"no table at {binding}: {error}") from error
     if binding.startswith(_CATALOG):
         data_dir, binding = _CATALOG, binding.removeprefix(_CATALOG)
     elif "/" in binding:
         data_dir, _, binding = binding.rstrip("/").rpartition("/")
-    return conform_source(read_as_stored(spark, data_dir, binding), source, required)
+    return read_as_stored(spark, data_dir, binding)
 
 
 def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
@@ -124,8 +138,8 @@ def _read_files(spark: SparkSession, path: str) -> DataFrame | None:
         return spark.read.parquet(path)
     if not _is_table_folder(spark, path):
         return None
-    published = read_published(spark, path)
-    return spark.read.parquet(path) if published is None else published
+    table = VersionedTable(spark, path)
+    return table.read(version) if (version := table.latest()) else spark.read.parquet(path)
 
 
 def _is_table_folder(spark: SparkSession, path: str) -> bool:
@@ -140,25 +154,23 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return run_concurrently(spark, partial(read_table, spark, data_dir), names)
 
 
-def read_calendars(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """The working calendars of a data location, by region."""
-    return dict(zip(CALENDAR_TABLES, read_tables(spark, data_dir, *CALENDAR_TABLES.values())))
-
-
-def read_if_present(spark: SparkSession, data_dir: str, name: str) -> DataFrame | None:
+def read_if_present(spark: SparkSession, data_dir: str, name: str, **shape) -> DataFrame | None:
     """The named table, or ``None`` and a warning if it is missing. A broken one still fails."""
     try:
-        return read_table(spark, data_dir, name)
+        return read_table(spark, data_dir, name, **shape)
     except MissingTableError as error:
         log.warning("carrying on without %s: %s", name, error)
         return None
 
 
-def read_or_empty(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The named source table, or an empty one and a warning if it is missing or will not open."""
+def read_or_empty(spark: SparkSession, data_dir: str, name: str, **shape) -> DataFrame:
+    """The named source table, or an empty one and a warning if it is missing or will not open.
+
+    One that opens but has ``CONTENT_ERRORS`` still fails, since its rows would be lost.
+    """
     try:
-        return read_table(spark, data_dir, name)
-    except (MissingTableError, *READ_ERRORS) as error:
+        return read_table(spark, data_dir, name, **shape)
+    except (MissingTableError, *_OPENING_ERRORS) as error:
         log.warning("carrying on without %s: %s", name, error)
         return small_table(spark, [], schema_of(name))
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from crewledger.operators.unions import union_all
+from crewledger.session import small_table
 from crewledger.sources.filesystem import child, create_text, exists, list_names, read_text, resolve
 
 
@@ -108,6 +109,11 @@ class VersionedTable:
         return version
 
     def _load(self, parts: Sequence[str], schema: StructType) -> DataFrame:
+        if not parts:
+            return small_table(self.spark, [], schema)
+        if not any(f"/{name}=" in part for part in parts for name in schema.names):
+            paths = (child(self.path, part) for part in parts)
+            return self.spark.read.schema(schema).parquet(*paths)
         by_write = defaultdict(list)
         for part in parts:
             by_write[child(self.path, part.partition("/")[0])].append(child(self.path, part))

@@ -1,17 +1,17 @@
 """Tables that follow a stream of bookings."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crewledger.functions.columns import is_true
 from crewledger.functions.dates import month_of
 from crewledger.functions.numbers import TOTAL, total
 from crewledger.plans.bookings import booked_person_month, enriched_bookings
 from crewledger.plans.capacity import excess_hours, is_over_allocated, with_capacity
 from crewledger.plans.staff import ORG_COLUMNS, leaders
+from crewledger.rules import STAFF_RULES, StaffRules
 from crewledger.sources.filesystem import child
-from crewledger.sources.keyed import DELETED, REPLACED, KeyedTable, id_ranges
+from crewledger.sources.keyed import KeyedTable
 from crewledger.streaming.runner import catch_up, for_each_arrival
 
 _PERSON_MONTH = ["user_id", "month"]
@@ -33,22 +33,18 @@ def refresh_booked_hours(bookings: DataFrame, target: str) -> DataFrame:
 def refresh_corrected_hours(bookings: DataFrame, target: str) -> DataFrame:
     """Keep person-month totals in which only the latest version of each booking counts.
 
-    The latest versions are stored beside the totals. Every change to them records the version that
-    it replaced, whose hours are taken back from wherever they were counted.
+    The latest versions are stored beside the totals. For the bookings of an arrival, the hours that
+    were stored before it are taken back from wherever they counted, and those stored after it added.
     """
     versions = bookings.select("booking_id", "updated_at", *_COUNTED)
-    latest = KeyedTable(
-        bookings.sparkSession,
-        child(target, "latest_bookings"),
-        ["booking_id"],
-        versions.schema,
-        id_ranges("booking_id"),
-    )
+    path = child(target, "latest_bookings")
+    latest = KeyedTable(bookings.sparkSession, path, ["booking_id"], versions.schema)
     totals = _by_person_month(bookings, target, StructType.fromDDL(_CORRECTED_HOURS))
 
     def store(batch: DataFrame, label: str) -> None:
-        version = latest.upsert(batch, "updated_at", label, remember=_COUNTED)
-        entries = _ledger_entries(latest.changes(version))
+        after, ids = latest.upsert(batch, "updated_at", label), batch.select("booking_id")
+        credits = _ledger_entries(latest.read(ids, after), 1)
+        entries = credits.union(_ledger_entries(latest.read(ids, latest.before(after)), -1))
         revised = (
             totals.read(among=entries.select(*_PERSON_MONTH))
             .unionByName(entries)
@@ -58,23 +54,25 @@ def refresh_corrected_hours(bookings: DataFrame, target: str) -> DataFrame:
                 total("booked_hours").alias("booked_hours"),
             )
         )
-        totals.apply(revised.withColumn(DELETED, F.col("booking_count") == 0), label)
+        totals.apply(revised, label, keep=F.col("booking_count") > 0)
 
     for_each_arrival(versions, target, store)
     return totals.read()
 
 
 def refresh_over_allocation(
-    bookings: DataFrame, users: DataFrame, hours: DataFrame, target: str
+    bookings: DataFrame,
+    users: DataFrame,
+    hours: DataFrame,
+    target: str,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Keep a warning for each over-allocated leader and month, until corrections clear it."""
     table = _by_person_month(bookings, target, StructType.fromDDL(_WARNINGS))
 
     def store(changed: DataFrame, label: str) -> None:
-        judged = with_capacity(changed, leaders(users), hours).withColumns(
-            {"excess_hours": excess_hours(), DELETED: ~is_true(is_over_allocated())}
-        )
-        table.apply(judged.drop("region"), label)
+        judged = with_capacity(changed, leaders(users, rules.roles), hours, rules)
+        table.apply(judged.withColumn("excess_hours", excess_hours()), label, is_over_allocated())
 
     totals = booked_person_month(bookings).select(*_PERSON_MONTH, "booked_hours")
     for_each_arrival(totals, target, store)
@@ -82,29 +80,28 @@ def refresh_over_allocation(
 
 
 def refresh_enriched_bookings(
-    bookings: DataFrame, users: DataFrame, snapshot: DataFrame, target: str
+    bookings: DataFrame,
+    users: DataFrame,
+    snapshot: DataFrame,
+    target: str,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Append the leaders' bookings with role and org units. Spark's file sink adds each once."""
     kept = ["booking_id", "user_id", "booking_date", "client", "total_hours", "updated_at", "role"]
-    rows = enriched_bookings(bookings, users, snapshot).select(*kept, *ORG_COLUMNS.values())
+    rows = enriched_bookings(bookings, users, snapshot, rules).select(*kept, *ORG_COLUMNS.values())
     catch_up(rows.writeStream.format("parquet").option("path", target), target)
     return bookings.sparkSession.read.schema(rows.schema).parquet(target)
 
 
 def _by_person_month(bookings: DataFrame, target: str, schema: StructType) -> KeyedTable:
-    return KeyedTable(bookings.sparkSession, target, _PERSON_MONTH, schema, id_ranges("user_id"))
-
+    return KeyedTable(bookings.sparkSession, target, _PERSON_MONTH, schema)
 
-def _ledger_entries(changes: DataFrame) -> DataFrame:
-    """A credit for each new version of a booking and a debit for the version that it replaced."""
-
-    def entry(version: Column, sign: int) -> Column:
-        return F.struct(
-            version["user_id"].alias("user_id"),
-            month_of(version["booking_date"]).alias("month"),
-            F.lit(sign).alias("booking_count"),
-            (version["total_hours"] * sign).alias("booked_hours"),
-        )
 
-    entries = F.array(entry(F.struct(*_COUNTED), 1), entry(F.col(REPLACED), -1))
-    return changes.select(F.inline(entries)).dropna(subset=_PERSON_MONTH)
+def _ledger_entries(versions: DataFrame, sign: int) -> DataFrame:
+    """What each of these versions adds to its person and month, or takes back."""
+    return versions.select(
+        "user_id",
+        month_of("booking_date").alias("month"),
+        F.lit(sign).alias("booking_count"),
+        (F.col("total_hours") * sign).alias("booked_hours"),
+    ).dropna(subset=_PERSON_MONTH)

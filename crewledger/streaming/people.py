@@ -11,7 +11,7 @@ from crewledger.plans.titles import resolve_title, usable_changes
 from crewledger.rules import PAY_RULES, PayRules
 from crewledger.session import small_table
 from crewledger.sources.filesystem import child
-from crewledger.sources.keyed import KeyedTable, code_ranges, id_ranges, initials
+from crewledger.sources.keyed import KeyedTable
 from crewledger.sources.workspace import materialize, temporary_tables
 from crewledger.streaming.runner import for_each_arrival
 
@@ -22,7 +22,7 @@ def refresh_leave_totals(leave: DataFrame, window: MonthWindow, target: str) ->
     """Keep the leave records and days of each name and month. A target serves one window."""
     totals = leave_person_month(leave, window)
     key = ["full_name", "month"]
-    table = KeyedTable(leave.sparkSession, target, key, totals.schema, initials("full_name"))
+    table = KeyedTable(leave.sparkSession, target, key, totals.schema)
     for_each_arrival(totals, target, table.apply)
     return table.read()
 
@@ -30,7 +30,7 @@ def refresh_leave_totals(leave: DataFrame, window: MonthWindow, target: str) ->
 def refresh_org_units(snapshot: DataFrame, target: str) -> DataFrame:
     """Keep each email's org units from its highest ``row_id``, in whatever order rows arrive."""
     units = current_org_units(snapshot)
-    table = KeyedTable(snapshot.sparkSession, target, ["email"], units.schema, initials("email"))
+    table = KeyedTable(snapshot.sparkSession, target, ["email"], units.schema)
     for_each_arrival(units, target, table.apply)
     return table.read()
 
@@ -50,7 +50,7 @@ def refresh_titles(
 
     def by_employee(name: str, detail: str, rows: DataFrame) -> KeyedTable:
         key = [EMPLOYEE, detail]
-        return KeyedTable(spark, child(target, name), key, rows.schema, code_ranges(EMPLOYEE))
+        return KeyedTable(spark, child(target, name), key, rows.schema)
 
     def resolved(rows: DataFrame, known: DataFrame) -> DataFrame:
         return resolve_title(rows, known, rules.title_tolerance_days).select(
@@ -60,14 +60,15 @@ def refresh_titles(
     salaries = by_employee("salary_rows", "row_id", scoped)
     log = by_employee("title_changes", "day", changes)
     nothing = small_table(spark, [], changes.schema)
-    table = KeyedTable(spark, target, ["row_id"], StructType.fromDDL(_TITLES), id_ranges("row_id"))
+    table = KeyedTable(spark, target, ["row_id"], StructType.fromDDL(_TITLES))
     if table.versions.latest() is None:
         salaries.apply(scoped.dropna(subset=[EMPLOYEE]), "start")
         with temporary_tables(spark):
             table.apply(resolved(scoped, nothing), "start")
 
     def store(batch: DataFrame, label: str) -> None:
-        affected = log.changes(log.upsert(batch, "row_id", label)).select(EMPLOYEE)
+        log.upsert(batch, "row_id", label)
+        affected = batch.select(EMPLOYEE)
         theirs = (materialize(own.read(among=affected), "affected") for own in (salaries, log))
         table.apply(resolved(*theirs), label)
 

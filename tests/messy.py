@@ -127,9 +127,26 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         ),
         "work_hours_us": _calendar(chance, "column_9", ["first_closure_day"]),
         "work_hours_uae": _calendar(chance, "working_days", ["first_closure_day", "column_11"]),
+        "work_hours_europe": _calendar(chance, "column_9", ["first_closure_day"]),
+        "account_status": _account_status(rows),
+        "opportunity_history": rows(
+            400,
+            engagement_name=[*["Deal 1"] * 30, *(f"Deal {n}" for n in range(2, 70)), "deal 1", ""],
+            changed_at=[f"{day} {hour}" for day in WORK_DAYS for hour in ("00:00:00", "23:59:59")],
+            probability=[0, 0, 100, 100, 100, 0.01, 25, 25, 50, 50, 99.99, 150, -10],
+        ),
     }
 
 
+def _account_status(rows: Callable[..., list[dict]]) -> list[dict]:
+    statuses = rows(
+        28,
+        account_type=[*["Employee"] * 6, "Contractor", " placeholder ", ""],
+        termination_date=[*[None] * 4, "2020-01-01", "2024-06-30", "2024-07-01", "2025-03-01"],
+    )
+    return [row | {"user_id": number} for number, row in enumerate(statuses, start=5)]
+
+
 def _band_pools() -> dict[str, list]:
     written = [f"{day:{month}} {day.day}, {day.year}" for day in PAY_DAYS for month in ("%B", "%b")]
     days = [*written, *map(str, PAY_DAYS), *["February 30, 2020", "soon", "", "2019"] * 5]

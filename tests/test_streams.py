@@ -11,7 +11,8 @@ from crewledger.operators.months import months_forward
 from crewledger.operators.ranking import top_per_group
 from crewledger.plans import bookings, calendars, capacity, leave, staff, titles
 from crewledger.rules import DEFAULT_AS_OF
-from crewledger.sources.tables import read_calendars, read_table
+from crewledger.sources.staffing import read_calendars
+from crewledger.sources.tables import read_table
 from crewledger.streaming.runner import Arrivals
 from tests.building import rows_of, write_file, write_tables
 from tests.comparing import assert_same_rows
