@@ -1,7 +1,7 @@
 """Encoding a corpus with byte-level BPE and decoding it again, both as streams."""
 
 from collections.abc import Callable, Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +18,8 @@ from crewledger.llm.transducers import PieceCodec, StreamDecoder, StreamEncoder
 FEED_SIZE = 2**13
 
 _STEP_BYTES = 2**20
+_ENCODED = "doc_id long, ids binary"
+_DECODED = f"{_ENCODED}, text string"
 
 
 def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -31,16 +33,7 @@ def encode_documents(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     Raises:
         ValueError: The file is not plain byte-level BPE with merges in the order of learning.
     """
-    vocabulary = _load(docs, tokenizer_path)
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = StreamEncoder(_codec_for(vocabulary))
-        for batch in batches:
-            for some in slices_by_bytes(batch, "text", _STEP_BYTES):
-                ids = [b"".join(_stream(encoder.feed, text)) for text in some["text"].to_pylist()]
-                yield pa.record_batch({"doc_id": some["doc_id"], "ids": ids})
-
-    return texts(docs).mapInArrow(encode, "doc_id long, ids binary")
+    return texts(docs).mapInArrow(partial(_encode, _load(docs, tokenizer_path)), _ENCODED)
 
 
 def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -49,19 +42,34 @@ def decode_documents(encoded: DataFrame, tokenizer_path: str) -> DataFrame:
     Special tokens are spelled out. Null or empty ids give an empty text, unknown ids are skipped,
     and ids that stop inside a character, as those of a cut piece may, give U+FFFD there.
     """
-    vocabulary = _load(encoded, tokenizer_path)
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decoder = StreamDecoder(_codec_for(vocabulary).merges)
-        for batch in batches:
-            for some in slices_by_bytes(batch, "ids", _STEP_BYTES):
-                rows = (np.frombuffer(ids, ID_TYPE).data for ids in some["ids"].to_pylist())
-                spelled = ["".join(_stream(decoder.feed, ids)) for ids in rows]
-                yield some.append_column("text", pa.array(spelled, pa.string()))
-
     ids = F.coalesce("ids", F.lit(b"")).alias("ids")
     rows = encoded.select(F.col("doc_id").cast("long"), ids)
-    return rows.mapInArrow(decode, "doc_id long, ids binary, text string")
+    return rows.mapInArrow(partial(_decode, _load(encoded, tokenizer_path)), _DECODED)
+
+
+def round_trip(docs: DataFrame, tokenizer_path: str) -> DataFrame:
+    """``decode_documents`` after ``encode_documents``, without leaving the worker in between."""
+    vocabulary = _load(docs, tokenizer_path)
+    return texts(docs).mapInArrow(
+        lambda batches: _decode(vocabulary, _encode(vocabulary, batches)), _DECODED
+    )
+
+
+def _encode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    encoder = StreamEncoder(_codec_for(vocabulary))
+    for batch in batches:
+        for some in slices_by_bytes(batch, "text", _STEP_BYTES):
+            ids = [b"".join(_stream(encoder.feed, text)) for text in some["text"].to_pylist()]
+            yield pa.record_batch({"doc_id": some["doc_id"], "ids": ids})
+
+
+def _decode(vocabulary: Vocabulary, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decoder = StreamDecoder(_codec_for(vocabulary).merges)
+    for batch in batches:
+        for some in slices_by_bytes(batch, "ids", _STEP_BYTES):
+            rows = (np.frombuffer(ids, ID_TYPE).data for ids in some["ids"].to_pylist())
+            spelled = ["".join(_stream(decoder.feed, ids)) for ids in rows]
+            yield some.append_column("text", pa.array(spelled, pa.string()))
 
 
 def _stream(feed: Callable, items: Sequence) -> Iterator:

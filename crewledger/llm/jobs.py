@@ -188,9 +188,8 @@ def token_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
     """Encode each document and decode it again, and give the digests of the ids and the text."""
-    path = tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)
-    encoded = bpe.encode_documents(read_table(spark, data_dir, "documents"), path)
-    return bpe.decode_documents(encoded, path).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, tokenizer_path(BYTE_TOKENIZER, tokenizer_dir)).select(
         "doc_id",
         (F.length("ids") / ID_TYPE.itemsize).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),

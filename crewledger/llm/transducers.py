@@ -4,7 +4,7 @@ import codecs
 import re
 import struct
 from collections.abc import Iterable, Sequence
-from itertools import accumulate, pairwise
+from itertools import accumulate, islice, pairwise
 
 from tokenizers.pre_tokenizers import ByteLevel
 
@@ -17,7 +17,8 @@ _PIECE = re.compile(
 )
 _LONGEST_CONTRACTION = 3
 
-REMEMBERED_PIECES = 2**18
+# These take about 100 MB.
+REMEMBERED_PIECES = 2**19
 _LONGEST_REMEMBERED = 32
 
 
@@ -83,10 +84,16 @@ class PieceCodec(dict):
         ids, _ = self.advance(piece.encode(), ends_piece=True)
         if len(piece) <= _LONGEST_REMEMBERED:
             if len(self) >= REMEMBERED_PIECES:
-                self.clear()
+                self._forget_later_half()
             self[piece] = ids
         return ids
 
+    def _forget_later_half(self) -> None:
+        """Common pieces are met first, so the earlier half is the one that is worth keeping."""
+        kept = list(islice(self.items(), len(self) // 2))
+        self.clear()
+        self.update(kept)
+
 
 class StreamEncoder:
     """Turns a text that arrives in any parts into the ids that the tokenizer gives for the whole.

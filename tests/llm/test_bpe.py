@@ -11,7 +11,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer, models, pre_tokenizers
 
-from crewledger.llm.bpe import decode_documents, encode_documents
+from crewledger.llm import transducers
+from crewledger.llm.bpe import decode_documents, encode_documents, round_trip
 from crewledger.llm.jobs import BYTE_TOKENIZER, WORD_TOKENIZER
 from crewledger.llm.merge_list import MergeList, sufficient_lookahead
 from crewledger.llm.transducers import PieceCodec, StreamDecoder, StreamEncoder
@@ -20,7 +21,7 @@ from tests.comparing import physical_plan
 from tests.llm.corpora import corpus, odd_rows, plain_ids, prose, tokenizer_file, unpack
 
 PARTS = [
-    *"aslrev'.1 \n\t \u0085　᠎́é日²😀\x1c\U000323b0",
+    *"aslrev'.1 \n\t\u00a0\u0085\u3000\u180e\u0301é日²😀\x1c\U000323b0",
     *["<|endoftext|>", "<|end", "'re", "'ll", "  ", " " * 70, "\n" * 70, "the" * 30, "'" * 70],
 ]
 
@@ -116,13 +117,21 @@ def test_every_row_is_encoded_and_comes_back(spark):
     found = [(row.doc_id, tuple(unpack(row.ids)), row.text) for row in decoded.collect()]
     assert Counter(found) == Counter(expected)
     assert "Exchange" not in physical_plan(decoded)
+    assert rows_of(round_trip(corpus(spark, rows), path)) == rows_of(decoded)
+
+
+def test_forgetting_pieces_bounds_the_memory_and_changes_nothing(codec, tokenizer, monkeypatch):
+    monkeypatch.setattr(transducers, "REMEMBERED_PIECES", 50)
+    forgetful, text = PieceCodec(codec.merges), prose(1, 3000)
+    assert streamed(forgetful, text, 500) == tokenizer.encode(text).ids
+    assert len(forgetful) <= 50
 
 
 def test_null_and_cut_ids_decode_and_an_empty_corpus_stays_empty(spark, tokenizer):
     path = tokenizer_file(BYTE_TOKENIZER)
     cut = np.array(tokenizer.encode("a😀").ids[:-1], "<u4").tobytes()
     rows = frame(spark, [(1, None, "x"), (2, cut, "x")], "doc_id int, ids binary, text string")
-    assert rows_of(decode_documents(rows, path), "text") == [("",), ("a�",)]
+    assert rows_of(decode_documents(rows, path), "text") == [("",), ("a\ufffd",)]
     assert decode_documents(encode_documents(corpus(spark, []), path), path).collect() == []
 
 
