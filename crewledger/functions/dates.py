@@ -79,7 +79,9 @@ def parse_timestamp(text: Column, formats: Sequence[DateFormat] = ()) -> Column:
         written = F.try_to_timestamp(column, F.lit(pattern)) if pattern else column
         return written.try_cast("timestamp_ntz")
 
-    zoned = F.when(text.rlike(rf"\A{_WALL_CLOCK}{_ZONE}\z"), text).try_cast("timestamp_ltz")
+    # Spark reads a zone only after seconds.
+    whole = F.regexp_replace(text, r"(?<=[T ]\d\d:\d\d)(?!:)", ":00")
+    zoned = F.when(text.rlike(rf"\A{_WALL_CLOCK}{_ZONE}\z"), whole).try_cast("timestamp_ltz")
     in_utc = F.timestamp_add("MICROSECOND", F.unix_micros(zoned), wall_clock(datetime(1970, 1, 1)))
     return F.coalesce(parse_date(text, [DateFormat(_WALL_CLOCK), *formats], without_zone), in_utc)
 

@@ -19,6 +19,11 @@ def expected_sql(folder: Path = _FOLDER) -> dict[str, str]:
     return {path.stem: _complete(_read(path)) for path in sorted(folder.glob("*.sql"))}
 
 
+def partial_sql() -> dict[str, str]:
+    """The statements for those columns of a model's result that are facts, by what they compute."""
+    return expected_sql(_FOLDER / "partial")
+
+
 def _complete(statement: str) -> str:
     named = [f"{name} AS (\n{text})" for name, text in _subqueries(statement).items()]
     return "WITH " + ",\n".join(named) + f"\nSELECT * FROM (\n{statement})" if named else statement

@@ -68,12 +68,12 @@ def source_files_load(
     Args:
         single_line: The sources whose cells hold no line breaks. Their files can be split.
         date_formats: Spark patterns for the dates that are not written in ISO form.
-        unversioned_bookings: Load bookings although they lack ``booking_id`` or ``updated_at``.
+        unversioned_bookings: Load bookings without ``booking_id`` and ``updated_at``.
     """
     if unknown := [name for name in sources if name not in SCHEMAS]:
         raise ValueError(f"no schema is declared for {', '.join(unknown)}")
     folder, formats = output_folder(spark, output), list(map(date_format, date_formats))
-    required = () if unversioned_bookings else BOOKING_VERSION
+    required, left_out = ((), BOOKING_VERSION) if unversioned_bookings else (BOOKING_VERSION, ())
 
     def load(name: str) -> tuple:
         path = child(data_dir, f"{name}.csv")
@@ -82,7 +82,8 @@ def source_files_load(
             return (name, "missing", 0, 0, 0)
         try:
             cells = read_csv(spark, path, quoted_line_breaks=name not in single_line)
-            stored = publish(conform_source(cells, name, required, formats=formats), folder, name)
+            typed = conform_source(cells, name, required, formats=formats)
+            stored = publish(typed.drop(*left_out), folder, name)
         except READ_ERRORS as error:
             log.error("could not load %s: %s", path, error)
             return (name, "failed", 0, 0, 0)

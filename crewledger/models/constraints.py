@@ -82,7 +82,8 @@ def resource_constraints(
     get their actual hours and status. Placeholder accounts make up the region ``Unassigned``.
     """
     dates = sorted(set(as_of_dates))
-    saved = (F.sum(F.when(F.col("updated_at") < day_start(day), F.col("total_hours"))) for day in dates)
+    hours = F.col("total_hours")
+    saved = (F.sum(F.when(F.col("updated_at") < day_start(day), hours)) for day in dates)
     monthly = (
         tables.bookings.dropna(subset=["user_id", "booking_date"])
         .groupBy("user_id", month_of("booking_date").alias("month"))

@@ -41,13 +41,14 @@ def likely_sales(
     chances = F.broadcast(rated.groupBy("probability").agg(chance.alias("chance")))
 
     region = from_mapping(fold("region"), {name.upper(): name for name in rules.calendars})
+    month, stated = month_of("schedule_month"), stated_probabilities(history, as_of)
     scheduled = (
         opportunities.filter(F.col("schedule_amount") > 0)
-        .groupBy("engagement_name", region.alias("region"), month_of("schedule_month").alias("month"))
+        .groupBy("engagement_name", region.alias("region"), month.alias("month"))
         .agg(F.sum("schedule_amount").alias("amount"))
     )
     return (
-        lookup(scheduled.dropna(), stated_probabilities(history, as_of), ["engagement_name"], "inner")
+        lookup(scheduled.dropna(), stated, ["engagement_name"], "inner")
         .join(chances, "probability", "left")
         .groupBy("region", "month")
         .agg(

@@ -183,9 +183,10 @@ def _repeat_for_ties(
     covered, tied = materialize(covered, "covered"), materialize(tied, "tied")
     ends = tied.groupBy(*by, "_start").agg(F.collect_set("_end").alias("_ends"))
 
-    starts = F.array_distinct(F.transform(F.filter(candidates, lambda it: ~is_beaten(it)), start_of))
+    latest = F.filter(candidates, lambda it: ~is_beaten(it))
+    starts, same_start = F.array_distinct(F.transform(latest, start_of)), [*by, "_start"]
     asking = covered.withColumn("_start", F.explode(starts)).drop(COVER)
-    asking = lookup(asking, ends, [*by, "_start"], "inner", salts=salts_for(asking, [*by, "_start"]))
+    asking = lookup(asking, ends, same_start, "inner", salts=salts_for(asking, same_start))
     open_ends = F.explode(F.filter("_ends", lambda end: end >= F.col(at)))
     asking = materialize(asking.withColumn("_end", open_ends).drop("_ends"), "asking")
     repeated = fan_out(asking, tied, [*by, "_start", "_end"]).drop("_start", "_end")

@@ -11,17 +11,22 @@ from pyspark.sql.types import ArrayType, DataType
 _SAMPLES_PER_RANGE = 64
 
 
-def range_number(value: Column, bounds: Sequence, data_type: DataType) -> Column:
-    """How many of the ascending ``bounds`` are at or below the value, by binary search.
+def range_bound(number: Column, bounds: Sequence, data_type: DataType) -> Column:
+    """The bound with this number, from 0, or null.
 
     The bounds reach Spark as JSON, so they may be numbers, text or dictionaries for structs.
     """
+    return F.get(F.from_json(F.lit(json.dumps(list(bounds))), ArrayType(data_type)), number)
+
+
+def range_number(value: Column, bounds: Sequence, data_type: DataType) -> Column:
+    """How many of the ascending ``bounds`` are at or below the value, by binary search."""
     if not bounds:
         return F.lit(0)
-    listed = F.from_json(F.lit(json.dumps(list(bounds))), ArrayType(data_type))
 
     def advance(passed: Column, stride: Column) -> Column:
-        return F.when(F.get(listed, passed + stride - 1) <= value, passed + stride).otherwise(passed)
+        is_reached = range_bound(passed + stride - 1, bounds, data_type) <= value
+        return F.when(is_reached, passed + stride).otherwise(passed)
 
     strides = [2**power for power in reversed(range(len(bounds).bit_length()))]
     return F.aggregate(F.lit(strides), F.lit(0), advance)
@@ -49,4 +54,4 @@ def quantile_bounds(
     )
     below = F.col("below")
     cuts = ranked.filter((below % step == 0) & below.between(step, F.col("size") - step))
-    return sorted({row.value for row in cuts.select("value").collect()})
+    return cuts.agg(F.sort_array(F.collect_set("value"))).first()[0]

@@ -31,7 +31,7 @@ _FLAGS = ("of_leaver", "of_other")
 
 
 def identifier_owners(users: DataFrame, status: DataFrame, left_before: date) -> DataFrame:
-    """Per ``kind`` and ``value`` of identifier: whether it is one ``of_leaver`` and ``of_other``."""
+    """Per ``kind`` and ``value`` of identifier: whether it is ``of_leaver`` and ``of_other``."""
     has_left = is_true(F.col("termination_date") < left_before)
     kinds = _identifiers(users, "staff_users")
     pairs = F.create_map(*(part for kind, value in kinds.items() for part in (F.lit(kind), value)))

@@ -79,10 +79,11 @@ def org_unit_candidates(comp: DataFrame, assignments: DataFrame) -> DataFrame:
 
     Those are the units of each kind whose assignments cover the effective date and start last.
     """
+    last_day = F.max(F.coalesce("end", F.lit(date.max)))
     units = (
         stays(assignments)
         .groupBy(EMAIL, "org_kind", "start", "org_unit")
-        .agg(F.max(F.coalesce("end", F.lit(date.max))).alias("end"), F.max("row_id").alias("row_id"))
+        .agg(last_day.alias("end"), F.max("row_id").alias("row_id"))
     )
     rows = salary_rows(comp).select("row_id", EMAIL, EFFECTIVE)
     tied = interval_lookup(rows, units, [EMAIL], EFFECTIVE, kinds=["org_kind"], ties="all")

@@ -137,7 +137,7 @@ def weighted_sales_movement(opportunities: DataFrame, history: DataFrame, as_of:
 
 
 def _movements(opportunities: DataFrame, stated: DataFrame) -> DataFrame:
-    """Per region and month with any: the four movements, and how many more deals were ``opened``."""
+    """Per region and month with any: the four movements, and the net count of deals ``opened``."""
     dated = stated.withColumn("month", month_of("changed_at"))
     before = F.lag("probability").over(Window.partitionBy(_NAME).orderBy("month"))
     was_open, now_open = is_true(is_open("before")), is_open()

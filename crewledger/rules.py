@@ -118,7 +118,7 @@ class StaffRules:
     def __post_init__(self):
         lists = (self.roles, self.date_formats, *self.offices.values())
         if any(isinstance(own, str) or not own for own in lists):
-            raise RulesError("roles, date formats and each region's offices must be non-empty lists")
+            raise RulesError("roles, date formats and a region's offices must be non-empty lists")
         if lacking := sorted({self.home_region, *self.offices} - set(self.calendars)):
             raise RulesError(f"no calendar is named for {', '.join(lacking)}")
         placed = [office for own in self.offices.values() for office in set(own)]

@@ -27,7 +27,7 @@ class UnreadableCellsError(ValueError):
     """
 
     def __init__(self, table: str, counts: Mapping[str, int], types: Mapping[str, DataType]):
-        each = (f"{count} in {name} ({types[name].simpleString()})" for name, count in counts.items())
+        each = (f"{counts[name]} in {name} ({types[name].simpleString()})" for name in counts)
         super().__init__(f"{table} has cells that cannot be read without loss: {', '.join(each)}")
         self.counts = dict(counts)
 

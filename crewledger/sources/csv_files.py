@@ -161,7 +161,8 @@ def _check_records(
     records: DataFrame, headers: Sequence[str], quoted_returns: int, nested_csv: bool
 ) -> None:
     cells = [F.col(name) for name in records.columns if name != _CORRUPT]
-    named = (F.lower(F.concat_ws("", cell)) == F.lower(F.lit(own)) for cell, own in zip(cells, headers))
+    written = (F.lower(F.concat_ws("", cell)) for cell in cells)
+    named = (cell == F.lower(F.lit(name)) for cell, name in zip(written, headers))
     swallows = reduce(or_, (_holds_records(cells, place) for place in range(len(cells))))
     files = records.groupBy("_metadata.file_path").agg(
         (F.count_if(reduce(and_, named)) == 0).alias("lacks_header"),

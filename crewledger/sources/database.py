@@ -93,7 +93,7 @@ def read_jdbc(
     split_on: str | None = None,
     connections: int = 8,
 ) -> DataFrame:
-    """Read a table, or a parenthesised query with an alias, in about so many even parts.
+    """Read a table, or a parenthesised query with an alias, in at most so many even parts.
 
     The parts lie between quantiles that the database finds in its own sort order, so neither an
     outlier such as 9999-12-31 nor a collation can unbalance them. Nulls, or a value that would fill
@@ -112,7 +112,8 @@ def read_jdbc(
         return whole
     splitter = _Splitter(spark, database, table)
     (rows,) = splitter.counts(["*"], "1 = 1")
-    predicates = splitter.parts("1 = 1", columns, max(math.ceil(rows / connections), 1))
+    parts = splitter.parts("1 = 1", columns, max(math.ceil(rows / connections), 1))
+    predicates = splitter.at_most(connections, parts)
     return database.reader(spark).jdbc(database.url, table, predicates=predicates)
 
 
@@ -134,7 +135,8 @@ class _Splitter:
         if rows <= part_rows:
             return [where]
 
-        parts, rest, nulls = [], f"{where} AND {column} IS NOT NULL", f"{where} AND {column} IS NULL"
+        parts = []
+        rest, nulls = f"{where} AND {column} IS NOT NULL", f"{where} AND {column} IS NULL"
         few_nulls = rows - filled < part_rows
         ranks = range(part_rows - (rows - filled) * few_nulls, filled, part_rows)
         for bound, times in Counter(self._literals_at(field, rest, ranks)).items():
@@ -147,6 +149,17 @@ class _Splitter:
             return [f"({parts[0]}) OR ({nulls})", *parts[1:]]
         return parts + self.parts(nulls, others, part_rows)
 
+    def at_most(self, limit: int, parts: list[str]) -> list[str]:
+        """Join the smallest parts, such as those left beside a hot value, down to the limit."""
+        if len(parts) <= limit:
+            return parts
+        sizes = run_concurrently(self.spark, lambda part: self.counts(["*"], part)[0], parts)
+        sized = sorted(zip(sizes, parts))
+        while len(sized) > limit:
+            (few, first), (more, second), *others = sized
+            sized = sorted([(few + more, f"({first}) OR ({second})"), *others])
+        return [part for _, part in sized]
+
     def counts(self, counted: Sequence[str], where: str) -> list[int]:
         """The ``COUNT`` of each expression among the rows that meet ``where``."""
         listed = ", ".join(f"COUNT({own}) AS n{place}" for place, own in enumerate(counted))

@@ -54,9 +54,8 @@ class KeyedTable:
 
     def before(self, version: Version | None) -> Version:
         """The version that came before this one, or before the next; at first an empty one."""
-        earlier = (
-            own for own in self.versions.newest_first() if not version or own.number < version.number
-        )
+        finished = self.versions.newest_first()
+        earlier = (own for own in finished if not version or own.number < version.number)
         empty = Version(0, [], None, {"bounds": [], "rows": []}, self.schema.jsonValue())
         return next(earlier, empty)
 

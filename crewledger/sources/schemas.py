@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 HR_TABLES = ("comp_history", "title_history", "org_assignments")
 
-# What tells a booking's versions apart. An export without them still serves all jobs that sum hours.
+# What tells a booking's versions apart. An export without them still serves jobs that sum hours.
 BOOKING_VERSION = ("booking_id", "updated_at")
 
 # Dates that people type, and that are therefore stored as text and read leniently.

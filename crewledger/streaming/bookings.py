@@ -34,7 +34,7 @@ def refresh_corrected_hours(bookings: DataFrame, target: str) -> DataFrame:
     """Keep person-month totals in which only the latest version of each booking counts.
 
     The latest versions are stored beside the totals. For the bookings of an arrival, the hours that
-    were stored before it are taken back from wherever they counted, and those stored after it added.
+    were stored before it are taken back from wherever they counted, and those after it are added.
     """
     versions = bookings.select("booking_id", "updated_at", *_COUNTED)
     path = child(target, "latest_bookings")

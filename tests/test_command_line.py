@@ -4,6 +4,7 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from crewledger import cli
 from crewledger.jobs import all_jobs, compensation, database_export
@@ -27,8 +28,9 @@ def test_every_job_is_a_documented_command():
     parser = cli.build_parser()
     listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
     for name in all_jobs():
-        batch = ["--batch-id", "7"] * (name == "leave_append_versioned")
-        assert parser.parse_args([name, "--input", "in", "--output", "out", *batch]).job == name
+        needed = ["--batch-id", "7"] * (name == "leave_append_versioned")
+        needed += ["--left-before", "2020-01-01"] * (name == "leaver_data_erasure")
+        assert parser.parse_args([name, "--input", "in", "--output", "out", *needed]).job == name
         assert f"`{name}`" in listing
 
 
@@ -91,6 +93,34 @@ def test_a_table_is_read_whole_in_parallel_ranges(spark, messy_data, database, s
     assert rows_of(rows) == rows_of(read_table(spark, messy_data, "comp_history"))
 
 
+@pytest.mark.parametrize(
+    ("table", "key"),
+    [
+        ("by_text", """concat("o'neil\\\\é.", id, '@firm.example')"""),
+        ("by_day", "if(id = 5, DATE '9999-12-31', DATE '2020-01-01' + int(id))"),
+        ("by_time", "TIMESTAMP '2020-01-01 00:00:00' + id * INTERVAL '1.5' SECOND"),
+        ("by_hot_value", "if(id % 2 = 0, 'EMP-000000', concat('A-', id))"),
+        ("by_nulls", "if(id % 2 = 0, NULL, CAST(id / 4 AS decimal(9, 2)))"),
+    ],
+)
+def test_any_key_is_read_in_even_parts(spark, database, table, key):
+    rows = spark.range(600).selectExpr(f"{key} AS lead", "id")
+    declared = "lead VARCHAR(40)" if rows.dtypes[0][1] == "string" else "id BIGINT"
+    writer = rows.write.options(user=SIGN_IN["DB_USER"], createTableColumnTypes=declared)
+    writer.jdbc(database["DB_URL"], table)
+    read = read_jdbc(spark, Database.from_environment(database), table, connections=6)
+    assert rows_of(read) == rows_of(rows)
+    assert rows_of(read.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 6
+
+
+def test_an_empty_query_and_mysql_literals(spark, database):
+    nothing = "(SELECT * FROM comp_history WHERE 1 = 0) AS own"
+    assert read_jdbc(spark, Database.from_environment(database), nothing).collect() == []
+    mysql = Database.from_environment({"DB_HOST": "db.example", "DB_NAME": "hr", **SIGN_IN})
+    assert mysql.text_literal("'\\") == "_utf8mb4 X'275c'"
+    assert mysql.row_after(5) == "LIMIT 1 OFFSET 5"
+
+
 def test_a_database_table_may_have_its_own_name_and_headers(spark, messy_data, database, tmp_path):
     comp = read_table(spark, messy_data, "comp_history").drop("row_id", "salary_notes")
     spelled = comp.toDF(*(name.replace("_", " ").title() for name in comp.columns))

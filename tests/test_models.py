@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 
 from crewledger.functions.dates import add_months
 from crewledger.jobs import forecasts
+from crewledger.jobs.sql import partial_sql
 from crewledger.models import booked_hours, salary, win_probability
-from crewledger.models.constraints import resource_constraints, with_account_status
+from crewledger.models.constraints import backtest
 from crewledger.operators.months import months_forward
-from crewledger.plans.calendars import calendars_normalized, working_hours
-from crewledger.plans.capacity import leader_months
-from crewledger.sources.tables import read_calendars, read_table, read_tables
+from crewledger.sources.tables import read_table, read_tables
 from tests.building import rows_of, write_tables
-from tests.comparing import assert_same_rows
+from tests.comparing import assert_matches_sql, assert_same_rows
+from tests.messy import messy_tables
 
 TEST_FROM = date(2025, 1, 1)
 CUTOFF = date(2025, 3, 1)
@@ -122,60 +122,82 @@ def test_outcomes_and_splits_of_odd_engagements(table):
     ]
 
 
-def test_leave_commitments_and_likely_sales_each_make_a_team_short(spark, tmp_path):
+def test_every_year_has_a_say_in_the_salary_trend():
+    steady = {year: 30.0 * (year - 2010) for year in range(2010, 2025)}
+    assert salary.yearly_growth(steady) == pytest.approx(30)
+    dips = (steady | {year: steady[year] - 500} for year in (2010, 2019))
+    old, recent = map(salary.yearly_growth, dips)
+    assert 30.1 < old < recent
+    assert salary.yearly_growth({2020: 7.0}) == 0
+
+
+def test_a_worked_outlook_of_one_person_and_one_placeholder(spark, tmp_path):
     months = months_forward(date(2025, 5, 1), 6).months
     may, june, july, august, september, october = months
-    away = {"start_date": august, "departure_date": "2025-08-21", "scheduled": 15}
-    booked = [(1, may, 100), (1, june, 200), (1, october, 250), (2, july, 520), (3, july, 7)]
-    deals = [(100, may, 100), (100, june, 200), (0, june, 900), (90, september, 1200)]
+    away = {"full_name": "Ann Lee", "start_date": "2025-08-29", "departure_date": "2025-09-01"}
+    booked = [(1, may, 6 * 22), (1, june, 6 * 21), (1, october, 250), (2, july, 520)]
+    user = {"role": "Tech", "first_name": "Ann", "last_name": "Lee", "location": "London"}
+    deal = {"region": "europe", "schedule_month": july, "schedule_amount": 400}
     data = write_tables(
         tmp_path,
-        staff_users=[{"role": "Tech", "employee_number": f"E-{n}"} for n in (1, 2, 3, 4)],
-        account_status=[{"user_id": 3, "termination_date": "2025-06-30"}],
+        staff_users=[user, user],
         bookings=[
             {"user_id": user, "booking_date": month, "total_hours": hours}
             for user, month, hours in booked
         ],
-        leave_records=[{"employee_number": "E-1", **away}],
-        opportunities=[
-            {"region": "US", "probability": chance, "schedule_month": month, "schedule_amount": usd}
-            for chance, month, usd in deals
+        leave_records=[
+            {**away, "scheduled": 8, "batch_last_run": "2025-06-30 23:59:59"},
+            {**away, "scheduled": 9, "batch_last_run": "2025-07-01 00:00:00"},
+        ],
+        opportunities=[{"engagement_name": name, **deal} for name in ("won", "open", "not stated")],
+        opportunity_history=[
+            {"engagement_name": name, "changed_at": f"{day} 00:00:00", "probability": chance}
+            for name, day, chance in [("won", may, 100), ("open", may, 25), ("open", july, 100)]
         ],
-        work_hours_us=[{"month": month, "net_working_hours": 180} for month in months],
+        work_hours_europe=[{"month": month, "net_working_hours": 176} for month in months],
+        work_hours_us=[],
         work_hours_uae=[],
     )
-    outlook = forecasts.resource_constraint_forecast(spark, data, placeholders=[2])
-    # Hours doubled with sales. A quarter of decided amounts was won, so September should sell 300
-    # against a usual (0.9 * 100 + 200) / 1.9, whatever the stated probability.
-    extra = pytest.approx(100 * (300 * 1.9 / 290 - 1))
-    assert rows_of(outlook, "month", "leaders", "leave_hours", "extra_sales_hours", "status") == [
-        (july, 1, 0, 0, "ok"),
-        (august, 1, 135, 0, "short"),
-        (september, 1, 0, extra, "short_with_sales"),
-        (october, 1, 0, 0, "short"),
-        (july, 0, 0, 0, "unassigned"),
+    options = {"as_of_dates": [july], "placeholders": [2]}
+    outlook = forecasts.resource_constraint_forecast(spark, data, **options)
+    # Six hours each weekday. Of July's expected sales of 400 + 100, a fifth is still open.
+    hours = ("supply_hours", "forecast_hours", "sales_hours")
+    assert rows_of(outlook.filter("people = 1"), "month", "region", *hours, "status") == [
+        (july, "Europe", 176, 138, pytest.approx(27.6), "ok"),
+        (august, "Europe", 176 - 6 * 8, 126, 0, "tight"),
+        (september, "Europe", 176 - 2 * 8, 132, 0, "tight"),
+        (october, "Europe", 176, 250, 0, "short"),
     ]
-    assert rows_of(outlook, "committed_hours")[0] == (7,)
-    assert rows_of(outlook, "shortfall_hours", "people_short")[-2:] == [(70, 70 / 180), (520, 3)]
-
-
-def test_total_demand_beats_repeating_each_teams_last_month(spark, large_data):
-    names = ("bookings", "staff_users", "account_status", "leave_records", "opportunities")
-    bookings, users, status, leave, sales = read_tables(spark, large_data, *names)
-    accounts, sheets = with_account_status(users, status), read_calendars(spark, large_data)
-    known = bookings.filter(F.col("booking_date") < CUTOFF)
-    # At the cutoff nobody knew how the deals that had yet to start would end.
-    undecided = (F.col("engagement_start") >= CUTOFF) & F.col("probability").isin(0, 100)
-    sales = sales.withColumn("probability", F.when(undecided, 50).otherwise(F.col("probability")))
-    calendars, window = calendars_normalized(sheets), months_forward(CUTOFF)
-    outlook = resource_constraints(known, accounts, leave, sales, calendars, window)
-    outlook = outlook.filter("status != 'unassigned'").collect()
-
-    february = add_months(CUTOFF, -1)
-    staff, span = accounts.filter("NOT is_placeholder"), months_forward(february, 5)
-    months = leader_months(bookings, staff, working_hours(sheets), span)
-    teams = months.groupBy("sales_region", "role", "month").sum("booked_hours")
-    booked = {row[:3]: float(row[3]) for row in teams.collect()}
-    errors = [abs((t.forecast_hours + t.extra_sales_hours) / booked[t[:3]] - 1) for t in outlook]
-    naive = [abs(booked[t.region, t.role, february] / booked[t[:3]] - 1) for t in outlook]
-    assert len(errors) == 72 and median(errors) < min(median(naive), 0.15)
+    unassigned = rows_of(outlook.filter("region = 'Unassigned'"), *hours, "status", "actual_hours")
+    assert unassigned[:2] == [(0, 520, 0, "short", None), (0, 0, 0, "ok", None)]
+
+
+def test_supply_and_actuals_match_their_sql_and_no_forecast_sees_later_news(spark, tmp_path):
+    tables = messy_tables(seed=3)
+    data = write_tables(tmp_path / "all", **tables)
+    outlook = forecasts.resource_constraint_forecast(spark, data)
+    predicted = ("forecast_hours", "sales_hours", "status")
+    assert_matches_sql(outlook.drop(*predicted), data, partial_sql()["team_supply_and_actuals"])
+    assert all(0 <= row.sales_hours <= row.forecast_hours < math.inf for row in outlook.collect())
+
+    for name, saved in {"bookings": "updated_at", "opportunity_history": "changed_at"}.items():
+        tables[name] = [row for row in tables[name] if str(row[saved]) < str(CUTOFF)]
+    tables["opportunities"] = [row | {"probability": 1} for row in tables["opportunities"]]
+    earlier = write_tables(tmp_path / "earlier", **tables)
+    then = forecasts.resource_constraint_forecast(spark, earlier, as_of_dates=[str(CUTOFF)])
+    columns = ("month", "role", "region", *predicted)
+    now = outlook.filter(F.col("as_of") == CUTOFF).select(*columns)
+    assert_same_rows(then.select(*columns).collect(), now.collect())
+
+
+def test_an_outlook_on_empty_tables_is_empty(spark, empty_data):
+    assert forecasts.resource_constraint_forecast(spark, empty_data).collect() == []
+
+
+def test_past_forecasts_were_close_and_their_warnings_beat_chance(spark, large_data, reports):
+    outlook = forecasts.resource_constraint_forecast(spark, large_data)
+    score = backtest(outlook.withColumn("as_of", F.lit("all"))).first()
+    assert score.error_pct < 10
+    hit_rate = score.right / (score.right + score.missed)
+    assert hit_rate - score.false / (score.false + score.absent) > 0.3
+    assert reports.text.count("warnings right") == 2

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from crewledger.jobs import capacity, quality, storage
 from crewledger.jobs.sql import expected_sql
 from crewledger.sources import workspace
-from crewledger.sources.keyed import DELETED, KeyedTable, id_ranges
+from crewledger.sources.keyed import KeyedTable
 from crewledger.sources.tables import (
     MissingTableError,
     output_table,
@@ -36,39 +36,56 @@ def test_a_stopped_write_leaves_the_previous_version_current(spark, tmp_path, mo
     assert rows_of(read_table(spark, output, "numbers")) == [(1,), (2,)]
 
 
-def test_a_keyed_table_follows_a_dictionary_through_compactions(spark, tmp_path):
+def test_a_keyed_table_follows_a_dictionary_as_its_ranges_split_and_empty(spark, tmp_path):
     schema = "key int, value string"
-    layout = (["key"], StructType.fromDDL(schema), id_ranges("key"))
-    table = KeyedTable(spark, str(tmp_path / "t"), *layout, compact_after=2)
-    steps = [{1: "a", 2: "b", 3: None}, {2: None}, {2: "c", 3: "d"}, {1: None}, {3: "e"}, {}]
-    expected = {}
+    layout = (["key"], StructType.fromDDL(schema))
+    table = KeyedTable(spark, str(tmp_path / "t"), *layout, range_rows=2)
+    steps = [
+        {5: "a", 6: "b", 7: None},
+        dict.fromkeys(range(-3, 12), "c"),
+        dict.fromkeys([-3, -2, 3, 4, 5, 6]),
+        {-9: "d", 4: "e", 99: "f", 7: None},
+        {},
+        dict.fromkeys(range(-9, 100)),
+        {2: "c", 3: "e"},
+    ]
+    expected, partitions = {}, []
     assert table.read().collect() == []
     for number, step in enumerate(steps):
-        changes = frame(spark, list(step.items()), schema).withColumn(DELETED, F.isnull("value"))
-        assert table.apply(changes, f"step {number}") == table.apply(changes, f"step {number}")
+        change = (frame(spark, list(step.items()), schema), f"step {number}", F.isnotnull("value"))
+        version = table.apply(*change)
+        assert table.apply(*change) == version
         expected = {key: value for key, value in (expected | step).items() if value}
         assert rows_of(table.read()) == sorted(expected.items())
+        partitions.append(len(version.parts))
+    assert partitions == [1, 7, 4, 5, 5, 0, 1]
     assert rows_of(read_table(spark, str(tmp_path), "t")) == [(2, "c"), (3, "e")]
     assert rows_of(table.read(among=frame(spark, [(3,), (3,), (1,)], "key int"))) == [(3, "e")]
-    assert sum(version.label is None for version in table.versions.newest_first()) == 2
 
 
-def test_a_small_batch_reads_and_compacts_only_its_own_key_range(spark, tmp_path):
+@pytest.mark.parametrize("key", ["id * id", "concat('a.', id, '@firm.example')"])
+def test_a_one_row_batch_costs_the_same_in_a_table_ten_times_as_large(spark, tmp_path, key):
     def versions(first: int, stop: int, saved: int):
-        return spark.range(first, stop, 64).withColumn("saved", F.lit(saved))
-
-    size = 16 * 2**16
-    whole = versions(0, size, 0)
-    table = KeyedTable(spark, str(tmp_path), ["id"], whole.schema, id_ranges("id"), compact_after=2)
-    original = table.upsert(whole, "saved", "load").parts
-    batch = versions(size - 640, size, 1)
-    assert len(original) == 16 and len(table.read(among=batch.select("id")).inputFiles()) == 1
-
-    for saved in (1, 2, 3):
-        last = table.upsert(versions(size - 640, size, saved), "saved", f"batch {saved}")
-    assert len(set(original) & set(last.parts)) == 15
-    assert table.changes(last).count() == last.notes["updated"] == 10
-    assert rows_of(table.read().groupBy("saved").count()) == [(0, size // 64 - 10), (3, 10)]
+        return spark.range(first, stop).selectExpr(f"{key} AS key", f"{saved} AS saved")
+
+    for size in (10_000, 100_000):
+        whole, batch = versions(0, size, 0), versions(7_777, 7_778, 1)
+        table = KeyedTable(spark, str(tmp_path / str(size)), ["key"], whole.schema, range_rows=2000)
+        loaded = table.upsert(whole, "saved", "load")
+        assert size / 2500 <= len(loaded.parts) and max(loaded.notes["rows"]) < 5000
+        assert len(table.read(among=batch.select("key")).inputFiles()) == 1
+
+        last = table.upsert(batch, "saved", "batch")
+        assert len(set(last.parts) - set(loaded.parts)) == last.notes["updated"] == 1
+        assert rows_of(table.read().groupBy("saved").count()) == [(0, size - 1), (1, 1)]
+
+
+def test_a_hot_leading_key_stays_in_one_range_of_its_own_size(spark, tmp_path):
+    rows = spark.range(9_000).selectExpr("if(id % 3 = 0, 4000, id) AS person", "id AS detail")
+    table = KeyedTable(spark, str(tmp_path), rows.columns, rows.schema, range_rows=640)
+    *others, hot = sorted(table.apply(rows, "load").notes["rows"])
+    assert max(others) < 1500 and 3000 <= hot < 4500
+    assert table.read(among=frame(spark, [(4000,)], "person long")).count() == 3001
 
 
 def test_extracts_are_merged_once_and_a_restart_continues(spark, tmp_path, monkeypatch, reports):

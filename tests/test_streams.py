@@ -76,6 +76,7 @@ def shuffled_parts(source: str, count: int) -> list[list[dict]]:
 def test_a_restarted_stream_equals_the_batch(
     spark, data, batch_results, tmp_path, monkeypatch, job, source, target, stop
 ):
+    monkeypatch.setattr("crewledger.sources.keyed.RANGE_ROWS", 40)
     output, inbox = str(tmp_path / "out"), tmp_path / "inbox"
     arrivals = Arrivals(str(inbox), files_per_batch=1)
     *early, late = shuffled_parts(source, 3)

@@ -1,5 +1,7 @@
 """As-of joins, interval lookups and ordered scans against brute force, on generated rows."""
 
+import random
+from collections import Counter
 from functools import partial
 from itertools import groupby
 
@@ -148,3 +150,23 @@ def test_cutting_hot_keys_does_not_change_an_ordered_scan(spark):
     assert rows_of(lagged.select("row_id", "previous.value"), "value") == [
         (value_before(*row[:2]),) for row in rows
     ]
+
+
+@pytest.mark.parametrize("kinds", [[], ["kind"]])
+def test_all_ties_are_every_covering_interval_with_the_latest_start(spark, kinds):
+    draw = random.Random(1)
+    keys, ends = [*["hot"] * 6, *NAMES, None], [*range(-5, 30), None, None]
+    intervals = [tuple(map(draw.choice, (keys, [0, 5, 9, None], ends))) for _ in range(150)]
+    points = [(draw.choice(keys), at) for at in ends * 3]
+    expected = Counter()
+    for row_id, point in enumerate(points):
+        found = covering(intervals, *point)
+        latest = {own % 2 * len(kinds): intervals[own][1] for own in reversed(found)}
+        tied = [own for own in found if intervals[own][1] == latest[own % 2 * len(kinds)]]
+        expected.update((row_id, own) for own in tied or [None])
+
+    table = dated(spark, intervals, "start", "end").withColumn("kind", F.col("row_id") % 2)
+    asking = dated(spark, points, "at")
+    rows = interval_lookup(asking, table, ["key"], "at", kinds=kinds, ties="all")
+    assert Counter(map(tuple, rows.select("row_id", winner()["row_id"]).collect())) == expected
+    assert expected.total() > 4 * len(points)
