@@ -3,31 +3,36 @@
 Notices are compared with licence templates by the cosine of their TF-IDF vectors, as a join on the
 terms that they share. A file without a notice of its own inherits from the nearest directory above
 it that holds a licence file.
+
+Calling a file more permissive than it is does the harm in a training filter. Whatever speaks of a
+licence but does not clearly match one is therefore ``UNRECOGNISED``, and inherits nothing.
 """
 
-import math
 import re
-from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from crewledger.llm import license_statements as said
 from crewledger.llm.documents import texts
 from crewledger.llm.expressions import bind
+from crewledger.llm.license_similarity import Screen, name_stem, template_cosines
 from crewledger.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from crewledger.operators.joins import lookup
 from crewledger.operators.skew import salts_for
+from crewledger.operators.unions import union_all
 from crewledger.session import small_table
 from crewledger.sources.workspace import materialize, temporary_tables
 
 MIN_SIMILARITY = 0.55
 UNRECOGNISED = "NOASSERTION"
 
-_LEGAL_WORDS = (
-    "licen[cs]|copyright|rights reserved|permission|redistribution|public domain|cc[ -]by"
+_LICENSE_FILE = (
+    r"(^|/)(?:([^/]*[-_.])?((UN)?LICEN[CS]ES?|COPYING)([-_.\d][^/]*)?"
+    r"|(?i:((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser|\w?gpl\w*))*))$"
 )
-_LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/.]*(\.\d+)*)?(\.(txt|md|rst|lesser))?$"
 # A line break ends a statement if it ends a sentence or an empty line follows. Others only wrap it.
 _STATEMENT_END = r"\n(?:[^\p{L}\p{N}\n]*\n|(?<=[.!?]\r?\n))"
 # Punctuation does not part the name of a licence from its version.
@@ -36,13 +41,13 @@ _SENTENCE_END = rf"(?i)[.!?][\"')]*\s++{_NO_VERSION}"
 # "Under" parts what is licensed, which may have any name, from its licence.
 _CLAUSE_END = rf"{_SENTENCE_END}|(?:[,;]|\s[-–—|])\s++{_NO_VERSION}|\s(?=under\s)"
 _PART_ENDS = (r"\n", _SENTENCE_END, _CLAUSE_END, rf"{_CLAUSE_END}|\n")
-_TERM = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
-
-# Beside the templates, the notices of all files count as this many passages at most. Otherwise the
-# weight of a rare word, such as a holder's name, would grow with the number of files.
-_CORPUS_PASSAGES = 5
 
-_DIGITS = 6
+# "All rights reserved" or a mere heading gives way to what follows within so many statements.
+_SAME_HEADER = 3
+# The place of a notice that is made of several statements, unless one of them matches alike.
+_ANYWHERE = 2**31 - 1
+# Of all that one statement says, only that of the first of these kinds counts.
+_GRANT, _UNKNOWN_GRANT, _RESERVATION, _HINT = range(4)
 
 
 def scan_licenses(
@@ -61,10 +66,14 @@ def scan_licenses(
     only a stray word or pair of words from the templates, such as "mit" or "Version 2.0". The lines
     with legal or template wording are also scored together, without the text that adjoins them.
 
-    The most similar notice decides, and ties go to the licence that sorts first. Words that over a
-    third of all licences use, such as "licensed under", make no match by themselves. A grant beats
-    "all rights reserved", which often accompanies one. A licence file that matches nothing is
-    ``UNRECOGNISED`` and hands that down, so a permissive licence further up cannot reach past it.
+    A notice's most similar template counts, if the notice has its most particular word, does not
+    put another word into its name, and states no other version. Denied clauses are left out, and an
+    SPDX tag must name a template exactly. The first statement with a finding decides; if it grants
+    several licences, they are joined by ``AND`` even if it offers a choice. "All rights reserved"
+    gives way to a grant in the same header, unless the file is called proprietary there.
+
+    A declaration or licence file that matches nothing is ``UNRECOGNISED``. A directory hands down
+    what all of its licence files say, so a permissive licence further up cannot reach past them.
 
     A null text has no notice. A null path has no directory, so it inherits nothing; a path without
     a slash lies in the top directory. Repeated rows each get their result.
@@ -72,16 +81,16 @@ def scan_licenses(
     Returns:
         Per row: ``doc_id``, ``path``, ``license`` and its ``similarity``, the ``origin``
         (``notice``, ``license_file``, ``inherited`` or ``none``) and ``license_path``, the file in
-        which the licence was found.
+        which the licence was found. ``licenses`` also lists those that are only mentioned later.
     """
     with temporary_tables(files.sparkSession) as keep:
-        screen = _Screen(files.sparkSession, templates, min_similarity)
-        listed = materialize(_list_notices(files, screen), "files")
-        noticed = listed.filter(F.size("notices") > 0)
-        wordings = noticed.groupBy("notices").agg(F.count("*").alias("files"))
-        matches = _best_matches(wordings, templates, min_similarity)
+        screen = Screen(files.sparkSession, templates, min_similarity)
+        listed = materialize(_list_statements(files, screen), "files")
+        noticed = listed.filter(F.size("statements") > 0)
+        wordings = noticed.groupBy("statements").agg(F.count("*").alias("files"))
+        matches = _verdicts(_findings(wordings, screen, templates, min_similarity))
 
-        digested = listed.withColumn("wording", _digest("notices")).drop("notices")
+        digested = listed.withColumn("wording", _digest("statements")).drop("statements")
         has_notice = F.col("wording").isNotNull()
         salts = salts_for(digested.filter(has_notice), ["wording"])
         judged = lookup(digested.filter(has_notice), matches, ["wording"], salts=salts)
@@ -89,98 +98,26 @@ def scan_licenses(
         return keep(_inherit(materialize(judged.drop("wording"), "own-licenses")), "licenses")
 
 
-class _Screen:
-    """Tells within a row, from the templates alone, which texts are worth scoring."""
-
-    def __init__(
-        self, spark: SparkSession, templates: Mapping[str, Sequence[str]], min_similarity: float
-    ):
-        known = _term_counts(_template_table(spark, templates), "license", "template")
-        vectors = defaultdict(dict)
-        for name, number, term, count in known.collect():
-            vectors[name, number][term] = 1 + math.log(count)
-        holders = Counter(term for own in vectors.values() for term in own)
-
-        def idf(passages: int) -> float:
-            return 1 + math.log((1 + _CORPUS_PASSAGES + len(vectors)) / (1 + passages))
-
-        # The most that a term adds to the product with any template's unit vector, in any corpus.
-        gains = {term: 0.0 for term, _ in holders.most_common()}
-        for own in vectors.values():
-            length = math.hypot(*(own[t] * idf(holders[t] + _CORPUS_PASSAGES) for t in own))
-            for term, frequency in own.items():
-                gains[term] = max(gains[term], frequency * idf(holders[term]) ** 2 / length)
-        by_term = F.map_from_arrays(F.lit(list(gains)), F.lit(list(gains.values())))
-        self._gains = by_term.cast("map<string, double>")
-        self._vocabulary = list(gains)
-        self._least_unknown_weight = idf(_CORPUS_PASSAGES)
-        self._least_cosine = min_similarity - 10**-_DIGITS
-
-        self._identifiers = list(templates)
-        names = {re.split(r"[\W\d_]", name.lower())[0] for name in templates}
-        self._marks = [term for term in holders if " " in term or term in names]
-        # A template of one or two words has up to three terms, and the longest is all of it.
-        self._whole = [max(own, key=len) for own in vectors.values() if len(own) <= 3]
-
-    def is_identifier(self, text: Column) -> Column:
-        """Whether a text is just the name of a licence, exactly as the templates spell it."""
-        return F.btrim(text, F.lit(" \t\r\n#*/.")).isin(self._identifiers)
-
-    def quotes(self, text: Column) -> Column:
-        """Whether a text has two of the templates' word pairs and names, or a whole template."""
-        return bind(_terms(text), self._quotes)
-
-    def could_match(self, text: Column) -> Column:
-        """Whether a text ``quotes`` and an upper bound of its cosines reaches the minimum."""
-        return bind(_terms(text), lambda terms: self._quotes(terms) & self._is_in_reach(terms))
-
-    def _quotes(self, terms: Column) -> Column:
-        marks = F.array_distinct(F.filter(terms, lambda term: term.isin(self._marks)))
-        return (F.size(marks) > 1) | F.exists(terms, lambda term: term.isin(self._whole))
-
-    def _is_in_reach(self, terms: Column) -> Column:
-        def given(known: Column) -> Column:
-            def add(product: Column, term: Column) -> Column:
-                count = F.size(known) - F.size(F.array_remove(known, term))
-                return product + (1 + F.log(count)) * self._gains[term]
-
-            unknown = F.size(F.array_except(terms, known))
-            least_norm = F.sqrt(unknown) * self._least_unknown_weight
-            most_product = F.aggregate(F.array_distinct(known), F.lit(0.0), add)
-            return most_product >= least_norm * self._least_cosine
-
-        return bind(F.filter(terms, lambda term: term.isin(self._vocabulary)), given)
-
-
-def _list_notices(files: DataFrame, screen: _Screen) -> DataFrame:
-    """The only pass over the texts: per file, its ``directory`` and its distinct ``notices``."""
-
-    def is_legal(text: Column) -> Column:
-        return text.rlike(f"(?i){_LEGAL_WORDS}")
-
-    def may_hold_notice(text: Column) -> Column:
-        return screen.quotes(text) | screen.is_identifier(text) | is_legal(text)
-
-    def notices_in(statements: Column) -> Column:
-        parts = F.flatten(F.transform(statements, _parts))
-        lines = F.filter(F.split(F.array_join(statements, "\n"), "\n"), may_hold_notice)
-        return F.concat(
-            F.filter(parts, lambda part: is_legal(part) | screen.could_match(part)),
-            F.filter(statements, screen.is_identifier),
-            F.array(F.array_join(F.filter(statements, is_legal), "\n")),
-            F.filter(F.array(F.array_join(lines, "\n")), screen.could_match),
-        )
+def _list_statements(files: DataFrame, screen: Screen) -> DataFrame:
+    """The only pass over the texts: per file, its ``directory`` and the ``statements`` that matter.
+
+    Each has its ``place`` in the file. A licence file has its whole text as a last one.
+    """
+
+    def placed(text: Column, place: Column) -> Column:
+        return F.struct(place.alias("place"), text.alias("text"))
 
     is_license_file = F.coalesce(F.col("path").rlike(_LICENSE_FILE), F.lit(False))
-    found = bind(F.filter(F.split("text", _STATEMENT_END), may_hold_notice), notices_in)
-    notices = F.array_append(found, F.when(is_license_file, F.col("text")).otherwise(""))
+    statements = F.transform(F.split("text", _STATEMENT_END), placed)
+    found = F.filter(statements, lambda own: screen.may_hold_notice(own["text"]))
+    whole = F.when(is_license_file, placed(F.col("text"), F.lit(_ANYWHERE)))
     folders = F.split(F.regexp_replace("path", "(^|/)[^/]*$", ""), "/")
     return texts(files, F.col("path").cast("string")).select(
         "doc_id",
         "path",
         F.filter(folders, lambda name: ~name.isin("", ".")).alias("directory"),
         is_license_file.alias("is_license_file"),
-        F.array_except(notices, F.lit([""])).alias("notices"),
+        F.array_compact(F.array_append(found, whole)).alias("statements"),
     )
 
 
@@ -190,122 +127,176 @@ def _parts(statement: Column) -> Column:
     return F.array_distinct(F.concat(F.array(statement), *parts))
 
 
-def _digest(notices: str) -> Column:
-    return F.when(F.size(notices) > 0, F.unhex(F.sha2(F.to_json(notices), 256)))
+def _digest(statements: str) -> Column:
+    return F.when(F.size(statements) > 0, F.unhex(F.sha2(F.to_json(statements), 256)))
 
 
-def _best_matches(
-    wordings: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
+def _read_statements(
+    wordings: DataFrame, screen: Screen, templates: Mapping[str, Sequence[str]]
 ) -> DataFrame:
-    """Per ``wording`` (a set of notices that some ``files`` share), its best ``match``."""
-    digested = wordings.withColumn("wording", _digest("notices"))
-    notices = digested.select("wording", "files", F.explode("notices").alias("text"))
-    notices = materialize(notices.withColumn("notice", F.monotonically_increasing_id()), "notices")
-    cosines = _cosines(notices, _template_table(wordings.sparkSession, templates))
-    is_telling = F.col("fewest_licenses") <= max(len(templates) // 3, 1)
-    return (
-        cosines.filter(is_telling & (F.col("similarity") >= min_similarity))
-        .join(notices.select("notice", "wording"), "notice")
-        .groupBy("wording")
-        .agg(F.min(_match(F.col("license"), F.col("similarity"))).alias("match"))
+    """One row per statement of a ``wording``, and one for them all: its notices and its marks."""
+
+    def joined(statements: Column) -> Column:
+        lines = F.filter(F.split(F.array_join(statements, "\n"), "\n"), screen.may_hold_notice)
+        header = F.array_join(F.filter(statements, said.is_legal), "\n")
+        quoted = F.filter(F.array(F.array_join(lines, "\n")), screen.could_match)
+        return F.array_append(quoted, header)
+
+    single = F.filter("statements", lambda own: own["place"] != _ANYWHERE)
+    whole = F.filter("statements", lambda own: own["place"] == _ANYWHERE)["text"]
+    together = F.concat(bind(F.transform(single["text"], said.affirmed), joined), whole)
+    everything = F.struct(F.lit(_ANYWHERE).alias("place"), F.lit("").alias("text"))
+    entries = F.array_append(
+        F.transform(single, lambda own: own.withField("joined", F.lit([]).cast("array<string>"))),
+        everything.withField("joined", together),
+    )
+    in_file = said.stated_versions(F.array_join(F.col("statements")["text"], "\n"))
+    tasks = int(wordings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = (
+        wordings.withColumn("wording", _digest("statements"))
+        .repartition(tasks, "wording")
+        .withColumn("in_file", in_file)
+        .select("wording", "files", "in_file", F.inline(entries))
+        .withColumn("affirmed", said.affirmed(F.col("text")))
     )
 
+    text, affirmed = F.col("text"), F.col("affirmed")
+    parts = F.filter(_parts(affirmed), lambda part: said.is_legal(part) | screen.could_match(part))
+    parts = F.concat(parts, F.filter(F.array(affirmed), screen.is_identifier))
+    versions = said.stated_versions(affirmed)
+    names = sorted({pair for own in templates.values() for pair in _name_pairs(own)})
+    return rows.select(
+        "wording",
+        "files",
+        "place",
+        F.array_except(F.concat(parts, "joined"), F.lit([""])).alias("notices"),
+        said.tagged_identifiers(text).alias("tags"),
+        F.when(F.size(versions) > 0, versions).otherwise(F.col("in_file")).alias("versions"),
+        F.filter(said.interrupted_pairs(affirmed), lambda pair: pair.isin(names)).alias("altered"),
+        said.declares(text).alias("declares"),
+        said.restricts(text).alias("restricts"),
+        said.has_title(text).alias("has_title"),
+    )
 
-def _cosines(notices: DataFrame, templates: DataFrame) -> DataFrame:
-    """The ``similarity`` of each ``notice`` to the templates with which it shares a term.
 
-    ``fewest_licenses`` says how many licences use the most particular of the shared terms.
-    """
-    # With each notice in one task, its terms are counted without a shuffle.
-    tasks = int(notices.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found = _term_counts(notices.repartition(tasks, "notice"), "notice", "files")
-    found, known = materialize(found, "terms"), _term_counts(templates, "license", "template")
-    n_notices = notices.agg(F.sum("files")).first()[0] or 0
-    idf = _inverse_frequencies(found, known, n_notices, templates.count())
-
-    weight = (1 + F.log("count")) * F.col("idf")
-    length = F.sqrt(F.sum(weight**2).over(Window.partitionBy("license", "template")))
-    licenses = F.size(F.collect_set("license").over(Window.partitionBy("term"))).alias("licenses")
-    patterns = idf.join(F.broadcast(known), "term").select(
-        "term", "idf", "license", "template", licenses, (weight / length).alias("unit_weight")
-    )
-    product = F.sum(weight * F.col("unit_weight")).alias("product")
-    products = (
-        found.join(F.broadcast(patterns), "term")
-        .groupBy("notice", "license", "template")
-        .agg(product, F.min("licenses").alias("fewest_licenses"))
+def _findings(
+    wordings: DataFrame,
+    screen: Screen,
+    templates: Mapping[str, Sequence[str]],
+    min_similarity: float,
+) -> DataFrame:
+    """Per ``wording`` and ``place``: each ``license`` matched or hinted at, and its ``kind``."""
+    statements = materialize(_read_statements(wordings, screen, templates), "statements")
+    known = [name.lower() for name in templates]
+    has_unknown_tag = F.exists("tags", lambda tag: ~F.lower(tag).isin(known))
+    kind = F.when(has_unknown_tag, _GRANT).when(F.col("declares"), _UNKNOWN_GRANT).otherwise(_HINT)
+    says_something = has_unknown_tag | F.expr("declares OR restricts OR has_title")
+    unmatched = statements.filter(says_something).select(
+        "wording", "place", "restricts", kind.alias("kind"), F.lit(UNRECOGNISED).alias("license")
     )
-    norms = (
-        lookup(found, idf, ["term"], "inner", salts=salts_for(idf, ["term"], F.col("rows")))
-        .groupBy("notice")
-        .agg(F.sqrt(F.sum(weight**2)).alias("norm"))
+
+    tags = F.filter("tags", lambda tag: F.lower(tag).isin(known))
+    tagged = F.transform(tags, lambda tag: F.concat(F.lit(said.SPDX_TAG), tag))
+    notices = (
+        statements.withColumn("text", F.explode(F.concat("notices", tagged)))
+        .groupBy("wording", "files", "text")
+        .agg(F.collect_list(F.struct("place", "versions", "altered")).alias("uses"))
     )
-    similarity = F.round(F.col("product") / F.col("norm"), _DIGITS)
-    return products.join(norms, "notice").withColumn("similarity", similarity)
+    notices = materialize(notices.withColumn("notice", F.monotonically_increasing_id()), "notices")
+    return union_all([_matches(notices, templates, min_similarity), unmatched])
 
 
-def _inverse_frequencies(
-    found: DataFrame, known: DataFrame, n_notices: int, n_templates: int
+def _matches(
+    notices: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
 ) -> DataFrame:
-    """Per ``term``, its smoothed ``idf`` over the notices of all files and the templates.
+    """Per statement, the best match of each family of licences that is best for some notice."""
+    spark = notices.sparkSession
+    is_telling = F.col("fewest_licenses") <= max(len(templates) // 3, 1)
+    cosines = template_cosines(notices, templates)
+    is_tag = F.col("text").startswith(said.SPDX_TAG).alias("is_tag")
+    candidates = (
+        cosines.filter(is_telling & (F.col("similarity") >= min_similarity))
+        .join(F.broadcast(_license_table(spark, templates)), "license")
+        .join(notices.select("notice", "wording", is_tag, F.inline("uses")), "notice")
+    )
+    other_version = (F.size("versions") > 0) & ~F.array_contains("versions", F.col("version"))
+    differs = ~F.col("has_key_word") | F.arrays_overlap("altered", "name_pairs") | other_version
+    is_reservation = F.col("license") == ALL_RIGHTS_RESERVED
+    kind = F.when(is_reservation, _RESERVATION).when(differs, _UNKNOWN_GRANT).otherwise(_GRANT)
+    match = F.struct(
+        kind.alias("kind"),
+        (-F.col("similarity")).alias("distance"),
+        F.when(kind == _UNKNOWN_GRANT, UNRECOGNISED).otherwise(F.col("license")).alias("license"),
+        F.when(F.col("is_tag"), F.col("license")).otherwise(F.col("family")).alias("family"),
+    )
+    best = candidates.groupBy("wording", "place", "notice").agg(F.min(match).alias("match"))
 
-    The notices are scaled down to ``_CORPUS_PASSAGES``, which bounds every weight.
-    """
-    uses = found.select("term", "files", F.lit(0).alias("templates"))
-    uses = uses.union(known.select("term", F.lit(0), F.lit(1)))
-    scale = _CORPUS_PASSAGES / max(n_notices, _CORPUS_PASSAGES)
-    holders = F.sum("files") * scale + F.sum("templates")
-    idf = (1 + F.log((1 + n_notices * scale + n_templates) / (1 + holders))).alias("idf")
-    return materialize(uses.groupBy("term").agg(idf, F.count("*").alias("rows")), "idf")
-
-
-def _match(license_name: Column, similarity: Column) -> Column:
-    """A struct that sorts the better match first."""
-    fallbacks = F.lit([ALL_RIGHTS_RESERVED, UNRECOGNISED])
-    return F.struct(
-        F.array_position(fallbacks, license_name).alias("precedence"),
-        (-similarity).alias("distance"),
-        license_name.alias("license"),
-        similarity.alias("similarity"),
+    first_alike = F.min("place").over(Window.partitionBy("wording", "match.family", "match.kind"))
+    place = F.when(F.col("place") == _ANYWHERE, first_alike).otherwise(F.col("place"))
+    similarity = F.when(F.col("license") != UNRECOGNISED, -F.col("distance")).alias("similarity")
+    return (
+        best.withColumn("place", place)
+        .groupBy("wording", "place", "match.family")
+        .agg(F.min("match").alias("match"))
+        .select("wording", "place", "match.*")
+        .select("wording", "place", "kind", "license", similarity)
+    )
+
+
+def _verdicts(findings: DataFrame) -> DataFrame:
+    """Per ``wording``, its ``match``: the ``leading`` licences, their similarity and ``all``."""
+    statement, in_order = Window.partitionBy("wording", "place"), Window.partitionBy("wording")
+    stated = (
+        findings.repartition("wording")
+        .withColumn("is_firm", F.bool_or(F.col("restricts").eqNullSafe(True)).over(statement))
+        .withColumn("first_kind", F.min("kind").over(statement))
+        .filter(F.col("kind") == F.col("first_kind"))
+        .groupBy("wording", "place", "kind", "is_firm")
+        .agg(F.collect_set("license").alias("names"), F.min("similarity").alias("least"))
+        .withColumn("next", F.lead("place").over(in_order.orderBy("place")))
     )
+    is_followed = (F.col("next") - F.col("place") <= _SAME_HEADER) | (F.col("next") == _ANYWHERE)
+    gives_way = (F.col("kind") >= _RESERVATION) & ~F.col("is_firm") & is_followed
+    leading = F.min_by("names", "place")
+    named = F.flatten(F.collect_set(F.when(F.col("kind") == _GRANT, F.col("names"))))
+    match = _match(leading, F.min_by("least", "place"), F.array_union(leading, named))
+    return stated.filter(~gives_way.eqNullSafe(True)).groupBy("wording").agg(match.alias("match"))
 
 
-def _template_table(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
-    rows = [
-        (name, number, text)
-        for name, wordings in templates.items()
-        for number, text in enumerate([f"SPDX-License-Identifier: {name}", *wordings])
-    ]
-    return small_table(spark, rows, "license string, template int, text string")
+def _match(leading: Column, similarity: Column, licenses: Column) -> Column:
+    first, every = (F.sort_array(F.array_distinct(own)) for own in (leading, licenses))
+    return F.struct(first.alias("leading"), similarity.alias("similarity"), every.alias("all"))
 
 
-def _term_counts(passages: DataFrame, *by: str) -> DataFrame:
-    """The ``count`` of each ``term`` in a ``text``."""
-    terms = F.explode(_terms(F.col("text"))).alias("term")
-    return passages.select(*by, terms).groupBy(*by, "term").count()
+def _name_pairs(wordings: Sequence[str]) -> list[str]:
+    """The pairs of capitalised words in a licence's first wording, which is where it is named."""
+    words = re.findall(r"[^\W\d_]+", " ".join(wordings[:1]))
+    return [f"{a} {b}".lower() for a, b in pairwise(words) if a[0].isupper() and b[0].isupper()]
 
 
-def _terms(text: Column) -> Column:
-    """The words and numbers of a text, and the pairs of them."""
+def _license_table(spark: SparkSession, templates: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Each licence's ``version``, ``name_pairs`` and ``family``, which GPL and LGPL share."""
 
-    def with_pairs(words: Column) -> Column:
-        pairs = F.transform(words, lambda word, i: F.concat(word, F.lit(" "), F.get(words, i + 1)))
-        return F.concat(words, F.array_compact(pairs))
+    def describe(name: str) -> tuple:
+        family = min(filter(name_stem(name).endswith, map(name_stem, templates)), key=len)
+        version = re.search(r"-(\d+(\.\d+)?)$", name)
+        return name, family, version and version[1].removesuffix(".0"), _name_pairs(templates[name])
 
-    spelled = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
-    return bind(F.regexp_extract_all(spelled, F.lit(_TERM), 0), with_pairs)
+    schema = "license string, family string, version string, name_pairs array<string>"
+    return small_table(spark, list(map(describe, templates)), schema)
 
 
 def _inherit(files: DataFrame) -> DataFrame:
     """Join each distinct directory's ancestors to the licence files, and take the deepest."""
-    unknown = _match(F.lit(UNRECOGNISED), F.lit(None).cast("double"))
+    unknown = _match(F.lit([UNRECOGNISED]), F.lit(None).cast("double"), F.lit([UNRECOGNISED]))
     match = F.coalesce("match", F.when(F.col("is_license_file"), unknown))
-    finding = F.when(match.isNotNull(), F.struct(match.alias("match"), "path"))
-    files = files.withColumn("own", finding)
+    files = files.withColumn("own", match.withField("path", F.col("path")))
+    leading, others = (F.flatten(F.collect_set(f"own.{names}")) for names in ("leading", "all"))
+    united = _match(leading, F.min("own.similarity"), others).withField("path", F.min("path"))
     governing = (
         files.filter("is_license_file")
         .groupBy(F.col("directory").alias("ancestor"))
-        .agg(F.min("own").alias("handed_down"))
+        .agg(united.alias("handed_down"))
     )
 
     depths = F.sequence(F.lit(0), F.size("directory"))
@@ -328,8 +319,9 @@ def _inherit(files: DataFrame) -> DataFrame:
     return lookup(files, nearest, ["directory"], salts=salts_for(files, ["directory"])).select(
         "doc_id",
         "path",
-        found["match"]["license"].alias("license"),
-        found["match"]["similarity"].alias("similarity"),
+        F.array_join(found["leading"], " AND ").alias("license"),
+        found["similarity"].alias("similarity"),
         origin.alias("origin"),
         found["path"].alias("license_path"),
+        found["all"].alias("licenses"),
     )

@@ -7,10 +7,12 @@ import math
 import re
 from collections import Counter
 from itertools import pairwise
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from crewledger.llm.license_similarity import Screen
 from crewledger.llm.license_templates import ALL_RIGHTS_RESERVED, TEMPLATES
 from crewledger.llm.licenses import UNRECOGNISED, scan_licenses
 from tests.building import rows_of
@@ -32,7 +34,7 @@ NOTICES = {
     "\n# " + re.sub("(.{50}) ", "\\1\n# ", TEMPLATES["AGPL-3.0"][-1]) + "\n": "AGPL-3.0",
     TEMPLATES["BSD-3-Clause"][-1].replace(". ", ".\r\n * "): "BSD-3-Clause",
     "My driving licence expired, so I asked for permission to walk.": None,
-    "This file is licensed under the\nterms that we agreed on over lunch.": None,
+    "This file is licensed under the\nterms that we agreed on over lunch.": UNRECOGNISED,
     "License": None,
     "Er kam mit dem Zug.": None,
 }
@@ -81,7 +83,7 @@ def test_rare_wordings_score_alike_among_few_and_many_common_notices(spark, comm
         "Copyright 2020 Acme Widgets Ltd, all rights reserved": ALL_RIGHTS_RESERVED,
         "Quux is licensed under the GNU General Public License\nversion 3.": "GPL-3.0",
         "Licensed under the GNU General Public License, either version 3 or later.": "GPL-3.0",
-        "Licensed under the Acme Commercial License, Version 2.0.": None,
+        "Licensed under the Acme Commercial License, Version 2.0.": UNRECOGNISED,
         "My driving licence expired, so I asked for permission to walk.": None,
     }
     own = files(spark, [(-n, text, f"f{n}") for n, text in enumerate(reversed(rare), start=1)])
@@ -147,6 +149,68 @@ def test_files_inherit_from_the_nearest_licence_file_above(spark, low_skew_limit
     assert scanned == [tuple(expected) for _, *expected in tree.values()]
 
 
+def test_no_file_is_called_more_permissive_than_it_says(spark):
+    code = "\n\n".join(f"step_{n}()" for n in range(9))
+    mention = "The bundled parser is licensed under the MIT License."
+    cases = {
+        "SPDX-License-Identifier: BUSL-1.1": UNRECOGNISED,
+        "/* SPDX-License-Identifier: EPL-2.0 */": UNRECOGNISED,
+        "# SPDX-License-Identifier: MIT AND GPL-3.0": "GPL-3.0 AND MIT",
+        "# SPDX-License-Identifier: (MIT OR SSPL-1.0)": f"MIT AND {UNRECOGNISED}",
+        "// SPDX-License-Identifier: GPL-2.0-only WITH Linux-syscall-note": "GPL-2.0",
+        "SPDX-License-Identifier: GPL-2.0+ OR LGPL-2.1-or-later": "GPL-2.0 AND LGPL-2.1",
+        "Licensed under GPLv3": "GPL-3.0",
+        "Licensed under the MIT License, and under the GNU GPL v2.": "GPL-2.0 AND MIT",
+        "License: ask our lawyers": UNRECOGNISED,
+        "Licensed under CC BY-SA 3.0": UNRECOGNISED,
+        "Licensed under the Apache License, Version 1.1.": UNRECOGNISED,
+        "Eclipse Public License Version 2.0": UNRECOGNISED,
+        "Released under the GNU Library General Public License, version 2.": UNRECOGNISED,
+        "This file is not licensed under the MIT License.": UNRECOGNISED,
+        "It isn't under the MIT License, but licensed under the GNU GPL v3.": "GPL-3.0",
+        f"Proprietary and confidential. All rights reserved.\n{mention}": ALL_RIGHTS_RESERVED,
+        f"Copyright 2020 Acme. All rights reserved.\n\n{code}\n\n{mention}": ALL_RIGHTS_RESERVED,
+        f"Proprietary and confidential.\n\n{mention}": UNRECOGNISED,
+        f"Business Source License 1.1\n\n{code}\n\nChange License: {APACHE}": UNRECOGNISED,
+        f"Licensed under GPLv3\n\n{code}\n\n{MIT_FILE}": "GPL-3.0",
+    }
+    rows = [(n, text, f"app/f{n}.py") for n, text in enumerate(cases)]
+    *scanned, _ = sorted(scan_licenses(files(spark, [*rows, (99, MIT_FILE, "LICENSE")])).collect())
+    assert dict(zip(cases, (row.license for row in scanned))) == cases
+    assert scanned[-1].licenses == ["GPL-3.0", "MIT"]
+
+
+def test_a_directory_hands_down_all_its_licence_files_whatever_their_names(spark):
+    gpl = TEMPLATES["GPL-3.0"][-1]
+    tree = {"LICENSE": MIT_FILE, "a/LICENSE.GPL": gpl, "b/COPYING3": gpl, "b/MIT-LICENSE": MIT_FILE}
+    rows = [(0, text, path) for path, text in tree.items()] + [(1, "", "a/x.c"), (2, "", "b/y.c")]
+    scanned = scan_licenses(files(spark, rows)).filter("doc_id > 0")
+    assert rows_of(scanned, "license") == [("GPL-3.0",), ("GPL-3.0 AND MIT",)]
+
+
+def test_whole_licence_texts_give_their_own_licence_or_none(spark):
+    folder = Path("/usr/share/common-licenses")
+    expected = {name: name for name in ("Apache-2.0", "CC0-1.0", "LGPL-2.1", "MPL-2.0")}
+    expected |= {name: f"{name}.0" for name in ("GPL-2", "GPL-3", "LGPL-3")}
+    expected |= {"BSD": "BSD-3-Clause"}
+    expected |= dict.fromkeys(["Artistic", "GFDL-1.3", "GPL-1", "LGPL-2", "MPL-1.1"], UNRECOGNISED)
+    if not all((folder / name).exists() for name in expected):
+        pytest.skip("this system does not keep the texts of common licences")
+    rows = [(0, (folder / name).read_text(), f"{name}/COPYING") for name in expected]
+    scanned = scan_licenses(files(spark, rows)).collect()
+    assert {row.path.partition("/")[0]: row.license for row in scanned} == expected
+
+
+def test_the_bound_on_the_cosine_passes_over_no_match(spark, monkeypatch):
+    wordings = [text for own in TEMPLATES.values() for text in own]
+    unmarked = [re.sub(r"(?i)licen\w+|copyright|permission|rights", "", text) for text in wordings]
+    rows = [(n, f"{prose(n, n % 7)} {text}", f"f{n}") for n, text in enumerate(unmarked)]
+    screened = rows_of(scan_licenses(files(spark, rows)), "license")
+    monkeypatch.setattr(Screen, "_is_in_reach", lambda *_: F.lit(True))
+    assert rows_of(scan_licenses(files(spark, rows)), "license") == screened
+    assert len(set(screened)) > 12
+
+
 def test_odd_rows_each_get_a_result_and_a_null_path_inherits_nothing(spark):
     rows = [(*row, path) for row in odd_rows() for path in (None, "", "top.txt")]
     scanned = scan_licenses(files(spark, [*rows, (1, MIT_FILE, "LICENSE"), (2, APACHE, None)]))
