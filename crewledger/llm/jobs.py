@@ -22,6 +22,7 @@ from crewledger.llm import (
 )
 from crewledger.llm.documents import document_key, texts
 from crewledger.llm.encoding import ID_TYPE
+from crewledger.llm.order_minhash import OrderMinHash
 from crewledger.llm.token_counts import count_tokens
 from crewledger.llm.token_store import TokenStore
 from crewledger.sources.filesystem import child
@@ -107,6 +108,23 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", digits.alias("fingerprint"), "component_id")
 
 
+def revision_report(revised: DataFrame, method: OrderMinHash = OrderMinHash()) -> DataFrame:
+    """Say how alike each document is to its ``edited`` text, and for scale to the next document.
+
+    Args:
+        revised: The method's ``neighbours``, with that further column.
+    """
+    return revised.withColumn("edited_fingerprint", method.fingerprint("edited")).select(
+        "doc_id",
+        F.char_length("text").cast("long").alias("n_chars"),
+        F.sha2("edited", 256).alias("edited_sha256"),
+        "fingerprint",
+        "edited_fingerprint",
+        method.likeness("fingerprint", "edited_fingerprint").alias("near_edited"),
+        "near_next",
+    )
+
+
 def token_counts(
     spark: SparkSession,
     data_dir: str,

@@ -11,12 +11,13 @@ them, and everything happens inside the row: there is no shuffle.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import ColumnOrName, as_column
 from crewledger.llm.documents import WORD, whole_text
 from crewledger.llm.expressions import bind, indices
+from crewledger.llm.successors import with_next_document
 
 # A k-mer travels as one non-negative number: a hash above its place in the text. A string holds
 # less than 2 GB, and so less than 2**30 words.
@@ -55,6 +56,11 @@ class OrderMinHash:
         ring = bind(bind(words, self._sorted_kmers), _ring_of_occurrences)
         return bind(ring, self._hash_tuples)
 
+    def neighbours(self, docs: DataFrame) -> DataFrame:
+        """``with_next_document`` and both ``fingerprint``s, and their likeness ``near_next``."""
+        paired = with_next_document(docs, {"fingerprint": self.fingerprint("text")})
+        return paired.withColumn("near_next", self.likeness("fingerprint", "next.fingerprint"))
+
     def likeness(self, first: ColumnOrName, second: ColumnOrName) -> Column:
         """The share of tuples on which two fingerprints agree; null if either is null."""
         tuples = [

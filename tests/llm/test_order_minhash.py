@@ -7,8 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from crewledger.llm.jobs import revision_report
 from crewledger.llm.order_minhash import OrderMinHash
-from tests.building import frame
+from crewledger.llm.successors import with_next_document
+from tests.building import frame, rows_of
 from tests.comparing import physical_plan
 from tests.llm.corpora import corpus, odd_rows, prose
 
@@ -90,3 +92,24 @@ def test_empty_corpora_null_fingerprints_and_bad_settings(spark):
     assert spark.range(1).select(unknown).first()[0] is None
     with pytest.raises(ValueError, match="at least 1"):
         OrderMinHash(tuples=0)
+
+
+def test_successors_form_one_ring_and_null_ids_fill_no_single_task(spark):
+    docs = spark.range(30_000).selectExpr("if(id % 3 = 0, id, NULL) doc_id", "string(id) text")
+    paired = with_next_document(docs, {"task": F.spark_partition_id()}).collect()
+    assert max(Counter(row.task for row in paired).values()) < 12_000
+
+    def place(row) -> tuple:
+        return row.doc_id is not None, row.doc_id, xxh64_intdigest(row.text.encode(), 42) ^ 2**63
+
+    texts, following = zip(*((row.text, row.next.text) for row in sorted(paired, key=place)))
+    assert len(texts) == 30_000 and following == texts[1:] + texts[:1]
+
+
+def test_the_report_compares_each_text_with_its_revision_and_its_successor(spark):
+    rows = [(1, prose(1, 200)), (2, prose(1, 200)), (3, prose(3, 200))]
+    paired = OrderMinHash().neighbours(corpus(spark, rows))
+    edited = F.when(F.col("doc_id") == 1, F.lit("other words")).otherwise(F.col("text"))
+    report = revision_report(paired.withColumn("edited", edited))
+    assert rows_of(report, "near_edited", "near_next") == [(0, 1), (1, 0), (1, 0)]
+    assert OrderMinHash().neighbours(corpus(spark, [])).collect() == []
