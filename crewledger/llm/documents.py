@@ -4,10 +4,17 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import ColumnOrName, header
+from crewledger.operators.skew import broadcast_if_small
 from crewledger.sources.filesystem import reads_less_than
+from crewledger.sources.workspace import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 
+REPEATED_BYTES = 4 * 2**20
+# What a row takes besides its text.
+ROW_BYTES = 16
+
+_COPIES_PER_STEP = 2**16
 _LEAST_FILE_BYTES_PER_CORE = 4 * 2**20
 
 
@@ -46,8 +53,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 def keep_documents(docs: DataFrame, kept: DataFrame) -> DataFrame:
     """One row of ``docs``, with all its columns, for each ``document_key`` in ``kept``."""
-    distinct = one_row_per_key(docs, document_key())
-    return distinct.join(kept.select("key"), "key", "left_semi").select("row.*")
+    return join_by_key(docs, document_key(), kept.select("key"), "left_semi").select("row.*")
 
 
 def row_hash(rows: DataFrame) -> Column:
@@ -56,11 +62,44 @@ def row_hash(rows: DataFrame) -> Column:
     return F.xxhash64(*map(header, hashable))
 
 
-def one_row_per_key(docs: DataFrame, key: Column) -> DataFrame:
-    """Per ``key``, the struct ``row`` with all columns of one of its rows, partitioned by key.
+def join_by_key(docs: DataFrame, key: Column, decisions: DataFrame, how: str) -> DataFrame:
+    """Join one row of ``docs`` per ``key``, as the struct ``row``, to the decisions about that key.
 
-    A hash of the columns chooses among the rows of a key, so that reruns agree.
+    A hash of the columns chooses among the rows of a key, so that reruns agree. Choosing and
+    joining share one shuffle. For that the key is written as text: a struct that has been stored
+    comes back with other nullability, and the cast between the two would shuffle the rows again.
     """
-    keyed = docs.select(key.alias("key"), row_hash(docs).alias("lot"), F.struct("*").alias("row"))
+    flat = F.to_json(key).alias("key")
+    keyed = docs.select(flat, row_hash(docs).alias("lot"), F.struct("*").alias("row"))
     rank = F.row_number().over(Window.partitionBy("key").orderBy("lot"))
-    return keyed.withColumn("rank", rank).filter(F.col("rank") == 1).select("key", "row")
+    distinct = keyed.withColumn("rank", rank).filter(F.col("rank") == 1).select("key", "row")
+    return distinct.join(decisions.withColumn("key", F.to_json("key")), "key", how)
+
+
+def fold_repeats(docs: DataFrame, most_bytes: int = REPEATED_BYTES) -> DataFrame:
+    """``doc_id`` and ``text``, and how many ``rows`` of the corpus each row stands for.
+
+    No hash of its contents can spread a row that is repeated many times. One whose copies exceed
+    ``most_bytes`` is therefore counted before any shuffle, and comes out as two rows: one for its
+    first copy, and one for all others. Every other row stands for itself.
+    """
+    rows = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    lot, size = F.xxhash64("doc_id", "text").alias("lot"), F.octet_length("text") + ROW_BYTES
+    is_heavy = (F.count("*") > 2) & (F.sum(size) > most_bytes)
+    heavy = materialize(rows.groupBy(lot).agg(is_heavy.alias("heavy")).filter("heavy"), "repeats")
+    one = F.lit(1).cast("long")
+    if heavy.isEmpty():
+        return rows.withColumn("rows", one)
+
+    marked = rows.select("*", lot).join(broadcast_if_small(heavy), "lot", "left")
+    counted = marked.filter("heavy").groupBy(*rows.columns).count()
+    folded = counted.select(*rows.columns, F.explode(F.array(one, F.col("count") - 1)))
+    return marked.filter("heavy IS NULL").select(*rows.columns, one.alias("rows")).union(folded)
+
+
+def unfold_repeats(results: DataFrame) -> DataFrame:
+    """Each row as often as its ``rows`` say, numbered in ``repeat``, without any long array."""
+    firsts = F.explode(F.sequence(F.lit(1), "rows", F.lit(_COPIES_PER_STEP)))
+    last = F.least(F.col("_first") + (_COPIES_PER_STEP - 1), "rows")
+    repeat = F.explode(F.sequence("_first", last))
+    return results.withColumn("_first", firsts).withColumn("repeat", repeat).drop("rows", "_first")

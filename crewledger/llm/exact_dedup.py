@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crewledger.llm.documents import document_key, keep_documents, texts
+from crewledger.llm.documents import document_key, keep_documents, texts, unfold_repeats
 from crewledger.llm.expressions import bind
 from crewledger.operators.joins import lookup
 from crewledger.operators.skew import salts_for
@@ -65,10 +65,9 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
         F.max("key.doc_id").alias("keep_id"), F.sum("rows").alias("group_size")
     )
     is_kept = F.col("key.doc_id").eqNullSafe(F.col("keep_id")) & (F.col("repeat") == 1)
-    return (
-        lookup(identities, groups, _IDENTITY, salts=salts_for(identities, _IDENTITY))
-        .withColumn("repeat", F.explode(F.sequence(F.lit(1), "rows")))
-        .select("key", "key.doc_id", "keep_id", "group_size", is_kept.alias("kept"))
+    judged = lookup(identities, groups, _IDENTITY, salts=salts_for(identities, _IDENTITY))
+    return unfold_repeats(judged).select(
+        "key", "key.doc_id", "keep_id", "group_size", is_kept.alias("kept")
     )
 
 
@@ -111,7 +110,9 @@ def _name(rows: DataFrame, value_bytes: int) -> DataFrame:
     A very common value would put all its rows into one sorting task. Those values are sorted once
     each and get odd names, which their rows look up. All others get even names.
     """
-    scouted = rows.filter(F.pmod(F.xxhash64("key", "place"), F.lit(SCOUT_ONE_IN)) == 0)
+    # Going by position, not by key, also finds the copies of a row that is repeated whole.
+    lot = F.xxhash64(F.monotonically_increasing_id())
+    scouted = rows.filter(F.pmod(lot, F.lit(SCOUT_ONE_IN)) == 0)
     common = scouted.groupBy("value").count().filter(F.col("count") >= _SIGHTINGS)
     common = _number_by_sorting(common, F.xxhash64("value"))
     common = materialize(common.select("value", (2 * F.col("number") + 1).alias("odd")), "common")
@@ -121,7 +122,8 @@ def _name(rows: DataFrame, value_bytes: int) -> DataFrame:
     is_common = F.col("odd").isNotNull()
     marked = rows.join(common, "value", "left")
     unnamed = marked.withColumn("value", F.when(~is_common, F.col("value")))
-    route = F.when(is_common, F.xxhash64("key", "place")).otherwise(F.xxhash64("value"))
+    anywhere = F.xxhash64("key", "place", F.spark_partition_id())
+    route = F.when(is_common, anywhere).otherwise(F.xxhash64("value"))
     name = F.coalesce("odd", 2 * F.col("number")).alias("name")
     named = _number_by_sorting(unnamed, route).select("key", "width", "place", "rows", name)
     return materialize(named, "names")

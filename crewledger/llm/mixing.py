@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crewledger.functions.columns import ColumnOrName, as_column
-from crewledger.llm.documents import document_key, one_row_per_key, texts, words_of
+from crewledger.llm.documents import document_key, join_by_key, texts, words_of
 from crewledger.llm.expressions import bind
 from crewledger.operators.joins import lookup
 from crewledger.operators.running import total_before
@@ -132,8 +132,7 @@ def repeat_documents(docs: DataFrame, mixed: DataFrame) -> DataFrame:
     identity = F.struct("doc_id", "checksum", "source").alias("key")
     copies = mixed.groupBy(identity).agg(F.sum("copies").alias("copies")).filter("copies > 0")
     return (
-        one_row_per_key(docs, document_key().withField("source", F.col("source")))
-        .join(copies, "key")
+        join_by_key(docs, document_key().withField("source", F.col("source")), copies, "inner")
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select("row.*")
     )

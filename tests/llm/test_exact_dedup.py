@@ -1,5 +1,6 @@
 """Block names group exactly the texts that are equal."""
 
+import re
 from collections import Counter, defaultdict
 from itertools import product
 
@@ -53,5 +54,18 @@ def test_dropping_keeps_one_whole_row_of_each_text(spark):
     assert rows_of(kept.select("doc_id", "text")) == expected
 
 
+def test_applying_the_decisions_shuffles_whole_rows_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = physical_plan(drop_exact_duplicates(corpus(spark, odd_rows())))
+    rows_side = plan[: re.search(r"LocalTableScan|ExistingRDD", plan).start()]
+    assert "Join" in rows_side and rows_side.count("Exchange") == 1
+
+
+def test_a_row_that_is_repeated_very_often_keeps_one_copy(spark):
+    docs = spark.range(200_000).selectExpr("CAST(NULL AS long) AS doc_id", "'same' AS text")
+    counted = exact_duplicates(docs).groupBy("kept", "group_size").count()
+    assert rows_of(counted) == [(False, 200_000, 199_999), (True, 200_000, 1)]
+
+
 def test_an_empty_corpus_has_no_groups(spark):
     assert exact_duplicates(corpus(spark, [])).collect() == []
