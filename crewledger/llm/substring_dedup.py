@@ -10,23 +10,25 @@ shuffle. A chunk sends the names (hashes) of its candidates to buckets, each buc
 those that it got more than once, and the chunk extends the survivors. A chunk sends no name more
 than twice, so a passage that occurs in a third of all documents is no hot key.
 
+With very many chunks, each would have only a few names for each bucket. The names then go through
+relays: a relay merges one list from each of some chunks, and asks on for them as if it were a chunk
+itself. No sender has more than ``fan_out`` receivers, so lists stay long at any corpus size.
+
 Only the last level removes words, and among trillions of windows some would share a 64-bit name by
-chance. There a second hash chooses the bucket, so a name need only be unique within its bucket and
-its chunk, whose sizes do not grow with the corpus.
+chance. There a second hash chooses the first receiver, which makes the name that much longer.
 """
 
 import math
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import count, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from crewledger.llm.arrays import hash_pairs, offsets_of, run_starts
-from crewledger.llm.documents import whole_text
+from crewledger.llm.arrays import hash_pairs, is_in, offsets_of, run_starts
+from crewledger.llm.documents import ROW_BYTES, fold_repeats, unfold_repeats
 from crewledger.llm.name_lists import LIST_COLUMNS, from_lists, to_lists
 from crewledger.llm.words import hash_words
 from crewledger.llm.workers import ship_package
@@ -34,10 +36,8 @@ from crewledger.llm.workers import ship_package
 WINDOW_WORDS = 35
 CHUNK_BYTES = 4 * 2**20
 
-# A bucket gets as many names as a chunk has. With very many chunks that would leave only a few
-# names in each list between the two, so buckets then grow, up to a bound.
-_PLAIN_BUCKETS = 2048
-_MOST_CHUNKS_PER_BUCKET = 8
+# A chunk of the default size then still has about 40 names for each receiver.
+FAN_OUT = 2**14
 
 # Nearly all shorter windows repeat somewhere, so a level of them would rule nothing out.
 _SHORTEST_LEVEL = 6
@@ -50,7 +50,7 @@ _NAME_BITS = 64
 _LISTS = f"chunk long, bucket long, {LIST_COLUMNS}"
 _SPAN = pa.struct({"start": pa.int64(), "stop": pa.int64()})
 _SPANS = "array<struct<start: long, stop: long>>"
-_RESULT = f"doc_id long, n_words long, n_removed long, spans {_SPANS}, text string"
+_RESULT = f"doc_id long, n_words long, n_removed long, spans {_SPANS}, text string, rows long"
 
 
 @dataclass(frozen=True)
@@ -63,14 +63,17 @@ class _Level:
 
 
 def remove_repeats(
-    docs: DataFrame, window_words: int = WINDOW_WORDS, chunk_bytes: int = CHUNK_BYTES
+    docs: DataFrame,
+    window_words: int = WINDOW_WORDS,
+    chunk_bytes: int = CHUNK_BYTES,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Remove every word that lies in a window whose words also start anywhere else.
 
     All occurrences go, the first too, whether they repeat in other rows or in the same one. A text
     shorter than the window is never touched, and a null text has no words. Rows that agree in
-    both id and text share a chunk and repeat each other's windows. Windows are compared by hashes:
-    with the default chunks, fewer than one in 10**12 is mistaken for a repeat, at any corpus size.
+    both id and text repeat each other's windows, and very many of them are worked on only twice.
+    Windows are compared by hashes: even in 100 TB, about one in 10**10 is mistaken for a repeat.
 
     Returns:
         Per row: ``doc_id``, ``n_words``, ``n_removed``, the removed ``spans`` (the first word of
@@ -79,24 +82,29 @@ def remove_repeats(
     """
     if window_words < 1:
         raise ValueError(f"a window needs at least one word, not {window_words}")
+    if fan_out < 2:
+        raise ValueError(f"a sender needs at least two receivers, not {fan_out}")
     ship_package(docs.sparkSession)
-    rows = docs.select(F.col("doc_id").cast("long"), whole_text().cast("binary").alias("text"))
-    total_bytes = rows.agg(F.sum(F.length("text") + 16)).first()[0] or 0
+    rows = fold_repeats(docs, chunk_bytes).withColumn("text", F.col("text").cast("binary"))
+    total_bytes = rows.agg(F.sum(F.length("text") + ROW_BYTES)).first()[0] or 0
     cores = docs.sparkSession.sparkContext.defaultParallelism
     chunks = max(math.ceil(total_bytes / chunk_bytes), 2 * cores)
-    buckets = max(min(chunks, _PLAIN_BUCKETS), math.ceil(chunks / _MOST_CHUNKS_PER_BUCKET))
+    hops = next(hops for hops in count(1) if fan_out**hops >= chunks)
+    buckets = math.ceil(chunks ** (1 / hops))
     levels = _levels(window_words, min(total_bytes.bit_length() + _SPARE_BITS, _NAME_BITS))
 
     chunked = rows.withColumn("chunk", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chunks)))
     by_chunk = chunked.groupBy("chunk")
-    answers = _repeated(_all_windows(by_chunk, levels[0], buckets))
+    answers = _repeated(_all_windows(by_chunk, levels[0], buckets), buckets, hops)
     for shorter, longer in pairwise(levels):
-        answers = _repeated(_extended_windows(by_chunk, answers, shorter, longer, buckets))
+        candidates = _extended_windows(by_chunk, answers, shorter, longer, buckets)
+        answers = _repeated(candidates, buckets, hops)
 
     def cut(docs: pa.Table, own_answers: pa.Table) -> pa.Table:
         return _cut(docs, own_answers, levels[-1])
 
-    return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(cut, _RESULT)
+    results = by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(cut, _RESULT)
+    return unfold_repeats(results).drop("repeat")
 
 
 def _levels(window_words: int, short_bits: int) -> list[_Level]:
@@ -129,8 +137,25 @@ def _extended_windows(
     return by_chunk.cogroup(answers.groupBy("chunk")).applyInArrow(ask, _LISTS)
 
 
-def _repeated(candidates: DataFrame) -> DataFrame:
-    return candidates.groupBy("bucket").applyInArrow(_answer, _LISTS)
+def _repeated(lists: DataFrame, buckets: int, hops: int) -> DataFrame:
+    """Of the names that each chunk sends to each bucket, those that are sent more than once."""
+    if hops == 1:
+        return lists.groupBy("bucket").applyInArrow(_answer, _LISTS)
+
+    def ask_on(key: tuple[pa.Scalar, ...], own: pa.Table) -> pa.Table:
+        relay, bucket = (part.as_py() for part in key)
+        names = from_lists(own)[0]
+        finer = _bucket_of(hash_pairs(names, np.uint64(hops)), 64, buckets)
+        order = np.lexsort((names, finer))
+        return _lists_of(relay, names[order], bucket * buckets + finer[order])
+
+    def pass_back(own: pa.Table, answers: pa.Table) -> pa.Table:
+        return _only(own, *from_lists(own), from_lists(answers)[0])
+
+    relays = lists.withColumn("relay", F.expr(f"chunk div {buckets}")).groupBy("relay", "bucket")
+    answers = _repeated(relays.applyInArrow(ask_on, _LISTS), buckets, hops - 1)
+    to_relays = answers.withColumn("asked", F.expr(f"bucket div {buckets}"))
+    return relays.cogroup(to_relays.groupBy("chunk", "asked")).applyInArrow(pass_back, _LISTS)
 
 
 class _Chunk:
@@ -157,7 +182,7 @@ class _Chunk:
 
     def is_repeated(self, level: _Level, answers: pa.Table) -> np.ndarray:
         """For each word, whether the buckets found the window that starts there repeated."""
-        return self.has_room(level.words) & _is_in(self.names(level), from_lists(answers)[0])
+        return self.has_room(level.words) & is_in(self.names(level), from_lists(answers)[0])
 
     def _window_hashes(self, words: int) -> np.ndarray:
         if words not in self._hashes:
@@ -167,7 +192,7 @@ class _Chunk:
 
 
 def _ask(chunk: _Chunk, is_candidate: np.ndarray, level: _Level, buckets: int) -> pa.Table:
-    """One list of a chunk's names per bucket. Two copies of a name prove that it repeats."""
+    """One list of a chunk's names per bucket."""
     names = chunk.names(level)[is_candidate]
     if level.is_last:
         routes = chunk.second_hashes(level.words, np.flatnonzero(is_candidate))
@@ -177,11 +202,15 @@ def _ask(chunk: _Chunk, is_candidate: np.ndarray, level: _Level, buckets: int) -
     else:
         names = np.sort(names)
         bucket = _bucket_of(names, level.bits, buckets)
+    return _lists_of(chunk.number, names, bucket)
+
 
+def _lists_of(sender: int, names: np.ndarray, bucket: np.ndarray) -> pa.Table:
+    """The rows for names that are sorted within buckets. Two copies prove that a name repeats."""
     spare = np.flatnonzero((names[2:] == names[:-2]) & (bucket[2:] == bucket[:-2]))
     names, bucket = np.delete(names, spare), np.delete(bucket, spare)
     starts = run_starts(bucket)
-    asker = np.full(len(starts), chunk.number)
+    asker = np.full(len(starts), sender)
     return pa.table({"chunk": asker, "bucket": bucket[starts], **to_lists(names, starts)})
 
 
@@ -193,7 +222,11 @@ def _answer(lists: pa.Table) -> pa.Table:
     """For each chunk that asked a bucket, those of its names that the bucket got more than once."""
     names, lengths = from_lists(lists)
     ordered = np.sort(names)
-    found = np.flatnonzero(_is_in(names, ordered[1:][ordered[1:] == ordered[:-1]]))
+    return _only(lists, names, lengths, ordered[1:][ordered[1:] == ordered[:-1]])
+
+
+def _only(lists: pa.Table, names: np.ndarray, lengths: np.ndarray, kept: np.ndarray) -> pa.Table:
+    found = np.flatnonzero(is_in(names, kept))
     row = np.searchsorted(offsets_of(lengths), found, side="right") - 1
     starts = run_starts(row)
     askers = lists.select(["chunk", "bucket"]).take(row[starts])
@@ -219,6 +252,7 @@ def _cut(docs: pa.Table, answers: pa.Table, level: _Level) -> pa.Table:
             "n_removed": np.diff(offsets_of(is_covered)[chunk.offsets]),
             "spans": pa.array(spans, pa.list_(_SPAN)),
             "text": pa.array(kept_texts, pa.binary()).view(pa.string()),
+            "rows": docs["rows"],
         }
     )
 
@@ -226,8 +260,3 @@ def _cut(docs: pa.Table, answers: pa.Table, level: _Level) -> pa.Table:
 def _true_spans(flags: np.ndarray) -> list[tuple[int, int]]:
     edges = np.flatnonzero(np.diff(flags, prepend=False, append=False)).tolist()
     return list(zip(edges[::2], edges[1::2]))
-
-
-def _is_in(names: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """``np.isin`` by a hash table, which is much faster here than its sorting."""
-    return pc.is_in(pa.array(names), value_set=pa.array(wanted)).to_numpy(zero_copy_only=False)

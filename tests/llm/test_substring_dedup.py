@@ -8,8 +8,10 @@ import pyarrow as pa
 import pytest
 
 from crewledger.llm import substring_dedup
+from crewledger.llm.documents import fold_repeats
 from crewledger.llm.name_lists import from_lists, to_lists
 from crewledger.llm.substring_dedup import remove_repeats
+from tests.building import rows_of
 from tests.comparing import physical_plan
 from tests.llm.corpora import corpus, odd_rows, prose
 
@@ -63,6 +65,23 @@ def test_windows_that_only_share_a_name_are_told_apart_by_their_buckets(spark, m
     assert found(cleaned) == by_counting_windows(rows, 3)
 
 
+@pytest.mark.parametrize("fan_out", [4, 8])
+def test_relays_change_no_result(spark, fan_out):
+    draw = random.Random(fan_out)
+    rows = [(n, " ".join(draw.choices("ab", k=draw.randrange(80)))) for n in range(60)]
+    cleaned = remove_repeats(corpus(spark, rows), 12, chunk_bytes=100, fan_out=fan_out)
+    assert found(cleaned) == by_counting_windows(rows, 12)
+
+
+def test_a_million_equal_rows_are_worked_on_twice(spark):
+    copies = spark.range(1_000_000).selectExpr("7 AS doc_id", "'said once more' AS text")
+    others = corpus(spark, [(7, "said once only"), (None, None)])
+    docs = copies.union(others.select("doc_id", "text"))
+    assert rows_of(fold_repeats(docs), "rows") == [(1,), (1,), (999_999,), (1,)]
+    cleaned = remove_repeats(docs, 2).groupBy("doc_id", "text").count()
+    assert rows_of(cleaned) == [(None, "", 1), (7, "", 1_000_000), (7, "only", 1)]
+
+
 def test_spans_are_reported_and_the_texts_are_shuffled_once(spark):
     shared = prose(1, 40)
     cleaned = remove_repeats(corpus(spark, [(1, f"a b {shared} c {shared}"), (2, "a b c")]))
