@@ -17,6 +17,7 @@ The last four are unsigned 32-bit numbers in byte planes: all lowest bytes, then
 and so on. The upper planes are nearly empty, so Parquet's compression removes them.
 """
 
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -86,10 +87,7 @@ class TokenStore:
 
     def shards(self) -> DataFrame:
         """The stored rows, each with ``start``: the ids in all shards before it."""
-        ship_package(self.spark)
-        stored = self.spark.read.schema(from_arrow_schema(_SHARD)).parquet(self.path)
-        starts = long_array(range_starts(stored, "part", F.col("n_tokens")))
-        return stored.withColumn("start", starts[F.col("part")] + F.col("offset"))
+        return self._placed()[0]
 
     def documents(self) -> DataFrame:
         """Per document: ``doc_id``, its ``start`` in the stream, ``n_tokens`` and ``ids``."""
@@ -99,12 +97,23 @@ class TokenStore:
     def span(self, start: int, stop: int) -> DataFrame:
         """The stream from ``start`` up to ``stop``: ``start`` and ``ids`` of each shard's share.
 
-        Only the rules that overlap the span are expanded.
+        Only the files that overlap the span are read, and only the rules that do are expanded.
         """
+        shards, starts = self._placed()
+        first, last = (bisect_right(starts, place) - 1 for place in (start, stop - 1))
         end = F.col("start") + F.col("n_tokens")
-        touched = self.shards().filter((F.col("start") < stop) & (end > start))
+        overlaps = (F.col("start") < stop) & (end > start)
+        touched = shards.filter(F.col("part").between(first, last) & overlaps)
         return touched.mapInArrow(partial(_read_span, start, stop), "start long, ids binary")
 
+    def _placed(self) -> tuple[DataFrame, list[int]]:
+        """The ``shards``, and the start of each part."""
+        ship_package(self.spark)
+        stored = self.spark.read.schema(from_arrow_schema(_SHARD)).parquet(self.path)
+        starts = range_starts(stored, "part", F.col("n_tokens"))
+        start = long_array(starts)[F.col("part")] + F.col("offset")
+        return stored.withColumn("start", start), starts
+
 
 def _write_shards(
     vocabulary: Vocabulary, end_id: int, shard_tokens: int, batches: Iterator[pa.RecordBatch]
