@@ -77,7 +77,8 @@ def plain_scores(rows: list[tuple], kind: str) -> list[tuple]:
         best = sum(counts[pair] == most[pair[1]] for pair in own)
         sides = ([",".join(str(token[1]) for token in side) for side in group] for group in groups)
         written = ";".join(map("|".join, sides))
-        scores.append((key, *sizes, len(groups), len(own), best, sum(map(counts.get, own)), written))
+        summed = sum(map(counts.get, own))
+        scores.append((key, *sizes, len(groups), len(own), best, summed, written))
     return scores
 
 
@@ -112,7 +113,8 @@ def test_cutting_never_changes_what_the_piece_model_gives():
 
     texts = st.lists(st.sampled_from(parts), min_size=1, max_size=30).map("".join)
     settings(max_examples=300)(given(st.lists(texts, min_size=1, max_size=4))(assert_same))()
-    assert_same(["a" * 200_001, "".join(random.Random(1).choices("etan", k=200_000)), " " * 150_000])
+    letters = "".join(random.Random(1).choices("etan", k=200_000))
+    assert_same(["a" * 200_001, letters, " " * 150_000])
 
 
 @pytest.mark.parametrize("kind", ["overlap", "group"])

@@ -4,6 +4,7 @@ import math
 from collections import Counter, defaultdict
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from crewledger.llm.jobs import mix_by_turns
 from crewledger.llm.mixing import (
@@ -41,6 +42,29 @@ def test_the_excess_of_small_sources_is_shared_out_until_none_is_above(spark):
     assert [targets[source] for source in sizes] == [30, 300, 335, 335, 0, 0]
 
 
+def test_the_mix_equals_drawing_sorting_and_summing_in_plain_python(spark):
+    rows = [(n, "w " * (1 + n * 7 % 23), "ab"[n % 3 == 0], 0.1 + n % 5) for n in range(150)]
+    measured = measure_documents(sourced(spark, rows, ", grade double"), quality="grade")
+    targets = source_targets(measured, weights(spark, ("a", 1), ("b", 3)))
+    mixed = mix(measured, targets, seed=5, tolerance=1)
+
+    def key(row: tuple) -> float:
+        lot, checksum = 42, xxh64_intdigest(row[1].encode(), 42)
+        for part, size in [(5, 4), (row[0], 8), (checksum, 8)]:
+            lot = xxh64_intdigest(part.to_bytes(size, "little"), lot)
+        return -math.log(((lot >> 12) + 0.5) / 2**52) / row[3]
+
+    sizes, expected = {row[0]: len(row[1].split()) for row in rows}, {}
+    for source, share in {"a": 0.25, "b": 0.75}.items():
+        queue = [row[0] for row in sorted(rows, key=key) if row[2] == source]
+        epochs, budget = divmod(share * sum(sizes.values()), sum(map(sizes.get, queue)))
+        for own in queue:
+            expected[own] = epochs + (sizes[own] / 2 < budget)
+            budget -= sizes[own]
+    assert dict(mixed.select("doc_id", "copies").collect()) == expected
+    assert set(expected.values()) == {0, 1, 2, 3}
+
+
 def test_every_source_ends_within_half_a_document_of_its_target(spark, configure, low_skew_limits):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     names = ["hot"] * 12 + ["b", "b", "c", "c", "c", "a", None, None]

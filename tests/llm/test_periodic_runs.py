@@ -70,7 +70,8 @@ def test_each_segment_is_the_longest_suffix_that_last_ended_at_its_colour():
 @pytest.mark.parametrize("rule", [RunRule(), RunRule(2, 2), RunRule(1, 3), RunRule(15, 3)], ids=str)
 def test_every_row_gets_the_runs_and_the_text_of_brute_force(spark, rule):
     rows = [*odd_rows(), *((seed, nested_loops(seed)) for seed in range(200))]
-    rows += [(300, "x x x"), (301, "x x x"), (302, prose(1, 300) + "\ngo on,\t" * 9), (303, "é " * 6)]
+    rows += [(300, "x x x"), (301, "x x x"), (302, "é " * 6)]
+    rows += [(303, prose(1, 300) + "\ngo on,\t" * 9)]
     found = find_runs(corpus(spark, rows), rule)
     results = [(*row[:2], tuple(map(tuple, row.runs)), row.text) for row in found.collect()]
     assert Counter(results) == Counter(plain_result(*row, rule) for row in rows)
@@ -90,7 +91,8 @@ def test_the_report_shows_the_densest_run_and_of_equals_the_first(spark):
     def digest(text: str) -> str:
         return hashlib.sha256(text.encode()).hexdigest()
 
-    rows = [(1, "a b " * 6 + "c " * 6), (2, "a b c " * 4 + "a x " + "a b c " * 4 + "a b"), (3, None)]
+    texts = ["a b " * 6 + "c " * 6, "a b c " * 4 + "a x " + "a b c " * 4 + "a b", None]
+    rows = list(enumerate(texts, start=1))
     assert rows_of(run_report(corpus(spark, rows))) == [
         (1, 2, 0, 12, 2, 6000, digest("0,12,2\n12,6,1\n"), digest("a b c")),
         (2, 2, 14, 14, 3, 4666, digest("0,13,3\n14,14,3\n"), digest("a b c x a b c")),

@@ -1,7 +1,9 @@
 """The classifier learns from labelled texts alone, and is right on documents that it never saw."""
 
 import math
-from collections import defaultdict
+import re
+from collections import Counter, defaultdict
+from itertools import groupby, pairwise
 
 import numpy as np
 import pytest
@@ -97,3 +99,29 @@ def test_held_out_labels_have_no_effect(spark, small_data, tmp_path):
     bare = read_table(spark, small_data, "documents").select("doc_id", "text")
     bare.write.parquet(str(tmp_path / "documents.parquet"))
     assert rows_of(quality_scores(spark, str(tmp_path))) == rows_of(scores)
+
+
+def test_features_and_scores_equal_counting_n_grams_in_plain_python(spark):
+    def plain_features(text: str) -> dict:
+        def shape(word: str) -> str:
+            for members, mark in [("[a-z\x80-\uffff]", "a"), ("[A-Z]", "A"), ("[0-9]", "0")]:
+                word = re.sub(members, mark, word)
+            return "".join(mark for mark, _ in groupby(word))
+
+        words = text.split()
+        shapes = [("again" if a == b else shape(b),) for a, b in pairwise([None, *words])]
+        grams = Counter([*words, *pairwise(words), *shapes, *pairwise(shapes)])
+        return {gram: math.sqrt(count / grams.total()) for gram, count in grams.items()}
+
+    # With one text's features as the weights, a margin is the plain dot product with that text.
+    texts = [made_up_text(number) for number in (1, 2, 4, 8)] + ["Room 101, 101 NOW", ""]
+    weights = np.zeros(2**20, np.float32)
+    np.put(weights, *features(texts[0].encode()))
+    model = quality.QualityModel(spark.sparkContext.broadcast(weights))
+    quality.ship_package(spark)
+    scored = corpus(spark, list(enumerate(texts))).select("doc_id", model.score())
+
+    first = plain_features(texts[0])
+    margins = [sum(v * first.get(g, 0) for g, v in plain_features(own).items()) for own in texts]
+    expected = [1 / (1 + math.exp(-margin)) for margin in margins]
+    assert [score for _, score in rows_of(scored)] == pytest.approx(expected, abs=1e-6)

@@ -7,7 +7,18 @@ import pytest
 from crewledger.llm import jobs
 
 
-@pytest.mark.parametrize("job", [jobs.repeated_passages, jobs.source_mix, jobs.packed_pieces])
+@pytest.mark.parametrize(
+    "job",
+    [
+        jobs.near_duplicate_groups,
+        jobs.source_mix,
+        jobs.token_id_files,
+        jobs.packed_pieces,
+        jobs.exact_duplicate_groups,
+        jobs.repeated_passages,
+        jobs.tokenizer_alignment,
+    ],
+)
 def test_recomputed_stages_give_the_same_rows(spark, small_data, configure, job):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     result = job(spark, small_data)
