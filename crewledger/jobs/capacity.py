@@ -216,6 +216,17 @@ def calendar_audit(
     return calendars.calendar_audit(read_calendars(spark, data_dir, rules), rules)
 
 
+def office_calendar_coverage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
+) -> DataFrame:
+    """Show which calendar each office gets, exposing misspelled offices and missing months."""
+    return capacity.office_calendar_coverage(_leader_months(spark, data_dir, as_of, rules), rules)
+
+
 def _capacity_inputs(
     spark: SparkSession, data_dir: str, rules: StaffRules
 ) -> tuple[DataFrame, DataFrame, DataFrame]:

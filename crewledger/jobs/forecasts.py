@@ -16,6 +16,7 @@ from crewledger.rules import (
     PAY_RULES,
     PLANNING_MONTHS,
     REGIONAL_RULES,
+    STAFF_RULES,
     PayRules,
     StaffRules,
 )
@@ -34,13 +35,14 @@ def booked_hours_forecast(
     *,
     output: str | None = None,
     cutoff: date = date(2025, 3, 1),
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Forecast each leader's hours for four months, beside what was actually booked.
 
     The forecast begins with the month of ``cutoff`` and learns only from the bookings before it.
     """
-    tables = read_tables(spark, data_dir, "bookings", "staff_users")
-    compared = booked_hours.backtest(*tables, cutoff)
+    tables = read_sources(spark, data_dir, rules, "bookings", "staff_users")
+    compared = booked_hours.backtest(*tables, cutoff, rules.roles)
     stored = publish(compared, output, "booked_hours_forecast")
     errors = booked_hours.backtest_errors(stored)
     log.info("median absolute error in hours: forecast %s, baseline %s", *errors)

@@ -11,9 +11,13 @@ from crewledger.operators.ranking import top_values
 from crewledger.operators.unions import stack
 from crewledger.plans import quality
 from crewledger.rules import DEFAULT_AS_OF, STAFF_RULES, StaffRules
-from crewledger.sources.schemas import BOOKING_VERSION
-from crewledger.sources.staffing import read_sources
+from crewledger.session import run_concurrently
+from crewledger.sources.conforming import unreadable_values
+from crewledger.sources.schemas import BOOKING_VERSION, SCHEMAS
+from crewledger.sources.staffing import date_formats, read_sources
 from crewledger.sources.tables import (
+    MissingTableError,
+    list_tables,
     publish,
     publish_all,
     read_as_stored,
@@ -43,6 +47,20 @@ def column_quality_report(
     return stack(dict(zip(tables, profiles)), "table_name")
 
 
+def unreadable_cells(
+    spark: SparkSession, data_dir: str, *, rules: StaffRules = STAFF_RULES
+) -> DataFrame:
+    """List every value of a location's sources that would stop a load or be read as no date."""
+    names = [name for name in list_tables(spark, data_dir) if name in SCHEMAS]
+    if not names:
+        raise MissingTableError(f"there is no source table in {data_dir}")
+
+    def check(name: str) -> DataFrame:
+        return unreadable_values(read_as_stored(spark, data_dir, name), name, date_formats(rules))
+
+    return stack(dict(zip(names, run_concurrently(spark, check, names))), "table_name")
+
+
 def table_key_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise each source's size and date range, and count its missing and repeated keys."""
     tables = zip(BUSINESS_KEYS, read_tables(spark, data_dir, *BUSINESS_KEYS))

@@ -66,7 +66,7 @@ def source_files_load(
     error names the file or the columns. The output folder is a data location for the other jobs.
 
     Args:
-        single_line: The sources whose cells hold no line breaks. Their files can be split.
+        single_line: The sources in whose cells a line break can only be a mistake.
         date_formats: Spark patterns for the dates that are not written in ISO form.
         unversioned_bookings: Load bookings without ``booking_id`` and ``updated_at``.
     """
@@ -104,7 +104,7 @@ def source_data_dictionary(
     A source that will not load is logged and left out, and does not stop the others.
 
     Args:
-        single_line: The sources whose cells hold no line breaks. Their files can be split.
+        single_line: The sources in whose cells a line break can only be a mistake.
 
     Raises:
         MissingTableError: No export could be loaded.

@@ -12,7 +12,7 @@ from crewledger.operators.months import months_forward
 from crewledger.plans.calendars import working_hours
 from crewledger.rules import DEFAULT_AS_OF, PAY_RULES, STAFF_RULES, PayRules, StaffRules
 from crewledger.sources.filesystem import child
-from crewledger.sources.staffing import read_calendars
+from crewledger.sources.staffing import read_calendars, with_leave_dates
 from crewledger.sources.tables import read_table, read_tables
 from crewledger.streaming import bookings, people
 from crewledger.streaming.runner import Arrivals
@@ -94,11 +94,12 @@ def stream_leave_totals(
     output: str,
     arrivals: Arrivals = Arrivals(),
     as_of: date = DEFAULT_AS_OF,
+    rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Keep the leave days per person and planning month up to date as leave batches arrive.
 
     Each planning window has its own table, ``leave_totals_<YYYYMM>``, built on its first run.
     """
-    rows = arrivals.read(spark, data_dir, "leave_records")
+    rows = with_leave_dates(arrivals.read(spark, data_dir, "leave_records"), rules)
     target = child(output, f"leave_totals_{as_of:%Y%m}")
     return people.refresh_leave_totals(rows, months_forward(as_of), target)

@@ -1,6 +1,6 @@
 """Forecasting each leader's booked hours as their own level times the firm's season."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 from typing import NamedTuple
 
@@ -15,7 +15,7 @@ from crewledger.operators.joins import lookup
 from crewledger.operators.months import months_forward
 from crewledger.plans.bookings import booked_person_month, with_users
 from crewledger.plans.staff import leaders
-from crewledger.rules import PLANNING_MONTHS
+from crewledger.rules import LEADER_ROLES, PLANNING_MONTHS
 from crewledger.sources.workspace import materialize
 
 # Only leaders with a booking in this many last months are forecast.
@@ -43,19 +43,23 @@ class PastMonth(NamedTuple):
     weight: float
 
 
-def forecast_hours(bookings: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
+def forecast_hours(
+    bookings: DataFrame, users: DataFrame, cutoff: date, roles: Sequence[str] = LEADER_ROLES
+) -> DataFrame:
     """``forecast_hours`` per active leader and planning month, from all bookings before ``cutoff``.
 
     ``baseline_hours`` is the last whole month. A leader with no booking since that month began has
     most likely left and is forecast none.
     """
-    return forecast_from_history(booking_history(bookings, users, cutoff), cutoff)
+    return forecast_from_history(booking_history(bookings, users, cutoff, roles), cutoff)
 
 
-def booking_history(bookings: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
+def booking_history(
+    bookings: DataFrame, users: DataFrame, cutoff: date, roles: Sequence[str] = LEADER_ROLES
+) -> DataFrame:
     """The stored ``booked_hours`` of each leader and month, from the bookings before ``cutoff``."""
     past = booked_person_month(bookings.filter(F.col("booking_date") < cutoff))
-    of_leaders = with_users(past, leaders(users), "left_semi")
+    of_leaders = with_users(past, leaders(users, roles), "left_semi")
     return materialize(of_leaders.select("user_id", "month", "booked_hours"), "booking-history")
 
 
@@ -88,10 +92,13 @@ def forecast_from_history(
     return window.repeat(levels).select("user_id", "month", "baseline_hours", forecast)
 
 
-def backtest(bookings: DataFrame, users: DataFrame, cutoff: date) -> DataFrame:
+def backtest(
+    bookings: DataFrame, users: DataFrame, cutoff: date, roles: Sequence[str] = LEADER_ROLES
+) -> DataFrame:
     """``forecast_hours`` beside the ``actual_hours`` that were booked in its months."""
     actual = booked_person_month(bookings, months_forward(cutoff))
-    return lookup(forecast_hours(bookings, users, cutoff), actual, ["user_id", "month"]).select(
+    forecast = forecast_hours(bookings, users, cutoff, roles)
+    return lookup(forecast, actual, ["user_id", "month"]).select(
         "user_id",
         "month",
         or_zero("booked_hours").alias("actual_hours"),

@@ -10,8 +10,10 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from crewledger.functions.columns import is_true
 from crewledger.functions.dates import month_number, month_of
 from crewledger.functions.numbers import TOTAL, WEIGHTED_TOTAL, or_zero, percent, total
+from crewledger.functions.text import WHITE_SPACE
 from crewledger.operators.joins import filter_keys, lookup
 from crewledger.operators.months import MonthWindow, months_forward
 from crewledger.operators.unions import stack, union_all
@@ -210,6 +212,35 @@ def capacity_board(
     )
 
 
+def office_calendar_coverage(months: DataFrame, rules: StaffRules = STAFF_RULES) -> DataFrame:
+    """Per office with leaders: the calendar that it gets, and what that calendar cannot rate.
+
+    An office that is not ``is_listed`` falls to the home region, and ``resembles`` names a listed
+    one that differs from it only in case, padding or accents. The hours of a month for which the
+    calendar states none are ``unrated_hours``: they count towards no utilisation.
+    """
+
+    def plain(text: Column) -> Column:
+        return F.collate(F.btrim(text, F.lit(WHITE_SPACE)), "UNICODE_CI_AI")
+
+    listed = F.lit(sorted(office for own in rules.offices.values() for office in own))
+    listed = listed.cast("array<string>")
+    is_listed = is_true(F.array_contains(listed, F.col("location")))
+    alike = F.get(F.filter(listed, lambda office: plain(office) == plain(F.col("location"))), 0)
+    is_unrated = ~is_true(F.col("available_hours") != 0)
+    per_month = months.groupBy("location", "region", "month", "available_hours").agg(
+        F.count("*").alias("leaders"), F.sum("booked_hours").alias("hours")
+    )
+    return per_month.groupBy("location", "region").agg(
+        is_listed.alias("is_listed"),
+        F.when(~is_listed, alike).alias("resembles"),
+        F.max("leaders").alias("leaders"),
+        total("hours").alias("booked_hours"),
+        F.count_if(is_unrated).alias("unrated_months"),
+        total(F.when(is_unrated, F.col("hours"))).alias("unrated_hours"),
+    )
+
+
 def capacity_rollup(months: DataFrame) -> DataFrame:
     """Capacity per month for each team, each region and the firm, as a ratio of sums."""
     scope = (

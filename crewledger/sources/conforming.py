@@ -11,13 +11,18 @@ from pyspark.sql.types import DataType, DateType, StringType
 from crewledger.functions.casts import exact_cast, is_filled
 from crewledger.functions.columns import header
 from crewledger.functions.dates import DateFormat
-from crewledger.operators.headers import MissingColumnsError, find_headers
+from crewledger.operators.headers import MissingColumnsError, as_date, find_headers
 from crewledger.operators.running import total_before
+from crewledger.session import small_table
 from crewledger.sources.schemas import BOOKING_VERSION, HEADER_ALIASES, TEXT_DATES, schema_of
 from crewledger.sources.workspace import materialize, temporary_tables
 
 log = logging.getLogger(__name__)
 
+_UNREADABLE_VALUES = """
+    column_name string, expected_type string, effect string, value string, row_count bigint
+"""
+
 
 class UnreadableCellsError(ValueError):
     """Some cells cannot take their column's type without losing or changing their value.
@@ -123,6 +128,46 @@ def stage_export(
     return stored, Row(records=records, unreadable_dates=dates)
 
 
+def conform_stream(cells: DataFrame, table: str) -> DataFrame:
+    """A stream of a source's columns as text, typed. A cell that does not fit exactly stops it."""
+
+    def typed(name: str, target: DataType) -> Column:
+        cell, kind = header(name), target.simpleString()
+        value = exact_cast(cell, StringType(), target, ())
+        refusal = F.raise_error(f"{table} has a cell in {name} that is not exactly a {kind}")
+        return F.coalesce(value, F.when(is_filled(cell, StringType()), refusal)).alias(name)
+
+    return cells.select(*(typed(field.name, field.dataType) for field in schema_of(table)))
+
+
+def unreadable_values(rows: DataFrame, table: str, formats: Sequence[DateFormat]) -> DataFrame:
+    """Each ``value`` of a source that cannot take its column's type, with its ``row_count``.
+
+    Its ``effect`` is ``refused`` if it stops a load, or ``null`` for a date that is kept as text.
+    """
+    types = {field.name: field.dataType for field in schema_of(table)}
+
+    def checked(name: str, own: str) -> Column:
+        cell, source, target = header(own), rows.schema[own].dataType, types[name]
+        if name in TEXT_DATES.get(table, ()):
+            target, effect, typed = DateType(), "null", as_date(rows, own, formats)
+        else:
+            effect, typed = "refused", exact_cast(cell, source, target, formats)
+        labels = {"column_name": name, "expected_type": target.simpleString(), "effect": effect}
+        value = F.when(is_filled(cell, source) & typed.isNull(), cell.cast("string")).alias("value")
+        return F.struct(*(F.lit(text).alias(key) for key, text in labels.items()), value)
+
+    doubtful = [
+        checked(name, own)
+        for name, own in _find_columns(rows, table, types).items()
+        if rows.schema[own].dataType != types[name] or name in TEXT_DATES.get(table, ())
+    ]
+    if not doubtful:
+        return small_table(rows.sparkSession, [], _UNREADABLE_VALUES)
+    misfits = rows.select(F.inline(F.array(*doubtful))).dropna(subset=["value"])
+    return misfits.groupBy(*misfits.columns).agg(F.count("*").alias("row_count"))
+
+
 def _find_columns(rows: DataFrame, table: str, names: Collection[str]) -> dict[str, str]:
     aliases = HEADER_ALIASES.get(table, {})
     return find_headers(rows.columns, {name: aliases.get(name, [name]) for name in names})

@@ -5,19 +5,23 @@ cell's first character; anywhere else, as in ``Room 5"``, it is text. Records ma
 also within one file.
 
 Left to itself that reader can lose records without a word, so every file is checked before use.
+That check also shows whether any cell holds a line break. If none does, a large file is split among
+many tasks; otherwise each file is read by one.
 """
 
 import logging
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_, or_
+from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
-from crewledger.functions.columns import is_true
+from crewledger.functions.columns import header, is_true
 
 log = logging.getLogger(__name__)
 
@@ -53,14 +57,21 @@ class BrokenCsvError(ValueError):
     """A CSV file cannot be read without losing or changing records."""
 
 
+class _Lines(NamedTuple):
+    """Whether each line is a record of its own, and how many end in a quoted CR."""
+
+    splittable: bool
+    quoted_returns: int
+
+
 def read_csv(
     spark: SparkSession, path: str, *, quoted_line_breaks: bool = True, nested_csv: bool = False
 ) -> DataFrame:
     """Read a CSV file, or a folder of parts with equal headers, as text. Empty cells are null.
 
     Args:
-        quoted_line_breaks: Whether a cell may hold a line break. If so, each file is read by one
-            task. Declare that it may not, and Spark splits a large file among many.
+        quoted_line_breaks: Whether a cell may hold a line break. If it may not, a quote that is
+            open at the end of its line is refused, even if a later one would close it.
         nested_csv: Whether a cell may hold lines that look exactly like the file's own records.
             Otherwise that is taken for an open quote which a later stray quote happened to close.
 
@@ -69,15 +80,15 @@ def read_csv(
             record has too few or too many cells. The message names the file.
     """
     lines = spark.read.text(path, lineSep="\n")
-    quoted_returns = _check_lines(lines, quoted_line_breaks)
-    options = _CHECKED_OPTIONS | {"multiLine": quoted_line_breaks}
+    splittable, quoted_returns = _check_lines(lines, quoted_line_breaks)
+    options = _CHECKED_OPTIONS | {"multiLine": not splittable}
     try:
         headers = _headers(spark, path, options)
         # A last cell's own CR cannot be told from that of a CRLF, so here the header decides.
         if quoted_returns and lines.head("".join(headers).count("\n") + 1)[-1][0].endswith("\r"):
             options["lineSep"] = "\r\n"
         places = [f"cell{place}" for place in range(len(headers))]
-        layout = StructType([StructField(name, StringType()) for name in (*places, _CORRUPT)])
+        layout = _as_text([*places, _CORRUPT])
 
         def records(skip_header: bool) -> DataFrame:
             parsed = spark.read.options(**options).csv(path, layout, header=skip_header)
@@ -99,6 +110,23 @@ def read_csv(
     return records(skip_header=True).drop(_CORRUPT).toDF(*names)
 
 
+def read_csv_stream(reader: DataStreamReader, folder: str, names: Sequence[str]) -> DataFrame:
+    """Arriving CSV files with these headers, as text. A record that would lose others stops it.
+
+    Files cannot be checked in advance here. But an open quote leaves its record too short, unless
+    it is in the last cell, and that cell then ends in lines with the commas of whole records.
+    """
+    records = reader.options(**READ_OPTIONS).csv(folder, _as_text(names))
+    last, record = header(names[-1]), _line(len(names) - 1)
+    is_broken = last.endswith("\r") | last.rlike(rf"\A{_line(0)}(?:\n{record})++\n?\z")
+    problem = F.concat("_metadata.file_path", F.lit(" has an open quote or mixed line ends"))
+    return records.filter(F.assert_true(~is_true(is_broken), problem).isNull()).select(*names)
+
+
+def _as_text(names: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in names])
+
+
 def _headers(spark: SparkSession, path: str, options: dict) -> list[str]:
     first = spark.read.options(**options).csv(path, header=False).head()
     if not first:
@@ -120,41 +148,44 @@ def _without_line_ends(records: DataFrame, places: Sequence[str]) -> DataFrame:
     return filled.withColumn(places[-1], F.when(last.endswith("\r"), shortened).otherwise(last))
 
 
-def _check_lines(lines: DataFrame, quoted_line_breaks: bool) -> int:
+def _check_lines(lines: DataFrame, quoted_line_breaks: bool) -> _Lines:
     """Refuse a cell that is still open where its file ends, or its line if it may not go on.
 
     Doubled quotes change nothing. A single quote inside a cell leaves none open, whether it closes
     one or is text. Only the quotes after the last of those count, and they open and close in turn.
-
-    Returns:
-        The number of lines that end in a quoted CR.
     """
+    # Reading line by line, Spark would drop a NUL or a line of only white space.
+    is_fragile = F.col("value").contains("\0") | F.col("value").rlike(r"\A(?!\r\z)[\x00- ]+\z")
     single = F.replace("value", F.lit('""'))
     turns = F.regexp_count(F.regexp_replace(single, r'(?s)\A.*[^,]"', ""), F.lit('"'))
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    quoted = lines.filter(F.col("value").contains('"')).select(
+    quoted = lines.filter(F.col("value").contains('"') | is_fragile).select(
         "_metadata.file_path",
         place.alias("place"),
         single.rlike('[^,]"').alias("settles"),
         (turns % 2 == 1).alias("turns"),
         F.col("value").rlike(r'\r"\r?\z').alias("ends_in_return"),
+        is_fragile.alias("is_fragile"),
     )
     files = quoted.groupBy("file_path").agg(
         F.max(F.when(F.col("settles") & quoted_line_breaks, F.col("place"))).alias("settled"),
         F.max(F.when(F.col("turns"), F.col("place"))).alias("last_turn"),
         F.count_if("ends_in_return").alias("returns"),
+        F.bool_or(F.col("turns") | F.col("is_fragile")).alias("needs_one_task"),
     )
 
     def is_unsettled(turn: str) -> Column:
         return F.col(turn).isNotNull() & ~is_true(F.col(turn) < F.col("settled"))
 
-    doubtful, returns = files.agg(F.count_if(is_unsettled("last_turn")), F.sum("returns")).first()
+    doubtful, unsplittable, returns = files.agg(
+        F.count_if(is_unsettled("last_turn")), F.count_if("needs_one_task"), F.sum("returns")
+    ).first()
     if doubtful:
         late = quoted.filter("turns").join(files, "file_path").filter(is_unsettled("place"))
         is_open = (F.col("count") % 2 == 1) | (not quoted_line_breaks)
         if broken := late.groupBy("file_path").count().filter(is_open).head():
             raise BrokenCsvError(f"{broken.file_path} has a quote that is never closed")
-    return returns or 0
+    return _Lines(not unsplittable, returns or 0)
 
 
 def _check_records(
@@ -190,10 +221,10 @@ def _check_records(
 
 def _holds_records(cells: Sequence[Column], place: int) -> Column:
     """Whether each line that a cell spans would be a whole record, were its quotes mere text."""
-
-    def line(commas: int) -> str:
-        return rf"[^,\n]*+(?:,[^,\n]*+){{{commas}}}"
-
     last = len(cells) - 1
-    shape = rf"\A{line(last - place)}\n(?:{line(last)}\n)*+{line(place)}\z"
+    shape = rf"\A{_line(last - place)}\n(?:{_line(last)}\n)*+{_line(place)}\z"
     return cells[place].contains("\n") & cells[place].rlike(shape)
+
+
+def _line(commas: int) -> str:
+    return rf"[^,\n]*+(?:,[^,\n]*+){{{commas}}}"

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.functions.dates import DateFormat, date_format
+from crewledger.functions.dates import ISO, DateFormat, date_format
 from crewledger.operators.headers import coerce_dates
 from crewledger.rules import STAFF_RULES, StaffRules
 from crewledger.session import run_concurrently
@@ -19,8 +19,8 @@ HOURS_COLUMNS = ("month", "net_working_hours")
 
 
 def date_formats(rules: StaffRules) -> list[DateFormat]:
-    """The ways in which the firm's exports write a date."""
-    return list(map(date_format, rules.date_formats))
+    """The ways in which the firm's exports write a date. ISO is always one of them."""
+    return list(dict.fromkeys([*map(date_format, rules.date_formats), ISO]))
 
 
 def with_leave_dates(leave: DataFrame, rules: StaffRules) -> DataFrame:

@@ -6,6 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from crewledger.sources.conforming import conform_stream
+from crewledger.sources.csv_files import read_csv_stream
 from crewledger.sources.exports import READ_OPTIONS, check_format
 from crewledger.sources.filesystem import child
 from crewledger.sources.schemas import schema_of
@@ -33,9 +35,12 @@ class Arrivals:
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
         if self.files_per_batch:
             options["maxFilesPerTrigger"] = self.files_per_batch
-        reader = spark.readStream.options(**options, **READ_OPTIONS[self.file_format])
+        reader = spark.readStream.options(**options)
         folder = self.arrivals_dir or child(data_dir, "incoming", table)
-        return reader.load(folder, self.file_format, schema_of(table))
+        if self.file_format == "csv":
+            return conform_stream(read_csv_stream(reader, folder, schema_of(table).names), table)
+        dialect = READ_OPTIONS[self.file_format]
+        return reader.load(folder, self.file_format, schema_of(table), **dialect)
 
 
 def catch_up(writer: DataStreamWriter, target: str) -> None:

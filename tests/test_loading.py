@@ -85,7 +85,7 @@ def test_hostile_text_survives_in_a_file_of_many_blocks(spark, tmp_path, configu
 
 
 @pytest.mark.parametrize("single_line", [False, True])
-def test_a_stray_quote_is_text_whether_or_not_the_file_is_split(
+def test_a_stray_quote_is_text_and_does_not_keep_a_file_from_being_split(
     spark, tmp_path, configure, single_line
 ):
     configure({"spark.sql.files.maxPartitionBytes": "500"})
@@ -94,7 +94,7 @@ def test_a_stray_quote_is_text_whether_or_not_the_file_is_split(
     assert status == "loaded"
     assert rows_of(read_table(spark, output, "org_snapshot")) == list(enumerate(units, start=1))
     cells = read_csv(spark, str(tmp_path / "org_snapshot.csv"), quoted_line_breaks=not single_line)
-    assert (cells.rdd.getNumPartitions() > 1) == single_line
+    assert cells.rdd.getNumPartitions() > 1
 
 
 @pytest.mark.parametrize("single_line", [False, True])

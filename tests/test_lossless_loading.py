@@ -10,17 +10,20 @@ from datetime import date, datetime
 from decimal import Decimal
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType
 
 from crewledger.functions.casts import exact_cast
 from crewledger.functions.dates import date_format, parse_date
-from crewledger.jobs import bookings, storage
+from crewledger.jobs import bookings, quality, storage, streams
 from crewledger.operators.headers import MissingColumnsError
 from crewledger.rules import RulesError
 from crewledger.sources.conforming import UnreadableCellsError, conform_source
 from crewledger.sources.csv_files import BrokenCsvError, read_csv
+from crewledger.sources.schemas import schema_of
 from crewledger.sources.tables import read_as_stored, read_table
+from crewledger.streaming.runner import Arrivals
 from tests.building import frame, rows_of
 
 
@@ -66,6 +69,12 @@ def test_a_file_that_would_lose_records_is_refused_by_name(spark, tmp_path, text
         cells_of(spark, tmp_path, text)
 
 
+@pytest.mark.parametrize("cell", ['"two\nlines"', '"nul\0"', " ", "\t"])
+def test_a_file_is_not_split_if_that_would_change_a_cell(spark, tmp_path, configure, cell):
+    configure({"spark.sql.files.maxPartitionBytes": "16"})
+    assert cells_of(spark, tmp_path, "a\n" + f"x\n{cell}\n" * 9) == [("x",), (cell.strip('"'),)] * 9
+
+
 def test_a_cell_may_hold_records_if_the_caller_says_so(spark, tmp_path):
     text = 'a,b,c,d,e\n1,"2,3,4,5\n1,2",3,4,5\n'
     (record,) = cells_of(spark, tmp_path, text, nested_csv=True)
@@ -160,6 +169,50 @@ def test_a_load_counts_the_unreadable_cells_and_keeps_the_previous_table(spark,
     assert rows_of(stored, "used", "batch_id") == [(1234.5, 99), (None, None)]
 
 
+def test_the_cells_behind_a_refusal_can_be_listed(spark, tmp_path):
+    (tmp_path / "notes.csv").write_text("no source\n")
+    rows = ['TBD,"7,5",99.0', '07/01/2025,"7,5",99.5', " ,8, "]
+    (tmp_path / "leave_records.csv").write_text("\n".join(["Start Date,Used,_BATCH_ID_", *rows]))
+    assert rows_of(quality.unreadable_cells(spark, str(tmp_path))) == [
+        ("leave_records", "batch_id", "bigint", "refused", "99.5", 1),
+        ("leave_records", "start_date", "date", "null", "TBD", 1),
+        ("leave_records", "used", "decimal(12,2)", "refused", "7,5", 2),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "good", "bad", "problem"),
+    [
+        (
+            streams.stream_booked_hours,
+            "bookings",
+            '1,7.0,,,Room 5",2025-07-01,,,"1,000.5",2025-07-01',
+            '2,7,,,,2025-07-01,,,"7,5",2025-07-01',
+            "a cell in total_hours",
+        ),
+        (
+            streams.stream_org_snapshot,
+            "org_snapshot",
+            '1,a@x,,,"two\nlines"',
+            '2,b@x,,,"open\n3,c@x,,,Austin',
+            "2.csv has an open quote",
+        ),
+    ],
+)
+def test_a_stream_stops_at_a_file_that_would_change(
+    spark, tmp_path, job, source, good, bad, problem
+):
+    def deliver(name: str, records: str):
+        (tmp_path / "in").mkdir(exist_ok=True)
+        (tmp_path / "in" / name).write_text(f"{','.join(schema_of(source).names)}\n{records}\n")
+        arrivals = Arrivals(str(tmp_path / "in"), file_format="csv")
+        return job(spark, str(tmp_path), output=str(tmp_path), arrivals=arrivals)
+
+    assert deliver("1.csv", good).first()[-1] in (1000.5, "two\nlines")
+    with pytest.raises(StreamingQueryException, match=problem):
+        deliver("2.csv", bad)
+
+
 def test_bookings_without_versions_serve_the_jobs_that_need_none(spark, tmp_path):
     text = "user_id,booking_date,total_hours\n1,7/9/2025,8\n"
     options = {"date_formats": ["M/d/yyyy"], "unversioned_bookings": True}

@@ -12,7 +12,7 @@ import pytest
 from crewledger import cli
 from crewledger.jobs import bookings, capacity, leave, people, quality
 from crewledger.operators.headers import MissingColumnsError
-from crewledger.rules import RulesError, StaffRules
+from crewledger.rules import REGIONAL_RULES, RulesError, StaffRules
 from crewledger.sources.conforming import UnreadableCellsError
 from crewledger.sources.csv_files import BrokenCsvError
 from crewledger.sources.tables import MissingTableError, read_table
@@ -143,6 +143,25 @@ def test_the_other_jobs_follow_the_same_rules(spark, tmp_path):
     assert rows_of(quality.unexpected_values(spark, data, **own)) == [("role", "Tech", 1)]
 
 
+def test_misspelled_offices_and_missing_months_are_exposed(spark, tmp_path):
+    data = write_tables(
+        tmp_path,
+        staff_users=[{"role": "Tech", "location": at} for at in ("Zürich", " zurich", None, None)],
+        bookings=[
+            {"user_id": 1, "booking_date": date(2025, month, 1), "total_hours": month}
+            for month in (7, 8)
+        ],
+        work_hours_europe=[{"month": JULY, "net_working_hours": 160}],
+        work_hours_us=[{"month": JULY, "net_working_hours": 0}],
+        work_hours_uae=[],
+    )
+    assert rows_of(capacity.office_calendar_coverage(spark, data, rules=REGIONAL_RULES)) == [
+        (None, "US", False, None, 2, 0, 4, 0),
+        (" zurich", "US", False, "Zürich", 1, 0, 4, 0),
+        ("Zürich", "Europe", True, None, 1, 15, 3, 8),
+    ]
+
+
 def test_leave_from_a_pandas_export_gives_the_same_board_and_a_broken_one_none(spark, tmp_path):
     tables = messy_tables(seed=2)
     stored = write_tables(tmp_path / "parquet", **tables)
