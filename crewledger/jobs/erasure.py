@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.plans.erasure import DISPUTED, ERASED, VERDICT, identifier_owners, with_verdict
+from crewledger.plans.erasure import DISPUTED, ERASED, FATE, identifier_owners, with_fate
 from crewledger.session import run_concurrently, small_table
 from crewledger.sources.filesystem import child, list_names
 from crewledger.sources.tables import output_folder, publish_all, read_as_stored, read_tables
@@ -48,21 +48,21 @@ def leaver_data_erasure(
     Raises:
         FileExistsError: The output already holds rows that are to be erased, in any version.
     """
-    folder, verdict = output_folder(spark, output), F.col(VERDICT)
+    folder, fate = output_folder(spark, output), F.col(FATE)
     users, status = read_tables(spark, data_dir, "staff_users", "account_status")
     owners = identifier_owners(users, status, left_before)
 
     def judge(name: str) -> tuple[DataFrame, tuple]:
         _check_clean(spark, folder, name, owners)
-        judged = with_verdict(read_as_stored(spark, data_dir, name), owners, name)
-        tests = (F.lit(True), verdict == ERASED, verdict != ERASED, verdict == DISPUTED)
+        judged = with_fate(read_as_stored(spark, data_dir, name), owners, name)
+        tests = (F.lit(True), fate == ERASED, fate != ERASED, fate == DISPUTED)
         return judged, (name, *judged.agg(*map(F.count_if, tests)).first())
 
     judged, counts = zip(*run_concurrently(spark, judge, tables))
     results = {"erasure_report": small_table(spark, counts, _REPORT)}
     for name, rows in zip(tables, judged):
-        results[name] = rows.filter(verdict != ERASED).drop(VERDICT)
-        results[f"{name}_disputed"] = rows.filter(verdict == DISPUTED).drop(VERDICT)
+        results[name] = rows.filter(fate != ERASED).drop(FATE)
+        results[f"{name}_disputed"] = rows.filter(fate == DISPUTED).drop(FATE)
     return publish_all(spark, results, folder)[0]
 
 
@@ -73,8 +73,8 @@ def _check_clean(spark: SparkSession, folder: str, name: str, owners: DataFrame)
         reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
         if not reader.text(child(folder, name)).inputFiles():
             return
-        judged = with_verdict(reader.parquet(child(folder, name)), owners, name)
-        if judged.filter(F.col(VERDICT) == ERASED).isEmpty():
+        judged = with_fate(reader.parquet(child(folder, name)), owners, name)
+        if judged.filter(F.col(FATE) == ERASED).isEmpty():
             return
     if found:
         raise FileExistsError(f"{folder} would keep leavers' rows of {name}; choose a new output")

@@ -18,7 +18,7 @@ from crewledger.operators.joins import lookup, salts_for_any
 from crewledger.rules import SHARED_EMPLOYEE_NUMBER
 from crewledger.sources.schemas import HEADER_ALIASES
 
-VERDICT = "_verdict"
+FATE = "_fate"
 ERASED, DISPUTED, KEPT = "erased", "disputed", "kept"
 
 # The headers under which the source tables hold each kind of identifier, in order of preference.
@@ -44,8 +44,8 @@ def identifier_owners(users: DataFrame, status: DataFrame, left_before: date) ->
     )
 
 
-def with_verdict(rows: DataFrame, owners: DataFrame, table: str) -> DataFrame:
-    """Add each row's ``VERDICT``, given the ``identifier_owners``.
+def with_fate(rows: DataFrame, owners: DataFrame, table: str) -> DataFrame:
+    """Add each row's ``FATE``, given the ``identifier_owners``.
 
     A leaver's user id erases a row. So does a leaver's number or email, unless any identifier of
     the row also belongs to someone else: then the row is disputed, and stays.
@@ -64,12 +64,12 @@ def with_verdict(rows: DataFrame, owners: DataFrame, table: str) -> DataFrame:
         flags = [F.col(f"_{kind}_is")[flag] for kind in kinds if kind in among]
         return is_true(F.array_contains(F.array(F.lit(False), *flags), True))
 
-    verdict = (
+    fate = (
         F.when(has_any("of_leaver", among=["user"]), ERASED)
         .when(has_any("of_leaver"), F.when(has_any("of_other"), DISPUTED).otherwise(ERASED))
         .otherwise(KEPT)
     )
-    return judged.select(*map(header, rows.columns), verdict.alias(VERDICT))
+    return judged.select(*map(header, rows.columns), fate.alias(FATE))
 
 
 def _identifiers(rows: DataFrame, table: str) -> dict[str, Column]:
