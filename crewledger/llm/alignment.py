@@ -152,7 +152,7 @@ def _with_common_scores(docs: DataFrame, tokenizers: TokenizerPair, common: Data
                     "doc_id": doc_ids,
                     "n_a": np.diff(aligned.a.firsts),
                     "n_b": np.diff(aligned.b.firsts),
-                    "n_groups": np.diff(aligned.a.groups[aligned.a.firsts]),
+                    "n_groups": np.diff(aligned.a.groups[aligned.a.firsts]).astype(np.int64),
                     **_sum_links(aligned, tokenizers.kind, *lookup.value),
                     "groups": _aligner_for(tokenizers.a, tokenizers.b).describe(aligned),
                 }

@@ -27,10 +27,10 @@ def hash_pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     return mixed
 
 
-def offsets_of(lengths: np.ndarray) -> np.ndarray:
+def offsets_of(lengths: np.ndarray, dtype: type = np.int64) -> np.ndarray:
     """Where consecutive values of these lengths start, followed by where the last one ends."""
-    offsets = np.zeros(len(lengths) + 1, np.int64)
-    np.cumsum(lengths, out=offsets[1:])
+    offsets = np.zeros(len(lengths) + 1, dtype)
+    np.cumsum(lengths, dtype=dtype, out=offsets[1:])
     return offsets
 
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from crewledger.llm.arrays import binary_array, bytes_and_offsets, offsets_of
+from crewledger.llm.arrays import binary_array, offsets_of, run_starts
 from crewledger.llm.encoding import Encoder
 from crewledger.llm.merge_list import MergeList
 from crewledger.llm.piece_encoding import PieceEncoder
@@ -110,21 +110,25 @@ class Aligner:
         for (ids, counts), spelling in zip(encoded, self._spellings):
             ids = ids[np.repeat(is_kept, counts)]
             sizes = pc.binary_length(spelling).to_numpy()[ids]
-            sides.append((ids, offsets_of(counts * is_kept), offsets_of(sizes)))
+            sides.append((ids, offsets_of(counts * is_kept), offsets_of(sizes, np.int32)))
         groups = _groups([offsets for _, _, offsets in sides])
         return Alignment(*(Side(*side, own) for side, own in zip(sides, groups)))
 
     def describe(self, alignment: Alignment) -> pa.Array:
         """Per text, the ids of its groups, written like ``a1,a2|b1;a3|b2,b3``."""
         a, b = alignment.a, alignment.b
-        a_marks, b_marks = np.diff(a.groups), 2 * np.diff(b.groups)
-        b_marks[b.firsts[b.firsts > 0] - 1] = 3
-        a_before, b_before = (offsets_of(np.bincount(side.groups[:-1])) for side in (a, b))
+        labels = np.empty(len(a.ids) + len(b.ids), np.uint32)
+        for is_b, (side, other) in enumerate([(a, b), (b, a)]):
+            others_before = run_starts(other.groups)[is_b:]
+            for first in range(0, len(side.ids), BLOCK_TOKENS):
+                groups = side.groups[first : first + BLOCK_TOKENS + 1]
+                own = np.arange(first, first + len(groups) - 1)
+                marks = np.diff(groups) * (1 + is_b)
+                labels[own + others_before[groups[:-1]]] = side.ids[own] * len(_SEPARATORS) + marks
 
-        labels, kinds = np.empty(len(a.ids) + len(b.ids), np.int64), len(_SEPARATORS)
-        labels[np.arange(len(a.ids)) + b_before[a.groups[:-1]]] = a.ids * kinds + a_marks
-        labels[np.arange(len(b.ids)) + a_before[b.groups[:-1] + 1]] = b.ids * kinds + b_marks
-        return _joined(self._labels.take(labels), a.firsts + b.firsts).view(pa.string())
+        ends = a.firsts + b.firsts
+        labels[np.unique(ends)[1:] - 1] += 1
+        return _joined(self._labels.take(labels), ends).view(pa.string())
 
 
 def _groups(sides: Sequence[np.ndarray]) -> list[np.ndarray]:
@@ -132,9 +136,10 @@ def _groups(sides: Sequence[np.ndarray]) -> list[np.ndarray]:
     ending = np.zeros(sides[0][-1] + 1, np.uint8)
     for offsets in sides:
         ending[offsets] += 1
-    return [offsets_of(ending[offsets[1:]] == len(sides)) for offsets in sides]
+    return [offsets_of(ending[offsets[1:]] == len(sides), np.int32) for offsets in sides]
 
 
 def _joined(values: pa.Array, firsts: np.ndarray) -> pa.Array:
-    data, offsets = bytes_and_offsets(values)
-    return binary_array(data, offsets[firsts])
+    """Join the values of a newly made array from each of the ``firsts`` to the next."""
+    _, offsets, data = values.buffers()
+    return binary_array(np.frombuffer(data, np.uint8), np.frombuffer(offsets, np.int32)[firsts])
