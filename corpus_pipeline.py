@@ -3,7 +3,8 @@
 A stage takes the session, the documents that the stage before it kept, and the data location. All
 but the last return the columns of their input, whatever those are. A null text counts as empty, an
 empty input gives an empty output, and rows with a null or repeated ``doc_id`` are handled like any
-others.
+others. A very long text is scored, compared and weighed whole, and only packing cuts it, into
+pieces that together hold all of its tokens.
 """
 
 import argparse
