@@ -2,6 +2,7 @@
 
 import zlib
 from collections import Counter
+from hashlib import sha256
 
 import numpy as np
 import pytest
@@ -12,7 +13,7 @@ from crewledger.sources.tables import read_table
 from crewledger.sources.workspace import materialize
 from tests.building import frame, rows_of
 from tests.comparing import assert_matches_sql
-from tests.llm.corpora import corpus, odd_rows, plain_ids, prose
+from tests.llm.corpora import corpus, odd_rows, plain_ids, prose, unpack
 
 
 def checksum(ids: list[int]) -> int:
@@ -83,6 +84,23 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark, tmp_path):
     assert Counter(row.doc_id for row in pieces if row.piece == 0) == survivors[-1]
 
 
+def test_very_long_texts_pass_through_the_pipeline_whole(spark, tmp_path):
+    spaced, unspaced = prose(1, 100_000), "".join(prose(2, 40_000).replace(".", "。").split())
+    rows = [(1, spaced, "web"), (2, spaced, "web"), (3, unspaced.replace(",", ""), "web")]
+    pieces = corpus_pipeline.run(spark, write_location(spark, tmp_path, rows, []))
+    ids = plain_ids(jobs.WORD_TOKENIZER, [text for _, text, _ in rows[1:]])
+    packed = b"".join(own for (own,) in rows_of(pieces, "ids"))
+    assert unpack(packed) == [*ids[0], 0, *ids[1], 0]
+
+
+def test_the_round_trip_report_matches_the_tokenizer(spark, small_data):
+    keys, texts = zip(*rows_of(read_table(spark, small_data, "documents"), "doc_id", "text"))
+    assert rows_of(jobs.token_round_trip(spark, small_data)) == [
+        (key, len(ids), sha256(np.array(ids, "<u4")).hexdigest(), sha256(text.encode()).hexdigest())
+        for key, text, ids in zip(keys, texts, plain_ids(jobs.BYTE_TOKENIZER, texts))
+    ]
+
+
 def test_the_pipeline_publishes_no_sequences_for_empty_tables(spark, tmp_path):
     folder = write_location(spark, tmp_path, [], [])
     corpus_pipeline.main(["--input", folder, "--output", folder])
