@@ -168,6 +168,12 @@ def unreadable_values(rows: DataFrame, table: str, formats: Sequence[DateFormat]
     return misfits.groupBy(*misfits.columns).agg(F.count("*").alias("row_count"))
 
 
+def declared_columns(rows: DataFrame, table: str) -> DataFrame:
+    """Just the columns that ``conform_source`` would use, as they are; with none of them, all."""
+    found = _find_columns(rows, table, schema_of(table).names)
+    return rows.select(*map(header, dict.fromkeys(found.values()))) if found else rows
+
+
 def _find_columns(rows: DataFrame, table: str, names: Collection[str]) -> dict[str, str]:
     aliases = HEADER_ALIASES.get(table, {})
     return find_headers(rows.columns, {name: aliases.get(name, [name]) for name in names})

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.operators.headers import MissingColumnsError
 from crewledger.session import run_concurrently, small_table
-from crewledger.sources.conforming import UnreadableCellsError, conform_source
+from crewledger.sources.conforming import UnreadableCellsError, conform_source, declared_columns
 from crewledger.sources.csv_files import BrokenCsvError, read_csv
 from crewledger.sources.database import Database, read_jdbc
 from crewledger.sources.filesystem import child, exists, list_names
@@ -89,7 +89,7 @@ def read_bound(
     """
     rows = open_bound(spark, data_dir, binding, environment)
     if binding.startswith(_DATABASE):
-        rows = materialize(rows, source)
+        rows = materialize(declared_columns(rows, source), source)
     return conform_source(rows, source, required, **shape)
 
 
