@@ -12,7 +12,7 @@ many tasks; otherwise each file is read by one.
 import logging
 from collections.abc import Sequence
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 from typing import NamedTuple
 
 from py4j.protocol import Py4JJavaError
@@ -76,8 +76,8 @@ def read_csv(
             Otherwise that is taken for an open quote which a later stray quote happened to close.
 
     Raises:
-        BrokenCsvError: The header is missing or differs between parts, a quote is not closed, or a
-            record has too few or too many cells. The message names the file.
+        BrokenCsvError: A file is not UTF-8, its header is missing or differs from the others, a
+            quote is not closed, or a record has too few or too many cells. The message names it.
     """
     lines = spark.read.text(path, lineSep="\n")
     splittable, quoted_returns = _check_lines(lines, quoted_line_breaks)
@@ -117,8 +117,10 @@ def read_csv_stream(reader: DataStreamReader, folder: str, names: Sequence[str])
     it is in the last cell, and that cell then ends in lines with the commas of whole records.
     """
     records = reader.options(**READ_OPTIONS).csv(folder, _as_text(names))
-    last, record = header(names[-1]), _line(len(names) - 1)
-    is_broken = last.endswith("\r") | last.rlike(rf"\A{_line(0)}(?:\n{record})++\n?\z")
+    last = header(names[-1])
+    commas = _commas_per_line(F.rtrim(last, F.lit("\n")))
+    is_open = last.contains("\n") & (F.array_distinct(commas) == F.lit([0, len(names) - 1]))
+    is_broken = is_open | last.endswith("\r")
     problem = F.concat("_metadata.file_path", F.lit(" has an open quote or mixed line ends"))
     return records.filter(F.assert_true(~is_true(is_broken), problem).isNull()).select(*names)
 
@@ -156,30 +158,38 @@ def _check_lines(lines: DataFrame, quoted_line_breaks: bool) -> _Lines:
     """
     # Reading line by line, Spark would drop a NUL or a line of only white space.
     is_fragile = F.col("value").contains("\0") | F.col("value").rlike(r"\A(?!\r\z)[\x00- ]+\z")
+    is_garbled = ~F.is_valid_utf8("value")
     single = F.replace("value", F.lit('""'))
     turns = F.regexp_count(F.regexp_replace(single, r'(?s)\A.*[^,]"', ""), F.lit('"'))
     place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
-    quoted = lines.filter(F.col("value").contains('"') | is_fragile).select(
+    quoted = lines.filter(F.col("value").contains('"') | is_fragile | is_garbled).select(
         "_metadata.file_path",
         place.alias("place"),
         single.rlike('[^,]"').alias("settles"),
         (turns % 2 == 1).alias("turns"),
         F.col("value").rlike(r'\r"\r?\z').alias("ends_in_return"),
         is_fragile.alias("is_fragile"),
+        is_garbled.alias("is_garbled"),
     )
     files = quoted.groupBy("file_path").agg(
         F.max(F.when(F.col("settles") & quoted_line_breaks, F.col("place"))).alias("settled"),
         F.max(F.when(F.col("turns"), F.col("place"))).alias("last_turn"),
         F.count_if("ends_in_return").alias("returns"),
         F.bool_or(F.col("turns") | F.col("is_fragile")).alias("needs_one_task"),
+        F.bool_or("is_garbled").alias("is_garbled"),
     )
 
     def is_unsettled(turn: str) -> Column:
         return F.col(turn).isNotNull() & ~is_true(F.col(turn) < F.col("settled"))
 
-    doubtful, unsplittable, returns = files.agg(
-        F.count_if(is_unsettled("last_turn")), F.count_if("needs_one_task"), F.sum("returns")
+    doubtful, unsplittable, returns, garbled = files.agg(
+        F.count_if(is_unsettled("last_turn")),
+        F.count_if("needs_one_task"),
+        F.sum("returns"),
+        F.min(F.when(F.col("is_garbled"), F.col("file_path"))),
     ).first()
+    if garbled:
+        raise BrokenCsvError(f"{garbled} is not UTF-8")
     if doubtful:
         late = quoted.filter("turns").join(files, "file_path").filter(is_unsettled("place"))
         is_open = (F.col("count") % 2 == 1) | (not quoted_line_breaks)
@@ -192,14 +202,11 @@ def _check_records(
     records: DataFrame, headers: Sequence[str], quoted_returns: int, nested_csv: bool
 ) -> None:
     cells = [F.col(name) for name in records.columns if name != _CORRUPT]
-    written = (F.lower(F.concat_ws("", cell)) for cell in cells)
-    named = (cell == F.lower(F.lit(name)) for cell, name in zip(written, headers))
-    swallows = reduce(or_, (_holds_records(cells, place) for place in range(len(cells))))
     files = records.groupBy("_metadata.file_path").agg(
-        (F.count_if(reduce(and_, named)) == 0).alias("lacks_header"),
+        (F.count_if(_is_header(cells, headers)) == 0).alias("lacks_header"),
         F.count(_CORRUPT).alias("misshapen"),
         (F.count_if(cells[-1].endswith("\r")) > quoted_returns).alias("mixes_line_ends"),
-        F.count_if(swallows & (len(cells) > 1 and not nested_csv)).alias("swallowing"),
+        F.count_if(_holds_records(cells) & (len(cells) > 1 and not nested_csv)).alias("swallowing"),
     )
     faults = [F.col(name).cast("boolean") for name in files.columns[1:]]
     worst = files.filter(reduce(or_, faults)).orderBy(*map(F.desc, faults)).head()
@@ -219,12 +226,27 @@ def _check_records(
     raise BrokenCsvError(f"{worst.file_path} {problem}")
 
 
-def _holds_records(cells: Sequence[Column], place: int) -> Column:
-    """Whether each line that a cell spans would be a whole record, were its quotes mere text."""
-    last = len(cells) - 1
-    shape = rf"\A{_line(last - place)}\n(?:{_line(last)}\n)*+{_line(place)}\z"
-    return cells[place].contains("\n") & cells[place].rlike(shape)
+def _is_header(cells: Sequence[Column], headers: Sequence[str]) -> Column:
+    def folded(cell: Column) -> Column:
+        return F.lower(F.coalesce(cell, F.lit("")))
 
+    written, expected = F.array(*cells), F.lit(list(headers))
+    begins_alike = folded(cells[0]) == folded(expected[0])
+    return begins_alike & (F.transform(written, folded) == F.transform(expected, folded))
 
-def _line(commas: int) -> str:
-    return rf"[^,\n]*+(?:,[^,\n]*+){{{commas}}}"
+
+def _holds_records(cells: Sequence[Column]) -> Column:
+    """Whether each line that some cell spans would be a whole record, were its quotes mere text."""
+    last = F.lit(len(cells) - 1)
+
+    def holds(cell: Column, place: Column) -> Column:
+        commas = _commas_per_line(cell)
+        between = F.array_repeat(last, F.size(commas) - 2)
+        return commas == F.concat(F.array(last - place), between, F.array(place))
+
+    has_line_break = F.concat_ws("", *cells).contains("\n")
+    return has_line_break & F.array_contains(F.transform(F.array(*cells), holds), True)
+
+
+def _commas_per_line(text: Column) -> Column:
+    return F.transform(F.split(text, "\n"), lambda line: F.regexp_count(line, F.lit(",")))

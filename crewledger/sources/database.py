@@ -10,6 +10,7 @@ from pyspark.sql.types import (
     DateType,
     DecimalType,
     IntegralType,
+    StringType,
     StructField,
     TimestampNTZType,
     TimestampType,
@@ -20,6 +21,7 @@ from crewledger.session import run_concurrently
 _DEFAULT_PORT = "3306"
 _CONNECT_TIMEOUT_MS = 15_000
 _FETCH_ROWS = 10_000
+_ORDERED_TYPES = (IntegralType, DecimalType, DateType, TimestampType, TimestampNTZType, StringType)
 
 
 class SettingsError(ValueError):
@@ -67,6 +69,13 @@ class Database:
         mark = "`" if self.is_mysql else '"'
         return f"{mark}{column.replace(mark, mark * 2)}{mark}"
 
+    def sort_key(self, column: StructField) -> str:
+        """A column as SQL that can be compared. Large text objects are, by their beginning."""
+        name = self.quote(column.name)
+        if not _is_long_text(column):
+            return name
+        return f"LEFT({name}, 255)" if self.is_mysql else f"CAST({name} AS VARCHAR(255))"
+
     def text_literal(self, text: str) -> str:
         """Any text as SQL. MySQL gets it in hex, as its backslash escapes depend on a setting."""
         if self.is_mysql:
@@ -101,11 +110,12 @@ def read_jdbc(
     row is in exactly one even if the table changed while the quantiles were taken.
 
     Args:
-        split_on: A number, date, timestamp or short text column, at best an indexed one. By default
-            it is the table's first; with none of those, one connection reads it all.
+        split_on: A number, date, timestamp or text column, at best an indexed one. By default it is
+            the table's first, though text of no declared length comes last.
     """
     whole = database.reader(spark).jdbc(database.url, table)
-    columns = [field for field in whole.schema if _is_ordered(field) and field.name != split_on]
+    ordered = (field for field in whole.schema if isinstance(field.dataType, _ORDERED_TYPES))
+    columns = sorted((field for field in ordered if field.name != split_on), key=_is_long_text)
     if split_on:
         columns.insert(0, whole.schema[split_on])
     if not columns:
@@ -130,7 +140,7 @@ class _Splitter:
         if not columns:
             return [where]
         field, *others = columns
-        column = self.database.quote(field.name)
+        column = self.database.sort_key(field)
         rows, filled = self.counts(["*", column], where)
         if rows <= part_rows:
             return [where]
@@ -166,7 +176,7 @@ class _Splitter:
         return list(map(int, self._query(f"SELECT {listed} FROM {self.table} WHERE {where}")[0]))
 
     def _literals_at(self, field: StructField, where: str, ranks: Sequence[int]) -> list[str]:
-        column = self.database.quote(field.name)
+        column = self.database.sort_key(field)
         ordered = f"SELECT {column} AS cut FROM {self.table} WHERE {where} ORDER BY {column}"
         statements = [f"{ordered} {self.database.row_after(rank)}" for rank in ranks]
         answers = run_concurrently(self.spark, self._query, statements)
@@ -179,8 +189,6 @@ class _Splitter:
         return rows.select(*(rows[name].cast("string") for name in rows.columns)).collect()
 
 
-def _is_ordered(field: StructField) -> bool:
-    """Whether the database can sort by a column. It cannot by large text objects."""
-    exact = (IntegralType, DecimalType, DateType, TimestampType, TimestampNTZType)
-    is_short_text = "CHAR" in field.metadata.get("__CHAR_VARCHAR_TYPE_STRING", "").upper()
-    return isinstance(field.dataType, exact) or is_short_text
+def _is_long_text(column: StructField) -> bool:
+    has_length = "__CHAR_VARCHAR_TYPE_STRING" in column.metadata
+    return isinstance(column.dataType, StringType) and not has_length

@@ -113,6 +113,14 @@ def test_any_key_is_read_in_even_parts(spark, database, table, key):
     assert rows_of(read.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 6
 
 
+def test_a_table_of_nothing_but_large_text_is_read_in_even_parts(spark, database):
+    rows = spark.range(600).selectExpr("concat(id, repeat(' and so on', 50)) AS note")
+    rows.write.jdbc(database["DB_URL"], "notes", properties={"user": SIGN_IN["DB_USER"]})
+    read = read_jdbc(spark, Database.from_environment(database), "notes", connections=6)
+    assert rows_of(read) == rows_of(rows)
+    assert rows_of(read.groupBy(F.spark_partition_id()).count(), "count") == [(100,)] * 6
+
+
 def test_an_empty_query_and_mysql_literals(spark, database):
     nothing = "(SELECT * FROM comp_history WHERE 1 = 0) AS own"
     assert read_jdbc(spark, Database.from_environment(database), nothing).collect() == []

@@ -29,7 +29,7 @@ from tests.building import frame, rows_of
 
 def cells_of(spark, folder, text: str, **options) -> list[tuple]:
     path = folder / f"export{len(list(folder.iterdir()))}.csv"
-    path.write_bytes(text.encode())
+    path.write_bytes(text.encode(errors="surrogateescape"))
     return list(map(tuple, read_csv(spark, str(path), **options).collect()))
 
 
@@ -62,6 +62,7 @@ def test_inch_marks_and_mixed_line_ends_change_no_cell(spark, tmp_path, quoted_l
         ("a,b\n1,2\n3\n4,5,6\n", r"2 record\(s\) that do not have 2 cells"),
         ('a,b\n1,"own\r"\n2,x\r\n', "line ends"),
         ("a,b\r1,2\r3,4\r", "CR alone"),
+        ("a,b\n1,Z\udcfcrich\n", "not UTF-8"),
     ],
 )
 def test_a_file_that_would_lose_records_is_refused_by_name(spark, tmp_path, text, problem):
@@ -81,6 +82,11 @@ def test_a_cell_may_hold_records_if_the_caller_says_so(spark, tmp_path):
     assert record == ("1", "2,3,4,5\n1,2", "3", "4", "5")
 
 
+def test_a_very_wide_export_is_checked_like_any_other(spark, tmp_path):
+    numbers = tuple(map(str, range(700)))
+    assert cells_of(spark, tmp_path, f"c{',c'.join(numbers)}\n{','.join(numbers)}\n") == [numbers]
+
+
 def test_parts_may_differ_in_line_ends_but_not_in_headers(spark, tmp_path):
     (tmp_path / "1.csv").write_bytes(b"a,b\n1,2\n")
     (tmp_path / "2.csv").write_bytes(b"A,B\r\n3,4\r\n")
