@@ -3,7 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -19,11 +19,18 @@ from crewledger.sources.workspace import materialize
 # weight of a rare word, such as a holder's name, would grow with the number of files.
 _CORPUS_PASSAGES = 5
 
+# Shorter words that only one licence happens to use, such as "so" or "on", say nothing about it.
+_KEY_LETTERS = 5
+
 _DIGITS = 6
 
 
 class Screen:
-    """Tells within a row, from the templates alone, which texts are worth scoring."""
+    """Tells within a row, from the templates alone, which texts are worth scoring.
+
+    Attributes:
+        key_words: By licence and template number, the words of which a match needs one.
+    """
 
     def __init__(
         self, spark: SparkSession, templates: Mapping[str, Sequence[str]], min_similarity: float
@@ -49,6 +56,8 @@ class Screen:
         self._least_unknown_weight = idf(_CORPUS_PASSAGES)
         self._least_cosine = min_similarity - 10**-_DIGITS
 
+        self.key_words = _key_words(vectors)
+        self._any_key_word = sorted(set().union(*self.key_words.values()))
         self._identifiers = list(templates)
         names = set(map(name_stem, templates))
         self._marks = [term for term in holders if " " in term or term in names]
@@ -64,12 +73,19 @@ class Screen:
         return said.is_legal(text) | self.is_identifier(text) | self.quotes(text)
 
     def quotes(self, text: Column) -> Column:
-        """Whether a text has two of the templates' word pairs and names, or a whole template."""
-        return bind(_terms(text), self._quotes)
+        """Whether a text has a key word, and two template pairs or names, or a whole template."""
+        return self._if_keyed(text, self._quotes)
 
     def could_match(self, text: Column) -> Column:
         """Whether a text ``quotes`` and an upper bound of its cosines reaches the minimum."""
-        return bind(_terms(text), lambda terms: self._quotes(terms) & self._is_in_reach(terms))
+        return self._if_keyed(text, lambda terms: self._quotes(terms) & self._is_in_reach(terms))
+
+    def _if_keyed(self, text: Column, test: Callable[[Column], Column]) -> Column:
+        def given(words: Column) -> Column:
+            is_keyed = F.exists(words, lambda word: word.isin(self._any_key_word))
+            return is_keyed & bind(F.concat(words, said.word_pairs(words)), test)
+
+        return bind(said.license_words(text), given)
 
     def _quotes(self, terms: Column) -> Column:
         marks = F.array_distinct(F.filter(terms, lambda term: term.isin(self._marks)))
@@ -89,16 +105,37 @@ class Screen:
         return bind(F.filter(terms, lambda term: term.isin(self._vocabulary)), given)
 
 
+def _key_words(
+    terms: Mapping[tuple[str, int], Collection[str]],
+) -> dict[tuple[str, int], set[str]]:
+    """Per template, its most particular words; those that name its licence, if it has any."""
+    users = defaultdict(set)
+    for (name, _), own in terms.items():
+        for term in own:
+            users[term].add(name)
+
+    def rarest(own: Collection[str]) -> set[str]:
+        ranks = {t: (not t.isalpha(), len(users[t]), -min(len(t), _KEY_LETTERS)) for t in own}
+        return {term for term, rank in ranks.items() if rank == min(ranks.values())}
+
+    return {
+        (name, number): rarest(terms.get((name, 1), ())) & set(own) or rarest(own)
+        for (name, number), own in terms.items()
+    }
+
+
 def name_stem(name: str) -> str:
     """The first word of a licence's identifier, in lower case."""
     return re.split(r"[\W\d_]", name.lower())[0]
 
 
-def template_cosines(notices: DataFrame, wordings: Mapping[str, Sequence[str]]) -> DataFrame:
+def template_cosines(
+    notices: DataFrame, wordings: Mapping[str, Sequence[str]], screen: Screen
+) -> DataFrame:
     """The ``similarity`` of each ``notice`` to the templates with which it shares a term.
 
     ``fewest_licenses`` says how many licences use the most particular of the shared terms, and
-    ``has_key_word`` whether one of the template's most particular words is among them.
+    ``has_key_word`` whether one of the screen's ``key_words`` for the template is among them.
     """
     templates = _template_table(notices.sparkSession, wordings)
     # With each notice in one task, its terms are counted without a shuffle.
@@ -114,9 +151,9 @@ def template_cosines(notices: DataFrame, wordings: Mapping[str, Sequence[str]])
     patterns = idf.join(F.broadcast(known), "term").select(
         "term", "idf", "license", "template", licenses, (weight / length).alias("unit_weight")
     )
-    word_licenses = F.when(F.col("term").rlike(r"\A\p{L}+\z"), F.col("licenses"))
-    rarest = F.min(word_licenses).over(Window.partitionBy("license", "template"))
-    patterns = patterns.withColumn("is_key_word", word_licenses.eqNullSafe(rarest))
+    keyed = [f"{name} {n} {word}" for (name, n), own in screen.key_words.items() for word in own]
+    is_key_word = F.concat_ws(" ", "license", "template", "term").isin(keyed)
+    patterns = patterns.withColumn("is_key_word", is_key_word)
     product = F.sum(weight * F.col("unit_weight")).alias("product")
     products = (
         found.join(F.broadcast(patterns), "term")

@@ -1,5 +1,8 @@
 """What a statement says about licences besides its wording: tags, denials, versions and names."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -10,8 +13,9 @@ SPDX_TAG = "SPDX-License-Identifier: "
 _TAG_LINE = r"(?i)SPDX-Licen[cs]e-Identifier\s*:([^\n]*)"
 _RESTRICTION = r"(?i)\b(?:proprietary|confidential)\b"
 _LEGAL_WORDS = (
-    r"(?i)licen[cs]|copyright|rights reserved|permission|redistribution|public domain|cc[ -]by"
-    r"|proprietary and confidential|confidential and proprietary"
+    *("licens", "licenc", "copyright", "rights reserved", "permission", "redistribution"),
+    *("public domain", "cc by", "cc-by"),
+    *("proprietary and confidential", "confidential and proprietary"),
 )
 _GRANTED = r"(?:licen[cs]ed|released|distributed|available|published|provided)"
 _DECLARATION = rf"(?im)\b{_GRANTED}\W+under\b|^[^\w\n]*licen[cs]e[^\w\n]*:"
@@ -28,7 +32,7 @@ _WORD = r"\p{L}+|\p{N}+(?:\.\p{N}+)?"
 
 def is_legal(text: Column) -> Column:
     """Whether a text has legal wording."""
-    return text.rlike(_LEGAL_WORDS)
+    return bind(F.lower(text), lambda own: reduce(or_, map(own.contains, _LEGAL_WORDS)))
 
 
 def declares(text: Column) -> Column:

@@ -62,7 +62,7 @@ def scan_licenses(
     and clause alone, and the whole text if it is a licence file (``LICENSE``, ``COPYING`` and the
     like). A term's weight depends on the share of the notices that use it, not on their number.
 
-    Text without legal wording is a notice too, unless it cannot reach ``min_similarity`` or has
+    Text without legal wording is a notice too, unless no template can count for it or it has
     only a stray word or pair of words from the templates, such as "mit" or "Version 2.0". The lines
     with legal or template wording are also scored together, without the text that adjoins them.
 
@@ -88,7 +88,7 @@ def scan_licenses(
         listed = materialize(_list_statements(files, screen), "files")
         noticed = listed.filter(F.size("statements") > 0)
         wordings = noticed.groupBy("statements").agg(F.count("*").alias("files"))
-        matches = _verdicts(_findings(wordings, screen, templates, min_similarity))
+        matches = _decisions(_findings(wordings, screen, templates, min_similarity))
 
         digested = listed.withColumn("wording", _digest("statements")).drop("statements")
         has_notice = F.col("wording").isNotNull()
@@ -203,16 +203,19 @@ def _findings(
         .agg(F.collect_list(F.struct("place", "versions", "altered")).alias("uses"))
     )
     notices = materialize(notices.withColumn("notice", F.monotonically_increasing_id()), "notices")
-    return union_all([_matches(notices, templates, min_similarity), unmatched])
+    return union_all([_matches(notices, screen, templates, min_similarity), unmatched])
 
 
 def _matches(
-    notices: DataFrame, templates: Mapping[str, Sequence[str]], min_similarity: float
+    notices: DataFrame,
+    screen: Screen,
+    templates: Mapping[str, Sequence[str]],
+    min_similarity: float,
 ) -> DataFrame:
     """Per statement, the best match of each family of licences that is best for some notice."""
     spark = notices.sparkSession
     is_telling = F.col("fewest_licenses") <= max(len(templates) // 3, 1)
-    cosines = template_cosines(notices, templates)
+    cosines = template_cosines(notices, templates, screen)
     is_tag = F.col("text").startswith(said.SPDX_TAG).alias("is_tag")
     candidates = (
         cosines.filter(is_telling & (F.col("similarity") >= min_similarity))
@@ -243,7 +246,7 @@ def _matches(
     )
 
 
-def _verdicts(findings: DataFrame) -> DataFrame:
+def _decisions(findings: DataFrame) -> DataFrame:
     """Per ``wording``, its ``match``: the ``leading`` licences, their similarity and ``all``."""
     statement, in_order = Window.partitionBy("wording", "place"), Window.partitionBy("wording")
     stated = (

@@ -161,6 +161,9 @@ def test_no_file_is_called_more_permissive_than_it_says(spark):
         "SPDX-License-Identifier: GPL-2.0+ OR LGPL-2.1-or-later": "GPL-2.0 AND LGPL-2.1",
         "Licensed under GPLv3": "GPL-3.0",
         "Licensed under the MIT License, and under the GNU GPL v2.": "GPL-2.0 AND MIT",
+        TEMPLATES["GPL-3.0"][-1].replace("This program", "Frobnicator"): "GPL-3.0",
+        TEMPLATES["GPL-3.0"][-1].replace("program", "library"): "GPL-3.0",
+        TEMPLATES["Apache-2.0"][1].replace("Apache", "Acme"): UNRECOGNISED,
         "License: ask our lawyers": UNRECOGNISED,
         "Licensed under CC BY-SA 3.0": UNRECOGNISED,
         "Licensed under the Apache License, Version 1.1.": UNRECOGNISED,
