@@ -129,20 +129,33 @@ def source_data_dictionary(
     return stack(loaded, "source")
 
 
-def bookings_upsert(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def bookings_upsert(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    date_formats: Sequence[str] = (),
+) -> DataFrame:
     """Merge booking extracts into ``bookings_latest``, which has each booking's newest version.
 
-    Every Parquet file or folder in ``data_dir`` is a complete extract, unless its name starts with
-    ``_``. They are merged in order of name, and those that an earlier run finished are skipped.
+    Every file or folder in ``data_dir`` is a complete extract, unless its name starts with ``_``:
+    CSV if it is named so, else Parquet, under the source system's own headers. They are merged in
+    order of name, and those that an earlier run finished are skipped. One that cannot be read
+    without loss, or has a row with no id or time of saving, stops the run before it is merged.
+
+    Args:
+        date_formats: Spark patterns for the dates that are not written in ISO form.
     """
-    schema = schema_of("bookings")
+    schema, formats = schema_of("bookings"), list(map(date_format, date_formats))
     target = child(output_folder(spark, output), "bookings_latest")
     table = KeyedTable(spark, target, ["booking_id"], schema)
     finished = {version.label for version in table.versions.newest_first()}
     for name in list_names(spark, data_dir):
         if name in finished:
             continue
-        extract = spark.read.schema(schema).parquet(child(data_dir, name))
+        path = child(data_dir, name)
+        rows = read_csv(spark, path) if name.endswith(".csv") else spark.read.parquet(path)
+        extract = conform_source(rows, "bookings", BOOKING_VERSION, formats=formats)
         notes = table.upsert(extract, "updated_at", label=name).notes
         counts = (notes[outcome] for outcome in ("inserted", "updated", "unchanged"))
         log.info("%s: %d inserted, %d updated, %d unchanged", name, *counts)

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +21,10 @@ _MOST_RANGES = 2**16
 _RANGE = "key_range"
 
 
+class UnkeyedRowsError(ValueError):
+    """Some rows do not say what they are a version of, or how new, so merging would lose them."""
+
+
 class KeyedTable:
     """One row per non-null key, as plain Parquet partitioned by ranges of the first key column.
 
@@ -40,18 +46,31 @@ class KeyedTable:
         self.schema = schema
         self.range_rows = range_rows or RANGE_ROWS
 
-    def read(self, among: DataFrame | None = None, version: Version | None = None) -> DataFrame:
-        """The rows of a version, by default the current one.
+    def read(self, among: DataFrame | None = None) -> DataFrame:
+        """The current rows.
 
         Args:
             among: Values of the leading key columns. Only their rows are returned, and only their
                 partitions are opened.
         """
-        version = version or self.before(None)
+        version = self.before(None)
         if among is None:
             return self.versions.read(version)
         return self._near(among, version).join(among.distinct(), among.columns, "left_semi")
 
+    def changes(self, version: Version) -> DataFrame:
+        """The partitions that a version wrote, with ``sign`` 1, and those it replaced, with -1.
+
+        A row that stayed the same is in neither or in both, so signed sums give the net change.
+        """
+        earlier = self.before(version)
+
+        def only_in(own: Version, other: Version, sign: int) -> DataFrame:
+            parts = sorted(set(own.parts) - set(other.parts))
+            return self.versions.read(replace(own, parts=parts)).withColumn("sign", F.lit(sign))
+
+        return only_in(version, earlier, 1).union(only_in(earlier, version, -1))
+
     def before(self, version: Version | None) -> Version:
         """The version that came before this one, or before the next; at first an empty one."""
         finished = self.versions.newest_first()
@@ -71,11 +90,22 @@ class KeyedTable:
         """``apply`` each key's row with the greatest ``order``, unless a stored one is as great.
 
         The version's notes count the keys ``inserted``, ``updated`` and ``unchanged``.
+
+        Raises:
+            UnkeyedRowsError: A key or ``order`` is null. Nothing is stored.
         """
         current = self.before(None)
         if current.label == label:
             return current
-        stored = self._near(rows, current).select(*self.key, F.col(order).alias("_stored"))
+        needed = [*self.key, order]
+        is_unkeyed = reduce(or_, map(F.isnull, needed))
+        ranges = F.collect_set(self._range(current.notes["bounds"]))
+        touched, unkeyed = rows.agg(ranges, F.count_if(is_unkeyed)).first()
+        if unkeyed:
+            raise UnkeyedRowsError(f"{label} has {unkeyed} row(s) without {' or '.join(needed)}")
+
+        near = self._read_ranges(current, set(touched))
+        stored = near.select(*self.key, F.col(order).alias("_stored"))
         is_new, is_newer = F.isnull("_stored"), F.col(order) > F.col("_stored")
         outcome = Observation()
         compared = top_per_group(rows, self.key, [order]).join(stored, self.key, "left")
@@ -103,11 +133,12 @@ class KeyedTable:
         with temporary_tables(self.versions.spark):
             batch = materialize(watched, "batch")
             touched = set(seen.get["touched"])
+            added = batch if keep is None else batch.filter(keep)
             others = self._read_ranges(current, touched).join(batch, self.key, "left_anti")
-            added = (batch if keep is None else batch.filter(keep)).select(*self.schema.names)
-            merged = others.unionByName(added).to(self.schema.toNullable())
+            merged = others.unionByName(added.select(*self.schema.names))
+            merged = merged.to(self.schema.toNullable())
 
-            bounds = self._refined(current, merged, touched, seen.get["rows"])
+            bounds = self._refined(current, added, touched, seen.get["rows"])
             ranged = merged.withColumn(_RANGE, self._range(bounds)).hint("rebalance", _RANGE)
             staged = self.versions.stage(
                 ranged.sortWithinPartitions(_RANGE, *self.key),
@@ -120,15 +151,27 @@ class KeyedTable:
         return self.versions.commit(whole)
 
     def _refined(
-        self, current: Version, merged: DataFrame, touched: Collection[int], added: int
+        self, current: Version, added: DataFrame, touched: Collection[int], batch_rows: int
     ) -> list:
-        """The bounds between the ranges, with more inside those that have grown too large."""
+        """The bounds between the ranges, with more inside those that have grown too large.
+
+        Stored keys are read only where the batch could overfill a range, and only a sample of the
+        keys is shuffled.
+        """
         bounds, sizes = current.notes["bounds"], current.notes["rows"] or [0]
-        range_rows = max(self.range_rows, (sum(sizes) + added) // _MOST_RANGES)
-        if all(sizes[number] + added < 2 * range_rows for number in touched):
+        range_rows = max(self.range_rows, (sum(sizes) + batch_rows) // _MOST_RANGES)
+
+        def overfilled(gains: dict[int, int]) -> set[int]:
+            return {number for number in gains if sizes[number] + gains[number] >= 2 * range_rows}
+
+        crowded = overfilled(dict.fromkeys(touched, batch_rows))
+        if len(crowded) > 1:
+            crowded = overfilled(dict(added.groupBy(_RANGE).count().collect()))
+        if not crowded:
             return bounds
+        keys = self._read_ranges(current, crowded).select(*self.key).union(added.select(*self.key))
         lead, lot = F.col(self.key[0]), F.xxhash64(*self.key)
-        cuts = quantile_bounds(merged, lead, self._range(bounds), lot, range_rows)
+        cuts = quantile_bounds(keys.distinct(), lead, self._range(bounds), lot, range_rows)
         return sorted({*bounds, *cuts})
 
     def _range(self, bounds: Sequence) -> Column:

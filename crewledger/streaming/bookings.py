@@ -12,6 +12,7 @@ from crewledger.plans.staff import ORG_COLUMNS, leaders
 from crewledger.rules import STAFF_RULES, StaffRules
 from crewledger.sources.filesystem import child
 from crewledger.sources.keyed import KeyedTable
+from crewledger.sources.workspace import materialize
 from crewledger.streaming.runner import catch_up, for_each_arrival
 
 _PERSON_MONTH = ["user_id", "month"]
@@ -33,8 +34,9 @@ def refresh_booked_hours(bookings: DataFrame, target: str) -> DataFrame:
 def refresh_corrected_hours(bookings: DataFrame, target: str) -> DataFrame:
     """Keep person-month totals in which only the latest version of each booking counts.
 
-    The latest versions are stored beside the totals. For the bookings of an arrival, the hours that
-    were stored before it are taken back from wherever they counted, and those after it are added.
+    The latest versions are stored beside the totals. The hours in the partitions that an arrival
+    replaces are taken back and those in the new ones added, which needs no join on the bookings.
+    Only totals with a net change are written, so bookings that are merely re-sent touch none.
     """
     versions = bookings.select("booking_id", "updated_at", *_COUNTED)
     path = child(target, "latest_bookings")
@@ -42,18 +44,10 @@ def refresh_corrected_hours(bookings: DataFrame, target: str) -> DataFrame:
     totals = _by_person_month(bookings, target, StructType.fromDDL(_CORRECTED_HOURS))
 
     def store(batch: DataFrame, label: str) -> None:
-        after, ids = latest.upsert(batch, "updated_at", label), batch.select("booking_id")
-        credits = _ledger_entries(latest.read(ids, after), 1)
-        entries = credits.union(_ledger_entries(latest.read(ids, latest.before(after)), -1))
-        revised = (
-            totals.read(among=entries.select(*_PERSON_MONTH))
-            .unionByName(entries)
-            .groupBy(*_PERSON_MONTH)
-            .agg(
-                F.sum("booking_count").alias("booking_count"),
-                total("booked_hours").alias("booked_hours"),
-            )
-        )
+        changes = latest.changes(latest.upsert(batch, "updated_at", label))
+        net = _summed(_ledger_entries(changes)).filter("booking_count != 0 OR booked_hours != 0")
+        net = materialize(net, "net-changes")
+        revised = _summed(totals.read(among=net.select(*_PERSON_MONTH)).unionByName(net))
         totals.apply(revised, label, keep=F.col("booking_count") > 0)
 
     for_each_arrival(versions, target, store)
@@ -97,11 +91,17 @@ def _by_person_month(bookings: DataFrame, target: str, schema: StructType) -> Ke
     return KeyedTable(bookings.sparkSession, target, _PERSON_MONTH, schema)
 
 
-def _ledger_entries(versions: DataFrame, sign: int) -> DataFrame:
-    """What each of these versions adds to its person and month, or takes back."""
-    return versions.select(
+def _ledger_entries(changes: DataFrame) -> DataFrame:
+    """What each version adds to its person and month, or by its ``sign`` takes back."""
+    return changes.select(
         "user_id",
         month_of("booking_date").alias("month"),
-        F.lit(sign).alias("booking_count"),
-        (F.col("total_hours") * sign).alias("booked_hours"),
+        F.col("sign").alias("booking_count"),
+        (F.col("total_hours") * F.col("sign").cast("tinyint")).alias("booked_hours"),
     ).dropna(subset=_PERSON_MONTH)
+
+
+def _summed(entries: DataFrame) -> DataFrame:
+    return entries.groupBy(*_PERSON_MONTH).agg(
+        F.sum("booking_count").alias("booking_count"), total("booked_hours").alias("booked_hours")
+    )

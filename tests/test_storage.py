@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 
 from crewledger.jobs import capacity, quality, storage
 from crewledger.jobs.sql import expected_sql
-from crewledger.sources import workspace
-from crewledger.sources.keyed import KeyedTable
+from crewledger.operators.headers import MissingColumnsError
+from crewledger.sources import keyed, workspace
+from crewledger.sources.conforming import UnreadableCellsError
+from crewledger.sources.keyed import KeyedTable, UnkeyedRowsError
 from crewledger.sources.tables import (
     MissingTableError,
     output_table,
@@ -88,6 +90,64 @@ def test_a_hot_leading_key_stays_in_one_range_of_its_own_size(spark, tmp_path):
     assert table.read(among=frame(spark, [(4000,)], "person long")).count() == 3001
 
 
+def test_a_scattered_batch_samples_only_the_range_that_it_overfills(spark, tmp_path, monkeypatch):
+    def versions(first: int, stop: int, step: int, saved: int):
+        return spark.range(first, stop, step).withColumn("saved", F.lit(saved))
+
+    whole = versions(0, 10_000, 100, 0)
+    table = KeyedTable(spark, str(tmp_path), ["id"], whole.schema, range_rows=10)
+    loaded = table.upsert(whole, "saved", "load")
+    assert loaded.notes["rows"] == [10] * 10
+
+    opened, find_bounds = [], keyed.quantile_bounds
+
+    def watch(keys, *settings):
+        opened.extend(path for path in keys.inputFiles() if "key_range=" in path)
+        return find_bounds(keys, *settings)
+
+    monkeypatch.setattr(keyed, "quantile_bounds", watch)
+    batch = versions(0, 8_000, 500, 1).union(versions(3_001, 3_021, 1, 1))
+    merged = table.upsert(batch, "saved", "batch")
+    assert merged.notes["rows"] == [10] * 12
+    assert [Path(path).parent.name for path in opened] == ["key_range=3"]
+
+    signed = table.changes(merged).groupBy("sign").agg(F.count("*"), F.sum("saved"))
+    assert rows_of(signed) == [(-1, 80, 0), (1, 100, 36)]
+
+
+def test_extracts_may_come_as_their_source_system_writes_them(spark, tmp_path):
+    inbox = tmp_path / "in"
+    schema = "`Booking ID` int, `Updated At` string, `Total Hours` double"
+    saved = "2025-01-05 00:00:00"
+    frame(spark, [(1, saved, 7.5), (2, saved, 8.0)], schema).write.parquet(str(inbox / "a"))
+    (inbox / "b.csv").write_text(
+        "BOOKING_ID,Booking Date,total hours,Updated At\n2.0,7/1/2025,4.25,2025-01-06 00:00:00\n"
+    )
+    merged = storage.bookings_upsert(
+        spark, str(inbox), output=str(tmp_path), date_formats=["M/d/yyyy"]
+    )
+    assert rows_of(merged, "booking_id", "booking_date", "total_hours") == [
+        (1, None, 7.5),
+        (2, date(2025, 7, 1), 4.25),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("text", "error"),
+    [
+        ("booking_id,updated_at\n,2025-01-05 00:00:00\n,2025-01-06 00:00:00\n", UnkeyedRowsError),
+        ("booking_id,updated_at\n1,\n", UnkeyedRowsError),
+        ("booking_id,total_hours\n1,8\n", MissingColumnsError),
+        ('booking_id,updated_at,total_hours\n1,2025-01-05 00:00:00,"7,5"\n', UnreadableCellsError),
+    ],
+)
+def test_an_extract_that_would_lose_rows_or_values_is_not_merged(spark, tmp_path, text, error):
+    (tmp_path / "a.csv").write_text(text)
+    with pytest.raises(error):
+        storage.bookings_upsert(spark, str(tmp_path), output=str(tmp_path / "_out"))
+    assert not (tmp_path / "_out").exists()
+
+
 def test_extracts_are_merged_once_and_a_restart_continues(spark, tmp_path, monkeypatch, reports):
     def version(booking_id: int, saved_on: int) -> dict:
         saved = f"2025-01-{saved_on:02d} 00:00:00"

@@ -12,7 +12,7 @@ from crewledger.operators.ranking import top_per_group
 from crewledger.plans import bookings, calendars, capacity, leave, staff, titles
 from crewledger.rules import DEFAULT_AS_OF
 from crewledger.sources.staffing import read_calendars
-from crewledger.sources.tables import read_table
+from crewledger.sources.tables import output_table, read_table
 from crewledger.streaming.runner import Arrivals
 from tests.building import rows_of, write_file, write_tables
 from tests.comparing import assert_same_rows
@@ -107,6 +107,19 @@ def test_a_replayed_batch_appends_no_booking_twice(spark, data, batch_results, t
     assert_same_rows(result.collect(), expected.collect())
 
 
+def test_a_correction_moves_its_hours_and_a_mere_repeat_rewrites_no_total(spark, tmp_path):
+    steps = [(1, 8, [(1, 1, 8)]), (1, 8, [(1, 1, 8)]), (2, None, [(2, 1, 0)]), (None, 5, [])]
+    folder, partitions = str(tmp_path), []
+    for day, (user_id, hours, expected) in enumerate(steps, 1):
+        version = {"booking_id": 1, "updated_at": f"2025-07-0{day} 00:00:00", "user_id": user_id}
+        booking = version | {"booking_date": "2025-06-09", "total_hours": hours}
+        write_file(tmp_path / "incoming" / "bookings" / f"{day}.parquet", "bookings", [booking])
+        totals = streams.stream_corrected_hours(spark, folder, output=folder)
+        assert rows_of(totals, "user_id", "booking_count", "booked_hours") == expected
+        partitions.append(output_table(spark, folder, "corrected_hours").latest().parts)
+    assert partitions[0] == partitions[1] != partitions[2]
+
+
 def test_a_warning_is_withdrawn_when_hours_are_taken_back(spark, tmp_path):
     data = write_tables(
         tmp_path,
