@@ -11,7 +11,7 @@ tokens. Repeated rows each count. A very long text is worked through in blocks.
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import lru_cache, partial
 from typing import get_args
 
 import numpy as np
@@ -23,12 +23,13 @@ from crewledger.llm.arrays import offsets_of, slices_by_bytes
 from crewledger.llm.documents import texts
 from crewledger.llm.encoding import Vocabulary
 from crewledger.llm.token_pairs import Aligner, Alignment, LinkKind
-from crewledger.sources.workspace import materialize
+from crewledger.sources.workspace import materialize, temporary_tables
 
 # At most so many id pairs are broadcast, at 17 bytes each.
 COMMON_PAIRS = 2**21
 
 _STEP_BYTES = 2**20
+_IDS = ("a_ids", "b_ids")
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _SCORES = ("n_best", "count_sum")
 
@@ -84,17 +85,7 @@ def count_id_pairs(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     A pair is best if no other pair of its B id has more links, so ties are all best. Links are
     summed before they leave their task, and a B id has at most one row for each A id.
     """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, aligned in _alignments(tokenizers, batches):
-            pairs = map(aligned.id_pairs, aligned.links(tokenizers.kind))
-            counted = pa.chunked_array(list(pairs), pa.int64()).value_counts()
-            yield pa.record_batch(counted.flatten(), names=["pair", "links"])
-
-    partial = texts(docs).mapInArrow(count, "pair long, links long")
-    totals = partial.groupBy(*_ids_of(F.col("pair"))).agg(F.sum("links").alias("links"))
-    most = F.max("links").over(Window.partitionBy("b_id"))
-    return totals.withColumn("is_best", F.col("links") == most)
+    return _count_pairs(texts(docs), tokenizers)
 
 
 def score_alignments(
@@ -105,9 +96,10 @@ def score_alignments(
 ) -> DataFrame:
     """Align every document, and say how usual its links are in the whole corpus.
 
-    The corpus is tokenized twice, to count the id pairs and to look them up. Fewer than
-    ``common_pairs`` pairs can each have more than that fraction of all links; those are broadcast.
-    The links of all others are joined to their counts, and none of them can be a hot key.
+    Tokenizing is most of the work, so the ids are stored, and read once to count the id pairs and
+    once to look them up. Fewer than ``common_pairs`` pairs can each have more than that fraction of
+    all links; those are broadcast. The links of all others are joined to their counts, and none of
+    them can be a hot key.
 
     Args:
         keep_of_groups: What to keep of the long column ``groups``, such as a digest.
@@ -118,11 +110,14 @@ def score_alignments(
         summed; and ``groups``, written like ``a1,a2|b1;a3|b2,b3``. Without tokens all are 0 or
         empty.
     """
-    counts = materialize(count_id_pairs(docs, tokenizers), "id_pairs")
-    least = (counts.agg(F.sum("links")).first()[0] or 0) // common_pairs + 1
-    aligned = _with_common_scores(docs, tokenizers, counts.filter(F.col("links") >= least))
-    kept = {"groups": keep_of_groups(F.col("groups")), "row": F.monotonically_increasing_id()}
-    aligned = materialize(aligned.withColumns(kept), "alignments")
+    with temporary_tables(docs.sparkSession) as keep:
+        schema = "doc_id long, a_ids binary, b_ids binary"
+        ids = materialize(texts(docs).mapInArrow(partial(_tokenized, tokenizers), schema), "ids")
+        counts = keep(_count_pairs(ids, tokenizers), "id_pairs")
+        least = (counts.agg(F.sum("links")).first()[0] or 0) // common_pairs + 1
+        aligned = _with_common_scores(ids, tokenizers, counts.filter(F.col("links") >= least))
+        kept = {"groups": keep_of_groups(F.col("groups")), "row": F.monotonically_increasing_id()}
+        aligned = keep(aligned.withColumns(kept), "alignments")
 
     rare = (
         aligned.select("row", F.explode("rare_pairs").alias("pair"))
@@ -135,13 +130,26 @@ def score_alignments(
     return aligned.join(rare, "row", "left").select("doc_id", *_SIZES, *scores, "groups")
 
 
-def _with_common_scores(docs: DataFrame, tokenizers: TokenizerPair, common: DataFrame) -> DataFrame:
+def _count_pairs(rows: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, aligned in _alignments(tokenizers, batches):
+            pairs = map(aligned.id_pairs, aligned.links(tokenizers.kind))
+            counted = pa.chunked_array(list(pairs), pa.int64()).value_counts()
+            yield pa.record_batch(counted.flatten(), names=["pair", "links"])
+
+    by_step = rows.mapInArrow(count, "pair long, links long")
+    totals = by_step.groupBy(*_ids_of(F.col("pair"))).agg(F.sum("links").alias("links"))
+    most = F.max("links").over(Window.partitionBy("b_id"))
+    return totals.withColumn("is_best", F.col("links") == most)
+
+
+def _with_common_scores(ids: DataFrame, tokenizers: TokenizerPair, common: DataFrame) -> DataFrame:
     """The documents, scored on the ``common`` pairs, with all their other links' ``rare_pairs``."""
     pair = (F.shiftleft("a_id", 32) + F.col("b_id")).alias("pair")
     table = common.select(pair, "links", "is_best").toArrow().sort_by("pair")
     # A last entry above all pairs, so that every search ends on one.
     above_all = (np.iinfo(np.int64).max, 0, False)
-    lookup = docs.sparkSession.sparkContext.broadcast(
+    lookup = ids.sparkSession.sparkContext.broadcast(
         [np.append(column.to_numpy(), last) for column, last in zip(table.columns, above_all)]
     )
 
@@ -159,7 +167,7 @@ def _with_common_scores(docs: DataFrame, tokenizers: TokenizerPair, common: Data
             )
 
     numbers = ", ".join(f"{name} long" for name in ("doc_id", *_SIZES, *_SCORES))
-    return texts(docs).mapInArrow(score, f"{numbers}, rare_pairs array<long>, groups string")
+    return ids.mapInArrow(score, f"{numbers}, rare_pairs array<long>, groups string")
 
 
 def _sum_links(
@@ -186,12 +194,26 @@ def _sum_links(
     }
 
 
-def _alignments(
+def _tokenized(
     tokenizers: TokenizerPair, batches: Iterator[pa.RecordBatch]
-) -> Iterator[tuple[pa.Array, Alignment]]:
+) -> Iterator[pa.RecordBatch]:
+    """Batches with both sides' ids in place of the ``text``, unless they have them already."""
     for batch in batches:
+        if "text" not in batch.schema.names:
+            yield batch
+            continue
         for some in slices_by_bytes(batch, "text", _STEP_BYTES):
-            yield some["doc_id"], _aligner_for(tokenizers.a, tokenizers.b).align(some["text"])
+            sides = _aligner_for(tokenizers.a, tokenizers.b).tokenize(some["text"])
+            yield pa.record_batch([some["doc_id"], *sides], names=["doc_id", *_IDS])
+
+
+def _alignments(
+    tokenizers: TokenizerPair, batches: Iterator[pa.RecordBatch]
+) -> Iterator[tuple[pa.Array, Alignment]]:
+    for batch in _tokenized(tokenizers, batches):
+        for some in slices_by_bytes(batch, _IDS[0], _STEP_BYTES // 2):
+            sides = [some[name] for name in _IDS]
+            yield some["doc_id"], _aligner_for(tokenizers.a, tokenizers.b).align_ids(sides)
 
 
 def _ids_of(pair: Column) -> tuple[Column, Column]:

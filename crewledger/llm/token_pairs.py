@@ -9,8 +9,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from crewledger.llm.arrays import binary_array, offsets_of, run_starts
-from crewledger.llm.encoding import Encoder
+from crewledger.llm.arrays import binary_array, bytes_and_offsets, offsets_of, run_starts
+from crewledger.llm.encoding import ID_TYPE, Encoder
 from crewledger.llm.merge_list import MergeList
 from crewledger.llm.piece_encoding import PieceEncoder
 from crewledger.llm.sparse import Incidence
@@ -95,10 +95,18 @@ class Aligner:
         self._encoders = (Encoder(tokenizer), pieces)
         self._spellings = [pa.array(own, pa.binary()) for own in spellings]
         numbers = range(max(map(len, spellings)))
+        self._packed_type = np.min_scalar_type(numbers[-1]).newbyteorder("<")
         self._labels = pa.array([f"{own}{mark}" for own in numbers for mark in _SEPARATORS])
 
     def align(self, texts: pa.Array) -> Alignment:
-        """A text gets no tokens if it is empty, or if either side does not spell it exactly."""
+        """``align_ids`` after ``tokenize``."""
+        return self.align_ids(self.tokenize(texts))
+
+    def tokenize(self, texts: pa.Array) -> list[pa.Array]:
+        """For A and for B: each text's ids, packed in as few bytes as the vocabularies allow.
+
+        A text gets no tokens if it is empty, or if either side does not spell it exactly.
+        """
         spaced = pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b"")
         encoded = [encoder.ids(spaced) for encoder in self._encoders]
         is_kept = pc.binary_length(texts).to_numpy() > 0
@@ -106,11 +114,20 @@ class Aligner:
             spelled = _joined(spelling.take(ids), offsets_of(counts))
             is_kept &= pc.equal(spelled, spaced).to_numpy(zero_copy_only=False)
 
+        def packed(ids: np.ndarray, counts: np.ndarray) -> pa.Array:
+            kept = ids.astype(self._packed_type)[np.repeat(is_kept, counts)]
+            return binary_array(kept, offsets_of(counts * is_kept))
+
+        return [packed(*side) for side in encoded]
+
+    def align_ids(self, tokenized: Sequence[pa.Array]) -> Alignment:
+        """Lay the two sides that ``tokenize`` gave over their bytes, and find the groups."""
         sides = []
-        for (ids, counts), spelling in zip(encoded, self._spellings):
-            ids = ids[np.repeat(is_kept, counts)]
-            sizes = pc.binary_length(spelling).to_numpy()[ids]
-            sides.append((ids, offsets_of(counts * is_kept), offsets_of(sizes, np.int32)))
+        for packed, spelling in zip(tokenized, self._spellings):
+            data, starts = bytes_and_offsets(packed)
+            ids = data.view(self._packed_type).astype(ID_TYPE)
+            sizes = pc.binary_length(spelling).take(ids).to_numpy()
+            sides.append((ids, starts // self._packed_type.itemsize, offsets_of(sizes, np.int32)))
         groups = _groups([offsets for _, _, offsets in sides])
         return Alignment(*(Side(*side, own) for side, own in zip(sides, groups)))
 

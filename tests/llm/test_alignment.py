@@ -144,6 +144,19 @@ def test_scores_equal_brute_force_however_many_pairs_are_broadcast(spark, kind,
     assert Counter(map(tuple, scored.collect())) == Counter(plain_scores(ROWS, kind))
 
 
+def test_scoring_reads_each_text_once(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    docs = corpus(spark, ROWS).select("doc_id", "text")
+    scored = score_alignments(docs.mapInArrow(counted, docs.schema), tokenizers(spark))
+    assert scored.count() == read.value == len(ROWS)
+
+
 def test_a_very_long_text_and_an_empty_corpus(spark):
     rows = [(1, prose(1, 200_000))]
     scored = score_alignments(corpus(spark, rows), tokenizers(spark))
