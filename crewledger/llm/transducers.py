@@ -4,6 +4,7 @@ import codecs
 import re
 import struct
 from collections.abc import Iterable, Sequence
+from functools import lru_cache
 from itertools import accumulate, islice, pairwise
 
 from tokenizers.pre_tokenizers import ByteLevel
@@ -20,6 +21,8 @@ _LONGEST_CONTRACTION = 3
 # These take about 100 MB.
 REMEMBERED_PIECES = 2**19
 _LONGEST_REMEMBERED = 32
+# A long run of one character, or of a few in turn, shows the same windows over and over.
+_REMEMBERED_WINDOWS = 2**10
 
 
 class _StandIns(dict):
@@ -47,6 +50,7 @@ class PieceCodec(dict):
         self.merges = merges
         self.margin = max(map(len, merges.added), default=0) + _LONGEST_CONTRACTION
         self._window = 2 * (merges.lookahead + max(map(len, merges.token_bytes)))
+        self._stable_start = lru_cache(_REMEMBERED_WINDOWS)(self._find_stable_start)
         self._stand_ins = _StandIns()
         longest_first = sorted(merges.added, key=len, reverse=True)
         self._added = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
@@ -68,15 +72,23 @@ class PieceCodec(dict):
         """Slide a window over a piece: the packed ids that are stable, and the bytes left over."""
         stable, done = [], 0
         while len(data) - done >= self._window:
-            horizon = done + self._window - self.merges.lookahead
-            for token in self.merges.merge(data[done : done + self._window]):
-                if (end := done + len(self.merges.token_bytes[token])) > horizon:
-                    break
-                stable.append(token)
-                done = end
+            ids, size = self._stable_start(data[done : done + self._window])
+            stable.append(ids)
+            done += size
         if ends_piece:
-            return _packed(stable + self.merges.merge(data[done:])), b""
-        return _packed(stable), data[done:]
+            return b"".join(stable) + _packed(self.merges.merge(data[done:])), b""
+        return b"".join(stable), data[done:]
+
+    def _find_stable_start(self, window: bytes) -> tuple[bytes, int]:
+        """The packed ids that end at least a lookahead before a window does, and their bytes."""
+        stable, size = [], 0
+        for token in self.merges.merge(window):
+            end = size + len(self.merges.token_bytes[token])
+            if end > len(window) - self.merges.lookahead:
+                break
+            stable.append(token)
+            size = end
+        return _packed(stable), size
 
     def __missing__(self, piece: str) -> bytes:
         if piece in self.merges.added:

@@ -69,6 +69,17 @@ def test_an_endless_piece_is_emitted_with_a_bounded_delay(codec, tokenizer, lett
     assert ids + unpack(encoder.feed("", final=True)) == tokenizer.encode(text).ids
 
 
+@pytest.mark.parametrize("unit", ["a", "-=", "0123456", "日本語"])
+def test_a_repeating_piece_is_merged_only_until_its_windows_recur(
+    codec, tokenizer, monkeypatch, unit
+):
+    merged, merge = [], codec.merges.merge
+    monkeypatch.setattr(codec.merges, "merge", lambda data: merged.append(data) or merge(data))
+    text = unit * (100_000 // len(unit))
+    assert streamed(codec, text, 8_000) == tokenizer.encode(text).ids
+    assert len(merged) < 20
+
+
 def test_a_chain_of_merges_needs_its_whole_length_as_lookahead():
     merges = [("e", "f"), ("d", "e"), ("c", "d"), ("b", "c"), ("a", "b")]
     assert with_merges(merges).encode("abcde").tokens == ["a", "bc", "de"]
