@@ -1,7 +1,7 @@
 """Working storage in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import partial, wraps
@@ -19,9 +19,13 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return _unused_path(_shared_root(spark), purpose)
 
 
-def materialize(rows: DataFrame, purpose: str) -> DataFrame:
-    """Store rows and read them back, which cuts their lineage and outlives any executor."""
-    return _store(_temporary_folder.get(), rows, purpose)
+def materialize(rows: DataFrame, purpose: str, options: Mapping | None = None) -> DataFrame:
+    """Store rows and read them back, which cuts their lineage and outlives any executor.
+
+    Args:
+        options: Settings for the Parquet writer.
+    """
+    return _store(_temporary_folder.get(), rows, purpose, options)
 
 
 @contextmanager
@@ -53,10 +57,12 @@ def cleans_up(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     return run
 
 
-def _store(parent: str | None, rows: DataFrame, purpose: str) -> DataFrame:
+def _store(
+    parent: str | None, rows: DataFrame, purpose: str, options: Mapping | None = None
+) -> DataFrame:
     spark = rows.sparkSession
     path = _unused_path(parent or _shared_root(spark), purpose)
-    rows.write.parquet(path)
+    rows.write.options(**(options or {})).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
