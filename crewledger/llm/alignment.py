@@ -30,6 +30,8 @@ COMMON_PAIRS = 2**21
 
 _STEP_BYTES = 2**20
 _IDS = ("a_ids", "b_ids")
+# Writers and readers hold a whole row group in memory, and a dictionary of id lists gains nothing.
+_ID_FILES = {"parquet.block.size": 4 * 2**20, "parquet.enable.dictionary": False}
 _SIZES = ("n_a", "n_b", "n_groups", "n_links")
 _SCORES = ("n_best", "count_sum")
 
@@ -112,7 +114,8 @@ def score_alignments(
     """
     with temporary_tables(docs.sparkSession) as keep:
         schema = "doc_id long, a_ids binary, b_ids binary"
-        ids = materialize(texts(docs).mapInArrow(partial(_tokenized, tokenizers), schema), "ids")
+        ids = texts(docs).mapInArrow(partial(_tokenized, tokenizers), schema)
+        ids = materialize(ids, "ids", _ID_FILES)
         counts = keep(_count_pairs(ids, tokenizers), "id_pairs")
         least = (counts.agg(F.sum("links")).first()[0] or 0) // common_pairs + 1
         aligned = _with_common_scores(ids, tokenizers, counts.filter(F.col("links") >= least))
@@ -199,11 +202,13 @@ def _tokenized(
 ) -> Iterator[pa.RecordBatch]:
     """Batches with both sides' ids in place of the ``text``, unless they have them already."""
     for batch in batches:
+        aligner = _aligner_for(tokenizers.a, tokenizers.b)
         if "text" not in batch.schema.names:
+            aligner.release_encoders()
             yield batch
             continue
         for some in slices_by_bytes(batch, "text", _STEP_BYTES):
-            sides = _aligner_for(tokenizers.a, tokenizers.b).tokenize(some["text"])
+            sides = aligner.tokenize(some["text"])
             yield pa.record_batch([some["doc_id"], *sides], names=["doc_id", *_IDS])
 
 

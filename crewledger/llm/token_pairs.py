@@ -88,11 +88,9 @@ class Aligner:
     """
 
     def __init__(self, a_definition: bytes, b_model: bytes):
-        tokenizer = Tokenizer.from_buffer(a_definition)
-        tokenizer.encode_special_tokens = True
-        pieces = PieceEncoder(b_model)
-        spellings = (MergeList(a_definition).token_bytes, pieces.token_bytes)
-        self._encoders = (Encoder(tokenizer), pieces)
+        spellings = (MergeList(a_definition).token_bytes, PieceEncoder(b_model).token_bytes)
+        self._a_definition, self._b_model = a_definition, b_model
+        self._encoders = ()
         self._spellings = [pa.array(own, pa.binary()) for own in spellings]
         numbers = range(max(map(len, spellings)))
         self._packed_type = np.min_scalar_type(numbers[-1]).newbyteorder("<")
@@ -107,6 +105,7 @@ class Aligner:
 
         A text gets no tokens if it is empty, or if either side does not spell it exactly.
         """
+        self._encoders = self._encoders or self._new_encoders()
         spaced = pc.binary_join_element_wise(b" ", texts.cast(pa.binary()), b"")
         encoded = [encoder.ids(spaced) for encoder in self._encoders]
         is_kept = pc.binary_length(texts).to_numpy() > 0
@@ -120,6 +119,17 @@ class Aligner:
 
         return [packed(*side) for side in encoded]
 
+    def release_encoders(self) -> None:
+        """Free the tokenizers and the words that they remember, until ``tokenize`` needs them."""
+        if self._encoders:
+            self._encoders = ()
+            pa.default_memory_pool().release_unused()
+
+    def _new_encoders(self) -> tuple[Encoder, PieceEncoder]:
+        tokenizer = Tokenizer.from_buffer(self._a_definition)
+        tokenizer.encode_special_tokens = True
+        return Encoder(tokenizer), PieceEncoder(self._b_model)
+
     def align_ids(self, tokenized: Sequence[pa.Array]) -> Alignment:
         """Lay the two sides that ``tokenize`` gave over their bytes, and find the groups."""
         sides = []
