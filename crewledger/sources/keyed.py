@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import replace
+from datetime import date
 from functools import reduce
 from operator import or_
 
@@ -26,11 +27,12 @@ class UnkeyedRowsError(ValueError):
 
 
 class KeyedTable:
-    """One row per non-null key, as plain Parquet partitioned by ranges of the first key column.
+    """One row per non-null key, as plain Parquet partitioned by ranges of the key.
 
     A batch is merged with the partitions that its keys fall in, and the result replaces them. One
     that has reached twice ``range_rows`` is cut at the quantiles of its keys, so what a small batch
-    costs does not grow with the table. The first key column must be an integer or text.
+    costs does not grow with the table. Ranges go by the whole key, so the rows of one dominant
+    person spread over many. Key columns must be integers, text or dates.
     """
 
     def __init__(
@@ -99,7 +101,7 @@ class KeyedTable:
             return current
         needed = [*self.key, order]
         is_unkeyed = reduce(or_, map(F.isnull, needed))
-        ranges = F.collect_set(self._range(current.notes["bounds"]))
+        ranges = F.collect_set(self._range(_bounds(current)))
         touched, unkeyed = rows.agg(ranges, F.count_if(is_unkeyed)).first()
         if unkeyed:
             raise UnkeyedRowsError(f"{label} has {unkeyed} row(s) without {' or '.join(needed)}")
@@ -126,7 +128,7 @@ class KeyedTable:
         keep: Column | None,
         notes: Callable[[], dict],
     ) -> Version:
-        seen, old_range = Observation(), self._range(current.notes["bounds"])
+        seen, old_range = Observation(), self._range(_bounds(current))
         watched = rows.withColumn(_RANGE, old_range).observe(
             seen, F.collect_set(_RANGE).alias("touched"), F.count("*").alias("rows")
         )
@@ -152,13 +154,13 @@ class KeyedTable:
 
     def _refined(
         self, current: Version, added: DataFrame, touched: Collection[int], batch_rows: int
-    ) -> list:
+    ) -> list[tuple]:
         """The bounds between the ranges, with more inside those that have grown too large.
 
         Stored keys are read only where the batch could overfill a range, and only a sample of the
         keys is shuffled.
         """
-        bounds, sizes = current.notes["bounds"], current.notes["rows"] or [0]
+        bounds, sizes = _bounds(current), current.notes["rows"] or [0]
         range_rows = max(self.range_rows, (sum(sizes) + batch_rows) // _MOST_RANGES)
 
         def overfilled(gains: dict[int, int]) -> set[int]:
@@ -170,33 +172,52 @@ class KeyedTable:
         if not crowded:
             return bounds
         keys = self._read_ranges(current, crowded).select(*self.key).union(added.select(*self.key))
-        lead, lot = F.col(self.key[0]), F.xxhash64(*self.key)
-        cuts = quantile_bounds(keys.distinct(), lead, self._range(bounds), lot, range_rows)
-        return sorted({*bounds, *cuts})
+        whole, lot = F.struct(*self.key), F.xxhash64(*self.key)
+        cuts = quantile_bounds(keys.distinct(), whole, self._range(bounds), lot, range_rows)
+        return sorted({*bounds, *map(_as_bound, cuts)})
 
-    def _range(self, bounds: Sequence) -> Column:
-        return range_number(F.col(self.key[0]), bounds, self.schema[self.key[0]].dataType)
+    def _range(self, bounds: Sequence[tuple], width: int | None = None) -> Column:
+        """A key's range, or the last one that can hold keys with its first ``width`` columns."""
+        fields = [self.schema[name] for name in self.key[:width]]
+        key = F.struct(*(F.col(own.name).cast(own.dataType).alias(own.name) for own in fields))
+        named = [dict(zip(self.key[:width], bound)) for bound in bounds]
+        return range_number(key, named, StructType(fields))
 
     def _near(self, keys: DataFrame, version: Version) -> DataFrame:
-        if not version.notes["bounds"]:
+        if not (bounds := _bounds(version)):
             return self.versions.read(version)
-        touched = keys.agg(F.collect_set(self._range(version.notes["bounds"]))).first()[0]
-        return self._read_ranges(version, set(touched))
+        # Nulls sort first, so they complete the lowest key that begins with the given columns.
+        width = len(keys.columns)
+        lowest = keys.withColumns(dict.fromkeys(self.key[width:], F.lit(None)))
+        span = F.array(self._range(bounds), self._range(bounds, width))
+        spans = lowest.agg(F.collect_set(span)).first()[0]
+        touched = {number for first, last in spans for number in range(first, last + 1)}
+        return self._read_ranges(version, touched)
 
     def _read_ranges(self, version: Version, numbers: Collection[int]) -> DataFrame:
         parts = [part for number, part in enumerate(version.parts) if number in numbers]
         return self.versions.read(replace(version, parts=parts))
 
 
+def _as_bound(key: Sequence) -> tuple:
+    """A key in values that JSON can hold and that still sort as they do in Spark."""
+    return tuple(value.isoformat() if isinstance(value, date) else value for value in key)
+
+
+def _bounds(version: Version) -> list[tuple]:
+    """Where each range but the first begins. A lone value gives only the first key column."""
+    return [tuple(own) if isinstance(own, list) else (own,) for own in version.notes["bounds"]]
+
+
 def _partitions(
-    current: Version, touched: Collection[int], staged: Version, bounds: Sequence
+    current: Version, touched: Collection[int], staged: Version, bounds: Sequence[tuple]
 ) -> tuple[list[str], dict]:
     """The untouched and the new partitions in key order, with their ``bounds`` and ``rows``.
 
     A range that has lost all its rows is left to its neighbour.
     """
     numbers = {bound: number for number, bound in enumerate([None, *bounds])}
-    earlier = zip([None, *current.notes["bounds"]], current.parts, current.notes["rows"])
+    earlier = zip([None, *_bounds(current)], current.parts, current.notes["rows"])
     live = {
         numbers[bound]: (part, rows)
         for number, (bound, part, rows) in enumerate(earlier)
@@ -206,7 +227,7 @@ def _partitions(
     live |= {number: (written[str(number)], rows) for number, rows in staged.notes.items()}
     order = sorted(live)
     layout = {
-        "bounds": [bounds[number - 1] for number in order[1:]],
+        "bounds": [list(bounds[number - 1]) for number in order[1:]],
         "rows": [live[number][1] for number in order],
     }
     return [live[number][0] for number in order], layout

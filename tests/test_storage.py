@@ -1,5 +1,6 @@
 """Stored tables: loading, versions, upserts and archives, including stopped and repeated runs."""
 
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -82,12 +83,35 @@ def test_a_one_row_batch_costs_the_same_in_a_table_ten_times_as_large(spark, tmp
         assert rows_of(table.read().groupBy("saved").count()) == [(0, size - 1), (1, 1)]
 
 
-def test_a_hot_leading_key_stays_in_one_range_of_its_own_size(spark, tmp_path):
-    rows = spark.range(9_000).selectExpr("if(id % 3 = 0, 4000, id) AS person", "id AS detail")
+@pytest.mark.parametrize("detail", ["id", "date_add(DATE '0990-01-01', int(id))"])
+def test_a_hot_leading_key_is_spread_over_ranges_of_the_usual_size(spark, tmp_path, detail):
+    def keys(first: int, stop: int):
+        person = "if(id % 3 = 0, 4000, id) AS person"
+        return spark.range(first, stop).selectExpr(person, f"{detail} AS detail")
+
+    rows = keys(0, 9_000)
     table = KeyedTable(spark, str(tmp_path), rows.columns, rows.schema, range_rows=640)
-    *others, hot = sorted(table.apply(rows, "load").notes["rows"])
-    assert max(others) < 1500 and 3000 <= hot < 4500
-    assert table.read(among=frame(spark, [(4000,)], "person long")).count() == 3001
+    assert max(table.apply(rows, "load").notes["rows"]) < 1500
+    assert table.read(among=frame(spark, [(4000,)], "person int")).count() == 3001
+    assert table.read(among=rows.select("person")).count() == 9_000
+
+    for label, batch in {"hot": keys(4_500, 4_501), "neighbour": keys(4_001, 4_002)}.items():
+        assert len(table.read(among=batch).inputFiles()) == 1
+        assert table.changes(table.apply(batch, label)).filter("sign = 1").count() < 1500
+    assert rows_of(table.read()) == rows_of(rows)
+
+
+def test_bounds_on_the_first_key_column_alone_are_read_and_refined(spark, tmp_path):
+    rows = spark.range(40).selectExpr("id div 2 AS person", "id AS detail")
+    table = KeyedTable(spark, str(tmp_path), rows.columns, rows.schema, range_rows=10)
+    loaded = table.apply(rows, "load")
+    assert loaded.notes["bounds"] == [[5, 10], [10, 20], [15, 30]]
+    table.versions.commit(replace(loaded, number=2, notes=loaded.notes | {"bounds": [5, 10, 15]}))
+
+    more = spark.range(-30, 0).selectExpr("10L AS person", "id AS detail")
+    assert table.apply(more, "more").notes["rows"] == [10] * 7
+    assert table.read(among=more.select("person")).count() == 32
+    assert rows_of(table.read()) == rows_of(rows.union(more))
 
 
 def test_a_scattered_batch_samples_only_the_range_that_it_overfills(spark, tmp_path, monkeypatch):
