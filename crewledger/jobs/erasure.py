@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from crewledger.plans.erasure import DISPUTED, ERASED, FATE, identifier_owners, with_fate
 from crewledger.session import run_concurrently, small_table
-from crewledger.sources.filesystem import child, list_names
+from crewledger.sources.csv_files import csv_exports
+from crewledger.sources.filesystem import child, list_names, literal
 from crewledger.sources.tables import output_folder, publish_all, read_as_stored, read_tables
 from crewledger.sources.workspace import cleans_up
 
@@ -68,13 +69,15 @@ def leaver_data_erasure(
 
 def _check_clean(spark: SparkSession, folder: str, name: str, owners: DataFrame) -> None:
     """Look through every file of the table that the output has, finished or not."""
-    found = {name, f"{name}.parquet", f"{name}.csv"} & set(list_names(spark, folder))
-    if found == {name}:
+    found = {name, f"{name}.parquet"} & set(list_names(spark, folder))
+    is_exported = name in csv_exports(spark, folder)
+    if found == {name} and not is_exported:
+        path = literal(child(folder, name))
         reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-        if not reader.text(child(folder, name)).inputFiles():
+        if not reader.text(path).inputFiles():
             return
-        judged = with_fate(reader.parquet(child(folder, name)), owners, name)
+        judged = with_fate(reader.parquet(path), owners, name)
         if judged.filter(F.col(FATE) == ERASED).isEmpty():
             return
-    if found:
+    if found or is_exported:
         raise FileExistsError(f"{folder} would keep leavers' rows of {name}; choose a new output")

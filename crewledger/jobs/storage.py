@@ -1,7 +1,7 @@
 """Jobs that load, merge and archive stored tables. Each can be stopped and run again."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,8 @@ from crewledger.operators.unions import stack
 from crewledger.rules import DEFAULT_AS_OF
 from crewledger.session import run_concurrently, small_table
 from crewledger.sources.conforming import conform_source
-from crewledger.sources.csv_files import read_csv
-from crewledger.sources.filesystem import child, exists, list_names
+from crewledger.sources.csv_files import csv_exports, is_csv, read_csv
+from crewledger.sources.filesystem import child, exists, list_names, literal
 from crewledger.sources.keyed import KeyedTable
 from crewledger.sources.schemas import BOOKING_VERSION, SCHEMAS, schema_of
 from crewledger.sources.tables import (
@@ -55,6 +55,7 @@ def source_files_load(
     *,
     output: str | None = None,
     sources: Sequence[str] = EXPORTED_SOURCES,
+    inputs: Mapping[str, str] | None = None,
     single_line: Sequence[str] = (),
     date_formats: Sequence[str] = (),
     unversioned_bookings: bool = False,
@@ -66,17 +67,21 @@ def source_files_load(
     error names the file or the columns. The output folder is a data location for the other jobs.
 
     Args:
+        inputs: A source's export, if it has another name: a file in ``data_dir``, or a whole path.
         single_line: The sources in whose cells a line break can only be a mistake.
         date_formats: Spark patterns for the dates that are not written in ISO form.
         unversioned_bookings: Load bookings without ``booking_id`` and ``updated_at``.
     """
-    if unknown := [name for name in sources if name not in SCHEMAS]:
+    if unknown := [name for name in (*sources, *(inputs or {})) if name not in SCHEMAS]:
         raise ValueError(f"no schema is declared for {', '.join(unknown)}")
     folder, formats = output_folder(spark, output), list(map(date_format, date_formats))
     required, left_out = ((), BOOKING_VERSION) if unversioned_bookings else (BOOKING_VERSION, ())
+    paths = csv_exports(spark, data_dir) | {
+        name: own if "/" in own else child(data_dir, own) for name, own in (inputs or {}).items()
+    }
 
     def load(name: str) -> tuple:
-        path = child(data_dir, f"{name}.csv")
+        path = paths.get(name, child(data_dir, f"{name}.csv"))
         if not exists(spark, path):
             log.warning("there is no export of %s at %s", name, path)
             return (name, "missing", 0, 0, 0)
@@ -109,12 +114,10 @@ def source_data_dictionary(
     Raises:
         MissingTableError: No export could be loaded.
     """
-    folder = output_folder(spark, output)
-    files = [name for name in list_names(spark, data_dir) if name.endswith(".csv")]
-    sources = [name.removesuffix(".csv") for name in files]
+    folder, sources = output_folder(spark, output), csv_exports(spark, data_dir)
 
     def load(name: str) -> DataFrame | None:
-        path = child(data_dir, f"{name}.csv")
+        path = sources[name]
         try:
             cells = read_csv(spark, path, quoted_line_breaks=name not in single_line)
             return describe_columns(publish(with_inferred_types(cells), folder, name))
@@ -154,7 +157,7 @@ def bookings_upsert(
         if name in finished:
             continue
         path = child(data_dir, name)
-        rows = read_csv(spark, path) if name.endswith(".csv") else spark.read.parquet(path)
+        rows = read_csv(spark, path) if is_csv(name) else spark.read.parquet(literal(path))
         extract = conform_source(rows, "bookings", BOOKING_VERSION, formats=formats)
         notes = table.upsert(extract, "updated_at", label=name).notes
         counts = (notes[outcome] for outcome in ("inserted", "updated", "unchanged"))

@@ -6,12 +6,15 @@ also within one file.
 
 Left to itself that reader can lose records without a word, so every file is checked before use.
 That check also shows whether any cell holds a line break. If none does, a large file is split among
-many tasks; otherwise each file is read by one.
+many tasks; otherwise each file is read by one, as a gzipped file always is.
 """
 
+import csv
 import logging
-from collections.abc import Sequence
+import re
+from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import dropwhile
 from operator import or_
 from typing import NamedTuple
 
@@ -22,6 +25,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StringType, StructField, StructType
 
 from crewledger.functions.columns import header, is_true
+from crewledger.sources.filesystem import child, list_names, literal
 
 log = logging.getLogger(__name__)
 
@@ -40,6 +44,8 @@ READ_OPTIONS = {
     "unescapedQuoteHandling": "RAISE_ERROR",
 }
 
+_SUFFIX = re.compile(r"\.(?i:csv)(\.gz|\.bz2)?\Z")
+
 _CORRUPT = "corrupt"
 _CHECKED_OPTIONS = READ_OPTIONS | {
     "mode": "PERMISSIVE",
@@ -64,6 +70,25 @@ class _Lines(NamedTuple):
     quoted_returns: int
 
 
+def is_csv(name: str) -> bool:
+    """Whether a name ends in ``.csv``, in any case, or in that and ``.gz`` or ``.bz2``."""
+    return bool(_SUFFIX.search(name))
+
+
+def csv_exports(spark: SparkSession, folder: str) -> dict[str, str]:
+    """The paths of a folder's CSV exports, by their names without the suffix.
+
+    Of several with one name, plain ``.csv`` goes first, and a warning names the others.
+    """
+    paths: dict[str, str] = {}
+    files = filter(is_csv, list_names(spark, folder))
+    for file in sorted(files, key=lambda own: not own.endswith(".csv")):
+        path = child(folder, file)
+        if (chosen := paths.setdefault(_SUFFIX.sub("", file), path)) != path:
+            log.warning("%s is passed over for %s", path, chosen)
+    return dict(sorted(paths.items()))
+
+
 def read_csv(
     spark: SparkSession, path: str, *, quoted_line_breaks: bool = True, nested_csv: bool = False
 ) -> DataFrame:
@@ -79,19 +104,19 @@ def read_csv(
         BrokenCsvError: A file is not UTF-8, its header is missing or differs from the others, a
             quote is not closed, or a record has too few or too many cells. The message names it.
     """
-    lines = spark.read.text(path, lineSep="\n")
+    lines = spark.read.text(literal(path), lineSep="\n")
     splittable, quoted_returns = _check_lines(lines, quoted_line_breaks)
     options = _CHECKED_OPTIONS | {"multiLine": not splittable}
     try:
-        headers = _headers(spark, path, options)
+        places = [f"cell{place}" for place in range(_header_width(lines, path))]
+        headers = _headers(spark, path, options, places)
         # A last cell's own CR cannot be told from that of a CRLF, so here the header decides.
         if quoted_returns and lines.head("".join(headers).count("\n") + 1)[-1][0].endswith("\r"):
             options["lineSep"] = "\r\n"
-        places = [f"cell{place}" for place in range(len(headers))]
         layout = _as_text([*places, _CORRUPT])
 
         def records(skip_header: bool) -> DataFrame:
-            parsed = spark.read.options(**options).csv(path, layout, header=skip_header)
+            parsed = spark.read.options(**options).csv(literal(path), layout, header=skip_header)
             return parsed if quoted_returns else _without_line_ends(parsed, places)
 
         _check_records(records(skip_header=False), headers, quoted_returns, nested_csv)
@@ -116,7 +141,7 @@ def read_csv_stream(reader: DataStreamReader, folder: str, names: Sequence[str])
     Files cannot be checked in advance here. But an open quote leaves its record too short, unless
     it is in the last cell, and that cell then ends in lines with the commas of whole records.
     """
-    records = reader.options(**READ_OPTIONS).csv(folder, _as_text(names))
+    records = reader.options(**READ_OPTIONS).csv(literal(folder), _as_text(names))
     last = header(names[-1])
     commas = _commas_per_line(F.rtrim(last, F.lit("\n")))
     is_open = last.contains("\n") & (F.array_distinct(commas) == F.lit([0, len(names) - 1]))
@@ -129,8 +154,26 @@ def _as_text(names: Sequence[str]) -> StructType:
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def _headers(spark: SparkSession, path: str, options: dict) -> list[str]:
-    first = spark.read.options(**options).csv(path, header=False).head()
+def _header_width(lines: DataFrame, path: str) -> int:
+    """The number of cells in the first record.
+
+    Spark could infer it, but would again take the path for a pattern and so look at other files.
+    """
+
+    def leading() -> Iterator[str]:
+        seen = 0
+        while more := lines.head(4 * seen + 4)[seen:]:
+            yield from (line.replace("\r", " ") for (line,) in more)
+            seen += len(more)
+
+    try:
+        return len(next(csv.reader(dropwhile(lambda line: not line, leading())), [""]))
+    except csv.Error as error:
+        raise BrokenCsvError(f"{path} has no usable header: {error}") from error
+
+
+def _headers(spark: SparkSession, path: str, options: dict, places: Sequence[str]) -> list[str]:
+    first = spark.read.options(**options).csv(literal(path), _as_text(places), header=False).head()
     if not first:
         raise BrokenCsvError(f"{path} has no header")
     headers = [cell or "" for cell in first]

@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType
 from crewledger.functions.columns import header
 from crewledger.session import run_concurrently, small_table
 from crewledger.sources import csv_files
-from crewledger.sources.filesystem import child, exists
+from crewledger.sources.filesystem import child, exists, literal
 
 log = logging.getLogger(__name__)
 
@@ -60,7 +60,7 @@ def export(rows: DataFrame, path: str, file_format: str = "csv") -> Export:
     dialect = _WRITE_OPTIONS[file_format]
     counted.write.options(**dialect).save(path, file_format)
     reader = rows.sparkSession.read.options(**(READ_OPTIONS[file_format] | dialect))
-    done = Export(path, written.get["rows"], reader.load(path, file_format, rows.schema))
+    done = Export(path, written.get["rows"], reader.load(literal(path), file_format, rows.schema))
     log.info("wrote %d rows to %s", done.row_count, path)
     return done
 

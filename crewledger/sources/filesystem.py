@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whichever file system a path belongs to."""
 
+import re
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -12,6 +13,11 @@ def child(folder: str, *names: str) -> str:
     return "/".join([str(folder).rstrip("/"), *names])
 
 
+def literal(path: str) -> str:
+    """The path for a Spark reader, which would take ``Leave [2025].csv`` for a pattern."""
+    return re.sub(r"[\\*?{}\[\]]", r"\\\g<0>", str(path))
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder is there."""
     system, location = resolve(spark, path)

@@ -2,13 +2,14 @@
 
 A data location is either ``catalog:<schema>`` for tables in the session's catalog, or a folder in
 which a table is ``<name>.parquet``, a table published under ``<name>``, ``<name>.csv``, or a plain
-folder ``<name>`` of Parquet files.
+folder ``<name>`` of Parquet files. A CSV export may be compressed. Names are never patterns.
 """
 
 import logging
 import os
 from collections.abc import Collection, Mapping
 from functools import partial
+from itertools import filterfalse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -17,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from crewledger.operators.headers import MissingColumnsError
 from crewledger.session import run_concurrently, small_table
 from crewledger.sources.conforming import UnreadableCellsError, conform_source, declared_columns
-from crewledger.sources.csv_files import BrokenCsvError, read_csv
+from crewledger.sources.csv_files import BrokenCsvError, csv_exports, is_csv, read_csv
 from crewledger.sources.database import Database, read_jdbc
-from crewledger.sources.filesystem import child, exists, list_names
+from crewledger.sources.filesystem import child, exists, list_names, literal
 from crewledger.sources.schemas import SCHEMAS, schema_of
 from crewledger.sources.versions import VersionedTable, commit_together
 from crewledger.sources.workspace import materialize, new_folder
@@ -33,7 +34,6 @@ READ_ERRORS = (*CONTENT_ERRORS, *_OPENING_ERRORS)
 
 _CATALOG = "catalog:"
 _DATABASE = "database:"
-_SUFFIXES = (".parquet", ".csv")
 
 
 class MissingTableError(FileNotFoundError):
@@ -63,6 +63,8 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         for spelling in (f"{name}.parquet", name, f"{name}.csv"):
             if (rows := _read_files(spark, child(data_dir, spelling))) is not None:
                 return rows
+        if path := csv_exports(spark, data_dir).get(name):
+            return read_csv(spark, path)
     raise MissingTableError(f"no table {name} in {data_dir}")
 
 
@@ -122,24 +124,26 @@ def list_tables(spark: SparkSession, data_dir: str) -> list[str]:
             listed = spark.catalog.listTables(schema)
             return sorted(table.name for table in listed if not table.isTemporary)
     elif exists(spark, data_dir):
-        entries = list_names(spark, data_dir)
-        typed = {name for name in entries if name.endswith(_SUFFIXES)}
-        folders = {name for name in entries if _is_table_folder(spark, child(data_dir, name))}
-        return sorted({name.rpartition(".")[0] for name in typed} | (folders - typed))
+        stored = {
+            name.removesuffix(".parquet")
+            for name in filterfalse(is_csv, list_names(spark, data_dir))
+            if name.endswith(".parquet") or _is_table_folder(spark, child(data_dir, name))
+        }
+        return sorted(stored | csv_exports(spark, data_dir).keys())
     raise MissingTableError(f"there is no data location {data_dir}")
 
 
 def _read_files(spark: SparkSession, path: str) -> DataFrame | None:
     if not exists(spark, path):
         return None
-    if path.endswith(".csv"):
+    if is_csv(path):
         return read_csv(spark, path)
     if path.endswith(".parquet"):
-        return spark.read.parquet(path)
+        return spark.read.parquet(literal(path))
     if not _is_table_folder(spark, path):
         return None
     table = VersionedTable(spark, path)
-    return table.read(version) if (version := table.latest()) else spark.read.parquet(path)
+    return table.read(version) if (version := table.latest()) else spark.read.parquet(literal(path))
 
 
 def _is_table_folder(spark: SparkSession, path: str) -> bool:

@@ -12,7 +12,15 @@ from pyspark.sql.types import StructType
 
 from crewledger.operators.unions import union_all
 from crewledger.session import small_table
-from crewledger.sources.filesystem import child, create_text, exists, list_names, read_text, resolve
+from crewledger.sources.filesystem import (
+    child,
+    create_text,
+    exists,
+    list_names,
+    literal,
+    read_text,
+    resolve,
+)
 
 
 @dataclass(frozen=True)
@@ -112,11 +120,12 @@ class VersionedTable:
         if not parts:
             return small_table(self.spark, [], schema)
         if not any(f"/{name}=" in part for part in parts for name in schema.names):
-            paths = (child(self.path, part) for part in parts)
+            paths = (literal(child(self.path, part)) for part in parts)
             return self.spark.read.schema(schema).parquet(*paths)
         by_write = defaultdict(list)
         for part in parts:
-            by_write[child(self.path, part.partition("/")[0])].append(child(self.path, part))
+            folder = child(self.path, part.partition("/")[0])
+            by_write[folder].append(literal(child(self.path, part)))
         stored = union_all(
             self.spark.read.schema(schema).option("basePath", folder).parquet(*paths)
             for folder, paths in by_write.items()

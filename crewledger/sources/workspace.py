@@ -9,7 +9,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crewledger.sources.filesystem import child, resolve
+from crewledger.sources.filesystem import child, literal, resolve
 
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_folder", default=None)
 
@@ -63,7 +63,7 @@ def _store(
     spark = rows.sparkSession
     path = _unused_path(parent or _shared_root(spark), purpose)
     rows.write.options(**(options or {})).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(literal(path))
 
 
 def _unused_path(parent: str, purpose: str) -> str:

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from crewledger.sources.conforming import conform_stream
 from crewledger.sources.csv_files import read_csv_stream
 from crewledger.sources.exports import READ_OPTIONS, check_format
-from crewledger.sources.filesystem import child
+from crewledger.sources.filesystem import child, literal
 from crewledger.sources.schemas import schema_of
 from crewledger.sources.workspace import temporary_tables
 
@@ -40,7 +40,7 @@ class Arrivals:
         if self.file_format == "csv":
             return conform_stream(read_csv_stream(reader, folder, schema_of(table).names), table)
         dialect = READ_OPTIONS[self.file_format]
-        return reader.load(folder, self.file_format, schema_of(table), **dialect)
+        return reader.load(literal(folder), self.file_format, schema_of(table), **dialect)
 
 
 def catch_up(writer: DataStreamWriter, target: str) -> None:
