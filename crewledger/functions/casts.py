@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
@@ -12,14 +12,20 @@ from pyspark.sql.types import (
     NumericType,
     StringType,
     TimestampNTZType,
+    TimestampType,
 )
 
+from crewledger.functions.columns import header
 from crewledger.functions.dates import ISO, DateFormat, parse_date, parse_timestamp
 from crewledger.functions.text import WHITE_SPACE
 
 # A comma counts only between thousands, so that a decimal comma is never read as one.
 _WHOLE = r"(?:\d*|[1-9]\d{0,2}(?:,\d{3})+)"
 _NUMBER = rf"\A[+-]?(?=\.?\d){_WHOLE}(?:\.(\d*?)0*)?(?:[eE]([+-]?\d{{1,3}}))?\z"
+_FINER_THAN_MICROSECONDS = r":\d\d\.\d{6}0*[1-9]"
+
+_FLOATS = (DoubleType, FloatType)
+_TIMES = (DateType, TimestampType, TimestampNTZType)
 
 
 def exact_cast(
@@ -28,18 +34,25 @@ def exact_cast(
     """A cell of type ``source`` as a ``target``, or null if it is none.
 
     Text may be padded. A date may be written in one of ``formats`` or in ISO form, with or without
-    a time, and a timestamp may be just a date.
+    a time, and is the day as written whatever zone follows. A timestamp may be just a date. A whole
+    floating-point number becomes text without a fraction, as it is a key that passed through pandas.
     """
+    if isinstance(source, _FLOATS) and isinstance(target, StringType):
+        whole = cell.try_cast("long")
+        return F.when(whole == cell, whole.cast(target)).when(~F.isnan(cell), cell.cast(target))
     if source == target or isinstance(target, StringType):
         return cell.cast(target)
     text = F.btrim(cell.cast("string"), F.lit(WHITE_SPACE))
     if isinstance(target, NumericType):
         return parse_exact_number(text, target)
-    if isinstance(source, StringType) and isinstance(target, DateType):
-        return F.coalesce(parse_date(text, [*formats, ISO]), parse_timestamp(text).cast(target))
-    if isinstance(source, StringType) and isinstance(target, TimestampNTZType):
-        return parse_timestamp(text, [*formats, ISO])
-    return cell.try_cast(target)
+    if isinstance(source, _TIMES) or not isinstance(target, (DateType, TimestampNTZType)):
+        return cell.try_cast(target)
+    if isinstance(source, _FLOATS):
+        text = exact_cast(cell, source, StringType(), formats)
+    if isinstance(target, DateType):
+        written_day = F.when(parse_timestamp(text).isNotNull(), F.left(text, F.lit(10)))
+        return F.coalesce(parse_date(text, [*formats, ISO]), written_day.try_cast(target))
+    return F.when(~text.rlike(_FINER_THAN_MICROSECONDS), parse_timestamp(text, [*formats, ISO]))
 
 
 def parse_exact_number(text: Column, target: NumericType) -> Column:
@@ -57,6 +70,20 @@ def is_filled(cell: Column, source: DataType) -> Column:
     """Whether a cell holds anything to cast: it is not null, not blank and not NaN."""
     if isinstance(source, StringType):
         return cell.isNotNull() & (F.btrim(cell, F.lit(WHITE_SPACE)) != "")
-    if isinstance(source, (DoubleType, FloatType)):
+    if isinstance(source, _FLOATS):
         return cell.isNotNull() & ~F.isnan(cell)
     return cell.isNotNull()
+
+
+def without_markers(rows: DataFrame, null_markers: Sequence[str]) -> DataFrame:
+    """Make null each text cell that is, apart from padding, a marker such as ``NULL`` or ``N/A``."""
+    if not null_markers:
+        return rows
+
+    def cleared(name: str, kind: str) -> Column:
+        if kind != "string":
+            return header(name)
+        is_marker = F.btrim(header(name), F.lit(WHITE_SPACE)).isin(*null_markers)
+        return F.when(~is_marker, header(name)).alias(name)
+
+    return rows.select(*(cleared(name, kind) for name, kind in rows.dtypes))

@@ -1,7 +1,7 @@
 """Jobs behind the capacity dashboard."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -88,6 +88,7 @@ def capacity_from_exports(
     *,
     output: str | None = None,
     inputs: Mapping[str, str] | None = None,
+    null_markers: Sequence[str] = (),
     as_of: date = DEFAULT_AS_OF,
     rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
@@ -99,13 +100,14 @@ def capacity_from_exports(
 
     Args:
         inputs: Where a source is, if not under its own name in ``data_dir``.
+        null_markers: What the source systems write for no value, such as ``NULL`` or ``N/A``.
     """
     wanted = [(own, (inputs or {}).get(own, own), used) for own, used in BOARD_COLUMNS.items()]
     sheets = [(calendar_layout(own), own, HOURS_COLUMNS) for own in rules.calendars.values()]
 
     def read(export: tuple) -> DataFrame:
         try:
-            return read_export(spark, data_dir, *export, rules)
+            return read_export(spark, data_dir, *export, rules, null_markers)
         except MissingTableError as error:
             if (source := export[0]) not in _OPTIONAL:
                 raise

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crewledger.functions.casts import without_markers
 from crewledger.functions.dates import add_months, date_format, month_of
 from crewledger.functions.numbers import total
 from crewledger.operators.inference import describe_columns, with_inferred_types
@@ -58,6 +59,7 @@ def source_files_load(
     inputs: Mapping[str, str] | None = None,
     single_line: Sequence[str] = (),
     date_formats: Sequence[str] = (),
+    null_markers: Sequence[str] = (),
     unversioned_bookings: bool = False,
 ) -> DataFrame:
     """Load each source's ``<name>.csv`` export into a typed table, and report on every source.
@@ -70,6 +72,7 @@ def source_files_load(
         inputs: A source's export, if it has another name: a file in ``data_dir``, or a whole path.
         single_line: The sources in whose cells a line break can only be a mistake.
         date_formats: Spark patterns for the dates that are not written in ISO form.
+        null_markers: What the source systems write for no value, such as ``NULL`` or ``N/A``.
         unversioned_bookings: Load bookings without ``booking_id`` and ``updated_at``.
     """
     if unknown := [name for name in (*sources, *(inputs or {})) if name not in SCHEMAS]:
@@ -87,6 +90,7 @@ def source_files_load(
             return (name, "missing", 0, 0, 0)
         try:
             cells = read_csv(spark, path, quoted_line_breaks=name not in single_line)
+            cells = without_markers(cells, null_markers)
             typed = conform_source(cells, name, required, formats=formats)
             stored = publish(typed.drop(*left_out), folder, name)
         except READ_ERRORS as error:
@@ -103,6 +107,7 @@ def source_data_dictionary(
     *,
     output: str | None = None,
     single_line: Sequence[str] = (),
+    null_markers: Sequence[str] = (),
 ) -> DataFrame:
     """Load every CSV export of a folder with the types found in its cells, and describe them.
 
@@ -110,6 +115,7 @@ def source_data_dictionary(
 
     Args:
         single_line: The sources in whose cells a line break can only be a mistake.
+        null_markers: What the source systems write for no value, such as ``NULL`` or ``N/A``.
 
     Raises:
         MissingTableError: No export could be loaded.
@@ -120,6 +126,7 @@ def source_data_dictionary(
         path = sources[name]
         try:
             cells = read_csv(spark, path, quoted_line_breaks=name not in single_line)
+            cells = without_markers(cells, null_markers)
             return describe_columns(publish(with_inferred_types(cells), folder, name))
         except READ_ERRORS as error:
             log.error("could not load %s: %s", path, error)
@@ -138,6 +145,7 @@ def bookings_upsert(
     *,
     output: str | None = None,
     date_formats: Sequence[str] = (),
+    null_markers: Sequence[str] = (),
 ) -> DataFrame:
     """Merge booking extracts into ``bookings_latest``, which has each booking's newest version.
 
@@ -148,6 +156,7 @@ def bookings_upsert(
 
     Args:
         date_formats: Spark patterns for the dates that are not written in ISO form.
+        null_markers: What the source systems write for no value, such as ``NULL`` or ``N/A``.
     """
     schema, formats = schema_of("bookings"), list(map(date_format, date_formats))
     target = child(output_folder(spark, output), "bookings_latest")
@@ -158,6 +167,7 @@ def bookings_upsert(
             continue
         path = child(data_dir, name)
         rows = read_csv(spark, path) if is_csv(name) else spark.read.parquet(literal(path))
+        rows = without_markers(rows, null_markers)
         extract = conform_source(rows, "bookings", BOOKING_VERSION, formats=formats)
         notes = table.upsert(extract, "updated_at", label=name).notes
         counts = (notes[outcome] for outcome in ("inserted", "updated", "unchanged"))

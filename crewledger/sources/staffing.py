@@ -5,6 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crewledger.functions.casts import without_markers
 from crewledger.functions.dates import ISO, DateFormat, date_format
 from crewledger.operators.headers import coerce_dates
 from crewledger.rules import STAFF_RULES, StaffRules
@@ -62,10 +63,11 @@ def read_export(
     binding: str,
     columns: Sequence[str],
     rules: StaffRules,
+    null_markers: Sequence[str] = (),
 ) -> DataFrame:
     """``stage_export`` the columns of a source, and report its records and unreadable dates."""
     name = source if binding == source else f"{source} ({binding})"
-    cells = open_bound(spark, data_dir, binding)
+    cells = without_markers(open_bound(spark, data_dir, binding), null_markers)
     rows, found = stage_export(cells, source, columns, date_formats(rules), name)
     log.info("%s: %d records read", name, found.records)
     for column, count in found.unreadable_dates.items():

@@ -129,11 +129,14 @@ CASTS = {
     "date": {
         **dict.fromkeys(["2025-07-01", "7/1/2025", "07/01/2025"], date(2025, 7, 1)),
         "2025-07-01 00:00:00": date(2025, 7, 1),
+        **dict.fromkeys(["2025-07-01T00:00:00+04:00", "2025-07-01T23:30-05:00"], date(2025, 7, 1)),
         **dict.fromkeys(["2115", "2025-07", "2/30/2025", "2025-07-01 soon", "TBD"]),
     },
     "timestamp_ntz": {
         **dict.fromkeys(["2025-07-01T02:00+02:00", "2025-07-01", "7/1/2025"], datetime(2025, 7, 1)),
         "2025-07-01 25:00:00": None,
+        "2025-07-01 00:00:00.123456000": datetime(2025, 7, 1, microsecond=123456),
+        "2025-07-01 00:00:00.1234567": None,
     },
 }
 
@@ -155,6 +158,34 @@ def test_typed_columns_are_checked_too_and_nan_is_a_gap(spark):
     assert refusal.value.counts == {"user_id": 2}
 
 
+def test_columns_that_pandas_made_floating_point_get_their_types_back(spark):
+    gap, schema = float("nan"), "id double, employee_number double, hire_date double"
+    rows = frame(spark, [(1.0, 12345678.0, 20250701.0), (2.0, gap, gap), (3.0, 1.5, None)], schema)
+    used = {"only": rows.columns, "formats": [date_format("yyyyMMdd")]}
+    assert rows_of(conform_source(rows, "staff_users", **used)) == [
+        (1, "12345678", date(2025, 7, 1)),
+        (2, None, None),
+        (3, "1.5", None),
+    ]
+    with pytest.raises(UnreadableCellsError, match="1 in hire_date"):
+        conform_source(rows, "staff_users", only=rows.columns)
+
+
+def test_markers_for_no_value_are_null_only_if_the_caller_names_them(spark, tmp_path):
+    text = "Full Name,Used,_BATCH_ID_\nNull,N/A,1\nNULL,2, NULL\nN/A Smith,3,3\n"
+    markers = {"null_markers": ["NULL", "N/A"]}
+    assert load(spark, tmp_path, "leave_records", text) == "failed"
+    assert load(spark, tmp_path, "leave_records", text, **markers) == "loaded"
+    stored = read_table(spark, str(tmp_path / "out"), "leave_records")
+    assert rows_of(stored, "row_id", "full_name", "used", "batch_id") == [
+        (1, "Null", None, 1),
+        (2, None, 2, None),
+        (3, "N/A Smith", 3, 3),
+    ]
+    columns = storage.source_data_dictionary(spark, str(tmp_path), **markers)
+    assert rows_of(columns, "kind", "null_count") == [("text", 1), ("integer", 1), ("integer", 1)]
+
+
 def test_date_patterns_are_tried_in_order_and_checked(spark):
     formats = list(map(date_format, ["d/M/yyyy", "M/d/yyyy", "MMM d, yyyy 'at' h:mm a"]))
     texts = [("1/7/2025",), ("7/13/2025",), ("Jul 1, 2025 at 9:05 PM",), ("1/7/25",)]
