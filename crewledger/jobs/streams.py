@@ -12,17 +12,24 @@ from crewledger.operators.months import months_forward
 from crewledger.plans.calendars import working_hours
 from crewledger.rules import DEFAULT_AS_OF, PAY_RULES, STAFF_RULES, PayRules, StaffRules
 from crewledger.sources.filesystem import child
+from crewledger.sources.schemas import BOOKING_VERSION, schema_of
 from crewledger.sources.staffing import read_calendars, with_leave_dates
 from crewledger.sources.tables import read_table, read_tables
 from crewledger.streaming import bookings, people
 from crewledger.streaming.runner import Arrivals
 
+# The columns without which arriving files would give wrong results.
+_BOOKED = ("user_id", "booking_date", "total_hours")
+_VERSIONED = (*BOOKING_VERSION, *_BOOKED)
+_TITLE_CHANGE = ("row_id", "employee_number", "title", "title_change_date")
+_LEAVE = ("full_name", "start_date", "departure_date", "used", "scheduled")
+
 
 def stream_booked_hours(
     spark: SparkSession, data_dir: str, *, output: str, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
     """Keep the booked hours per person and month up to date as booking files arrive."""
-    rows = arrivals.read(spark, data_dir, "bookings")
+    rows = arrivals.read(spark, data_dir, "bookings", _BOOKED)
     return bookings.refresh_booked_hours(rows, child(output, "booked_hours"))
 
 
@@ -30,7 +37,7 @@ def stream_corrected_hours(
     spark: SparkSession, data_dir: str, *, output: str, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
     """Keep person-month hours right as bookings are re-sent, taking back their older versions."""
-    rows = arrivals.read(spark, data_dir, "bookings")
+    rows = arrivals.read(spark, data_dir, "bookings", _VERSIONED)
     return bookings.refresh_corrected_hours(rows, child(output, "corrected_hours"))
 
 
@@ -43,7 +50,7 @@ def stream_over_allocation(
     rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Raise and clear over-allocation warnings for leaders as bookings arrive."""
-    rows = arrivals.read(spark, data_dir, "bookings")
+    rows = arrivals.read(spark, data_dir, "bookings", _BOOKED)
     users = read_table(spark, data_dir, "staff_users")
     hours = working_hours(read_calendars(spark, data_dir, rules))
     target = child(output, "over_allocation")
@@ -59,7 +66,7 @@ def stream_enriched_bookings(
     rules: StaffRules = STAFF_RULES,
 ) -> DataFrame:
     """Append the leaders' arriving bookings to a table, with role and current org units."""
-    rows = arrivals.read(spark, data_dir, "bookings")
+    rows = arrivals.read(spark, data_dir, "bookings", (*_VERSIONED, "client"))
     users, snapshot = read_tables(spark, data_dir, "staff_users", "org_snapshot")
     target = child(output, "enriched_bookings.parquet")
     return bookings.refresh_enriched_bookings(rows, users, snapshot, target, rules)
@@ -69,7 +76,7 @@ def stream_org_snapshot(
     spark: SparkSession, data_dir: str, *, output: str, arrivals: Arrivals = Arrivals()
 ) -> DataFrame:
     """Keep the current org units of each email as snapshot rows arrive."""
-    rows = arrivals.read(spark, data_dir, "org_snapshot")
+    rows = arrivals.read(spark, data_dir, "org_snapshot", schema_of("org_snapshot").names)
     return people.refresh_org_units(rows, child(output, "current_org_units"))
 
 
@@ -82,7 +89,7 @@ def stream_title_override(
     rules: PayRules = PAY_RULES,
 ) -> DataFrame:
     """Keep the salary rows' titles current as title changes arrive, backdated ones included."""
-    rows = arrivals.read(spark, data_dir, "title_history")
+    rows = arrivals.read(spark, data_dir, "title_history", _TITLE_CHANGE)
     comp = read_table(spark, data_dir, "comp_history")
     return people.refresh_titles(comp, rows, child(output, "resolved_titles"), rules)
 
@@ -100,6 +107,6 @@ def stream_leave_totals(
 
     Each planning window has its own table, ``leave_totals_<YYYYMM>``, built on its first run.
     """
-    rows = with_leave_dates(arrivals.read(spark, data_dir, "leave_records"), rules)
+    rows = with_leave_dates(arrivals.read(spark, data_dir, "leave_records", _LEAVE), rules)
     target = child(output, f"leave_totals_{as_of:%Y%m}")
     return people.refresh_leave_totals(rows, months_forward(as_of), target)

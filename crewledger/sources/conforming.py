@@ -128,12 +128,25 @@ def stage_export(
     return stored, Row(records=records, unreadable_dates=dates)
 
 
-def conform_stream(cells: DataFrame, table: str) -> DataFrame:
-    """A stream of a source's columns as text, typed. A cell that does not fit exactly stops it."""
+def conform_stream(
+    cells: DataFrame, table: str, required: Collection[str], formats: Sequence[DateFormat]
+) -> DataFrame:
+    """A stream of a source's columns as text, typed. A cell that does not fit exactly stops it.
+
+    Columns are found as by ``conform_source``, and one that is not there reads as null.
+
+    Raises:
+        MissingColumnsError: A ``required`` column is missing.
+    """
+    found = _find_columns(cells, table, schema_of(table).names)
+    if lacking := [name for name in required if name not in found]:
+        raise MissingColumnsError(lacking, table)
 
     def typed(name: str, target: DataType) -> Column:
-        cell, kind = header(name), target.simpleString()
-        value = exact_cast(cell, StringType(), target, ())
+        if name not in found:
+            return F.lit(None).cast(target).alias(name)
+        cell, kind = header(found[name]), target.simpleString()
+        value = exact_cast(cell, StringType(), target, formats)
         refusal = F.raise_error(f"{table} has a cell in {name} that is not exactly a {kind}")
         return F.coalesce(value, F.when(is_filled(cell, StringType()), refusal)).alias(name)
 

@@ -113,7 +113,7 @@ def read_csv(
         # A last cell's own CR cannot be told from that of a CRLF, so here the header decides.
         if quoted_returns and lines.head("".join(headers).count("\n") + 1)[-1][0].endswith("\r"):
             options["lineSep"] = "\r\n"
-        layout = _as_text([*places, _CORRUPT])
+        layout = text_schema([*places, _CORRUPT])
 
         def records(skip_header: bool) -> DataFrame:
             parsed = spark.read.options(**options).csv(literal(path), layout, header=skip_header)
@@ -141,16 +141,18 @@ def read_csv_stream(reader: DataStreamReader, folder: str, names: Sequence[str])
     Files cannot be checked in advance here. But an open quote leaves its record too short, unless
     it is in the last cell, and that cell then ends in lines with the commas of whole records.
     """
-    records = reader.options(**READ_OPTIONS).csv(literal(folder), _as_text(names))
+    records = reader.options(**READ_OPTIONS).csv(literal(folder), text_schema(names))
     last = header(names[-1])
     commas = _commas_per_line(F.rtrim(last, F.lit("\n")))
     is_open = last.contains("\n") & (F.array_distinct(commas) == F.lit([0, len(names) - 1]))
     is_broken = is_open | last.endswith("\r")
     problem = F.concat("_metadata.file_path", F.lit(" has an open quote or mixed line ends"))
-    return records.filter(F.assert_true(~is_true(is_broken), problem).isNull()).select(*names)
+    intact = records.filter(F.assert_true(~is_true(is_broken), problem).isNull())
+    return intact.select(*map(header, names))
 
 
-def _as_text(names: Sequence[str]) -> StructType:
+def text_schema(names: Sequence[str]) -> StructType:
+    """A schema in which all these columns are text."""
     return StructType([StructField(name, StringType()) for name in names])
 
 
@@ -173,7 +175,7 @@ def _header_width(lines: DataFrame, path: str) -> int:
 
 
 def _headers(spark: SparkSession, path: str, options: dict, places: Sequence[str]) -> list[str]:
-    first = spark.read.options(**options).csv(literal(path), _as_text(places), header=False).head()
+    first = spark.read.options(**options).csv(literal(path), text_schema(places), header=False).head()
     if not first:
         raise BrokenCsvError(f"{path} has no header")
     headers = [cell or "" for cell in first]

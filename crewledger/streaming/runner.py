@@ -1,13 +1,16 @@
 """Reading arriving files, and running a stream until it has caught up."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from crewledger.functions.casts import without_markers
+from crewledger.functions.dates import date_format
+from crewledger.rules import RulesError
 from crewledger.sources.conforming import conform_stream
-from crewledger.sources.csv_files import read_csv_stream
+from crewledger.sources.csv_files import read_csv_stream, text_schema
 from crewledger.sources.exports import READ_OPTIONS, check_format
 from crewledger.sources.filesystem import child, literal
 from crewledger.sources.schemas import schema_of
@@ -21,15 +24,34 @@ class Arrivals:
     Attributes:
         arrivals_dir: The folder that they arrive under; by default ``<data_dir>/incoming/<table>``.
         files_per_batch: The most files to take in one step; by default all that are waiting.
-        file_format: ``parquet``, ``json``, or ``csv`` with the declared headers in their order.
+        file_format: ``parquet`` in the declared schema, or ``csv`` or ``json``, which are typed
+            without loss. The other attributes are for those two.
+        headers: The source system's own headers, for CSV all of them in their order. By default
+            they are the declared ones.
+        arrival_date_formats: Spark patterns for the dates that are not written in ISO form.
+        null_markers: What the source system writes for no value, such as ``NULL`` or ``N/A``.
     """
 
     arrivals_dir: str | None = None
     files_per_batch: int | None = None
     file_format: str = "parquet"
+    headers: Sequence[str] = ()
+    arrival_date_formats: Sequence[str] = ()
+    null_markers: Sequence[str] = ()
 
-    def read(self, spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-        """A stream of the arriving files, in the table's declared schema."""
+    def __post_init__(self):
+        spellings = (self.headers, self.arrival_date_formats, self.null_markers)
+        if self.file_format == "parquet" and any(spellings):
+            raise RulesError("headers, date formats and null markers are for CSV and JSON arrivals")
+
+    def read(
+        self, spark: SparkSession, data_dir: str, table: str, used: Collection[str] = ()
+    ) -> DataFrame:
+        """A stream of the arriving files, in the table's declared schema.
+
+        Raises:
+            MissingColumnsError: None of the ``headers`` stands for one of the ``used`` columns.
+        """
         check_format(self.file_format)
         # A copied file may keep an old modification time, which by default would get it ignored.
         options = {"recursiveFileLookup": True, "maxFileAge": "36500d"}
@@ -37,10 +59,15 @@ class Arrivals:
             options["maxFilesPerTrigger"] = self.files_per_batch
         reader = spark.readStream.options(**options)
         folder = self.arrivals_dir or child(data_dir, "incoming", table)
+        if self.file_format == "parquet":
+            return reader.schema(schema_of(table)).parquet(literal(folder))
+        names = self.headers or schema_of(table).names
         if self.file_format == "csv":
-            return conform_stream(read_csv_stream(reader, folder, schema_of(table).names), table)
-        dialect = READ_OPTIONS[self.file_format]
-        return reader.load(literal(folder), self.file_format, schema_of(table), **dialect)
+            cells = read_csv_stream(reader, folder, names)
+        else:
+            cells = reader.json(literal(folder), text_schema(names), **READ_OPTIONS["json"])
+        formats = list(map(date_format, self.arrival_date_formats))
+        return conform_stream(without_markers(cells, self.null_markers), table, used, formats)
 
 
 def catch_up(writer: DataStreamWriter, target: str) -> None:

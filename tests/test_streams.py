@@ -1,16 +1,18 @@
 """Each stream ends with the batch result, although it is stopped mid-write and restarted."""
 
 import random
+from datetime import date
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from crewledger.jobs import streams
+from crewledger.operators.headers import MissingColumnsError
 from crewledger.operators.months import months_forward
 from crewledger.operators.ranking import top_per_group
 from crewledger.plans import bookings, calendars, capacity, leave, staff, titles
-from crewledger.rules import DEFAULT_AS_OF
+from crewledger.rules import DEFAULT_AS_OF, RulesError
 from crewledger.sources.staffing import read_calendars
 from crewledger.sources.tables import output_table, read_table
 from crewledger.streaming.runner import Arrivals
@@ -142,3 +144,35 @@ def test_arrivals_may_be_csv_and_may_be_delivered_twice(spark, tmp_path):
     folder, arrivals = str(tmp_path), Arrivals(files_per_batch=1, file_format="csv")
     units = streams.stream_org_snapshot(spark, folder, output=folder, arrivals=arrivals)
     assert rows_of(units) == [("x@y", 7, None, "New", None)]
+
+
+def test_arrivals_may_come_as_their_source_system_writes_them(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path)
+    inbox.mkdir()
+    headers = ["Total Hours", "No. of Rooms", "User ID", "Booking Date"]
+    records = ['7.5,Room 5",1.0,7/9/2025', "N/A,,1,2025-07-31", "3,,1,8/1/2025", "9,,NULL,8/1/2025"]
+    (inbox / "a.csv").write_text("\n".join([",".join(headers), *records]))
+    spellings = {"arrival_date_formats": ["M/d/yyyy"], "null_markers": ["N/A", "NULL"]}
+    arrivals = Arrivals(str(inbox), file_format="csv", headers=headers, **spellings)
+    totals = streams.stream_booked_hours(spark, folder, output=folder, arrivals=arrivals)
+    assert rows_of(totals) == [(1, date(2025, 7, 1), 2, 7.5), (1, date(2025, 8, 1), 1, 3)]
+
+    with pytest.raises(MissingColumnsError, match="booking_id, updated_at"):
+        streams.stream_corrected_hours(spark, folder, output=folder, arrivals=arrivals)
+    with pytest.raises(RulesError, match="for CSV and JSON"):
+        Arrivals(headers=headers)
+
+
+def test_arriving_json_is_never_rounded(spark, tmp_path):
+    inbox, folder = tmp_path / "inbox", str(tmp_path)
+    inbox.mkdir()
+
+    def deliver(hours: str):
+        record = f'{{"user_id": 1.0, "booking_date": "2025-07-09", "total_hours": {hours}}}'
+        (inbox / f"{hours}.json").write_text(record)
+        arrivals = Arrivals(str(inbox), file_format="json")
+        return streams.stream_booked_hours(spark, folder, output=folder, arrivals=arrivals)
+
+    assert rows_of(deliver("7.25"), "user_id", "booked_hours") == [(1, 7.25)]
+    with pytest.raises(StreamingQueryException, match="a cell in total_hours"):
+        deliver("7.125")
