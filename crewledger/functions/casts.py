@@ -35,7 +35,7 @@ def exact_cast(
 
     Text may be padded. A date may be written in one of ``formats`` or in ISO form, with or without
     a time, and is the day as written whatever zone follows. A timestamp may be just a date. A whole
-    floating-point number becomes text without a fraction, as it is a key that passed through pandas.
+    floating-point number becomes text without a fraction, as keys do not have one.
     """
     if isinstance(source, _FLOATS) and isinstance(target, StringType):
         whole = cell.try_cast("long")
@@ -76,7 +76,7 @@ def is_filled(cell: Column, source: DataType) -> Column:
 
 
 def without_markers(rows: DataFrame, null_markers: Sequence[str]) -> DataFrame:
-    """Make null each text cell that is, apart from padding, a marker such as ``NULL`` or ``N/A``."""
+    """Make null each text cell that, apart from padding, is a marker like ``NULL`` or ``N/A``."""
     if not null_markers:
         return rows
 

@@ -175,7 +175,8 @@ def _header_width(lines: DataFrame, path: str) -> int:
 
 
 def _headers(spark: SparkSession, path: str, options: dict, places: Sequence[str]) -> list[str]:
-    first = spark.read.options(**options).csv(literal(path), text_schema(places), header=False).head()
+    reader = spark.read.options(**options)
+    first = reader.csv(literal(path), text_schema(places), header=False).head()
     if not first:
         raise BrokenCsvError(f"{path} has no header")
     headers = [cell or "" for cell in first]
