@@ -3,6 +3,7 @@
 import json
 from collections import defaultdict
 from collections.abc import Sequence
+from heapq import heapify, heappop, heappush
 from itertools import pairwise
 
 # Vocabulary files write these bytes as the Latin-1 character of the same number, and all others,
@@ -16,6 +17,9 @@ _BYTE_OF = {chr(byte): byte for byte in _VISIBLE} | {
 _MODEL_OPTIONS = ("dropout", "continuing_subword_prefix", "end_of_word_suffix", "ignore_merges")
 _ADDED_TOKEN_OPTIONS = ("single_word", "lstrip", "rstrip")
 
+# Up to so many bytes, scanning for the earliest merge is faster than keeping a heap.
+_LONGEST_SCANNED = 48
+
 
 def sufficient_lookahead(merges: Sequence[Sequence[str]]) -> int:
     """A token that ends this many symbols before the end of a text outlasts any continuation.
@@ -62,9 +66,12 @@ class MergeList:
         self._products = [ids[left + right] for left, right in merges]
 
     def merge(self, data: bytes) -> list[int]:
-        """The ids of a short stretch: the earliest merge that applies is done first, leftmost."""
-        rank_of, never = self._ranks.get, len(self._products)
+        """The ids of a stretch: the earliest merge that applies is done first, leftmost."""
         ids = [self._byte_ids[byte] for byte in data]
+        return self._merge_by_heap(ids) if len(ids) > _LONGEST_SCANNED else self._merge_by_scan(ids)
+
+    def _merge_by_scan(self, ids: list[int]) -> list[int]:
+        rank_of, never = self._ranks.get, len(self._products)
         ranks = [rank_of(pair, never) for pair in pairwise(ids)]
         while ranks and (earliest := min(ranks)) < never:
             place = ranks.index(earliest)
@@ -76,6 +83,26 @@ class MergeList:
                 ranks[place] = rank_of((product, ids[place + 1]), never)
         return ids
 
+    def _merge_by_heap(self, byte_ids: list[int]) -> list[int]:
+        """Merge within a ring of tokens, which one empty place closes at both ends."""
+        rank_of, ids = self._ranks.get, [*byte_ids, None]
+        before, after = list(range(-1, len(byte_ids))), [*range(1, len(ids)), 0]
+        ranks = [*map(rank_of, pairwise(ids)), None]
+        due = [(rank, place) for place, rank in enumerate(ranks) if rank is not None]
+        heapify(due)
+        while due:
+            rank, place = heappop(due)
+            if ranks[place] != rank:
+                continue
+            gone = after[place]
+            ids[place], ids[gone], ranks[gone] = self._products[rank], None, None
+            after[place], before[after[gone]] = after[gone], place
+            for left in (before[place], place):
+                ranks[left] = rank = rank_of((ids[left], ids[after[left]]))
+                if rank is not None:
+                    heappush(due, (rank, left))
+        return [token for token in ids if token is not None]
+
 
 def _bytes_of(token: str) -> bytes:
     is_byte_level = all(letter in _BYTE_OF for letter in token)

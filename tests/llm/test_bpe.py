@@ -80,6 +80,14 @@ def test_a_repeating_piece_is_merged_only_until_its_windows_recur(
     assert len(merged) < 20
 
 
+@pytest.mark.parametrize("letters", ["a", "ab", "ACGT", "etaoinshr", "01", "-=", "日本語"])
+def test_a_piece_of_any_length_merges_as_in_the_tokenizer(codec, tokenizer, letters):
+    draw = random.Random(2)
+    for size in [*range(120), 5_000]:
+        piece = "".join(draw.choices(letters, k=size))
+        assert codec.merges.merge(piece.encode()) == tokenizer.encode(piece).ids
+
+
 def test_a_chain_of_merges_needs_its_whole_length_as_lookahead():
     merges = [("e", "f"), ("d", "e"), ("c", "d"), ("b", "c"), ("a", "b")]
     assert with_merges(merges).encode("abcde").tokens == ["a", "bc", "de"]
