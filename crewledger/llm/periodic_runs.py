@@ -3,6 +3,7 @@
 Such loops are typical of spam, broken scrapers and text that a language model generated.
 """
 
+import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -20,6 +21,7 @@ from crewledger.llm.words import hash_words
 from crewledger.llm.workers import ship_package
 
 _STEP_BYTES = 2**20
+_SPACED_WORD = re.compile(rb"\s*\S*")
 _RUN = pa.struct(dict.fromkeys(["start", "length", "period"], pa.int64()))
 _RESULT = pa.schema(
     {"doc_id": pa.int64(), "n_words": pa.int64(), "runs": pa.list_(_RUN), "text": pa.string()}
@@ -47,7 +49,7 @@ class RunRule:
         return 1 + min(self.shortest(own) - (self.min_repeats - 1) * own for own in periods)
 
 
-def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
+def find_runs(docs: DataFrame, rule: RunRule = RunRule(), keep_layout: bool = False) -> DataFrame:
     """Find every periodic run of words, and collapse each to its first period.
 
     A run is a stretch with smallest period ``q`` that meets the ``rule`` and that no neighbouring
@@ -58,17 +60,21 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
     A null or empty text has no words and no runs, and repeated rows each get their result. A text
     of any length is searched whole, in memory proportional to that one text.
 
+    Args:
+        keep_layout: Cut each dropped word, with the white space before it, out of the text as it
+            is. Lines and indentation then survive, and a text without runs comes back unchanged.
+
     Returns:
         Per row: ``doc_id``, ``n_words``, the ``runs`` (``start`` from 0, ``length`` and ``period``
-        in words, ordered by start and then period) and the ``text`` of the kept words, joined by
-        single spaces.
+        in words, ordered by start and then period) and the ``text`` of the kept words, by default
+        joined by single spaces.
     """
     ship_package(docs.sparkSession)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for some in slices_by_bytes(batch, "text", _STEP_BYTES):
-                yield _search(some, rule)
+                yield _search(some, rule, keep_layout)
 
     return texts(docs).mapInArrow(search, from_arrow_schema(_RESULT))
 
@@ -83,7 +89,7 @@ def most_repeated(runs: ColumnOrName = "runs") -> Column:
     return F.aggregate(runs, F.get(runs, 0), better)
 
 
-def _search(docs: pa.RecordBatch, rule: RunRule) -> pa.RecordBatch:
+def _search(docs: pa.RecordBatch, rule: RunRule, keep_layout: bool) -> pa.RecordBatch:
     sizes, all_runs, kept_texts = [], [], []
     for text, stretches in zip(docs["text"].cast(pa.binary()), _recurring(docs["text"], rule)):
         words = text.as_py().split()
@@ -95,7 +101,10 @@ def _search(docs: pa.RecordBatch, rule: RunRule) -> pa.RecordBatch:
         ]
         sizes.append(len(words))
         all_runs.append(sorted(runs, key=lambda run: (run[0], run[2])))
-        kept_texts.append(b" ".join(_collapse(words, runs)))
+        if keep_layout:
+            kept_texts.append(_cut_out(text.as_py(), runs))
+        else:
+            kept_texts.append(b" ".join(_collapse(words, runs)))
     kept = pa.array(kept_texts, pa.binary()).view(pa.string())
     return pa.record_batch([docs["doc_id"], sizes, all_runs, kept], schema=_RESULT)
 
@@ -126,6 +135,10 @@ def _recurring(own_texts: pa.Array, rule: RunRule) -> list[list[tuple[int, int]]
     return stretches
 
 
+def _cut_out(text: bytes, runs: Sequence[tuple[int, int, int]]) -> bytes:
+    return b"".join(_collapse(_SPACED_WORD.findall(text), runs)) if runs else text
+
+
 def _collapse(words: list[bytes], runs: Sequence[tuple[int, int, int]]) -> list[bytes]:
     kept, done = [], 0
     for first, stop in sorted((start + period, start + length) for start, length, period in runs):

@@ -104,3 +104,21 @@ def test_an_empty_corpus_has_no_runs_and_one_period_is_no_run(spark):
     assert run_report(corpus(spark, [])).collect() == []
     with pytest.raises(ValueError, match="two periods"):
         RunRule(min_repeats=1)
+
+
+def test_runs_can_be_cut_out_of_a_text_that_keeps_its_layout(spark):
+    cleaned = {
+        " Title\n\n\tbuy now buy  now buy now\nbuy now\n\nEnd\n": " Title\n\n\tbuy now\n\nEnd\n",
+        "def f():\r\n    return 1\r\n": "def f():\r\n    return 1\r\n",
+        "é\u00a0x " * 9: "é\u00a0x ",
+        " \n": " \n",
+        None: "",
+    }
+    found = find_runs(corpus(spark, list(enumerate(cleaned))), keep_layout=True)
+    assert [row.text for row in found.orderBy("doc_id").collect()] == list(cleaned.values())
+
+    docs = corpus(spark, odd_rows())
+    laid_out, joined = (find_runs(docs, keep_layout=own).collect() for own in (True, False))
+    assert sorted(row.text.encode().split() for row in laid_out) == sorted(
+        row.text.encode().split() for row in joined
+    )
