@@ -46,6 +46,8 @@ def texts(docs: DataFrame, *others: ColumnOrName) -> DataFrame:
 
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Deal out rows whose files are too small to give every core a task of its own."""
+    if rows.isStreaming:
+        return rows
     cores = rows.sparkSession.sparkContext.defaultParallelism
     too_small = reads_less_than(rows, cores * _LEAST_FILE_BYTES_PER_CORE)
     return rows.repartition(cores) if too_small else rows
