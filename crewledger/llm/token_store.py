@@ -34,6 +34,7 @@ from crewledger.llm.encoding import BATCH_BYTES, ID_TYPE, Vocabulary, encoder_fo
 from crewledger.llm.grammar import Grammar, compress
 from crewledger.llm.workers import ship_package
 from crewledger.operators.running import long_array, range_starts
+from crewledger.sources.filesystem import literal
 
 SHARD_TOKENS = 2**19
 
@@ -69,14 +70,15 @@ class TokenStore:
 
         One shuffle cuts the corpus into ranges of ids, and each task streams its range through the
         tokenizer and the compressor. Null ids come first, and rows that share an id are all stored,
-        ordered by a hash of their text. A null or empty text is just the end id, and a text longer
-        than ``shard_tokens`` makes its shard longer.
+        ordered by a hash of their text. Rows that are equal in both go by the task that read them,
+        so a row that is repeated many times spreads over many ranges. A null or empty text is just
+        the end id, and a text longer than ``shard_tokens`` makes its shard longer.
         """
         vocabulary = Vocabulary.load(self.spark, tokenizer_path)
         ordered = (
             texts(docs)
-            .withColumn("tie", F.xxhash64("text"))
-            .repartitionByRange("doc_id", "tie")
+            .withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
+            .repartitionByRange("doc_id", "tie", "origin")
             .sortWithinPartitions("doc_id", "tie")
             .select("doc_id", "text", F.spark_partition_id().alias("part"))
         )
@@ -109,7 +111,7 @@ class TokenStore:
     def _placed(self) -> tuple[DataFrame, list[int]]:
         """The ``shards``, and the start of each part."""
         ship_package(self.spark)
-        stored = self.spark.read.schema(from_arrow_schema(_SHARD)).parquet(self.path)
+        stored = self.spark.read.schema(from_arrow_schema(_SHARD)).parquet(literal(self.path))
         starts = range_starts(stored, "part", F.col("n_tokens"))
         start = long_array(starts)[F.col("part")] + F.col("offset")
         return stored.withColumn("start", start), starts

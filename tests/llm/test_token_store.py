@@ -85,3 +85,12 @@ def test_an_empty_corpus_makes_an_empty_store_and_a_store_is_never_overwritten(s
     assert store.write(corpus(spark, []), tokenizer_file(BYTE_TOKENIZER)).documents().count() == 0
     with pytest.raises(AnalysisException, match="already exists"):
         store.write(corpus(spark, []), tokenizer_file(BYTE_TOKENIZER))
+
+
+def test_a_row_that_is_repeated_many_times_spreads_over_tasks(spark, tmp_path, configure):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = spark.range(0, 8_000, 1, 16).selectExpr("7L AS doc_id", "'the same' AS text")
+    store = TokenStore(spark, str(tmp_path / "ids [1]")).write(docs, tokenizer_file(BYTE_TOKENIZER))
+    sizes = [size for _, size in store.shards().groupBy("part").sum("n_tokens").collect()]
+    assert len(sizes) == 4 and max(sizes) < sum(sizes) / 2
+    assert sorted(row.start for row in store.documents().collect()) == list(range(0, 24_000, 3))
