@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from crewledger.jobs import storage
 from crewledger.sources import workspace
 from crewledger.sources.csv_files import BrokenCsvError, read_csv
+from crewledger.sources.exports import export
+from crewledger.sources.tables import read_table
 from tests.building import rows_of
 
 
@@ -65,3 +67,18 @@ def test_a_dictionary_counts_each_record_once_and_leaves_no_pieces(
         ("integer", 90, 89, None),
         ("text", 90, None, 270),
     ]
+
+
+def test_rows_without_an_id_are_numbered_in_order_across_pieces(spark, tmp_path, small_blocks):
+    units = [f"unit\n{number}" for number in range(120)]
+    (tmp_path / "org_snapshot.csv").write_text("Dept\n" + "".join(f'"{own}"\n' for own in units))
+    output = str(tmp_path / "out")
+    storage.source_files_load(spark, str(tmp_path), output=output, sources=["org_snapshot"])
+    stored = read_table(spark, output, "org_snapshot")
+    assert rows_of(stored, "row_id", "dept") == list(enumerate(units, start=1))
+
+
+def test_one_task_writes_a_long_export_as_several_files(spark, tmp_path):
+    done = export(spark.range(600_000, numPartitions=1), str(tmp_path / "numbers.csv"))
+    sizes = rows_of(done.rows.groupBy("_metadata.file_name").count(), "count")
+    assert sizes == [(250_000,), (250_000,), (100_000,)]
