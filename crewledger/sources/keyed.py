@@ -1,15 +1,16 @@
 """Upserts into a Parquet table that replace only the key ranges that a batch touches."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from crewledger.functions.columns import is_true
 from crewledger.operators.ranges import quantile_bounds, range_number
 from crewledger.operators.ranking import top_per_group
 from crewledger.sources.versions import Version, VersionedTable
@@ -19,7 +20,14 @@ RANGE_ROWS = 2**16
 
 # Beyond billions of rows, ranges grow instead of multiplying, so that their list stays small.
 _MOST_RANGES = 2**16
+_RANGES_PER_TASK = 16
+# A range's task can take so many of a batch's rows for each of its keys.
+_FEW_REPEATS = 4
+
 _RANGE = "key_range"
+# Whether a batch's row is to be stored or removes its key. It is null in a row that is stored.
+_KEPT = "_kept"
+_OUTCOMES = ("inserted", "updated", "unchanged")
 
 
 class UnkeyedRowsError(ValueError):
@@ -33,6 +41,9 @@ class KeyedTable:
     that has reached twice ``range_rows`` is cut at the quantiles of its keys, so what a small batch
     costs does not grow with the table. Ranges go by the whole key, so the rows of one dominant
     person spread over many. Key columns must be integers, text or dates.
+
+    A merge shuffles whole rows once, by range. The sort that orders a partition for writing also
+    brings each key's rows together, so choosing among them needs no join.
     """
 
     def __init__(
@@ -86,12 +97,21 @@ class KeyedTable:
         Nothing happens if the last write had the same label, so an interrupted step can be rerun.
         """
         current = self.before(None)
-        return current if current.label == label else self._merge(current, rows, label, keep, dict)
+        if current.label == label:
+            return current
+        is_kept = F.lit(True) if keep is None else is_true(keep)
+        is_unsent = F.count(_KEPT).over(Window.partitionBy(_RANGE, *self.key)) == 0
+        survives = F.coalesce(_KEPT, reduce(or_, map(F.isnull, self.key), is_unsent))
+        with temporary_tables(self.versions.spark):
+            batch = materialize(rows.select(*self.schema.names, is_kept.alias(_KEPT)), "batch")
+            gains = dict(self._per_range(current, batch, F.count_if(_KEPT)))
+            return self._merge(current, batch, gains, survives, label, {})
 
     def upsert(self, rows: DataFrame, order: str, label: str) -> Version:
         """``apply`` each key's row with the greatest ``order``, unless a stored one is as great.
 
-        The version's notes count the keys ``inserted``, ``updated`` and ``unchanged``.
+        The version's notes count the keys ``inserted``, ``updated`` and ``unchanged``. The keys of
+        ``rows`` are read several times, so store rows first that are costly to compute.
 
         Raises:
             UnkeyedRowsError: A key or ``order`` is null. Nothing is stored.
@@ -106,69 +126,93 @@ class KeyedTable:
         if unkeyed:
             raise UnkeyedRowsError(f"{label} has {unkeyed} row(s) without {' or '.join(needed)}")
 
-        near = self._read_ranges(current, set(touched))
-        stored = near.select(*self.key, F.col(order).alias("_stored"))
-        is_new, is_newer = F.isnull("_stored"), F.col(order) > F.col("_stored")
-        outcome = Observation()
-        compared = top_per_group(rows, self.key, [order]).join(stored, self.key, "left")
-        counted = compared.observe(
-            outcome,
-            F.count_if(is_new).alias("inserted"),
+        compared = self._compare(current, rows, order, set(touched))
+        notes = {outcome: sum(own[outcome] for own in compared) for outcome in _OUTCOMES}
+        gains = {own[_RANGE]: gain for own in compared if (gain := own.inserted + own.updated)}
+        if len(gains) < len(compared):
+            rows = rows.filter(self._range(_bounds(current)).isin(list(gains)))
+        if sum(own.surplus for own in compared) > self.range_rows:
+            rows = top_per_group(rows, self.key, [order])
+
+        others = (F.desc(name) for name in self.schema.names if name not in needed)
+        best_first = (F.desc(order), F.asc_nulls_first(_KEPT), *others)
+        rank = F.row_number().over(Window.partitionBy(_RANGE, *self.key).orderBy(*best_first))
+        batch = rows.select(*self.schema.names, F.lit(True).alias(_KEPT))
+        return self._merge(current, batch, gains, rank == 1, label, notes)
+
+    def _compare(
+        self, current: Version, rows: DataFrame, order: str, touched: Collection[int]
+    ) -> list[Row]:
+        """Per range, a batch's keys by outcome and the ``surplus`` rows of its much repeated ones.
+
+        Only the keys and their ``order`` are shuffled.
+        """
+        sent = rows.select(*self.key, F.col(order).alias("_sent"))
+        near = self._read_ranges(current, touched).select(*self.key, F.col(order).alias("_stored"))
+        both = sent.unionByName(near, allowMissingColumns=True)
+        newest = (F.max(side).alias(side) for side in ("_sent", "_stored"))
+        keys = both.groupBy(*self.key).agg(*newest, F.count("_sent").alias("_times"))
+        is_newer = F.col("_sent") > F.col("_stored")
+        return self._per_range(
+            current,
+            keys.filter(F.col("_times") > 0),
+            F.count_if(F.isnull("_stored")).alias("inserted"),
             F.count_if(is_newer).alias("updated"),
             F.count_if(~is_newer).alias("unchanged"),
+            F.sum(F.greatest(F.col("_times") - _FEW_REPEATS, F.lit(0))).alias("surplus"),
         )
-        changed = counted.filter(is_new | is_newer)
-        return self._merge(current, changed, label, None, lambda: outcome.get)
+
+    def _per_range(self, current: Version, rows: DataFrame, *totals: Column) -> list[Row]:
+        ranged = rows.withColumn(_RANGE, self._range(_bounds(current)))
+        return ranged.groupBy(_RANGE).agg(*totals).collect()
 
     def _merge(
         self,
         current: Version,
-        rows: DataFrame,
+        batch: DataFrame,
+        gains: Mapping[int, int],
+        survives: Column,
         label: str,
-        keep: Column | None,
-        notes: Callable[[], dict],
+        notes: dict,
     ) -> Version:
-        seen, old_range = Observation(), self._range(_bounds(current))
-        watched = rows.withColumn(_RANGE, old_range).observe(
-            seen, F.collect_set(_RANGE).alias("touched"), F.count("*").alias("rows")
+        """Replace the batch's ranges by those of its and their rows for which ``survives`` holds.
+
+        Args:
+            gains: Each range that the batch has rows in, with the most rows that it adds there.
+        """
+        bounds = self._refined(current, batch.filter(_KEPT), gains)
+        ranges = len(gains) + len(bounds) - len(_bounds(current))
+        usual = int(self.versions.spark.conf.get("spark.sql.shuffle.partitions"))
+        merged = (
+            self._read_ranges(current, gains)
+            .unionByName(batch, allowMissingColumns=True)
+            .withColumn(_RANGE, self._range(bounds))
+            .repartition(max(min(ranges, usual), ranges // _RANGES_PER_TASK, 1), _RANGE)
+            .withColumn("_survives", survives)
+            .filter("_survives")
+            .to(self.schema.toNullable().add(_RANGE, "integer"))
         )
-        with temporary_tables(self.versions.spark):
-            batch = materialize(watched, "batch")
-            touched = set(seen.get["touched"])
-            added = batch if keep is None else batch.filter(keep)
-            others = self._read_ranges(current, touched).join(batch, self.key, "left_anti")
-            merged = others.unionByName(added.select(*self.schema.names))
-            merged = merged.to(self.schema.toNullable())
-
-            bounds = self._refined(current, added, touched, seen.get["rows"])
-            ranged = merged.withColumn(_RANGE, self._range(bounds)).hint("rebalance", _RANGE)
-            staged = self.versions.stage(
-                ranged.sortWithinPartitions(_RANGE, *self.key),
-                partition_by=_RANGE,
-                label=label,
-                inspect=lambda written: dict(written.groupBy(_RANGE).count().collect()),
-            )
-        parts, layout = _partitions(current, touched, staged, bounds)
-        whole = replace(staged, parts=parts, notes=layout | notes(), schema=current.schema)
+        staged = self.versions.stage(
+            merged.sortWithinPartitions(_RANGE, *self.key),
+            partition_by=_RANGE,
+            # Replaced partitions stay on disk with their versions, so their size adds up.
+            compression="zstd",
+            label=label,
+            inspect=lambda written: dict(written.groupBy(_RANGE).count().collect()),
+        )
+        parts, layout = _partitions(current, gains, staged, bounds)
+        whole = replace(staged, parts=parts, notes=layout | notes, schema=current.schema)
         return self.versions.commit(whole)
 
-    def _refined(
-        self, current: Version, added: DataFrame, touched: Collection[int], batch_rows: int
-    ) -> list[tuple]:
+    def _refined(self, current: Version, added: DataFrame, gains: Mapping[int, int]) -> list[tuple]:
         """The bounds between the ranges, with more inside those that have grown too large.
 
         Stored keys are read only where the batch could overfill a range, and only a sample of the
         keys is shuffled.
         """
         bounds, sizes = _bounds(current), current.notes["rows"] or [0]
-        range_rows = max(self.range_rows, (sum(sizes) + batch_rows) // _MOST_RANGES)
-
-        def overfilled(gains: dict[int, int]) -> set[int]:
-            return {number for number in gains if sizes[number] + gains[number] >= 2 * range_rows}
-
-        crowded = overfilled(dict.fromkeys(touched, batch_rows))
-        if len(crowded) > 1:
-            crowded = overfilled(dict(added.groupBy(_RANGE).count().collect()))
+        range_rows = max(self.range_rows, (sum(sizes) + sum(gains.values())) // _MOST_RANGES)
+        crowded = {number for number in gains if sizes[number] + gains[number] >= 2 * range_rows}
         if not crowded:
             return bounds
         keys = self._read_ranges(current, crowded).select(*self.key).union(added.select(*self.key))

@@ -9,7 +9,9 @@ import pytest
 from hypothesis import HealthCheck, settings
 
 from crewledger.session import build_session
+from crewledger.sources.versions import VersionedTable
 from tests.building import source_frame, write_tables
+from tests.comparing import physical_plan
 from tests.messy import messy_tables
 
 settings.register_profile(
@@ -90,6 +92,19 @@ def low_skew_limits(monkeypatch):
     monkeypatch.setattr("crewledger.operators.skew.ROWS_PER_SALT", 10)
 
 
+@pytest.fixture
+def write_plans(monkeypatch) -> dict[str, str]:
+    """The plan by which each stored table was last written, by the table's name."""
+    plans, stage = {}, VersionedTable.stage
+
+    def record_plan(table, rows, **options):
+        plans[Path(table.path).name] = physical_plan(rows)
+        return stage(table, rows, **options)
+
+    monkeypatch.setattr(VersionedTable, "stage", record_plan)
+    return plans
+
+
 @pytest.fixture
 def reports(caplog):
     """What the jobs log."""

@@ -139,6 +139,26 @@ def test_a_scattered_batch_samples_only_the_range_that_it_overfills(spark, tmp_p
     assert rows_of(signed) == [(-1, 80, 0), (1, 100, 36)]
 
 
+def test_an_upsert_shuffles_and_sorts_whole_rows_once(spark, tmp_path, configure, write_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    schema = "key int, saved int, value string"
+    table = KeyedTable(spark, str(tmp_path / "t"), ["key"], StructType.fromDDL(schema))
+    table.upsert(frame(spark, [(1, 5, "a"), (2, 5, "a"), (3, 5, "a")], schema), "saved", "load")
+    batch = [(1, 4, "z"), (2, 5, "z"), (3, 6, None), (4, 1, "b"), (4, 1, "c"), (4, 1, None)]
+    notes = table.upsert(frame(spark, batch, schema), "saved", "batch").notes
+    assert rows_of(table.read()) == [(1, 5, "a"), (2, 5, "a"), (3, 6, None), (4, 1, "c")]
+    assert [notes[own] for own in ("inserted", "updated", "unchanged")] == [1, 1, 2]
+    assert [write_plans["t"].count(step) for step in ("Exchange", "Sort ", "Join")] == [1, 1, 0]
+
+
+def test_a_much_repeated_key_is_reduced_before_the_merge(spark, tmp_path, write_plans):
+    rows = spark.range(3000).selectExpr("if(id < 3, id, 3) AS key", "id AS saved")
+    table = KeyedTable(spark, str(tmp_path / "t"), ["key"], rows.schema, range_rows=100)
+    table.upsert(rows, "saved", "load")
+    assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 2999)]
+    assert "partial_max" in write_plans["t"]
+
+
 def test_extracts_may_come_as_their_source_system_writes_them(spark, tmp_path):
     inbox = tmp_path / "in"
     schema = "`Booking ID` int, `Updated At` string, `Total Hours` double"
