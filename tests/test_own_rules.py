@@ -13,6 +13,7 @@ from crewledger import cli
 from crewledger.jobs import bookings, capacity, leave, people, quality
 from crewledger.operators.headers import MissingColumnsError
 from crewledger.rules import REGIONAL_RULES, RulesError, StaffRules
+from crewledger.sources import staffing
 from crewledger.sources.conforming import UnreadableCellsError
 from crewledger.sources.csv_files import BrokenCsvError
 from crewledger.sources.tables import MissingTableError, read_table
@@ -95,6 +96,23 @@ def test_the_command_line_builds_the_board_from_raw_exports(spark, tmp_path, rep
     assert cli.main(["capacity_from_exports", *arguments, "--home-region=Mars"]) == 2
 
 
+def test_no_task_parses_all_of_a_large_bookings_export(spark, tmp_path, monkeypatch, configure):
+    monkeypatch.setattr("crewledger.sources.csv_pieces.WHOLE_FILE_BYTES", 1000)
+    configure({"spark.sql.files.maxPartitionBytes": "1000"})
+    tasks, stage = {}, staffing.stage_export
+
+    def count_tasks(cells, source, *options):
+        tasks[source] = cells.rdd.getNumPartitions()
+        return stage(cells, source, *options)
+
+    monkeypatch.setattr(staffing, "stage_export", count_tasks)
+    booked = EXPORTS["bookings"] + '3,9.7.2025,1,"two\nlines"\n1,9.7.2025,2,Room 5"\n' * 100
+    data = write_exports(tmp_path, bookings=booked)
+    board = capacity.capacity_from_exports(spark, data, rules=RULES)
+    assert in_july(board, "booked_hours") == [(280,), (1000.5,), (100,)]
+    assert tasks["bookings"] == 5
+
+
 BOOKED = "user_id,booking_date,total_hours\n"
 
 
