@@ -122,6 +122,18 @@ def test_a_correction_moves_its_hours_and_a_mere_repeat_rewrites_no_total(spark,
     assert partitions[0] == partitions[1] != partitions[2]
 
 
+def test_a_correction_shuffles_each_stored_table_once(spark, tmp_path, configure, write_plans):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    for day in (1, 2):
+        version = {"booking_id": 1, "updated_at": f"2025-07-0{day} 00:00:00", "user_id": day}
+        booking = version | {"booking_date": "2025-06-09", "total_hours": 8}
+        write_file(tmp_path / "incoming" / "bookings" / f"{day}.parquet", "bookings", [booking])
+        totals = streams.stream_corrected_hours(spark, str(tmp_path), output=str(tmp_path))
+    assert rows_of(totals, "user_id", "booking_count", "booked_hours") == [(2, 1, 8)]
+    shuffles = {name: plan.count("Exchange") for name, plan in write_plans.items()}
+    assert shuffles == {"latest_bookings": 1, "corrected_hours": 1}
+
+
 def test_a_warning_is_withdrawn_when_hours_are_taken_back(spark, tmp_path):
     data = write_tables(
         tmp_path,
