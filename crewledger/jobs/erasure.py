@@ -1,12 +1,22 @@
 """Erasing the people who left before the retention period from a set of stored tables."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crewledger.plans.erasure import DISPUTED, ERASED, FATE, identifier_owners, with_fate
+from crewledger.plans.erasure import (
+    DISPUTED,
+    ERASED,
+    FATE,
+    ROWS,
+    identifier_owners,
+    identity_fates,
+    identity_salts,
+    match_identities,
+)
 from crewledger.session import run_concurrently, small_table
 from crewledger.sources.csv_files import csv_exports
 from crewledger.sources.filesystem import child, list_names, literal
@@ -49,22 +59,41 @@ def leaver_data_erasure(
     Raises:
         FileExistsError: The output already holds rows that are to be erased, in any version.
     """
-    folder, fate = output_folder(spark, output), F.col(FATE)
+    folder, held = output_folder(spark, output), ExitStack()
     users, status = read_tables(spark, data_dir, "staff_users", "account_status")
-    owners = identifier_owners(users, status, left_before)
 
-    def judge(name: str) -> tuple[DataFrame, tuple]:
+    def cached(listed: DataFrame, source: DataFrame) -> DataFrame:
+        """Once Spark knows that a list is short, it joins a table with it without a shuffle."""
+        # Adaptive execution leaves a cache's partitions as they are, however small.
+        listed = listed.coalesce(max(source.rdd.getNumPartitions(), 1)).persist()
+        held.callback(listed.unpersist, blocking=True)
+        listed.count()
+        return listed
+
+    def judge(name: str) -> tuple[dict[str, DataFrame], tuple]:
         _check_clean(spark, folder, name, owners)
-        judged = with_fate(read_as_stored(spark, data_dir, name), owners, name)
-        tests = (F.lit(True), fate == ERASED, fate != ERASED, fate == DISPUTED)
-        return judged, (name, *judged.agg(*map(F.count_if, tests)).first())
+        rows = read_as_stored(spark, data_dir, name)
+        fates = cached(identity_fates(rows, owners, name), rows)
+        sizes, salts = dict(fates.groupBy(FATE).agg(F.sum(ROWS)).collect()), identity_salts(fates)
+
+        def matched(fate: str, how: str) -> DataFrame:
+            identities = cached(fates.filter(F.col(FATE) == fate), rows)
+            return match_identities(rows, identities, how, salts)
+
+        whole, erased, disputed = sum(sizes.values()), sizes.get(ERASED, 0), sizes.get(DISPUTED, 0)
+        outputs = {
+            name: matched(ERASED, "left_anti") if erased else rows,
+            f"{name}_disputed": matched(DISPUTED, "left_semi") if disputed else rows.limit(0),
+        }
+        return outputs, (name, whole, erased, whole - erased, disputed)
 
-    judged, counts = zip(*run_concurrently(spark, judge, tables))
-    results = {"erasure_report": small_table(spark, counts, _REPORT)}
-    for name, rows in zip(tables, judged):
-        results[name] = rows.filter(fate != ERASED).drop(FATE)
-        results[f"{name}_disputed"] = rows.filter(fate == DISPUTED).drop(FATE)
-    return publish_all(spark, results, folder)[0]
+    with held:
+        owners = cached(identifier_owners(users, status, left_before), users)
+        judged, counts = zip(*run_concurrently(spark, judge, tables))
+        results = {"erasure_report": small_table(spark, counts, _REPORT)}
+        for outputs in judged:
+            results |= outputs
+        return publish_all(spark, results, folder)[0]
 
 
 def _check_clean(spark: SparkSession, folder: str, name: str, owners: DataFrame) -> None:
@@ -76,7 +105,7 @@ def _check_clean(spark: SparkSession, folder: str, name: str, owners: DataFrame)
         reader = spark.read.options(recursiveFileLookup=True, mergeSchema=True)
         if not reader.text(path).inputFiles():
             return
-        judged = with_fate(reader.parquet(path), owners, name)
+        judged = identity_fates(reader.parquet(path), owners, name)
         if judged.filter(F.col(FATE) == ERASED).isEmpty():
             return
     if found or is_exported:

@@ -4,7 +4,7 @@ A row is identified by its user id, employee number and email, never by a name.
 and emails shared, so a row that points to both a leaver and someone who remains is only disputed.
 """
 
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -15,10 +15,11 @@ from crewledger.functions.casts import exact_cast
 from crewledger.functions.columns import header, is_true
 from crewledger.operators.headers import MissingColumnsError, find_headers
 from crewledger.operators.joins import lookup, salts_for_any
+from crewledger.operators.skew import salts_for
 from crewledger.rules import SHARED_EMPLOYEE_NUMBER
 from crewledger.sources.schemas import HEADER_ALIASES
 
-FATE = "_fate"
+FATE, ROWS = "_fate", "_rows"
 ERASED, DISPUTED, KEPT = "erased", "disputed", "kept"
 
 # The headers under which the source tables hold each kind of identifier, in order of preference.
@@ -72,6 +73,37 @@ def with_fate(rows: DataFrame, owners: DataFrame, table: str) -> DataFrame:
     return judged.select(*map(header, rows.columns), fate.alias(FATE))
 
 
+def identity_fates(rows: DataFrame, owners: DataFrame, table: str) -> DataFrame:
+    """A table's identities, that is its distinct combinations of identifiers, ``with_fate``.
+
+    ``ROWS`` counts each one's rows. They share its fate, so their other columns need not be read.
+    """
+    counted = rows.groupBy(*_identity(rows).values()).agg(F.count("*").alias(ROWS))
+    return with_fate(counted, owners, table)
+
+
+def identity_salts(fates: DataFrame) -> dict[int, int]:
+    """``salts_for`` the identities with the most rows, given the ``identity_fates``."""
+    keys = _identity(fates)
+    return salts_for(fates.withColumns(keys), list(keys), F.col(ROWS))
+
+
+def match_identities(
+    rows: DataFrame, identities: DataFrame, how: str, salts: Mapping[int, int]
+) -> DataFrame:
+    """The rows that have one of these identities (``left_semi``), or the others (``left_anti``)."""
+    keys = _identity(rows)
+    on, listed = list(keys), identities.withColumns(keys).select(*keys)
+    matched = lookup(rows.withColumns(keys), listed, on, how, null_safe=on, salts=salts)
+    return matched.select(*map(header, rows.columns))
+
+
+def _identity(rows: DataFrame) -> dict[str, Column]:
+    """The columns that hold a table's identifiers, as written, by a name to join them under."""
+    found = find_headers(rows.columns, _IDENTIFIERS)
+    return {f"_{kind}": header(name) for kind, name in found.items()}
+
+
 def _identifiers(rows: DataFrame, table: str) -> dict[str, Column]:
     """The identifiers that a table has, as comparable text; null where one identifies nobody."""
     found = {}

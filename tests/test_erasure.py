@@ -73,6 +73,29 @@ def test_a_stopped_erasure_resumes_and_a_second_one_erases_nothing(
     assert rows_of(again, "erased_rows", "kept_rows") == [(0, row[3]) for row in REPORT]
 
 
+def test_a_table_without_disputes_is_not_read_for_them(spark, data, tmp_path, write_plans):
+    output = str(tmp_path / "out")
+    report = leaver_data_erasure(spark, data, output=output, tables=["bookings"])
+    assert rows_of(report) == [REPORT[1]]
+    assert "FileScan" not in write_plans["bookings_disputed"]
+    disputed = read_as_stored(spark, output, "bookings_disputed")
+    assert disputed.isEmpty() and disputed.dtypes == read_table(spark, data, "bookings").dtypes
+    assert rows_of(read_table(spark, output, "bookings"), "user_id") == [(3,), (99,), (None,)]
+
+
+def test_hot_identifiers_with_nulls_keep_their_fates(spark, data, tmp_path, low_skew_limits):
+    people = [("E-1", None), (None, "shared@x"), (None, None)] * 30
+    pay = [{"employee_number": number, "work_email": email} for number, email in people]
+    write_tables(tmp_path / "in", comp_history=pay)
+    output = str(tmp_path / "out")
+    report = leaver_data_erasure(spark, data, output=output, tables=["comp_history"])
+    assert rows_of(report) == [("comp_history", 90, 30, 60, 30)]
+    staying = {"comp_history": people[1:3], "comp_history_disputed": people[1:2]}
+    for name, expected in staying.items():
+        stored = read_as_stored(spark, output, name)
+        assert rows_of(stored, "employee_number", "work_email") == expected * 30
+
+
 def test_an_output_whose_old_versions_would_keep_leavers_is_refused(spark, data, tmp_path):
     output, rows = str(tmp_path / "out"), read_table(spark, data, "bookings")
     publish(rows, output, "bookings")
