@@ -1,12 +1,12 @@
 """Upserts into a Parquet table that replace only the key ranges that a batch touches."""
 
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from dataclasses import replace
 from datetime import date
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -27,6 +27,8 @@ _FEW_REPEATS = 4
 _RANGE = "key_range"
 # Whether a batch's row is to be stored or removes its key. It is null in a row that is stored.
 _KEPT = "_kept"
+# The stored row that a batch's row has taken the place of.
+_REPLACED = "_replaced"
 _OUTCOMES = ("inserted", "updated", "unchanged")
 
 
@@ -75,14 +77,21 @@ class KeyedTable:
         """The partitions that a version wrote, with ``sign`` 1, and those it replaced, with -1.
 
         A row that stayed the same is in neither or in both, so signed sums give the net change.
+        After ``revise`` it is in neither.
         """
         earlier = self.before(version)
 
-        def only_in(own: Version, other: Version, sign: int) -> DataFrame:
-            parts = sorted(set(own.parts) - set(other.parts))
-            return self.versions.read(replace(own, parts=parts)).withColumn("sign", F.lit(sign))
+        def only_in(own: Version, other: Version) -> DataFrame:
+            return self.versions.read(replace(own, parts=sorted(set(own.parts) - set(other.parts))))
 
-        return only_in(version, earlier, 1).union(only_in(earlier, version, -1))
+        if version.notes.get("marked"):
+            marked = replace(version, schema=self._layout(marked=True).jsonValue())
+            winners = only_in(marked, earlier).filter(_KEPT)
+            came = winners.select(*self.schema.names)
+            went = winners.filter(F.isnotnull(_REPLACED)).select(f"{_REPLACED}.*")
+        else:
+            came, went = only_in(version, earlier), only_in(earlier, version)
+        return came.withColumn("sign", F.lit(1)).union(went.withColumn("sign", F.lit(-1)))
 
     def before(self, version: Version | None) -> Version:
         """The version that came before this one, or before the next; at first an empty one."""
@@ -105,7 +114,28 @@ class KeyedTable:
         with temporary_tables(self.versions.spark):
             batch = materialize(rows.select(*self.schema.names, is_kept.alias(_KEPT)), "batch")
             gains = dict(self._per_range(current, batch, F.count_if(_KEPT)))
-            return self._merge(current, batch, gains, survives, label, {})
+            bounds = self._refined(current, batch.filter(_KEPT), gains)
+            return self._merge(current, batch, gains, bounds, _keeping(survives), label, {})
+
+    def add(self, rows: DataFrame, label: str, keep: Column) -> Version:
+        """``apply`` the sums of the stored amounts and these, of which each key has one row.
+
+        The sums are made in the merge, so the stored rows need not be looked up first.
+        """
+        current = self.before(None)
+        if current.label == label:
+            return current
+        amounts = (own for own in self.schema if own.name not in self.key)
+        sums = [F.sum(own.name).cast(own.dataType).alias(own.name) for own in amounts]
+
+        def summed(both: DataFrame) -> DataFrame:
+            return both.groupBy(_RANGE, *self.key).agg(*sums).filter(keep)
+
+        with temporary_tables(self.versions.spark):
+            batch = materialize(rows.select(*self.schema.names), "batch")
+            gains = dict(self._per_range(current, batch, F.count("*")))
+            bounds = self._refined(current, batch, gains)
+            return self._merge(current, batch, gains, bounds, summed, label, {})
 
     def upsert(self, rows: DataFrame, order: str, label: str) -> Version:
         """``apply`` each key's row with the greatest ``order``, unless a stored one is as great.
@@ -119,14 +149,7 @@ class KeyedTable:
         current = self.before(None)
         if current.label == label:
             return current
-        needed = [*self.key, order]
-        is_unkeyed = reduce(or_, map(F.isnull, needed))
-        ranges = F.collect_set(self._range(_bounds(current)))
-        touched, unkeyed = rows.agg(ranges, F.count_if(is_unkeyed)).first()
-        if unkeyed:
-            raise UnkeyedRowsError(f"{label} has {unkeyed} row(s) without {' or '.join(needed)}")
-
-        compared = self._compare(current, rows, order, set(touched))
+        compared = self._compare(current, rows, order, self._sent(current, rows, order, label))
         notes = {outcome: sum(own[outcome] for own in compared) for outcome in _OUTCOMES}
         gains = {own[_RANGE]: gain for own in compared if (gain := own.inserted + own.updated)}
         if len(gains) < len(compared):
@@ -134,11 +157,51 @@ class KeyedTable:
         if sum(own.surplus for own in compared) > self.range_rows:
             rows = top_per_group(rows, self.key, [order])
 
-        others = (F.desc(name) for name in self.schema.names if name not in needed)
-        best_first = (F.desc(order), F.asc_nulls_first(_KEPT), *others)
-        rank = F.row_number().over(Window.partitionBy(_RANGE, *self.key).orderBy(*best_first))
+        is_best = F.row_number().over(self._best_first(order)) == 1
         batch = rows.select(*self.schema.names, F.lit(True).alias(_KEPT))
-        return self._merge(current, batch, gains, rank == 1, label, notes)
+        bounds = self._refined(current, batch, gains)
+        return self._merge(current, batch, gains, bounds, _keeping(is_best), label, notes)
+
+    def revise(self, rows: DataFrame, order: str, label: str) -> Version:
+        """``upsert``, and mark each new row with the one it replaces, for ``changes`` to find.
+
+        The merge is the only comparison with the stored rows. So outcomes are not counted, and a
+        range is written again even if the batch has nothing newer for it.
+        """
+        current = self.before(None)
+        if current.label == label:
+            return current
+        gains = self._sent(current, rows, order, label)
+        bounds = self._refined(current, rows, gains)
+        # Cuts limit the keys of a range, so only repeats can still overfill it.
+        most = _FEW_REPEATS * 2 * self._range_rows(current, gains)
+        sizes = rows.select(self._range(bounds).alias(_RANGE)).groupBy(_RANGE).count()
+        overfull = sizes.filter(F.col("count") > most)
+        if any(gain > most for gain in gains.values()) and not overfull.isEmpty():
+            rows = top_per_group(rows, self.key, [order])
+
+        ranked = self._best_first(order)
+        whole_key = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        stored = F.first(F.when(F.isnull(_KEPT), F.struct(*self.schema.names)), ignorenulls=True)
+        marks = {_REPLACED: F.when(F.col(_KEPT), stored.over(whole_key))}
+        newest = _keeping(F.row_number().over(ranked) == 1, marks)
+        batch = rows.select(*self.schema.names, F.lit(True).alias(_KEPT))
+        return self._merge(current, batch, gains, bounds, newest, label, {"marked": True})
+
+    def _sent(self, current: Version, rows: DataFrame, order: str, label: str) -> dict[int, int]:
+        """How many rows a batch has in each range. All of them must have a key and an ``order``."""
+        needed = [*self.key, order]
+        is_unkeyed = reduce(or_, map(F.isnull, needed))
+        counts = self._per_range(current, rows, F.count("*"), F.count_if(is_unkeyed))
+        if unkeyed := sum(own for _, _, own in counts):
+            raise UnkeyedRowsError(f"{label} has {unkeyed} row(s) without {' or '.join(needed)}")
+        return {number: sent for number, sent, _ in counts}
+
+    def _best_first(self, order: str) -> WindowSpec:
+        """Each key's rows by descending ``order``, with a stored one before its equals."""
+        others = (F.desc(name) for name in self.schema.names if name not in (*self.key, order))
+        by_key = Window.partitionBy(_RANGE, *self.key)
+        return by_key.orderBy(F.desc(order), F.asc_nulls_first(_KEPT), *others)
 
     def _compare(
         self, current: Version, rows: DataFrame, order: str, touched: Collection[int]
@@ -171,27 +234,26 @@ class KeyedTable:
         current: Version,
         batch: DataFrame,
         gains: Mapping[int, int],
-        survives: Column,
+        bounds: Sequence[tuple],
+        combine: Callable[[DataFrame], DataFrame],
         label: str,
         notes: dict,
     ) -> Version:
-        """Replace the batch's ranges by those of its and their rows for which ``survives`` holds.
+        """Replace the batch's ranges by what ``combine`` makes of its and their rows.
 
         Args:
             gains: Each range that the batch has rows in, with the most rows that it adds there.
+            bounds: The ``_refined`` bounds, by which the rows are shuffled and stored.
         """
-        bounds = self._refined(current, batch.filter(_KEPT), gains)
         ranges = len(gains) + len(bounds) - len(_bounds(current))
         usual = int(self.versions.spark.conf.get("spark.sql.shuffle.partitions"))
-        merged = (
+        both = (
             self._read_ranges(current, gains)
             .unionByName(batch, allowMissingColumns=True)
             .withColumn(_RANGE, self._range(bounds))
             .repartition(max(min(ranges, usual), ranges // _RANGES_PER_TASK, 1), _RANGE)
-            .withColumn("_survives", survives)
-            .filter("_survives")
-            .to(self.schema.toNullable().add(_RANGE, "integer"))
         )
+        merged = combine(both).to(self._layout(notes.get("marked", False)).add(_RANGE, "integer"))
         staged = self.versions.stage(
             merged.sortWithinPartitions(_RANGE, *self.key),
             partition_by=_RANGE,
@@ -204,6 +266,15 @@ class KeyedTable:
         whole = replace(staged, parts=parts, notes=layout | notes, schema=current.schema)
         return self.versions.commit(whole)
 
+    def _layout(self, marked: bool) -> StructType:
+        """The columns of a partition's files. Marks hold only for the version that wrote them."""
+        own = self.schema.toNullable()
+        return own.add(_KEPT, "boolean").add(_REPLACED, self.schema.toNullable()) if marked else own
+
+    def _range_rows(self, current: Version, gains: Mapping[int, int]) -> int:
+        rows = sum(current.notes["rows"]) + sum(gains.values())
+        return max(self.range_rows, rows // _MOST_RANGES)
+
     def _refined(self, current: Version, added: DataFrame, gains: Mapping[int, int]) -> list[tuple]:
         """The bounds between the ranges, with more inside those that have grown too large.
 
@@ -211,7 +282,7 @@ class KeyedTable:
         keys is shuffled.
         """
         bounds, sizes = _bounds(current), current.notes["rows"] or [0]
-        range_rows = max(self.range_rows, (sum(sizes) + sum(gains.values())) // _MOST_RANGES)
+        range_rows = self._range_rows(current, gains)
         crowded = {number for number in gains if sizes[number] + gains[number] >= 2 * range_rows}
         if not crowded:
             return bounds
@@ -243,6 +314,14 @@ class KeyedTable:
         return self.versions.read(replace(version, parts=parts))
 
 
+def _keeping(
+    survives: Column, marks: Mapping[str, Column] | None = None
+) -> Callable[[DataFrame], DataFrame]:
+    """A filter that may use windows. The ``marks`` are added while all rows are still there."""
+    columns = {**(marks or {}), "_survives": survives}
+    return lambda rows: rows.withColumns(columns).filter("_survives")
+
+
 def _as_bound(key: Sequence) -> tuple:
     """A key in values that JSON can hold and that still sort as they do in Spark."""
     return tuple(value.isoformat() if isinstance(value, date) else value for value in key)

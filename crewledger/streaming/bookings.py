@@ -12,7 +12,6 @@ from crewledger.plans.staff import ORG_COLUMNS, leaders
 from crewledger.rules import STAFF_RULES, StaffRules
 from crewledger.sources.filesystem import child
 from crewledger.sources.keyed import KeyedTable
-from crewledger.sources.workspace import materialize
 from crewledger.streaming.runner import catch_up, for_each_arrival
 
 _PERSON_MONTH = ["user_id", "month"]
@@ -34,8 +33,8 @@ def refresh_booked_hours(bookings: DataFrame, target: str) -> DataFrame:
 def refresh_corrected_hours(bookings: DataFrame, target: str) -> DataFrame:
     """Keep person-month totals in which only the latest version of each booking counts.
 
-    The latest versions are stored beside the totals. The hours in the partitions that an arrival
-    replaces are taken back and those in the new ones added, which needs no join on the bookings.
+    The latest versions are stored beside the totals. The hours of the versions that an arrival
+    replaces are taken back and those of the new ones added; no other booking is summed again.
     Only totals with a net change are written, so bookings that are merely re-sent touch none.
     """
     versions = bookings.select("booking_id", "updated_at", *_COUNTED)
@@ -44,11 +43,9 @@ def refresh_corrected_hours(bookings: DataFrame, target: str) -> DataFrame:
     totals = _by_person_month(bookings, target, StructType.fromDDL(_CORRECTED_HOURS))
 
     def store(batch: DataFrame, label: str) -> None:
-        changes = latest.changes(latest.upsert(batch, "updated_at", label))
+        changes = latest.changes(latest.revise(batch, "updated_at", label))
         net = _summed(_ledger_entries(changes)).filter("booking_count != 0 OR booked_hours != 0")
-        net = materialize(net, "net-changes")
-        revised = _summed(totals.read(among=net.select(*_PERSON_MONTH)).unionByName(net))
-        totals.apply(revised, label, keep=F.col("booking_count") > 0)
+        totals.add(net, label, keep=F.col("booking_count") > 0)
 
     for_each_arrival(versions, target, store)
     return totals.read()

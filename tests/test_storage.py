@@ -159,6 +159,26 @@ def test_a_much_repeated_key_is_reduced_before_the_merge(spark, tmp_path, write_
     assert "partial_max" in write_plans["t"]
 
 
+@pytest.mark.parametrize("keys", [2000, 3000])
+def test_a_revision_is_reduced_only_if_repeats_overfill_a_range(spark, tmp_path, write_plans, keys):
+    rows = spark.range(1, 3001).selectExpr(f"least(id, {keys}) AS key", "id AS saved")
+    table = KeyedTable(spark, str(tmp_path / "t"), ["key"], rows.schema, range_rows=100)
+    changes = table.changes(table.revise(rows, "saved", "load"))
+    newest = [*((key, key) for key in range(1, keys)), (keys, 3000)]
+    assert rows_of(table.read()) == newest
+    assert rows_of(changes) == [(*row, 1) for row in newest]
+    assert ("partial_max" in write_plans["t"]) == (keys < 3000)
+
+
+def test_amounts_are_added_once_and_a_sum_can_remove_its_key(spark, tmp_path):
+    schema = "key int, amount int"
+    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(schema))
+    steps = {"load": [(1, 2), (2, 2), (3, 2)], "batch": [(1, -2), (2, -1), (4, 5)]}
+    for label in ("load", "batch", "batch"):
+        table.add(frame(spark, steps[label], schema), label, F.col("amount") > 0)
+    assert rows_of(table.read()) == [(2, 1), (3, 2), (4, 5)]
+
+
 def test_extracts_may_come_as_their_source_system_writes_them(spark, tmp_path):
     inbox = tmp_path / "in"
     schema = "`Booking ID` int, `Updated At` string, `Total Hours` double"

@@ -15,6 +15,7 @@ from crewledger.plans import bookings, calendars, capacity, leave, staff, titles
 from crewledger.rules import DEFAULT_AS_OF, RulesError
 from crewledger.sources.staffing import read_calendars
 from crewledger.sources.tables import output_table, read_table
+from crewledger.streaming import bookings as booking_streams
 from crewledger.streaming.runner import Arrivals
 from tests.building import rows_of, write_file, write_tables
 from tests.comparing import assert_same_rows
@@ -134,6 +135,27 @@ def test_a_correction_shuffles_each_stored_table_once(spark, tmp_path, configure
     assert shuffles == {"latest_bookings": 1, "corrected_hours": 1}
 
 
+def test_an_arrival_sums_only_the_bookings_that_it_changes(spark, tmp_path, monkeypatch):
+    def version(booking_id: int, day: int, hours: int | None) -> dict:
+        saved = {"booking_id": booking_id, "updated_at": f"2025-07-0{day} 00:00:00"}
+        return saved | {"user_id": 1, "booking_date": "2025-06-09", "total_hours": hours}
+
+    summed, enter = [], booking_streams._ledger_entries
+
+    def watch(changes):
+        summed.append(rows_of(changes, "booking_id", "sign", "total_hours"))
+        return enter(changes)
+
+    monkeypatch.setattr(booking_streams, "_ledger_entries", watch)
+    later = [version(1, 3, 5), version(1, 4, None), version(2, 2, 8), version(3, 1, 9)]
+    arrivals = [[version(own, 2, 8) for own in range(1, 51)], [*later, version(51, 1, 2)]]
+    for number, rows in enumerate([*arrivals, [version(1, 5, 3)]]):
+        write_file(tmp_path / "incoming" / "bookings" / f"{number}.parquet", "bookings", rows)
+        totals = streams.stream_corrected_hours(spark, str(tmp_path), output=str(tmp_path))
+    assert rows_of(totals, "user_id", "booking_count", "booked_hours") == [(1, 51, 397)]
+    assert summed[1:] == [[(1, -1, 8), (1, 1, None), (51, 1, 2)], [(1, -1, None), (1, 1, 3)]]
+
+
 def test_a_warning_is_withdrawn_when_hours_are_taken_back(spark, tmp_path):
     data = write_tables(
         tmp_path,
