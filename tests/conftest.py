@@ -4,6 +4,7 @@ import logging
 import os
 from functools import partial
 from pathlib import Path
+from uuid import uuid4
 
 import pytest
 from hypothesis import HealthCheck, settings
@@ -105,6 +106,30 @@ def write_plans(monkeypatch) -> dict[str, str]:
     return plans
 
 
+@pytest.fixture
+def rows_read(spark):
+    """Run an action, and give the number of rows that its tasks read from files."""
+    context = spark.sparkContext._jsc.sc()
+
+    def measure(action) -> int:
+        tag = uuid4().hex
+        context.addJobTag(tag)
+        try:
+            action()
+        finally:
+            context.removeJobTag(tag)
+        context.listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context.statusStore()
+        jobs = (tracker.getJobInfo(job).get() for job in tracker.getJobIdsForTag(tag))
+        stages = {stage: tracker.getStageInfo(stage) for job in jobs for stage in job.stageIds()}
+        # In a long session Spark forgets a skipped stage at once.
+        known = (info.get() for info in stages.values() if info.isDefined())
+        ran = (info.stageId() for info in known if info.numCompletedTasks())
+        return sum(store.lastStageAttempt(stage).inputRecords() for stage in ran)
+
+    return measure
+
+
 @pytest.fixture
 def reports(caplog):
     """What the jobs log."""
