Parse each export once in source_files_load

Symptom: source_files_load parsed each CSV export three times and cast every typed cell twice.
Evidence: On 4.7 million records the record check, the count of unreadable cells and the write each scanned all files, 404 MB a time for the bookings.
Fix: The write now watches for doubtful records and lost values, and the exact checks run only if it meets one. The table becomes current only after that; files written for a refused export stay unused in its folder.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2097 -> 1581 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.23 -> 13.11 GB, longest task 19 -> 25 s, peak JVM execution memory of a task 75 -> 75 MB; at 6 GB of input CPU 11299 -> 7718 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 149.04 -> 80.54 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 75 -> 75 MB; with hot keys, at 1 GB of input CPU 1664 -> 1491 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 24.14 -> 13.06 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 75 -> 75 MB.

@@ -85,15 +85,16 @@ def source_files_load(
     }
 
     def load(name: str) -> tuple:
-        path = paths.get(name, child(data_dir, f"{name}.csv"))
+        path, may_break = paths.get(name, child(data_dir, f"{name}.csv")), name not in single_line
         if not exists(spark, path):
             log.warning("there is no export of %s at %s", name, path)
             return (name, "missing", 0, 0, 0)
         try:
-            cells = read_csv(spark, path, quoted_line_breaks=name not in single_line)
-            cells = without_markers(cells, null_markers)
-            typed = conform_source(cells, name, required, formats=formats)
-            stored = publish(typed.drop(*left_out), folder, name)
+            with deferred_checks() as checks:
+                cells = read_csv(spark, path, quoted_line_breaks=may_break, checks=checks)
+                cells = without_markers(cells, null_markers)
+                typed = conform_source(cells, name, required, formats=formats, checks=checks)
+                stored = publish(typed.drop(*left_out), folder, name, checks)
         except READ_ERRORS as error:
             log.error("could not load %s: %s", path, error)
             return (name, "failed", 0, 0, 0)

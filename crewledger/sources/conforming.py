@@ -2,6 +2,8 @@
 
 import logging
 from collections.abc import Collection, Mapping, Sequence
+from functools import partial, reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, Row
@@ -14,6 +16,7 @@ from crewledger.functions.dates import DateFormat
 from crewledger.operators.headers import MissingColumnsError, as_date, find_headers
 from crewledger.operators.running import total_before
 from crewledger.session import small_table
+from crewledger.sources.checks import DeferredChecks
 from crewledger.sources.schemas import BOOKING_VERSION, HEADER_ALIASES, TEXT_DATES, schema_of
 from crewledger.sources.workspace import materialize, temporary_tables
 
@@ -44,6 +47,7 @@ def conform_source(
     *,
     only: Collection[str] | None = None,
     formats: Sequence[DateFormat] = (),
+    checks: DeferredChecks | None = None,
 ) -> DataFrame:
     """Select a source's declared columns in their types, found by aliases or by their words.
 
@@ -54,6 +58,7 @@ def conform_source(
     Args:
         only: The columns that the caller uses. The others are neither returned nor checked.
         formats: How dates may be written, besides in ISO form.
+        checks: Make sure in the caller's own first pass over the rows, instead of scanning them.
 
     Raises:
         MissingColumnsError: All columns are missing, or one that is ``required`` or a key.
@@ -75,8 +80,12 @@ def conform_source(
         log.warning("%s has no column %s; reading as null", table, ", ".join(filled))
 
     cells, misfits = _casts(rows, found, types, formats)
-    if misfits:
-        _refuse_any(table, rows.agg(*misfits).first().asDict(), types)
+    check = partial(_check_casts, rows, table, misfits, types)
+    if misfits and checks:
+        rows = checks.watch(*_with_losses(rows, found, types, cells), check)
+        cells = {name: F.col(name) for name in cells}
+    elif misfits:
+        check()
     cells |= {name: F.lit(None).cast(types[name]) for name in filled}
     kept = [name for name in types if name in cells]
     typed = [cells[name].alias(name) for name in kept]
@@ -203,12 +212,37 @@ def _casts(
     for name, own in found.items():
         source, target = rows.schema[own].dataType, types[name]
         cells[name] = exact_cast(header(own), source, target, formats)
-        if source != target and not isinstance(target, StringType):
+        if _can_lose(source, target):
             is_lost = is_filled(header(own), source) & cells[name].isNull()
             misfits.append(F.count_if(is_lost).alias(name))
     return cells, misfits
 
 
+def _with_losses(
+    rows: DataFrame,
+    found: Mapping[str, str],
+    types: Mapping[str, DataType],
+    cells: Mapping[str, Column],
+) -> tuple[DataFrame, Column]:
+    """The rows as typed ``cells``, and a test for a lost value that need not cast them again."""
+    columns, losses = [cell.alias(name) for name, cell in cells.items()], []
+    for name, own in found.items():
+        if _can_lose(source := rows.schema[own].dataType, types[name]):
+            columns.append(is_filled(header(own), source).alias(f"_had_{name}"))
+            losses.append(F.col(f"_had_{name}") & F.isnull(name))
+    return rows.select(*columns), reduce(or_, losses)
+
+
+def _can_lose(source: DataType, target: DataType) -> bool:
+    return source != target and not isinstance(target, StringType)
+
+
+def _check_casts(
+    rows: DataFrame, table: str, misfits: Sequence[Column], types: Mapping[str, DataType]
+) -> None:
+    _refuse_any(table, rows.agg(*misfits).first().asDict(), types)
+
+
 def _refuse_any(table: str, counts: Mapping[str, int], types: Mapping[str, DataType]) -> None:
     if misfits := {name: count for name, count in counts.items() if count}:
         raise UnreadableCellsError(table, misfits, types)

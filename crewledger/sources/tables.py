@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from crewledger.operators.headers import MissingColumnsError
 from crewledger.session import run_concurrently, small_table
+from crewledger.sources.checks import DeferredChecks
 from crewledger.sources.conforming import UnreadableCellsError, conform_source, declared_columns
 from crewledger.sources.csv_files import BrokenCsvError, csv_exports, is_csv, read_csv
 from crewledger.sources.database import Database, read_jdbc
@@ -189,10 +190,21 @@ def output_table(spark: SparkSession, output: str | None, name: str) -> Versione
     return VersionedTable(spark, child(output_folder(spark, output), name))
 
 
-def publish(rows: DataFrame, output: str | None, name: str) -> DataFrame:
-    """Replace the named table in the output folder, and return the rows as stored."""
+def publish(
+    rows: DataFrame, output: str | None, name: str, checks: DeferredChecks | None = None
+) -> DataFrame:
+    """Replace the named table in the output folder, and return the rows as stored.
+
+    Args:
+        checks: What the rows must pass once they are written, or they do not become current.
+    """
+
+    def settle(_: DataFrame) -> dict:
+        checks.settle()
+        return {}
+
     table = output_table(rows.sparkSession, output, name)
-    version = table.publish(rows)
+    version = table.publish(rows, inspect=settle if checks else None)
     log.info("published version %d of %s", version.number, table.path)
     return table.read(version)
 

@@ -9,7 +9,7 @@ from crewledger.jobs import storage
 from crewledger.operators.inference import with_inferred_types
 from crewledger.sources.checks import deferred_checks
 from crewledger.sources.csv_files import BrokenCsvError, read_csv
-from crewledger.sources.tables import list_tables
+from crewledger.sources.tables import list_tables, read_table
 from tests.building import frame, rows_of
 
 RECORDS = 1000
@@ -77,3 +77,54 @@ def test_only_a_double_that_keeps_every_digit_is_chosen(spark):
     cells = frame(spark, [("1e3",) * len(beside), tuple(beside)], layout)
     kinds = [kind for _, kind in with_inferred_types(cells).dtypes]
     assert kinds == ["double", "double", "double", "string", "double"]
+
+
+@pytest.mark.parametrize("client", ["", '"Acme,\nInc"'])
+def test_a_load_checks_records_and_cells_while_it_writes(spark, tmp_path, rows_read, client):
+    write_bookings(tmp_path, client)
+    lines = RECORDS * (client.count("\n") + 1)
+    read = rows_read(lambda: storage.source_files_load(spark, str(tmp_path), sources=["bookings"]))
+    # After its lines, an export is stored, and measured as stored.
+    assert (read - lines) // RECORDS == 2
+
+
+def test_a_load_keeps_null_and_repeated_ids_and_empty_exports(spark, tmp_path):
+    write_parts(tmp_path / "staff_users.csv", "id,email\n1,a\n1,a\n,\n ,b\n", "id,email\n")
+    write_parts(tmp_path / "work_hours_us.csv", "month\n")
+    write_parts(tmp_path / "leave_records.csv", "used\n")
+    sources = ["leave_records", "staff_users", "work_hours_us"]
+    assert rows_of(storage.source_files_load(spark, str(tmp_path), sources=sources)) == [
+        ("leave_records", "loaded", 0, 0, 0),
+        ("staff_users", "loaded", 4, 5, 3),
+        ("work_hours_us", "loaded", 0, 0, 0),
+    ]
+
+
+def test_a_load_numbers_rows_in_the_order_of_their_parts(spark, tmp_path):
+    write_parts(tmp_path / "leave_records.csv", "used\n1\n", "used\n2\n3\n4\n5\n", "used\n6\n7\n")
+    output = str(tmp_path / "out")
+    storage.source_files_load(spark, str(tmp_path), output=output, sources=["leave_records"])
+    stored = read_table(spark, output, "leave_records")
+    assert rows_of(stored, "row_id", "used") == [(number, number) for number in range(1, 8)]
+
+
+@pytest.mark.parametrize(
+    ("text", "problem"),
+    [
+        ("id,email\n2,b\nx,c\n2.5,d\n", "2 in id (bigint)"),
+        ("id,email\n2,b\nid,email\n", "1 in id (bigint)"),
+        ("id,email\n2,b\nx\n", "1 record(s) that do not have 2 cells"),
+        ("email,role\nb\n", "1 record(s) that do not have 2 cells"),
+        ('id,email\n2,"open\n3,"Acme, Inc"\n', "no cell's end closes"),
+    ],
+)
+def test_a_refused_load_never_becomes_current(spark, tmp_path, reports, text, problem):
+    def load(text: str) -> str:
+        (tmp_path / "staff_users.csv").write_text(text)
+        options = {"output": str(tmp_path / "out"), "sources": ["staff_users"]}
+        return storage.source_files_load(spark, str(tmp_path), **options).first().status
+
+    assert [load("id,email\n1,a\n"), load(text)] == ["loaded", "failed"]
+    assert problem in reports.text
+    stored = read_table(spark, str(tmp_path / "out"), "staff_users")
+    assert rows_of(stored, "id", "email") == [(1, "a")]
