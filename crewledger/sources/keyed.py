@@ -149,7 +149,10 @@ class KeyedTable:
         current = self.before(None)
         if current.label == label:
             return current
-        compared = self._compare(current, rows, order, self._sent(current, rows, order, label))
+        # Looking up the batch's ranges first pays only if there are some to rule out.
+        touched = self._sent(current, rows, order, label) if _bounds(current) else [0]
+        compared = self._compare(current, rows, order, touched)
+        self._refuse_unkeyed(sum(own.unkeyed for own in compared), order, label)
         notes = {outcome: sum(own[outcome] for own in compared) for outcome in _OUTCOMES}
         gains = {own[_RANGE]: gain for own in compared if (gain := own.inserted + own.updated)}
         if len(gains) < len(compared):
@@ -160,7 +163,10 @@ class KeyedTable:
         is_best = F.row_number().over(self._best_first(order)) == 1
         batch = rows.select(*self.schema.names, F.lit(True).alias(_KEPT))
         bounds = self._refined(current, batch, gains)
-        return self._merge(current, batch, gains, bounds, _keeping(is_best), label, notes)
+        stored = current.notes["rows"] or [0]
+        inserted = {own[_RANGE]: own.inserted for own in compared}
+        sizes = {number: stored[number] + inserted[number] for number in gains}
+        return self._merge(current, batch, gains, bounds, _keeping(is_best), label, notes, sizes)
 
     def revise(self, rows: DataFrame, order: str, label: str) -> Version:
         """``upsert``, and mark each new row with the one it replaces, for ``changes`` to find.
@@ -190,13 +196,16 @@ class KeyedTable:
 
     def _sent(self, current: Version, rows: DataFrame, order: str, label: str) -> dict[int, int]:
         """How many rows a batch has in each range. All of them must have a key and an ``order``."""
-        needed = [*self.key, order]
-        is_unkeyed = reduce(or_, map(F.isnull, needed))
+        is_unkeyed = reduce(or_, map(F.isnull, [*self.key, order]))
         counts = self._per_range(current, rows, F.count("*"), F.count_if(is_unkeyed))
-        if unkeyed := sum(own for _, _, own in counts):
-            raise UnkeyedRowsError(f"{label} has {unkeyed} row(s) without {' or '.join(needed)}")
+        self._refuse_unkeyed(sum(own for _, _, own in counts), order, label)
         return {number: sent for number, sent, _ in counts}
 
+    def _refuse_unkeyed(self, unkeyed: int, order: str, label: str) -> None:
+        if unkeyed:
+            needed = " or ".join([*self.key, order])
+            raise UnkeyedRowsError(f"{label} has {unkeyed} row(s) without {needed}")
+
     def _best_first(self, order: str) -> WindowSpec:
         """Each key's rows by descending ``order``, with a stored one before its equals."""
         others = (F.desc(name) for name in self.schema.names if name not in (*self.key, order))
@@ -208,14 +217,16 @@ class KeyedTable:
     ) -> list[Row]:
         """Per range, a batch's keys by outcome and the ``surplus`` rows of its much repeated ones.
 
-        Only the keys and their ``order`` are shuffled.
+        Rows without a key or an ``order`` count as ``unkeyed``. Only those columns are shuffled.
         """
-        sent = rows.select(*self.key, F.col(order).alias("_sent"))
+        key = (F.when(F.isnotnull(order), F.col(name)).alias(name) for name in self.key)
+        sent = rows.select(*key, F.col(order).alias("_sent"), F.lit(True).alias(_KEPT))
         near = self._read_ranges(current, touched).select(*self.key, F.col(order).alias("_stored"))
         both = sent.unionByName(near, allowMissingColumns=True)
         newest = (F.max(side).alias(side) for side in ("_sent", "_stored"))
-        keys = both.groupBy(*self.key).agg(*newest, F.count("_sent").alias("_times"))
+        keys = both.groupBy(*self.key).agg(*newest, F.count(_KEPT).alias("_times"))
         is_newer = F.col("_sent") > F.col("_stored")
+        is_unkeyed = reduce(or_, map(F.isnull, self.key))
         return self._per_range(
             current,
             keys.filter(F.col("_times") > 0),
@@ -223,6 +234,7 @@ class KeyedTable:
             F.count_if(is_newer).alias("updated"),
             F.count_if(~is_newer).alias("unchanged"),
             F.sum(F.greatest(F.col("_times") - _FEW_REPEATS, F.lit(0))).alias("surplus"),
+            F.sum(F.when(is_unkeyed, F.col("_times")).otherwise(0)).alias("unkeyed"),
         )
 
     def _per_range(self, current: Version, rows: DataFrame, *totals: Column) -> list[Row]:
@@ -238,13 +250,21 @@ class KeyedTable:
         combine: Callable[[DataFrame], DataFrame],
         label: str,
         notes: dict,
+        sizes: Mapping[int, int] | None = None,
     ) -> Version:
         """Replace the batch's ranges by what ``combine`` makes of its and their rows.
 
         Args:
             gains: Each range that the batch has rows in, with the most rows that it adds there.
             bounds: The ``_refined`` bounds, by which the rows are shuffled and stored.
+            sizes: The rows that each of those ranges will have before it is cut, if that is known.
         """
+
+        def count(written: DataFrame) -> dict[int, int]:
+            if sizes is None:
+                return _rows_per_range(written)
+            return _rows_after_cuts(written, sizes, _bounds(current), bounds)
+
         ranges = len(gains) + len(bounds) - len(_bounds(current))
         usual = int(self.versions.spark.conf.get("spark.sql.shuffle.partitions"))
         both = (
@@ -260,7 +280,7 @@ class KeyedTable:
             # Replaced partitions stay on disk with their versions, so their size adds up.
             compression="zstd",
             label=label,
-            inspect=lambda written: dict(written.groupBy(_RANGE).count().collect()),
+            inspect=count,
         )
         parts, layout = _partitions(current, gains, staged, bounds)
         whole = replace(staged, parts=parts, notes=layout | notes, schema=current.schema)
@@ -332,6 +352,26 @@ def _bounds(version: Version) -> list[tuple]:
     return [tuple(own) if isinstance(own, list) else (own,) for own in version.notes["bounds"]]
 
 
+def _rows_per_range(written: DataFrame) -> dict[int, int]:
+    return dict(written.groupBy(_RANGE).count().collect())
+
+
+def _rows_after_cuts(
+    written: DataFrame, sizes: Mapping[int, int], before: Sequence[tuple], after: Sequence[tuple]
+) -> dict[int, int]:
+    """The rows of the written ranges, given the ``sizes`` that they had by the bounds ``before``.
+
+    Only the pieces that were cut off a range are opened and counted. The rest stayed in it.
+    """
+    numbers = {bound: number for number, bound in enumerate(after, start=1)}
+    starts = [0, *(numbers[bound] for bound in before), len(after) + 1]
+    cut_off = {own: range(starts[own] + 1, starts[own + 1]) for own in sizes}
+    pieces = [piece for own in cut_off.values() for piece in own]
+    counted = _rows_per_range(written.filter(F.col(_RANGE).isin(pieces))) if pieces else {}
+    gone = {own: sum(counted[piece] for piece in cut_off[own]) for own in sizes}
+    return {starts[own]: size - gone[own] for own, size in sizes.items()} | counted
+
+
 def _partitions(
     current: Version, touched: Collection[int], staged: Version, bounds: Sequence[tuple]
 ) -> tuple[list[str], dict]:

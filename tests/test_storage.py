@@ -5,6 +5,7 @@ from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -139,6 +140,45 @@ def test_a_scattered_batch_samples_only_the_range_that_it_overfills(spark, tmp_p
     assert rows_of(signed) == [(-1, 80, 0), (1, 100, 36)]
 
 
+def test_an_upsert_does_not_count_what_it_has_compared(spark, tmp_path, rows_read):
+    def batch(name: str, first: int, stop: int, saved: int):
+        rows = spark.range(first, stop).withColumn("saved", F.lit(saved))
+        rows.write.parquet(str(tmp_path / name))
+        return spark.read.parquet(str(tmp_path / name))
+
+    first, second = batch("first", 0, 100, 0), batch("second", 90, 120, 1)
+    table = KeyedTable(spark, str(tmp_path / "t"), ["id"], first.schema)
+    # The batch and the stored rows are each read to be compared, and to be merged.
+    assert rows_read(lambda: table.upsert(first, "saved", "first")) == 2 * 100
+    assert rows_read(lambda: table.upsert(second, "saved", "second")) == 2 * (30 + 100)
+    assert table.before(None).notes["rows"] == [120]
+
+
+def test_an_upsert_records_the_true_size_of_every_range(spark, tmp_path):
+    schema = "key int, saved int"
+    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(schema), range_rows=4)
+    batches = [[], [*range(0, 200, 10)] * 2, [*range(41, 60), 0, 191], [], [*range(-9, 1), 300]]
+    expected = {}
+    for saved, keys in enumerate(batches):
+        rows = frame(spark, [(key, saved) for key in keys], schema)
+        version = table.upsert(rows, "saved", f"batch {saved}")
+        expected |= dict.fromkeys(keys, saved)
+        sizes = [pq.read_table(tmp_path / part).num_rows for part in version.parts]
+        assert version.notes["rows"] == (sizes if expected else [])
+    assert rows_of(table.read()) == sorted(expected.items())
+
+
+@pytest.mark.parametrize("stored", [0, 3, 20])
+def test_an_upsert_counts_its_unkeyed_rows_and_stores_none(spark, tmp_path, stored):
+    schema = "key int, saved int"
+    table = KeyedTable(spark, str(tmp_path), ["key"], StructType.fromDDL(schema), range_rows=4)
+    loaded = table.upsert(frame(spark, [(key, 0) for key in range(stored)], schema), "saved", "a")
+    batch = frame(spark, [(1, 1), (1, None), (None, 1), (None, 1), (None, None)], schema)
+    with pytest.raises(UnkeyedRowsError, match=r"b has 4 row\(s\) without key or saved"):
+        table.upsert(batch, "saved", "b")
+    assert table.before(None) == loaded
+
+
 def test_an_upsert_shuffles_and_sorts_whole_rows_once(spark, tmp_path, configure, write_plans):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     schema = "key int, saved int, value string"
